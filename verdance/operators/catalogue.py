@@ -1,0 +1,82 @@
+"""The map server's catalogue: which scenes are published, and whether its rows can be trusted."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions.keys import SCENE_ID_PATTERN, day_key, published_scene_id
+from verdance.functions.paths import parent
+from verdance.functions.text import matches
+from verdance.operators.lookup import lookup_join
+
+PUBLISHED_SINCE = date(2018, 1, 1)
+FILES_PER_GRANULE = 3
+FOLDER_FILE_LIMIT = 8000
+
+
+def published_scenes(catalogue: DataFrame, since: date = PUBLISHED_SINCE) -> DataFrame:
+    """The distinct ``scene_id`` of the granules captured since a day. Rows without a location say nothing."""
+    recent = catalogue.where((F.col("capture_date") >= since) & F.col("file_location").isNotNull())
+    return recent.select(published_scene_id(F.col("file_location")).alias("scene_id")).distinct()
+
+
+def unpublished(scenes: DataFrame, catalogue: DataFrame, since: date = PUBLISHED_SINCE) -> DataFrame:
+    """The rows whose ``scene_id`` is not published. This is what makes daily runs incremental."""
+    return lookup_join(scenes, published_scenes(catalogue, since), ["scene_id"], "left_anti").select(*scenes.columns)
+
+
+def with_published_flag(scenes: DataFrame, catalogue: DataFrame, since: date = PUBLISHED_SINCE) -> DataFrame:
+    """Add ``is_published`` as the catalogue stands at the time of the call."""
+    published = published_scenes(catalogue, since).withColumn("is_published", F.lit(True))
+    flagged = lookup_join(scenes, published, ["scene_id"], "left")
+    return flagged.select(*scenes.columns, F.col("is_published").isNotNull().alias("is_published"))
+
+
+def audit_catalogue(catalogue: DataFrame, entries: DataFrame) -> DataFrame:
+    """Give each distinct catalogue row the first ``finding`` that would mislead scene selection, or ``ok``."""
+    location, day, scene = F.col("file_location"), F.col("capture_date"), F.col("scene_id")
+    name = published_scene_id(location)
+    rows = (
+        catalogue.groupBy("file_location", "capture_date")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("scene_id", F.when(matches(name, SCENE_ID_PATTERN), name))
+    )
+    mentions = catalogue.where(location.isNotNull()).select(name.alias("scene_id"), "file_location")
+    scenes = (
+        mentions.unionByName(entries.select("scene_id"), allowMissingColumns=True)
+        .groupBy("scene_id")
+        .agg(F.bool_or(location.isNull()).alias("is_indexed"), (F.min(location) < F.max(location)).alias("is_twice"))
+        .where(F.col("is_twice").isNotNull())
+    )
+    finding = (
+        F.when(location.isNull(), "no_location")
+        .when(scene.isNull(), "bad_name")
+        .when(day.isNull(), "no_date")
+        .when(day_key(day) != F.substring(scene, -8, 8), "wrong_date")
+        .when(~F.col("is_indexed"), "not_indexed")
+        .when(F.col("is_twice"), "published_twice")
+        .otherwise("ok")
+    )
+    return lookup_join(rows, scenes, ["scene_id"], "left").select(*rows.columns, finding.alias("finding"))
+
+
+def folder_load(catalogue: DataFrame, file_limit: int = FOLDER_FILE_LIMIT) -> DataFrame:
+    """Granules, files and capture dates per folder, flagging folders so full that the map server slows down."""
+    granules = catalogue.groupBy("file_location").agg(
+        F.min("capture_date").alias("first_capture"), F.max("capture_date").alias("last_capture")
+    )
+    n_files = F.count("*") * FILES_PER_GRANULE
+    return (
+        granules.where(F.col("file_location").contains("/"))
+        .groupBy(parent(F.col("file_location")).alias("directory_path"))
+        .agg(
+            F.count("*").alias("n_granules"),
+            n_files.alias("n_files"),
+            (n_files >= file_limit).alias("over_limit"),
+            F.min("first_capture").alias("first_capture"),
+            F.max("last_capture").alias("last_capture"),
+        )
+    )

@@ -1,0 +1,72 @@
+"""Choose few of the overlapping grid cells while still reaching every field."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from verdance.operators.coverage import CELL
+from verdance.operators.staging import materialize, materialize_and_measure
+
+
+def small_cover(field_cells: DataFrame) -> DataFrame:
+    """A cover of the fields per grid system from which no cell can be dropped, with each cell's ``n_fields``.
+
+    Fields under exactly the same cells form one weighted *patch*. How many patches there are depends on how the
+    grid overlaps and not on the number of fields, so every later step works on little data.
+    """
+    patches = (
+        field_cells.groupBy("grid_system", "field_id")
+        .agg(F.sort_array(F.collect_set("cell_id")).alias("cells"))
+        .groupBy("grid_system", "cells")
+        .agg(F.min("field_id").alias("patch"), F.count("*").alias("weight"))
+    )
+    links = materialize(patches.select("grid_system", "patch", "weight", F.explode("cells").alias("cell_id")))
+    chosen = _without_spare_cells(links.join(_greedy_choice(links), list(CELL), "left_semi"))
+    return chosen.groupBy(*CELL).agg(F.sum("weight").alias("n_fields"))
+
+
+def _greedy_choice(links: DataFrame) -> DataFrame:
+    """The cells that taking the best cell again and again would pick, found many at a time.
+
+    A cell that beats all others on each of its open patches would be picked before any of them, whatever happens
+    elsewhere on the map.
+    """
+    picks, is_open = [], True
+    while is_open:
+        ranked = (
+            links.withColumn("gain", _per_cell(F.sum("weight")))
+            .withColumn("best", _per_patch(F.min_by("cell_id", F.struct(-F.col("gain"), "cell_id"))))
+            .withColumn("is_picked", _per_cell(F.bool_and(F.col("best") == F.col("cell_id"))))
+            .withColumn("is_reached", _per_patch(F.bool_or("is_picked")))
+        )
+        ranked, facts = materialize_and_measure(ranked, n_open=F.count_if(~F.col("is_reached")))
+        picks.append(ranked.where("is_picked").select(*CELL))
+        links, is_open = ranked.where(~F.col("is_reached")).select(*links.columns), facts["n_open"] > 0
+    return reduce(DataFrame.union, picks)
+
+
+def _without_spare_cells(links: DataFrame) -> DataFrame:
+    """Drop cells whose patches all have another cell. Each patch holds on to its best cell, so none is lost."""
+    while True:
+        rank = F.struct("is_spare", -F.col("gain"), "cell_id")
+        ranked = (
+            links.withColumn("n_cells", _per_patch(F.count("*")))
+            .withColumns({"is_spare": _per_cell(F.min("n_cells")) > 1, "gain": _per_cell(F.sum("weight"))})
+            .withColumn("best", _per_patch(F.min_by("cell_id", rank)))
+            .withColumn("is_held", _per_cell(F.bool_or(F.col("best") == F.col("cell_id"))))
+        )
+        held, facts = materialize_and_measure(ranked.where("is_held"), n_spare=F.count_if("is_spare"))
+        links = held.select(*links.columns)
+        if facts["n_spare"] == 0:
+            return links
+
+
+def _per_cell(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy(*CELL))
+
+
+def _per_patch(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy("grid_system", "patch"))

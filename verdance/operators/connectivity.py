@@ -1,0 +1,82 @@
+"""Lowest routes to an outlet in a graph that lies on a map and may be far too large for one task.
+
+Flood filling asks this directly. So does finding connected groups: give every node a link to the outlet that
+weighs its own id, and the lowest route from a node is the least id that it is connected to.
+
+The map is divided into square regions that grow eightfold from tier to tier. A task reduces one region to the few
+links between the nodes that reach beyond it, and notes for each other node which of those it drains to. The notes
+are then resolved from the top tier down. The number of passes thus grows with the logarithm of the map's width,
+not with the length of a chain, and a task holds only the borders of the regions one tier below.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from verdance.kernels.drainage import LOWEST, drain, links_between_exits
+from verdance.operators.staging import materialize, materialize_and_measure
+
+OUTLET = LOWEST
+TIER_BITS = 3
+
+LINK_DDL = "region_y bigint, region_x bigint, a bigint, a_tier int, b bigint, b_tier int, weight bigint"
+"""A link lies in one region of tier 0. A node's tier is the first at which all its links lie in one region."""
+
+
+def tier_holding(first_y: Column, first_x: Column, last_y: Column, last_x: Column) -> Column:
+    """The first tier at which two regions of tier 0 lie in the same region."""
+    differing = first_y.bitwiseXOR(last_y).bitwiseOR(first_x.bitwiseXOR(last_x))
+    return F.when(differing == 0, 0).otherwise(F.ceil(F.length(F.bin(differing)) / TIER_BITS)).cast("int")
+
+
+def lowest_routes(links: DataFrame, scope: Sequence[str] = (), first_tier: int = 0) -> DataFrame:
+    """For each ``node``, the least ``level`` of any route to :data:`OUTLET`, which every node must be able to reach.
+
+    ``links`` has the ``scope`` columns, which tell separate graphs apart, followed by those of :data:`LINK_DDL`.
+    """
+    notes, tier, has_links = [], first_tier, True
+    while has_links:
+        reduced, facts = materialize_and_measure(
+            _reduce_regions(links, scope, tier), n_links=F.count_if(~F.col("is_note"))
+        )
+        notes.append(reduced.where("is_note").select(*scope, "a", "b", "weight"))
+        links, has_links = reduced.where(~F.col("is_note")).drop("is_note"), facts["n_links"] > 0
+        tier += 1
+
+    node, at_outlet = F.col("a").alias("node"), F.col("b") == OUTLET
+    solved = notes.pop().select(*scope, node, F.col("weight").alias("level"))
+    for noted in reversed(notes):
+        direct = noted.where(at_outlet).select(*scope, node, "weight")
+        onward = noted.where(~at_outlet).join(solved.withColumnRenamed("node", "b"), [*scope, "b"])
+        solved = materialize(solved.union(direct).union(onward.select(*scope, node, F.greatest("weight", "level"))))
+    return solved
+
+
+def _reduce_regions(links: DataFrame, scope: Sequence[str], tier: int) -> DataFrame:
+    """Replace each region's links by notes (node ``a`` drains to ``b``) and the links between its exits."""
+    kept = [*scope, "region_y", "region_x"]
+
+    def reduce_region(region: pa.Table) -> pa.Table:
+        def both_ends(suffix: str) -> np.ndarray:
+            return np.concatenate([region[f"a{suffix}"].to_numpy(), region[f"b{suffix}"].to_numpy()])
+
+        nodes, first_seen, ends = np.unique(both_ends(""), return_index=True, return_inverse=True)
+        tiers, weight = both_ends("_tier")[first_seen], region["weight"].to_numpy()
+        is_exit = (tiers > tier) | (nodes == OUTLET)
+        drainage = drain(*ends.reshape(2, -1), weight, is_exit)
+        inner = np.flatnonzero(~is_exit)
+        noted = (inner, drainage.exit[inner], drainage.level[inner])
+        a, b, weight = map(np.concatenate, zip(noted, links_between_exits(*ends.reshape(2, -1), weight, drainage)))
+        columns = dict(a=nodes[a], a_tier=tiers[a], b=nodes[b], b_tier=tiers[b], weight=weight)
+        place = {name: pa.repeat(region[name][0], len(a)) for name in kept}
+        return pa.table({**place, **columns, "is_note": np.arange(len(a)) < len(inner)})
+
+    regions = (F.shiftright(name, TIER_BITS * tier) for name in ("region_y", "region_x"))
+    schema = StructType([*links.schema.toNullable(), StructField("is_note", BooleanType())])
+    return links.groupBy(*scope, *regions).applyInArrow(reduce_region, schema)

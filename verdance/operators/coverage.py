@@ -1,0 +1,111 @@
+"""Where the fields lie: in which countries, and under which cells of the satellite grids."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from verdance.functions.wkt import multipolygon_wkt
+from verdance.operators.shapes import SHAPE, named_cells
+from verdance.operators.spatial_join import Zones
+from verdance.operators.staging import materialize
+
+CELL = ("grid_system", "cell_id")
+
+
+@dataclass(frozen=True)
+class Region:
+    """A part of the world, named either by continents or by country codes. A bare string is one code."""
+
+    continents: Sequence[str] | str = ()
+    countries: Sequence[str] | str = ()
+
+    def __post_init__(self) -> None:
+        if bool(self.continents) == bool(self.countries):
+            raise ValueError("name either continents or countries, not both and not neither")
+
+    def zones(self, countries: DataFrame) -> Zones:
+        """The outlines of the region, ready for spatial joins."""
+        column, codes = ("continent", self.continents) if self.continents else ("iso_code", self.countries)
+        codes = [codes] if isinstance(codes, str) else list(codes)
+        return Zones(countries.where(F.col(column).isin(codes)).select("geom"))
+
+
+def country_zones(countries: DataFrame, *labels: str) -> Zones:
+    """The countries that have a code, labelled with ``iso_code`` and any further columns."""
+    return Zones(countries.where(F.col("iso_code").isNotNull()).select("iso_code", *labels, "geom"))
+
+
+def cell_zones(grid_cells: DataFrame, systems: Sequence[str] | None = None) -> Zones:
+    """The named cells of some or all grid systems."""
+    cells = named_cells(grid_cells).where(F.col("cell_id").isNotNull())
+    return Zones(cells if systems is None else cells.where(F.col("grid_system").isin(list(systems))))
+
+
+def field_cells(fields: DataFrame, grid_cells: DataFrame) -> DataFrame:
+    """Each distinct pair of a ``field_id`` and a cell that its shape meets."""
+    return cell_zones(grid_cells).met_by(fields.select("field_id", *SHAPE)).select("field_id", *CELL).distinct()
+
+
+def area_of_interest(fields: DataFrame, countries: DataFrame, region: Region) -> DataFrame:
+    """The distinct outlines of the fields that meet a region, unclipped, each named by its least ``field_id``."""
+    outlines = fields.groupBy("kind", "written", "polygons", "area", *SHAPE).agg(
+        F.min("field_id").alias("aoi_id"),
+        F.count("*").alias("n_fields"),
+        F.size(F.collect_set("layer")).alias("n_layers"),
+    )
+    inside = region.zones(countries).met_by(outlines)
+    distinct = inside.select("aoi_id", "n_fields", "n_layers", "area", "polygons").distinct()
+    return distinct.withColumn("geom", multipolygon_wkt(F.col("polygons"))).drop("polygons")
+
+
+def field_countries(fields: DataFrame, countries: DataFrame) -> DataFrame:
+    """One row per field and country that it touches; a field in no country gets the code ``none``."""
+    fields = materialize(fields.select("field_id", *SHAPE))
+    touched = country_zones(countries, "continent").met_by(fields).select("field_id", "iso_code", "continent")
+    rows = (
+        touched.unionByName(fields.select("field_id"), allowMissingColumns=True)
+        .repartition("field_id")
+        .groupBy("field_id", "iso_code")
+        .agg(F.min("continent").alias("continent"))
+        .withColumn("n_countries", F.count("iso_code").over(Window.partitionBy("field_id")).cast("int"))
+    )
+    return rows.where(F.col("iso_code").isNotNull() | (F.col("n_countries") == 0)).fillna({"iso_code": "none"})
+
+
+def covering_cells(fields: DataFrame, points: DataFrame, grid_cells: DataFrame) -> DataFrame:
+    """How many fields and points each cell meets, and how many fields no other cell of its grid would serve."""
+    shapes = fields.select("field_id", F.lit(True).alias("is_field"), *SHAPE).union(
+        points.select("field_id", F.lit(False), *SHAPE)
+    )
+    pairs = cell_zones(grid_cells).met_by(shapes).select("field_id", "is_field", *CELL)
+    n_cells = F.count("*").over(Window.partitionBy("field_id", "grid_system"))
+    is_field = F.col("is_field")
+    return (
+        pairs.repartition("field_id")
+        .distinct()
+        .withColumn("n_cells", n_cells)
+        .groupBy(*CELL)
+        .agg(
+            F.count_if(is_field).alias("n_fields"),
+            F.count_if(~is_field).alias("n_points"),
+            F.count_if(is_field & (F.col("n_cells") == 1)).alias("n_sole_fields"),
+        )
+    )
+
+
+def wanted_cells(fields: DataFrame, region: Zones, cells: Zones, points: DataFrame | None = None) -> DataFrame:
+    """The cells over fields that meet the region, and over any extra point; ``by_field`` is false for points alone."""
+    shapes = region.met_by(fields.select(*SHAPE)).withColumn("by_field", F.lit(True))
+    if points is not None:
+        shapes = shapes.union(points.select(*SHAPE, F.lit(False)))
+    return cells.met_by(shapes).groupBy(*CELL).agg(F.bool_or("by_field").alias("by_field"))
+
+
+def cells_by_country(fields: DataFrame, countries: DataFrame, grid_cells: DataFrame) -> DataFrame:
+    """Each distinct pair of a country and a cell over one of its fields."""
+    located = country_zones(countries).met_by(fields.select(*SHAPE))
+    return cell_zones(grid_cells).met_by(located).select("iso_code", *CELL).distinct()

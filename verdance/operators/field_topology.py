@@ -1,0 +1,102 @@
+"""How fields relate to each other: which overlap, and which form contiguous blocks.
+
+Fields with the same outline are compared once, so many copies of one shape cost no more geometry than a single one.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions import planar
+from verdance.functions.planar import Box
+from verdance.kernels.drainage import LOWEST
+from verdance.operators.connectivity import OUTLET, lowest_routes, tier_holding
+from verdance.operators.lookup import lookup_join
+from verdance.operators.shapes import SHAPE
+from verdance.operators.spatial_join import Boxes
+from verdance.operators.staging import materialize
+
+_REGIONS_PER_DEGREE = 16
+_WHOLE_SHARE = 1 - 1e-9
+
+
+def overlapping_fields(fields: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Each pair of fields that has more than ``min_share`` of the smaller one's area in common."""
+    members, outlines = _distinct_outlines(fields)
+    shared = planar.shared_area(F.col("a.edges"), F.col("b.edges"))
+    between = outlines.neighbours("node").select(
+        "a.outline",
+        F.col("b.outline").alias("other"),
+        F.least("a.area", "b.area").alias("smaller_area"),
+        F.explode(F.array(shared)).alias("overlap_area"),
+    )
+    within = outlines.rows.where(F.col("n_fields") > 1).select("outline", "outline", "area", "area")
+    overlaps = between.union(within).where(F.col("overlap_area") > F.col("smaller_area") * min_share)
+
+    halves = lookup_join(members, overlaps, ["outline"]).select(
+        F.col("other").alias("outline"),
+        (F.col("other") == F.col("outline")).alias("is_copy"),
+        F.struct("field_id", "layer").alias("partner"),
+        "overlap_area",
+        (F.col("overlap_area") / F.col("smaller_area")).alias("share"),
+    )
+    field, partner, share = F.col("field_id"), F.col("partner.field_id"), F.col("share")
+    return (
+        lookup_join(members, halves, ["outline"])
+        .where(~F.col("is_copy") | (field < partner))
+        .select(
+            F.least(field, partner).alias("field_a"),
+            F.greatest(field, partner).alias("field_b"),
+            "overlap_area",
+            F.when(share > _WHOLE_SHARE, 1.0).otherwise(share).alias("overlap_share"),
+            (F.col("layer") == F.col("partner.layer")).alias("same_layer"),
+        )
+    )
+
+
+def field_blocks(fields: DataFrame) -> DataFrame:
+    """Give each field the least ``field_id`` and the size of the block of fields that it touches, through any chain."""
+    members, outlines = _distinct_outlines(fields)
+    touching = outlines.neighbours("node").where(planar.shapes_meet(F.col("a"), F.col("b")))
+    least_ids = lowest_routes(_links(touching))
+    blocks = materialize(
+        outlines.rows.join(least_ids, "node", "left").select(
+            "outline", F.coalesce("level", "node").alias("block_id"), "n_fields"
+        )
+    )
+    sizes = blocks.groupBy("block_id").agg(F.sum("n_fields").alias("n_fields"))
+    sized = lookup_join(blocks.drop("n_fields"), sizes, ["block_id"])
+    return lookup_join(members, sized, ["outline"]).select("field_id", "block_id", "n_fields")
+
+
+def _distinct_outlines(fields: DataFrame) -> tuple[DataFrame, Boxes]:
+    """Each field's ``outline`` digest, and each outline once, with its least field id as ``node``."""
+    digest = F.unhex(F.sha2(F.col("edges").cast("string"), 256)).alias("outline")
+    stored = materialize(fields.select("field_id", "layer", digest, "area", *SHAPE))
+    outlines = stored.groupBy("outline", "area", *SHAPE).agg(
+        F.min("field_id").alias("node"), F.count("*").alias("n_fields")
+    )
+    return stored.select("field_id", "layer", "outline"), Boxes(outlines)
+
+
+def _links(touching: DataFrame) -> DataFrame:
+    """Join each touching pair at no cost, and each of its outlines to the outlet at the cost of its own id."""
+
+    def region(degrees: Column) -> Column:
+        return F.floor((F.least(F.greatest(degrees, F.lit(-180.0)), F.lit(180.0)) + 180) * _REGIONS_PER_DEGREE)
+
+    def end(side: str) -> tuple[Column, Column]:
+        box = Box.of(F.col(side))
+        return F.col(side)["node"], tier_holding(*map(region, (box.ymin, box.xmin, box.ymax, box.xmax)))
+
+    def link(start: tuple[Column, Column], stop: tuple[Column, Column], weight: Column) -> Column:
+        values = zip((*start, *stop, weight), ("a", "a_tier", "b", "b_tier", "weight"))
+        return F.struct(*(value.alias(name) for value, name in values))
+
+    a, b, outlet = end("a"), end("b"), (F.lit(OUTLET), F.lit(0))
+    return touching.select(
+        region(F.greatest("a.ymin", "b.ymin")).alias("region_y"),
+        region(F.greatest("a.xmin", "b.xmin")).alias("region_x"),
+        F.inline(F.array(link(a, b, F.lit(LOWEST)), link(a, outlet, a[0]), link(b, outlet, b[0]))),
+    )

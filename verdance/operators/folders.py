@@ -1,0 +1,38 @@
+"""Match the scene folders named by manifests with the objects of a store listing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions.paths import folder_of, joined, leading_segments, relative_to, segment_count
+from verdance.functions.text import trimmed
+from verdance.operators.lookup import Lookup
+
+
+def listed_folders(lines: DataFrame, *keys: str) -> DataFrame:
+    """The distinct ``folder`` of manifest lines per value of ``keys``, with one of its spellings as ``url``."""
+    line = F.col("line_text")
+    folders = lines.groupBy(*keys, folder_of(line).alias("folder")).agg(F.max(trimmed(line)).alias("url"))
+    return folders.where(F.col("folder").isNotNull())
+
+
+def objects_under(folders: DataFrame, objects: DataFrame) -> DataFrame:
+    """Pair each row of ``folders`` with every object under its ``folder``.
+
+    Adds ``path``, ``relative_path``, ``size_bytes`` and ``modified_at``. The prefix test is an equi-join: each path
+    is cut at the few depths at which folders occur, so a sibling whose name merely starts alike never matches.
+    Repeated listings of an object count once, except in a stream, where that would mean remembering them all.
+    """
+    wanted = Lookup(folders, ["folder"], depths=F.collect_set(segment_count(F.col("folder"))))
+    path, folder = F.col("path"), F.col("folder")
+    full_path = joined(F.col("bucket_name"), F.col("object_key")).alias("path")
+    files = objects.select(full_path, "size_bytes", "modified_at")
+    ancestors = (
+        (files if files.isStreaming else files.distinct())
+        .withColumn("depth", F.explode(F.lit(sorted(wanted.facts["depths"])).cast("array<int>")))
+        .withColumn("folder", leading_segments(path, F.col("depth")))
+        .where(folder != path)
+        .drop("depth")
+    )
+    return wanted.join(ancestors).withColumn("relative_path", relative_to(path, folder))

@@ -1,0 +1,90 @@
+"""An equi-join that stays balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType
+
+from verdance.operators.staging import materialize, materialize_and_measure
+
+BROADCAST_SETTING = "spark.verdance.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+_SLOT_BYTES = 8
+
+
+class Lookup:
+    """A table that many rows look things up in, such as the calibration of each product.
+
+    It is stored and measured once. If it is within ``spark.verdance.broadcastBytes`` it is broadcast. Beyond
+    that both sides are shuffled, and each hot key is salted in proportion to its share of the rows.
+    ``measures`` are further aggregates to evaluate while storing; their values are in :attr:`facts`.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
+        self.keys = list(keys)
+        row_bytes = sum((_bytes(F.col(f.name), f.dataType) for f in table.schema), F.lit(0))
+        self.table, self.facts = materialize_and_measure(
+            table, n_rows=F.count("*"), n_bytes=F.coalesce(F.sum(row_bytes), F.lit(0)), **measures
+        )
+        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.is_small = self.facts["n_bytes"] <= limit
+        self.is_empty = self.facts["n_rows"] == 0
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` (the left side) with this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        if rows.isStreaming:
+            return rows.join(self.table, self.keys, how)
+        return self._salted_join(rows, how)
+
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+        hot_keys = F.broadcast(_hot_keys(rows, self.keys))
+        shares = F.coalesce("_shares", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.withColumn("_key", F.xxhash64(*self.keys)).join(hot_keys, "_key", "left")
+            return marked.select(*side.columns, salt.alias("_salt"))
+
+        # The salt comes from the row's own values, so a retried task sends every row the same way again.
+        scalars = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType)]
+        spread = salted(rows, F.pmod(F.xxhash64(*scalars), shares))
+        copies = salted(self.table, F.explode(F.sequence(F.lit(0), shares - 1)))
+        return spread.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a :class:`Lookup` that is needed only once."""
+    return Lookup(table, keys).join(rows, how)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hashes of the keys, null included, with more than one task's share of the rows: fewer than there are tasks."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counted = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias("n_rows"))
+    counts, facts = materialize_and_measure(counted, total=F.sum("n_rows"))
+    shares = F.ceil(F.col("n_rows") / (facts["total"] or 1) * tasks)
+    return materialize(counts.select("_key", shares.alias("_shares")).where(F.col("_shares") > 1))
+
+
+def _bytes(value: Column, kind: DataType) -> Column | int:
+    """About how much memory a value takes; a plain number where that is the same for every row."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value).cast("long"), F.lit(0)) + 2 * _SLOT_BYTES
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[f.name], f.dataType) for f in kind), 2 * _SLOT_BYTES)
+    if isinstance(kind, MapType):
+        keys, values = F.map_keys(value), F.map_values(value)
+        return _bytes(keys, ArrayType(kind.keyType)) + _bytes(values, ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        each = _bytes(value[0], kind.elementType)
+        if isinstance(each, int):
+            total = F.array_size(value).cast("long") * each
+        else:
+            total = F.aggregate(value, F.lit(0).cast("long"), lambda n, item: n + _bytes(item, kind.elementType))
+        return F.coalesce(total, F.lit(0)) + 2 * _SLOT_BYTES
+    return _SLOT_BYTES

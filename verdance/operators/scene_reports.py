@@ -1,0 +1,153 @@
+"""What the scene indexes say about supply: best scenes, substitutes, gaps, reprocessing and backlog."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from verdance.functions.keys import month_key
+from verdance.operators.catalogue import PUBLISHED_SINCE, with_published_flag
+from verdance.operators.coverage import CELL
+from verdance.operators.lookup import lookup_join
+from verdance.operators.scenes import BOX, current_entries
+from verdance.operators.selection import with_grid_system
+from verdance.operators.spatial_join import Boxes
+from verdance.operators.staging import materialize
+from verdance.sensors import L8, SENTINEL
+
+USABLE_CLOUD = 60.0
+
+
+def best_scene_per_field(entries: DataFrame, field_cells: DataFrame) -> DataFrame:
+    """The least cloudy, then latest, product of any sensor for each field and sensing month.
+
+    Each cell's month is reduced to its winner first, so a field meets one row per cell and month however many
+    products there are.
+    """
+    candidates = current_entries(entries, "cell_id", "sensing_day").where(F.col("cloud_cover").between(0, 100))
+    rank = F.struct("cloud_cover", -F.unix_date("sensing_day"), "url", "sensor", "sensing_day")
+    by_cell = (
+        with_grid_system(candidates)
+        .groupBy(*CELL, month_key(F.col("sensing_day")).alias("year_month"))
+        .agg(F.count("*").alias("n_candidates"), F.min(rank).alias("best"))
+    )
+    return (
+        lookup_join(field_cells.repartition("field_id"), by_cell, CELL)
+        .groupBy("field_id", "year_month")
+        .agg(F.sum("n_candidates").alias("n_candidates"), F.min("best").alias("best"))
+        .select(
+            "field_id", "year_month", "n_candidates", "best.sensor", "best.url", "best.sensing_day", "best.cloud_cover"
+        )
+    )
+
+
+def substitute_cloudy_scenes(entries: DataFrame, cloud_limit: float = USABLE_CLOUD, max_days: int = 8) -> DataFrame:
+    """For each Landsat-8 product above the cloud limit, the usable Sentinel-2 product nearest in time whose box
+    meets its own. Products that share a box and a day are matched once, as one *view*."""
+    sensor, cloud, day = F.col("sensor"), F.col("cloud_cover"), F.col("view.day")
+    view = F.struct(F.unix_date("sensing_day").alias("day"), *BOX).alias("view")
+    is_cloudy = (sensor == L8.name) & (cloud > cloud_limit)
+    is_usable = (sensor == SENTINEL.name) & cloud.between(0, cloud_limit)
+    current = current_entries(entries, "sensing_day", *BOX).where(is_cloudy | is_usable)
+    current = materialize(current.select("sensor", "url", "cloud_cover", view))
+
+    def period(day_number: Column) -> Column:
+        return F.floor(day_number / (2 * max_days + 1))
+
+    cloudy = current.where(is_cloudy).select("url", "view")
+    periods_in_reach = F.explode(F.sequence(period(day - max_days), period(day + max_days)))
+    sought = cloudy.select("view").distinct().withColumn("period", periods_in_reach)
+    offered = (
+        current.where(is_usable)
+        .groupBy("view")
+        .agg(F.count("*").alias("n_urls"), F.min(F.struct("cloud_cover", "url")).alias("clearest"))
+        .withColumn("period", period(day))
+    )
+    days_later = (F.col("b.view.day") - F.col("a.view.day")).alias("days_later")
+    matches = (
+        Boxes(_map_boxes(sought))
+        .join(Boxes(_map_boxes(offered)), on=["period"])
+        .select("a.view", days_later, "b.n_urls", "b.clearest")
+        .where(F.abs("days_later") <= max_days)
+        .distinct()
+        .groupBy("view")
+        .agg(
+            F.sum("n_urls").alias("n_substitutes"),
+            F.min(F.struct(F.abs("days_later"), "clearest", "days_later")).alias("nearest"),
+        )
+    )
+    return lookup_join(cloudy, matches, ["view"], "left").select(
+        "url",
+        F.coalesce("n_substitutes", F.lit(0)).alias("n_substitutes"),
+        F.col("nearest.clearest.url").alias("substitute_url"),
+        "nearest.days_later",
+    )
+
+
+def revisit_gaps(entries: DataFrame, cloud_limit: float = USABLE_CLOUD) -> DataFrame:
+    """How many days each cell goes without a usable scene. A cell has at most one row per calendar day to sort."""
+    day = F.col("sensing_day")
+    usable = current_entries(entries, "cell_id", "sensing_day").where(F.col("cloud_cover").between(0, cloud_limit))
+    next_day = F.lead(day).over(Window.partitionBy("sensor", "cell_id").orderBy(day))
+    days = usable.select("sensor", "cell_id", day).distinct().withColumn("gap", F.datediff(next_day, day))
+    longest_first = F.when(F.col("gap").isNotNull(), F.struct(-F.col("gap"), day))
+    return days.groupBy("sensor", "cell_id").agg(
+        F.count("*").cast("int").alias("n_days"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.max("gap").alias("longest_gap"),
+        F.min_by(day, longest_first).alias("gap_start"),
+        F.median("gap").alias("median_gap"),
+    )
+
+
+def reprocessed_scenes(entries: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Scenes delivered under several URLs. Once one version is published, daily runs skip the later ones."""
+    arrivals = entries.groupBy("scene_id", "url").agg(F.min("listed_at").alias("arrival"))
+    order = F.struct("arrival", "url")
+    first, latest = F.min(order), F.max(order)
+    scenes = arrivals.groupBy("scene_id").agg(
+        F.count("*").alias("n_products"),
+        first["url"].alias("first_url"),
+        latest["url"].alias("latest_url"),
+        F.datediff(latest["arrival"].cast("date"), first["arrival"].cast("date")).alias("days_between"),
+    )
+    return with_published_flag(scenes.where(F.col("n_products") > 1), catalogue)
+
+
+def publication_backlog(
+    entries: DataFrame, cells_by_country: DataFrame, catalogue: DataFrame, since: date = PUBLISHED_SINCE
+) -> DataFrame:
+    """By country, sensor and sensing month: how many scenes over its fields are published, and how many wait."""
+    scenes = (
+        entries.where(F.col("sensing_day") >= since)
+        .groupBy("sensor", "cell_id", month_key(F.col("sensing_day")).alias("year_month"), "scene_id")
+        .agg(F.min("listed_at").alias("listed_at"))
+    )
+    is_published = F.col("is_published")
+    served = lookup_join(with_grid_system(scenes), cells_by_country, CELL)
+    return (
+        with_published_flag(served, catalogue, since)
+        .groupBy("iso_code", "sensor", "year_month")
+        .agg(
+            F.count("*").alias("n_scenes"),
+            F.count_if(is_published).alias("n_published"),
+            F.count_if(~is_published).alias("n_waiting"),
+            F.min(F.when(~is_published, F.col("listed_at"))).alias("waiting_since"),
+        )
+    )
+
+
+def _map_boxes(views: DataFrame) -> DataFrame:
+    """Add bounds to the views that have a proper box. One that crosses the antimeridian gives two rows."""
+    north, south, west, east = (F.col("view")[name] for name in BOX)
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("xmin"), end.alias("xmax"))
+
+    halves = F.array(span(west, F.lit(180.0)), span(F.lit(-180.0), east))
+    spans = F.when(west <= east, F.array(span(west, east))).when(west > east, halves)
+    boxes = views.select("*", south.alias("ymin"), north.alias("ymax"), F.inline(spans))
+    return boxes.where((F.col("xmin") <= F.col("xmax")) & (F.col("ymin") <= F.col("ymax")))

@@ -1,0 +1,106 @@
+"""The three scene indexes as one table of entries.
+
+An *entry* is an index row with a URL, a grid cell and a sensing day. A URL can be listed many times; its *current*
+entry is the latest listing, then the least cloudy, then the one with the least scene id.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions.keys import scene_id, wrs_cell_id
+from verdance.functions.text import leading_day, non_empty
+from verdance.sensors import L7, L8, sensor_named
+
+L7_SPACECRAFT = "LANDSAT_7"
+BOX = ("north", "south", "west", "east")
+
+SCENE_STATE = """
+    sensor string, url string, scene_id string, cloud_cover double,
+    first_listed_at timestamp_ntz, last_listed_at timestamp_ntz"""
+
+
+def index_rows(indexes: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the indexes, given by sensor, in one layout. ``reason`` tells why a row is no entry."""
+    return reduce(DataFrame.union, (_normalised(name, index) for name, index in indexes.items()))
+
+
+def entries_of(rows: DataFrame) -> DataFrame:
+    """The entries among :func:`index_rows`."""
+    return rows.where(F.col("reason").isNull()).drop("reason")
+
+
+def scene_entries(indexes: Mapping[str, DataFrame]) -> DataFrame:
+    """The entries of the indexes, given by sensor. The indexes may be streams."""
+    return entries_of(index_rows(indexes))
+
+
+def current_entries(entries: DataFrame, *columns: str) -> DataFrame:
+    """One row per sensor and URL with ``cloud_cover``, ``scene_id`` and the further columns of its current entry."""
+    current = entries.groupBy("sensor", "url").agg(_current(F.col("listed_at"), *columns).alias("current"))
+    return current.select("sensor", "url", *(f"current.{name}" for name in ("cloud_cover", "scene_id", *columns)))
+
+
+def scene_states(entries: DataFrame) -> DataFrame:
+    """Entries in the layout of :data:`SCENE_STATE`, one row per sensor and URL."""
+    listed = F.col("listed_at")
+    return merge_scene_states(entries.withColumns({"first_listed_at": listed, "last_listed_at": listed}))
+
+
+def merge_scene_states(*states: DataFrame) -> DataFrame:
+    """Combine scene states. Neither their order nor repeats change the result."""
+    merged = (
+        reduce(DataFrame.unionByName, states)
+        .groupBy("sensor", "url")
+        .agg(
+            _current(F.col("last_listed_at")).alias("current"),
+            F.min("first_listed_at").alias("first_listed_at"),
+            F.max("last_listed_at").alias("last_listed_at"),
+        )
+    )
+    return merged.select(
+        "sensor", "url", "current.scene_id", "current.cloud_cover", "first_listed_at", "last_listed_at"
+    )
+
+
+def _current(listed_at: Column, *columns: str) -> Column:
+    age = F.timestamp_diff("MICROSECOND", listed_at, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.min(F.struct(age, F.col("cloud_cover").isNull(), "cloud_cover", "scene_id", *columns))
+
+
+def _normalised(name: str, index: DataFrame) -> DataFrame:
+    sensor = sensor_named(name)
+    url, size, box = F.col("base_url"), F.col("total_size"), ("north_lat", "south_lat", "west_lon", "east_lon")
+    cell, generation_day, is_own = wrs_cell_id(F.col("wrs_path"), F.col("wrs_row")), F.lit(None), F.lit(True)
+    if sensor is L7:
+        day, is_own = F.to_date("sensing_time"), F.col("spacecraft_id").eqNullSafe(L7_SPACECRAFT)
+    elif sensor is L8:
+        day = leading_day(F.col("acquisition_date"))
+        url, size, box = F.col("download_url"), F.lit(None), ("max_lat", "min_lat", "min_lon", "max_lon")
+    else:
+        day, generation_day = leading_day(F.col("sensing_time")), leading_day(F.col("generation_time"))
+        cell = non_empty(F.col("mgrs_tile"))
+    rows = index.select(
+        F.lit(sensor.name).alias("sensor"),
+        url.alias("url"),
+        cell.alias("cell_id"),
+        day.alias("sensing_day"),
+        generation_day.cast("date").alias("generation_day"),
+        *(F.nanvl(source, F.lit(None)).alias(to) for source, to in zip(("cloud_cover", *box), ("cloud_cover", *BOX))),
+        size.cast("bigint").alias("size_bytes"),
+        "listed_at",
+        is_own.alias("is_own"),
+    )
+    reason = (
+        F.when(~F.col("is_own"), "other_spacecraft")
+        .when(non_empty(F.col("url")).isNull(), "no_url")
+        .when(F.col("cell_id").isNull(), "no_cell")
+        .when(F.col("sensing_day").isNull(), "no_sensing_day")
+    )
+    scene = scene_id(F.col("cell_id"), F.col("sensing_day")).alias("scene_id")
+    details = ("generation_day", "cloud_cover", *BOX, "size_bytes", "listed_at")
+    return rows.select("sensor", "url", "cell_id", "sensing_day", scene, *details, reason.alias("reason"))

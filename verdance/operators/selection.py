@@ -1,0 +1,87 @@
+"""The rules that decide which listed products are worth fetching."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.operators.catalogue import unpublished, with_published_flag
+from verdance.operators.coverage import CELL
+from verdance.operators.lookup import lookup_join
+from verdance.sensors import SENSORS, by_sensor
+
+
+@dataclass(frozen=True)
+class SceneFilter:
+    """Days from ``start`` up to but excluding ``end``, and a cloud limit in percent.
+
+    Without a limit each sensor's own applies: 60 for Landsat-8 and none for the others. Sentinel-2 products are
+    dated by the day they were generated, so that reprocessed ones are picked up.
+    """
+
+    start: date
+    end: date | None = None
+    cloud_limit: float | None = None
+
+    def is_in_range(self) -> Column:
+        """Whether an entry's day is in the range."""
+        day = by_sensor(lambda sensor: F.col(sensor.selection_day))
+        return day >= self.start if self.end is None else (day >= self.start) & (day < self.end)
+
+    def is_clear(self) -> Column:
+        """Whether an entry is within the cloud limit. An absent cloud cover fails any limit."""
+        if self.cloud_limit is not None:
+            return F.col("cloud_cover") <= self.cloud_limit
+        return by_sensor(lambda sensor: sensor.cloud_limit is None or F.col("cloud_cover") <= sensor.cloud_limit)
+
+
+def with_grid_system(entries: DataFrame) -> DataFrame:
+    """Add the ``grid_system`` in which each row's sensor names its cells."""
+    return entries.withColumn("grid_system", by_sensor(lambda sensor: sensor.grid_system))
+
+
+def wanted_entries(entries: DataFrame, cells: DataFrame, rules: SceneFilter) -> DataFrame:
+    """The entries that pass the filter and lie in one of the cells. ``entries`` may be a stream."""
+    return lookup_join(with_grid_system(entries.where(rules.is_in_range() & rules.is_clear())), cells, CELL)
+
+
+def select_products(entries: DataFrame, cells: DataFrame, catalogue: DataFrame, rules: SceneFilter) -> DataFrame:
+    """One row per sensor and URL with a wanted entry whose scene is not yet published.
+
+    ``scene_id`` is the least among those entries; ``points_only`` tells that only extra points asked for the URL.
+    """
+    wanted = wanted_entries(entries, cells, rules).select("sensor", "url", "scene_id", "by_field").distinct()
+    return (
+        unpublished(wanted, catalogue)
+        .groupBy("sensor", "url")
+        .agg(F.min("scene_id").alias("scene_id"), (~F.bool_or("by_field")).alias("points_only"))
+    )
+
+
+def selection_funnel(index_rows: DataFrame, cells: DataFrame, catalogue: DataFrame, rules: SceneFilter) -> DataFrame:
+    """For each sensor, how many distinct URLs have a row that passes each rule and all the rules before it."""
+    listed = (
+        with_grid_system(index_rows.where(F.col("url") != ""))
+        .withColumns({"is_in_range": rules.is_in_range(), "is_clear": rules.is_clear()})
+        .select("sensor", "url", *CELL, "scene_id", "reason", "is_in_range", "is_clear")
+        .distinct()
+    )
+    checked = with_published_flag(lookup_join(listed, cells, CELL, "left"), catalogue)
+    steps = {
+        "n_listed": F.lit(True),
+        "n_entries": F.col("reason").isNull(),
+        "n_covering": F.col("by_field").isNotNull(),
+        "n_in_range": F.col("is_in_range"),
+        "n_clear": F.col("is_clear"),
+        "n_unpublished": ~F.col("is_published"),
+    }
+    survives, flags = F.lit(True), []
+    for name, passes in steps.items():
+        survives &= passes
+        flags.append(F.bool_or(survives).alias(name))
+    every_sensor = index_rows.sparkSession.range(1).select(F.explode(F.lit([s.name for s in SENSORS])).alias("sensor"))
+    urls = checked.groupBy("sensor", "url").agg(*flags).unionByName(every_sensor, allowMissingColumns=True)
+    return urls.groupBy("sensor").agg(*(F.count_if(name).alias(name) for name in steps))

@@ -1,0 +1,141 @@
+"""From geometry text to clean shapes: parsing, repair, and the live fields, points and cells of the map layers."""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions import planar, wkt
+from verdance.functions.keys import wrs_cell_id
+from verdance.functions.planar import BOUNDS
+from verdance.functions.text import non_empty
+from verdance.kernels.outline import repair
+from verdance.operators.staging import computed_once, fan_out
+
+FIELD_LAYERS = ("sites", "production_fields")
+POINT_LAYER = "points"
+LIVE_FLAG = "F"
+SHAPE = ("edges", *BOUNDS)
+"""The columns that spatial joins read."""
+
+_VERTEX = pa.struct([("x", pa.float64()), ("y", pa.float64())])
+_REPAIRED = pa.struct([("was_valid", pa.bool_()), ("polygons", pa.list_(pa.list_(pa.list_(_VERTEX))))])
+
+
+def parse_geometries(layer: DataFrame) -> DataFrame:
+    """Add ``kind``, the coordinates as ``written`` and their bounds to a table with WKT in ``geom``."""
+    geom = F.col("geom")
+    typed = computed_once(layer, kind=wkt.wkt_kind(geom))
+    parsed = computed_once(typed, written=F.when(F.col("kind").isin(*wkt.READABLE_KINDS), wkt.wkt_polygons(geom)))
+    vertices = F.flatten(F.flatten("written"))
+    return parsed.withColumns(_bounds(vertices["x"], vertices["y"]))
+
+
+def with_shapes(layer: DataFrame) -> DataFrame:
+    """Add the ground that each ``geom`` covers: ``polygons``, ``edges``, bounds, ``area`` and ``was_valid``.
+
+    Open rings are closed, rings cover by the even-odd rule, polygons are united and pieces without area are
+    dropped. A point has one edge of no length. ``edges`` is null for a row without a shape.
+
+    Most outlines are a single ring that Spark proves simple in one pass. Only the others go to Python.
+    """
+    written, ring, box = F.col("written"), F.col("written")[0][0], planar.Box.of()
+    is_finite = (box.xmax - box.xmin) + (box.ymax - box.ymin) < float("inf")
+    is_closed_ring = (F.size(F.flatten(written)) == 1) & (ring[0] == F.element_at(ring, -1))
+    outlined = computed_once(
+        parse_geometries(fan_out(layer)),
+        _is_point=is_finite & (F.col("kind") == "POINT"),
+        _is_area=is_finite & (F.col("kind") != "POINT"),
+        _ring=F.when(is_closed_ring, planar.ring_edges(ring)),
+        _x=_mean(ring["x"]),
+        _y=_mean(ring["y"]),
+    )
+    is_simple = F.col("_is_area") & planar.winds_once_around(F.col("_ring"), F.col("_x"), F.col("_y"))
+    anticlockwise = F.when(planar.signed_area(F.col("_ring")) > 0, ring).otherwise(F.reverse(ring))
+    screened = computed_once(outlined, _simple=F.when(is_simple, F.array(F.array(anticlockwise))))
+
+    rebuild = F.arrow_udf(_repair_batch, f"was_valid boolean, polygons {wkt.POLYGONS_TYPE}")
+    rebuilt = screened.withColumn("_fix", rebuild(F.when(F.col("_is_area") & F.col("_simple").isNull(), written)))
+    cleaned = computed_once(
+        rebuilt.select(*layer.columns, "kind", "written", "_is_point", "_simple", "_fix"),
+        polygons=F.coalesce("_simple", F.when(F.size("_fix.polygons") > 0, F.col("_fix.polygons"))),
+        was_valid=F.coalesce(F.col("_simple").isNotNull() | F.col("_is_point") | F.col("_fix.was_valid"), F.lit(False)),
+    )
+    border = F.flatten(F.transform(F.flatten("polygons"), planar.ring_edges))
+    edges = F.when(F.col("_is_point"), F.array(planar.edge_between(ring[0], ring[0]))).otherwise(border)
+    edged = computed_once(cleaned, edges=edges).drop("_is_point", "_simple", "_fix")
+    area = F.when(F.col("polygons").isNotNull(), planar.signed_area(F.col("edges")))
+    return computed_once(edged, area=area, **_bounds(F.col("edges.x1"), F.col("edges.y1")))
+
+
+def is_live_field() -> Column:
+    """Whether a row of the field layers is a field that has not been deleted."""
+    return F.col("layer").isin(*FIELD_LAYERS) & (F.col("deleted") == LIVE_FLAG)
+
+
+def live_fields(field_shapes: DataFrame) -> DataFrame:
+    """The fields that are not deleted and cover some ground, with their repaired shapes."""
+    return with_shapes(field_shapes.where(is_live_field())).where(F.col("area").isNotNull())
+
+
+def extra_points(field_shapes: DataFrame) -> DataFrame:
+    """The points that stand for fields without an outline: ``field_id`` and the shape columns."""
+    parsed = parse_geometries(field_shapes.where(F.col("layer") == POINT_LAYER)).where(F.col("kind") == "POINT")
+    point = F.col("written")[0][0][0]
+    return parsed.select("field_id", F.array(planar.edge_between(point, point)).alias("edges"), *BOUNDS)
+
+
+def named_cells(grid_cells: DataFrame) -> DataFrame:
+    """``grid_system``, ``cell_id`` and ``geom`` of every grid row; the id is null where a row names no cell."""
+    system = F.col("grid_system")
+    cell_id = F.when(system == "wrs", wrs_cell_id(F.col("wrs_path"), F.col("wrs_row"))).when(
+        system == "mgrs", non_empty(F.col("mgrs_tile"))
+    )
+    return grid_cells.select("grid_system", cell_id.alias("cell_id"), "geom")
+
+
+def repair_fields(field_shapes: DataFrame) -> DataFrame:
+    """Every field, deleted or not, as ``valid`` (text unchanged), ``repaired`` or ``no_shape``."""
+    shapes = with_shapes(field_shapes.where(F.col("layer").isin(*FIELD_LAYERS)).select("field_id", "geom"))
+    polygons, was_valid = F.col("polygons"), F.col("was_valid")
+    return shapes.select(
+        "field_id",
+        F.when(polygons.isNull(), "no_shape").when(was_valid, "valid").otherwise("repaired").alias("status"),
+        F.when(polygons.isNotNull() & was_valid, F.col("geom"))
+        .otherwise(wkt.multipolygon_wkt(polygons))
+        .alias("fixed_geom"),
+        F.array_size(polygons).alias("n_polygons"),
+        "area",
+    )
+
+
+def parse_map_layers(field_shapes: DataFrame, countries: DataFrame, grid_cells: DataFrame) -> DataFrame:
+    """All map layers as one parsed table, with counts of what is written. Nothing is repaired or dropped."""
+    layers = (
+        field_shapes.select("layer", F.col("field_id").cast("string").alias("feature"), "geom")
+        .union(countries.select(F.lit("countries"), "iso_code", "geom"))
+        .union(named_cells(grid_cells))
+    )
+    is_point, rings = F.col("kind") == "POINT", F.flatten("written")
+    counts = {
+        "n_polygons": F.when(is_point, 0).otherwise(F.array_size("written")),
+        "n_rings": F.when(is_point, 0).otherwise(F.array_size(rings)),
+        "n_vertices": F.array_size(F.flatten(rings)),
+    }
+    return parse_geometries(fan_out(layers)).withColumns(counts)
+
+
+def _bounds(xs: Column, ys: Column) -> dict[str, Column]:
+    return dict(xmin=F.array_min(xs), ymin=F.array_min(ys), xmax=F.array_max(xs), ymax=F.array_max(ys))
+
+
+def _mean(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.array_size(values)
+
+
+def _repair_batch(outlines: pa.Array) -> pa.Array:
+    def repaired(polygons: list | None) -> tuple | None:
+        return polygons and repair([[[(v["x"], v["y"]) for v in ring] for ring in rings] for rings in polygons])
+
+    return pa.array([repaired(polygons) for polygons in outlines.to_pylist()], _REPAIRED)

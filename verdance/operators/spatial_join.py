@@ -1,0 +1,160 @@
+"""Spatial joins as equi-joins on square bins of the map.
+
+:class:`Zones` serves layers of large, detailed shapes such as countries and satellite grids. :class:`Boxes` serves
+layers that grow, such as fields and tiles, and fits the bin size to each shape.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions import planar
+from verdance.functions.planar import BOUNDS, Box, Edge
+from verdance.operators.lookup import Lookup
+from verdance.operators.shapes import SHAPE, with_shapes
+from verdance.operators.staging import computed_once, materialize_and_measure
+
+ZONE_BIN_DEGREES = 2.0
+
+_MAP_LIMIT = 200.0
+_BASE_BIN_DEGREES = 1 / 256
+_LEVEL_RATIO = 8.0
+_FINEST_LEVEL = -3
+
+
+class Zones:
+    """A layer of WKT shapes cut into bins, each of which keeps only the stretch of border that runs through it.
+
+    A test against a zone therefore costs the same however long its coast is, and nearly nothing far from the coast.
+    In place of the border further east, a piece keeps the latitudes at which the border leaves its column of bins:
+    they decide the even-odd rule for every ray that starts in the bin.
+    """
+
+    def __init__(self, layer: DataFrame, bin_degrees: float = ZONE_BIN_DEGREES):
+        self.labels = [name for name in layer.columns if name != "geom"]
+        self.bin_degrees = bin_degrees
+        shapes = with_shapes(layer).where(F.col("edges").isNotNull()).select(*self.labels, *SHAPE)
+        self._pieces = Lookup(self._cut(shapes), ["bin_x", "bin_y"])
+
+    def near(self, boxes: DataFrame) -> DataFrame:
+        """Pair rows that have bounds with the ``piece`` of each zone in each bin that they reach."""
+        box = Box.of()
+        return self._pieces.join(_binned(boxes, box, self.bin_degrees)).where(box.meets(Box.of(F.col("piece"))))
+
+    def met_by(self, shapes: DataFrame) -> DataFrame:
+        """The rows of ``shapes`` with the labels of each zone that they share a point with.
+
+        A pair is repeated for each bin and zone row in which it meets; callers aggregate anyway.
+        """
+
+        def starts_inside(struct: Column) -> Column:
+            x, y = struct["x1"], struct["y1"]
+            return (self._bin(x) == F.col("bin_x")) & (self._bin(y) == F.col("bin_y")) & piece_encloses(x, y)
+
+        edges = F.col("edges")
+        meets = F.exists(edges, starts_inside) | planar.border_reaches(F.col("piece.edges"), edges, Box.of())
+        return self.near(shapes).where(meets).select(*shapes.columns, *self.labels)
+
+    def _bin(self, degrees: Column) -> Column:
+        return _bin(degrees, self.bin_degrees)
+
+    def _cut(self, shapes: DataFrame) -> DataFrame:
+        box, bin_x, bin_y = Box.of(), F.col("bin_x"), F.col("bin_y")
+
+        def in_column(edge: Column) -> Column:
+            bounds = Edge.of(edge).box()
+            return bin_x.between(self._bin(bounds.xmin), self._bin(bounds.xmax))
+
+        def in_row(edge: Column) -> Column:
+            bounds = Edge.of(edge).box()
+            return bin_y.between(self._bin(bounds.ymin), self._bin(bounds.ymax))
+
+        def exit_latitude(edge: Column) -> Column:
+            return F.when(self._bin(edge["x1"]) > bin_x, edge["y1"]).when(self._bin(edge["x2"]) > bin_x, edge["y2"])
+
+        columns = shapes.withColumn("bin_x", _bins_between(box.xmin, box.xmax, self.bin_degrees))
+        columns = computed_once(columns, edges=F.filter("edges", in_column))
+        columns = computed_once(columns, exits=F.array_compact(F.transform("edges", exit_latitude)))
+        bins = columns.withColumn("bin_y", _bins_between(box.ymin, box.ymax, self.bin_degrees))
+        piece = F.struct(F.filter("edges", in_row).alias("edges"), "exits", *BOUNDS)
+        return bins.select(*self.labels, "bin_x", "bin_y", piece.alias("piece"))
+
+
+def piece_encloses(x: Column, y: Column) -> Column:
+    """Whether a point of the row's bin is inside the zone of its ``piece``; undecided on the border."""
+    further_east = F.size(F.filter("piece.exits", lambda latitude: latitude > y))
+    return (planar.crossings(F.col("piece.edges"), x, y) + further_east) % 2 == 1
+
+
+class Boxes:
+    """Rows with bounds, stored with the level of bins that fits each: a box spans at most three bins either way.
+
+    A pair is sought only at the level of its larger box. Small shapes that crowd in a district thus meet in small
+    bins, where candidates are real neighbours, and a huge shape never turns into millions of rows.
+    """
+
+    def __init__(self, rows: DataFrame):
+        box = Box(*(_on_map(bound) for bound in Box.of()))
+        side = F.greatest(box.xmax - box.xmin, box.ymax - box.ymin)
+        level = F.greatest(F.ceil(F.log(_LEVEL_RATIO, side / (2 * _BASE_BIN_DEGREES))), F.lit(_FINEST_LEVEL))
+        self._stored, facts = materialize_and_measure(
+            rows.withColumn("_own", level.cast("int")), levels=F.collect_set("_own")
+        )
+        self._levels = sorted(facts["levels"])
+        self.rows = self._stored.drop("_own")
+
+    def join(self, other: Boxes, on: Sequence[str] = ()) -> DataFrame:
+        """Each pair of rows whose boxes meet and that agree in ``on``, once, as structs ``a`` and ``b``."""
+        own, level = F.col("_own"), F.col("_level")
+        left = self._seats("a", on, other._levels, hosts_when=True).where(F.col("_a_hosts") | (level > own))
+        right = other._seats("b", on, self._levels, hosts_when=False).where(level >= own)
+        return _pairs(left, right, [*on, "_a_hosts"]).select("a", "b")
+
+    def neighbours(self, key: str) -> DataFrame:
+        """Each unordered pair of different rows whose boxes meet, once, as structs ``a`` and ``b``."""
+        row, level = F.struct(*self.rows.columns), F.col("_level")
+        hosts = self._stored.select(row.alias("a"), F.col("_own").alias("_level"))
+        guests = self._stored.select(row.alias("b"), "_own", F.explode(_int_array(self._levels)).alias("_level"))
+        pairs = _pairs(hosts, guests.where(level >= F.col("_own")), [])
+        return pairs.where((level > F.col("_own")) | (F.col("a")[key] < F.col("b")[key])).select("a", "b")
+
+    def _seats(self, name: str, on: Sequence[str], visited: Sequence[int], hosts_when: bool) -> DataFrame:
+        """A row as host at its own level, and as guest at each level that the other side uses."""
+        levels = F.posexplode(F.concat(F.array("_own"), _int_array(visited))).alias("_seat", "_level")
+        seats = self._stored.select(F.struct(*self.rows.columns).alias(name), *on, "_own", levels)
+        return seats.withColumn("_a_hosts", (F.col("_seat") == 0) == hosts_when).drop("_seat")
+
+
+def _pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join on bins, and keep a pair only in the bin that holds the lower-left corner of its overlap."""
+    size = F.pow(F.lit(_LEVEL_RATIO), F.col("_level")) * _BASE_BIN_DEGREES
+    a, b = Box.of(F.col("a")), Box.of(F.col("b"))
+    pairs = _binned(left, a, size).join(_binned(right, b, size), ["bin_x", "bin_y", "_level", *on])
+    is_first_column = _bin(F.greatest(a.xmin, b.xmin), size) == F.col("bin_x")
+    is_first_row = _bin(F.greatest(a.ymin, b.ymin), size) == F.col("bin_y")
+    return pairs.where(a.meets(b) & is_first_column & is_first_row)
+
+
+def _binned(rows: DataFrame, box: Box, size: Column | float) -> DataFrame:
+    by_column = rows.withColumn("bin_x", _bins_between(box.xmin, box.xmax, size))
+    return by_column.withColumn("bin_y", _bins_between(box.ymin, box.ymax, size))
+
+
+def _bins_between(low: Column, high: Column, size: Column | float) -> Column:
+    return F.explode(F.sequence(_bin(low, size), _bin(high, size)))
+
+
+def _bin(degrees: Column, size: Column | float) -> Column:
+    return F.floor(_on_map(degrees) / size)
+
+
+def _on_map(degrees: Column) -> Column:
+    """Stray coordinates far off the map share the outermost bins."""
+    return F.least(F.greatest(degrees, F.lit(-_MAP_LIMIT)), F.lit(_MAP_LIMIT))
+
+
+def _int_array(values: Sequence[int]) -> Column:
+    return F.lit(list(values)).cast("array<int>")

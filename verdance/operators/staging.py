@@ -1,0 +1,38 @@
+"""Control over where work happens: once, durably, and on all cores."""
+
+from __future__ import annotations
+
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from verdance.sources.storage import scratch_root
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now into the shared checkpoint folder, where they outlive any executor."""
+    scratch_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and evaluate small whole-table aggregates in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return stored, observation.get
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that later filters read their values instead of repeating their expressions.
+
+    Spark pushes a filter below a projection by inlining it, but never below the generator that yields its input.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline_outer(F.array(values)))
+
+
+def fan_out(rows: DataFrame) -> DataFrame:
+    """Spread an input of fewer files than cores over all cores, ahead of costly per-row work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows

@@ -1,0 +1,166 @@
+"""What must be copied to the landing store and the archive, and what has arrived there.
+
+Both stores keep their files as ``<sensor>/<scene folder>/<relative path>``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions import file_roles
+from verdance.functions.paths import after_segments, is_unsafe, joined, last_segment, segment, segment_count
+from verdance.functions.text import matches
+from verdance.operators.folders import listed_folders, objects_under
+from verdance.operators.lookup import lookup_join
+from verdance.operators.staging import materialize
+from verdance.sensors import L7, SENSORS, SENTINEL, by_sensor
+
+LANDING, ARCHIVE = "landing", "archive"
+SCENE = ("sensor", "scene_folder")
+
+
+def wanted_files(lines: DataFrame, objects: DataFrame) -> DataFrame:
+    """The source files of the listed scenes, each with its ``destination``, which is null for an unsafe path."""
+    files = objects_under(listed_folders(lines, "sensor").drop("url"), objects)
+    path = F.col("path")
+    destination = joined(F.col("sensor"), last_segment(F.col("folder")), F.col("relative_path"))
+    return files.where(~file_roles.is_skipped_on_download(path)).select(
+        "sensor",
+        "folder",
+        path.alias("source_path"),
+        "size_bytes",
+        F.when(~is_unsafe(path), destination).alias("destination"),
+    )
+
+
+def requested_scenes(lines: DataFrame) -> DataFrame:
+    """The distinct scene folders that the lists ask for."""
+    folders = listed_folders(lines, "sensor")
+    return folders.select("sensor", last_segment(F.col("folder")).alias("scene_folder")).distinct()
+
+
+def landed_files(objects: DataFrame) -> DataFrame:
+    """The distinct landing objects that lie in a scene folder of a known sensor."""
+    key = F.col("object_key")
+    files = _bucket(objects, LANDING).select("object_key", "size_bytes").distinct()
+    parts = {"sensor": segment(key, 0), "scene_folder": segment(key, 1), "relative_path": after_segments(key, 2)}
+    is_known = F.col("sensor").isin([sensor.name for sensor in SENSORS])
+    return files.withColumns(parts).where(is_known & F.col("relative_path").isNotNull())
+
+
+def plan_transfers(lines: DataFrame, objects: DataFrame, overwrite: bool = False) -> DataFrame:
+    """Decide for each wanted file to ``copy`` it, ``skip`` it because it has landed, or ``reject`` it as unsafe.
+
+    ``flat_destination`` is where it would go without its folders; ``flat_clash`` warns that another file would too.
+    """
+    is_safe = F.col("destination").isNotNull()
+    flat = F.when(is_safe, joined(F.col("sensor"), last_segment(F.col("source_path"))))
+    files = materialize(wanted_files(lines, objects).withColumn("flat_destination", flat))
+    clashes = files.where(is_safe).groupBy("flat_destination").agg(F.count("*").alias("n_sharing"))
+    planned = lookup_join(files, clashes.where(F.col("n_sharing") > 1), ["flat_destination"], "left")
+    action = F.when(~is_safe, "reject")
+    if not overwrite:
+        planned = _with_landed_size(planned, objects)
+        action = action.when(F.col("landed_bytes").isNotNull(), "skip")
+    return planned.select(
+        *files.columns,
+        action.otherwise("copy").alias("plan_action"),
+        F.col("n_sharing").isNotNull().alias("flat_clash"),
+    )
+
+
+def reconcile_downloads(lines: DataFrame, objects: DataFrame) -> DataFrame:
+    """Compare requested with landed files. A scene is ``complete``, ``incomplete``, ``absent`` or ``unrequested``."""
+    expected = _with_landed_size(wanted_files(lines, objects).where(F.col("destination").isNotNull()), objects)
+    files = expected.select("sensor", last_segment(F.col("folder")).alias("scene_folder"), "size_bytes", "landed_bytes")
+    requested = requested_scenes(lines).withColumn("is_requested", F.lit(True))
+    landed = landed_files(objects).select(*SCENE, F.lit(True).alias("is_landed"))
+    evidence = files.unionByName(requested, allowMissingColumns=True).unionByName(landed, allowMissingColumns=True)
+    n_missing = F.count("size_bytes") - F.count("landed_bytes")
+    n_wrong_size = F.count_if(F.col("size_bytes") != F.col("landed_bytes"))
+    status = (
+        F.when(F.count("is_requested") == 0, "unrequested")
+        .when(F.count("is_landed") == 0, "absent")
+        .when(n_missing + n_wrong_size > 0, "incomplete")
+        .otherwise("complete")
+    )
+    return evidence.groupBy(*SCENE).agg(
+        F.count("size_bytes").alias("n_expected"),
+        n_missing.alias("n_missing"),
+        n_wrong_size.alias("n_wrong_size"),
+        status.alias("status"),
+    )
+
+
+def classify_landed_files(objects: DataFrame) -> DataFrame:
+    """Give each landed file its scene and ``file_role``, and a band file its modern ``band`` and its ``stack``.
+
+    A Landsat-7 scene that has any modern thermal file name is read by modern names only.
+    """
+    files = landed_files(objects)
+    path, band = F.col("relative_path"), F.col("band")
+    modern_scenes = files.where((F.col("sensor") == L7.name) & path.endswith("VCID_1.TIF")).select(*SCENE).distinct()
+    named = (
+        lookup_join(files, modern_scenes.withColumn("is_modern", F.lit(True)), SCENE, "left")
+        .withColumn("written", file_roles.written_band(path))
+        .withColumn("band", file_roles.modern_band(F.col("written")))
+    )
+    is_sentinel_metadata = (path == file_roles.SENTINEL_PRODUCT_XML) | matches(path, r"GRANULE/[^/]+/[^/]*\.xml")
+    is_metadata = by_sensor(lambda s: is_sentinel_metadata if s is SENTINEL else path.endswith(file_roles.MTL_SUFFIX))
+    role = (
+        F.when(file_roles.is_granule(path), "granule")
+        .when(file_roles.is_intermediate(path), "intermediate")
+        .when(band.isNotNull() & (F.col("is_modern").isNull() | (band == F.col("written"))), "band")
+        .when(is_metadata, "metadata")
+        .otherwise("other")
+    )
+    stack = by_sensor(
+        lambda s: F.when(band.isin(*s.thermal_bands), "thermal").when(band.isin(*s.stack_bands), "reflective")
+    )
+    is_band = F.col("file_role") == "band"
+    return named.withColumn("file_role", role).select(
+        "object_key", *SCENE, "file_role", F.when(is_band, band).alias("band"), F.when(is_band, stack).alias("stack")
+    )
+
+
+def plan_archive(objects: DataFrame) -> DataFrame:
+    """Compare each raw landed file with its archive copy: ``new``, ``resized``, ``newer`` or ``skip``."""
+    key = F.col("object_key")
+    is_raw = (segment_count(key) >= 3) & ~(is_unsafe(key) | file_roles.is_intermediate(key) | file_roles.is_granule(key))
+
+    def listed(bucket: str, column: str) -> Column:
+        return F.max(F.when(F.col("bucket_name") == bucket, F.col(column)))
+
+    size, modified = listed(LANDING, "size_bytes"), listed(LANDING, "modified_at")
+    action = (
+        F.when(listed(ARCHIVE, "size_bytes").isNull(), "new")
+        .when(size != listed(ARCHIVE, "size_bytes"), "resized")
+        .when(modified > listed(ARCHIVE, "modified_at"), "newer")
+        .otherwise("skip")
+    )
+    return (
+        _bucket(objects, LANDING, ARCHIVE)
+        .where(is_raw)
+        .groupBy("object_key")
+        .agg(size.alias("size_bytes"), modified.alias("modified_at"), action.alias("sync_action"))
+        .where(F.col("size_bytes").isNotNull())
+    )
+
+
+def archive_listing(objects: DataFrame, copied: DataFrame) -> DataFrame:
+    """The archive's listing once the ``copied`` rows of an archive plan have replaced their older versions."""
+    columns = ("object_key", "size_bytes", "modified_at")
+    kept = _bucket(objects, ARCHIVE).select(*columns).distinct().join(copied, "object_key", "left_anti")
+    return kept.union(copied.select(*columns)).select(F.lit(ARCHIVE).alias("bucket_name"), *columns)
+
+
+def _bucket(objects: DataFrame, *names: str) -> DataFrame:
+    return objects.where(F.col("bucket_name").isin(*names))
+
+
+def _with_landed_size(files: DataFrame, objects: DataFrame) -> DataFrame:
+    landed = _bucket(objects, LANDING).select(
+        F.col("object_key").alias("destination"), F.col("size_bytes").alias("landed_bytes")
+    )
+    return lookup_join(files, landed.distinct(), ["destination"], "left")

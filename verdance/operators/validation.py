@@ -1,0 +1,132 @@
+"""Checks on manifests, and on whether the scenes they name are complete in the store."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from verdance.functions.file_roles import is_required_metadata, modern_band, written_band
+from verdance.functions.keys import evi_file_name
+from verdance.functions.paths import after_segments, folder_of, last_segment, segment
+from verdance.functions.text import NUMBER, matches, trimmed
+from verdance.operators.folders import listed_folders, objects_under
+from verdance.operators.lookup import lookup_join
+from verdance.operators.staging import computed_once, materialize
+from verdance.sensors import by_sensor
+
+METADATA = "metadata"
+PRODUCT_NAME_PIECES = 7
+
+
+def needs_met(folders: DataFrame, objects: DataFrame) -> DataFrame:
+    """The objects under each sensor's folders, with the ``need`` that each meets: a band, ``metadata`` or null."""
+    relative_path = F.col("relative_path")
+    files = computed_once(objects_under(folders, objects), band=written_band(relative_path))
+    metadata = F.when(is_required_metadata(F.col("folder"), relative_path), METADATA)
+    return files.withColumn("need", F.coalesce(modern_band(F.col("band")), metadata)).drop("band")
+
+
+def validate_folders(lines: DataFrame, objects: DataFrame) -> DataFrame:
+    """Judge each distinct folder of each run: it needs exactly one file per required band, and its metadata.
+
+    ``reason`` is the first of ``no_objects``, ``missing_band``, ``repeated_band`` and ``no_metadata`` that applies.
+    """
+    runs = materialize(listed_folders(lines, "run_day", "sensor"))
+    contents = (
+        needs_met(runs.select("sensor", "folder").distinct(), objects)
+        .groupBy("sensor", "folder")
+        .agg(F.collect_set("need").alias("needs"), F.count_if(F.col("need") != METADATA).alias("n_band_files"))
+    )
+    needs, required = F.col("needs"), by_sensor(lambda sensor: F.lit(sorted(sensor.required_bands)))
+    missing = F.coalesce(F.array_except(required, needs), required)
+    reason = (
+        F.when(needs.isNull(), "no_objects")
+        .when(F.size(missing) > 0, "missing_band")
+        .when(F.col("n_band_files") > F.size(required), "repeated_band")
+        .when(~F.array_contains(needs, METADATA), "no_metadata")
+    )
+    return runs.join(contents, ["sensor", "folder"], "left").select(
+        "run_day",
+        "sensor",
+        "folder",
+        "url",
+        F.coalesce("n_band_files", F.lit(0)).alias("n_band_files"),
+        F.array_join(missing, ",").alias("missing_bands"),
+        reason.alias("reason"),
+        reason.isNull().alias("is_valid"),
+    )
+
+
+def check_rated_lines(lines: DataFrame) -> DataFrame:
+    """Check that each distinct line reads ``url,cloud_cover``; ``list_ok`` tells whether its whole list does."""
+    distinct = lines.groupBy("run_day", "sensor", F.coalesce("line_text", F.lit("")).alias("line_text")).agg(
+        F.count("*").alias("n_lines")
+    )
+    fields = F.split("line_text", ",")
+    is_number = matches(trimmed(F.get(fields, 1)), f"{NUMBER}|[+-]?(?i:nan|inf|infinity)")
+    reason = F.when(F.size(fields) != 2, "field_count").when(~is_number, "not_numeric")
+    checked = distinct.withColumns({"reason": reason, "line_ok": reason.isNull()})
+    lists = checked.groupBy("run_day", "sensor").agg(F.bool_and("line_ok").alias("list_ok"))
+    return lookup_join(checked, lists, ["run_day", "sensor"])
+
+
+def resolve_urls(lines: DataFrame) -> DataFrame:
+    """Split each distinct URL into bucket, prefix, product and output name, or give the ``reason`` it is unusable."""
+    url, folder, product = F.col("url"), F.col("folder"), F.col("product_id")
+    urls = (
+        lines.select("sensor", trimmed(F.col("line_text")).alias("url"))
+        .where(url != "")
+        .distinct()
+        .withColumn("folder", folder_of(url))
+        .withColumn("product_id", F.regexp_replace(last_segment(folder), r"\.SAFE\z", ""))
+    )
+    lacks_scheme = by_sensor(lambda sensor: sensor.urls_need_scheme and ~url.startswith(sensor.store_scheme))
+    reason = (
+        F.when(lacks_scheme, "bad_scheme")
+        .when(folder.isNull() | ~folder.contains("/"), "no_prefix")
+        .when(F.size(F.split(product, "_")) != PRODUCT_NAME_PIECES, "bad_product")
+    )
+    parts = {
+        "bucket_name": segment(folder, 0),
+        "key_prefix": after_segments(folder, 1),
+        "product_id": product,
+        "granule_name": evi_file_name(F.col("sensor"), product),
+    }
+    usable = (F.when(F.col("reason").isNull(), part).alias(name) for name, part in parts.items())
+    return urls.withColumn("reason", reason).select("sensor", "url", "reason", *usable)
+
+
+def run_report(lines: DataFrame, objects: DataFrame) -> DataFrame:
+    """Lines, folders, objects and bytes per run day, stage and sensor, with a total under the sensor ``all``."""
+    folder = F.col("folder")
+    listed = materialize(
+        lines.groupBy("run_day", "stage", "sensor", folder_of(F.col("line_text")).alias("folder")).agg(
+            F.count("*").alias("n_lines")
+        )
+    )
+    contents = (
+        objects_under(listed.where(folder.isNotNull()).select("folder").distinct(), objects)
+        .groupBy("folder")
+        .agg(F.count("*").alias("n_objects"), F.sum("size_bytes").alias("n_bytes"))
+    )
+    first_day = F.min("run_day").over(Window.partitionBy("folder", "stage", "sensor"))
+
+    def total(value: Column | str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    run = ["run_day", "stage"]
+    return (
+        listed.join(contents, "folder", "left")
+        .withColumn("is_new", F.col("run_day") == first_day)
+        .groupingSets([[*run, "sensor"], run], *run, "sensor")
+        .agg(
+            total("n_lines").alias("n_lines"),
+            total(F.when(folder.isNull(), F.col("n_lines"))).alias("n_blank"),
+            F.count(folder).alias("n_folders"),
+            F.count_if(folder.isNotNull() & F.col("is_new")).alias("n_new"),
+            F.count_if(folder.isNotNull() & F.col("n_objects").isNull()).alias("n_empty"),
+            total("n_objects").alias("n_objects"),
+            total("n_bytes").alias("n_bytes"),
+        )
+        .fillna({"sensor": "all"})
+    )

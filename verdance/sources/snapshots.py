@@ -1,0 +1,101 @@
+"""A Parquet table that can be merged into while it is being read."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from verdance.operators.staging import materialize_and_measure
+from verdance.sources import storage
+from verdance.sources.tables import clustered, empty_table
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int
+    n_buckets: int
+    batch_id: int = -1
+    folders: dict[str, str] = field(default_factory=dict)
+
+
+class SnapshotTable:
+    """Rows hashed into buckets, with a small file per version that names each bucket's folder.
+
+    A merge writes only the buckets it touches, into a new folder, and then adds the next version file in one step.
+    Readers never see half a merge, and a stop at any point leaves the earlier version whole. There is one writer
+    at a time. The number of buckets is fixed by the first merge; by default it is the number of cores.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        bucket_by: Sequence[str | Column],
+        n_buckets: int | None = None,
+    ):
+        self._spark = spark
+        self._path = storage.qualify(spark, path)
+        self._schema = StructType.fromDDL(schema)
+        self._bucket_by = bucket_by
+        self._n_buckets = n_buckets or spark.sparkContext.defaultParallelism
+
+    def read(self) -> DataFrame:
+        """The latest complete version; empty before the first merge."""
+        return self._scan(self._latest().folders.values())
+
+    def merge(self, changes: DataFrame, combine: Merge, batch_id: int | None = None) -> DataFrame:
+        """Replace the buckets that ``changes`` fall into by ``combine(their stored rows, changes)``.
+
+        Returns the rows of those buckets afterwards. A stream's batch that was merged before is not merged again.
+        """
+        version = self._latest()
+        bucket = F.pmod(F.xxhash64(*self._bucket_by), F.lit(version.n_buckets)).cast("string")
+        changes, facts = materialize_and_measure(changes, buckets=F.collect_set(bucket))
+        touched = set(facts["buckets"])
+
+        def touched_rows(folders: dict[str, str]) -> DataFrame:
+            return self._scan(folder for name, folder in folders.items() if name in touched)
+
+        if not touched or (batch_id is not None and batch_id <= version.batch_id):
+            return touched_rows(version.folders)
+
+        data = f"data/{version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        merged = combine(touched_rows(version.folders), changes).to(self._schema).withColumn("bucket", bucket)
+        clustered(merged, ["bucket"]).write.partitionBy("bucket").parquet(f"{self._path}/{data}")
+
+        folders = {name: folder for name, folder in version.folders.items() if name not in touched}
+        for child in storage.child_names(f"{self._path}/{data}"):
+            if child.startswith("bucket="):
+                folders[child.removeprefix("bucket=")] = f"{data}/{child}"
+        last_batch = version.batch_id if batch_id is None else batch_id
+        self._commit(replace(version, number=version.number + 1, batch_id=last_batch, folders=folders))
+        return touched_rows(folders)
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that the latest version doesn't need, for the store's expiry rules. Nothing is deleted here."""
+        used = {folder.split("/")[1] for folder in self._latest().folders.values()}
+        return [f"{self._path}/data/{name}" for name in storage.child_names(f"{self._path}/data") if name not in used]
+
+    def _latest(self) -> _Version:
+        names = [name for name in storage.child_names(f"{self._path}/versions") if name.endswith(".json")]
+        if not names:
+            return _Version(number=0, n_buckets=self._n_buckets)
+        return _Version(**json.loads(storage.read_text(f"{self._path}/versions/{names[-1]}")))
+
+    def _commit(self, version: _Version) -> None:
+        storage.write_text(f"{self._path}/versions/{version.number:08d}.json", json.dumps(asdict(version)))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
