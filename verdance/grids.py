@@ -18,3 +18,4 @@ NO_DATA = -9999.0
 
 MASK_BAND = "MASK"
 FILL, CLEAR, CLOUD, SHADOW, SNOW, WATER = range(6)
+CLASS_NAMES = ("fill", "clear", "cloud", "shadow", "snow", "water")

@@ -28,7 +28,7 @@ def drain(a: np.ndarray, b: np.ndarray, weight: np.ndarray, is_exit: np.ndarray)
     """
     nodes = np.arange(len(is_exit))
     group, level, used = nodes, np.full(len(nodes), LOWEST), [nodes[:0]]
-    links = np.argsort(weight, kind="stable")
+    links = np.argsort(weight)
     a, b = a[links], b[links]
     while True:
         is_open = (a != b) & ~(is_exit[a] & is_exit[b])

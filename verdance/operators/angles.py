@@ -1,0 +1,135 @@
+"""The directions of the sun and of the satellite at each pixel. Azimuths run clockwise from true north."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions.solar import subsolar_point, sun_direction
+from verdance.grids import TILE
+from verdance.operators.bands import GEOREFERENCE, TILE_KEY, stack_pixels
+from verdance.operators.lookup import lookup_join
+from verdance.operators.projection import with_pixel_lon_lat
+from verdance.operators.staging import computed_once
+from verdance.operators.warp import grid_convergence
+from verdance.sources.landsat_metadata import acquired_day, centre_time_seconds, mtl_number
+from verdance.sources.sentinel_metadata import SUN
+
+# The orbit that Landsat-7 and Landsat-8 share, and the mean radius of the Earth.
+_INCLINATION = math.radians(98.2)
+_ALTITUDE_M, _ORBITS_PER_DAY = 705_000.0, 233 / 16
+_EARTH_RADIUS_M = 6_371_000.0
+
+
+def imaged_pixels(stack: DataFrame) -> DataFrame:
+    """The pixels of a stack that have a count in its ``red`` layer."""
+    return stack_pixels(stack, ["red"]).where(F.col("red").isNotNull())
+
+
+def landsat_sun_angles(stack: DataFrame, metadata: DataFrame) -> DataFrame:
+    """``sun_zenith`` and ``sun_azimuth`` from each pixel's place and its scene's time, where the MTL gives one."""
+    times = computed_once(metadata, day=acquired_day(), seconds=centre_time_seconds())
+    sun_lon, sun_lat = subsolar_point(F.col("day"), F.col("seconds"))
+    suns = times.dropna(subset=["day", "seconds"]).select("product_id", sun_lon.alias("sun_lon"), sun_lat.alias("sun_lat"))
+    pixels = imaged_pixels(lookup_join(stack, suns, ["product_id"]))
+    zenith, azimuth = sun_direction(*map(F.col, ("lon", "lat", "sun_lon", "sun_lat")))
+    return with_pixel_lon_lat(pixels, F.col("y") + 0.5, F.col("x") + 0.5).select(
+        "product_id", "y", "x", zenith.alias("sun_zenith"), azimuth.alias("sun_azimuth")
+    )
+
+
+def landsat_scene_sun(metadata: DataFrame) -> DataFrame:
+    """The ``sun_zenith`` and ``sun_azimuth`` that each MTL states for its scene's centre."""
+    angles = dict(sun_zenith=90 - mtl_number("SUN_ELEVATION"), sun_azimuth=mtl_number("SUN_AZIMUTH"))
+    return computed_once(metadata, **angles).select("product_id", *angles)
+
+
+def landsat_swaths(stack: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The centre line of each scene's swath, as the struct ``swath``, beside the scene's sun angles.
+
+    The line runs through the middle of the imaged pixels, in the direction in which the orbit crosses that
+    latitude over the turning Earth: southward by day and northward by night.
+    """
+    centres = (
+        imaged_pixels(stack)
+        .groupBy("product_id", *GEOREFERENCE)
+        .agg(F.avg("y").alias("centre_y"), F.avg("x").alias("centre_x"))
+        .join(landsat_scene_sun(metadata), "product_id", "left")
+    )
+    located = with_pixel_lon_lat(centres, F.col("centre_y") + 0.5, F.col("centre_x") + 0.5)
+    parallel = F.cos(F.radians("lat"))
+    eastward = F.greatest(math.cos(_INCLINATION) / parallel, F.lit(-1.0))
+    northward = F.sqrt(1 - eastward * eastward) * F.when(F.col("sun_zenith") >= 90, 1).otherwise(-1)
+    heading = F.atan2(eastward - parallel / _ORBITS_PER_DAY, northward)
+    on_grid = heading - grid_convergence(F.col("lon"), F.col("lat"))
+    swath = F.struct("centre_y", "centre_x", heading.alias("heading"), on_grid.alias("grid_heading"))
+    return located.select("product_id", "sun_zenith", "sun_azimuth", swath.alias("swath"))
+
+
+def view_from_swath(y: Column, x: Column) -> tuple[Column, Column]:
+    """Zenith and azimuth of the satellite from a pixel, by its distance to the centre line of the row's ``swath``."""
+    swath = F.col("swath")
+    east, south = x - swath["centre_x"], y - swath["centre_y"]
+    right_of_track_m = (east * F.cos(swath["grid_heading"]) + south * F.sin(swath["grid_heading"])) * F.col("pixel_m")
+    arc, orbit_m = F.abs(right_of_track_m) / _EARTH_RADIUS_M, _EARTH_RADIUS_M + _ALTITUDE_M
+    zenith = F.atan2(orbit_m * F.sin(arc), orbit_m * F.cos(arc) - _EARTH_RADIUS_M)
+    azimuth = F.degrees(swath["heading"]) + F.when(right_of_track_m > 0, -90).otherwise(90)
+    return F.degrees(zenith), F.pmod(azimuth, F.lit(360.0))
+
+
+def landsat_view_angles(stack: DataFrame, metadata: DataFrame) -> DataFrame:
+    """``view_zenith`` and ``view_azimuth`` at each imaged Landsat pixel. The stack is read twice."""
+    pixels = imaged_pixels(lookup_join(stack, landsat_swaths(stack, metadata), ["product_id"]))
+    zenith, azimuth = view_from_swath(F.col("y"), F.col("x"))
+    return pixels.select("product_id", "y", "x", zenith.alias("view_zenith"), azimuth.alias("view_azimuth"))
+
+
+def sentinel_pixel_angles(stack: DataFrame, products: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The sun and viewing angles of the grid node above each imaged pixel of the ``products``, uninterpolated.
+
+    Of the viewing grids that have both angles there, the one with the least band and then detector counts. The
+    grids are merged per product and cut down to the few nodes over each tile before any pixel looks at them.
+    """
+    is_sun = F.col("band_id").eqNullSafe(SUN)
+    usable = nodes.where(is_sun | (F.col("zenith") + F.col("azimuth")).isNotNull())
+    top, left = F.col("node_y") * F.col("row_step").cast("long"), F.col("node_x") * F.col("col_step").cast("long")
+    metres = dict(top=top, bottom=top + F.col("row_step"), left=left, right=left + F.col("col_step"))
+    merged = (
+        usable.repartition("product_id")
+        .withColumns({"is_sun": is_sun, **metres})
+        .groupBy("product_id", "is_sun", *metres)
+        .agg(F.min(F.struct("band_id", "detector_id", "zenith", "azimuth")).alias("angles"))
+        .groupBy("product_id")
+        .agg(F.sort_array(F.collect_list(F.struct("angles", "is_sun", *metres))).alias("nodes"))
+    )
+
+    def reaching(first_y: Column, first_x: Column, side: int) -> Column:
+        north, west = ((first + 0.5) * F.col("pixel_m") for first in (first_y, first_x))
+        south, east = (start + (side - 1) * F.col("pixel_m") for start in (north, west))
+        return F.filter(
+            "nodes", lambda n: (n["top"] <= south) & (north < n["bottom"]) & (n["left"] <= east) & (west < n["right"])
+        )
+
+    tiles = lookup_join(stack, products.join(merged, "product_id", "left"), ["product_id"])
+    tiles = computed_once(tiles, nodes=reaching(F.col("tile_y") * TILE, F.col("tile_x") * TILE, TILE))
+    pixels = imaged_pixels(tiles.select(*TILE_KEY, "pixel_m", "fill_count", "red", "nodes"))
+    pixels = computed_once(pixels, nodes=reaching(F.col("y"), F.col("x"), 1))
+    sun = F.get(F.filter("nodes", lambda node: node["is_sun"]), 0)["angles"]
+    view = F.get(F.filter("nodes", lambda node: ~node["is_sun"]), 0)["angles"]
+    angles = {"sun": sun, "view": view}
+    columns = (angles[of][name].alias(f"{of}_{name}") for of in angles for name in ("zenith", "azimuth"))
+    return pixels.select("product_id", "y", "x", *columns)
+
+
+def sentinel_scene_angles(nodes: DataFrame) -> DataFrame:
+    """Each Sentinel-2 scene's mean sun and viewing angles. Azimuths are averaged as directions."""
+
+    def means(name: str, is_chosen: Column) -> list[Column]:
+        azimuth = F.radians(F.when(is_chosen, F.col("azimuth")))
+        direction = F.degrees(F.atan2(F.avg(F.sin(azimuth)), F.avg(F.cos(azimuth))))
+        return [F.avg(F.when(is_chosen, F.col("zenith"))).alias(f"{name}_zenith"), direction.alias(f"{name}_azimuth")]
+
+    is_sun = F.col("band_id").eqNullSafe(SUN)
+    return nodes.groupBy("product_id").agg(*means("sun", is_sun), *means("view", ~is_sun))

@@ -1,0 +1,204 @@
+"""Run neighbourhood steps over rasters of any size, one bounded block per group.
+
+A block is a square of ``spark.verdance.blockTiles`` tiles a side (16 by default, which is 256 pixels). Results
+never depend on that setting.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from verdance.grids import TILE, TILE_CELLS
+from verdance.kernels.canvas import Canvas, cell_arrays
+from verdance.kernels.drainage import LOWEST, drain, links_between_exits
+from verdance.operators.connectivity import LINK_DDL, OUTLET, TIER_BITS, lowest_routes
+
+BLOCK_SETTING = "spark.verdance.blockTiles"
+BLOCK_KEY = ("product_id", "block_y", "block_x")
+TILE_DDL = "product_id string, tile_y int, tile_x int"
+
+_X_BITS = 32
+
+
+class Terrain(NamedTuple):
+    """Which pixels routes can cross and at what ``cost``, and from which they can leave at what ``exit_cost``."""
+
+    passable: np.ndarray
+    cost: np.ndarray
+    has_exit: np.ndarray
+    exit_cost: np.ndarray
+
+
+def map_blocks(tiles: DataFrame, step: Callable[[Canvas], pa.Table], schema: str, margin: int) -> DataFrame:
+    """Apply ``step`` to each block, which also sees the tiles within ``margin`` pixels of it."""
+    size, target = block_pixels(tiles), _arrow_schema(schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return step(Canvas(group, size)).cast(target)
+
+    return _sent_to_blocks(tiles, margin).groupBy(*BLOCK_KEY).applyInArrow(apply, schema)
+
+
+def map_blocks_with(
+    tiles: DataFrame, visitors: DataFrame, step: Callable[[Canvas, pa.Table], pa.Table], schema: str, margin: int = 0
+) -> DataFrame:
+    """Like :func:`map_blocks`, also passing the ``visitors`` rows that are addressed to the block."""
+    size, target = block_pixels(tiles), _arrow_schema(schema)
+
+    def apply(group: pa.Table, visiting: pa.Table) -> pa.Table:
+        return step(Canvas(group, size), visiting).cast(target) if group.num_rows else target.empty_table()
+
+    # Both sides may stem from one table; fresh columns keep Spark from confusing them.
+    visitors = visitors.select(*(F.col(name).alias(name) for name in visitors.columns))
+    blocks = _sent_to_blocks(tiles, margin).groupBy(*BLOCK_KEY)
+    return blocks.cogroup(visitors.groupBy(*BLOCK_KEY)).applyInArrow(apply, schema)
+
+
+def map_lowest_routes(
+    tiles: DataFrame,
+    layer: str,
+    terrain_of: Callable[[Canvas], Terrain],
+    step: Callable[[Canvas, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Give ``step`` each block with, per pixel, the level of the lowest eight-connected route to an exit.
+
+    ``terrain_of`` reads ``layer`` only. Routes may cross any number of blocks: neighbouring blocks share one line
+    of pixels, their *seam*. Each block is first reduced to the links between its seam pixels. That much smaller
+    graph is solved across blocks, and its answers then settle the inside of each block.
+    """
+    size = block_pixels(tiles)
+
+    def seam_links(canvas: Canvas) -> pa.Table:
+        graph = _PixelGraph(canvas, terrain_of(canvas), size)
+        a, b, weight = graph.seam_links()
+        region = {f"region_{axis}": np.full(len(a), canvas.scalar(f"block_{axis}")) for axis in "yx"}
+        return canvas.rows(**region, a=a, a_tier=_tier(a, size), b=b, b_tier=_tier(b, size), weight=weight)
+
+    def settle(canvas: Canvas, seam: pa.Table) -> pa.Table:
+        return step(canvas, _PixelGraph(canvas, terrain_of(canvas), size).levels(seam))
+
+    terrain = tiles.select("product_id", "tile_y", "tile_x", layer)
+    links = map_blocks(terrain, seam_links, f"product_id string, {LINK_DDL}", margin=2)
+    y, x = pixel_of(F.col("node"))
+    seams = addressed(lowest_routes(links, ["product_id"], first_tier=1), y - 1, x - 1, y, x)
+    return map_blocks_with(tiles, seams, settle, schema, margin=2)
+
+
+def addressed(rows: DataFrame, top: Column, left: Column, bottom: Column, right: Column) -> DataFrame:
+    """Repeat each row for every block that a rectangle of pixels, border included, reaches into."""
+    size = block_pixels(rows)
+
+    def blocks_between(first: Column, last: Column) -> Column:
+        first, last = F.greatest(first, F.lit(0)), F.floor(last / size).cast("int")
+        return F.explode(F.when(last >= 0, F.sequence(F.floor(first / size).cast("int"), last)))
+
+    return rows.withColumn("block_y", blocks_between(top, bottom)).withColumn("block_x", blocks_between(left, right))
+
+
+def pack_tiles(pixels: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """Turn pixel rows back into tiles where they are, without a shuffle. A tile may come out in several parts."""
+    kinds = dict(pixels.dtypes)
+    schema = ", ".join([TILE_DDL, *(f"{name} array<{kinds[name]}>" for name in layers)])
+    target = _arrow_schema(schema)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch for batch in batches if batch.num_rows):
+            product = pc.dictionary_encode(batch["product_id"]).indices.to_numpy()
+            (tile_y, line), (tile_x, column) = (np.divmod(batch[name].to_numpy(), TILE) for name in "yx")
+            position = [part - part.min() for part in (product, tile_y, tile_x)]
+            keys = np.ravel_multi_index(position, [part.max() + 1 for part in position])
+            _, first, tile = np.unique(keys, return_index=True, return_inverse=True)
+            columns = {"product_id": batch["product_id"].take(first), "tile_y": tile_y[first], "tile_x": tile_x[first]}
+            for name in layers:
+                cells = np.full((len(first), TILE_CELLS), np.nan)
+                cells[tile, line * TILE + column] = batch[name].to_numpy(zero_copy_only=False)
+                columns[name] = cell_arrays(cells)
+            yield pa.record_batch(columns).cast(target)
+
+    return pixels.select("product_id", "y", "x", *layers).mapInArrow(pack, schema)
+
+
+def block_pixels(rows: DataFrame) -> int:
+    """The side of a block in pixels."""
+    return int(rows.sparkSession.conf.get(BLOCK_SETTING, "16")) * TILE
+
+
+def pixel_ids(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Numbers that order pixels by line and then by column."""
+    return (y << _X_BITS) | x
+
+
+def pixel_of(pixel_id: Column) -> tuple[Column, Column]:
+    """The line and column behind one of :func:`pixel_ids`."""
+    return F.shiftright(pixel_id, _X_BITS).cast("int"), pixel_id.bitwiseAND(2**_X_BITS - 1).cast("int")
+
+
+class _PixelGraph:
+    """The passable pixels of a block and its seams, with links between neighbours. Node 0 is the outlet."""
+
+    def __init__(self, canvas: Canvas, terrain: Terrain, size: int):
+        self._is_node = np.zeros(canvas.shape, bool)
+        window = canvas.own(overlap=1)
+        self._is_node[window] = terrain.passable[window]
+        y, x = (axis[self._is_node] for axis in canvas.coordinates())
+        self._ids = np.concatenate([[OUTLET], pixel_ids(y, x)])
+        self._is_exit = np.concatenate([[True], ((y % size == 0) & (y > 0)) | ((x % size == 0) & (x > 0))])
+        self._terrain = terrain
+
+    def seam_links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The block reduced to links among its seam pixels and the outlet."""
+        if not self._is_exit[1:].any():
+            return (self._ids[:0],) * 3
+        links = self._links()
+        a, b, weight = links_between_exits(*links, drain(*links, self._is_exit))
+        return self._ids[a], self._ids[b], weight
+
+    def levels(self, seam: pa.Table) -> np.ndarray:
+        """Every node's level, given those of the seam pixels."""
+        exit_levels = np.full(len(self._ids), LOWEST)
+        exit_levels[np.searchsorted(self._ids, seam["node"].to_numpy())] = seam["level"].to_numpy()
+        drainage = drain(*self._links(), self._is_exit)
+        levels = np.full(self._is_node.shape, LOWEST)
+        levels[self._is_node] = np.maximum(drainage.level, exit_levels[drainage.exit])[1:]
+        return levels
+
+    def _links(self) -> tuple[np.ndarray, ...]:
+        node = np.zeros(self._is_node.shape, np.int64)
+        node[self._is_node] = np.arange(1, len(self._ids))
+        cost, leaves = self._terrain.cost, self._is_node & self._terrain.has_exit
+        links = [(node[leaves], np.zeros(leaves.sum(), np.int64), self._terrain.exit_cost[leaves])]
+        early, late, every = slice(None, -1), slice(1, None), slice(None)
+        east, south = ((every, early), (every, late)), ((early, every), (late, every))
+        for here, there in (east, south, ((early, early), (late, late)), ((early, late), (late, early))):
+            both = self._is_node[here] & self._is_node[there]
+            links.append((node[here][both], node[there][both], np.maximum(cost[here], cost[there])[both]))
+        return tuple(map(np.concatenate, zip(*links)))
+
+
+def _tier(ids: np.ndarray, size: int) -> np.ndarray:
+    """The first tier at which all the blocks that share a seam pixel lie in one region."""
+    differing = np.zeros(len(ids), np.int64)
+    for position in (ids >> _X_BITS, ids & (2**_X_BITS - 1)):
+        differing |= (np.maximum(position - 1, 0) // size) ^ (np.maximum(position, 0) // size)
+    return -(-np.frexp(differing)[1] // TIER_BITS)
+
+
+def _sent_to_blocks(tiles: DataFrame, margin: int) -> DataFrame:
+    reach = math.ceil(margin / TILE) * TILE
+    top, left = F.col("tile_y") * TILE, F.col("tile_x") * TILE
+    return addressed(tiles, top - reach, left - reach, top + reach, left + reach)
+
+
+def _arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))

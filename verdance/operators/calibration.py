@@ -1,0 +1,156 @@
+"""Attach each product's gains to its tiles, and apply them: reflectance, temperature and saturation."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions import radiometry
+from verdance.functions.text import translated
+from verdance.operators.bands import LANDSAT_REFLECTIVE, LANDSAT_THERMAL, Layers, role_layers, stack_pixels, stack_tiles
+from verdance.operators.lookup import Lookup
+from verdance.operators.staging import computed_once
+from verdance.sensors import L7, LANDSAT, SENTINEL, by_sensor
+from verdance.sources.landsat_metadata import band_number, mtl_number, read_mtl
+
+# Landsat-7 solar irradiances in W/(m²·µm) and thermal constants, from Chander, Markham and Helder (2009).
+L7_SOLAR_IRRADIANCE = {"B1": 1997.0, "B2": 1812.0, "B3": 1533.0, "B4": 1039.0, "B5": 230.8, "B7": 84.9}
+L7_K1, L7_K2 = 666.09, 1282.71
+
+VISIBLE = ("blue", "green", "red")
+
+
+def gains_of(layer: str) -> Column:
+    """The struct of ``gain``, ``offset``, ``divisor``, ``k1``, ``k2`` and ``max_count`` attached for a layer."""
+    return F.col(f"{layer}_gains")
+
+
+class Calibration:
+    """The gains of every product for the layers of a stack.
+
+    Sentinel-2 counts are already scaled reflectance, so layers without a Landsat band need no ``scene_files``.
+    """
+
+    def __init__(self, scene_files: DataFrame | None, layers: Layers):
+        self._bands = {name: by_name for name, by_name in layers.items() if name != "mask"}
+        has_landsat = any(sensor.name in by_name for sensor in LANDSAT for by_name in self._bands.values())
+        self._products = Lookup(product_gains(scene_files, self._bands), ["product_id"]) if has_landsat else None
+
+    def attach(self, stack: DataFrame) -> DataFrame:
+        """Add each layer's gains to the tiles, where :func:`gains_of` finds them."""
+        is_scaled = F.col("sensor") == SENTINEL.name
+        defaults = _gains(
+            gain=F.when(is_scaled, 1),
+            offset=F.when(is_scaled, 0),
+            divisor=F.when(is_scaled, radiometry.REFLECTANCE_SCALE),
+            max_count=by_sensor(lambda sensor: sensor.max_count),
+        )
+        if self._products is None:
+            return stack.withColumns({f"{name}_gains": defaults for name in self._bands})
+        columns = {f"{name}_gains": F.coalesce(F.col("gains")[n], "defaults") for n, name in enumerate(self._bands)}
+        joined = self._products.join(stack, "left").withColumn("defaults", defaults)
+        return joined.withColumns(columns).drop("gains", "defaults")
+
+
+def calibrated_stack(band_tiles: DataFrame, scene_files: DataFrame | None, layers: Layers) -> DataFrame:
+    """Stack the layers and attach their gains."""
+    return Calibration(scene_files, layers).attach(stack_tiles(band_tiles, layers))
+
+
+def product_gains(scene_files: DataFrame, layers: Layers) -> DataFrame:
+    """For each Landsat product with an MTL, the array ``gains`` with one struct per layer.
+
+    A legacy Landsat-7 band has radiance gains only; its divisor then includes the sunlight reaching the Earth.
+    """
+    is_l7, sun_height = F.col("sensor") == L7.name, F.col("sun_height")
+
+    def of_band(band: Column) -> Column:
+        is_thermal = by_sensor(lambda sensor: band.isin(*sensor.thermal_bands))
+        is_legacy = is_l7 & band_number("REFLECTANCE_MULT", band).isNull()
+
+        def rescaling(name: str) -> Column:
+            in_radiance = F.when(is_thermal | is_legacy, band_number(f"RADIANCE_{name}", band))
+            return in_radiance.otherwise(band_number(f"REFLECTANCE_{name}", band))
+
+        sunlight = F.try_divide(translated(band, L7_SOLAR_IRRADIANCE), math.pi * F.col("sun_distance") ** 2)
+        return _gains(
+            gain=rescaling("MULT"),
+            offset=rescaling("ADD"),
+            divisor=F.when(is_legacy, sunlight * sun_height).otherwise(sun_height),
+            k1=F.coalesce(band_number("K1_CONSTANT", band), F.when(is_l7, L7_K1)),
+            k2=F.coalesce(band_number("K2_CONSTANT", band), F.when(is_l7, L7_K2)),
+            max_count=F.coalesce(band_number("QUANTIZE_CAL_MAX", band), by_sensor(lambda sensor: sensor.max_count)),
+        )
+
+    elevation = mtl_number("SUN_ELEVATION")
+    scenes = computed_once(
+        read_mtl(scene_files),
+        sun_height=F.when(elevation > 0, F.sin(F.radians(elevation))),
+        sun_distance=mtl_number("EARTH_SUN_DISTANCE"),
+    )
+    bands = by_sensor(lambda s: F.lit([by_name.get(s.name) for by_name in layers.values()]).cast("array<string>"))
+    return scenes.select("product_id", F.transform(bands, of_band).alias("gains"))
+
+
+def stored_layer(layer: str) -> Column:
+    """A calibrated stack's layer with stored reflectances in place of its counts, and null in place of fill."""
+
+    def reflectance(element: Column) -> Column:
+        return radiometry.reflectance(radiometry.count_of(element, F.col("fill_count")), gains_of(layer))
+
+    return F.transform(F.transform(layer, reflectance), radiometry.stored)
+
+
+def toa_reflectance(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
+    """The stored top-of-atmosphere reflectance of every Landsat band, at each pixel that has any."""
+    layers = LANDSAT_REFLECTIVE
+    pixels = stack_pixels(calibrated_stack(band_tiles, scene_files, layers), layers)
+    values = {name: radiometry.stored(radiometry.reflectance(F.col(name), gains_of(name))) for name in layers}
+    converted = computed_once(pixels, **values).select("product_id", "y", "x", *layers)
+    return converted.where(F.coalesce(*layers).isNotNull())
+
+
+def uncalibrated_products(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
+    """The Landsat products for which no band's reflectance can be computed, with the ``reason``."""
+    products = band_tiles.where(F.col("sensor") != SENTINEL.name).select("product_id").distinct()
+    has_gains = F.exists("gains", lambda g: (g["gain"] + g["offset"]).isNotNull())
+    is_usable = F.exists("gains", lambda g: (g["gain"] + g["offset"] + g["divisor"]).isNotNull())
+    reason = F.when(F.col("gains").isNull(), "no_metadata").when(~has_gains, "no_gains").when(~is_usable, "no_sun")
+    checked = products.join(product_gains(scene_files, LANDSAT_REFLECTIVE), "product_id", "left")
+    return checked.select("product_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def brightness_temperature(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
+    """The ``radiance`` and ``celsius`` of both Landsat thermal bands at each pixel with a count."""
+    bands = [
+        F.struct(
+            translated(F.col("sensor"), by_name).alias("band"), F.col(name).alias("raw"), gains_of(name).alias("gains")
+        )
+        for name, by_name in LANDSAT_THERMAL.items()
+    ]
+    tiles = calibrated_stack(band_tiles, scene_files, LANDSAT_THERMAL).select("*", F.inline(F.array(*bands)))
+    pixels = stack_pixels(tiles, ["raw"]).where(F.col("raw").isNotNull())
+    radiance = radiometry.linear(F.col("raw"), F.col("gains"))
+    celsius = radiometry.celsius(radiance, F.col("gains"))
+    return pixels.select("product_id", "band", "y", "x", radiance.alias("radiance"), celsius.alias("celsius"))
+
+
+def is_saturated(layer: str) -> Column:
+    """Whether a pixel's count has reached the most that the band can record; false where it has none."""
+    return F.coalesce(F.col(layer) >= gains_of(layer)["max_count"], F.lit(False))
+
+
+def saturated_pixels(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
+    """The Landsat pixels at which blue, green or red is saturated, telling which."""
+    stack = calibrated_stack(band_tiles, scene_files, role_layers(*VISIBLE, sensors=LANDSAT))
+    has_any = F.greatest(*(F.array_max(name) >= gains_of(name)["max_count"] for name in VISIBLE))
+    flags = {f"{name}_saturated": is_saturated(name) for name in VISIBLE}
+    pixels = stack_pixels(stack.where(has_any), VISIBLE).withColumns(flags)
+    return pixels.select("product_id", "y", "x", *flags).where(F.greatest(*flags))
+
+
+def _gains(**values: Column) -> Column:
+    names = ("gain", "offset", "divisor", "k1", "k2", "max_count")
+    return F.struct(*(F.lit(values.get(name)).cast("double").alias(name) for name in names))

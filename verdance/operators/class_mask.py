@@ -1,0 +1,165 @@
+"""The whole Fmask algorithm: from calibrated bands to a class for every pixel."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions import radiometry
+from verdance.functions.keys import product_sensor
+from verdance.functions.pixels import indexes, quotient
+from verdance.grids import CLASS_NAMES, CLEAR, CLOUD, FILL, MASK_BAND, SHADOW, SNOW, TILE, WATER
+from verdance.kernels.canvas import Canvas
+from verdance.operators import angles, shadows
+from verdance.operators.bands import GEOREFERENCE, TILE_KEY, working_sizes
+from verdance.operators.blocks import TILE_DDL, map_blocks, pack_tiles, pixel_of
+from verdance.operators.cloud_detection import CloudDetection, CloudSettings, spectral_stack
+from verdance.operators.cloud_shapes import CLOUD_BUFFER_M, FINEST_PIXEL_M, cloud_cores, cloud_fragments, metres_to
+from verdance.operators.lookup import Lookup, lookup_join
+from verdance.operators.shadows import ShadowSettings
+from verdance.operators.staging import materialize
+from verdance.operators.vegetation import EVI_BANDS
+from verdance.sensors import LANDSAT, SENSORS, SENTINEL, Sensor, by_sensor
+from verdance.sources.landsat_metadata import read_mtl
+from verdance.sources.sentinel_metadata import angle_nodes, read_tile_xml
+from verdance.sources.tables import empty_table
+
+SHADOW_BUFFER_M = 300
+
+_GEOMETRY = """
+    product_id string, sun_zenith double, sun_azimuth double, view_zenith double, view_azimuth double,
+    swath struct<centre_y: double, centre_x: double, heading: double, grid_heading: double>"""
+
+
+def scene_geometry(stack: DataFrame, scene_files: DataFrame, sensors: Sequence[Sensor]) -> DataFrame:
+    """Per product, its sun angles and either its ``swath`` (Landsat) or its mean viewing angles (Sentinel-2)."""
+    parts = [empty_table(stack.sparkSession, _GEOMETRY)]
+    if any(sensor in LANDSAT for sensor in sensors):
+        parts.append(angles.landsat_swaths(stack.where(F.col("sensor") != SENTINEL.name), read_mtl(scene_files)))
+    if SENTINEL in sensors:
+        parts.append(angles.sentinel_scene_angles(angle_nodes(read_tile_xml(scene_files))))
+    return reduce(lambda known, more: known.unionByName(more, allowMissingColumns=True), parts)
+
+
+def classify(
+    stack: DataFrame,
+    geometry: DataFrame,
+    cloud_settings: CloudSettings = CloudSettings(),
+    shadow_settings: ShadowSettings = ShadowSettings(),
+) -> DataFrame:
+    """Tiles with the unbuffered class (``mask``) and the unmasked ``evi`` of each complete pixel of a stored stack.
+
+    Clouds are detected and smoothed, told apart, and slid away from the sun until they fit a dark hollow.
+    """
+    pixels = CloudDetection(stack, cloud_settings).pixels()
+    stored = pixels.withColumns({name: radiometry.stored(F.col(name)) for name in EVI_BANDS})
+    layers = {
+        "surface": F.when(F.col("is_snow"), SNOW).when(F.col("is_water"), WATER).otherwise(CLEAR),
+        "cloud": F.col("is_cloud").cast("int"),
+        "nir": F.col("nir"),
+        "evi": radiometry.evi(*map(F.col, EVI_BANDS)),
+    }
+    schema = f"{TILE_DDL}, mask array<int>, nir array<int>, evi array<float>"
+    smoothed = materialize(map_blocks(pack_tiles(stored.withColumns(layers), list(layers)), _smooth, schema, margin=1))
+
+    ground = materialize(shadows.flood_hollows(smoothed, ["mask", "evi"], shadow_settings))
+    fragments = materialize(_with_drift(cloud_fragments(smoothed), geometry))
+    matches = shadows.match_shadows(fragments, ground, shadow_settings)
+    return shadows.paint_shadows(fragments, matches, ground, ["evi"])
+
+
+def buffered(classes: DataFrame, cloud_m: float = CLOUD_BUFFER_M, shadow_m: float = SHADOW_BUFFER_M) -> DataFrame:
+    """Widen shadows and clouds by a safety margin. Cloud wins where both reach, and fill stays fill."""
+
+    def step(canvas: Canvas) -> pa.Table:
+        mask, pixel_m = canvas.layer("mask"), canvas.scalar("pixel_m")
+        widened = mask.copy()
+        for pixel_class, reach_m in ((SHADOW, shadow_m), (CLOUD, cloud_m)):
+            widened[~np.isnan(mask) & (metres_to(mask == pixel_class, pixel_m, reach_m) <= reach_m)] = pixel_class
+        return canvas.own_tiles(mask=widened)
+
+    margin = int(max(cloud_m, shadow_m) // FINEST_PIXEL_M)
+    return map_blocks(_with_pixel_size(classes.select(*TILE_KEY, "mask")), step, f"{TILE_DDL}, mask array<int>", margin)
+
+
+def full_masks(band_tiles: DataFrame, scene_files: DataFrame, sensors: Sequence[Sensor] = SENSORS) -> DataFrame:
+    """Every scene's buffered six-class mask, as rows of the ``band_tiles`` table for the band ``MASK``.
+
+    A mask has a tile wherever one of the bands that it rests on has, and is fill where a pixel is not complete.
+    """
+    stack = materialize(spectral_stack(band_tiles, scene_files, sensors))
+    classes = buffered(classify(stack, scene_geometry(stack, scene_files, sensors)))
+    frames = lookup_join(stack.select(*TILE_KEY, "sensor", *GEOREFERENCE), working_sizes(band_tiles), ["product_id"])
+    sized = frames.join(classes, list(TILE_KEY), "left").withColumns(
+        {
+            "h": F.least(F.col("height") - F.col("tile_y") * TILE, F.lit(TILE)),
+            "w": F.least(F.col("width") - F.col("tile_x") * TILE, F.lit(TILE)),
+        }
+    )
+
+    def line(n: Column) -> Column:
+        return F.transform(indexes(F.col("w")), lambda x: F.coalesce(F.get("mask", n * TILE + x), F.lit(FILL)))
+
+    band, cells = F.lit(MASK_BAND).alias("band"), F.flatten(F.transform(indexes(F.col("h")), line)).alias("cells")
+    return sized.select("product_id", "sensor", band, "tile_y", "tile_x", "h", "w", cells, *GEOREFERENCE)
+
+
+def mask_pixels(masks: DataFrame) -> DataFrame:
+    """The ``pixel_class`` and its ``class_name`` at each ``y`` and ``x`` of mask tiles."""
+    position, w = F.col("position"), F.col("w")
+    return masks.select("*", F.posexplode("cells").alias("position", "pixel_class")).select(
+        "product_id",
+        (F.col("tile_y") * TILE + quotient(position, w)).alias("y"),
+        (F.col("tile_x") * TILE + position % w).alias("x"),
+        "pixel_class",
+        F.get(F.lit(list(CLASS_NAMES)), F.col("pixel_class")).alias("class_name"),
+    )
+
+
+def cloud_heights(tiles: DataFrame, suns: DataFrame, settings: ShadowSettings = ShadowSettings()) -> DataFrame:
+    """Match the clouds of a given ``mask`` with the hollows of the stored ``nir`` layer, as seen from straight above.
+
+    One row per cloud of a scene with the sun above the horizon: its first pixel, its ``score``, and for a good fit
+    its ``height_m`` and the shift ``dy`` and ``dx`` to its shadow.
+    """
+    drift_y, drift_x = shadows.shadow_drift(F.col("sun_zenith"), F.col("sun_azimuth"))
+    sunlit = _with_pixel_size(suns.where(_is_sunlit()))
+    drifts = Lookup(sunlit.select("product_id", drift_y.alias("drift_y"), drift_x.alias("drift_x")), ["product_id"])
+    fragments = materialize(drifts.join(cloud_fragments(tiles)))
+    matches = shadows.match_shadows(fragments, shadows.flood_hollows(tiles, ["mask"], settings), settings)
+    first_y, first_x = pixel_of(F.col("cloud"))
+    shifted = drifts.join(matches).withColumns({"first_y": first_y, "first_x": first_x, **shadows.shadow_shift()})
+    return shifted.select("product_id", "first_y", "first_x", "score", "height_m", "dy", "dx")
+
+
+def _is_sunlit() -> Column:
+    return (F.col("sun_zenith") < 90) & F.col("sun_azimuth").isNotNull()
+
+
+def _smooth(canvas: Canvas) -> pa.Table:
+    mask = canvas.layer("surface")
+    mask[cloud_cores(canvas.layer("cloud") == 1) & ~np.isnan(mask)] = CLOUD
+    return canvas.own_tiles(mask=mask, nir=canvas.layer("nir"), evi=canvas.layer("evi"))
+
+
+def _with_pixel_size(rows: DataFrame) -> DataFrame:
+    named = rows.withColumn("sensor", product_sensor(F.col("product_id")))
+    return named.withColumn("pixel_m", by_sensor(lambda sensor: sensor.pixel_m)).drop("sensor")
+
+
+def _with_drift(fragments: DataFrame, geometry: DataFrame) -> DataFrame:
+    """A cloud is pictured away from the satellite and casts its shadow away from the sun; the drift joins the two."""
+    placed = _with_pixel_size(lookup_join(fragments, geometry.where(_is_sunlit()), ["product_id"]))
+    zenith, azimuth = angles.view_from_swath(*pixel_of(F.col("cloud")))
+    seen = placed.withColumns(
+        {"view_zenith": F.coalesce("view_zenith", zenith), "view_azimuth": F.coalesce("view_azimuth", azimuth)}
+    )
+    sun = shadows.shadow_drift(F.col("sun_zenith"), F.col("sun_azimuth"))
+    view = shadows.shadow_drift(F.col("view_zenith"), F.col("view_azimuth"))
+    drift_y, drift_x = (cast - F.coalesce(pictured, F.lit(0.0)) for cast, pictured in zip(sun, view))
+    return seen.select(*fragments.columns, drift_y.alias("drift_y"), drift_x.alias("drift_x"))

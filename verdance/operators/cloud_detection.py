@@ -1,0 +1,180 @@
+"""Find clouds by spectral tests and each scene's own thresholds.
+
+This is the first stage of the Fmask algorithm: Zhu and Woodcock (2012), with the cirrus band and Sentinel-2 as in
+Zhu, Wang and Woodcock (2015).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions import radiometry
+from verdance.operators.bands import role_layers, stack_pixels
+from verdance.operators.calibration import VISIBLE, calibrated_stack, gains_of, is_saturated
+from verdance.operators.lookup import Lookup
+from verdance.operators.percentiles import exact_percentile
+from verdance.operators.staging import computed_once
+from verdance.sensors import SENSORS, Sensor, by_sensor
+
+REFLECTIVE = (*VISIBLE, "nir", "swir1", "swir2")
+
+
+@dataclass(frozen=True)
+class CloudSettings:
+    """The published thresholds. Reflectances are fractions and temperatures are degrees Celsius."""
+
+    cloud_min_swir2: float = 0.03
+    cloud_max_celsius: float = 27.0
+    cloud_max_ndsi: float = 0.8
+    cloud_max_ndvi: float = 0.8
+    cloud_max_whiteness: float = 0.7
+    cloud_min_haze: float = 0.08
+    cloud_min_nir_to_swir1: float = 0.75
+    water_max_ndvi_and_nir: tuple[tuple[float, float], ...] = ((0.01, 0.11), (0.1, 0.05))
+    water_max_swir1: float = 0.11
+    snow_min_ndsi: float = 0.15
+    snow_max_celsius: float = 3.8
+    snow_min_nir: float = 0.11
+    snow_min_green: float = 0.1
+    low_percentile: float = 0.175
+    high_percentile: float = 0.825
+    celsius_margin: float = 4.0
+    full_cirrus: float = 0.04
+    water_probability: float = 0.5
+    land_probability_margin: float = 0.2
+    certain_probability: float = 0.99
+    certain_chill: float = 35.0
+
+
+def spectral_stack(
+    band_tiles: DataFrame, scene_files: DataFrame | None, sensors: Sequence[Sensor] = SENSORS, *further_roles: str
+) -> DataFrame:
+    """The calibrated stack of the bands that cloud detection reads."""
+    layers = role_layers(*REFLECTIVE, "cirrus", "thermal", *further_roles, sensors=sensors)
+    stack = calibrated_stack(band_tiles, scene_files, layers)
+    return stack.withColumn("has_thermal", by_sensor(lambda sensor: "thermal" in sensor.roles))
+
+
+def spectral_pixels(stack: DataFrame, settings: CloudSettings = CloudSettings()) -> DataFrame:
+    """Each complete pixel with its reflectances, ``celsius``, indices and the results of the per-pixel tests.
+
+    A pixel is complete if it has all six reflectances and, where the sensor measures one, a temperature.
+    """
+    blue, green, red, nir, swir1, swir2 = map(F.col, REFLECTIVE)
+    celsius, has_thermal = F.col("celsius"), F.col("has_thermal")
+    physical = computed_once(
+        stack_pixels(stack, (*REFLECTIVE, "cirrus", "thermal")),
+        **{name: radiometry.reflectance(F.col(name), gains_of(name)) for name in (*REFLECTIVE, "cirrus")},
+        celsius=radiometry.celsius(radiometry.linear(F.col("thermal"), gains_of("thermal")), gains_of("thermal")),
+        green_saturated=is_saturated("green"),
+        red_saturated=is_saturated("red"),
+    )
+    complete = physical.dropna(subset=list(REFLECTIVE)).where(celsius.isNotNull() | ~has_thermal)
+    mean = (blue + green + red) / 3
+    indexed = complete.withColumns(
+        {
+            "ndvi": F.try_divide(nir - red, nir + red),
+            "ndsi": F.try_divide(green - swir1, green + swir1),
+            "whiteness": F.try_divide(F.abs(blue - mean) + F.abs(green - mean) + F.abs(red - mean), mean),
+        }
+    )
+    ndvi, ndsi = F.col("ndvi"), F.col("ndsi")
+    is_candidate = (
+        (swir2 > settings.cloud_min_swir2)
+        & (~has_thermal | (celsius < settings.cloud_max_celsius))
+        & (ndsi < settings.cloud_max_ndsi)
+        & (ndvi < settings.cloud_max_ndvi)
+        & (F.col("whiteness") < settings.cloud_max_whiteness)
+        & (blue - 0.5 * red > settings.cloud_min_haze)
+        & (F.try_divide(nir, swir1) > settings.cloud_min_nir_to_swir1)
+    )
+    is_water = F.lit(False)
+    for max_ndvi, max_nir in settings.water_max_ndvi_and_nir:
+        is_water |= (ndvi < max_ndvi) & (nir < max_nir)
+    is_snow = (
+        (ndsi > settings.snow_min_ndsi)
+        & (~has_thermal | (celsius < settings.snow_max_celsius))
+        & (nir > settings.snow_min_nir)
+        & (green > settings.snow_min_green)
+    )
+    return computed_once(indexed, is_candidate=_holds(is_candidate), is_water=_holds(is_water), is_snow=_holds(is_snow))
+
+
+class CloudDetection:
+    """The thresholds of each scene of a spectral stack, and the clouds that follow from them.
+
+    The stack is read several times and should be materialized. No step brings a scene's pixels together.
+    """
+
+    def __init__(self, stack: DataFrame, settings: CloudSettings = CloudSettings()):
+        self._settings = settings
+        self._stack = stack
+        temperatures = Lookup(self._temperatures(), ["product_id"])
+        clear = self._with_probability(temperatures).where(_is_clear_land())
+        typical = exact_percentile(clear, ["product_id"], "probability", settings.high_percentile, (-1.0, 3.0))
+        land = typical.select(
+            "product_id", (F.col("percentile") + settings.land_probability_margin).alias("land_threshold")
+        )
+        self._thresholds = Lookup(temperatures.table.join(land, "product_id", "full"), ["product_id"])
+
+    @property
+    def thresholds(self) -> DataFrame:
+        """Per product: ``cold_land``, ``warm_land`` and ``warm_water`` in degrees, and ``land_threshold``."""
+        return self._thresholds.table
+
+    def pixels(self) -> DataFrame:
+        """The spectral pixels with their cloud ``probability`` and ``is_cloud``.
+
+        In a scene without clear land there is nothing to compare with, and every candidate is cloud.
+        """
+        settings, probability, is_candidate = self._settings, F.col("probability"), F.col("is_candidate")
+        on_land = (is_candidate & (probability > F.col("land_threshold"))) | (probability > settings.certain_probability)
+        is_likely = F.when(F.col("is_water"), is_candidate & (probability > settings.water_probability))
+        is_cold = F.col("celsius") < F.col("cold_land") - settings.certain_chill
+        has_clear_land = F.coalesce("cold_land", "land_threshold").isNotNull()
+        is_cloud = F.when(has_clear_land, _holds(is_likely.otherwise(on_land) | is_cold)).otherwise(is_candidate)
+        return self._with_probability(self._thresholds).withColumn("is_cloud", is_cloud)
+
+    def _temperatures(self) -> DataFrame:
+        """A band records at most 65,536 different temperatures, so their counts per scene are a small table."""
+        settings, celsius = self._settings, F.col("celsius")
+        is_clear_water = F.col("is_water") & (F.col("swir2") < settings.cloud_min_swir2)
+        pixels = spectral_pixels(self._stack.where("has_thermal"), settings).where(_is_clear_land() | is_clear_water)
+        counted = pixels.groupBy("product_id", "is_water", "celsius").agg(F.count("*").alias("n"))
+        land, water = F.when(~F.col("is_water"), celsius), F.when(F.col("is_water"), celsius)
+        return counted.groupBy("product_id").agg(
+            F.percentile(land, settings.low_percentile, F.col("n")).alias("cold_land"),
+            F.percentile(land, settings.high_percentile, F.col("n")).alias("warm_land"),
+            F.percentile(water, settings.high_percentile, F.col("n")).alias("warm_water"),
+        )
+
+    def _with_probability(self, thresholds: Lookup) -> DataFrame:
+        settings, celsius, margin = self._settings, F.col("celsius"), self._settings.celsius_margin
+        ndvi = F.when(F.col("red_saturated"), 0.0).otherwise(F.abs("ndvi"))
+        ndsi = F.when(F.col("green_saturated"), 0.0).otherwise(F.abs("ndsi"))
+        whiteness = F.col("whiteness")
+        flatness = F.when((ndvi + ndsi + whiteness).isNotNull(), 1 - F.greatest(ndvi, ndsi, whiteness))
+        brightness = F.least("swir1", F.lit(settings.water_max_swir1))
+
+        def coldness(value: Column) -> Column:
+            return F.when(F.col("has_thermal"), value).otherwise(1.0)
+
+        cold, warm = F.col("cold_land"), F.col("warm_land")
+        on_land = coldness((warm + margin - celsius) / (warm - cold + 2 * margin)) * flatness
+        on_water = coldness((F.col("warm_water") - celsius) / margin) * brightness / settings.water_max_swir1
+        cirrus = F.coalesce(F.col("cirrus") / settings.full_cirrus, F.lit(0.0))
+        pixels = spectral_pixels(thresholds.join(self._stack, "left"), settings)
+        return computed_once(pixels, probability=F.when(F.col("is_water"), on_water).otherwise(on_land) + cirrus)
+
+
+def _is_clear_land() -> Column:
+    return ~F.col("is_candidate") & ~F.col("is_water")
+
+
+def _holds(condition: Column) -> Column:
+    """A comparison with an undefined value fails."""
+    return F.coalesce(condition, F.lit(False))

@@ -1,0 +1,100 @@
+"""Clouds as shapes: smoothed, widened, and told apart from each other, across any tile and block borders.
+
+The functions take tiles whose ``mask`` layer holds a class per pixel.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from verdance.grids import CLEAR, CLOUD, WATER
+from verdance.kernels.canvas import Canvas, neighbourhood_sum, squared_distance
+from verdance.kernels.drainage import LOWEST
+from verdance.operators.bands import TILE_KEY
+from verdance.operators.blocks import Terrain, map_blocks, map_lowest_routes, pixel_ids, pixel_of
+from verdance.sensors import SENSORS
+
+CLOUD_BUFFER_M = 150
+MAJORITY = 5
+FINEST_PIXEL_M = min(sensor.pixel_m for sensor in SENSORS)
+
+
+def cloud_cores(is_cloud: np.ndarray) -> np.ndarray:
+    """Where most of the 3 by 3 block is cloud. This removes speckle and closes pinholes."""
+    return neighbourhood_sum(is_cloud) >= MAJORITY
+
+
+def metres_to(marked: np.ndarray, pixel_m: int, reach_m: float) -> np.ndarray:
+    """The straight distance to the nearest marked pixel; exact up to the reach and larger beyond."""
+    return np.sqrt(squared_distance(marked, int(reach_m // pixel_m))) * pixel_m
+
+
+def smooth_and_buffer(tiles: DataFrame, buffer_m: float = CLOUD_BUFFER_M) -> DataFrame:
+    """The classified pixels within ``buffer_m`` of a cloud's core, with ``is_core`` and ``distance_m``."""
+
+    def step(canvas: Canvas) -> pa.Table:
+        mask, own = canvas.layer("mask"), canvas.own()
+        is_classified = (mask >= CLEAR) & (mask <= WATER)
+        distance = metres_to(is_classified & cloud_cores(mask == CLOUD), canvas.scalar("pixel_m"), buffer_m)[own]
+        near = is_classified[own] & (distance <= buffer_m)
+        y, x = (axis[own][near] for axis in canvas.coordinates())
+        return canvas.rows(y=y, x=x, is_core=distance[near] == 0, distance_m=distance[near])
+
+    schema = "product_id string, y int, x int, is_core boolean, distance_m double"
+    return map_blocks(tiles.select(*TILE_KEY, "pixel_m", "mask"), step, schema, int(buffer_m // FINEST_PIXEL_M) + 1)
+
+
+def cloud_fragments(tiles: DataFrame) -> DataFrame:
+    """Label the eight-connected clouds: one row per ``cloud`` and block, with its pixels there as horizontal ``runs``.
+
+    A cloud is named by the id of its first pixel. However large it is, no row holds more than a block of it.
+    """
+    cloudy = tiles.where(F.array_contains("mask", CLOUD)).select(*TILE_KEY, "mask")
+    schema = "product_id string, cloud bigint, runs array<struct<y: int, x: int, length: int>>"
+    return map_lowest_routes(cloudy, "mask", _cloud_terrain, _fragments, schema)
+
+
+def measure_clouds(fragments: DataFrame) -> DataFrame:
+    """One row per cloud with its first pixel, size, bounds and centre."""
+    y, x, length = (F.col(name).cast("long") for name in ("y", "x", "length"))
+    first_y, first_x = pixel_of(F.col("cloud"))
+    return (
+        fragments.select("product_id", "cloud", F.inline("runs"))
+        .groupBy("product_id", "cloud")
+        .agg(
+            first_y.alias("first_y"),
+            first_x.alias("first_x"),
+            F.sum(length).alias("n_pixels"),
+            F.max("y").alias("max_y"),
+            F.min("x").alias("min_x"),
+            F.max(x + length - 1).cast("int").alias("max_x"),
+            (F.sum(y * length) / F.sum(length)).alias("centre_y"),
+            (F.sum((2 * x + length - 1) * length) / (2 * F.sum(length))).alias("centre_x"),
+        )
+    )
+
+
+def _cloud_terrain(canvas: Canvas) -> Terrain:
+    """Moving within a cloud is free, and leaving it costs the pixel's id. Only a top left corner can be the least."""
+    is_cloud = canvas.layer("mask") == CLOUD
+    is_corner = is_cloud.copy()
+    is_corner[1:] &= ~is_cloud[:-1]
+    is_corner[:, 1:] &= ~is_cloud[:, :-1]
+    return Terrain(is_cloud, np.full(canvas.shape, LOWEST), is_corner, pixel_ids(*canvas.coordinates()))
+
+
+def _fragments(canvas: Canvas, labels: np.ndarray) -> pa.Table:
+    own = canvas.own()
+    labels = labels[own]
+    changes = np.diff(labels != LOWEST, axis=1, prepend=False, append=False)
+    lines, columns = np.nonzero(changes)
+    line, start, length = lines[::2], columns[::2], columns[1::2] - columns[::2]
+    order = np.argsort(labels[line, start], kind="stable")
+    line, start, length = line[order], start[order], length[order]
+    clouds, first_runs = np.unique(labels[line, start], return_index=True)
+    y, x = line + canvas.top + own[0].start, start + canvas.left + own[1].start
+    runs = pa.StructArray.from_arrays([y, x, length], ["y", "x", "length"])
+    return canvas.rows(cloud=clouds, runs=pa.ListArray.from_arrays(np.append(first_runs, len(runs)), runs))

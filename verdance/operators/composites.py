@@ -1,0 +1,161 @@
+"""Combine the granules that cover each pixel of the shared grid: mosaics, composites, change and trend.
+
+All functions take distinct sound tiles. Tiles of one position are brought together before they are opened, so that
+what is shuffled is tiles and per-pixel results, not every single value.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions.keys import month_key
+from verdance.functions.pixels import indexes, pixel_x, pixel_y, quotient
+from verdance.functions.radiometry import is_valid_evi, without_noise
+from verdance.grids import TILE_CELLS
+from verdance.operators.granules import valid_values
+from verdance.operators.lookup import by_group_size
+from verdance.operators.percentiles import exact_percentile, median_of
+from verdance.operators.staging import computed_once
+from verdance.sources.tables import clustered
+
+POSITION = ("tile_y", "tile_x")
+PIXEL = (*POSITION, "spot")
+DAYS_PER_YEAR = 365.25
+
+Period = tuple[date, date]
+"""A first day, and the day after the last."""
+
+_WORD_BITS = 64
+
+
+def is_captured_in(period: Period) -> Column:
+    """Whether a row's ``capture_date`` lies in the period."""
+    return (F.col("capture_date") >= period[0]) & (F.col("capture_date") < period[1])
+
+
+def latest_mosaic(tiles: DataFrame) -> DataFrame:
+    """One tile per position whose ``pixels`` hold the valid value of the latest capture, then the greatest product.
+
+    A pixel is a struct of ``capture_date``, ``product_id``, ``evi`` and ``n_values``, or null if it was never valid.
+    """
+
+    def gathered(tiles: DataFrame) -> DataFrame:
+        def value(layer: Column, spot: Column) -> Column:
+            return F.col("stack")[layer]["cells"][spot]
+
+        def winner(layers: Column, spot: Column) -> Column:
+            top, n_values = F.col("stack")[layers[0]], F.size(layers).cast("long").alias("n_values")
+            source = (top[name].alias(name) for name in ("capture_date", "product_id"))
+            return F.when(F.size(layers) > 0, F.struct(*source, value(layers[0], spot).alias("evi"), n_values))
+
+        latest_first = F.sort_array(F.collect_list(F.struct("capture_date", "product_id", "cells")), asc=False)
+        stacks = tiles.groupBy(*POSITION).agg(latest_first.alias("stack"))
+        valid_layers = F.transform(
+            indexes(TILE_CELLS), lambda spot: F.filter(indexes(F.size("stack")), lambda n: is_valid_evi(value(n, spot)))
+        )
+        return computed_once(stacks, pixels=F.transform(valid_layers, winner)).drop("stack")
+
+    def scattered(tiles: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("capture_date", "product_id", "evi")).alias("latest")
+        winners = valid_values(tiles).groupBy(*PIXEL).agg(latest, F.count("*").alias("n_values"))
+        found = F.map_from_entries(F.collect_list(F.struct("spot", F.struct("latest.*", "n_values")))).alias("found")
+        pixels = F.transform(indexes(TILE_CELLS), lambda spot: F.try_element_at("found", spot))
+        return winners.groupBy(*POSITION).agg(found).select(*POSITION, pixels.alias("pixels"))
+
+    return by_group_size(tiles, POSITION, gathered, scattered)
+
+
+def mosaic_pixels(mosaic: DataFrame) -> DataFrame:
+    """The pixels of mosaic tiles as rows at ``y`` and ``x``."""
+    spots = mosaic.select(*POSITION, F.posexplode("pixels").alias("spot", "pixel"))
+    return _at_y_x(spots.where(F.col("pixel").isNotNull()).select(*PIXEL, "pixel.*"))
+
+
+def monthly_composites(tiles: DataFrame) -> DataFrame:
+    """Per month and pixel: the number of valid values, their maximum and its earliest day, and their exact median."""
+    keys = ["year_month", *POSITION]
+
+    def ranked(evi: Column, day: Column) -> Column:
+        return F.struct(evi.alias("evi"), (-F.unix_date(day)).alias("earliness"), day.alias("day"))
+
+    def composite(n_values: Column, peak: Column, median: Column) -> list[Column]:
+        values = dict(n_values=n_values.cast("long"), max_evi=peak["evi"], median_evi=median, max_day=peak["day"])
+        return [*keys, "spot", *(value.alias(name) for name, value in values.items())]
+
+    def gathered(tiles: DataFrame) -> DataFrame:
+        def in_order(spot: Column) -> Column:
+            layers = F.filter("stack", lambda layer: is_valid_evi(layer["cells"][spot]))
+            return F.sort_array(F.transform(layers, lambda layer: ranked(layer["cells"][spot], layer["capture_date"])))
+
+        stacks = tiles.groupBy(*keys).agg(F.collect_list(F.struct("capture_date", "cells")).alias("stack"))
+        spots = stacks.select(*keys, F.posexplode(F.transform(indexes(TILE_CELLS), in_order)).alias("spot", "values"))
+        columns = composite(F.size("values"), F.element_at("values", -1), median_of(F.col("values.evi")))
+        return spots.where(F.size("values") > 0).select(*columns)
+
+    def scattered(tiles: DataFrame) -> DataFrame:
+        values, pixel = valid_values(tiles), [*keys, "spot"]
+        peak = F.max(ranked(F.col("evi"), F.col("capture_date")))
+        totals = values.groupBy(*pixel).agg(F.count("*").alias("n"), peak.alias("peak"))
+        medians = exact_percentile(values, pixel, "evi", 0.5)
+        return totals.join(medians, pixel).select(*composite(F.col("n"), F.col("peak"), F.col("percentile")))
+
+    monthly = tiles.withColumn("year_month", month_key(F.col("capture_date")))
+    return _at_y_x(by_group_size(monthly, keys, gathered, scattered))
+
+
+def change_map(tiles: DataFrame, before: Period, after: Period, min_change: float = 0.1) -> DataFrame:
+    """Each pixel's mean in two periods, and whether the difference is a ``gain``, a ``loss`` or ``stable``."""
+    values = valid_values(clustered(tiles.where(is_captured_in(before) | is_captured_in(after)), POSITION))
+    early, late = (F.when(is_captured_in(period), F.col("evi")) for period in (before, after))
+    means = values.groupBy(*PIXEL).agg(
+        F.count(early).alias("n_before"),
+        F.count(late).alias("n_after"),
+        F.avg(early).alias("evi_before"),
+        F.avg(late).alias("evi_after"),
+    )
+    change = F.col("evi_after") - F.col("evi_before")
+    kind = F.when(change > min_change, "gain").when(change < -min_change, "loss").otherwise("stable")
+    return _at_y_x(means.where(change.isNotNull()).withColumn("change_kind", kind))
+
+
+def pixel_trends(tiles: DataFrame, min_days: int = 10) -> DataFrame:
+    """The least-squares line through the history of each pixel that is valid on at least ``min_days`` dates.
+
+    To count distinct dates without shuffling values, each date's tiles are merged into a mask of one bit per pixel.
+    """
+
+    def word(first: int) -> Column:
+        def add(bits: Column, value: Column) -> Column:
+            return F.shiftleft(bits, 1).bitwiseOR(F.when(is_valid_evi(value), 1).otherwise(0))
+
+        return F.aggregate(F.reverse(F.slice("cells", first + 1, _WORD_BITS)), F.lit(0).cast("long"), add)
+
+    spot, day = F.col("spot"), F.col("capture_date")
+    words = {f"word_{first}": word(first) for first in range(0, TILE_CELLS, _WORD_BITS)}
+    masks = tiles.withColumns(words).groupBy(*POSITION, day).agg(F.array(*map(F.bit_or, words)).alias("mask"))
+    rows = tiles.select(*POSITION, day, "cells").unionByName(masks.drop("capture_date"), allowMissingColumns=True)
+    spots = clustered(rows, POSITION).withColumn("spot", F.explode(indexes(TILE_CELLS)))
+    evi, is_seen = F.get("cells", spot), F.getbit(F.get("mask", quotient(spot, _WORD_BITS)), spot % _WORD_BITS) == 1
+    trends = (
+        spots.where(is_valid_evi(evi) | is_seen)
+        .groupBy(*PIXEL)
+        .agg(
+            F.count(evi).alias("n_values"),
+            F.avg(evi).alias("mean_evi"),
+            without_noise(F.regr_slope(evi, F.unix_date(day)) * DAYS_PER_YEAR).alias("slope_per_year"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+            F.count_if(day.isNull()).alias("n_days"),
+        )
+    )
+    return _at_y_x(trends.where(F.col("n_days") >= min_days).drop("n_days"))
+
+
+def _at_y_x(pixels: DataFrame) -> DataFrame:
+    """``y`` and ``x`` in place of a tile position and a spot."""
+    spot = F.col("spot")
+    renamed = {"tile_y": pixel_y(spot).alias("y"), "tile_x": pixel_x(spot).alias("x")}
+    return pixels.select(*(renamed.get(name, name) for name in pixels.columns if name != "spot"))

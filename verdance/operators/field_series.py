@@ -1,0 +1,106 @@
+"""Each field's EVI over time. Values are first reduced to one per field and day or month, so windows stay short."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from verdance.functions.keys import month_key
+from verdance.operators.granules import sound_tiles
+from verdance.operators.spatial_join import Boxes
+from verdance.operators.zonal import covered_values, field_tiles
+
+
+def field_values(evi_tiles: DataFrame, fields: Boxes) -> DataFrame:
+    """One row per field and valid value whose pixel centre lies in it."""
+    return covered_values(field_tiles(sound_tiles(evi_tiles), fields)).where(F.col("evi").isNotNull())
+
+
+def daily_values(values: DataFrame) -> DataFrame:
+    """Each field's mean ``evi`` per ``capture_date``, over all granules."""
+    return values.groupBy("field_id", "capture_date").agg(F.avg("evi").alias("evi"))
+
+
+def monthly_values(values: DataFrame) -> DataFrame:
+    """Each field's mean ``evi`` per ``month``, which is given as its first day."""
+    return values.groupBy("field_id", F.trunc("capture_date", "month").alias("month")).agg(F.avg("evi").alias("evi"))
+
+
+def weekly_series(daily: DataFrame, max_gap_days: int = 64) -> DataFrame:
+    """A value for each Monday between a field's first and last day, interpolated unless the gap is too long."""
+    day, evi, monday, following = F.col("capture_date"), F.col("evi"), F.col("monday"), F.col("following")
+    spans = daily.withColumn("following", F.lead(F.struct(day, evi)).over(_by_day()))
+    first, last = F.next_day(day - 1, "Monday"), F.coalesce(following["capture_date"] - 1, day)
+    mondays = spans.withColumn("monday", F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 7 DAY")))))
+    gap = F.when(monday == day, 0).otherwise(F.datediff(following["capture_date"], day))
+    between = evi + (following["evi"] - evi) * F.datediff(monday, day) / gap
+    value = F.when(gap == 0, evi).when(gap <= max_gap_days, between)
+    return mondays.select("field_id", "monday", value.alias("evi"), gap.alias("gap_days"))
+
+
+def season_metrics(daily: DataFrame, min_days: int = 5) -> DataFrame:
+    """Per field and calendar year: the peak, the period above half the year's range, and the area under the curve."""
+    day, evi, following = F.col("capture_date"), F.col("evi"), F.col("following")
+    season = Window.partitionBy("field_id", "season_year")
+    days = daily.withColumn("season_year", F.year(day)).withColumns(
+        {
+            "halfway": (F.min(evi).over(season) + F.max(evi).over(season)) / 2,
+            "following": F.lead(F.struct(day, evi)).over(season.orderBy(day)),
+        }
+    )
+    green_day = F.when(evi >= F.col("halfway"), day)
+    metrics = days.groupBy("field_id", "season_year").agg(
+        F.count("*").cast("int").alias("n_days"),
+        F.max(evi).alias("peak_evi"),
+        F.min_by(day, F.struct(-evi, day)).alias("peak_day"),
+        F.min(green_day).alias("first_green"),
+        F.max(green_day).alias("last_green"),
+        F.sum((evi + following["evi"]) / 2 * F.datediff(following["capture_date"], day)).alias("evi_days"),
+    )
+    return metrics.where(F.col("n_days") >= min_days)
+
+
+def anomalies(monthly: DataFrame, low_ratio: float = 0.75) -> DataFrame:
+    """Compare each month with the field's mean for that calendar month in earlier years, and flag low ones."""
+    same_month = Window.partitionBy("field_id", F.month("month")).orderBy("month")
+    earlier = same_month.rowsBetween(Window.unboundedPreceding, -1)
+    ratio = F.col("evi") / F.col("baseline")
+    return monthly.select(
+        "field_id",
+        month_key(F.col("month")).alias("year_month"),
+        "evi",
+        F.count("*").over(earlier).cast("int").alias("n_years"),
+        F.avg("evi").over(earlier).alias("baseline"),
+    ).withColumns({"ratio": ratio, "is_low": F.coalesce(ratio < low_ratio - 1e-9, F.lit(False))})
+
+
+def sharp_drops(daily: DataFrame, min_drop: float = 0.15, max_days: int = 32) -> DataFrame:
+    """The days on which a field lost more than ``min_drop`` since its previous value, if that is recent enough."""
+    compared = daily.withColumns(
+        {"previous_date": F.lag("capture_date").over(_by_day()), "previous_evi": F.lag("evi").over(_by_day())}
+    )
+    is_recent = F.datediff("capture_date", "previous_date") <= max_days
+    return compared.where(is_recent & (F.col("previous_evi") - F.col("evi") > min_drop))
+
+
+def latest_status(evi_tiles: DataFrame, fields: Boxes, as_of: date, fresh_days: int = 16) -> DataFrame:
+    """Every field's latest value as it was known when a day began: ``fresh``, ``stale`` or ``unseen``."""
+    known = evi_tiles.where((F.col("arrived_at") < F.lit(as_of).cast("timestamp_ntz")) & (F.col("capture_date") < as_of))
+    latest = (
+        field_values(known, fields)
+        .groupBy("field_id", "capture_date", "product_id")
+        .agg(F.count("*").alias("n_valid"), F.avg("evi").alias("mean_evi"))
+        .groupBy("field_id")
+        .agg(F.max(F.struct("capture_date", "n_valid", "product_id", "mean_evi")).alias("latest"))
+    )
+    age = F.datediff(F.lit(as_of), "latest.capture_date")
+    status = F.when(age.isNull(), "unseen").when(age <= fresh_days, "fresh").otherwise("stale")
+    return fields.rows.join(latest, "field_id", "left").select(
+        "field_id", "latest.product_id", "latest.mean_evi", age.alias("age_days"), status.alias("status")
+    )
+
+
+def _by_day():
+    return Window.partitionBy("field_id").orderBy("capture_date")

@@ -1,0 +1,201 @@
+"""Granules on the shared grid: range mask, blocks, overviews, statistics and gap filling.
+
+A *granule* is one product's EVI tiles. A value is *valid* if it lies in (0, 1].
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions.pixels import indexes, quotient
+from verdance.functions.radiometry import is_valid_evi
+from verdance.grids import GRANULE_BLOCK, NO_DATA, TILE, TILE_CELLS
+from verdance.kernels.canvas import Canvas, neighbourhood_sum
+from verdance.operators.bands import TILE_KEY
+from verdance.operators.blocks import map_blocks, pack_tiles
+from verdance.operators.lookup import lookup_join
+from verdance.operators.staging import computed_once
+
+BLOCK_TABLE_OPTIONS = {"parquet.block.row.count.limit": "128"}
+"""A block can hold a megabyte of values, so row groups, and with them a reader's batches, are kept short."""
+
+_BLOCK_TILES = GRANULE_BLOCK // TILE
+
+
+def is_sound() -> Column:
+    """Whether an EVI tile has all its elements."""
+    return F.array_size("cells").eqNullSafe(TILE_CELLS)
+
+
+def sound_tiles(evi_tiles: DataFrame) -> DataFrame:
+    """Each sound tile once. Broken tiles count as absent."""
+    scalars = [name for name in ("sensor", "capture_date") if name in evi_tiles.columns]
+    return evi_tiles.where(is_sound()).dropDuplicates(["tile_x", "tile_y", "product_id", *scalars])
+
+
+def range_masked(tiles: DataFrame) -> DataFrame:
+    """Tiles with null in place of every value that isn't valid. Nothing is clamped."""
+    return computed_once(tiles, cells=F.transform("cells", lambda value: F.when(is_valid_evi(value), value)))
+
+
+def valid_values(tiles: DataFrame) -> DataFrame:
+    """One row per valid value, as ``evi`` at index ``spot`` of its tile."""
+    others = [name for name in tiles.columns if name != "cells"]
+    return tiles.select(*others, F.posexplode("cells").alias("spot", "evi")).where(is_valid_evi(F.col("evi")))
+
+
+def tiles_of(pixels: DataFrame) -> DataFrame:
+    """Rows of ``product_id``, ``y``, ``x`` and ``evi`` as whole tiles. They are packed before they are shuffled."""
+
+    def overlay(below: Column, above: Column) -> Column:
+        return F.zip_with(below, above, lambda old, new: F.coalesce(old, new))
+
+    parts = pack_tiles(pixels, ["evi"]).groupBy(*TILE_KEY).agg(F.collect_list("evi").alias("parts"))
+    cells = F.aggregate(F.slice("parts", 2, TILE_CELLS), F.col("parts")[0], overlay)
+    return computed_once(parts, cells=cells).drop("parts")
+
+
+def extents(tiles: DataFrame) -> DataFrame:
+    """Per granule, the smallest rectangle around its tiles: ``top``, ``left``, ``height`` and ``width`` in pixels."""
+    top, left = F.min("tile_y"), F.min("tile_x")
+    bounds = dict(top=top, left=left, height=F.max("tile_y") - top + 1, width=F.max("tile_x") - left + 1)
+    return tiles.groupBy("product_id").agg(*((value * TILE).alias(name) for name, value in bounds.items()))
+
+
+def statistics(tiles: DataFrame) -> DataFrame:
+    """The number, extremes, mean and population deviation of the valid values of each granule that has any."""
+    evi = F.col("evi").cast("double")
+    return (
+        valid_values(tiles)
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("n_valid"),
+            F.min(evi).alias("min_evi"),
+            F.max(evi).alias("max_evi"),
+            F.avg(evi).alias("mean_evi"),
+            F.stddev_pop(evi).alias("stddev_evi"),
+        )
+    )
+
+
+def retile(tiles: DataFrame, rectangles: DataFrame) -> DataFrame:
+    """Repack tiles into blocks of 512 by 512, counted from the corner of each product's rectangle.
+
+    A block has ``h`` by ``w`` ``cells``, line by line, with null where no tile lies. Blocks without any tile are
+    left out. ``rectangles`` is laid out like :func:`extents`.
+    """
+    line, column = F.col("tile_y") - quotient(F.col("top"), TILE), F.col("tile_x") - quotient(F.col("left"), TILE)
+    block_y, block_x = quotient(line, _BLOCK_TILES), quotient(column, _BLOCK_TILES)
+    slot = line % _BLOCK_TILES * _BLOCK_TILES + column % _BLOCK_TILES
+    placed = lookup_join(tiles, rectangles.select("product_id", "top", "left", "height", "width"), ["product_id"])
+    gathered = placed.groupBy(
+        "product_id",
+        block_y.alias("block_y"),
+        block_x.alias("block_x"),
+        F.least(F.col("height") - block_y * GRANULE_BLOCK, F.lit(GRANULE_BLOCK)).alias("h"),
+        F.least(F.col("width") - block_x * GRANULE_BLOCK, F.lit(GRANULE_BLOCK)).alias("w"),
+    ).agg(F.map_from_entries(F.collect_list(F.struct(slot, "cells"))).alias("tiles"))
+
+    def tiles_along(length: str) -> Column:
+        return indexes(quotient(F.col(length) + TILE - 1, TILE))
+
+    def row_of_tiles(number: Column) -> Column:
+        blank = F.array_repeat(F.lit(None).cast("float"), TILE_CELLS)
+        return F.transform(
+            tiles_along("w"), lambda n: F.coalesce(F.try_element_at("tiles", number * _BLOCK_TILES + n), blank)
+        )
+
+    def lines_across(row: Column) -> Column:
+        def across(n: Column) -> Column:
+            return F.slice(F.flatten(F.transform(row, lambda cells: F.slice(cells, n * TILE + 1, TILE))), 1, F.col("w"))
+
+        return F.transform(indexes(TILE), across)
+
+    lines = F.flatten(F.transform(F.transform(tiles_along("h"), row_of_tiles), lines_across))
+    return computed_once(gathered, cells=F.flatten(F.slice(lines, 1, F.col("h")))).drop("tiles")
+
+
+def block_values(blocks: DataFrame) -> DataFrame:
+    """One row per value of each block, as ``evi`` at ``line`` and ``column`` of the block."""
+    position, w = F.col("position"), F.col("w")
+    values = blocks.select("*", F.posexplode("cells").alias("position", "evi")).where(F.col("evi").isNotNull())
+    return values.drop("cells").withColumns({"line": quotient(position, w), "column": position % w})
+
+
+def unpack_blocks(blocks: DataFrame, rectangles: DataFrame) -> DataFrame:
+    """The inverse of :func:`retile`: every value at its ``y`` and ``x``."""
+    values = block_values(lookup_join(blocks, rectangles.select("product_id", "top", "left"), ["product_id"]))
+    y = F.col("top") + F.col("block_y") * GRANULE_BLOCK + F.col("line")
+    x = F.col("left") + F.col("block_x") * GRANULE_BLOCK + F.col("column")
+    return values.select("product_id", y.alias("y"), x.alias("x"), "evi")
+
+
+def block_checksums(blocks: DataFrame) -> DataFrame:
+    """Each block with its number of values and a ``checksum`` that changes when a value moves."""
+    values = blocks.select("*", F.posexplode("cells").alias("position", "evi"))
+    weighted = F.col("evi").cast("double") * (1 + F.col("position") % 1009)
+    return values.groupBy("product_id", "block_y", "block_x", "h", "w").agg(
+        F.count("evi").alias("n_valid"), F.coalesce(F.sum(weighted), F.lit(0.0)).alias("checksum")
+    )
+
+
+def pyramid(blocks: DataFrame, factors: Sequence[int]) -> DataFrame:
+    """Each block reduced by each ``factor``, taking the full-resolution pixel at the middle of every cell.
+
+    The factors divide the block size, so a block yields its own part of every level and nothing is shuffled.
+    """
+    factor, w = F.col("factor"), F.col("w")
+
+    def picks(length: Column) -> Column:
+        count = quotient(length + factor - 1, factor)
+        return F.transform(indexes(count), lambda cell: F.least(cell * factor + quotient(factor, 2), length - 1))
+
+    def line(start: Column) -> Column:
+        return F.transform("columns", lambda column: F.get("cells", start + column))
+
+    levels = computed_once(
+        blocks.withColumn("factor", F.explode(F.lit(list(factors)))),
+        starts=F.transform(picks(F.col("h")), lambda pick: pick * w),
+        columns=picks(w),
+    )
+    cells = F.when(factor == 1, F.col("cells")).otherwise(F.flatten(F.transform("starts", line)))
+    reduced = computed_once(levels, h=F.size("starts"), w=F.size("columns"), cells=cells)
+    return reduced.select("product_id", "factor", "block_y", "block_x", "h", "w", "cells")
+
+
+def pyramid_cells(levels: DataFrame) -> DataFrame:
+    """The values of a :func:`pyramid` at their ``cell_y`` and ``cell_x`` within each level."""
+    side = quotient(F.lit(GRANULE_BLOCK), F.col("factor"))
+    cell_y, cell_x = F.col("block_y") * side + F.col("line"), F.col("block_x") * side + F.col("column")
+    return block_values(levels).select("product_id", "factor", cell_y.alias("cell_y"), cell_x.alias("cell_x"), "evi")
+
+
+def fill_gaps(tiles: DataFrame, steps: int = 3) -> DataFrame:
+    """Close no-data gaps from their edges inward, a pixel per step, with the mean of the neighbours known so far.
+
+    One row per gap, with the step it was ``filled_in`` and its ``evi``; both are null if it stays open. Clouds are
+    neither filled nor used.
+    """
+
+    def step(canvas: Canvas) -> pa.Table:
+        cells = canvas.layer("cells")
+        is_gap, is_known = cells == NO_DATA, (cells > 0) & (cells <= 1)
+        values, filled_in = np.where(is_known, cells, 0.0), np.zeros(cells.shape, np.int32)
+        for number in range(1, steps + 1):
+            neighbours = neighbourhood_sum(is_known)
+            closing = is_gap & ~is_known & (neighbours > 0)
+            values[closing] = neighbourhood_sum(values)[closing] / neighbours[closing]
+            filled_in[closing] = number
+            is_known |= closing
+        own = canvas.own()
+        y, x, filled_in, values = (array[own][is_gap[own]] for array in (*canvas.coordinates(), filled_in, values))
+        is_open = filled_in == 0
+        return canvas.rows(y=y, x=x, filled_in=pa.array(filled_in, mask=is_open), evi=pa.array(values, mask=is_open))
+
+    schema = "product_id string, y int, x int, filled_in int, evi double"
+    return map_blocks(tiles.select(*TILE_KEY, "cells"), step, schema, margin=steps)

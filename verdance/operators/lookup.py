@@ -1,8 +1,8 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows."""
+"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,12 @@ from verdance.operators.staging import materialize, materialize_and_measure
 
 BROADCAST_SETTING = "spark.verdance.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+GROUP_SETTING = "spark.verdance.groupRows"
+DEFAULT_GROUP_ROWS = 4096
 _SLOT_BYTES = 8
 
+Summary = Callable[[DataFrame], DataFrame]
+
 
 class Lookup:
     """A table that many rows look things up in, such as the calibration of each product.
@@ -61,6 +65,19 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return Lookup(table, keys).join(rows, how)
 
 
+def by_group_size(rows: DataFrame, keys: Sequence[str], gathered: Summary, scattered: Summary) -> DataFrame:
+    """Summarise groups the fast way where they are provably small, and in a distributed way where they are not.
+
+    ``gathered`` gets the groups of at most ``spark.verdance.groupRows`` rows and may collect each in one task.
+    ``scattered`` gets all larger ones and must not. ``rows`` is read more than once.
+    """
+    limit = int(rows.sparkSession.conf.get(GROUP_SETTING, str(DEFAULT_GROUP_ROWS)))
+    large = Lookup(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"), keys)
+    if large.is_empty:
+        return gathered(rows)
+    return gathered(large.join(rows, "left_anti")).unionByName(scattered(large.join(rows, "left_semi")))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the keys, null included, with more than one task's share of the rows: fewer than there are tasks."""
     spark = rows.sparkSession

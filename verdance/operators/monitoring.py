@@ -1,0 +1,103 @@
+"""Summaries of all valid values: their spread, the ground they cover, and how well the sensors agree."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from verdance.functions.keys import month_key
+from verdance.functions.pixels import pixel_x, pixel_y
+from verdance.grids import PIXELS_PER_DEGREE
+from verdance.operators.composites import POSITION
+from verdance.operators.granules import valid_values
+from verdance.operators.lookup import lookup_join
+from verdance.sensors import L8, SENSORS, Sensor
+from verdance.sources.tables import clustered
+
+_QUANTILES = {"p02": 0.02, "p50": 0.5, "p98": 0.98}
+
+
+def approximate_quantiles(tiles: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """The 2nd, 50th and 98th percentile per sensor and month, and over ``all`` months; ranks err by 1/accuracy."""
+    month = ["sensor", "year_month"]
+    values = valid_values(clustered(_with_month(tiles), month))
+    estimates = F.percentile_approx(F.col("evi").cast("double"), list(_QUANTILES.values()), accuracy)
+    return (
+        values.groupingSets([month, ["sensor"]], *month)
+        .agg(F.count("*").alias("n_values"), *(estimates[n].alias(name) for n, name in enumerate(_QUANTILES)))
+        .fillna({"year_month": "all"})
+    )
+
+
+def approximate_coverage(tiles: DataFrame, sketch_bits: int = 15) -> DataFrame:
+    """How many distinct pixels were valid in each month, and in its year so far, to about half a percent.
+
+    Each month is one HyperLogLog sketch, and a year's running total is a union of at most twelve of them.
+    """
+    spot = F.col("spot")
+    pixel = pixel_y(spot).cast("long") * (360 * PIXELS_PER_DEGREE) + pixel_x(spot)
+    months = (
+        valid_values(_with_month(tiles))
+        .groupBy("year_month")
+        .agg(F.count("*").alias("n_values"), F.hll_sketch_agg(pixel, sketch_bits).alias("sketch"))
+    )
+    year_so_far = Window.partitionBy(F.substring("year_month", 1, 4)).orderBy("year_month")
+    return months.select(
+        "year_month",
+        "n_values",
+        F.hll_sketch_estimate("sketch").alias("month_pixels"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(year_so_far)).alias("year_pixels"),
+    )
+
+
+def harmonize_sensors(tiles: DataFrame, standard: Sensor = L8, max_days: int = 1) -> DataFrame:
+    """Fit each other sensor's values to the standard's, over all pairs at one pixel at most ``max_days`` apart.
+
+    The pairs are never formed. Per pixel and day, both sides are reduced to their count, sum and sum of squares,
+    whose products are the sums over all their pairs.
+    """
+    sensor, evi = F.col("sensor"), F.col("evi").cast("double")
+    is_standard, meeting = sensor == standard.name, [*POSITION, "day"]
+    reach = F.when(is_standard, max_days).otherwise(0)
+    offered = tiles.withColumn("day", F.explode(F.sequence(*(F.unix_date("capture_date") + d for d in (-reach, reach)))))
+    shared = offered.groupBy(*meeting).agg((F.bool_or(is_standard) & ~F.bool_and(is_standard)).alias("has_both"))
+    paired = lookup_join(offered, shared.where("has_both").select(*meeting), meeting, "left_semi")
+
+    def moments(name: str):
+        value = F.when(sensor == name, evi)
+        sums = dict(n=F.count(value), sum=F.sum(value), squares=F.sum(value * value), min=F.min(value), max=F.max(value))
+        return F.struct(F.lit(name).alias("sensor"), *(total.alias(key) for key, total in sums.items()))
+
+    others = F.array(*(moments(other.name) for other in SENSORS if other is not standard))
+    pixels = (
+        valid_values(clustered(paired, meeting))
+        .groupBy(*meeting, "spot")
+        .agg(others.alias("others"), moments(standard.name).alias("y"))
+        .select(F.explode("others").alias("x"), "y")
+    )
+    x, y = F.col("x"), F.col("y")
+    n_pairs = F.sum(x["n"] * y["n"])
+    products = dict(x=("sum", "n"), y=("n", "sum"), xx=("squares", "n"), yy=("n", "squares"), xy=("sum", "sum"))
+    means = (
+        pixels.where((x["n"] > 0) & (y["n"] > 0))
+        .groupBy(x["sensor"].alias("sensor"))
+        .agg(
+            n_pairs.alias("n_pairs"),
+            (F.min(x["min"]) < F.max(x["max"])).alias("varies"),
+            *((F.sum(x[of_x] * y[of_y]) / n_pairs).alias(name) for name, (of_x, of_y) in products.items()),
+        )
+    )
+    xx, yy, xy = F.col("xx"), F.col("yy"), F.col("xy")
+    slope = F.when(F.col("varies"), F.try_divide(xy - x * y, xx - x * x))
+    return means.select(
+        "sensor",
+        "n_pairs",
+        slope.alias("slope"),
+        (y - slope * x).alias("intercept"),
+        F.sqrt(F.abs(xx - 2 * xy + yy)).alias("rmse_before"),
+        F.sqrt(F.abs(yy - y * y - slope * (xy - x * y))).alias("rmse_after"),
+    )
+
+
+def _with_month(tiles: DataFrame) -> DataFrame:
+    return tiles.withColumn("year_month", month_key(F.col("capture_date")))

@@ -1,0 +1,88 @@
+"""Exact percentiles of groups of any size. Spark's own ``percentile`` holds a group's values in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from verdance.operators.lookup import Lookup
+
+BUCKETS = 1024
+SORTABLE_VALUES = 1_000_000
+
+
+def exact_percentile(
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    fraction: float,
+    usual_range: tuple[float, float] = (0.0, 1.0),
+    sortable: int = SORTABLE_VALUES,
+) -> DataFrame:
+    """The linearly interpolated ``percentile`` of a column's finite values in each group that has any.
+
+    A histogram of each group shows which bucket holds the wanted rank. That bucket is split again until it has at
+    most ``sortable`` values, and only those are ever brought together. ``usual_range`` merely places the first
+    buckets. ``rows`` is read once per step, which is nearly always twice.
+    """
+    value, low, high = F.col("_value"), F.col("low"), F.col("high")
+    values = rows.select(*keys, F.col(column).cast("double").alias("_value")).where(value.isNotNull())
+    candidates = values.withColumns(
+        {"low": F.lit(usual_range[0]), "high": F.lit(usual_range[1]), "rank": F.lit(None).cast("double")}
+    )
+    answers = []
+    while True:
+        is_open = F.col("percentile").isNull()
+        narrowed = Lookup(_narrow(candidates, keys, fraction), keys, widest=F.max(F.when(is_open, F.col("n"))))
+        answers.append(narrowed.table.where(~is_open).select(*keys, "percentile"))
+        candidates = narrowed.join(values).where(is_open & value.between(low, high))
+        if (narrowed.facts["widest"] or 0) <= sortable:
+            break
+    in_order = candidates.groupBy(*keys, "rank").agg(F.sort_array(F.collect_list(value)).alias("values"))
+    answers.append(in_order.select(*keys, value_at_rank(F.col("values"), F.col("rank"))))
+    return reduce(DataFrame.union, answers)
+
+
+def value_at_rank(ordered: Column, rank: Column) -> Column:
+    """The element of a sorted array at a rank counted from 0, interpolated where the rank has a fraction."""
+    lower, upper = (F.get(ordered, whole(rank).cast("int")).cast("double") for whole in (F.floor, F.ceil))
+    return _between(lower, upper, rank)
+
+
+def median_of(ordered: Column) -> Column:
+    """The median of a sorted array, averaging the middle two; null if it is empty."""
+    return value_at_rank(ordered, (F.array_size(ordered) - 1) / 2)
+
+
+def _between(lower: Column, upper: Column, rank: Column) -> Column:
+    return lower + (upper - lower) * (rank - F.floor(rank))
+
+
+def _narrow(candidates: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
+    """Per group, the ``percentile`` if the histogram already shows it; else the bucket and the ``rank`` within it."""
+    value, n, before, rank = F.col("_value"), F.col("n"), F.col("before"), F.col("rank")
+    position = (value - F.col("low")) / (F.col("high") - F.col("low"))
+    bucket = F.floor(F.least(F.greatest(position, F.lit(0.0)), F.lit(1.0)) * BUCKETS)
+    group = Window.partitionBy(*keys)
+    holding = (
+        candidates.groupBy(*keys, "rank", bucket.alias("bucket"))
+        .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .withColumns(
+            {
+                "before": F.sum(n).over(group.orderBy("bucket")) - n,
+                "rank": F.coalesce(rank, (F.sum(n).over(group) - 1) * fraction),
+            }
+        )
+        .where((F.floor(rank) < before + n) & (F.ceil(rank) >= before))
+    )
+    lower, upper = F.min("high"), F.max("low")
+    return holding.groupBy(*keys).agg(
+        F.when(lower <= upper, _between(lower, upper, F.max(rank))).alias("percentile"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.max(rank - before).alias("rank"),
+        F.sum(n).alias("n"),
+    )

@@ -1,0 +1,101 @@
+"""WGS84 longitude and latitude to and from UTM, by the Krüger series as given by Karney (2011).
+
+The error is below a millimetre. The row's ``epsg`` names the zone and decides the hemisphere. Intermediate values
+are columns of their own, so that each is computed once per row.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SEMI_MAJOR_M, _FLATTENING = 6_378_137.0, 1 / 298.257223563
+_SCALE, _FALSE_EASTING_M, _SOUTHERN_FALSE_NORTHING_M = 0.9996, 500_000.0, 10_000_000.0
+
+_N = _FLATTENING / (2 - _FLATTENING)
+_ECCENTRICITY = math.sqrt(_FLATTENING * (2 - _FLATTENING))
+_RADIUS_M = _SCALE * _SEMI_MAJOR_M / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64)
+_TO_PLANE = (
+    _N / 2 - 2 * _N**2 / 3 + 5 * _N**3 / 16 + 41 * _N**4 / 180,
+    13 * _N**2 / 48 - 3 * _N**3 / 5 + 557 * _N**4 / 1440,
+    61 * _N**3 / 240 - 103 * _N**4 / 140,
+)
+_TO_SPHERE = (
+    _N / 2 - 2 * _N**2 / 3 + 37 * _N**3 / 96 - _N**4 / 360,
+    _N**2 / 48 + _N**3 / 15 - 437 * _N**4 / 1440,
+    17 * _N**3 / 480 - 37 * _N**4 / 840,
+)
+_TO_LATITUDE = (
+    2 * _N - 2 * _N**2 / 3 - 2 * _N**3 + 116 * _N**4 / 45,
+    7 * _N**2 / 3 - 8 * _N**3 / 5 - 227 * _N**4 / 45,
+    56 * _N**3 / 15 - 136 * _N**4 / 35,
+    4279 * _N**4 / 630,
+)
+
+
+def with_utm(rows: DataFrame, lon: Column, lat: Column) -> DataFrame:
+    """Add the ``easting`` and ``northing`` of a position given in degrees."""
+    sine, growth = F.col("_sine"), F.col("_growth")
+    flattened = F.pow((1 - _ECCENTRICITY * sine) / (1 + _ECCENTRICITY * sine), _ECCENTRICITY / 2)
+    along, across = _series(_TO_PLANE)
+    return (
+        rows.withColumns({"_lon": F.radians(lon - central_meridian()), "_sine": F.sin(F.radians(lat))})
+        .withColumn("_growth", F.sqrt(F.try_divide(1 + sine, 1 - sine)) * flattened)
+        .withColumns(
+            {
+                "_xi": F.atan2((growth - 1 / growth) / 2, F.cos("_lon")),
+                "_eta": F.atanh(2 * F.sin("_lon") / (growth + 1 / growth)),
+            }
+        )
+        .withColumns(
+            {
+                "easting": _FALSE_EASTING_M + _RADIUS_M * (F.col("_eta") + across),
+                "northing": _false_northing() + _RADIUS_M * (F.col("_xi") + along),
+            }
+        )
+        .drop("_lon", "_sine", "_growth", "_xi", "_eta")
+    )
+
+
+def with_lon_lat(rows: DataFrame, easting: Column, northing: Column) -> DataFrame:
+    """Add the ``lon`` and ``lat`` of a position given in metres. Next to the antimeridian ``lon`` may pass 180."""
+    along, across = _series(_TO_SPHERE)
+    xi, growth, conformal = F.col("_sphere_xi"), F.col("_growth"), F.col("_conformal")
+    lat = sum((c * F.sin(2 * order * conformal) for order, c in enumerate(_TO_LATITUDE, 1)), conformal)
+    lon = F.atan2((growth - 1 / growth) / 2, F.cos(xi))
+    plane = {"_xi": (northing - _false_northing()) / _RADIUS_M, "_eta": (easting - _FALSE_EASTING_M) / _RADIUS_M}
+    return (
+        rows.withColumns(plane)
+        .withColumns({"_sphere_xi": F.col("_xi") - along, "_growth": F.exp(F.col("_eta") - across)})
+        .withColumn("_conformal", F.asin(2 * F.sin(xi) / (growth + 1 / growth)))
+        .withColumns({"lon": central_meridian() + F.degrees(lon), "lat": F.degrees(lat)})
+        .drop("_xi", "_eta", "_sphere_xi", "_growth", "_conformal")
+    )
+
+
+def with_pixel_lon_lat(rows: DataFrame, y: Column, x: Column) -> DataFrame:
+    """Add the ``lon`` and ``lat`` of a position on the row's working grid, counted in pixels from its corner."""
+    size = F.col("pixel_m")
+    return with_lon_lat(rows, F.col("origin_x") + x * size, F.col("origin_y") - y * size)
+
+
+def central_meridian() -> Column:
+    """The longitude in the middle of the row's zone."""
+    return (F.col("epsg") % 100) * 6.0 - 183
+
+
+def _false_northing() -> Column:
+    return F.when(F.col("epsg") >= 32700, _SOUTHERN_FALSE_NORTHING_M).otherwise(0.0)
+
+
+def _series(coefficients: Sequence[float]) -> tuple[Column, Column]:
+    """The sums of c·sin(2jξ)·cosh(2jη) and of c·cos(2jξ)·sinh(2jη)."""
+    along, across = F.lit(0.0), F.lit(0.0)
+    for order, coefficient in enumerate(coefficients, 1):
+        angle, growth = 2 * order * F.col("_xi"), F.exp(2 * order * F.col("_eta"))
+        along += coefficient / 2 * F.sin(angle) * (growth + 1 / growth)
+        across += coefficient / 2 * F.cos(angle) * (growth - 1 / growth)
+    return along, across

@@ -1,0 +1,205 @@
+"""Find cloud shadows: hollows in the near-infrared surface, matched to the clouds that can have cast them.
+
+This is the second stage of the Fmask algorithm (Zhu and Woodcock 2012).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions import radiometry
+from verdance.functions.pixels import pixel_x, pixel_y
+from verdance.grids import CLOUD, SHADOW
+from verdance.kernels.canvas import Canvas, neighbourhood_sum
+from verdance.operators import blocks
+from verdance.operators.bands import TILE_KEY
+from verdance.operators.blocks import TILE_DDL, Terrain
+from verdance.operators.lookup import lookup_join
+from verdance.operators.staging import computed_once
+
+_LOOKUPS_AT_ONCE = 1_000_000
+_COUNT_BITS = 32
+
+
+@dataclass(frozen=True)
+class ShadowSettings:
+    """How deep a hollow must be in stored reflectance, the cloud heights to try, and how well a shadow must fit."""
+
+    min_depth: int = 200
+    heights_m: range = range(200, 12_001, 100)
+    min_fit: float = 0.3
+
+
+def flood_hollows(tiles: DataFrame, keep: Sequence[str] = (), settings: ShadowSettings = ShadowSettings()) -> DataFrame:
+    """Flood the stored ``nir`` layer, which drains wherever it has no value.
+
+    The result has the layers in ``keep`` and ``filled``: the water level over pixels that lie deep enough to be
+    *dark*, and null elsewhere.
+    """
+
+    def step(canvas: Canvas, levels: np.ndarray) -> pa.Table:
+        filled = np.where(levels > canvas.layer("nir") + settings.min_depth, levels, np.nan)
+        return canvas.own_tiles(filled=filled, **{name: canvas.layer(name) for name in keep})
+
+    kinds = dict(tiles.dtypes)
+    schema = ", ".join([TILE_DDL, "filled array<int>", *(f"{name} {kinds[name]}" for name in keep)])
+    return blocks.map_lowest_routes(tiles.select(*TILE_KEY, *sorted({"nir", *keep})), "nir", _nir_terrain, step, schema)
+
+
+def shadow_candidates(tiles: DataFrame, settings: ShadowSettings = ShadowSettings()) -> DataFrame:
+    """The dark pixels, with their ``nir`` and the ``filled_nir`` above it."""
+    spot = F.col("spot")
+    flooded = flood_hollows(tiles, ["nir"], settings).select("*", F.posexplode("filled").alias("spot", "filled_nir"))
+    return flooded.where(F.col("filled_nir").isNotNull()).select(
+        "product_id", pixel_y(spot).alias("y"), pixel_x(spot).alias("x"), F.get("nir", spot).alias("nir"), "filled_nir"
+    )
+
+
+def shadow_drift(zenith: Column, azimuth: Column) -> tuple[Column, Column]:
+    """Pixels down and right, per metre of height, from a point to where a ray from that direction meets the ground."""
+    reach = F.tan(F.radians(zenith)) / F.col("pixel_m")
+    return reach * F.cos(F.radians(azimuth)), -reach * F.sin(F.radians(azimuth))
+
+
+def match_shadows(fragments: DataFrame, ground: DataFrame, settings: ShadowSettings = ShadowSettings()) -> DataFrame:
+    """Each cloud's best ``score`` and, if that is good enough, the lowest ``height_m`` at which it is reached.
+
+    ``fragments`` carry their ``drift_y`` and ``drift_x``; ``ground`` has the layers ``mask`` and ``filled``. The
+    score is the share of the shifted cloud that lands on dark pixels, not counting what lands on cloud. Fragments
+    travel to the blocks along their shadow's path, where a whole run costs two lookups per height.
+    """
+    heights = np.array(settings.heights_m)
+
+    def count_landings(canvas: Canvas, visiting: pa.Table) -> pa.Table:
+        counts = _landings(canvas, visiting, heights)
+        height, fragment = np.nonzero(counts)
+        on_cloud, on_dark = np.divmod(counts[height, fragment], 2**_COUNT_BITS)
+        cloud = visiting["cloud"].to_numpy()[fragment]
+        return canvas.rows(cloud=cloud, height_m=heights[height], on_cloud=on_cloud, on_dark=on_dark)
+
+    cloud = ["product_id", "cloud"]
+    schema = "product_id string, cloud bigint, height_m int, on_cloud bigint, on_dark bigint"
+    travelling = _along_shadow_paths(fragments.select(*cloud, "runs", "drift_y", "drift_x"), settings.heights_m)
+    tried = (
+        blocks.map_blocks_with(ground.select(*TILE_KEY, "mask", "filled"), travelling, count_landings, schema)
+        .groupBy(*cloud, "height_m")
+        .agg(F.sum("on_cloud").alias("on_cloud"), F.sum("on_dark").alias("on_dark"))
+        .where(F.col("on_dark") > 0)
+    )
+    sizes = fragments.select(*cloud, F.inline("runs")).groupBy(*cloud).agg(F.sum("length").alias("n_pixels"))
+    fit = F.coalesce(F.col("on_dark") / (F.col("n_pixels") - F.col("on_cloud")), F.lit(0.0))
+    lowest_best = F.min_by("height_m", F.struct(-fit, "height_m"))
+    return (
+        sizes.join(tried, cloud, "left")
+        .groupBy(*cloud)
+        .agg(F.max(fit).alias("score"), F.when(F.max(fit) > settings.min_fit, lowest_best).alias("height_m"))
+    )
+
+
+def shadow_shift() -> dict[str, Column]:
+    """``dy`` and ``dx``: the whole pixels by which a row's drift moves a shadow at its ``height_m``."""
+    return {f"d{axis}": radiometry.nearest_integer(F.col("height_m") * F.col(f"drift_{axis}")) for axis in "yx"}
+
+
+def paint_shadows(fragments: DataFrame, matches: DataFrame, ground: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``ground`` with the dark pixels under each matched cloud's shifted outline marked as shadow in ``mask``."""
+
+    def paint(canvas: Canvas, visiting: pa.Table) -> pa.Table:
+        runs = _Runs(canvas, visiting)
+        starts, ends = runs.shifted(*(visiting[name].to_numpy() for name in ("dy", "dx")))
+        size = canvas.shape[0] * runs.stride
+        depth = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))
+        is_under = depth.reshape(-1, runs.stride)[:, :-1] > 0
+        mask = canvas.layer("mask")
+        mask[is_under & ~np.isnan(canvas.layer("filled")) & (mask != CLOUD)] = SHADOW
+        return canvas.own_tiles(mask=mask, **{name: canvas.layer(name) for name in keep})
+
+    matched = matches.where(F.col("height_m").isNotNull())
+    shifted = lookup_join(fragments, matched, ["product_id", "cloud"]).withColumns(shadow_shift())
+    top, left, bottom, right = _run_bounds()
+    dy, dx = F.col("dy"), F.col("dx")
+    visitors = blocks.addressed(shifted.select("product_id", "runs", dy, dx), top + dy, left + dx, bottom + dy, right + dx)
+    kinds = dict(ground.dtypes)
+    schema = ", ".join([TILE_DDL, *(f"{name} {kinds[name]}" for name in ("mask", *keep))])
+    return blocks.map_blocks_with(ground, visitors, paint, schema)
+
+
+def _nir_terrain(canvas: Canvas) -> Terrain:
+    nir = canvas.layer("nir")
+    is_present = ~np.isnan(nir)
+    height = np.nan_to_num(nir).astype(np.int64)
+    return Terrain(is_present, height, neighbourhood_sum(is_present) < 9, height)
+
+
+def _run_bounds() -> tuple[Column, Column, Column, Column]:
+    last_columns = F.transform("runs", lambda run: run["x"] + run["length"] - 1)
+    return F.array_min("runs.y"), F.array_min("runs.x"), F.array_max("runs.y"), F.array_max(last_columns)
+
+
+def _along_shadow_paths(fragments: DataFrame, heights: range) -> DataFrame:
+    """Address each fragment, once, to every block that its shadow can fall on. The path is followed in stretches
+    about a block long, so a high sun costs a few steps and even a grazing one no more than there are heights."""
+    size = blocks.block_pixels(fragments)
+    top, left, bottom, right = _run_bounds()
+    pixels_per_step = F.greatest(F.abs("drift_y"), F.abs("drift_x")) * heights.step
+    steps = F.greatest(F.lit(1), F.least(F.floor(F.try_divide(F.lit(size), pixels_per_step)), F.lit(len(heights))))
+    bounded = computed_once(fragments, top=top, left=left, bottom=bottom, right=right, stretch_m=steps * heights.step)
+
+    def blocks_under(first_m: Column) -> Column:
+        last_m = F.least(first_m + F.col("stretch_m") - heights.step, F.lit(heights[-1]))
+
+        def span(first: str, last: str, drift: str) -> Column:
+            shifts = (first_m * F.col(drift), last_m * F.col(drift))
+            ends = (F.col(first) + F.least(*shifts) - 1, F.col(last) + F.greatest(*shifts) + 1)
+            return F.sequence(*(F.floor(end / size).try_cast("int") for end in ends))
+
+        def row_of_blocks(y: Column) -> Column:
+            return F.transform(span("left", "right", "drift_x"), lambda x: F.struct(y.alias("y"), x.alias("x")))
+
+        return F.flatten(F.transform(span("top", "bottom", "drift_y"), row_of_blocks))
+
+    stretches = F.transform(F.sequence(F.lit(heights[0]), F.lit(heights[-1]), "stretch_m"), blocks_under)
+    visits = bounded.withColumn("block", F.explode(F.array_distinct(F.flatten(F.array_compact(stretches)))))
+    visits = visits.select(*fragments.columns, F.col("block.y").alias("block_y"), F.col("block.x").alias("block_x"))
+    return visits.where((F.col("block_y") >= 0) & (F.col("block_x") >= 0))
+
+
+class _Runs:
+    """The runs of all visiting fragments, as positions in a canvas that has one spare column on the right."""
+
+    def __init__(self, canvas: Canvas, fragments: pa.Table):
+        lists = fragments["runs"].combine_chunks()
+        y, x, self._length = (field.to_numpy().astype(np.int64) for field in lists.flatten().flatten())
+        self._y, self._x = y - canvas.top, x - canvas.left
+        self._height, self._width = canvas.shape
+        self.stride = self._width + 1
+        self.fragment = lists.value_parent_indices().to_numpy()
+
+    def shifted(self, dy: np.ndarray, dx: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each run starts and ends once its fragment is shifted. Parts beyond the canvas are cut off."""
+        y, x = self._y + dy[..., self.fragment], self._x + dx[..., self.fragment]
+        is_inside = (y >= 0) & (y < self._height)
+        starts, ends = (y * self.stride + np.clip(end, 0, self._width) for end in (x, x + self._length))
+        return starts * is_inside, ends * is_inside
+
+
+def _landings(canvas: Canvas, fragments: pa.Table, heights: np.ndarray) -> np.ndarray:
+    """By height and fragment, the pixels landing on cloud (in the high bits) and on dark ground (in the low bits)."""
+    if not fragments.num_rows:
+        return np.zeros((0, 0), np.int64)
+    worth = np.where(canvas.layer("mask") == CLOUD, 2**_COUNT_BITS, ~np.isnan(canvas.layer("filled")))
+    running = np.pad(worth.cumsum(axis=1), ((0, 0), (1, 0))).ravel()
+    runs = _Runs(canvas, fragments)
+    first_runs = np.flatnonzero(np.diff(runs.fragment, prepend=-1))
+    counts = []
+    for some in np.array_split(heights, 1 + len(heights) * len(runs.fragment) // _LOOKUPS_AT_ONCE):
+        shifts = (some[:, None] * fragments[name].to_numpy() for name in ("drift_y", "drift_x"))
+        starts, ends = runs.shifted(*((shift + np.sign(shift) * 0.5).astype(np.int64) for shift in shifts))
+        counts.append(np.add.reduceat(running[ends] - running[starts], first_runs, axis=1))
+    return np.concatenate(counts)

@@ -1,0 +1,50 @@
+"""The vegetation index of calibrated stacks, masked by a supplied class mask."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions import radiometry
+from verdance.functions.pixels import indexes
+from verdance.grids import CLOUD, SHADOW, TILE_CELLS
+from verdance.operators.bands import stack_pixels
+from verdance.operators.calibration import gains_of, stored_layer
+from verdance.operators.staging import computed_once
+
+EVI_BANDS = ("blue", "red", "nir")
+EVI_ROLES = (*EVI_BANDS, "mask")
+
+
+def masked_evi(stack: DataFrame) -> DataFrame:
+    """Each pixel that has all three reflectances, with its ``evi`` or the ``status`` that tells why it has none."""
+    pixels = stack_pixels(stack, EVI_BANDS)
+    stored = {name: radiometry.stored(radiometry.reflectance(F.col(name), gains_of(name))) for name in EVI_BANDS}
+    complete = computed_once(pixels, mask=F.get("mask", F.col("spot")), **stored).dropna(subset=list(EVI_BANDS))
+    mask, index = F.col("mask"), F.col("index")
+    status = (
+        F.when(mask.isNull(), "no_mask")
+        .when(mask == CLOUD, "cloud")
+        .when(mask == SHADOW, "shadow")
+        .when(index.isNull(), "undefined")
+        .when(~radiometry.is_valid_evi(index), "out_of_range")
+        .otherwise("ok")
+    )
+    return complete.withColumn("index", radiometry.evi(*map(F.col, EVI_BANDS))).select(
+        "product_id", "y", "x", status.alias("status"), F.when(is_usable(index, mask), index).alias("evi")
+    )
+
+
+def is_usable(index: Column, pixel_class: Column) -> Column:
+    """Whether a pixel has a class that shows the ground, and an index in range."""
+    return ~radiometry.is_obscured(pixel_class) & radiometry.is_valid_evi(index)
+
+
+def with_evi_cells(stack: DataFrame, keep: Callable[[Column, Column], Column] = is_usable) -> DataFrame:
+    """Add ``cells``: each tile's 256 index values, null unless ``keep(index, class)`` holds. Tiles stay whole."""
+    converted = computed_once(stack, **{name: stored_layer(name) for name in EVI_BANDS})
+    values = F.transform(indexes(TILE_CELLS), lambda spot: radiometry.evi(*(F.get(name, spot) for name in EVI_BANDS)))
+    cells = F.transform(values, lambda index, spot: F.when(keep(index, F.get("mask", spot)), index))
+    return computed_once(converted, cells=cells).drop(*EVI_ROLES, *(f"{name}_gains" for name in EVI_BANDS))

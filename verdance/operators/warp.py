@@ -1,0 +1,60 @@
+"""Warp rasters from their UTM working grids onto the shared longitude and latitude grid."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions import pixels
+from verdance.grids import PIXELS_PER_DEGREE, TILE
+from verdance.operators.projection import central_meridian, with_pixel_lon_lat, with_utm
+from verdance.operators.staging import computed_once
+
+# The fewest grid metres in a degree of latitude, and in a degree of longitude at the equator.
+_METRES_PER_DEGREE_NORTH, _METRES_PER_DEGREE_EAST = 110_500.0, 111_250.0
+_MARGIN = 1.01
+
+
+def with_tile_bounds(tiles: DataFrame) -> DataFrame:
+    """Add bounds in degrees that surely contain each working-grid tile, and are at most a few percent too wide."""
+    centred = with_pixel_lon_lat(tiles, (F.col("tile_y") + 0.5) * TILE, (F.col("tile_x") + 0.5) * TILE)
+    lon, lat = F.col("lon"), F.col("lat")
+    tilt = F.abs(grid_convergence(lon, lat))
+    reach_m = F.col("pixel_m") * (TILE / 2 * _MARGIN) * (F.cos(tilt) + F.sin(tilt))
+    east, north = reach_m / (_METRES_PER_DEGREE_EAST * F.cos(F.radians(lat))), reach_m / _METRES_PER_DEGREE_NORTH
+    return computed_once(centred, xmin=lon - east, ymin=lat - north, xmax=lon + east, ymax=lat + north).drop("lon", "lat")
+
+
+def grid_convergence(lon: Column, lat: Column) -> Column:
+    """The angle from true north clockwise to the north of the row's UTM grid, in radians."""
+    return F.atan(F.tan(F.radians(lon - central_meridian())) * F.sin(F.radians(lat)))
+
+
+def warp(tiles: DataFrame) -> DataFrame:
+    """One row per shared-grid pixel ``(y, x)`` whose centre falls in a tile, by nearest neighbour.
+
+    ``source_y`` and ``source_x`` name the pixel it falls in, and ``evi`` is that element of the tile's ``cells``.
+    Each tile projects the target pixels around it back and keeps its own. Every target thus has exactly one owner,
+    none is skipped, and nothing is shuffled.
+    """
+    y, x, size = F.col("y"), F.col("x"), F.col("pixel_m")
+    targets = (
+        with_tile_bounds(tiles)
+        .withColumn("y", F.explode(pixels.centres_between(pixels.y_of(F.col("ymax")), pixels.y_of(F.col("ymin")))))
+        .withColumn("x", F.explode(pixels.centres_between(pixels.x_of(F.col("xmin")), pixels.x_of(F.col("xmax")))))
+    )
+    located = computed_once(
+        with_utm(targets, pixels.longitude_of(x + 0.5), pixels.latitude_of(y + 0.5)),
+        source_y=F.floor((F.col("origin_y") - F.col("northing")) / size).cast("int"),
+        source_x=F.floor((F.col("easting") - F.col("origin_x")) / size).cast("int"),
+    )
+    source_y, source_x = F.col("source_y"), F.col("source_x")
+    is_own = (F.floor(source_y / TILE) == F.col("tile_y")) & (F.floor(source_x / TILE) == F.col("tile_x"))
+    return located.where(is_own).select(
+        "product_id",
+        "y",
+        F.pmod(x, F.lit(360 * PIXELS_PER_DEGREE)).alias("x"),
+        "source_y",
+        "source_x",
+        F.get("cells", pixels.spot_of(source_y, source_x)).alias("evi"),
+    )

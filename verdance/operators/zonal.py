@@ -1,0 +1,198 @@
+"""Statistics of the pixels whose centres lie in a field or a country, border included."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from verdance.functions import pixels, planar
+from verdance.functions.keys import month_key
+from verdance.functions.planar import BOUNDS, Box, Edge
+from verdance.functions.radiometry import is_valid_evi
+from verdance.grids import CLEAR, CLOUD, SHADOW, TILE, TILE_CELLS, WATER
+from verdance.operators.bands import GEOREFERENCE, TILE_KEY
+from verdance.operators.composites import POSITION
+from verdance.operators.coverage import country_zones
+from verdance.operators.lookup import Lookup, by_group_size, lookup_join
+from verdance.operators.percentiles import exact_percentile, median_of
+from verdance.operators.projection import with_pixel_lon_lat, with_utm
+from verdance.operators.shapes import SHAPE
+from verdance.operators.spatial_join import Boxes, piece_encloses
+from verdance.operators.staging import computed_once, materialize
+from verdance.operators.warp import with_tile_bounds
+
+# More metres than any degree has, and less than the Earth's radius.
+_METRES_PER_DEGREE, _EARTH_RADIUS_M = 113_000.0, 6_300_000.0
+
+
+def field_boxes(fields: DataFrame) -> Boxes:
+    """The fields, stored for any number of joins with rasters."""
+    return Boxes(fields.select("field_id", *SHAPE))
+
+
+def field_tiles(tiles: DataFrame, fields: Boxes) -> DataFrame:
+    """Pair shared-grid tiles with each field that has pixels in them; ``spots`` lists those pixels.
+
+    A field is rasterised once per tile position that has imagery, however many granules cover it.
+    """
+
+    def centres(low: Column, high: Column, tile: str) -> Column:
+        start = F.col(tile) * TILE
+        return pixels.centres_between(F.greatest(low - 1e-6, start), F.least(high + 1e-6, start + TILE))
+
+    def covered_in_line(y: Column) -> Column:
+        def is_covered(x: Column) -> Column:
+            return planar.covers(F.col("edges"), pixels.longitude_of(x + 0.5), pixels.latitude_of(y + 0.5))
+
+        return F.transform(F.filter("columns", is_covered), lambda x: pixels.spot_of(y, x))
+
+    box = Box.of()
+    windows = computed_once(
+        Boxes(_position_boxes(tiles)).join(fields).select("a.tile_y", "a.tile_x", "b.*"),
+        lines=centres(pixels.y_of(box.ymax), pixels.y_of(box.ymin), "tile_y"),
+        columns=centres(pixels.x_of(box.xmin), pixels.x_of(box.xmax), "tile_x"),
+    )
+    footprints = computed_once(windows, spots=F.flatten(F.transform("lines", covered_in_line)))
+    return Lookup(footprints.where(F.size("spots") > 0).select(*POSITION, "field_id", "spots"), POSITION).join(tiles)
+
+
+def covered_values(paired: DataFrame) -> DataFrame:
+    """One row per listed spot of each tile, with its ``evi`` if that is valid and null if not."""
+    value = F.get("cells", F.col("spot"))
+    spots = paired.withColumn("spot", F.explode("spots"))
+    return spots.withColumn("evi", F.when(is_valid_evi(value), value.cast("double"))).drop("cells", "spots")
+
+
+def field_statistics(paired: DataFrame) -> DataFrame:
+    """From :func:`field_tiles`: each field's pixel counts and EVI statistics in each granule, exact median included."""
+    keys, evi = ["field_id", "product_id", "capture_date"], F.col("evi")
+    values = F.filter(F.transform("spots", lambda spot: F.get("cells", spot)), is_valid_evi)
+    parts = materialize(paired.select(*keys, *POSITION, F.size("spots").alias("n_pixels"), values.alias("values")))
+
+    def gathered(parts: DataFrame) -> DataFrame:
+        def mean_of(term) -> Column:
+            return F.try_divide(F.aggregate("values", F.lit(0.0), lambda total, v: total + term(v)), F.size("values"))
+
+        in_order = F.sort_array(F.flatten(F.collect_list("values"))).cast("array<double>")
+        groups = parts.groupBy(*keys).agg(F.sum("n_pixels").alias("n_pixels"), in_order.alias("values"))
+        return computed_once(groups, mean_evi=mean_of(lambda value: value)).select(
+            *keys,
+            "n_pixels",
+            F.size("values").cast("long").alias("n_valid"),
+            "mean_evi",
+            median_of(F.col("values")).alias("median_evi"),
+            F.array_min("values").alias("min_evi"),
+            F.array_max("values").alias("max_evi"),
+            F.sqrt(mean_of(lambda value: (value - F.col("mean_evi")) ** 2)).alias("stddev_evi"),
+        )
+
+    def scattered(parts: DataFrame) -> DataFrame:
+        rows = parts.select("*", F.posexplode_outer(F.col("values").cast("array<double>")).alias("n", "evi"))
+        totals = rows.groupBy(*keys).agg(
+            F.sum(F.when(F.coalesce("n", F.lit(0)) == 0, F.col("n_pixels"))).alias("n_pixels"),
+            F.count(evi).alias("n_valid"),
+            F.avg(evi).alias("mean_evi"),
+            F.min(evi).alias("min_evi"),
+            F.max(evi).alias("max_evi"),
+            F.stddev_pop(evi).alias("stddev_evi"),
+        )
+        medians = exact_percentile(rows, keys, "evi", 0.5).withColumnRenamed("percentile", "median_evi")
+        return totals.join(medians, keys, "left")
+
+    return by_group_size(parts, keys, gathered, scattered)
+
+
+def country_monthly_statistics(tiles: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per country and capture month: granules, pixels, and the mean and deviation of the valid values.
+
+    A tile position that no border comes near is placed by one test; only the others are tested pixel by pixel.
+    """
+    box, spots = Box.of(), pixels.indexes(TILE_CELLS)
+
+    def is_covered(spot: Column) -> Column:
+        x, y = pixels.longitude_of(pixels.pixel_x(spot) + 0.5), pixels.latitude_of(pixels.pixel_y(spot) + 0.5)
+        return piece_encloses(x, y) | planar.on_border(F.col("border"), x, y)
+
+    near = computed_once(
+        country_zones(countries).near(_position_boxes(tiles)),
+        border=F.filter("piece.edges", lambda edge: Edge.of(edge).box().meets(box)),
+    )
+    is_divided = F.size("border") > 0
+    placed = computed_once(
+        near,
+        is_whole=~is_divided & piece_encloses(box.xmin, box.ymin),
+        spots=F.when(is_divided, F.filter(spots, is_covered)),
+    )
+    some_spots = F.when(~F.bool_or("is_whole"), F.array_distinct(F.flatten(F.collect_set("spots"))))
+    shares = placed.where(F.col("is_whole") | (F.size("spots") > 0)).groupBy(*POSITION, "iso_code")
+    paired = lookup_join(tiles, shares.agg(some_spots.alias("spots")), POSITION).withColumns(
+        {"spots": F.coalesce("spots", spots), "year_month": month_key(F.col("capture_date"))}
+    )
+    return (
+        covered_values(paired)
+        .groupBy("iso_code", "year_month")
+        .agg(
+            F.count_distinct("product_id").alias("n_granules"),
+            F.count("*").alias("n_pixels"),
+            F.count("evi").alias("n_valid"),
+            F.avg("evi").alias("mean_evi"),
+            F.stddev_pop("evi").alias("stddev_evi"),
+        )
+    )
+
+
+def field_cloud_cover(masks: DataFrame, fields: Boxes) -> DataFrame:
+    """Per field and product, its classified pixels in a stack's ``mask`` layer and how many are cloud or shadow."""
+    tiles = with_tile_bounds(masks.select(*TILE_KEY, *GEOREFERENCE, "mask"))
+    turns = F.when(F.col("xmax") > 180, F.lit([0, -360])).when(F.col("xmin") < -180, F.lit([0, 360]))
+    on_map = tiles.withColumn("turn", F.explode(turns.otherwise(F.lit([0])))).withColumns(
+        {name: F.col(name) + F.col("turn") for name in ("xmin", "xmax")}
+    )
+    y, x, pixel_class = F.col("y"), F.col("x"), F.col("pixel_class")
+    classified = (
+        _pixels_near_overlap(Boxes(on_map).join(fields).select("a.*", F.col("b").alias("field")))
+        .withColumn("pixel_class", F.get("mask", pixels.spot_of(y, x)))
+        .where(pixel_class.between(CLEAR, WATER))
+    )
+    located = with_pixel_lon_lat(classified, y + 0.5, x + 0.5)
+    located = computed_once(located, lon=F.col("lon") + F.col("turn"), lat=F.col("lat"))
+    n_cloud, n_shadow = F.count_if(pixel_class == CLOUD), F.count_if(pixel_class == SHADOW)
+    return (
+        located.where(planar.covers(F.col("field.edges"), F.col("lon"), F.col("lat")))
+        .groupBy("field.field_id", "product_id")
+        .agg(
+            F.count("*").alias("n_pixels"),
+            n_cloud.alias("n_cloud"),
+            n_shadow.alias("n_shadow"),
+            ((F.count("*") - n_cloud - n_shadow) / F.count("*")).alias("usable_share"),
+        )
+    )
+
+
+def _pixels_near_overlap(pairs: DataFrame) -> DataFrame:
+    """The ``y`` and ``x`` of each tile's pixels within reach of the overlap of its bounds and its ``field``'s."""
+    tile, field = Box.of(), Box.of(F.col("field"))
+    west, east = F.greatest(tile.xmin, field.xmin), F.least(tile.xmax, field.xmax)
+    south, north = F.greatest(tile.ymin, field.ymin), F.least(tile.ymax, field.ymax)
+    middle = with_utm(pairs, (west + east) / 2, (south + north) / 2)
+    stretch = F.cosh((F.col("easting") - 500_000) / _EARTH_RADIUS_M)
+    reach_m = F.hypot((east - west) * F.cos(F.radians(south)), north - south) / 2 * _METRES_PER_DEGREE * stretch
+
+    def within_reach(metres: Column, tile_index: str) -> Column:
+        low, high = ((metres + offset) / F.col("pixel_m") for offset in (-reach_m, reach_m))
+        start = F.col(tile_index) * TILE
+        return pixels.centres_between(F.greatest(low, start), F.least(high, start + TILE))
+
+    windows = computed_once(
+        middle,
+        lines=within_reach(F.col("origin_y") - F.col("northing"), "tile_y"),
+        columns=within_reach(F.col("easting") - F.col("origin_x"), "tile_x"),
+    )
+    return windows.withColumn("y", F.explode("lines")).withColumn("x", F.explode("columns"))
+
+
+def _position_boxes(tiles: DataFrame) -> DataFrame:
+    """Each distinct tile position with the bounds of its pixel centres."""
+    west, east = (pixels.longitude_of(F.col("tile_x") * TILE + offset) for offset in (0.5, TILE - 0.5))
+    north, south = (pixels.latitude_of(F.col("tile_y") * TILE + offset) for offset in (0.5, TILE - 0.5))
+    return tiles.select(*POSITION).distinct().withColumns(dict(zip(BOUNDS, (west, south, east, north))))

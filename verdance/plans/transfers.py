@@ -1,10 +1,11 @@
-"""Copy validated scenes to the landing store, and landed scenes to the archive."""
+"""List the stores, copy validated scenes to the landing store, and landed scenes to the archive."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.functions.paths import last_segment
@@ -14,10 +15,22 @@ from verdance.operators.staging import materialize
 from verdance.operators.transfers import ARCHIVE, LANDING, SCENE
 from verdance.sensors import by_sensor
 from verdance.sources.manifests import VALID, read_lists
-from verdance.sources.object_store import copy_files, store_prefix
+from verdance.sources.object_store import copy_files, list_objects, store_prefix
 from verdance.sources.tables import replace_partitions, write_table
 
 
+def list_store(
+    spark: SparkSession,
+    store_root: str,
+    listing_dir: str,
+    prefixes: Sequence[str] = ("",),
+    include: str | None = None,
+    exclude: str | None = None,
+) -> DataFrame:
+    """Store a listing as a new table. One listing serves validation, download planning and archiving alike."""
+    return write_table(list_objects(spark, store_root, prefixes, include, exclude), listing_dir)
+
+
 def download_scenes(
     objects: DataFrame,
     lists_dir: str,

@@ -80,6 +80,14 @@ class SnapshotTable:
         self._commit(replace(version, number=version.number + 1, batch_id=last_batch, folders=folders))
         return touched_rows(folders)
 
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Store ``changes`` in place of the rows that have their keys."""
+        return self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+
+    def has_merged(self, batch_id: int) -> bool:
+        """Whether a stream's batch, or a later one, is already part of the table."""
+        return batch_id <= self._latest().batch_id
+
     def unused_folders(self) -> list[str]:
         """Data folders that the latest version doesn't need, for the store's expiry rules. Nothing is deleted here."""
         used = {folder.split("/")[1] for folder in self._latest().folders.values()}

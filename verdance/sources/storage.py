@@ -64,11 +64,6 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + parts["path"]
 
 
-def is_mounted(uri: str) -> bool:
-    """Whether the URI is on a mounted file system, where several tasks can write into one file."""
-    return isinstance(locate(uri)[0], fs.LocalFileSystem)
-
-
 def exists(uri: str) -> bool:
     """Whether a file or folder is there."""
     system, path = locate(uri)

@@ -51,17 +51,16 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in _struct(schema))).limit(0)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a stored table; one that was never written is empty."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not storage.exists(storage.qualify(spark, path)):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*_struct(schema).names)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
@@ -79,17 +78,22 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def append_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+def append_missing(rows: DataFrame, path: str, keys: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
     """Append the rows whose keys the table lacks, and return the whole table. Null keys equal each other.
 
     Repeating the call, even after a stop halfway, stores nothing twice.
     """
     stored = read_table(rows.sparkSession, path, rows.schema).select(*keys).alias("stored")
     same_key = [F.col(f"offered.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys]
-    rows.alias("offered").join(stored, same_key, "left_anti").write.mode("append").parquet(path)
+    missing = rows.alias("offered").join(stored, same_key, "left_anti")
+    clustered(missing, cluster_by).sortWithinPartitions(*keys).write.mode("append").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring rows with equal ``columns`` together, letting Spark split the groups that are too large for a task."""
     return rows.hint("rebalance", *columns) if columns else rows
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
