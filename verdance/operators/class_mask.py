@@ -18,7 +18,7 @@ from verdance.kernels.canvas import Canvas
 from verdance.operators import angles, shadows
 from verdance.operators.bands import GEOREFERENCE, TILE_KEY, working_sizes
 from verdance.operators.blocks import TILE_DDL, map_blocks, pack_tiles, pixel_of
-from verdance.operators.cloud_detection import CloudDetection, CloudSettings, spectral_stack
+from verdance.operators.cloud_detection import CloudDetection, CloudSettings, dim_land_nir, spectral_stack
 from verdance.operators.cloud_shapes import CLOUD_BUFFER_M, FINEST_PIXEL_M, cloud_cores, cloud_fragments, metres_to
 from verdance.operators.lookup import Lookup, lookup_join
 from verdance.operators.shadows import ShadowSettings
@@ -67,7 +67,8 @@ def classify(
     schema = f"{TILE_DDL}, mask array<int>, nir array<int>, evi array<float>"
     smoothed = materialize(map_blocks(pack_tiles(stored.withColumns(layers), list(layers)), _smooth, schema, margin=1))
 
-    ground = materialize(shadows.flood_hollows(smoothed, ["mask", "evi"], shadow_settings))
+    rimmed = lookup_join(smoothed, dim_land_nir(stack, cloud_settings), ["product_id"], "left")
+    ground = materialize(shadows.flood_hollows(rimmed, ["mask", "evi"], shadow_settings))
     fragments = materialize(_with_drift(cloud_fragments(smoothed), geometry))
     matches = shadows.match_shadows(fragments, ground, shadow_settings)
     return shadows.paint_shadows(fragments, matches, ground, ["evi"])

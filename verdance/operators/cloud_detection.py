@@ -104,6 +104,18 @@ def spectral_pixels(stack: DataFrame, settings: CloudSettings = CloudSettings())
     return computed_once(indexed, is_candidate=_holds(is_candidate), is_water=_holds(is_water), is_snow=_holds(is_snow))
 
 
+def dim_land_nir(stack: DataFrame, settings: CloudSettings = CloudSettings()) -> DataFrame:
+    """Per product, as ``rim``, a low percentile of the stored near-infrared reflectance of its clear land.
+
+    Like temperatures, these come from counts of at most 16 bits, so counting each value first leaves a small table.
+    """
+    clear = spectral_pixels(stack, settings).where(_is_clear_land())
+    counted = clear.groupBy("product_id", radiometry.stored(F.col("nir")).alias("nir")).agg(F.count("*").alias("n"))
+    return counted.groupBy("product_id").agg(
+        F.percentile("nir", settings.low_percentile, F.col("n")).cast("int").alias("rim")
+    )
+
+
 class CloudDetection:
     """The thresholds of each scene of a spectral stack, and the clouds that follow from them.
 

@@ -40,16 +40,21 @@ def flood_hollows(tiles: DataFrame, keep: Sequence[str] = (), settings: ShadowSe
     """Flood the stored ``nir`` layer, which drains wherever it has no value.
 
     The result has the layers in ``keep`` and ``filled``: the water level over pixels that lie deep enough to be
-    *dark*, and null elsewhere.
+    *dark*, and null elsewhere. If the tiles have a column ``rim``, water stands at least that high, so that a
+    shadow at the edge of a scene is still a hollow.
     """
+    rim = [name for name in tiles.columns if name == "rim"]
 
     def step(canvas: Canvas, levels: np.ndarray) -> pa.Table:
+        if rim and canvas.scalar("rim") is not None:
+            levels = np.maximum(levels, canvas.scalar("rim"))
         filled = np.where(levels > canvas.layer("nir") + settings.min_depth, levels, np.nan)
         return canvas.own_tiles(filled=filled, **{name: canvas.layer(name) for name in keep})
 
     kinds = dict(tiles.dtypes)
     schema = ", ".join([TILE_DDL, "filled array<int>", *(f"{name} {kinds[name]}" for name in keep)])
-    return blocks.map_lowest_routes(tiles.select(*TILE_KEY, *sorted({"nir", *keep})), "nir", _nir_terrain, step, schema)
+    needed = tiles.select(*TILE_KEY, *sorted({"nir", *keep}), *rim)
+    return blocks.map_lowest_routes(needed, "nir", _nir_terrain, step, schema)
 
 
 def shadow_candidates(tiles: DataFrame, settings: ShadowSettings = ShadowSettings()) -> DataFrame:
