@@ -42,6 +42,11 @@ def published_scene_id(file_location: Column) -> Column:
     return F.substring(last_segment(file_location), 1, SCENE_ID_LENGTH)
 
 
+def product_of_folder(folder: Column) -> Column:
+    """The product that a scene folder holds."""
+    return F.regexp_replace(last_segment(folder), r"\.SAFE\z", "")
+
+
 def product_sensor(product_id: Column) -> Column:
     """The sensor that a product's name stands for."""
     return F.coalesce(*(F.when(product_id.startswith(s.product_prefix), s.name) for s in SENSORS))

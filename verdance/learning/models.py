@@ -16,10 +16,13 @@ def with_features(rows: DataFrame) -> DataFrame:
 
 
 def fit_and_save(estimator: Estimator, training: DataFrame, model_dir: str) -> Model:
-    """Train on rows with ``inputs`` and store the model in a new folder, from which its class's ``load`` reads it."""
+    """Train on rows with ``inputs``, store the model in a new folder, and return it as later runs will load it.
+
+    A model fresh from training can also hold a summary that refers to the session, which cannot be sent to tasks.
+    """
     model = estimator.fit(with_features(training))
     model.write().save(model_dir)
-    return model
+    return type(model).load(model_dir)
 
 
 def accuracy_by_class(rows: DataFrame, actual: Column, predicted: Column) -> DataFrame:

@@ -65,7 +65,7 @@ def landsat_swaths(stack: DataFrame, metadata: DataFrame) -> DataFrame:
     heading = F.atan2(eastward - parallel / _ORBITS_PER_DAY, northward)
     on_grid = heading - grid_convergence(F.col("lon"), F.col("lat"))
     swath = F.struct("centre_y", "centre_x", heading.alias("heading"), on_grid.alias("grid_heading"))
-    return located.select("product_id", "sun_zenith", "sun_azimuth", swath.alias("swath"))
+    return located.select("product_id", "pixel_m", "sun_zenith", "sun_azimuth", swath.alias("swath"))
 
 
 def view_from_swath(y: Column, x: Column) -> tuple[Column, Column]:

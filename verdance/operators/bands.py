@@ -141,14 +141,16 @@ def band_completeness(band_tiles: DataFrame) -> DataFrame:
     return band_tiles.groupBy("product_id", "sensor").agg((F.size(missing) == 0).alias("has_all_bands"))
 
 
-def working_sizes(band_tiles: DataFrame) -> DataFrame:
-    """Each product's ``height`` and ``width`` on its working grid, as far as any of its bands reaches."""
-    scale = F.col("pixel_m") / by_sensor(lambda sensor: sensor.pixel_m)
+def working_grids(band_tiles: DataFrame) -> DataFrame:
+    """Each product's working grid: where it lies, and the ``height`` and ``width`` that any of its bands reaches."""
+    working_m = by_sensor(lambda sensor: sensor.pixel_m)
 
     def reach(tile: str, length: str) -> Column:
-        return F.max(F.ceil((F.col(tile) * TILE + F.col(length)) * scale - 0.5)).cast("int")
+        return F.max(F.ceil((F.col(tile) * TILE + F.col(length)) * F.col("pixel_m") / working_m - 0.5)).cast("int")
 
-    return band_tiles.groupBy("product_id").agg(reach("tile_y", "h").alias("height"), reach("tile_x", "w").alias("width"))
+    return band_tiles.groupBy("product_id", "sensor", "epsg", "origin_x", "origin_y").agg(
+        working_m.alias("pixel_m"), reach("tile_y", "h").alias("height"), reach("tile_x", "w").alias("width")
+    )
 
 
 def _working_pieces(tiles: DataFrame) -> DataFrame:

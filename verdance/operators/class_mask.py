@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdance.functions import radiometry
-from verdance.functions.keys import product_sensor
 from verdance.functions.pixels import indexes, quotient
 from verdance.grids import CLASS_NAMES, CLEAR, CLOUD, FILL, MASK_BAND, SHADOW, SNOW, TILE, WATER
 from verdance.kernels.canvas import Canvas
 from verdance.operators import angles, shadows
-from verdance.operators.bands import GEOREFERENCE, TILE_KEY, working_sizes
+from verdance.operators.bands import GEOREFERENCE, TILE_KEY, working_grids
 from verdance.operators.blocks import TILE_DDL, map_blocks, pack_tiles, pixel_of
 from verdance.operators.cloud_detection import CloudDetection, CloudSettings, dim_land_nir, spectral_stack
 from verdance.operators.cloud_shapes import CLOUD_BUFFER_M, FINEST_PIXEL_M, cloud_cores, cloud_fragments, metres_to
@@ -24,7 +23,7 @@ from verdance.operators.lookup import Lookup, lookup_join
 from verdance.operators.shadows import ShadowSettings
 from verdance.operators.staging import materialize
 from verdance.operators.vegetation import EVI_BANDS
-from verdance.sensors import LANDSAT, SENSORS, SENTINEL, Sensor, by_sensor
+from verdance.sensors import LANDSAT, SENSORS, SENTINEL, Sensor
 from verdance.sources.landsat_metadata import read_mtl
 from verdance.sources.sentinel_metadata import angle_nodes, read_tile_xml
 from verdance.sources.tables import empty_table
@@ -32,17 +31,18 @@ from verdance.sources.tables import empty_table
 SHADOW_BUFFER_M = 300
 
 _GEOMETRY = """
-    product_id string, sun_zenith double, sun_azimuth double, view_zenith double, view_azimuth double,
+    product_id string, pixel_m int, sun_zenith double, sun_azimuth double, view_zenith double, view_azimuth double,
     swath struct<centre_y: double, centre_x: double, heading: double, grid_heading: double>"""
 
 
 def scene_geometry(stack: DataFrame, scene_files: DataFrame, sensors: Sequence[Sensor]) -> DataFrame:
-    """Per product, its sun angles and either its ``swath`` (Landsat) or its mean viewing angles (Sentinel-2)."""
+    """Per product: pixel size, sun angles, and its ``swath`` (Landsat) or mean viewing angles (Sentinel-2)."""
     parts = [empty_table(stack.sparkSession, _GEOMETRY)]
     if any(sensor in LANDSAT for sensor in sensors):
         parts.append(angles.landsat_swaths(stack.where(F.col("sensor") != SENTINEL.name), read_mtl(scene_files)))
     if SENTINEL in sensors:
-        parts.append(angles.sentinel_scene_angles(angle_nodes(read_tile_xml(scene_files))))
+        means = angles.sentinel_scene_angles(angle_nodes(read_tile_xml(scene_files)))
+        parts.append(means.withColumn("pixel_m", F.lit(SENTINEL.pixel_m)))
     return reduce(lambda known, more: known.unionByName(more, allowMissingColumns=True), parts)
 
 
@@ -85,7 +85,7 @@ def buffered(classes: DataFrame, cloud_m: float = CLOUD_BUFFER_M, shadow_m: floa
         return canvas.own_tiles(mask=widened)
 
     margin = int(max(cloud_m, shadow_m) // FINEST_PIXEL_M)
-    return map_blocks(_with_pixel_size(classes.select(*TILE_KEY, "mask")), step, f"{TILE_DDL}, mask array<int>", margin)
+    return map_blocks(classes.select(*TILE_KEY, "pixel_m", "mask"), step, f"{TILE_DDL}, mask array<int>", margin)
 
 
 def full_masks(band_tiles: DataFrame, scene_files: DataFrame, sensors: Sequence[Sensor] = SENSORS) -> DataFrame:
@@ -94,9 +94,9 @@ def full_masks(band_tiles: DataFrame, scene_files: DataFrame, sensors: Sequence[
     A mask has a tile wherever one of the bands that it rests on has, and is fill where a pixel is not complete.
     """
     stack = materialize(spectral_stack(band_tiles, scene_files, sensors))
-    classes = buffered(classify(stack, scene_geometry(stack, scene_files, sensors)))
-    frames = lookup_join(stack.select(*TILE_KEY, "sensor", *GEOREFERENCE), working_sizes(band_tiles), ["product_id"])
-    sized = frames.join(classes, list(TILE_KEY), "left").withColumns(
+    grids = Lookup(working_grids(band_tiles), ["product_id"])
+    classes = buffered(grids.join(classify(stack, scene_geometry(stack, scene_files, sensors))))
+    sized = grids.join(stack.select(*TILE_KEY).join(classes, list(TILE_KEY), "left")).withColumns(
         {
             "h": F.least(F.col("height") - F.col("tile_y") * TILE, F.lit(TILE)),
             "w": F.least(F.col("width") - F.col("tile_x") * TILE, F.lit(TILE)),
@@ -129,7 +129,7 @@ def cloud_heights(tiles: DataFrame, suns: DataFrame, settings: ShadowSettings =
     its ``height_m`` and the shift ``dy`` and ``dx`` to its shadow.
     """
     drift_y, drift_x = shadows.shadow_drift(F.col("sun_zenith"), F.col("sun_azimuth"))
-    sunlit = _with_pixel_size(suns.where(_is_sunlit()))
+    sunlit = suns.where(_is_sunlit()).join(tiles.select("product_id", "pixel_m").distinct(), "product_id")
     drifts = Lookup(sunlit.select("product_id", drift_y.alias("drift_y"), drift_x.alias("drift_x")), ["product_id"])
     fragments = materialize(drifts.join(cloud_fragments(tiles)))
     matches = shadows.match_shadows(fragments, shadows.flood_hollows(tiles, ["mask"], settings), settings)
@@ -148,14 +148,9 @@ def _smooth(canvas: Canvas) -> pa.Table:
     return canvas.own_tiles(mask=mask, nir=canvas.layer("nir"), evi=canvas.layer("evi"))
 
 
-def _with_pixel_size(rows: DataFrame) -> DataFrame:
-    named = rows.withColumn("sensor", product_sensor(F.col("product_id")))
-    return named.withColumn("pixel_m", by_sensor(lambda sensor: sensor.pixel_m)).drop("sensor")
-
-
 def _with_drift(fragments: DataFrame, geometry: DataFrame) -> DataFrame:
     """A cloud is pictured away from the satellite and casts its shadow away from the sun; the drift joins the two."""
-    placed = _with_pixel_size(lookup_join(fragments, geometry.where(_is_sunlit()), ["product_id"]))
+    placed = lookup_join(fragments, geometry.where(_is_sunlit()), ["product_id"])
     zenith, azimuth = angles.view_from_swath(*pixel_of(F.col("cloud")))
     seen = placed.withColumns(
         {"view_zenith": F.coalesce("view_zenith", zenith), "view_azimuth": F.coalesce("view_azimuth", azimuth)}

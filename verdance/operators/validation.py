@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdance.functions.file_roles import is_required_metadata, modern_band, written_band
-from verdance.functions.keys import evi_file_name
-from verdance.functions.paths import after_segments, folder_of, last_segment, segment
+from verdance.functions.keys import evi_file_name, product_of_folder
+from verdance.functions.paths import after_segments, folder_of, segment
 from verdance.functions.text import NUMBER, matches, trimmed
 from verdance.operators.folders import listed_folders, objects_under
 from verdance.operators.lookup import lookup_join
@@ -78,7 +78,7 @@ def resolve_urls(lines: DataFrame) -> DataFrame:
         .where(url != "")
         .distinct()
         .withColumn("folder", folder_of(url))
-        .withColumn("product_id", F.regexp_replace(last_segment(folder), r"\.SAFE\z", ""))
+        .withColumn("product_id", product_of_folder(folder))
     )
     lacks_scheme = by_sensor(lambda sensor: sensor.urls_need_scheme and ~url.startswith(sensor.store_scheme))
     reason = (

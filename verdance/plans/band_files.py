@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.functions.keys import evi_file_name, product_sensor
+from verdance.functions.paths import joined
 from verdance.functions.radiometry import is_obscured
 from verdance.operators import granules
 from verdance.operators.bands import TILE_KEY, role_layers
 from verdance.operators.calibration import calibrated_stack
 from verdance.operators.staging import materialize
+from verdance.operators.transfers import LANDING, classify_landed_files
 from verdance.operators.vegetation import EVI_ROLES, with_evi_cells
-from verdance.sensors import LANDSAT, by_sensor
-from verdance.sources import geotiff
+from verdance.sensors import LANDSAT, SENSORS, by_sensor
+from verdance.sources import geotiff, scene_folders
 from verdance.sources.geotiff import PLACE
 from verdance.sources.landsat_metadata import mtl_files
-from verdance.sources.object_store import store_prefix
+from verdance.sources.object_store import list_objects, store_prefix
 from verdance.sources.tables import write_table
 
 
-def decode_band_files(scene_files: DataFrame, output_dir: str) -> DataFrame:
-    """Store all band files as the table ``tiles``, which is returned, and damaged ones in ``quarantine``."""
-    decoded = materialize(geotiff.read_geotiffs(geotiff.band_files(scene_files)))
+def load_landed_scenes(spark: SparkSession, landing_dir: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Decode the scene folders that downloading left into the two tables that processing reads: tiles and metadata."""
+    listing = list_objects(spark, landing_dir, [sensor.name for sensor in SENSORS])
+    key = joined(F.col("bucket_name"), F.col("object_key"))
+    classified = classify_landed_files(listing.withColumns({"object_key": key, "bucket_name": F.lit(LANDING)}))
+    tiles = decode_band_files(scene_folders.read_band_files(classified, landing_dir), output_dir)
+    return tiles, write_table(scene_folders.read_metadata_files(classified, landing_dir), f"{output_dir}/metadata")
+
+
+def decode_band_files(band_files: DataFrame, output_dir: str) -> DataFrame:
+    """Store band files as the table ``tiles``, which is returned, and list damaged ones in ``quarantine``."""
+    decoded = materialize(geotiff.read_geotiffs(band_files))
     damaged = decoded.where(F.col("reason").isNotNull()).select("product_id", "band", "reason")
     write_table(damaged, f"{output_dir}/quarantine")
     return write_table(geotiff.as_band_tiles(decoded), f"{output_dir}/tiles")

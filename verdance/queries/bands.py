@@ -17,8 +17,8 @@ from verdance.sources.tables import read_input, read_inputs, write_table
 
 def decode_band_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-zero pixel of the GeoTIFF band files with its place on the map. Damaged files are set aside."""
-    tiles = band_files.decode_band_files(_files(spark, data_dir), fresh_folder(spark, "decoded-bands"))
-    return geotiff.band_pixels(tiles)
+    files = geotiff.band_files(_files(spark, data_dir))
+    return geotiff.band_pixels(band_files.decode_band_files(files, fresh_folder(spark, "decoded-bands")))
 
 
 def evi_files_from_band_files(spark: SparkSession, data_dir: str) -> DataFrame:

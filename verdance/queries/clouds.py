@@ -96,4 +96,4 @@ def _masks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_nir(spark: SparkSession, data_dir: str, sensors: tuple[Sensor, ...], *further_roles: str) -> DataFrame:
     stack = calibrated_stack(*_scenes(spark, data_dir), role_layers("nir", *further_roles, sensors=sensors))
-    return materialize(stack.select(*TILE_KEY, stored_layer("nir").alias("nir"), *further_roles))
+    return materialize(stack.select(*TILE_KEY, "pixel_m", stored_layer("nir").alias("nir"), *further_roles))

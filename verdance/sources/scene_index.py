@@ -23,7 +23,9 @@ def read_index_csv(spark: SparkSession, sensor: str, path: str, has_listed_at: b
     A provider's own dump lacks the last column, ``listed_at``; its rows then take the time of their file.
     """
     schema = StructType.fromDDL(SCHEMAS[sensor_named(sensor).index_table])
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=True, timestampNTZFormat=_READABLE_TIMES)
+    # With a null marker that never occurs, only a bare empty field is null and a quoted one stays empty text.
+    options = dict(mode="FAILFAST", multiLine=True, nullValue="\0", timestampNTZFormat=_READABLE_TIMES)
+    reader = spark.read.options(**_DIALECT, **options)
     if has_listed_at:
         return reader.schema(schema).csv(path)
     file_time = F.timestamp_add(
