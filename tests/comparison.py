@@ -28,7 +28,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()
     elif not isinstance(expected, pa.Table):
-        expected = pa.Table.from_pylist([dict(zip(actual.column_names, row, strict=True)) for row in expected], actual.schema)
+        expected = pa.Table.from_pylist(
+            [dict(zip(actual.column_names, row, strict=True)) for row in expected], actual.schema
+        )
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

@@ -48,7 +48,9 @@ def test_a_scene_goes_all_the_way_and_is_not_selected_again(spark, root):
     common = f"--data {root}/data --output {root}/out --sensor l8"
 
     def listed(stage: str) -> list[str]:
-        return [url.rpartition("/")[2] for (url,) in rows_of(read_lists(spark, f"{root}/out/lists", stage), "line_text")]
+        return [
+            url.rpartition("/")[2] for (url,) in rows_of(read_lists(spark, f"{root}/out/lists", stage), "line_text")
+        ]
 
     main(f"select {common} {CRITERIA}".split())
     main(f"validate {common} {DAY}".split())
@@ -79,6 +81,7 @@ def test_the_daily_run_resumes_at_the_first_unfinished_stage(spark, root, monkey
     monkeypatch.setattr(daily, "validate_scenes", stop)
     main(command)
     counts = spark.read.parquet(f"{root}/out/counts")
-    assert dict(rows_of(counts.where("sensor = 'l8'"), "stage", "n_scenes")) == dict(selected=2, valid=1, invalid=1, planned=1)
+    of_l8 = dict(rows_of(counts.where("sensor = 'l8'"), "stage", "n_scenes"))
+    assert of_l8 == dict(selected=2, valid=1, invalid=1, planned=1)
     assert rows_of(counts.where("sensor <> 'l8'"), "n_scenes") == [(0,)] * 8
     assert spark.read.parquet(f"{root}/out/copy_plan").count() == 11

@@ -31,7 +31,8 @@ def stored_masks(data_dir) -> dict:
 
 @pytest.fixture(scope="module")
 def stored_nir(data_dir) -> dict:
-    statement = f"WITH {CALIBRATED} SELECT product_id, y, x, stored FROM calibrated WHERE role = 'nir' AND stored IS NOT NULL"
+    statement = f"""WITH {CALIBRATED}
+        SELECT product_id, y, x, stored FROM calibrated WHERE role = 'nir' AND stored IS NOT NULL"""
     return rasters.by_product(rows_of(run_sql(data_dir, statement)))
 
 
@@ -47,7 +48,9 @@ def as_pixels(raster: np.ndarray) -> dict:
 
 
 def stack_of(spark, scenes: dict[str, dict[str, np.ndarray]]):
-    rows = [row for name, bands in scenes.items() for band, values in bands.items() for row in band_rows(name, band, values)]
+    rows = [
+        row for name, bands in scenes.items() for band, values in bands.items() for row in band_rows(name, band, values)
+    ]
     return materialize(stack_tiles(table(spark, "band_tiles", rows), role_layers("mask", "nir")))
 
 
@@ -56,7 +59,9 @@ def expected_clouds(masks: dict) -> list[tuple]:
 
 
 def expected_hollows(surfaces: dict) -> list[tuple]:
-    return [(name, *at, nir[at], level) for name, nir in surfaces.items() for at, level in rasters.dark_pixels(nir).items()]
+    return [
+        (name, *at, nir[at], level) for name, nir in surfaces.items() for at, level in rasters.dark_pixels(nir).items()
+    ]
 
 
 def expected_matches(masks: dict, surfaces: dict, suns: list[tuple]) -> list[tuple]:
@@ -93,7 +98,9 @@ def test_water_finds_its_way_across_any_number_of_blocks(spark, block_tiles):
 
 
 def test_shadows_are_matched_under_any_sun(spark, block_tiles):
-    suns = [("LC_0", 62.0, 141.0), ("LC_1", 35.0, -20.0), ("LC_2", 9.0, 255.0), ("LC_3", 1e-9, 10.0), ("LC_4", 90.0, 0.0)]
+    suns = [
+        ("LC_0", 62.0, 141.0), ("LC_1", 35.0, -20.0), ("LC_2", 9.0, 255.0), ("LC_3", 1e-9, 10.0), ("LC_4", 90.0, 0.0)
+    ]
     scenes = {
         name: {"MASK": np.where(hills(n, (50, 60), 6) > 0.72, 2, 1), "B5": np.round(hills(9 + n, (50, 60), 5) * 3000)}
         for n, (name, *_) in enumerate([*suns, ("LC_night",)])
@@ -134,7 +141,9 @@ def test_shadows_of_the_stored_scenes(spark, data_dir, stored_masks, stored_nir)
 
 
 def test_without_clear_land_every_candidate_is_cloud(spark):
-    overcast = [row for band, values in planted_scene().items() for row in band_rows(L8_PRODUCT, band, values[10:20, 70:80])]
+    overcast = [
+        row for band, values in planted_scene().items() for row in band_rows(L8_PRODUCT, band, values[10:20, 70:80])
+    ]
     stack = spectral_stack(table(spark, "band_tiles", overcast), table(spark, "scene_files", [mtl_row(L8_PRODUCT)]))
     assert rows_of(CloudDetection(stack).pixels(), "probability", "is_cloud") == [(None, True)] * 100
 

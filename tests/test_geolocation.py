@@ -81,7 +81,9 @@ def cloud_cover(product: str, mask: dict, place: tuple, geoms: dict) -> list[tup
 
 def float_shapes(geoms: dict) -> dict:
     parsed = {key: geometry.parse(text) for key, text in geoms.items()}
-    return {key: [[np.array(ring, float) for ring in rings] for rings in shape] for key, shape in parsed.items() if shape}
+    return {
+        key: [[np.array(ring, float) for ring in rings] for rings in shape] for key, shape in parsed.items() if shape
+    }
 
 
 def test_projection_both_ways_to_a_millimetre(spark):
@@ -90,7 +92,9 @@ def test_projection_both_ways_to_a_millimetre(spark):
     lon, epsg = zone * 6 - 183 + draw.uniform(-5, 5, 300), zone + draw.choice([32600, 32700], 300)
     rows = zip(lon.tolist(), lat.tolist(), epsg.tolist(), *(axis.tolist() for axis in earth.to_utm(lon, lat, epsg)))
     points = table(spark, "x double, y double, epsg int, e double, n double", rows)
-    both = projection.with_lon_lat(projection.with_utm(points, F.col("x"), F.col("y")), F.col("e"), F.col("n")).toPandas()
+    both = projection.with_lon_lat(
+        projection.with_utm(points, F.col("x"), F.col("y")), F.col("e"), F.col("n")
+    ).toPandas()
     assert np.hypot(both.easting - both.e, both.northing - both.n).max() < 1e-4
     assert np.hypot(both.lon - both.x, both.lat - both.y).max() * 111_000 < 1e-3
     assert earth.to_utm(23.0, 45.0, 32634) == pytest.approx((657_630.64, 4_984_896.17), abs=0.01)
@@ -111,7 +115,8 @@ def test_warping_skips_and_repeats_no_target_anywhere(spark):
 
 
 def test_warping_the_stored_scenes(spark, data_dir, places):
-    statement = f"WITH {CALIBRATED} SELECT product_id, y, x, evi FROM indexed WHERE class NOT IN (2, 3) AND evi > 0 AND evi <= 1"
+    statement = f"""WITH {CALIBRATED}
+        SELECT product_id, y, x, evi FROM indexed WHERE class NOT IN (2, 3) AND evi > 0 AND evi <= 1"""
     usable = rasters.by_product(rows_of(run_sql(data_dir, statement)))
     expected = [row for product, values in usable.items() for row in warped(product, values, places[product])]
     assert_same_rows(band_queries.reproject_evi(spark, data_dir), expected)
@@ -157,8 +162,27 @@ def test_sun_angles_of_the_stored_scenes(spark, data_dir, places, red_pixels):
         assert np.degrees(np.linalg.norm(given - true, axis=0)).max() < 0.03
 
 
+def test_reflectance_under_the_local_sun(spark, data_dir):
+    statement = f"""WITH {CALIBRATED} SELECT product_id, y, x, reflectance * sin(radians(sun_elevation)) AS overhead
+                    FROM calibrated JOIN mtl_scenes USING (product_id) WHERE band = 'B4' AND reflectance IS NOT NULL"""
+    found = band_queries.toa_reflectance_by_local_sun(spark, data_dir).where("b4 IS NOT NULL").toPandas()
+    expected = run_sql(data_dir, statement).to_pandas()
+    pixels = found.merge(expected).merge(band_queries.landsat_sun_angles(spark, data_dir).toPandas())
+    assert len(found) == len(expected) and len(pixels) > 0.9 * len(expected)
+    assert (pixels.b4 - 1e4 * pixels.overhead / np.cos(np.radians(pixels.sun_zenith))).abs().max() <= 0.5 + 1e-6
+
+
+def test_view_angles_of_the_stored_scenes(spark, data_dir, red_pixels):
+    found = band_queries.landsat_view_angles(spark, data_dir).toPandas()
+    sizes = {product: len(pixels) for product, pixels in red_pixels.items() if product.startswith("L")}
+    assert found.groupby("product_id").size().to_dict() == sizes
+    assert found.view_zenith.between(0, 1).all() and (found.view_azimuth % 180).between(98, 115).all()
+
+
 def test_view_angles_across_a_whole_swath(spark):
-    line = [dict(band_rows(L8_PRODUCT, "B4", [[1]], origin=(407_825.0, 5_000_000.0))[0], tile_x=x) for x in (0, 192, 384)]
+    line = [
+        dict(band_rows(L8_PRODUCT, "B4", [[1]], origin=(407_825.0, 5_000_000.0))[0], tile_x=x) for x in (0, 192, 384)
+    ]
     stack = stack_tiles(table(spark, "band_tiles", line), role_layers("red"))
     found = angles.landsat_view_angles(stack, read_mtl(table(spark, "scene_files", [mtl_row(L8_PRODUCT)])))
     west, middle, east = rows_of(found, "x", "view_zenith", "view_azimuth")
@@ -172,7 +196,8 @@ def tile_xml(*grids: tuple) -> str:
 
     def side(name: str, step: int, lines: list[str]) -> str:
         values = "".join(f"<VALUES>{line}</VALUES>" for line in lines)
-        return f"<{name}><COL_STEP>{step}</COL_STEP><ROW_STEP>{step}</ROW_STEP><Values_List>{values}</Values_List></{name}>"
+        steps = f"<COL_STEP>{step}</COL_STEP><ROW_STEP>{step}</ROW_STEP>"
+        return f"<{name}>{steps}<Values_List>{values}</Values_List></{name}>"
 
     body = "".join(
         f"<{tag} {attributes}>{side('Zenith', step, zenith)}{side('Azimuth', step, azimuth)}</{tag}>"

@@ -31,7 +31,8 @@ def file_row(product_id: str, band: str, data: bytes | None) -> dict:
 def stored_bands(spark, data_dir) -> dict:
     """Tags and pixels of each readable band file of the input tables, by product and modern band name."""
     bands = {}
-    for product_id, name, _, data in rows_of(read_input(spark, data_dir, "scene_files").where("file_name LIKE '%.TIF'")):
+    files = read_input(spark, data_dir, "scene_files").where("file_name LIKE '%.TIF'")
+    for product_id, name, _, data in rows_of(files):
         band = name[len(product_id) + 1 : -4]
         band = L7.legacy_names.get(band, band) if product_id.startswith("LE") else band
         try:
@@ -42,7 +43,8 @@ def stored_bands(spark, data_dir) -> dict:
 
 
 @pytest.mark.parametrize(
-    ("kind", "order", "tile", "deflate", "predictor"), list(product(["u1", "u2"], "<>", [None, 16], [False, True], [1, 2]))
+    ("kind", "order", "tile", "deflate", "predictor"),
+    list(product(["u1", "u2"], "<>", [None, 16], [False, True], [1, 2])),
 )
 def test_every_layout_gives_the_same_pixels(kind, order, tile, deflate, predictor):
     values = np.random.default_rng(1).integers(0, np.iinfo(kind).max, (21, 37), kind, endpoint=True)
@@ -67,7 +69,7 @@ def test_damage_anywhere_is_reported_and_never_crashes():
 
 def test_big_files_have_wide_offsets():
     values = np.arange(6, dtype="f4").reshape(2, 3)
-    block, place = tiff.encode_tile(values, 16, -9999), tiff.Georeference(3, 2, 4326, 10.0, 50.0, 0.5, 0.5)
+    block, place = tiff.TileEncoder(-9999)(values, 16), tiff.Georeference(3, 2, 4326, 10.0, 50.0, 0.5, 0.5)
 
     def header(offset: int) -> bytes:
         tags = {**tiff.image_tags(3, 2, 16, [offset], [len(block)], True), **tiff.geo_tags(place, -9999, {})}
@@ -119,7 +121,9 @@ def test_evi_files_of_the_stored_scenes(spark, data_dir, stored_bands):
             value = of.reflectance_mult * counts + of.reflectance_add
             if sensor == "l7" and np.isnan(of.reflectance_mult):
                 value = np.pi * (of.radiance_mult * counts + of.radiance_add) * of.earth_sun_distance**2 / irradiance
-            stored.append(np.round(1e4 * value / (np.sin(np.radians(of.sun_elevation)) if of.sun_elevation > 0 else np.nan)))
+            stored.append(
+                np.round(1e4 * value / (np.sin(np.radians(of.sun_elevation)) if of.sun_elevation > 0 else np.nan))
+            )
         (blue, red, nir), (tags, mask) = stored, bands["MASK"]
         with np.errstate(divide="ignore"):
             evi = (2.5 * (nir - red) / (nir + 6 * red - 7.5 * blue + 1e4)).astype("f4")
@@ -166,7 +170,8 @@ def test_a_granule_file_holds_the_raster_its_overviews_and_statistics(spark, tmp
     assert path.name == "l818302920180612T000000_EVI_wgs84_masked_tiled.tif"
     (tags, full), *overviews = images(path.read_bytes())
     assert np.array_equal(full, raster)
-    assert tags[322] == tags[323] == [512] and tags[34735][-4:] == [2048, 0, 1, 4326] and bytes(tags[42113]) == b"-9999\0"
+    assert tags[322] == tags[323] == [512] and tags[34735][-4:] == [2048, 0, 1, 4326]
+    assert bytes(tags[42113]) == b"-9999\0"
     assert tags[33922][3:5] == [-178, 86] and tags[33550][:2] == [1 / 4096] * 2
     mean = bytes(tags[42112]).split(b'"STATISTICS_MEAN" sample="0">')[1].split(b"<")[0]
     assert float(mean) == pytest.approx(raster[raster > 0].mean())

@@ -47,7 +47,9 @@ def test_gaps_close_across_blocks_but_not_over_clouds(spark, setting):
     setting(BLOCK_SETTING, 1)
     left, right = [float("nan")] * 256, [float("nan")] * 256
     left[15], left[31], right[:5] = 0.25, 0.75, [-9999.0] * 5
-    filled = granules.fill_gaps(tiles_of(spark, evi_row(L7_PRODUCT, DAY, 0, 0, left), evi_row(L7_PRODUCT, DAY, 0, 1, right)))
+    filled = granules.fill_gaps(
+        tiles_of(spark, evi_row(L7_PRODUCT, DAY, 0, 0, left), evi_row(L7_PRODUCT, DAY, 0, 1, right))
+    )
     assert rows_of(filled, "x", "filled_in", "evi") == [
         (16, 1, 0.5),
         (17, 2, 0.5),
@@ -73,7 +75,8 @@ def test_sensors_with_one_value_get_no_line(spark):
 
 
 def test_centres_on_a_border_count_and_those_in_a_hole_do_not(spark):
-    outer, hole = box_wkt(0.5 * PIXEL, -4.5 * PIXEL, 20.5 * PIXEL, -0.5 * PIXEL), box_wkt(PIXEL, -2.5 * PIXEL, 3 * PIXEL, -PIXEL)
+    outer = box_wkt(0.5 * PIXEL, -4.5 * PIXEL, 20.5 * PIXEL, -0.5 * PIXEL)
+    hole = box_wkt(PIXEL, -2.5 * PIXEL, 3 * PIXEL, -PIXEL)
     outline = f"{outer[:-1]},{hole[8:]}"
     tiles = tiles_of(spark, *(evi_row(L8_PRODUCT, DAY, EQUATOR, GREENWICH + n, v) for n, v in enumerate((0.5, 2.0))))
     boxes = zonal.field_boxes(live_fields(fields(spark, {1: outline, 2: box_wkt(-30, -30, 30, 30)})))
@@ -98,7 +101,9 @@ def test_a_rerun_replaces_only_its_own_months(spark, tmp_path):
 
 
 def test_estimated_quantiles_are_within_their_rank_error(spark, data_dir):
-    values = run_sql(data_dir, f"WITH {EVI_PIXELS} SELECT sensor, unnest([year_month, 'all']) AS month, evi FROM valid_pixels")
+    values = run_sql(
+        data_dir, f"WITH {EVI_PIXELS} SELECT sensor, unnest([year_month, 'all']) AS month, evi FROM valid_pixels"
+    )
     groups = {key: rows.evi.to_numpy() for key, rows in values.to_pandas().groupby(["sensor", "month"])}
     found = rows_of(granule_queries.approx_evi_quantiles(spark, data_dir))
     assert [row[:3] for row in found] == [(*key, len(group)) for key, group in sorted(groups.items())]
@@ -111,8 +116,10 @@ def test_estimated_quantiles_are_within_their_rank_error(spark, data_dir):
 def test_estimated_coverage_is_within_two_percent(spark, data_dir):
     statement = f"""WITH {EVI_PIXELS}
         SELECT m.year_month, count(*) FILTER (p.year_month = m.year_month) AS n_values,
-               count(DISTINCT (y, x)) FILTER (p.year_month = m.year_month) AS in_month, count(DISTINCT (y, x)) AS in_year
+               count(DISTINCT (y, x)) FILTER (p.year_month = m.year_month) AS in_month,
+               count(DISTINCT (y, x)) AS in_year
         FROM (SELECT DISTINCT year_month FROM valid_pixels) m
         JOIN valid_pixels p ON p.year_month[:4] = m.year_month[:4] AND p.year_month <= m.year_month GROUP BY ALL"""
-    found, exact = rows_of(granule_queries.approx_observed_pixels(spark, data_dir)), rows_of(run_sql(data_dir, statement))
+    found = rows_of(granule_queries.approx_observed_pixels(spark, data_dir))
+    exact = rows_of(run_sql(data_dir, statement))
     assert found == [(*row[:2], *(pytest.approx(count, rel=0.02) for count in row[2:])) for row in exact]

@@ -27,8 +27,9 @@ MONTHLY_SQL = f"""{FIELD_PIXELS}, monthly AS (
 def test_cloud_classes_of_held_out_scenes(spark, data_dir, tmp_path):
     tiles, files = read_inputs(spark, data_dir, "band_tiles", "scene_files")
     predicted = cloud_classes.learn_cloud_classes(tiles, files, str(tmp_path))
-    statement = f"""WITH {TESTED_PIXELS} SELECT product_id, y, x, class FROM tested LEFT JOIN classes USING (product_id, y, x)
-                    WHERE string_split(product_id, '_')[if(is_sentinel, 3, 4)][7:8]::INTEGER % 4 = 0"""
+    statement = f"""WITH {TESTED_PIXELS}
+        SELECT product_id, y, x, class FROM tested LEFT JOIN classes USING (product_id, y, x)
+        WHERE string_split(product_id, '_')[if(is_sentinel, 3, 4)][7:8]::INTEGER % 4 = 0"""
     pixels = run_sql(data_dir, statement).to_pandas().merge(predicted.toPandas(), how="outer", indicator=True)
     assert (pixels["_merge"] == "both").all() and pixels.predicted_class.between(1, 5).all()
     labelled = pixels[pixels["class"].between(1, 5)]
@@ -43,7 +44,8 @@ def test_cloud_classes_of_held_out_scenes(spark, data_dir, tmp_path):
 def test_crops_of_held_out_fields(spark, data_dir):
     statement = f"""WITH {MONTHLY_SQL} SELECT DISTINCT field_id, crop FROM monthly JOIN field_shapes USING (field_id)
                     WHERE year(month) = 2021 AND (crop IS NULL OR field_id % 4 = 0)"""
-    reported, predicted = dict(rows_of(run_sql(data_dir, statement))), rows_of(learning.learn_crop_types(spark, data_dir))
+    reported = dict(rows_of(run_sql(data_dir, statement)))
+    predicted = rows_of(learning.learn_crop_types(spark, data_dir))
     assert [field_id for field_id, crop in predicted if crop] == list(reported)
     assert np.mean([crop == reported[field_id] for field_id, crop in predicted if reported[field_id]]) > 0.8
 
@@ -72,7 +74,8 @@ def test_the_forecast_beats_repeating_last_month(spark, data_dir):
     assert_same_rows(found.drop_columns("forecast_evi"), run_sql(data_dir, statement))
     rows = found.to_pandas()
     assert rows.forecast_evi.between(0, 1).all()
-    assert (rows.forecast_evi - rows.actual_evi).abs().mean() < 0.75 * (rows.previous_evi - rows.actual_evi).abs().mean()
+    errors = rows[["forecast_evi", "previous_evi"]].sub(rows.actual_evi, axis=0).abs().mean()
+    assert errors.forecast_evi < 0.75 * errors.previous_evi
 
 
 def test_a_forecast_sees_nothing_of_its_own_month_or_later(spark):

@@ -12,6 +12,7 @@ from tests.comparison import run_sql
 from tests.plain.tiff_files import images
 from verdance.operators.catalogue import published_scenes
 from verdance.plans import processing, publishing
+from verdance.queries import bands as band_queries
 from verdance.queries import clouds as cloud_queries
 from verdance.queries.clouds_sql import TESTED_PIXELS
 
@@ -58,8 +59,11 @@ def test_a_stopped_run_is_finished_without_loss_or_repeats(spark, scenes, tmp_pa
 
     assert run() == outcomes
     assert {path: path.stat().st_mtime_ns for path in files} == files
-    assert rows_of(spark.read.parquet(f"{tmp_path}/catalogue")) == [(f"/srv/maps/evi/202203/{GRANULE}", date(2018, 6, 12))]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "product_id", "reason") == [row[:2] for row in outcomes[2:]]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/catalogue")) == [
+        (f"/srv/maps/evi/202203/{GRANULE}", date(2018, 6, 12))
+    ]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert rows_of(quarantine, "product_id", "reason") == [row[:2] for row in outcomes[2:]]
 
 
 def test_an_unknown_sensor_is_refused(scenes, tmp_path):
@@ -70,12 +74,24 @@ def test_an_unknown_sensor_is_refused(scenes, tmp_path):
 @pytest.mark.parametrize("query", [cloud_queries.process_landsat_scenes, cloud_queries.process_sentinel_scenes])
 def test_detected_masks_agree_with_the_supplied_ones(spark, data_dir, query):
     statement = f"""WITH {TESTED_PIXELS}
-        SELECT product_id, count(*) AS complete, count(class) AS labelled, count(*) FILTER (class IN (2, 3)) AS obscured,
+        SELECT product_id, count(*) AS complete, count(class) AS labelled,
+               count(*) FILTER (class IN (2, 3)) AS obscured,
                count(*) FILTER (class NOT IN (2, 3) AND evi > 0 AND evi <= 1) AS usable,
                avg(evi) FILTER (class NOT IN (2, 3) AND evi > 0 AND evi <= 1) AS mean
         FROM tested JOIN indexed USING (product_id, y, x) GROUP BY ALL"""
     outcomes = query(spark, data_dir).toPandas().merge(run_sql(data_dir, statement).to_pandas(), how="left")
     assert outcomes.product_id.is_unique and outcomes[outcomes.reason == "no_pixels"].complete.isna().all()
+    screening = """
+        SELECT product_id, CASE
+            WHEN count(DISTINCT band) FILTER (len(cells) = h * w AND band NOT IN ('MASK', 'B8', 'B80'))
+                 < CASE sensor WHEN 'l7' THEN 8 WHEN 'l8' THEN 10 ELSE 13 END THEN 'missing_band'
+            WHEN product_id NOT IN (SELECT product_id FROM scene_files WHERE file_text IS NOT NULL
+                 AND (file_name LIKE '%MTL.txt' OR file_text LIKE '%</Tile_Metadata>%')) THEN 'no_metadata' END
+        FROM band_tiles GROUP BY product_id, sensor"""
+    reasons = dict(rows_of(run_sql(data_dir, screening)))
+    assert [None if reason == "no_pixels" else reason for reason in outcomes.reason] == [
+        reasons[name] for name in outcomes.product_id
+    ]
     done = outcomes[outcomes.reason.isna()]
     assert np.array_equal(done.n_pixels, done.complete)
     compared = done[done.labelled > 0]
@@ -84,6 +100,25 @@ def test_detected_masks_agree_with_the_supplied_ones(spark, data_dir, query):
     assert ((compared.mean_evi - compared["mean"]).abs() <= 0.1).mean() >= 0.85
 
 
+def test_band_files_are_processed_like_tiles(spark, data_dir):
+    outcomes = cloud_queries.process_band_files(spark, data_dir).toPandas().set_index("product_id")
+    pixels = band_queries.decode_band_files(spark, data_dir).toPandas()
+    n_bands = pixels[pixels.band != "MASK"].groupby("product_id").band.nunique()
+    is_whole = n_bands == [8 if name.startswith("LE") else 10 for name in n_bands.index]
+    assert (outcomes.reason != "missing_band").to_dict() == is_whole.to_dict()
+    masks = pixels[(pixels.band == "MASK") & pixels.product_id.isin(outcomes.index[outcomes.reason.isna()])]
+    assert outcomes.n_masked[masks.product_id.unique()].sum() == pytest.approx(
+        masks.pixel_value.isin((2, 3)).sum(), rel=0.4
+    )
+
+
+def test_the_agreement_report_finds_clear_land_and_cloud(spark, data_dir):
+    report = cloud_queries.compare_class_masks(spark, data_dir).toPandas()
+    assert report.groupby(["sensor", "supplied_class"]).share.sum().to_numpy() == pytest.approx(1)
+    agreed = report[(report.supplied_class == report.detected_class) & report.supplied_class.isin(("clear", "cloud"))]
+    assert len(agreed) == 6 and agreed.share.min() > 0.85
+
+
 def test_publishing_twice_stores_every_tile_and_row_once(spark, tmp_path):
     day, catalogue_dir = date(2018, 6, 12), f"{tmp_path}/catalogue"
     earlier = [("/srv/maps/evi/201806/s2T34TFR20180612T000000.tif", day), (None, day), (None, None)]

@@ -10,6 +10,7 @@ import pytest
 
 from tests.builders import L7_PRODUCT, L8_PRODUCT, S2_PRODUCT, band_rows, mtl_row, rows_of, table
 from verdance.operators import bands, calibration, vegetation
+from verdance.sensors import L7
 from verdance.sources import landsat_metadata
 
 
@@ -18,16 +19,19 @@ def test_metadata_is_read_as_written(spark):
     text = (
         'GROUP = A\r\n  ORIGIN = "a = b"\r\n\tSUN_AZIMUTH="-12.5" \r\n SUN_AZIMUTH = 3\r\nSUN_ELEVATION = N/A\r\n'
         "SUN_ELEVATION = 40\r\nDATE_ACQUIRED = 2018-06-04\r\nRADIANCE_MULT_BAND_6_VCID_1 = 6.7E-02\r\n"
-        "radiance_add_BAND_6_VCID_1 = 1\r\nQUANTIZE_CAL_MAX_BAND_1 = 255\r\nRADIANCE_MULT_BAND_1 = 4d\r\nK1_CONSTANT_BAND_9"
+        "radiance_add_BAND_6_VCID_1 = 1\r\nQUANTIZE_CAL_MAX_BAND_1 = 255\r\nRADIANCE_MULT_BAND_1 = 4d\r\n"
+        "K1_CONSTANT_BAND_9"
     )
     rows = [dict(mtl_row(L7_PRODUCT), file_text=text)] * 2 + [dict(mtl_row(L8_PRODUCT), file_text=None)]
     metadata = landsat_metadata.read_mtl(table(spark, "scene_files", rows))
-    columns = ("band", "radiance_mult", "radiance_add", "quantize_cal_max", "sun_elevation", "sun_azimuth", "date_acquired")
+    columns = (
+        "band", "radiance_mult", "radiance_add", "quantize_cal_max", "sun_elevation", "sun_azimuth", "date_acquired"
+    )
     assert rows_of(landsat_metadata.calibration_table(metadata), *columns) == [
         ("B1", None, None, 255, None, -12.5, date(2018, 6, 4)),
         ("B6_VCID_1", 0.067, None, None, None, -12.5, date(2018, 6, 4)),
     ]
-    assert rows_of(landsat_metadata.incomplete_files(metadata)) == [(L7_PRODUCT, False, True)]
+    assert rows_of(landsat_metadata.incomplete_files(metadata)) == [(L7_PRODUCT, list(L7.stack_bands), True)]
 
 
 def test_sentinel_bands_of_three_resolutions_meet_at_20_metres(spark):
@@ -49,9 +53,12 @@ def test_reflectance_of_modern_and_legacy_products(spark):
     dark, bare = L8_PRODUCT[:-2] + "T2", L8_PRODUCT[:-2] + "RT"
     tiles = [row for name in (L8_PRODUCT, dark, bare) for row in band_rows(name, "B1", [[10_000, 0, 1000]])]
     gains = dict(REFLECTANCE_MULT_BAND_1=2e-5, REFLECTANCE_ADD_BAND_1=-0.1)
-    legacy = dict(REFLECTANCE_MULT_BAND_1=None, RADIANCE_MULT_BAND_1=0.8, RADIANCE_ADD_BAND_1=-7, EARTH_SUN_DISTANCE=1.01)
+    legacy = dict(
+        REFLECTANCE_MULT_BAND_1=None, RADIANCE_MULT_BAND_1=0.8, RADIANCE_ADD_BAND_1=-7, EARTH_SUN_DISTANCE=1.01
+    )
     files = [mtl_row(L8_PRODUCT, **gains), mtl_row(dark, SUN_ELEVATION=0), mtl_row(L7_PRODUCT, **legacy)]
-    inputs = table(spark, "band_tiles", tiles + band_rows(L7_PRODUCT, "B10", [[100]])), table(spark, "scene_files", files)
+    tiles += band_rows(L7_PRODUCT, "B10", [[100]])
+    inputs = table(spark, "band_tiles", tiles), table(spark, "scene_files", files)
     assert rows_of(calibration.toa_reflectance(*inputs), "product_id", "x", "b1") == [
         (L8_PRODUCT, 0, 2000),
         (L8_PRODUCT, 2, -1600),
@@ -94,7 +101,9 @@ def test_worked_pixels_of_the_index(spark):
     fills = [(32767, 3000, 1000, 1), (500, 0, 1000, 1)]
     layers = zip(("B02", "B04", "B08", "MASK"), zip(*cases, *fills))
     tiles = table(spark, "band_tiles", [row for band, line in layers for row in band_rows(S2_PRODUCT, band, [line])])
-    stack = calibration.calibrated_stack(tiles, table(spark, "scene_files", []), bands.role_layers(*vegetation.EVI_ROLES))
+    stack = calibration.calibrated_stack(
+        tiles, table(spark, "scene_files", []), bands.role_layers(*vegetation.EVI_ROLES)
+    )
     assert rows_of(vegetation.masked_evi(stack), "x", "status", "evi") == [(x, *c[4:]) for x, c in enumerate(cases)]
     [(cells,)] = rows_of(vegetation.with_evi_cells(stack), "cells")
     assert cells == [case[5] for case in cases] + [None] * (256 - len(cases))

@@ -64,7 +64,9 @@ def test_percentiles_are_exact_however_the_values_bunch(spark, fraction, sortabl
     }
     rows = [(name, value) for name, values in groups.items() for value in values.tolist()] + [("none", None)]
     found = exact_percentile(table(spark, "name string, v double", rows), ["name"], "v", fraction, sortable=sortable)
-    assert dict(rows_of(found)) == pytest.approx({name: np.quantile(v, fraction) for name, v in groups.items()}, rel=1e-14)
+    assert dict(rows_of(found)) == pytest.approx(
+        {name: np.quantile(v, fraction) for name, v in groups.items()}, rel=1e-14
+    )
 
 
 @pytest.mark.parametrize(

@@ -67,7 +67,9 @@ def test_boundaries_of_the_rules_and_reruns(spark, layers, tmp_path):
 
     def select(run_day: date) -> list[tuple]:
         published = table(spark, "published_granules", [*catalogue, (None, RUN_DAY)])
-        return rows_of(select_scenes("l8", index, layers, published, str(tmp_path), run_day=run_day, continents="EU", **YEAR))
+        return rows_of(
+            select_scenes("l8", index, layers, published, str(tmp_path), run_day=run_day, continents="EU", **YEAR)
+        )
 
     yesterday = RUN_DAY - timedelta(days=1)
     selected = select(yesterday)
@@ -95,7 +97,9 @@ def test_a_point_on_a_border_asks_for_both_cells(spark, layers, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("sensor", "region"), [("l9", dict(countries=["XA"])), ("l8", {}), ("l8", dict(countries=["XA"], continents=["EU"]))]
+    ("sensor", "region"), [
+        ("l9", dict(countries=["XA"])), ("l8", {}), ("l8", dict(countries=["XA"], continents=["EU"]))
+    ]
 )
 def test_bad_arguments_are_refused(spark, layers, tmp_path, sensor, region):
     index, catalogue = table(spark, "l8_index", []), table(spark, "published_granules", [])
@@ -106,7 +110,9 @@ def test_bad_arguments_are_refused(spark, layers, tmp_path, sensor, region):
 
 def test_an_index_survives_export_and_import(spark, tmp_path):
     texts = [None, "", " padded ", 'a,"b"\\', "two\nlines", "№"]
-    common = dict(sensing_time=datetime(2018, 1, 1, 0, 0, 0, 123_456), total_size=2**33, cloud_cover=0.1, listed_at=NOON)
+    common = dict(
+        sensing_time=datetime(2018, 1, 1, 0, 0, 0, 123_456), total_size=2**33, cloud_cover=0.1, listed_at=NOON
+    )
     index = table(spark, "landsat_index", [dict(common, scene_id="#s", base_url=text) for text in texts])
     write_index_csv(index, f"{tmp_path}/index")
     assert list((tmp_path / "index").glob("*.csv.gz"))
@@ -151,6 +157,7 @@ def test_merges_commute_and_a_stopped_one_changes_nothing(spark, tmp_path, monke
         patch.setattr(storage, "write_text", stop)
         forward.merge(second)
     assert rows_of(forward.read(), "url", "cloud_cover") == [("a", 5), ("b", 70)]
+    assert len(forward.unused_folders()) == 1
     forward.merge(second)
     for batch in (second, first, second):
         backward.merge(batch)
@@ -160,11 +167,15 @@ def test_merges_commute_and_a_stopped_one_changes_nothing(spark, tmp_path, monke
 
 def test_substitutes_across_the_antimeridian_count_once(spark):
     def offer(url: str, day: int, west: float | None, east: float, cloud: float = 20) -> dict:
-        return s2_row(url, f"2018-06-{day:02d}", cloud_cover=cloud, south_lat=1, north_lat=2, west_lon=west, east_lon=east)
+        return s2_row(
+            url, f"2018-06-{day:02d}", cloud_cover=cloud, south_lat=1, north_lat=2, west_lon=west, east_lon=east
+        )
 
     box = dict(min_lat=0, max_lat=1, min_lon=179, max_lon=-179)
     cloudy = [l8_row("crossing", cloud=61, **box), l8_row("upside down", cloud=61, **box | dict(min_lat=5))]
-    offers = [offer("both halves", 15, 179.5, -179.5), offer("west", 9, -179, -170, cloud=10), offer("edge", 20, 170, 179)]
+    offers = [
+        offer("both halves", 15, 179.5, -179.5), offer("west", 9, -179, -170, cloud=10), offer("edge", 20, 170, 179)
+    ]
     offers += [offer("too late", 21, 170, 179), offer("elsewhere", 12, 0, 9), offer("no box", 12, None, 179)]
     entries = scene_entries({"l8": table(spark, "l8_index", cloudy), "sentinel": table(spark, "s2_index", offers)})
     assert rows_of(scene_reports.substitute_cloudy_scenes(entries)) == [

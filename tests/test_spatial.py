@@ -65,7 +65,9 @@ def test_zones_find_exactly_the_shapes_that_share_a_point(spark, bin_degrees):
         with_shapes(fields(spark, shapes)).select("field_id", *SHAPE)
     )
     cut = {key: pieces(text) for key, text in zones.items()}
-    expected = [(key, zone) for key, text in shapes.items() for zone in cut if geometry.pieces_meet(pieces(text), cut[zone])]
+    expected = [
+        (key, zone) for key, text in shapes.items() for zone in cut if geometry.pieces_meet(pieces(text), cut[zone])
+    ]
     assert rows_of(joined.select("field_id", "zone").distinct()) == sorted(expected)
 
 
@@ -99,7 +101,9 @@ def test_boxes_of_all_sizes_pair_exactly_once(spark):
     draw = random.Random(5)
 
     def box(key: int) -> tuple:
-        x, y, size = draw.randrange(-40, 40) / 2048, draw.randrange(-40, 40) / 2048, draw.choice([0, 1, 4, 9, 99, 10**6])
+        x, y, size = draw.randrange(-40, 40) / 2048, draw.randrange(-40, 40) / 2048, draw.choice(
+            [0, 1, 4, 9, 99, 10**6]
+        )
         return key, x, y, x + size / 2048, y + size / 4096
 
     def meet(a: tuple, b: tuple) -> bool:
@@ -138,6 +142,14 @@ def test_blocks_follow_chains_across_the_map(spark, step):
     assert rows_of(found) == sorted((key, min(block), len(block)) for block in blocks for key in block)
 
 
+def test_a_crowd_of_different_fields_on_one_spot_is_not_compared_pair_by_pair(spark):
+    draw = random.Random(9)
+    corners = [(round(draw.uniform(0, 0.001), 6), round(draw.uniform(0, 0.001), 6)) for _ in range(30_000)]
+    geoms = {n: box_wkt(x, y, x + 0.002, y + 0.002) for n, (x, y) in enumerate([*corners, (1, 1)])}
+    blocks = field_topology.field_blocks(live_fields(fields(spark, geoms))).drop("field_id").distinct()
+    assert rows_of(blocks) == [(0, 30_000), (30_000, 1)]
+
+
 def test_area_of_interest_holds_each_written_outline_once(spark, data_dir):
     inside = run_sql(
         data_dir,
@@ -174,7 +186,9 @@ def check_cover(links: list[tuple], cover: list[tuple]) -> None:
 def test_cover_of_random_sets_is_the_greedy_one_without_spare_cells(spark):
     draw = random.Random(8)
     links = [(n, "wrs", f"{cell:03d}") for n in range(300) for cell in draw.sample(range(n // 8, n // 8 + 5), 3)]
-    links += [(n, "mgrs", cell) for cell, members in dict(a=[1, 2, 3, 4], b=[0, 1, 2], c=[3, 4, 5]).items() for n in members]
+    links += [
+        (n, "mgrs", cell) for cell, members in dict(a=[1, 2, 3, 4], b=[0, 1, 2], c=[3, 4, 5]).items() for n in members
+    ]
     cover = rows_of(small_cover(table(spark, "field_id bigint, grid_system string, cell_id string", links)))
     check_cover(links, cover)
     assert [cell for system, cell, _ in cover if system == "mgrs"] == ["b", "c"]

@@ -55,7 +55,9 @@ def test_what_counts_as_a_rated_line(spark):
     reasons = dict.fromkeys(["u,12", "u, .5\r", ",3.", "u,-1e-2", "u,+INF", "u,nan"])
     reasons |= dict.fromkeys(["u,", "u,4d", "u,7%", "u,½", 'u,"1"', "u,."], "not_numeric")
     reasons |= dict.fromkeys(["", "u", '"u,v",1'], "field_count")
-    checked = check_rated_lines(lines_of(spark, "rated", *(("l8", line) for line in reasons), ("l8", None), ("l7", "u,12")))
+    checked = check_rated_lines(
+        lines_of(spark, "rated", *(("l8", line) for line in reasons), ("l8", None), ("l7", "u,12"))
+    )
     assert dict(rows_of(checked, "line_text", "reason")) == reasons
     assert set(rows_of(checked, "sensor", "list_ok")) == {("l7", True), ("l8", False)}
 
@@ -73,12 +75,16 @@ def test_valid_and_invalid_lists_partition_the_folders(spark, tmp_path):
         ("l7", "b/deep/renamed"): (legacy, "no_metadata"),
         ("sentinel", "b/s.SAFE"): ([*scene_names("sentinel", "s")[:-1], "extra/INSPIRE.xml"], "no_metadata"),
     }
-    objects = table(spark, "store_objects", [row for key, (names, _) in scenes.items() for row in stored(key[1], names)])
+    objects = table(
+        spark, "store_objects", [row for key, (names, _) in scenes.items() for row in stored(key[1], names)]
+    )
     spellings = [(sensor, text) for sensor, folder in scenes for text in (f"gs://{folder}", f" {folder}/\r", "", None)]
     write_lists(lines_of(spark, "selected", *spellings), str(tmp_path))
 
     verdicts = validate_scenes(objects, str(tmp_path), run_day=RUN_DAY)
-    assert rows_of(verdicts, "sensor", "folder", "reason") == sorted((*key, reason) for key, (_, reason) in scenes.items())
+    assert rows_of(verdicts, "sensor", "folder", "reason") == sorted(
+        (*key, reason) for key, (_, reason) in scenes.items()
+    )
     assert rows_of(verdicts.where("folder = 'b/swapped'"), "n_band_files", "missing_bands") == [(10, "B1")]
 
     def listed(stage: str) -> list[tuple]:
@@ -92,7 +98,8 @@ def test_valid_and_invalid_lists_partition_the_folders(spark, tmp_path):
 
 
 def test_overwriting_turns_skips_into_copies(spark):
-    listing = stored("b/p", ["a.TIF", "b.TIF", "c.jpg", "c.Jpg", "../d", "x/a.TIF"]) + stored("landing/l8/p", ["a.TIF", "b.TIF.000"])
+    listing = stored("b/p", ["a.TIF", "b.TIF", "c.jpg", "c.Jpg", "../d", "x/a.TIF"])
+    listing += stored("landing/l8/p", ["a.TIF", "b.TIF.000"])
     lines, objects = lines_of(spark, "valid", ("l8", "b/p")), table(spark, "store_objects", listing)
     assert rows_of(plan_transfers(lines, objects), "source_path", "plan_action", "flat_clash") == [
         ("b/p/../d", "reject", False),
@@ -125,8 +132,12 @@ def test_downloads_overwrite_survive_failures_and_repeat_safely(spark, tmp_path)
     paths = ["b/p/a.TIF", "b/p/sub/b.gz", "b/p/skip.ovr", "c/p/a.TIF"]
     make_files(tmp_path / "mirror", paths)
     make_files(tmp_path / "landing", ["l8/p/a.TIF"])
-    objects = table(spark, "store_objects", [(*path.split("/", 1), 1, NOON) for path in [*paths, "b/p/lost", "b/p/../up"]])
-    write_lists(lines_of(spark, "valid", ("l8", "b/p"), ("l8", "c/p"), ("l8", "b/empty"), ("l7", "b/p")), f"{tmp_path}/lists")
+    objects = table(
+        spark, "store_objects", [(*path.split("/", 1), 1, NOON) for path in [*paths, "b/p/lost", "b/p/../up"]]
+    )
+    write_lists(
+        lines_of(spark, "valid", ("l8", "b/p"), ("l8", "c/p"), ("l8", "b/empty"), ("l7", "b/p")), f"{tmp_path}/lists"
+    )
     folders = [f"{tmp_path}/{name}" for name in ("lists", "landing", "report")]
     for _ in range(2):
         statuses = download_scenes(objects, *folders, "l8", RUN_DAY, f"{tmp_path}/mirror")
@@ -140,7 +151,20 @@ def test_downloads_overwrite_survive_failures_and_repeat_safely(spark, tmp_path)
         ("c/p/a.TIF", "copied", digests["c/p/a.TIF"]),
     ]
     assert spark.read.parquet(f"{tmp_path}/report/objects").count() == 5
-    assert rows_of(spark.read.parquet(f"{tmp_path}/report/scenes"), "sensor", "n_expected", "n_landed") == [("l8", 2, 1)]
+    scenes = spark.read.parquet(f"{tmp_path}/report/scenes")
+    assert rows_of(scenes, "sensor", "n_expected", "n_landed") == [("l8", 2, 1)]
+
+
+def test_a_flat_resumed_download_keeps_what_has_landed(spark, tmp_path):
+    paths = ["b/p/a.TIF", "b/p/sub/b.TIF"]
+    make_files(tmp_path / "mirror", paths)
+    make_files(tmp_path / "landing", ["l7/a.TIF"])
+    write_lists(lines_of(spark, "valid", ("l7", "gs://b/p")), f"{tmp_path}/lists")
+    objects = table(spark, "store_objects", [(*path.split("/", 1), 1, NOON) for path in paths])
+    folders = [f"{tmp_path}/{name}" for name in ("lists", "landing", "report")]
+    statuses = download_scenes(objects, *folders, mirror_dir=f"{tmp_path}/mirror", overwrite=False, flatten=True)
+    assert rows_of(statuses, "destination", "status") == [("l7/a.TIF", "skipped"), ("l7/b.TIF", "copied")]
+    assert files_in(tmp_path / "landing") == {"l7/a.TIF": "l7/a.TIF", "l7/b.TIF": "b/p/sub/b.TIF"}
 
 
 def test_a_stopped_write_leaves_the_old_file_and_no_other(tmp_path):
@@ -158,7 +182,9 @@ def test_a_second_archive_sync_copies_nothing(spark, tmp_path):
     make_files(tmp_path / "store", [f"{bucket}/{key}" for bucket, key, *_ in landing + archive])
 
     first = archive_scenes(table(spark, "store_objects", landing + archive), f"{tmp_path}/store", f"{tmp_path}/first")
-    assert dict(rows_of(first, "sync_action", "status")) == dict(new="copied", resized="copied", newer="copied", skip="skipped")
+    assert dict(rows_of(first, "sync_action", "status")) == dict(
+        new="copied", resized="copied", newer="copied", skip="skipped"
+    )
     origins = {Path(path).name: text.split("/")[0] for path, text in files_in(tmp_path / "store" / "archive").items()}
     assert origins == dict(new="landing", resized="landing", newer="landing", same="archive", only_here="archive")
 

@@ -7,7 +7,19 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import L8_PRODUCT, NOON, RUN_DAY, band_rows, evi_row, fields, mtl_row, rows_of, scene_names, stored, table
+from tests.builders import (
+    L8_PRODUCT,
+    NOON,
+    RUN_DAY,
+    band_rows,
+    evi_row,
+    fields,
+    mtl_row,
+    rows_of,
+    scene_names,
+    stored,
+    table,
+)
 from tests.plain.geometry import box_wkt
 from verdance.operators.scenes import scene_entries
 from verdance.operators.selection import SceneFilter
@@ -59,21 +71,28 @@ def test_a_scene_is_ready_with_its_last_need_and_late_files_revise_the_time(spar
     *bands, metadata = scene_names("l8", "p")
     late, earlier = NOON + timedelta(days=400), NOON + timedelta(seconds=5.9)
     assert deliver(job, "store_objects", stored("b/p", bands) + stored("b/p_bak", [metadata])) == []
-    assert deliver(job, "store_objects", stored("b/p", [metadata], modified=late)) == [("l8", "b/p", NOON, late, 400 * 86_400)]
-    assert deliver(job, "store_objects", stored("b/p", ["old_MTL.txt"], modified=earlier)) == [("l8", "b/p", NOON, earlier, 5)]
+    completing = stored("b/p", [metadata], modified=late)
+    assert deliver(job, "store_objects", completing) == [("l8", "b/p", NOON, late, 400 * 86_400)]
+    overlooked = stored("b/p", ["old_MTL.txt"], modified=earlier)
+    assert deliver(job, "store_objects", overlooked) == [("l8", "b/p", NOON, earlier, 5)]
 
 
 def test_objects_and_scenes_count_once_across_batches(spark, tmp_path, deliver):
     job, first = TransferVolume(spark, f"{tmp_path}/job"), stored("landing/l8", ["p/a", "p/b.000", "log"])
     assert deliver(job, "store_objects", first + stored("source/l8/p", ["a"])) == [("landing", NOON, 3, 30, 1, 1)]
     one = datetime(2022, 3, 1, 13)
-    more = stored("landing/l8", ["p/c", "q/a"], modified=one - timedelta(microseconds=1)) + stored("landing/l8/p", ["d"], 1, one)
+    more = stored("landing/l8", ["p/c", "q/a"], modified=one - timedelta(microseconds=1))
+    more += stored("landing/l8/p", ["d"], size=1, modified=one)
     assert deliver(job, "store_objects", first + more) == [("landing", NOON, 5, 50, 2, 1), ("landing", one, 1, 1, 1, 0)]
 
 
 def test_a_tile_is_computed_once_when_its_last_part_arrives(spark, tmp_path, deliver):
     job = TileEvi(f"{tmp_path}/job", table(spark, "scene_files", [mtl_row(L8_PRODUCT)]))
-    bands = [row for band, count in dict(B2=500, B4=1000, B5=4000).items() for row in band_rows(L8_PRODUCT, band, [[count] * 18])]
+    bands = [
+        row
+        for band, count in dict(B2=500, B4=1000, B5=4000).items()
+        for row in band_rows(L8_PRODUCT, band, [[count] * 18])
+    ]
     late = NOON + timedelta(days=9)
     mask, other_mask = band_rows(L8_PRODUCT, "MASK", [[2, 3] + [1] * 16], arrived=late)
     assert deliver(job, "band_tiles", bands * 2) == []

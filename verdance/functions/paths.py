@@ -11,7 +11,7 @@ from verdance.functions.text import non_empty, trimmed
 def folder_of(url: Column) -> Column:
     """``bucket/.../product`` for any of the providers' URL styles; null if the text names nothing."""
     path = F.regexp_replace(trimmed(url), r"\A(?:gs://|s3://|https://[^/]*/)", "")
-    return non_empty(F.rtrim(F.regexp_replace(path, r"/index\.html\z", ""), F.lit("/")))
+    return non_empty(F.regexp_replace(path, r"/++(?:index\.html)?\z", ""))
 
 
 def joined(*parts: Column) -> Column:

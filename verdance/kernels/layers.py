@@ -1,0 +1,36 @@
+"""Order statistics through short stacks of tiles that lie on top of each other."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from verdance.grids import TILE_CELLS
+
+
+def composite_pixels(stacks: pa.Array) -> pa.Array:
+    """For each stack of ``(capture_date, cells)`` in order of date, one summary of valid values per pixel.
+
+    A summary has ``n_values``, ``max_evi``, ``median_evi`` and ``max_day``. Stacks of equal depth are done together.
+    """
+    days, cells = stacks.flatten().flatten()
+    values = cells.flatten().to_numpy(zero_copy_only=False).reshape(-1, TILE_CELLS)
+    values = np.where((values > 0) & (values <= 1), values, 0)
+    depths = pc.list_value_length(stacks).to_numpy()
+    bottoms = np.cumsum(depths) - depths
+    shape = (len(stacks), TILE_CELLS)
+    count, peak_layer = np.zeros(shape, np.int64), np.zeros(shape, np.int64)
+    peak, median = np.zeros(shape, np.float32), np.zeros(shape)
+    for depth in np.unique(depths):
+        chosen = depths == depth
+        cube = values[bottoms[chosen, None] + np.arange(depth)]
+        descending = np.sort(cube, axis=1)[:, ::-1]
+        count[chosen] = n = np.count_nonzero(cube, axis=1)
+        peak[chosen], peak_layer[chosen] = descending[:, 0], bottoms[chosen, None] + cube.argmax(axis=1)
+        middle = np.take_along_axis(descending, np.stack([(n - 1) // 2, n // 2], axis=1), axis=1)
+        median[chosen] = middle.mean(axis=1, dtype=float)
+    fields = dict(n_values=count.ravel(), max_evi=peak.ravel(), median_evi=median.ravel())
+    fields["max_day"] = days.take(peak_layer.ravel())
+    pixels = pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(count.ravel() == 0))
+    return pa.ListArray.from_arrays(np.arange(0, len(pixels) + 1, TILE_CELLS, dtype=np.int32), pixels)

@@ -57,11 +57,29 @@ def read_band(data: bytes | None) -> tuple[Georeference, np.ndarray]:
         raise DamagedFile("corrupt") from error
 
 
-def encode_tile(values: np.ndarray, side: int, no_data: float) -> bytes:
-    """A compressed Float32 tile with ``values`` in its upper left, and ``no_data`` for NaN and as padding."""
-    tile = np.full((side, side), no_data, "<f4")
-    np.copyto(tile[: values.shape[0], : values.shape[1]], values, where=~np.isnan(values))
-    return zlib.compress(tile, 1)
+class TileEncoder:
+    """Compresses square Float32 tiles. The padding below the raster's last line is compressed once and reused."""
+
+    def __init__(self, no_data: float):
+        self.no_data = no_data
+        self._paddings: dict[int, tuple[memoryview, bytes]] = {}
+        self._blank = np.empty(0, "<f4")
+
+    def __call__(self, values: np.ndarray, side: int) -> bytes:
+        """A tile with ``values`` in its upper left, and the no-data value for NaN and everywhere else."""
+        lines = np.full((len(values), side), self.no_data, "<f4")
+        np.copyto(lines[:, : values.shape[1]], values, where=~np.isnan(values))
+        padding, compressed_padding = self._padding(side * side - lines.size)
+        stream = zlib.compressobj(1)
+        checksum = struct.pack(">I", zlib.adler32(padding, zlib.adler32(lines)))
+        return stream.compress(lines) + stream.flush(zlib.Z_SYNC_FLUSH) + compressed_padding + checksum
+
+    def _padding(self, count: int) -> tuple[memoryview, bytes]:
+        if count not in self._paddings:
+            if count > len(self._blank):
+                self._blank = np.full(2 * count, self.no_data, "<f4")
+            self._paddings[count] = self._blank[:count].data, zlib.compress(self._blank[:count], wbits=-zlib.MAX_WBITS)
+        return self._paddings[count]
 
 
 def image_tags(width: int, height: int, side: int, offsets: Sequence[int], sizes: Sequence[int], is_big: bool) -> Tags:

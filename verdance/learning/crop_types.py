@@ -22,7 +22,8 @@ def crop_examples(profiles: DataFrame) -> DataFrame:
     shifted = F.concat(F.slice("profile", half + 1, half), F.slice("profile", 1, half))
     seasons = profiles.withColumn("season", F.when(F.col("is_southern"), shifted).otherwise(F.col("profile")))
     steps = F.zip_with(F.slice("season", 2, MONTHS - 1), F.slice("season", 1, MONTHS - 1), lambda new, old: new - old)
-    return seasons.withColumn("inputs", F.concat("season", steps, F.array(F.array_min("season"), F.array_max("season"))))
+    extremes = F.array(F.array_min("season"), F.array_max("season"))
+    return seasons.withColumn("inputs", F.concat("season", steps, extremes))
 
 
 def learn_crop_types(profiles: DataFrame, output_dir: str) -> DataFrame:

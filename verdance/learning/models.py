@@ -33,7 +33,7 @@ def accuracy_by_class(rows: DataFrame, actual: Column, predicted: Column) -> Dat
         .agg(F.count("*").alias("n"))
     )
     name, is_total = F.col("class"), F.col("class").isNull()
-    classes = F.array_append(F.array_distinct(F.array_compact(F.array("actual", "predicted"))), F.lit(None).cast("string"))
+    classes = F.array_distinct(F.array("actual", "predicted", F.lit(None)))
 
     def total(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))

@@ -31,4 +31,5 @@ def year_profiles(monthly: DataFrame, year: int) -> DataFrame:
 
 def with_hemisphere(rows: DataFrame, fields: Boxes) -> DataFrame:
     """Add whether each row's field ``is_southern``, where the seasons come half a year later."""
-    return rows.join(fields.rows.select("field_id", (F.col("ymin") + F.col("ymax") < 0).alias("is_southern")), "field_id")
+    is_southern = (F.col("ymin") + F.col("ymax") < 0).alias("is_southern")
+    return rows.join(fields.rows.select("field_id", is_southern), "field_id")

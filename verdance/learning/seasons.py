@@ -18,8 +18,8 @@ def cluster_seasons(profiles: DataFrame, output_dir: str, n_clusters: int = 8, m
     The mean profiles are stored in ``output_dir`` as ``clusters``.
     """
     observed = profiles.where(F.col("n_months") >= min_months).withColumnRenamed("profile", "inputs")
-    fields, facts = materialize_and_measure(observed, n_fields=F.count("*"))
-    if facts["n_fields"]:
+    fields, facts = materialize_and_measure(observed, any_differ=F.min("inputs") != F.max("inputs"))
+    if facts["any_differ"]:
         model = KMeans(k=n_clusters, maxIter=40, predictionCol="cluster_id", seed=SEED).fit(with_features(fields))
         assigned = materialize(model.transform(with_features(fields)).drop("features"))
     else:
@@ -29,5 +29,5 @@ def cluster_seasons(profiles: DataFrame, output_dir: str, n_clusters: int = 8, m
     # There are at most n_clusters of these rows.
     clusters = F.broadcast(write_table(clusters, f"{output_dir}/clusters"))
     squares = F.zip_with("inputs", "mean_profile", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(clusters, "cluster_id").select("field_id", "n_months", "cluster_id", distance.alias("distance"))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+    return assigned.join(clusters, "cluster_id").select("field_id", "n_months", "cluster_id", distance)

@@ -29,15 +29,24 @@ def imaged_pixels(stack: DataFrame) -> DataFrame:
 
 
 def landsat_sun_angles(stack: DataFrame, metadata: DataFrame) -> DataFrame:
-    """``sun_zenith`` and ``sun_azimuth`` from each pixel's place and its scene's time, where the MTL gives one."""
-    times = computed_once(metadata, day=acquired_day(), seconds=centre_time_seconds())
+    """``sun_zenith`` and ``sun_azimuth`` at each imaged pixel of the scenes whose MTL gives their time."""
+    pixels = with_sun_angles(imaged_pixels(with_sun_position(stack, metadata)))
+    return pixels.select("product_id", "y", "x", "sun_zenith", "sun_azimuth")
+
+
+def with_sun_position(stack: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The tiles of the scenes with a readable time, with the ``sun_lon`` and ``sun_lat`` under the sun just then."""
+    times = computed_once(metadata, day=acquired_day(), seconds=centre_time_seconds()).dropna(subset=["day", "seconds"])
     sun_lon, sun_lat = subsolar_point(F.col("day"), F.col("seconds"))
-    suns = times.dropna(subset=["day", "seconds"]).select("product_id", sun_lon.alias("sun_lon"), sun_lat.alias("sun_lat"))
-    pixels = imaged_pixels(lookup_join(stack, suns, ["product_id"]))
+    suns = times.select("product_id", sun_lon.alias("sun_lon"), sun_lat.alias("sun_lat"))
+    return lookup_join(stack, suns, ["product_id"])
+
+
+def with_sun_angles(pixels: DataFrame) -> DataFrame:
+    """Add ``sun_zenith`` and ``sun_azimuth`` to pixels that know the sun's position."""
     zenith, azimuth = sun_direction(*map(F.col, ("lon", "lat", "sun_lon", "sun_lat")))
-    return with_pixel_lon_lat(pixels, F.col("y") + 0.5, F.col("x") + 0.5).select(
-        "product_id", "y", "x", zenith.alias("sun_zenith"), azimuth.alias("sun_azimuth")
-    )
+    located = with_pixel_lon_lat(pixels, F.col("y") + 0.5, F.col("x") + 0.5)
+    return computed_once(located, sun_zenith=zenith, sun_azimuth=azimuth)
 
 
 def landsat_scene_sun(metadata: DataFrame) -> DataFrame:
@@ -81,7 +90,8 @@ def view_from_swath(y: Column, x: Column) -> tuple[Column, Column]:
 
 def landsat_view_angles(stack: DataFrame, metadata: DataFrame) -> DataFrame:
     """``view_zenith`` and ``view_azimuth`` at each imaged Landsat pixel. The stack is read twice."""
-    pixels = imaged_pixels(lookup_join(stack, landsat_swaths(stack, metadata), ["product_id"]))
+    swaths = landsat_swaths(stack, metadata).select("product_id", "swath")
+    pixels = imaged_pixels(lookup_join(stack, swaths, ["product_id"]))
     zenith, azimuth = view_from_swath(F.col("y"), F.col("x"))
     return pixels.select("product_id", "y", "x", zenith.alias("view_zenith"), azimuth.alias("view_azimuth"))
 

@@ -7,7 +7,7 @@ Pixels exist as rows only inside a stage.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from verdance.functions.radiometry import count_of
 from verdance.functions.text import translated
 from verdance.grids import MASK_BAND, TILE, TILE_CELLS
 from verdance.operators.staging import computed_once
-from verdance.sensors import L7, L8, LANDSAT, SENSORS, SENTINEL, Sensor, by_sensor
+from verdance.sensors import L8, LANDSAT, SENSORS, SENTINEL, Sensor, by_sensor
 
 Layers = Mapping[str, Mapping[str, str]]
 """For each layer of a stack, the band that each sensor supplies to it."""
@@ -32,7 +32,8 @@ LANDSAT_REFLECTIVE: Layers = {
     if band not in L8.thermal_bands
 }
 LANDSAT_THERMAL: Layers = {
-    f"thermal_{n}": {L7.name: old, L8.name: new} for n, (old, new) in enumerate(zip(L7.thermal_bands, L8.thermal_bands), 1)
+    name: {sensor.name: sensor.thermal_bands[number] for sensor in LANDSAT}
+    for number, name in enumerate(("thermal_1", "thermal_2"))
 }
 SENTINEL_BANDS: Layers = {band.lower(): {SENTINEL.name: band} for band in SENTINEL.stack_bands}
 
@@ -87,28 +88,42 @@ def stack_tiles(band_tiles: DataFrame, layers: Layers) -> DataFrame:
     return stacked.select(*TILE_KEY, "sensor", *GEOREFERENCE, "fill_count", *arrays)
 
 
-def stack_pixels(stack: DataFrame, layers: Sequence[str] | Layers) -> DataFrame:
-    """One row per pixel of each tile, at ``y`` and ``x``, with each layer's count in place of its array."""
+def stack_spots(stack: DataFrame) -> DataFrame:
+    """One row per pixel of each tile, with its ``y``, its ``x`` and its index ``spot`` in the tile's arrays."""
     spot = F.col("spot")
-    counts = {name: count_of(F.get(name, spot), F.col("fill_count")) for name in layers}
     spots = stack.withColumn("spot", F.explode(indexes(TILE_CELLS)))
-    return spots.withColumns({"y": pixel_y(spot), "x": pixel_x(spot), **counts})
+    return spots.withColumns({"y": pixel_y(spot), "x": pixel_x(spot)})
+
+
+def with_counts(spots: DataFrame, layers: Iterable[str]) -> DataFrame:
+    """Put each layer's count at the row's ``spot`` in place of its array."""
+    return spots.withColumns({name: count_of(F.get(name, F.col("spot")), F.col("fill_count")) for name in layers})
+
+
+def stack_pixels(stack: DataFrame, layers: Iterable[str]) -> DataFrame:
+    """One row per pixel of each tile, with the layers' counts."""
+    return with_counts(stack_spots(stack), layers)
 
 
 def stacked_counts(band_tiles: DataFrame, layers: Layers) -> DataFrame:
     """The counts of all layers at each pixel that has any."""
-    pixels = stack_pixels(stack_tiles(band_tiles, layers), layers)
-    return pixels.select("product_id", "y", "x", *layers).where(F.coalesce(*layers).isNotNull())
+    spots = stack_spots(stack_tiles(band_tiles, layers))
+    # As a step of its own, the unpacking keeps the code generated for a wide stack small enough to be compiled.
+    elements = computed_once(spots, **{name: F.get(name, F.col("spot")) for name in layers})
+    counts = (count_of(F.col(name), F.col("fill_count")).alias(name) for name in layers)
+    return elements.select("product_id", "y", "x", *counts).where(F.coalesce(*layers).isNotNull())
 
 
 def audit_tiles(band_tiles: DataFrame) -> DataFrame:
     """For each product and stack band, even an absent one: its rows, its sound, broken and lost tiles, and its fill."""
-    counts = F.array_remove(F.array_remove("cells", 0), by_sensor(lambda sensor: sensor.fill_count))
-    measured = computed_once(band_tiles, counts=F.when(is_sound(), F.array_compact(counts))).select(
+    remaining = F.array_remove(F.array_remove("cells", 0), by_sensor(lambda sensor: sensor.fill_count))
+    # Looking for a value that was removed gives null exactly if the array has nulls, which few tiles have.
+    counts = F.when(F.array_contains("counts", 0).isNull(), F.array_compact("counts")).otherwise(F.col("counts"))
+    measured = computed_once(band_tiles, counts=F.when(is_sound(), remaining)).select(
         *TILE_KEY,
         "sensor",
         modern_band(F.col("band")).alias("band"),
-        (F.array_size("cells") - F.array_size("counts")).alias("n_fill"),
+        (F.array_size("cells") - F.array_size(counts)).alias("n_fill"),
         F.array_min("counts").alias("min_count"),
         F.array_max("counts").alias("max_count"),
     )
@@ -206,9 +221,9 @@ def _assembled(layer: Column) -> Column:
 
     def side_by_side(left: Column, right: Column) -> Column:
         def line(n: Column) -> Column:
-            return F.concat(F.slice(left, n * _HALF + 1, _HALF), F.slice(right, n * _HALF + 1, _HALF))
+            return F.array(F.slice(left, n * _HALF + 1, _HALF), F.slice(right, n * _HALF + 1, _HALF))
 
-        return F.flatten(F.transform(indexes(_HALF), line))
+        return F.flatten(F.flatten(F.transform(indexes(_HALF), line)))
 
     blank = F.array_repeat(F.lit(None).cast("int"), _HALF * _HALF)
     left, right = (F.transform(F.lit(numbers), lambda n: F.coalesce(piece(n), blank)) for numbers in ([0, 2], [1, 3]))

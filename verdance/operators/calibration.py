@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 
 from verdance.functions import radiometry
 from verdance.functions.text import translated
-from verdance.operators.bands import LANDSAT_REFLECTIVE, LANDSAT_THERMAL, Layers, role_layers, stack_pixels, stack_tiles
-from verdance.operators.lookup import Lookup
+from verdance.operators.angles import landsat_scene_sun, with_sun_angles, with_sun_position
+from verdance.operators.bands import (
+    LANDSAT_REFLECTIVE,
+    LANDSAT_THERMAL,
+    Layers,
+    role_layers,
+    stack_pixels,
+    stack_spots,
+    stack_tiles,
+    with_counts,
+)
+from verdance.operators.lookup import Lookup, lookup_join
 from verdance.operators.staging import computed_once
 from verdance.sensors import L7, LANDSAT, SENTINEL, by_sensor
 from verdance.sources.landsat_metadata import band_number, mtl_number, read_mtl
@@ -106,10 +116,20 @@ def stored_layer(layer: str) -> Column:
 def toa_reflectance(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
     """The stored top-of-atmosphere reflectance of every Landsat band, at each pixel that has any."""
     layers = LANDSAT_REFLECTIVE
-    pixels = stack_pixels(calibrated_stack(band_tiles, scene_files, layers), layers)
-    values = {name: radiometry.stored(radiometry.reflectance(F.col(name), gains_of(name))) for name in layers}
-    converted = computed_once(pixels, **values).select("product_id", "y", "x", *layers)
-    return converted.where(F.coalesce(*layers).isNotNull())
+    return _stored_reflectances(stack_pixels(calibrated_stack(band_tiles, scene_files, layers), layers))
+
+
+def toa_reflectance_by_local_sun(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
+    """Like :func:`toa_reflectance`, but under the sun as it stands over each pixel and not over the scene's centre.
+
+    Across a whole scene the two differ by about a degree, which changes reflectance by a few percent in winter.
+    """
+    metadata = read_mtl(scene_files)
+    stack = with_sun_position(calibrated_stack(band_tiles, scene_files, LANDSAT_REFLECTIVE), metadata)
+    centres = landsat_scene_sun(metadata).select("product_id", F.cos(F.radians("sun_zenith")).alias("centre_light"))
+    pixels = with_sun_angles(stack_spots(lookup_join(stack, centres, ["product_id"]))).where(F.col("sun_zenith") < 90)
+    corrected = computed_once(pixels, correction=F.col("centre_light") / F.cos(F.radians("sun_zenith")))
+    return _stored_reflectances(with_counts(corrected, LANDSAT_REFLECTIVE), F.col("correction"))
 
 
 def uncalibrated_products(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
@@ -151,6 +171,14 @@ def saturated_pixels(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame
     return pixels.select("product_id", "y", "x", *flags).where(F.greatest(*flags))
 
 
+def _stored_reflectances(pixels: DataFrame, correction: Column | float = 1.0) -> DataFrame:
+    names = list(LANDSAT_REFLECTIVE)
+    values = {name: radiometry.reflectance(F.col(name), gains_of(name)) * correction for name in names}
+    stored = (radiometry.stored(F.col(name)).alias(name) for name in names)
+    present = computed_once(pixels, **values).where(F.coalesce(*names).isNotNull())
+    return present.select("product_id", "y", "x", *stored)
+
+
 def _gains(**values: Column) -> Column:
     names = ("gain", "offset", "divisor", "k1", "k2", "max_count")
     return F.struct(*(F.lit(values.get(name)).cast("double").alias(name) for name in names))

@@ -7,7 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdance.functions import radiometry
@@ -17,7 +17,7 @@ from verdance.kernels.canvas import Canvas
 from verdance.operators import angles, shadows
 from verdance.operators.bands import GEOREFERENCE, TILE_KEY, working_grids
 from verdance.operators.blocks import TILE_DDL, map_blocks, pack_tiles, pixel_of
-from verdance.operators.cloud_detection import CloudDetection, CloudSettings, dim_land_nir, spectral_stack
+from verdance.operators.cloud_detection import CloudDetection, CloudSettings, spectral_stack
 from verdance.operators.cloud_shapes import CLOUD_BUFFER_M, FINEST_PIXEL_M, cloud_cores, cloud_fragments, metres_to
 from verdance.operators.lookup import Lookup, lookup_join
 from verdance.operators.shadows import ShadowSettings
@@ -56,8 +56,8 @@ def classify(
 
     Clouds are detected and smoothed, told apart, and slid away from the sun until they fit a dark hollow.
     """
-    pixels = CloudDetection(stack, cloud_settings).pixels()
-    stored = pixels.withColumns({name: radiometry.stored(F.col(name)) for name in EVI_BANDS})
+    detection = CloudDetection(stack, cloud_settings, with_rim=True)
+    stored = detection.pixels().withColumns({name: radiometry.stored(F.col(name)) for name in EVI_BANDS})
     layers = {
         "surface": F.when(F.col("is_snow"), SNOW).when(F.col("is_water"), WATER).otherwise(CLEAR),
         "cloud": F.col("is_cloud").cast("int"),
@@ -67,7 +67,7 @@ def classify(
     schema = f"{TILE_DDL}, mask array<int>, nir array<int>, evi array<float>"
     smoothed = materialize(map_blocks(pack_tiles(stored.withColumns(layers), list(layers)), _smooth, schema, margin=1))
 
-    rimmed = lookup_join(smoothed, dim_land_nir(stack, cloud_settings), ["product_id"], "left")
+    rimmed = lookup_join(smoothed, detection.thresholds.select("product_id", "rim"), ["product_id"], "left")
     ground = materialize(shadows.flood_hollows(rimmed, ["mask", "evi"], shadow_settings))
     fragments = materialize(_with_drift(cloud_fragments(smoothed), geometry))
     matches = shadows.match_shadows(fragments, ground, shadow_settings)
@@ -118,10 +118,29 @@ def mask_pixels(masks: DataFrame) -> DataFrame:
         (F.col("tile_y") * TILE + quotient(position, w)).alias("y"),
         (F.col("tile_x") * TILE + position % w).alias("x"),
         "pixel_class",
-        F.get(F.lit(list(CLASS_NAMES)), F.col("pixel_class")).alias("class_name"),
+        _class_name(F.col("pixel_class")).alias("class_name"),
     )
 
 
+def mask_agreement(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
+    """Count the complete pixels by sensor, ``supplied_class`` and unbuffered ``detected_class``.
+
+    ``share`` is their part of the supplied class. A drop in it shows that the thresholds or the masks have drifted.
+    """
+    stack = materialize(spectral_stack(band_tiles, scene_files, SENSORS, "mask"))
+    detected = classify(stack, scene_geometry(stack, scene_files, SENSORS)).withColumnRenamed("mask", "detected")
+    both = detected.join(stack.select(*TILE_KEY, "sensor", F.col("mask").alias("supplied")), list(TILE_KEY))
+    pixels = both.select("sensor", F.inline(F.arrays_zip("supplied", "detected")))
+    names = (_class_name(F.col(side)).alias(f"{side}_class") for side in ("supplied", "detected"))
+    counts = (
+        pixels.where(F.col("supplied").between(CLEAR, WATER) & F.col("detected").isNotNull())
+        .groupBy("sensor", *names)
+        .agg(F.count("*").alias("n_pixels"))
+    )
+    of_class = F.sum("n_pixels").over(Window.partitionBy("sensor", "supplied_class"))
+    return counts.withColumn("share", F.col("n_pixels") / of_class)
+
+
 def cloud_heights(tiles: DataFrame, suns: DataFrame, settings: ShadowSettings = ShadowSettings()) -> DataFrame:
     """Match the clouds of a given ``mask`` with the hollows of the stored ``nir`` layer, as seen from straight above.
 
@@ -138,6 +157,10 @@ def cloud_heights(tiles: DataFrame, suns: DataFrame, settings: ShadowSettings =
     return shifted.select("product_id", "first_y", "first_x", "score", "height_m", "dy", "dx")
 
 
+def _class_name(pixel_class: Column) -> Column:
+    return F.get(F.lit(list(CLASS_NAMES)), pixel_class)
+
+
 def _is_sunlit() -> Column:
     return (F.col("sun_zenith") < 90) & F.col("sun_azimuth").isNotNull()
 

@@ -104,38 +104,28 @@ def spectral_pixels(stack: DataFrame, settings: CloudSettings = CloudSettings())
     return computed_once(indexed, is_candidate=_holds(is_candidate), is_water=_holds(is_water), is_snow=_holds(is_snow))
 
 
-def dim_land_nir(stack: DataFrame, settings: CloudSettings = CloudSettings()) -> DataFrame:
-    """Per product, as ``rim``, a low percentile of the stored near-infrared reflectance of its clear land.
-
-    Like temperatures, these come from counts of at most 16 bits, so counting each value first leaves a small table.
-    """
-    clear = spectral_pixels(stack, settings).where(_is_clear_land())
-    counted = clear.groupBy("product_id", radiometry.stored(F.col("nir")).alias("nir")).agg(F.count("*").alias("n"))
-    return counted.groupBy("product_id").agg(
-        F.percentile("nir", settings.low_percentile, F.col("n")).cast("int").alias("rim")
-    )
-
-
 class CloudDetection:
     """The thresholds of each scene of a spectral stack, and the clouds that follow from them.
 
     The stack is read several times and should be materialized. No step brings a scene's pixels together.
+    ``with_rim`` also measures what shadow detection needs, in one of the same passes.
     """
 
-    def __init__(self, stack: DataFrame, settings: CloudSettings = CloudSettings()):
+    def __init__(self, stack: DataFrame, settings: CloudSettings = CloudSettings(), with_rim: bool = False):
         self._settings = settings
         self._stack = stack
-        temperatures = Lookup(self._temperatures(), ["product_id"])
-        clear = self._with_probability(temperatures).where(_is_clear_land())
+        levels = Lookup(self._clear_sky_levels(with_rim), ["product_id"])
+        clear = self._with_probability(levels).where(_is_clear_land())
         typical = exact_percentile(clear, ["product_id"], "probability", settings.high_percentile, (-1.0, 3.0))
         land = typical.select(
             "product_id", (F.col("percentile") + settings.land_probability_margin).alias("land_threshold")
         )
-        self._thresholds = Lookup(temperatures.table.join(land, "product_id", "full"), ["product_id"])
+        self._thresholds = Lookup(levels.table.join(land, "product_id", "full"), ["product_id"])
 
     @property
     def thresholds(self) -> DataFrame:
-        """Per product: ``cold_land``, ``warm_land`` and ``warm_water`` in degrees, and ``land_threshold``."""
+        """Per product: ``cold_land``, ``warm_land`` and ``warm_water`` in degrees, ``land_threshold``, and if asked
+        for its ``rim``, the low percentile of the stored near-infrared reflectance of clear land."""
         return self._thresholds.table
 
     def pixels(self) -> DataFrame:
@@ -144,25 +134,37 @@ class CloudDetection:
         In a scene without clear land there is nothing to compare with, and every candidate is cloud.
         """
         settings, probability, is_candidate = self._settings, F.col("probability"), F.col("is_candidate")
-        on_land = (is_candidate & (probability > F.col("land_threshold"))) | (probability > settings.certain_probability)
+        is_certain = probability > settings.certain_probability
+        on_land = (is_candidate & (probability > F.col("land_threshold"))) | is_certain
         is_likely = F.when(F.col("is_water"), is_candidate & (probability > settings.water_probability))
         is_cold = F.col("celsius") < F.col("cold_land") - settings.certain_chill
         has_clear_land = F.coalesce("cold_land", "land_threshold").isNotNull()
         is_cloud = F.when(has_clear_land, _holds(is_likely.otherwise(on_land) | is_cold)).otherwise(is_candidate)
         return self._with_probability(self._thresholds).withColumn("is_cloud", is_cloud)
 
-    def _temperatures(self) -> DataFrame:
-        """A band records at most 65,536 different temperatures, so their counts per scene are a small table."""
-        settings, celsius = self._settings, F.col("celsius")
-        is_clear_water = F.col("is_water") & (F.col("swir2") < settings.cloud_min_swir2)
-        pixels = spectral_pixels(self._stack.where("has_thermal"), settings).where(_is_clear_land() | is_clear_water)
-        counted = pixels.groupBy("product_id", "is_water", "celsius").agg(F.count("*").alias("n"))
-        land, water = F.when(~F.col("is_water"), celsius), F.when(F.col("is_water"), celsius)
-        return counted.groupBy("product_id").agg(
-            F.percentile(land, settings.low_percentile, F.col("n")).alias("cold_land"),
-            F.percentile(land, settings.high_percentile, F.col("n")).alias("warm_land"),
-            F.percentile(water, settings.high_percentile, F.col("n")).alias("warm_water"),
+    def _clear_sky_levels(self, with_rim: bool) -> DataFrame:
+        """A band records at most 65,536 different values, so counting each first leaves a small table per scene."""
+        low, high, celsius = self._settings.low_percentile, self._settings.high_percentile, F.col("celsius")
+        is_clear_water = F.col("is_water") & (F.col("swir2") < self._settings.cloud_min_swir2)
+        samples = [
+            (F.when(_is_clear_land(), celsius), {"cold_land": low, "warm_land": high}),
+            (F.when(is_clear_water, celsius), {"warm_water": high}),
+        ]
+        if with_rim:
+            samples.append((F.when(_is_clear_land(), radiometry.stored(F.col("nir"))), {"rim": low}))
+        counted = (
+            spectral_pixels(self._stack if with_rim else self._stack.where("has_thermal"), self._settings)
+            .select("product_id", F.posexplode(F.array(*(value for value, _ in samples))).alias("kind", "value"))
+            .where(F.col("value").isNotNull())
+            .groupBy("product_id", "kind", "value")
+            .agg(F.count("*").alias("n"))
+        )
+        levels = (
+            F.percentile(F.when(F.col("kind") == kind, F.col("value")), fraction, F.col("n")).alias(name)
+            for kind, (_, fractions) in enumerate(samples)
+            for name, fraction in fractions.items()
         )
+        return counted.groupBy("product_id").agg(*levels)
 
     def _with_probability(self, thresholds: Lookup) -> DataFrame:
         settings, celsius, margin = self._settings, F.col("celsius"), self._settings.celsius_margin

@@ -6,6 +6,7 @@ what is shuffled is tiles and per-pixel results, not every single value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,10 @@ from verdance.functions.keys import month_key
 from verdance.functions.pixels import indexes, pixel_x, pixel_y, quotient
 from verdance.functions.radiometry import is_valid_evi, without_noise
 from verdance.grids import TILE_CELLS
+from verdance.kernels.layers import composite_pixels
 from verdance.operators.granules import valid_values
-from verdance.operators.lookup import by_group_size
-from verdance.operators.percentiles import exact_percentile, median_of
+from verdance.operators.lookup import by_group_size, lookup_join
+from verdance.operators.percentiles import exact_percentile
 from verdance.operators.staging import computed_once
 from verdance.sources.tables import clustered
 
@@ -28,6 +30,7 @@ DAYS_PER_YEAR = 365.25
 Period = tuple[date, date]
 """A first day, and the day after the last."""
 
+_COMPOSITE_PIXEL = "n_values: bigint, max_evi: float, median_evi: double, max_day: date"
 _WORD_BITS = 64
 
 
@@ -61,54 +64,48 @@ def latest_mosaic(tiles: DataFrame) -> DataFrame:
     def scattered(tiles: DataFrame) -> DataFrame:
         latest = F.max(F.struct("capture_date", "product_id", "evi")).alias("latest")
         winners = valid_values(tiles).groupBy(*PIXEL).agg(latest, F.count("*").alias("n_values"))
-        found = F.map_from_entries(F.collect_list(F.struct("spot", F.struct("latest.*", "n_values")))).alias("found")
-        pixels = F.transform(indexes(TILE_CELLS), lambda spot: F.try_element_at("found", spot))
-        return winners.groupBy(*POSITION).agg(found).select(*POSITION, pixels.alias("pixels"))
+        return _as_tiles(winners, POSITION, F.struct("latest.*", "n_values"))
 
     return by_group_size(tiles, POSITION, gathered, scattered)
 
 
-def mosaic_pixels(mosaic: DataFrame) -> DataFrame:
-    """The pixels of mosaic tiles as rows at ``y`` and ``x``."""
-    spots = mosaic.select(*POSITION, F.posexplode("pixels").alias("spot", "pixel"))
-    return _at_y_x(spots.where(F.col("pixel").isNotNull()).select(*PIXEL, "pixel.*"))
+def pixel_rows(tiles: DataFrame) -> DataFrame:
+    """The ``pixels`` of mosaic or composite tiles as rows at ``y`` and ``x``."""
+    others = [name for name in tiles.columns if name != "pixels"]
+    spots = tiles.select(*others, F.posexplode("pixels").alias("spot", "pixel"))
+    return _at_y_x(spots.where(F.col("pixel").isNotNull()).select(*others, "spot", "pixel.*"))
 
 
 def monthly_composites(tiles: DataFrame) -> DataFrame:
-    """Per month and pixel: the number of valid values, their maximum and its earliest day, and their exact median."""
-    keys = ["year_month", *POSITION]
-
-    def ranked(evi: Column, day: Column) -> Column:
-        return F.struct(evi.alias("evi"), (-F.unix_date(day)).alias("earliness"), day.alias("day"))
+    """One tile per month and position whose ``pixels`` summarise that month's valid values.
 
-    def composite(n_values: Column, peak: Column, median: Column) -> list[Column]:
-        values = dict(n_values=n_values.cast("long"), max_evi=peak["evi"], median_evi=median, max_day=peak["day"])
-        return [*keys, "spot", *(value.alias(name) for name, value in values.items())]
+    A pixel is a struct of ``n_values``, ``max_evi``, the exact ``median_evi`` and the earliest ``max_day``, or null.
+    """
+    keys = ["year_month", *POSITION]
 
     def gathered(tiles: DataFrame) -> DataFrame:
-        def in_order(spot: Column) -> Column:
-            layers = F.filter("stack", lambda layer: is_valid_evi(layer["cells"][spot]))
-            return F.sort_array(F.transform(layers, lambda layer: ranked(layer["cells"][spot], layer["capture_date"])))
-
-        stacks = tiles.groupBy(*keys).agg(F.collect_list(F.struct("capture_date", "cells")).alias("stack"))
-        spots = stacks.select(*keys, F.posexplode(F.transform(indexes(TILE_CELLS), in_order)).alias("spot", "values"))
-        columns = composite(F.size("values"), F.element_at("values", -1), median_of(F.col("values.evi")))
-        return spots.where(F.size("values") > 0).select(*columns)
+        summarise = F.arrow_udf(composite_pixels, f"array<struct<{_COMPOSITE_PIXEL}>>")
+        earliest_first = F.sort_array(F.collect_list(F.struct("capture_date", "cells"))).alias("stack")
+        return tiles.groupBy(*keys).agg(earliest_first).select(*keys, summarise("stack").alias("pixels"))
 
     def scattered(tiles: DataFrame) -> DataFrame:
         values, pixel = valid_values(tiles), [*keys, "spot"]
-        peak = F.max(ranked(F.col("evi"), F.col("capture_date")))
-        totals = values.groupBy(*pixel).agg(F.count("*").alias("n"), peak.alias("peak"))
-        medians = exact_percentile(values, pixel, "evi", 0.5)
-        return totals.join(medians, pixel).select(*composite(F.col("n"), F.col("peak"), F.col("percentile")))
+        totals = values.groupBy(*pixel).agg(
+            F.count("*").alias("n_values"),
+            F.max("evi").alias("max_evi"),
+            F.min_by("capture_date", F.struct(-F.col("evi"), "capture_date")).alias("max_day"),
+        )
+        medians = exact_percentile(values, pixel, "evi", 0.5).withColumnRenamed("percentile", "median_evi")
+        return _as_tiles(totals.join(medians, pixel), keys, F.struct("n_values", "max_evi", "median_evi", "max_day"))
 
-    monthly = tiles.withColumn("year_month", month_key(F.col("capture_date")))
-    return _at_y_x(by_group_size(monthly, keys, gathered, scattered))
+    return by_group_size(tiles.withColumn("year_month", month_key(F.col("capture_date"))), keys, gathered, scattered)
 
 
 def change_map(tiles: DataFrame, before: Period, after: Period, min_change: float = 0.1) -> DataFrame:
     """Each pixel's mean in two periods, and whether the difference is a ``gain``, a ``loss`` or ``stable``."""
-    values = valid_values(clustered(tiles.where(is_captured_in(before) | is_captured_in(after)), POSITION))
+    in_either = tiles.where(is_captured_in(before) | is_captured_in(after))
+    in_both = _at_positions(in_either, F.bool_or(is_captured_in(before)) & F.bool_or(is_captured_in(after)))
+    values = valid_values(clustered(in_both, POSITION))
     early, late = (F.when(is_captured_in(period), F.col("evi")) for period in (before, after))
     means = values.groupBy(*PIXEL).agg(
         F.count(early).alias("n_before"),
@@ -134,6 +131,7 @@ def pixel_trends(tiles: DataFrame, min_days: int = 10) -> DataFrame:
         return F.aggregate(F.reverse(F.slice("cells", first + 1, _WORD_BITS)), F.lit(0).cast("long"), add)
 
     spot, day = F.col("spot"), F.col("capture_date")
+    tiles = _at_positions(tiles, F.count_distinct(day) >= min_days)
     words = {f"word_{first}": word(first) for first in range(0, TILE_CELLS, _WORD_BITS)}
     masks = tiles.withColumns(words).groupBy(*POSITION, day).agg(F.array(*map(F.bit_or, words)).alias("mask"))
     rows = tiles.select(*POSITION, day, "cells").unionByName(masks.drop("capture_date"), allowMissingColumns=True)
@@ -154,6 +152,18 @@ def pixel_trends(tiles: DataFrame, min_days: int = 10) -> DataFrame:
     return _at_y_x(trends.where(F.col("n_days") >= min_days).drop("n_days"))
 
 
+def _at_positions(tiles: DataFrame, condition: Column) -> DataFrame:
+    """The tiles at the positions where an aggregate over all tiles there holds. No other can give a pixel."""
+    positions = tiles.groupBy(*POSITION).agg(condition.alias("holds")).where("holds").select(*POSITION)
+    return lookup_join(tiles, positions, POSITION, "left_semi")
+
+
+def _as_tiles(spots: DataFrame, keys: Sequence[str], pixel: Column) -> DataFrame:
+    tiles = spots.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("spot", pixel))).alias("found"))
+    pixels = F.transform(indexes(TILE_CELLS), lambda spot: F.try_element_at("found", spot))
+    return tiles.select(*keys, pixels.alias("pixels"))
+
+
 def _at_y_x(pixels: DataFrame) -> DataFrame:
     """``y`` and ``x`` in place of a tile position and a spot."""
     spot = F.col("spot")

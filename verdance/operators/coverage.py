@@ -27,27 +27,27 @@ class Region:
         if bool(self.continents) == bool(self.countries):
             raise ValueError("name either continents or countries, not both and not neither")
 
-    def zones(self, countries: DataFrame) -> Zones:
-        """The outlines of the region, ready for spatial joins."""
+    def outlines(self, countries: DataFrame) -> DataFrame:
+        """The ``geom`` of each row of the countries that belongs to the region."""
         column, codes = ("continent", self.continents) if self.continents else ("iso_code", self.countries)
         codes = [codes] if isinstance(codes, str) else list(codes)
-        return Zones(countries.where(F.col(column).isin(codes)).select("geom"))
+        return countries.where(F.col(column).isin(codes)).select("geom")
 
 
-def country_zones(countries: DataFrame, *labels: str) -> Zones:
+def country_outlines(countries: DataFrame, *labels: str) -> DataFrame:
     """The countries that have a code, labelled with ``iso_code`` and any further columns."""
-    return Zones(countries.where(F.col("iso_code").isNotNull()).select("iso_code", *labels, "geom"))
+    return countries.where(F.col("iso_code").isNotNull()).select("iso_code", *labels, "geom")
 
 
-def cell_zones(grid_cells: DataFrame, systems: Sequence[str] | None = None) -> Zones:
-    """The named cells of some or all grid systems."""
-    cells = named_cells(grid_cells).where(F.col("cell_id").isNotNull())
-    return Zones(cells if systems is None else cells.where(F.col("grid_system").isin(list(systems))))
+def cell_outlines(grid_cells: DataFrame) -> DataFrame:
+    """The grid rows that name a cell."""
+    return named_cells(grid_cells).where(F.col("cell_id").isNotNull())
 
 
 def field_cells(fields: DataFrame, grid_cells: DataFrame) -> DataFrame:
     """Each distinct pair of a ``field_id`` and a cell that its shape meets."""
-    return cell_zones(grid_cells).met_by(fields.select("field_id", *SHAPE)).select("field_id", *CELL).distinct()
+    pairs = Zones(cell_outlines(grid_cells)).met_by(fields.select("field_id", *SHAPE))
+    return pairs.select("field_id", *CELL).distinct()
 
 
 def area_of_interest(fields: DataFrame, countries: DataFrame, region: Region) -> DataFrame:
@@ -57,7 +57,7 @@ def area_of_interest(fields: DataFrame, countries: DataFrame, region: Region) ->
         F.count("*").alias("n_fields"),
         F.size(F.collect_set("layer")).alias("n_layers"),
     )
-    inside = region.zones(countries).met_by(outlines)
+    inside = Zones(region.outlines(countries)).met_by(outlines)
     distinct = inside.select("aoi_id", "n_fields", "n_layers", "area", "polygons").distinct()
     return distinct.withColumn("geom", multipolygon_wkt(F.col("polygons"))).drop("polygons")
 
@@ -65,7 +65,7 @@ def area_of_interest(fields: DataFrame, countries: DataFrame, region: Region) ->
 def field_countries(fields: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per field and country that it touches; a field in no country gets the code ``none``."""
     fields = materialize(fields.select("field_id", *SHAPE))
-    touched = country_zones(countries, "continent").met_by(fields).select("field_id", "iso_code", "continent")
+    touched = Zones(country_outlines(countries, "continent")).met_by(fields).drop(*SHAPE)
     rows = (
         touched.unionByName(fields.select("field_id"), allowMissingColumns=True)
         .repartition("field_id")
@@ -81,7 +81,7 @@ def covering_cells(fields: DataFrame, points: DataFrame, grid_cells: DataFrame)
     shapes = fields.select("field_id", F.lit(True).alias("is_field"), *SHAPE).union(
         points.select("field_id", F.lit(False), *SHAPE)
     )
-    pairs = cell_zones(grid_cells).met_by(shapes).select("field_id", "is_field", *CELL)
+    pairs = Zones(cell_outlines(grid_cells)).met_by(shapes).select("field_id", "is_field", *CELL)
     n_cells = F.count("*").over(Window.partitionBy("field_id", "grid_system"))
     is_field = F.col("is_field")
     return (
@@ -97,9 +97,15 @@ def covering_cells(fields: DataFrame, points: DataFrame, grid_cells: DataFrame)
     )
 
 
-def wanted_cells(fields: DataFrame, region: Zones, cells: Zones, points: DataFrame | None = None) -> DataFrame:
-    """The cells over fields that meet the region, and over any extra point; ``by_field`` is false for points alone."""
-    shapes = region.met_by(fields.select(*SHAPE)).withColumn("by_field", F.lit(True))
+def wanted_cells(
+    fields: DataFrame, region: DataFrame, grid_cells: DataFrame, points: DataFrame | None = None
+) -> DataFrame:
+    """The cells over the fields that meet a region's outlines, and over any extra point.
+
+    ``by_field`` is false for a cell that only points ask for.
+    """
+    areas, cells = _areas_and_cells(region, grid_cells)
+    shapes = areas.met_by(fields.select(*SHAPE)).withColumn("by_field", F.lit(True))
     if points is not None:
         shapes = shapes.union(points.select(*SHAPE, F.lit(False)))
     return cells.met_by(shapes).groupBy(*CELL).agg(F.bool_or("by_field").alias("by_field"))
@@ -107,5 +113,12 @@ def wanted_cells(fields: DataFrame, region: Zones, cells: Zones, points: DataFra
 
 def cells_by_country(fields: DataFrame, countries: DataFrame, grid_cells: DataFrame) -> DataFrame:
     """Each distinct pair of a country and a cell over one of its fields."""
-    located = country_zones(countries).met_by(fields.select(*SHAPE))
-    return cell_zones(grid_cells).met_by(located).select("iso_code", *CELL).distinct()
+    areas, cells = _areas_and_cells(country_outlines(countries), grid_cells)
+    return cells.met_by(areas.met_by(fields.select(*SHAPE))).select("iso_code", *CELL).distinct()
+
+
+def _areas_and_cells(areas: DataFrame, grid_cells: DataFrame) -> tuple[Zones, Zones]:
+    """Both layers, parsed and cut in one pass."""
+    zones = Zones(areas.unionByName(cell_outlines(grid_cells), allowMissingColumns=True))
+    is_cell = F.col("cell_id").isNotNull()
+    return zones.part(~is_cell, *areas.drop("geom").columns), zones.part(is_cell, *CELL)

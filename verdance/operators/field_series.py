@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from verdance.functions.keys import month_key
@@ -33,7 +33,8 @@ def weekly_series(daily: DataFrame, max_gap_days: int = 64) -> DataFrame:
     day, evi, monday, following = F.col("capture_date"), F.col("evi"), F.col("monday"), F.col("following")
     spans = daily.withColumn("following", F.lead(F.struct(day, evi)).over(_by_day()))
     first, last = F.next_day(day - 1, "Monday"), F.coalesce(following["capture_date"] - 1, day)
-    mondays = spans.withColumn("monday", F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 7 DAY")))))
+    weekly = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 7 DAY")))
+    mondays = spans.withColumn("monday", F.explode(weekly))
     gap = F.when(monday == day, 0).otherwise(F.datediff(following["capture_date"], day))
     between = evi + (following["evi"] - evi) * F.datediff(monday, day) / gap
     value = F.when(gap == 0, evi).when(gap <= max_gap_days, between)
@@ -87,7 +88,8 @@ def sharp_drops(daily: DataFrame, min_drop: float = 0.15, max_days: int = 32) ->
 
 def latest_status(evi_tiles: DataFrame, fields: Boxes, as_of: date, fresh_days: int = 16) -> DataFrame:
     """Every field's latest value as it was known when a day began: ``fresh``, ``stale`` or ``unseen``."""
-    known = evi_tiles.where((F.col("arrived_at") < F.lit(as_of).cast("timestamp_ntz")) & (F.col("capture_date") < as_of))
+    has_arrived = F.col("arrived_at") < F.lit(as_of).cast("timestamp_ntz")
+    known = evi_tiles.where(has_arrived & (F.col("capture_date") < as_of))
     latest = (
         field_values(known, fields)
         .groupBy("field_id", "capture_date", "product_id")
@@ -102,5 +104,5 @@ def latest_status(evi_tiles: DataFrame, fields: Boxes, as_of: date, fresh_days:
     )
 
 
-def _by_day():
+def _by_day() -> WindowSpec:
     return Window.partitionBy("field_id").orderBy("capture_date")

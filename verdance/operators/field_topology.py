@@ -1,7 +1,4 @@
-"""How fields relate to each other: which overlap, and which form contiguous blocks.
-
-Fields with the same outline are compared once, so many copies of one shape cost no more geometry than a single one.
-"""
+"""How fields relate to each other: which overlap, and which form contiguous blocks."""
 
 from __future__ import annotations
 
@@ -15,31 +12,34 @@ from verdance.operators.connectivity import OUTLET, lowest_routes, tier_holding
 from verdance.operators.lookup import lookup_join
 from verdance.operators.shapes import SHAPE
 from verdance.operators.spatial_join import Boxes
-from verdance.operators.staging import materialize
+from verdance.operators.staging import computed_once, materialize
 
 _REGIONS_PER_DEGREE = 16
 _WHOLE_SHARE = 1 - 1e-9
 
 
 def overlapping_fields(fields: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Each pair of fields that has more than ``min_share`` of the smaller one's area in common."""
-    members, outlines = _distinct_outlines(fields)
+    """Each pair of fields that has more than ``min_share`` of the smaller one's area in common.
+
+    Fields with the same outline are compared once, so many copies of a shape cost no more geometry than one.
+    """
+    digest = F.unhex(F.sha2(F.col("edges").cast("string"), 256)).alias("outline")
+    stored = materialize(fields.select("field_id", "layer", digest, "area", *SHAPE))
+    outlines = Boxes(stored.groupBy("outline", "area", *SHAPE).agg(F.count("*").alias("n_fields")))
     shared = planar.shared_area(F.col("a.edges"), F.col("b.edges"))
-    between = outlines.neighbours("node").select(
-        "a.outline",
-        F.col("b.outline").alias("other"),
-        F.least("a.area", "b.area").alias("smaller_area"),
-        F.explode(F.array(shared)).alias("overlap_area"),
+    between = computed_once(outlines.neighbours("outline"), overlap_area=shared).select(
+        "a.outline", F.col("b.outline").alias("other"), F.least("a.area", "b.area").alias("smaller"), "overlap_area"
     )
     within = outlines.rows.where(F.col("n_fields") > 1).select("outline", "outline", "area", "area")
-    overlaps = between.union(within).where(F.col("overlap_area") > F.col("smaller_area") * min_share)
+    overlaps = between.union(within).where(F.col("overlap_area") > F.col("smaller") * min_share)
 
+    members = stored.select("field_id", "layer", "outline")
     halves = lookup_join(members, overlaps, ["outline"]).select(
         F.col("other").alias("outline"),
         (F.col("other") == F.col("outline")).alias("is_copy"),
         F.struct("field_id", "layer").alias("partner"),
         "overlap_area",
-        (F.col("overlap_area") / F.col("smaller_area")).alias("share"),
+        (F.col("overlap_area") / F.col("smaller")).alias("share"),
     )
     field, partner, share = F.col("field_id"), F.col("partner.field_id"), F.col("share")
     return (
@@ -56,47 +56,70 @@ def overlapping_fields(fields: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def field_blocks(fields: DataFrame) -> DataFrame:
-    """Give each field the least ``field_id`` and the size of the block of fields that it touches, through any chain."""
-    members, outlines = _distinct_outlines(fields)
-    touching = outlines.neighbours("node").where(planar.shapes_meet(F.col("a"), F.col("b")))
-    least_ids = lowest_routes(_links(touching))
-    blocks = materialize(
-        outlines.rows.join(least_ids, "node", "left").select(
-            "outline", F.coalesce("level", "node").alias("block_id"), "n_fields"
-        )
-    )
+    """Give each field the least ``field_id`` and the size of the block of fields that it touches, through any chain.
+
+    Fields that cover the same point of a coarse lattice touch for sure. They form one *pile* and are never compared
+    with each other, so a crowded district has no more piles, and no more pairs of them, than a full one.
+    """
+    members = materialize(computed_once(fields.select("field_id", *SHAPE), pile=_covered_point()))
+    extent = dict(xmin=F.min("xmin"), ymin=F.min("ymin"), xmax=F.max("xmax"), ymax=F.max("ymax"))
+    summary = dict(extent, node=F.min("field_id"), n_fields=F.count("*"))
+    tier = tier_holding(*(_region(F.col(name)) for name in ("ymin", "xmin", "ymax", "xmax")))
+    piles = members.groupBy("pile").agg(*(value.alias(name) for name, value in summary.items()))
+    piles = Boxes(piles.withColumn("tier", tier))
+
+    least_ids = lowest_routes(_links(_touching(piles.neighbours("node"), members)))
+    blocks = piles.rows.join(least_ids, "node", "left").withColumn("block_id", F.coalesce("level", "node"))
     sizes = blocks.groupBy("block_id").agg(F.sum("n_fields").alias("n_fields"))
-    sized = lookup_join(blocks.drop("n_fields"), sizes, ["block_id"])
-    return lookup_join(members, sized, ["outline"]).select("field_id", "block_id", "n_fields")
+    sized = lookup_join(blocks.select("pile", "block_id"), sizes, ["block_id"])
+    return lookup_join(members.select("field_id", "pile"), sized, ["pile"]).drop("pile")
 
 
-def _distinct_outlines(fields: DataFrame) -> tuple[DataFrame, Boxes]:
-    """Each field's ``outline`` digest, and each outline once, with its least field id as ``node``."""
-    digest = F.unhex(F.sha2(F.col("edges").cast("string"), 256)).alias("outline")
-    stored = materialize(fields.select("field_id", "layer", digest, "area", *SHAPE))
-    outlines = stored.groupBy("outline", "area", *SHAPE).agg(
-        F.min("field_id").alias("node"), F.count("*").alias("n_fields")
-    )
-    return stored.select("field_id", "layer", "outline"), Boxes(outlines)
+def _covered_point() -> Column:
+    """A point of the row's shape that others over the same ground are likely to choose too: the lattice point
+    nearest its middle, on the coarsest lattice where that lies inside. Failing that, one of its vertices."""
+    box, edges = Box.of(), F.col("edges")
+    coarsest = F.pow(F.lit(2.0), F.floor(F.log2(F.least(box.xmax - box.xmin, box.ymax - box.ymin))))
 
+    def nearest(spacing: Column) -> Column:
+        x, y = (F.rint((low + high) / 2 / spacing) * spacing for low, high in (box[0::2], box[1::2]))
+        return F.struct(x.alias("x"), y.alias("y"))
 
-def _links(touching: DataFrame) -> DataFrame:
-    """Join each touching pair at no cost, and each of its outlines to the outlet at the cost of its own id."""
+    candidates = F.transform(F.transform(F.lit([1, 2, 4]), lambda finer: coarsest / finer), nearest)
+    inside = F.filter(candidates, lambda point: planar.encloses(edges, point["x"], point["y"]))
+    vertex = F.struct(edges[0]["x1"].alias("x"), edges[0]["y1"].alias("y"))
+    return F.coalesce(F.get(inside, 0), vertex).cast("string")
+
+
+def _touching(near_piles: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of piles in which some two fields meet. A field of the larger pile stops at its first partner."""
+    is_first_larger = F.col("a.n_fields") >= F.col("b.n_fields")
+    larger_first = F.when(is_first_larger, F.array("a.pile", "b.pile")).otherwise(F.array("b.pile", "a.pile"))
+    pairs = near_piles.withColumns({"pile": larger_first[0], "other_pile": larger_first[1]})
+    outlines = members.select("pile", F.struct(*SHAPE).alias("shape"))
+    partners = outlines.toDF("partner_pile", "partner")
+    shape, partner = F.col("shape"), F.col("partner")
+    meets = Box.of(shape).meets(Box.of(partner)) & planar.shapes_meet(shape, partner)
+    seeking = lookup_join(outlines.distinct(), pairs, ["pile"])
+    found = seeking.join(partners, (F.col("other_pile") == F.col("partner_pile")) & meets, "left_semi")
+    return found.select("a", "b").distinct()
 
-    def region(degrees: Column) -> Column:
-        return F.floor((F.least(F.greatest(degrees, F.lit(-180.0)), F.lit(180.0)) + 180) * _REGIONS_PER_DEGREE)
 
-    def end(side: str) -> tuple[Column, Column]:
-        box = Box.of(F.col(side))
-        return F.col(side)["node"], tier_holding(*map(region, (box.ymin, box.xmin, box.ymax, box.xmax)))
+def _region(degrees: Column) -> Column:
+    return F.floor((F.least(F.greatest(degrees, F.lit(-180.0)), F.lit(180.0)) + 180) * _REGIONS_PER_DEGREE)
+
+
+def _links(touching: DataFrame) -> DataFrame:
+    """Join each touching pair at no cost, and each of its piles to the outlet at the cost of its own id."""
 
     def link(start: tuple[Column, Column], stop: tuple[Column, Column], weight: Column) -> Column:
         values = zip((*start, *stop, weight), ("a", "a_tier", "b", "b_tier", "weight"))
         return F.struct(*(value.alias(name) for value, name in values))
 
-    a, b, outlet = end("a"), end("b"), (F.lit(OUTLET), F.lit(0))
+    a, b = ((F.col(side)["node"], F.col(side)["tier"]) for side in "ab")
+    outlet = (F.lit(OUTLET), F.lit(0))
     return touching.select(
-        region(F.greatest("a.ymin", "b.ymin")).alias("region_y"),
-        region(F.greatest("a.xmin", "b.xmin")).alias("region_x"),
+        _region(F.greatest("a.ymin", "b.ymin")).alias("region_y"),
+        _region(F.greatest("a.xmin", "b.xmin")).alias("region_x"),
         F.inline(F.array(link(a, b, F.lit(LOWEST)), link(a, outlet, a[0]), link(b, outlet, b[0]))),
     )

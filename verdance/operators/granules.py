@@ -56,7 +56,7 @@ def tiles_of(pixels: DataFrame) -> DataFrame:
         return F.zip_with(below, above, lambda old, new: F.coalesce(old, new))
 
     parts = pack_tiles(pixels, ["evi"]).groupBy(*TILE_KEY).agg(F.collect_list("evi").alias("parts"))
-    cells = F.aggregate(F.slice("parts", 2, TILE_CELLS), F.col("parts")[0], overlay)
+    cells = F.aggregate(F.slice("parts", 2, F.size("parts")), F.col("parts")[0], overlay)
     return computed_once(parts, cells=cells).drop("parts")
 
 

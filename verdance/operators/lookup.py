@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,12 @@ class Lookup:
             return rows.join(self.table, self.keys, how)
         return self._salted_join(rows, how)
 
+    def part(self, condition: Column, *columns: str) -> Lookup:
+        """Some rows and columns. They are no larger than the whole, so nothing is stored or measured again."""
+        part = copy(self)
+        part.table = self.table.where(condition).select(*self.keys, *columns)
+        return part
+
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         hot_keys = F.broadcast(_hot_keys(rows, self.keys))
         shares = F.coalesce("_shares", F.lit(1))

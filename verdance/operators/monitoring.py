@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdance.functions.keys import month_key
@@ -17,14 +17,34 @@ from verdance.sources.tables import clustered
 _QUANTILES = {"p02": 0.02, "p50": 0.5, "p98": 0.98}
 
 
-def approximate_quantiles(tiles: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """The 2nd, 50th and 98th percentile per sensor and month, and over ``all`` months; ranks err by 1/accuracy."""
-    month = ["sensor", "year_month"]
-    values = valid_values(clustered(_with_month(tiles), month))
-    estimates = F.percentile_approx(F.col("evi").cast("double"), list(_QUANTILES.values()), accuracy)
+def approximate_quantiles(tiles: DataFrame, sketch_size: int = 4096) -> DataFrame:
+    """The 2nd, 50th and 98th percentile per sensor and month, and over ``all`` months, to about 0.1% of rank.
+
+    Each is read from a KLL sketch. A sensor's monthly sketches are merged, so every value is looked at once.
+    """
+    evi, sketch = F.col("evi"), F.col("sketch")
+
+    def summary(sensor: Sensor) -> Column:
+        own = F.when(F.col("sensor") == sensor.name, evi)
+        parts = dict(sensor=F.lit(sensor.name), n_values=F.count(own), sketch=F.kll_sketch_agg_float(own, sketch_size))
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    # Sensors are columns rather than keys, because Spark sorts its input once a task holds too many sketches.
+    sketches = (
+        valid_values(_with_month(tiles))
+        .groupBy("year_month")
+        .agg(F.array(*map(summary, SENSORS)).alias("sensors"))
+        .select("year_month", F.inline("sensors"))
+        .where(F.col("n_values") > 0)
+    )
+    months = F.collect_list(sketch)
+    merged = F.aggregate(F.slice(months, 2, F.size(months)), months[0], lambda a, b: F.kll_sketch_merge_float(a, b))
+    estimates = (F.kll_sketch_get_quantile_float(sketch, F.lit(rank)).cast("double") for rank in _QUANTILES.values())
     return (
-        values.groupingSets([month, ["sensor"]], *month)
-        .agg(F.count("*").alias("n_values"), *(estimates[n].alias(name) for n, name in enumerate(_QUANTILES)))
+        sketches.groupingSets([["sensor", "year_month"], ["sensor"]], "sensor", "year_month")
+        .agg(F.sum("n_values").alias("n_values"), merged.alias("sketch"))
+        .withColumns(dict(zip(_QUANTILES, estimates)))
+        .drop("sketch")
         .fillna({"year_month": "all"})
     )
 
@@ -58,14 +78,15 @@ def harmonize_sensors(tiles: DataFrame, standard: Sensor = L8, max_days: int = 1
     """
     sensor, evi = F.col("sensor"), F.col("evi").cast("double")
     is_standard, meeting = sensor == standard.name, [*POSITION, "day"]
-    reach = F.when(is_standard, max_days).otherwise(0)
-    offered = tiles.withColumn("day", F.explode(F.sequence(*(F.unix_date("capture_date") + d for d in (-reach, reach)))))
+    day, reach = F.unix_date("capture_date"), F.when(is_standard, max_days).otherwise(0)
+    offered = tiles.withColumn("day", F.explode(F.sequence(day - reach, day + reach)))
     shared = offered.groupBy(*meeting).agg((F.bool_or(is_standard) & ~F.bool_and(is_standard)).alias("has_both"))
     paired = lookup_join(offered, shared.where("has_both").select(*meeting), meeting, "left_semi")
 
-    def moments(name: str):
+    def moments(name: str) -> Column:
         value = F.when(sensor == name, evi)
-        sums = dict(n=F.count(value), sum=F.sum(value), squares=F.sum(value * value), min=F.min(value), max=F.max(value))
+        sums = dict(n=F.count(value), sum=F.sum(value), squares=F.sum(value * value))
+        sums.update(min=F.min(value), max=F.max(value))
         return F.struct(F.lit(name).alias("sensor"), *(total.alias(key) for key, total in sums.items()))
 
     others = F.array(*(moments(other.name) for other in SENSORS if other is not standard))

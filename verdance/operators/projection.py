@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SEMI_MAJOR_M, _FLATTENING = 6_378_137.0, 1 / 298.257223563
-_SCALE, _FALSE_EASTING_M, _SOUTHERN_FALSE_NORTHING_M = 0.9996, 500_000.0, 10_000_000.0
+_SCALE, FALSE_EASTING_M, _SOUTHERN_FALSE_NORTHING_M = 0.9996, 500_000.0, 10_000_000.0
 
 _N = _FLATTENING / (2 - _FLATTENING)
 _ECCENTRICITY = math.sqrt(_FLATTENING * (2 - _FLATTENING))
@@ -40,39 +40,33 @@ def with_utm(rows: DataFrame, lon: Column, lat: Column) -> DataFrame:
     """Add the ``easting`` and ``northing`` of a position given in degrees."""
     sine, growth = F.col("_sine"), F.col("_growth")
     flattened = F.pow((1 - _ECCENTRICITY * sine) / (1 + _ECCENTRICITY * sine), _ECCENTRICITY / 2)
-    along, across = _series(_TO_PLANE)
-    return (
+    on_sphere = {
+        "_xi": F.atan2(_sinh(growth), F.cos("_lon")),
+        "_eta": F.atanh(F.sin("_lon") / _cosh(growth)),
+    }
+    mapped = (
         rows.withColumns({"_lon": F.radians(lon - central_meridian()), "_sine": F.sin(F.radians(lat))})
         .withColumn("_growth", F.sqrt(F.try_divide(1 + sine, 1 - sine)) * flattened)
-        .withColumns(
-            {
-                "_xi": F.atan2((growth - 1 / growth) / 2, F.cos("_lon")),
-                "_eta": F.atanh(2 * F.sin("_lon") / (growth + 1 / growth)),
-            }
-        )
-        .withColumns(
-            {
-                "easting": _FALSE_EASTING_M + _RADIUS_M * (F.col("_eta") + across),
-                "northing": _false_northing() + _RADIUS_M * (F.col("_xi") + along),
-            }
-        )
-        .drop("_lon", "_sine", "_growth", "_xi", "_eta")
+        .withColumns(on_sphere)
     )
+    metres = {
+        "easting": FALSE_EASTING_M + _RADIUS_M * F.col("_eta"),
+        "northing": _false_northing() + _RADIUS_M * F.col("_xi"),
+    }
+    return _add_series(mapped, _TO_PLANE).withColumns(metres).drop("_lon", "_sine", "_growth", "_xi", "_eta")
 
 
 def with_lon_lat(rows: DataFrame, easting: Column, northing: Column) -> DataFrame:
     """Add the ``lon`` and ``lat`` of a position given in metres. Next to the antimeridian ``lon`` may pass 180."""
-    along, across = _series(_TO_SPHERE)
-    xi, growth, conformal = F.col("_sphere_xi"), F.col("_growth"), F.col("_conformal")
+    xi, growth, conformal = F.col("_xi"), F.col("_growth"), F.col("_conformal")
     lat = sum((c * F.sin(2 * order * conformal) for order, c in enumerate(_TO_LATITUDE, 1)), conformal)
-    lon = F.atan2((growth - 1 / growth) / 2, F.cos(xi))
-    plane = {"_xi": (northing - _false_northing()) / _RADIUS_M, "_eta": (easting - _FALSE_EASTING_M) / _RADIUS_M}
+    on_plane = {"_xi": (northing - _false_northing()) / _RADIUS_M, "_eta": (easting - FALSE_EASTING_M) / _RADIUS_M}
     return (
-        rows.withColumns(plane)
-        .withColumns({"_sphere_xi": F.col("_xi") - along, "_growth": F.exp(F.col("_eta") - across)})
-        .withColumn("_conformal", F.asin(2 * F.sin(xi) / (growth + 1 / growth)))
-        .withColumns({"lon": central_meridian() + F.degrees(lon), "lat": F.degrees(lat)})
-        .drop("_xi", "_eta", "_sphere_xi", "_growth", "_conformal")
+        _add_series(rows.withColumns(on_plane), [-coefficient for coefficient in _TO_SPHERE])
+        .withColumn("_growth", F.exp("_eta"))
+        .withColumn("_conformal", F.asin(F.sin(xi) / _cosh(growth)))
+        .withColumns({"lon": central_meridian() + F.degrees(F.atan2(_sinh(growth), F.cos(xi))), "lat": F.degrees(lat)})
+        .drop("_xi", "_eta", "_growth", "_conformal")
     )
 
 
@@ -91,11 +85,24 @@ def _false_northing() -> Column:
     return F.when(F.col("epsg") >= 32700, _SOUTHERN_FALSE_NORTHING_M).otherwise(0.0)
 
 
-def _series(coefficients: Sequence[float]) -> tuple[Column, Column]:
-    """The sums of c·sin(2jξ)·cosh(2jη) and of c·cos(2jξ)·sinh(2jη)."""
-    along, across = F.lit(0.0), F.lit(0.0)
-    for order, coefficient in enumerate(coefficients, 1):
-        angle, growth = 2 * order * F.col("_xi"), F.exp(2 * order * F.col("_eta"))
-        along += coefficient / 2 * F.sin(angle) * (growth + 1 / growth)
-        across += coefficient / 2 * F.cos(angle) * (growth - 1 / growth)
-    return along, across
+def _add_series(rows: DataFrame, coefficients: Sequence[float]) -> DataFrame:
+    """Add c₁·sin 2z + c₂·sin 4z + c₃·sin 6z to z = ξ + iη, as sin 2z times a polynomial in cos 2z."""
+    first, second, third = coefficients
+    sine, cosine, growth = F.col("_sin"), F.col("_cos"), F.col("_exp")
+    real, imaginary = cosine * _cosh(growth), -sine * _sinh(growth)
+    factor_real = first - third + 2 * second * real + 4 * third * (real * real - imaginary * imaginary)
+    factor_imaginary = (2 * second + 8 * third * real) * imaginary
+    terms = {"_a": sine * _cosh(growth), "_b": cosine * _sinh(growth), "_c": factor_real, "_d": factor_imaginary}
+    a, b, c, d = map(F.col, terms)
+    xi, eta = F.col("_xi"), F.col("_eta")
+    doubled = {"_sin": F.sin(2 * xi), "_cos": F.cos(2 * xi), "_exp": F.exp(2 * eta)}
+    summed = {"_xi": xi + a * c - b * d, "_eta": eta + a * d + b * c}
+    return rows.withColumns(doubled).withColumns(terms).withColumns(summed).drop(*doubled, *terms)
+
+
+def _sinh(exponential: Column) -> Column:
+    return (exponential - 1 / exponential) * 0.5
+
+
+def _cosh(exponential: Column) -> Column:
+    return (exponential + 1 / exponential) * 0.5

@@ -25,13 +25,16 @@ SCENE_STATE = """
 
 
 def index_rows(indexes: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of the indexes, given by sensor, in one layout. ``reason`` tells why a row is no entry."""
+    """All rows of the indexes, given by sensor, in one layout.
+
+    A row that is no entry has a ``reason``, and its ``original`` columns as JSON.
+    """
     return reduce(DataFrame.union, (_normalised(name, index) for name, index in indexes.items()))
 
 
 def entries_of(rows: DataFrame) -> DataFrame:
     """The entries among :func:`index_rows`."""
-    return rows.where(F.col("reason").isNull()).drop("reason")
+    return rows.where(F.col("reason").isNull()).drop("reason", "original")
 
 
 def scene_entries(indexes: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,6 +97,7 @@ def _normalised(name: str, index: DataFrame) -> DataFrame:
         size.cast("bigint").alias("size_bytes"),
         "listed_at",
         is_own.alias("is_own"),
+        F.struct(*index.columns).alias("original"),
     )
     reason = (
         F.when(~F.col("is_own"), "other_spacecraft")
@@ -103,4 +107,5 @@ def _normalised(name: str, index: DataFrame) -> DataFrame:
     )
     scene = scene_id(F.col("cell_id"), F.col("sensing_day")).alias("scene_id")
     details = ("generation_day", "cloud_cover", *BOX, "size_bytes", "listed_at")
-    return rows.select("sensor", "url", "cell_id", "sensing_day", scene, *details, reason.alias("reason"))
+    rejection = (reason.alias("reason"), F.when(reason.isNotNull(), F.to_json("original")).alias("original"))
+    return rows.select("sensor", "url", "cell_id", "sensing_day", scene, *details, *rejection)

@@ -47,7 +47,7 @@ def flood_hollows(tiles: DataFrame, keep: Sequence[str] = (), settings: ShadowSe
 
     def step(canvas: Canvas, levels: np.ndarray) -> pa.Table:
         if rim and canvas.scalar("rim") is not None:
-            levels = np.maximum(levels, canvas.scalar("rim"))
+            levels = np.maximum(levels, int(canvas.scalar("rim")))
         filled = np.where(levels > canvas.layer("nir") + settings.min_depth, levels, np.nan)
         return canvas.own_tiles(filled=filled, **{name: canvas.layer(name) for name in keep})
 
@@ -129,7 +129,8 @@ def paint_shadows(fragments: DataFrame, matches: DataFrame, ground: DataFrame, k
     shifted = lookup_join(fragments, matched, ["product_id", "cloud"]).withColumns(shadow_shift())
     top, left, bottom, right = _run_bounds()
     dy, dx = F.col("dy"), F.col("dx")
-    visitors = blocks.addressed(shifted.select("product_id", "runs", dy, dx), top + dy, left + dx, bottom + dy, right + dx)
+    outlines = shifted.select("product_id", "runs", dy, dx)
+    visitors = blocks.addressed(outlines, top + dy, left + dx, bottom + dy, right + dx)
     kinds = dict(ground.dtypes)
     schema = ", ".join([TILE_DDL, *(f"{name} {kinds[name]}" for name in ("mask", *keep))])
     return blocks.map_blocks_with(ground, visitors, paint, schema)

@@ -7,6 +7,7 @@ layers that grow, such as fields and tiles, and fits the bin size to each shape.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,12 @@ class Zones:
         shapes = with_shapes(layer).where(F.col("edges").isNotNull()).select(*self.labels, *SHAPE)
         self._pieces = Lookup(self._cut(shapes), ["bin_x", "bin_y"])
 
+    def part(self, condition: Column, *labels: str) -> Zones:
+        """The zones whose labels meet a condition, keeping only the named labels."""
+        part = copy(self)
+        part.labels, part._pieces = list(labels), self._pieces.part(condition, "piece", *labels)
+        return part
+
     def near(self, boxes: DataFrame) -> DataFrame:
         """Pair rows that have bounds with the ``piece`` of each zone in each bin that they reach."""
         box = Box.of()

@@ -28,8 +28,9 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Spark pushes a filter below a projection by inlining it, but never below the generator that yields its input.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline_outer(F.array(values)))
+    kept = [name for name in rows.columns if name not in columns]
+    computed = rows.select(*kept, *(value.alias(name) for name, value in columns.items()))
+    return computed.select(*kept, F.inline_outer(F.array(F.struct(*columns))))
 
 
 def fan_out(rows: DataFrame) -> DataFrame:

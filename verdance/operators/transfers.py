@@ -21,7 +21,8 @@ SCENE = ("sensor", "scene_folder")
 
 
 def wanted_files(lines: DataFrame, objects: DataFrame) -> DataFrame:
-    """The source files of the listed scenes, each with its ``destination``, which is null for an unsafe path."""
+    """The source files of the listed scenes, each with its ``destination`` in a scene folder and its
+    ``flat_destination`` without any folders. Both are null for an unsafe path."""
     files = objects_under(listed_folders(lines, "sensor").drop("url"), objects)
     path = F.col("path")
     destination = joined(F.col("sensor"), last_segment(F.col("folder")), F.col("relative_path"))
@@ -31,6 +32,7 @@ def wanted_files(lines: DataFrame, objects: DataFrame) -> DataFrame:
         path.alias("source_path"),
         "size_bytes",
         F.when(~is_unsafe(path), destination).alias("destination"),
+        F.when(~is_unsafe(path), joined(F.col("sensor"), last_segment(path))).alias("flat_destination"),
     )
 
 
@@ -52,11 +54,10 @@ def landed_files(objects: DataFrame) -> DataFrame:
 def plan_transfers(lines: DataFrame, objects: DataFrame, overwrite: bool = False) -> DataFrame:
     """Decide for each wanted file to ``copy`` it, ``skip`` it because it has landed, or ``reject`` it as unsafe.
 
-    ``flat_destination`` is where it would go without its folders; ``flat_clash`` warns that another file would too.
+    ``flat_clash`` warns that another file has the same flat destination.
     """
     is_safe = F.col("destination").isNotNull()
-    flat = F.when(is_safe, joined(F.col("sensor"), last_segment(F.col("source_path"))))
-    files = materialize(wanted_files(lines, objects).withColumn("flat_destination", flat))
+    files = materialize(wanted_files(lines, objects))
     clashes = files.where(is_safe).groupBy("flat_destination").agg(F.count("*").alias("n_sharing"))
     planned = lookup_join(files, clashes.where(F.col("n_sharing") > 1), ["flat_destination"], "left")
     action = F.when(~is_safe, "reject")
@@ -127,7 +128,8 @@ def classify_landed_files(objects: DataFrame) -> DataFrame:
 def plan_archive(objects: DataFrame) -> DataFrame:
     """Compare each raw landed file with its archive copy: ``new``, ``resized``, ``newer`` or ``skip``."""
     key = F.col("object_key")
-    is_raw = (segment_count(key) >= 3) & ~(is_unsafe(key) | file_roles.is_intermediate(key) | file_roles.is_granule(key))
+    is_output = file_roles.is_intermediate(key) | file_roles.is_granule(key)
+    is_raw = (segment_count(key) >= 3) & ~is_unsafe(key) & ~is_output
 
     def listed(bucket: str, column: str) -> Column:
         return F.max(F.when(F.col("bucket_name") == bucket, F.col(column)))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from verdance.functions import radiometry
 from verdance.functions.pixels import indexes
 from verdance.grids import CLOUD, SHADOW, TILE_CELLS
-from verdance.operators.bands import stack_pixels
+from verdance.operators.bands import stack_spots, with_counts
 from verdance.operators.calibration import gains_of, stored_layer
 from verdance.operators.staging import computed_once
+from verdance.operators.warp import TARGET, target_pixels
 
 EVI_BANDS = ("blue", "red", "nir")
 EVI_ROLES = (*EVI_BANDS, "mask")
@@ -20,9 +21,6 @@ EVI_ROLES = (*EVI_BANDS, "mask")
 
 def masked_evi(stack: DataFrame) -> DataFrame:
     """Each pixel that has all three reflectances, with its ``evi`` or the ``status`` that tells why it has none."""
-    pixels = stack_pixels(stack, EVI_BANDS)
-    stored = {name: radiometry.stored(radiometry.reflectance(F.col(name), gains_of(name))) for name in EVI_BANDS}
-    complete = computed_once(pixels, mask=F.get("mask", F.col("spot")), **stored).dropna(subset=list(EVI_BANDS))
     mask, index = F.col("mask"), F.col("index")
     status = (
         F.when(mask.isNull(), "no_mask")
@@ -32,9 +30,14 @@ def masked_evi(stack: DataFrame) -> DataFrame:
         .when(~radiometry.is_valid_evi(index), "out_of_range")
         .otherwise("ok")
     )
-    return complete.withColumn("index", radiometry.evi(*map(F.col, EVI_BANDS))).select(
-        "product_id", "y", "x", status.alias("status"), F.when(is_usable(index, mask), index).alias("evi")
-    )
+    evi = F.when(is_usable(index, mask), index)
+    return _with_index(stack_spots(stack)).select("product_id", "y", "x", status.alias("status"), evi.alias("evi"))
+
+
+def reprojected_evi(stack: DataFrame) -> DataFrame:
+    """The usable index values on the shared grid, each with the working-grid pixel that it is taken from."""
+    targets = _with_index(target_pixels(stack.dropna(subset=list(EVI_ROLES))))
+    return targets.where(is_usable(F.col("index"), F.col("mask"))).select(*TARGET, F.col("index").alias("evi"))
 
 
 def is_usable(index: Column, pixel_class: Column) -> Column:
@@ -48,3 +51,10 @@ def with_evi_cells(stack: DataFrame, keep: Callable[[Column, Column], Column] =
     values = F.transform(indexes(TILE_CELLS), lambda spot: radiometry.evi(*(F.get(name, spot) for name in EVI_BANDS)))
     cells = F.transform(values, lambda index, spot: F.when(keep(index, F.get("mask", spot)), index))
     return computed_once(converted, cells=cells).drop(*EVI_ROLES, *(f"{name}_gains" for name in EVI_BANDS))
+
+
+def _with_index(spots: DataFrame) -> DataFrame:
+    """The rows whose ``spot`` has all three reflectances, with its ``index`` and its class as ``mask``."""
+    stored = {name: radiometry.stored(radiometry.reflectance(F.col(name), gains_of(name))) for name in EVI_BANDS}
+    pixels = computed_once(with_counts(spots, EVI_BANDS), mask=F.get("mask", F.col("spot")), **stored)
+    return pixels.dropna(subset=list(EVI_BANDS)).withColumn("index", radiometry.evi(*map(F.col, EVI_BANDS)))

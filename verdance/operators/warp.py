@@ -10,6 +10,8 @@ from verdance.grids import PIXELS_PER_DEGREE, TILE
 from verdance.operators.projection import central_meridian, with_pixel_lon_lat, with_utm
 from verdance.operators.staging import computed_once
 
+TARGET = ("product_id", "y", "x", "source_y", "source_x")
+
 # The fewest grid metres in a degree of latitude, and in a degree of longitude at the equator.
 _METRES_PER_DEGREE_NORTH, _METRES_PER_DEGREE_EAST = 110_500.0, 111_250.0
 _MARGIN = 1.01
@@ -22,7 +24,8 @@ def with_tile_bounds(tiles: DataFrame) -> DataFrame:
     tilt = F.abs(grid_convergence(lon, lat))
     reach_m = F.col("pixel_m") * (TILE / 2 * _MARGIN) * (F.cos(tilt) + F.sin(tilt))
     east, north = reach_m / (_METRES_PER_DEGREE_EAST * F.cos(F.radians(lat))), reach_m / _METRES_PER_DEGREE_NORTH
-    return computed_once(centred, xmin=lon - east, ymin=lat - north, xmax=lon + east, ymax=lat + north).drop("lon", "lat")
+    bounded = computed_once(centred, xmin=lon - east, ymin=lat - north, xmax=lon + east, ymax=lat + north)
+    return bounded.drop("lon", "lat")
 
 
 def grid_convergence(lon: Column, lat: Column) -> Column:
@@ -31,9 +34,14 @@ def grid_convergence(lon: Column, lat: Column) -> Column:
 
 
 def warp(tiles: DataFrame) -> DataFrame:
+    """The :func:`target_pixels` of tiles with ``cells``, each with the element that it falls in as ``evi``."""
+    return target_pixels(tiles).select(*TARGET, F.get("cells", F.col("spot")).alias("evi"))
+
+
+def target_pixels(tiles: DataFrame) -> DataFrame:
     """One row per shared-grid pixel ``(y, x)`` whose centre falls in a tile, by nearest neighbour.
 
-    ``source_y`` and ``source_x`` name the pixel it falls in, and ``evi`` is that element of the tile's ``cells``.
+    ``source_y`` and ``source_x`` name the pixel it falls in, and ``spot`` is that pixel's index in the tile.
     Each tile projects the target pixels around it back and keeps its own. Every target thus has exactly one owner,
     none is skipped, and nothing is shuffled.
     """
@@ -50,11 +58,5 @@ def warp(tiles: DataFrame) -> DataFrame:
     )
     source_y, source_x = F.col("source_y"), F.col("source_x")
     is_own = (F.floor(source_y / TILE) == F.col("tile_y")) & (F.floor(source_x / TILE) == F.col("tile_x"))
-    return located.where(is_own).select(
-        "product_id",
-        "y",
-        F.pmod(x, F.lit(360 * PIXELS_PER_DEGREE)).alias("x"),
-        "source_y",
-        "source_x",
-        F.get("cells", pixels.spot_of(source_y, source_x)).alias("evi"),
-    )
+    on_the_map = F.pmod(x, 360 * PIXELS_PER_DEGREE)
+    return located.where(is_own).withColumns({"x": on_the_map, "spot": pixels.spot_of(source_y, source_x)})

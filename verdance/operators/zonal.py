@@ -12,12 +12,12 @@ from verdance.functions.radiometry import is_valid_evi
 from verdance.grids import CLEAR, CLOUD, SHADOW, TILE, TILE_CELLS, WATER
 from verdance.operators.bands import GEOREFERENCE, TILE_KEY
 from verdance.operators.composites import POSITION
-from verdance.operators.coverage import country_zones
+from verdance.operators.coverage import country_outlines
 from verdance.operators.lookup import Lookup, by_group_size, lookup_join
 from verdance.operators.percentiles import exact_percentile, median_of
-from verdance.operators.projection import with_pixel_lon_lat, with_utm
+from verdance.operators.projection import FALSE_EASTING_M, with_pixel_lon_lat, with_utm
 from verdance.operators.shapes import SHAPE
-from verdance.operators.spatial_join import Boxes, piece_encloses
+from verdance.operators.spatial_join import Boxes, Zones, piece_encloses
 from verdance.operators.staging import computed_once, materialize
 from verdance.operators.warp import with_tile_bounds
 
@@ -114,7 +114,7 @@ def country_monthly_statistics(tiles: DataFrame, countries: DataFrame) -> DataFr
         return piece_encloses(x, y) | planar.on_border(F.col("border"), x, y)
 
     near = computed_once(
-        country_zones(countries).near(_position_boxes(tiles)),
+        Zones(country_outlines(countries)).near(_position_boxes(tiles)),
         border=F.filter("piece.edges", lambda edge: Edge.of(edge).box().meets(box)),
     )
     is_divided = F.size("border") > 0
@@ -174,20 +174,23 @@ def _pixels_near_overlap(pairs: DataFrame) -> DataFrame:
     tile, field = Box.of(), Box.of(F.col("field"))
     west, east = F.greatest(tile.xmin, field.xmin), F.least(tile.xmax, field.xmax)
     south, north = F.greatest(tile.ymin, field.ymin), F.least(tile.ymax, field.ymax)
-    middle = with_utm(pairs, (west + east) / 2, (south + north) / 2)
-    stretch = F.cosh((F.col("easting") - 500_000) / _EARTH_RADIUS_M)
-    reach_m = F.hypot((east - west) * F.cos(F.radians(south)), north - south) / 2 * _METRES_PER_DEGREE * stretch
+    half_diagonal = F.hypot((east - west) * F.cos(F.radians(south)), north - south) / 2
+    overlaps = computed_once(pairs, lon=(west + east) / 2, lat=(south + north) / 2, reach=half_diagonal)
+    easting, reach_m = F.col("easting"), F.col("reach_m")
+    middle = computed_once(
+        with_utm(overlaps, F.col("lon"), F.col("lat")),
+        south_m=F.col("origin_y") - F.col("northing"),
+        east_m=easting - F.col("origin_x"),
+        reach_m=F.col("reach") * _METRES_PER_DEGREE * F.cosh((easting - FALSE_EASTING_M) / _EARTH_RADIUS_M),
+    )
 
     def within_reach(metres: Column, tile_index: str) -> Column:
         low, high = ((metres + offset) / F.col("pixel_m") for offset in (-reach_m, reach_m))
         start = F.col(tile_index) * TILE
         return pixels.centres_between(F.greatest(low, start), F.least(high, start + TILE))
 
-    windows = computed_once(
-        middle,
-        lines=within_reach(F.col("origin_y") - F.col("northing"), "tile_y"),
-        columns=within_reach(F.col("easting") - F.col("origin_x"), "tile_x"),
-    )
+    lines, columns = within_reach(F.col("south_m"), "tile_y"), within_reach(F.col("east_m"), "tile_x")
+    windows = computed_once(middle, lines=lines, columns=columns)
     return windows.withColumn("y", F.explode("lines")).withColumn("x", F.explode("columns"))
 
 

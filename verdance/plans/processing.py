@@ -64,7 +64,7 @@ def process_scenes(
 
     reason = F.when(F.col("granule").isNull(), F.coalesce("reason", F.lit("no_pixels")))
     outcomes = products.join(finished, "product_id", "left").withColumn("reason", reason).drop("sensor")
-    rejected = outcomes.where(F.col("reason").isNotNull()).select(F.lit(run_day).alias("run_day"), "product_id", "reason")
+    rejected = outcomes.select(F.lit(run_day).alias("run_day"), "product_id", "reason").dropna(subset=["reason"])
     append_missing(rejected, f"{output_dir}/quarantine", rejected.columns)
     return outcomes
 

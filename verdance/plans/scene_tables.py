@@ -38,6 +38,10 @@ class SceneTable:
         """The table as of the last finished merge."""
         return self._table.read()
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions and stopped merges have used."""
+        return self._table.unused_folders()
+
     def merge(self, entries: DataFrame) -> None:
         """Upsert newly listed and corrected entries. Batches may come in any order, and more than once."""
         self._table.merge(scene_states(entries), merge_scene_states)

@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdance.operators.coverage import Region, cell_zones, wanted_cells
+from verdance.operators.coverage import Region, wanted_cells
 from verdance.operators.scenes import scene_entries
 from verdance.operators.selection import SceneFilter, select_products
 from verdance.operators.shapes import live_fields
 from verdance.operators.staging import materialize
 from verdance.sensors import sensor_named
 from verdance.sources.manifests import SELECTED, runs_of_day, write_lists
+from verdance.sources.scene_index import read_index_csv
 from verdance.sources.tables import read_inputs
 
 
@@ -34,13 +35,13 @@ class MapLayers:
 
     def wanted_cells(self, region: Region, sensors: Iterable[str], points: DataFrame | None = None) -> DataFrame:
         """The cells of the sensors' grids over the region's live fields and over any of the extra points."""
-        cells = cell_zones(self.grid_cells, sorted({sensor_named(name).grid_system for name in sensors}))
-        return wanted_cells(live_fields(self.field_shapes), region.zones(self.countries), cells, points)
+        grid = self.grid_cells.where(F.col("grid_system").isin([sensor_named(name).grid_system for name in sensors]))
+        return wanted_cells(live_fields(self.field_shapes), region.outlines(self.countries), grid, points)
 
 
 def select_scenes(
     sensor: str,
-    index: DataFrame,
+    index: str | DataFrame,
     layers: MapLayers,
     catalogue: DataFrame,
     lists_dir: str,
@@ -55,12 +56,14 @@ def select_scenes(
 ) -> DataFrame:
     """Select one sensor's products and write their URLs as its ``selected`` list of the run day.
 
-    ``index`` is the sensor's scene index, for example from ``read_index_csv``. Exactly one of ``continents`` and
+    ``index`` is the sensor's scene index: a table, or the path of its gzip CSV. Exactly one of ``continents`` and
     ``countries`` names the region. ``points`` (from ``extra_points``) widen it by the cells over them.
     Returns ``url``, ``scene_id`` and ``points_only``.
     """
-    indexes, region = {sensor_named(sensor).name: index}, Region(continents, countries)
-    rules = SceneFilter(start, end, cloud_limit)
+    region, rules = Region(continents, countries), SceneFilter(start, end, cloud_limit)
+    if isinstance(index, str):
+        index = read_index_csv(catalogue.sparkSession, sensor, index)
+    indexes = {sensor_named(sensor).name: index}
     return select_for_sensors(indexes, layers, catalogue, lists_dir, run_day, region, rules, points).drop("sensor")
 
 

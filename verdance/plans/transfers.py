@@ -39,16 +39,20 @@ def download_scenes(
     sensor: str | None = None,
     run_day: date | None = None,
     mirror_dir: str | None = None,
+    overwrite: bool = True,
+    flatten: bool = False,
 ) -> DataFrame:
     """Copy the files of the scenes on the ``valid`` lists to ``<landing_dir>/<sensor>/<scene folder>/``.
 
     Without a sensor or run day, all lists are fetched. Files come from each sensor's own store, or from
     ``<mirror_dir>/<bucket>/<key>``. Of sources that share a destination the greatest path is the one copied.
+    Without ``overwrite`` files that have landed stay as they are; with ``flatten`` scene folders are left out.
     ``report_dir`` gets the status of each object, which is also returned, and the scenes expected and landed.
     """
     spark = objects.sparkSession
     lines = read_lists(spark, lists_dir, VALID, sensor, run_day)
-    files = materialize(transfers.wanted_files(lines, objects).drop("size_bytes"))
+    destination = F.col("flat_destination" if flatten else "destination").alias("destination")
+    files = materialize(transfers.wanted_files(lines, objects).select("sensor", "folder", "source_path", destination))
     store = F.lit(store_prefix(spark, mirror_dir)) if mirror_dir else by_sensor(lambda known: known.store_scheme)
     winners = (
         files.where(F.col("destination").isNotNull())
@@ -56,7 +60,7 @@ def download_scenes(
         .agg(F.max(F.concat(store, "source_path")).alias("source"))
     )
     target = F.concat(F.lit(store_prefix(spark, landing_dir)), "destination")
-    outcomes = copy_files(winners, F.col("source"), target).drop("source")
+    outcomes = copy_files(winners, F.col("source"), target, overwrite).drop("source")
     statuses = (
         lookup_join(files, outcomes, ["destination"], "left")
         .select(*files.columns, "status", "n_bytes", "sha256", "error")
@@ -87,7 +91,7 @@ def archive_scenes(objects: DataFrame, store_root: str, report_dir: str) -> Data
 
 def _scene_counts(lines: DataFrame, statuses: DataFrame) -> DataFrame:
     landed = (
-        statuses.where(F.col("status") == "copied")
+        statuses.where(F.col("status").isin("copied", "skipped"))
         .groupBy("sensor", last_segment(F.col("folder")).alias("scene_folder"))
         .agg(F.count("*").alias("n_files"))
     )

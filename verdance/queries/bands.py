@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from verdance.operators import angles, bands, calibration, vegetation
 from verdance.operators.staging import materialize
-from verdance.operators.warp import warp
 from verdance.plans import band_files
 from verdance.sensors import LANDSAT, SENTINEL, Sensor
 from verdance.sources import geotiff, landsat_metadata, sentinel_metadata
@@ -85,6 +84,11 @@ def toa_reflectance(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.toa_reflectance(*inputs)
 
 
+def toa_reflectance_by_local_sun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-of-atmosphere reflectance of each Landsat pixel under the sun's angle at that very pixel."""
+    return calibration.toa_reflectance_by_local_sun(*read_inputs(spark, data_dir, "band_tiles", "scene_files"))
+
+
 def brightness_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The radiance and temperature of both thermal bands at each Landsat pixel."""
     return calibration.brightness_temperature(*read_inputs(spark, data_dir, "band_tiles", "scene_files"))
@@ -97,8 +101,7 @@ def masked_evi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reproject_evi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable index values of every scene on the shared grid, each with the pixel it was taken from."""
-    tiles = vegetation.with_evi_cells(_evi_stack(spark, data_dir))
-    return warp(tiles.where(F.array_max("cells").isNotNull())).where(F.col("evi").isNotNull())
+    return vegetation.reprojected_evi(_evi_stack(spark, data_dir))
 
 
 def _tiles(spark: SparkSession, data_dir: str) -> DataFrame:

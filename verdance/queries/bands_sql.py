@@ -6,7 +6,8 @@ PARSE_LANDSAT_METADATA = f"WITH {MTL} SELECT * FROM mtl_bands JOIN mtl_scenes US
 
 AUDIT_BAND_TILES = f"""WITH {BANDS},
 tiles AS (
-    SELECT product_id, t.sensor, s.band, tile_y, tile_x, count(*) AS copies, coalesce(len(cells) = h * w, false) AS sound,
+    SELECT product_id, t.sensor, s.band, tile_y, tile_x, count(*) AS copies,
+           coalesce(len(cells) = h * w, false) AS sound,
            list_filter(cells, lambda c: c <> 0 AND (t.sensor <> 'sentinel' OR c <> 32767)) AS counts, h * w AS size
     FROM band_tiles t JOIN spellings s ON s.sensor = t.sensor AND s.written = t.band
     GROUP BY product_id, t.sensor, s.band, tile_y, tile_x, cells, h, w

@@ -12,9 +12,11 @@ from verdance.operators.bands import TILE_KEY, role_layers, stack_tiles
 from verdance.operators.calibration import calibrated_stack, stored_layer
 from verdance.operators.cloud_detection import CloudDetection, spectral_pixels, spectral_stack
 from verdance.operators.staging import materialize
+from verdance.plans.band_files import decode_band_files
 from verdance.plans.processing import process_scenes
 from verdance.queries.scenes import RUN_DAY
 from verdance.sensors import LANDSAT, SENSORS, SENTINEL, Sensor
+from verdance.sources.geotiff import band_files
 from verdance.sources.landsat_metadata import read_mtl
 from verdance.sources.storage import fresh_folder
 from verdance.sources.tables import read_input, read_inputs, write_table
@@ -81,6 +83,18 @@ def process_sentinel_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _process(spark, data_dir, ["sentinel"])
 
 
+def process_band_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the Landsat scenes that arrive as GeoTIFF band files into published cloud-free granules."""
+    folder, files = fresh_folder(spark, "processing"), read_input(spark, data_dir, "scene_files")
+    tiles = decode_band_files(band_files(files), f"{folder}/decoded")
+    return process_scenes(tiles, files, ["l7", "l8"], RUN_DAY, folder, f"{folder}/catalogue")
+
+
+def compare_class_masks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, how the pixels of each supplied class are classified by detection, before buffering."""
+    return class_mask.mask_agreement(*_scenes(spark, data_dir))
+
+
 def _process(spark: SparkSession, data_dir: str, sensors: list[str]) -> DataFrame:
     folder = fresh_folder(spark, "processing")
     return process_scenes(*_scenes(spark, data_dir), sensors, RUN_DAY, folder, f"{folder}/catalogue")

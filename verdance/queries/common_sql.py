@@ -109,7 +109,8 @@ meetings AS MATERIALIZED (
     SELECT DISTINCT CAST(p.name AS BIGINT) AS field_id, p.kind = 'field' AS is_field, q.kind, q.name, q.family
     FROM met_parts JOIN shapes p ON p.part = a JOIN shapes q ON q.part = b
 ),
-in_country AS (SELECT field_id, name AS iso_code, family AS continent FROM meetings WHERE kind = 'country' AND is_field),
+in_country AS (SELECT field_id, name AS iso_code, family AS continent FROM meetings
+      WHERE kind = 'country' AND is_field),
 in_cell AS (SELECT field_id, is_field, family AS grid_system, name AS cell_id FROM meetings WHERE kind = 'cell'),
 served AS (SELECT DISTINCT iso_code, continent, grid_system, cell_id FROM in_country JOIN in_cell USING (field_id))"""
 
@@ -143,7 +144,8 @@ under AS (
 ),
 files AS (
     SELECT under.*, band, CASE under.sensor WHEN 'l7' THEN relative = scene_folder || '_MTL.txt'
-                          WHEN 'l8' THEN ends_with(relative, '_MTL.txt') ELSE relative = 'INSPIRE.xml' END AS is_metadata,
+                          WHEN 'l8' THEN ends_with(relative, '_MTL.txt')
+                          ELSE relative = 'INSPIRE.xml' END AS is_metadata,
            CASE WHEN NOT is_unsafe THEN concat_ws('/', under.sensor, scene_folder, relative) END AS destination
     FROM under LEFT JOIN spellings ON spellings.sensor = under.sensor AND CASE under.sensor
         WHEN 'sentinel' THEN regexp_full_match(relative, 'GRANULE/[^/]+/IMG_DATA/[^/]+')
@@ -151,7 +153,8 @@ files AS (
         ELSE ends_with(relative, '_' || written || '.TIF') END
 ),
 verdicts AS (
-    SELECT sensor, folder, n_band_files, list_sort(list_filter(bands, lambda b: NOT list_contains(found, b))) AS missing,
+    SELECT sensor, folder, n_band_files,
+           list_sort(list_filter(bands, lambda b: NOT list_contains(found, b))) AS missing,
            CASE WHEN n_objects = 0 THEN 'no_objects' WHEN len(missing) > 0 THEN 'missing_band'
                 WHEN n_band_files > n_bands THEN 'repeated_band' WHEN NOT has_metadata THEN 'no_metadata' END AS reason
     FROM (SELECT sensor, folder, count(path) AS n_objects, count(band) AS n_band_files, count(DISTINCT band) AS n_bands,
@@ -167,7 +170,8 @@ mtl_lines AS (
           FROM scene_files WHERE file_name = product_id || '_MTL.txt')
 ),
 mtl AS MATERIALIZED (
-    SELECT product_id, key, value, CASE WHEN regexp_full_match(value, '[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?')
+    SELECT product_id, key, value,
+           CASE WHEN regexp_full_match(value, '[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?')
                                         THEN CAST(value AS DOUBLE) END AS number
     FROM (SELECT product_id, regexp_extract(line, '^\s*([^=]*?)\s*=', 1) AS key,
                  regexp_replace(regexp_extract(arg_min(line, position), '=\s*(.*?)\s*$', 1), '^"(.*)"$', '\1') AS value

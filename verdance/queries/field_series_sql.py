@@ -21,7 +21,8 @@ spans AS (
     ASOF JOIN daily b ON b.field_id = m.field_id AND b.capture_date >= monday
 )
 SELECT field_id, monday, CASE WHEN gap_days = 0 THEN earlier
-                              WHEN gap_days <= 64 THEN earlier + (later - earlier) * elapsed / gap_days END AS evi, gap_days
+                              WHEN gap_days <= 64 THEN earlier + (later - earlier) * elapsed / gap_days END AS evi,
+                              gap_days
 FROM spans"""
 
 FIELD_SEASON_METRICS = f"""WITH {FIELD_PIXELS},
@@ -33,7 +34,8 @@ days AS (
                       in_order AS (PARTITION BY field_id, year(capture_date) ORDER BY capture_date)
 )
 SELECT field_id, season_year, CAST(count(*) AS INTEGER) AS n_days, max(evi) AS peak_evi,
-       first(capture_date ORDER BY evi DESC, capture_date) AS peak_day, min(capture_date) FILTER (is_green) AS first_green,
+       first(capture_date ORDER BY evi DESC, capture_date) AS peak_day,
+       min(capture_date) FILTER (is_green) AS first_green,
        max(capture_date) FILTER (is_green) AS last_green, sum(area) AS evi_days
 FROM days GROUP BY ALL HAVING count(*) >= 5"""
 

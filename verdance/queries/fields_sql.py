@@ -36,7 +36,8 @@ FIELD_COUNTRIES = f"""WITH {MEETINGS}
 SELECT field_id, coalesce(code, 'none') AS iso_code, continent,
        CAST(count(code) OVER (PARTITION BY field_id) AS INTEGER) AS n_countries
 FROM live_fields LEFT JOIN (
-    SELECT field_id, iso_code AS code, min(continent) AS continent FROM in_country WHERE iso_code IS NOT NULL GROUP BY ALL
+    SELECT field_id, iso_code AS code, min(continent) AS continent FROM in_country WHERE iso_code IS NOT NULL
+    GROUP BY ALL
 ) USING (field_id)"""
 
 COVERING_CELLS = f"""WITH {MEETINGS}

@@ -33,6 +33,11 @@ def publish_granules(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_granules(tiles, RUN_DAY, f"{folder}/tiles", f"{folder}/catalogue")
 
 
+def granule_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count, extremes, mean and deviation of the valid values of each granule that has any; nothing is written."""
+    return granules.statistics(_tiles(spark, data_dir))
+
+
 def retile_granules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the granules as blocks of 512 by 512 with the extents that place them, and checksum each block."""
     folder, tiles = fresh_folder(spark, "blocks"), _tiles(spark, data_dir)
@@ -45,20 +50,21 @@ def build_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid cells of each granule's zoom pyramid, which is stored as tiles by level."""
     tiles = _tiles(spark, data_dir)
     levels = granules.pyramid(granules.retile(granules.range_masked(tiles), granules.extents(tiles)), OVERVIEW_FACTORS)
-    return granules.pyramid_cells(write_table(levels, fresh_folder(spark, "pyramid"), ["factor"], **BLOCK_TABLE_OPTIONS))
+    stored = write_table(levels, fresh_folder(spark, "pyramid"), ["factor"], **BLOCK_TABLE_OPTIONS)
+    return granules.pyramid_cells(stored)
 
 
 def mosaic_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid value of each pixel in the summer of 2021. The mosaic is stored as tiles."""
     mosaic = composites.latest_mosaic(_tiles(spark, data_dir).where(composites.is_captured_in(SUMMER_2021)))
-    pixels = composites.mosaic_pixels(write_table(mosaic, fresh_folder(spark, "mosaic")))
+    pixels = composites.pixel_rows(write_table(mosaic, fresh_folder(spark, "mosaic")))
     return pixels.select("y", "x", "evi", "capture_date", "product_id", "n_values")
 
 
 def monthly_composites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The maximum and median of each pixel in each month, stored by month."""
+    """The maximum and median of each pixel in each month, stored as tiles by month."""
     monthly = composites.monthly_composites(_tiles(spark, data_dir))
-    return replace_partitions(monthly, fresh_folder(spark, "composites"), ["year_month"])
+    return composites.pixel_rows(replace_partitions(monthly, fresh_folder(spark, "composites"), ["year_month"]))
 
 
 def fill_granule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

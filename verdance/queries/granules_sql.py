@@ -20,10 +20,16 @@ FROM evi_pixels JOIN extents USING (product_id) JOIN products USING (product_id)
 PUBLISH_GRANULES = f"""WITH {EVI_PIXELS}, {_PRODUCTS}, {ENTRIES}
 SELECT product_id, scene_id, capture_date,
        (SELECT count(*) FROM sound_tiles t WHERE t.product_id = p.product_id) AS n_tiles,
-       CASE WHEN top IS NULL THEN 'failed' WHEN scene_id IN (FROM published) THEN 'republished' ELSE 'added' END AS status,
+       CASE WHEN top IS NULL THEN 'failed' WHEN scene_id IN (FROM published) THEN 'republished'
+       ELSE 'added' END AS status,
        CASE WHEN top IS NOT NULL THEN '/srv/maps/evi/202203/' || file_name END AS file_location
 FROM products p LEFT JOIN extents USING (product_id)"""
 
+GRANULE_STATISTICS = f"""WITH {EVI_PIXELS}
+SELECT product_id, count(*) AS n_valid, min(evi) AS min_evi, max(evi) AS max_evi, avg(evi) AS mean_evi,
+       stddev_pop(evi) AS stddev_evi
+FROM valid_pixels GROUP BY ALL"""
+
 RETILE_GRANULES = f"""WITH {EVI_PIXELS},
 placed AS (
     SELECT product_id, evi, (y - top) // 512 AS block_y, (x - west_x) // 512 AS block_x,
@@ -31,7 +37,8 @@ placed AS (
            (y - top) % 512 * w + (x - west_x) % 512 AS position
     FROM evi_pixels JOIN extents USING (product_id)
 )
-SELECT product_id, block_y, block_x, h, w, count(evi) AS n_valid, coalesce(sum(evi * (1 + position % 1009)), 0) AS checksum
+SELECT product_id, block_y, block_x, h, w, count(evi) AS n_valid,
+       coalesce(sum(evi * (1 + position % 1009)), 0) AS checksum
 FROM placed GROUP BY ALL"""
 
 BUILD_OVERVIEWS = f"""WITH {EVI_PIXELS}
@@ -69,8 +76,10 @@ known_0 AS (SELECT product_id, y, x, 0 AS filled_in, evi FROM valid_pixels WHERE
 SELECT * FROM gaps LEFT JOIN known_3 USING (product_id, y, x)"""
 
 EVI_CHANGE_MAP = f"""WITH {EVI_PIXELS}
-SELECT y, x, count(*) FILTER (year(capture_date) = 2020) AS n_before, count(*) FILTER (year(capture_date) = 2021) AS n_after,
-       avg(evi) FILTER (year(capture_date) = 2020) AS evi_before, avg(evi) FILTER (year(capture_date) = 2021) AS evi_after,
+SELECT y, x, count(*) FILTER (year(capture_date) = 2020) AS n_before,
+       count(*) FILTER (year(capture_date) = 2021) AS n_after,
+       avg(evi) FILTER (year(capture_date) = 2020) AS evi_before,
+       avg(evi) FILTER (year(capture_date) = 2021) AS evi_after,
        CASE WHEN evi_after - evi_before > 0.1 THEN 'gain' WHEN evi_after - evi_before < -0.1 THEN 'loss'
             ELSE 'stable' END AS change_kind
 FROM valid_pixels WHERE month(capture_date) BETWEEN 6 AND 8 GROUP BY y, x HAVING n_before > 0 AND n_after > 0"""

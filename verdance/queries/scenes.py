@@ -16,7 +16,7 @@ from verdance.plans import scene_tables
 from verdance.plans.daily import DailyRun
 from verdance.plans.selection import MapLayers, select_scenes
 from verdance.sensors import SENSORS, sensor_named
-from verdance.sources.scene_index import read_index_csv, read_indexes, write_index_csv
+from verdance.sources.scene_index import read_indexes, write_index_csv
 from verdance.sources.storage import fresh_folder
 from verdance.sources.tables import read_input
 
@@ -124,10 +124,10 @@ def published_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _select(spark: SparkSession, data_dir: str, sensor: str, **options) -> DataFrame:
     folder = fresh_folder(spark, "selection")
-    index = read_index_csv(spark, sensor, _export_index(spark, data_dir, sensor, folder))
+    index_csv = _export_index(spark, data_dir, sensor, folder)
     layers, published = MapLayers.read(spark, data_dir), _catalogue(spark, data_dir)
     days = dict(run_day=RUN_DAY, start=START, end=END)
-    return select_scenes(sensor, index, layers, published, f"{folder}/lists", **days, **options)
+    return select_scenes(sensor, index_csv, layers, published, f"{folder}/lists", **days, **options)
 
 
 def _export_index(spark: SparkSession, data_dir: str, sensor: str, folder: str) -> str:

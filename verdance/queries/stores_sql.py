@@ -30,7 +30,8 @@ urls AS (
            string_split(folder, '/') AS segments, regexp_replace(segments[-1], '\.SAFE$', '') AS product,
            string_split(product, '_') AS pieces,
            CASE WHEN sensor <> 'l8' AND trimmed NOT LIKE 'gs://%' THEN 'bad_scheme'
-                WHEN coalesce(len(segments), 0) < 2 THEN 'no_prefix' WHEN len(pieces) <> 7 THEN 'bad_product' END AS reason
+                WHEN coalesce(len(segments), 0) < 2 THEN 'no_prefix'
+                WHEN len(pieces) <> 7 THEN 'bad_product' END AS reason
     FROM lines WHERE stage IN ('selected', 'valid') AND trimmed <> ''
 )
 SELECT sensor, trimmed AS url, reason, segments[1] AS bucket_name, array_to_string(segments[2:], '/') AS key_prefix,
@@ -65,7 +66,8 @@ CLASSIFY_LANDED_FILES = rf"""WITH {BANDS},
 landed AS (
     SELECT object_key, s[1] AS sensor, s[2] AS scene_folder, s[3:] AS rest, s[-1] AS name,
            bool_or(ends_with(name, 'VCID_1.TIF')) OVER (PARTITION BY s[1], s[2]) AS is_modern
-    FROM (SELECT DISTINCT object_key, string_split(object_key, '/') AS s FROM store_objects WHERE bucket_name = 'landing')
+    FROM (SELECT DISTINCT object_key, string_split(object_key, '/') AS s FROM store_objects
+          WHERE bucket_name = 'landing')
     WHERE len(s) >= 3 AND s[1] IN ('l7', 'l8', 'sentinel')
 )
 SELECT object_key, l.sensor, scene_folder,
@@ -89,8 +91,10 @@ RUN_REPORT = f"""WITH {LINES},
 folders AS (SELECT DISTINCT sensor, folder FROM lines WHERE folder IS NOT NULL), {FOLDER_FILES},
 contents AS (SELECT sensor, folder, count(*) AS objects, sum(size_bytes) AS bytes FROM under GROUP BY ALL),
 listed AS (
-    SELECT *, run_day = min(run_day) OVER (PARTITION BY stage, sensor, folder) AS is_new, unnest([sensor, 'all']) AS label
-    FROM (SELECT run_day, stage, sensor, folder, count(*) AS n FROM lines WHERE stage IN ('selected', 'valid') GROUP BY ALL)
+    SELECT *, run_day = min(run_day) OVER (PARTITION BY stage, sensor, folder) AS is_new,
+           unnest([sensor, 'all']) AS label
+    FROM (SELECT run_day, stage, sensor, folder, count(*) AS n FROM lines WHERE stage IN ('selected', 'valid')
+          GROUP BY ALL)
     LEFT JOIN contents USING (sensor, folder)
 )
 SELECT run_day, stage, label AS sensor, sum(n)::BIGINT AS n_lines,

@@ -12,18 +12,19 @@ from verdance.operators.shapes import live_fields
 from verdance.operators.zonal import field_boxes
 from verdance.plans.selection import MapLayers
 from verdance.queries.scenes import START
-from verdance.sensors import SENSORS
+from verdance.sensors import SENSORS, Sensor
 from verdance.sources.manifests import SELECTED
+from verdance.sources.scene_index import stream_index_csv, write_index_csv
 from verdance.sources.storage import fresh_folder
 from verdance.sources.tables import read_input
 from verdance.streaming.acquisition import NewScenes, SceneReadiness, TransferVolume
-from verdance.streaming.base import replay
+from verdance.streaming.base import in_arrival_order, read_arrivals
 from verdance.streaming.imagery import FieldAlerts, RunningMosaic, TileEvi
 
 
 def stream_new_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of unpublished products since 2018 over European fields, from streams of the three indexes."""
-    indexes = {sensor.name: _replay(spark, data_dir, sensor.index_table, "listed_at") for sensor in SENSORS}
+    indexes = {sensor.name: _replay_index(spark, data_dir, sensor) for sensor in SENSORS}
     cells = MapLayers.read(spark, data_dir).wanted_cells(Region(continents=["EU"]), indexes)
     catalogue_path = f"{data_dir}/published_granules.parquet"
     job = NewScenes(fresh_folder(spark, "new-scenes"), cells, SceneFilter(START), catalogue_path)
@@ -64,4 +65,14 @@ def stream_field_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, arrival: str) -> DataFrame:
-    return replay(read_input(spark, data_dir, table), table, fresh_folder(spark, f"arriving-{table}"), arrival)
+    folder = fresh_folder(spark, f"arriving-{table}")
+    rows, files_per_batch = in_arrival_order(read_input(spark, data_dir, table), arrival)
+    rows.write.parquet(folder)
+    return read_arrivals(spark, table, folder, files_per_batch)
+
+
+def _replay_index(spark: SparkSession, data_dir: str, sensor: Sensor) -> DataFrame:
+    folder = fresh_folder(spark, f"arriving-{sensor.index_table}")
+    rows, files_per_batch = in_arrival_order(read_input(spark, data_dir, sensor.index_table), "listed_at")
+    write_index_csv(rows, folder)
+    return stream_index_csv(spark, sensor.name, folder, files_per_batch)

@@ -19,7 +19,8 @@ WHERE continent = 'EU' AND selection_day >= DATE '2018-01-01' AND (sensor <> 'l8
 STREAM_SCENE_READINESS = f"""WITH {LINES},
 folders AS (SELECT DISTINCT sensor, folder FROM lines WHERE stage = 'selected' AND folder IS NOT NULL), {FOLDER_FILES},
 needs AS (
-    SELECT sensor, folder, band, min(modified_at) AS met_at FROM files WHERE band IS NOT NULL OR is_metadata GROUP BY ALL
+    SELECT sensor, folder, band, min(modified_at) AS met_at FROM files WHERE band IS NOT NULL OR is_metadata
+    GROUP BY ALL
 )
 SELECT sensor, folder, min(met_at) AS first_at, max(met_at) AS ready_at,
        (epoch_us(ready_at) - epoch_us(first_at)) // 1000000 AS wait_seconds

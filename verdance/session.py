@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A shuffled tile becomes hundreds of pixel rows, so even a small partition is worth its own task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Jobs share many stages, whose generated code is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

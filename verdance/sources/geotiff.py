@@ -86,14 +86,15 @@ def write_geotiffs(rasters: DataFrame, blocks: DataFrame, no_data: float, factor
     a row per product, ``factor`` (1 for full resolution) and block; absent blocks are no data. Blocks are compressed
     wherever they are. Only their sizes are gathered, to lay out each file's directory, which comes first in the file.
     """
+    encoder = tiff.TileEncoder(no_data)
 
     def encode(cells: pa.Array, widths: pa.Array, block_factors: pa.Array) -> pa.Array:
         rows = zip(cells, widths.to_pylist(), block_factors.to_pylist())
         values = ((row.values.to_numpy(zero_copy_only=False).reshape(-1, w), factor) for row, w, factor in rows)
-        return pa.array((tiff.encode_tile(v, GRANULE_BLOCK // factor, no_data) for v, factor in values), pa.binary())
+        return pa.array((encoder(block, GRANULE_BLOCK // factor) for block, factor in values), pa.binary())
 
     def lay_out(files: pa.Array) -> pa.Array:
-        return pa.array((_layout(file, no_data, (1, *factors)) for file in files.to_pylist()), _LAYOUT)
+        return pa.array((_layout(file, encoder, (1, *factors)) for file in files.to_pylist()), _LAYOUT)
 
     data = F.arrow_udf(encode, "binary")("cells", "w", "factor")
     encoded = materialize(blocks.select("product_id", *_BLOCK, data.alias("data")))
@@ -111,14 +112,14 @@ def write_geotiffs(rasters: DataFrame, blocks: DataFrame, no_data: float, factor
     write_pieces(headers.union(bodies.select("uri", "file_bytes", "offsets", "data")))
 
 
-def _layout(file: dict, no_data: float, factors: Sequence[int]) -> tuple[bytes, list[int]]:
+def _layout(file: dict, encoder: tiff.TileEncoder, factors: Sequence[int]) -> tuple[bytes, list[int]]:
     """A file's header, and the offset of each of its blocks followed by the file's length."""
     place = tiff.Georeference(*(file[name] for name in PLACE))
     across, down = -(-place.width // GRANULE_BLOCK), -(-place.height // GRANULE_BLOCK)
     sizes = [block["size"] for block in file["blocks"]]
     is_big = sum(sizes) > _CLASSIC_LIMIT
     has_gaps = len(sizes) < across * down * len(factors)
-    blanks = [tiff.encode_tile(np.empty((0, 0)), GRANULE_BLOCK // f, no_data) if has_gaps else b"" for f in factors]
+    blanks = [encoder(np.empty((0, 0)), GRANULE_BLOCK // f) if has_gaps else b"" for f in factors]
 
     def directory(length: int) -> tuple[bytes, list[int]]:
         starts = list(accumulate([*map(len, blanks), *sizes], initial=length))
@@ -130,7 +131,7 @@ def _layout(file: dict, no_data: float, factors: Sequence[int]) -> tuple[bytes,
             for f in factors
         )
         images = [
-            {**full, **tiff.geo_tags(place, no_data, dict(file["statistics"] or ()))},
+            {**full, **tiff.geo_tags(place, encoder.no_data, dict(file["statistics"] or ()))},
             *({**overview, tiff.SUBFILE_TYPE: (tiff.LONG, [1])} for overview in overviews),
         ]
         return tiff.file_header(images, is_big), starts[len(blanks) :]

@@ -9,7 +9,17 @@ from verdance.functions.file_roles import MTL_SUFFIX
 from verdance.functions.keys import product_sensor
 from verdance.functions.text import iso_day, matches, number, trimmed
 from verdance.operators.staging import computed_once
-
+from verdance.sensors import by_sensor
+
+_BAND_VALUES = (
+    "radiance_mult",
+    "radiance_add",
+    "reflectance_mult",
+    "reflectance_add",
+    "quantize_cal_max",
+    "k1_constant",
+    "k2_constant",
+)
 _CLOCK = r"([01][0-9]|2[0-3]):([0-5][0-9]):((?:[0-5][0-9]|60)(?:\.[0-9]*)?)Z?"
 
 
@@ -61,35 +71,33 @@ def centre_time_seconds() -> Column:
 
 def calibration_table(metadata: DataFrame) -> DataFrame:
     """One row per product and band that its MTL mentions, with the values as written and no defaults filled in."""
-    suffixes = F.transform("keys", lambda key: F.regexp_extract(key, r"_BAND_(.+)\z", 1))
-    rows = computed_once(
-        metadata,
+
+    def of_band(band: Column) -> Column:
+        values = {name: band_number(name.upper(), band) for name in _BAND_VALUES}
+        values["quantize_cal_max"] = values["quantize_cal_max"].try_cast("int")
+        return F.struct(band.alias("band"), *(value.alias(name) for name, value in values.items()))
+
+    names = F.transform("keys", lambda key: F.concat(F.lit("B"), F.regexp_extract(key, r"_BAND_(.+)\z", 1)))
+    of_scene = dict(
         sun_elevation=mtl_number("SUN_ELEVATION"),
         sun_azimuth=mtl_number("SUN_AZIMUTH"),
         earth_sun_distance=mtl_number("EARTH_SUN_DISTANCE"),
         date_acquired=acquired_day(),
-    ).withColumn("suffix", F.explode(F.array_remove(F.array_distinct(suffixes), "")))
-    band = F.concat(F.lit("B"), "suffix")
-
-    def numbers(*names: str) -> list[Column]:
-        return [band_number(name.upper(), band).alias(name) for name in names]
-
-    return rows.select(
-        "product_id",
-        band.alias("band"),
-        *numbers("radiance_mult", "radiance_add", "reflectance_mult", "reflectance_add"),
-        band_number("QUANTIZE_CAL_MAX", band).try_cast("int").alias("quantize_cal_max"),
-        *numbers("k1_constant", "k2_constant"),
-        "sun_elevation",
-        "sun_azimuth",
-        "earth_sun_distance",
-        "date_acquired",
     )
+    bands = F.transform(F.array_remove(F.array_distinct(names), "B"), of_band)
+    return computed_once(metadata, bands=bands, **of_scene).select("product_id", F.inline("bands"), *of_scene)
 
 
 def incomplete_files(metadata: DataFrame) -> DataFrame:
-    """The products whose MTL has no readable gain, or lacks one of the sun's angles."""
-    has_gain = F.exists("keys", lambda key: key.contains("_MULT_BAND_") & mtl_number(key).isNotNull())
-    lacks_sun = mtl_number("SUN_ELEVATION").isNull() | mtl_number("SUN_AZIMUTH").isNull()
-    checked = computed_once(metadata, lacks_gains=~has_gain, lacks_sun_angles=lacks_sun)
-    return checked.select("product_id", "lacks_gains", "lacks_sun_angles").where("lacks_gains OR lacks_sun_angles")
+    """The products whose MTL leaves stack bands without a gain and offset, or lacks one of the sun's angles."""
+
+    def lacks_gains(band: Column) -> Column:
+        pairs = (band_number(f"{to}_MULT", band) + band_number(f"{to}_ADD", band) for to in ("RADIANCE", "REFLECTANCE"))
+        return F.coalesce(*pairs).isNull()
+
+    findings = dict(
+        bands_without_gains=F.filter(by_sensor(lambda sensor: F.lit(list(sensor.stack_bands))), lacks_gains),
+        lacks_sun_angles=mtl_number("SUN_ELEVATION").isNull() | mtl_number("SUN_AZIMUTH").isNull(),
+    )
+    checked = computed_once(metadata, **findings).select("product_id", *findings)
+    return checked.where((F.size("bands_without_gains") > 0) | F.col("lacks_sun_angles"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from verdance.functions.paths import after_segments, segment
 from verdance.operators.staging import materialize, materialize_and_measure
-from verdance.sources.storage import create_file, locate, open_file, qualify
+from verdance.sources.storage import create_file, exists, locate, open_file, qualify
 
 _CHUNK_BYTES = 8 * 1024 * 1024
 _FIRST_FOLDER_BUDGET, _BUDGET_GROWTH, _LAST_FOLDER_BUDGET = 64, 32, 16_384
@@ -71,14 +71,19 @@ def filter_objects(objects: DataFrame, include: str | None = None, exclude: str
     return objects if exclude is None else objects.where(~key.rlike(exclude))
 
 
-def copy_files(plan: DataFrame, source: Column, target: Column) -> DataFrame:
-    """Copy each row's ``source`` URI over its ``target`` URI now; targets must be distinct.
+def copy_files(plan: DataFrame, source: Column, target: Column, overwrite: bool = True) -> DataFrame:
+    """Copy each row's ``source`` URI to its ``target`` URI now; targets must be distinct.
 
-    Adds ``status`` (``copied`` or ``failed``), ``error``, and the ``n_bytes`` and ``sha256`` of the target as read
-    back. A failed copy doesn't stop the others, and a retried task only writes the same files again.
+    Adds ``status``, ``error``, and the ``n_bytes`` and ``sha256`` of the target as read back. The status is
+    ``copied``, ``failed``, or ``skipped`` for a target that exists and is not to be overwritten. A failed copy doesn't
+    stop the others, and a retried task only writes the same files again.
     """
+
+    def copy_batch(sources: pa.Array, targets: pa.Array) -> pa.Array:
+        return pa.array(map(partial(_copy, overwrite), sources.to_pylist(), targets.to_pylist()), _OUTCOME)
+
     tasks = plan.sparkSession.sparkContext.defaultParallelism * _COPY_TASKS_PER_CORE
-    copy = F.arrow_udf(_copy_batch, _OUTCOME_DDL).asNondeterministic()
+    copy = F.arrow_udf(copy_batch, _OUTCOME_DDL).asNondeterministic()
     copied = plan.repartition(tasks, target).withColumn("outcome", copy(source, target))
     return materialize(copied.select(*plan.columns, "outcome.*"))
 
@@ -109,12 +114,10 @@ def _walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.RecordBatch.from_struct_array(pa.array([(path, True, None, None) for path in folders], _ENTRY))
 
 
-def _copy_batch(sources: pa.Array, targets: pa.Array) -> pa.Array:
-    return pa.array(map(_copy, sources.to_pylist(), targets.to_pylist()), _OUTCOME)
-
-
-def _copy(source: str, target: str) -> tuple:
+def _copy(overwrite: bool, source: str, target: str) -> tuple:
     try:
+        if not overwrite and exists(target):
+            return "skipped", None, None, None
         with open_file(source) as reader, create_file(target) as writer:
             for chunk in _chunks(reader):
                 writer.write(chunk)

@@ -12,7 +12,6 @@ from verdance.functions.file_roles import MTL_SUFFIX, SENTINEL_PRODUCT_XML, SENT
 from verdance.functions.keys import product_of_folder
 from verdance.functions.paths import last_segment
 from verdance.sensors import SENTINEL
-from verdance.sources.geotiff import BAND_FILE_SUFFIX
 from verdance.sources.object_store import store_prefix
 from verdance.sources.storage import open_file
 

@@ -10,11 +10,23 @@ from verdance.sensors import SENSORS, sensor_named
 from verdance.sources.tables import SCHEMAS, read_input
 
 _DIALECT = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-_WRITTEN_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-_READABLE_TIMES = "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSSSSS]['Z']"
+
+# With a null marker that never occurs, only a bare empty field is null and a quoted one stays empty text.
+_READ_OPTIONS = dict(
+    _DIALECT,
+    mode="FAILFAST",
+    multiLine=True,
+    nullValue="\0",
+    timestampNTZFormat="yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSSSSS]['Z']",
+)
 
 # Gzip cannot be split, so a large index is written as many files that load in parallel.
-_ROWS_PER_FILE = 1_000_000
+_WRITE_OPTIONS = dict(
+    _DIALECT,
+    compression="gzip",
+    maxRecordsPerFile=1_000_000,
+    timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
+)
 
 
 def read_index_csv(spark: SparkSession, sensor: str, path: str, has_listed_at: bool = True) -> DataFrame:
@@ -22,10 +34,7 @@ def read_index_csv(spark: SparkSession, sensor: str, path: str, has_listed_at: b
 
     A provider's own dump lacks the last column, ``listed_at``; its rows then take the time of their file.
     """
-    schema = StructType.fromDDL(SCHEMAS[sensor_named(sensor).index_table])
-    # With a null marker that never occurs, only a bare empty field is null and a quoted one stays empty text.
-    options = dict(mode="FAILFAST", multiLine=True, nullValue="\0", timestampNTZFormat=_READABLE_TIMES)
-    reader = spark.read.options(**_DIALECT, **options)
+    reader, schema = spark.read.options(**_READ_OPTIONS), _schema(sensor)
     if has_listed_at:
         return reader.schema(schema).csv(path)
     file_time = F.timestamp_add(
@@ -34,12 +43,21 @@ def read_index_csv(spark: SparkSession, sensor: str, path: str, has_listed_at: b
     return reader.schema(schema[:-1]).csv(path).withColumn("listed_at", file_time)
 
 
+def stream_index_csv(spark: SparkSession, sensor: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The index files that arrive in a folder, as a stream that is read like :func:`read_index_csv`."""
+    reader = spark.readStream.options(**_READ_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(_schema(sensor)).csv(folder)
+
+
 def write_index_csv(index: DataFrame, path: str) -> None:
     """Export an index so that :func:`read_index_csv` gives back the same rows."""
-    options = dict(compression="gzip", timestampNTZFormat=_WRITTEN_TIME, maxRecordsPerFile=_ROWS_PER_FILE)
-    index.write.options(**_DIALECT, **options).csv(path)
+    index.write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_indexes(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The Parquet index table of every sensor, by sensor name."""
     return {sensor.name: read_input(spark, data_dir, sensor.index_table) for sensor in SENSORS}
+
+
+def _schema(sensor: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[sensor_named(sensor).index_table])

@@ -35,7 +35,8 @@ class NewScenes(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         catalogue = read_table(self.spark, self._catalogue_path, SCHEMAS["published_granules"])
         urls = unpublished(batch.distinct(), catalogue).select("sensor", "url").distinct()
-        append_missing(urls.withColumn("folder", folder_of(F.col("url"))), f"{self.folder}/work_list", ["sensor", "url"])
+        work = urls.withColumn("folder", folder_of(F.col("url")))
+        append_missing(work, f"{self.folder}/work_list", ["sensor", "url"])
 
     def read(self) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/work_list", "sensor string, url string, folder string")

@@ -17,13 +17,14 @@ def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(rows: DataFrame, table: str, folder: str, arrival: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table's rows unchanged in several batches, for a backfill or to try a job on past data."""
-    spark = rows.sparkSession
-    files_per_batch = math.ceil(spark.sparkContext.defaultParallelism / batches)
+def in_arrival_order(rows: DataFrame, arrival: str, batches: int = 3) -> tuple[DataFrame, int]:
+    """A stored table's rows arranged into files by time of arrival, and how many of the files make a batch.
+
+    Writing them to a folder and streaming that replays the past, for a backfill or to try a job.
+    """
+    files_per_batch = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / batches)
     ties = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType) and field.name != arrival]
-    rows.repartitionByRange(batches * files_per_batch, arrival, *ties).write.parquet(folder)
-    return read_arrivals(spark, table, folder, files_per_batch)
+    return rows.repartitionByRange(batches * files_per_batch, arrival, *ties), files_per_batch
 
 
 class StreamJob(ABC):

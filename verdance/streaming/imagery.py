@@ -97,7 +97,7 @@ class RunningMosaic(StreamJob):
         self._mosaic.merge(mosaic.withColumn("pixels", without_counts), overlay)
 
     def read(self) -> DataFrame:
-        return composites.mosaic_pixels(self._mosaic.read()).select("y", "x", "evi", "capture_date", "product_id")
+        return composites.pixel_rows(self._mosaic.read()).select("y", "x", "evi", "capture_date", "product_id")
 
 
 class FieldAlerts(StreamJob):
