@@ -87,6 +87,21 @@ def mtl_row(product: str, **values) -> dict:
     return dict(product_id=product, file_name=f"{product}_MTL.txt", file_text="\n".join(lines))
 
 
+def tile_xml(*grids: tuple) -> str:
+    """Granule XML from grids given as (tag, attributes, step, zenith lines, azimuth lines)."""
+
+    def side(name: str, step: int, lines: list[str]) -> str:
+        values = "".join(f"<VALUES>{line}</VALUES>" for line in lines)
+        steps = f"<COL_STEP>{step}</COL_STEP><ROW_STEP>{step}</ROW_STEP>"
+        return f"<{name}>{steps}<Values_List>{values}</Values_List></{name}>"
+
+    body = "".join(
+        f"<{tag} {attributes}>{side('Zenith', step, zenith)}{side('Azimuth', step, azimuth)}</{tag}>"
+        for tag, attributes, step, zenith, azimuth in grids
+    )
+    return f"<Tile_Metadata><Geometric_Info><Tile_Angles>{body}</Tile_Angles></Geometric_Info></Tile_Metadata>"
+
+
 def planted_scene(height: int = 60, width: int = 100) -> dict[str, np.ndarray]:
     """The Landsat-8 bands of a green plain with a cloud, its shadow 40 pixels to the west, a lake and some snow."""
     spectra = {

@@ -159,6 +159,16 @@ def test_a_planted_scene_gets_all_six_classes(spark, setting):
     assert [names[at] for at in [(50, 15), (50, 85), (59, 50)]] == ["water", "snow", "fill"]
 
 
+def test_agreement_with_a_mask_that_calls_the_upper_half_clear(spark):
+    bands = {**planted_scene(), "MASK": np.ones((30, 100))}
+    tiles = [row for band, values in bands.items() for row in band_rows(L8_PRODUCT, band, values)]
+    inputs = table(spark, "band_tiles", tiles * 2), table(spark, "scene_files", [mtl_row(L8_PRODUCT)])
+    counts = dict(clear=2560, cloud=220, shadow=220)
+    assert rows_of(class_mask.mask_agreement(*inputs)) == [
+        ("l8", "clear", name, n, n / 3000) for name, n in counts.items()
+    ]
+
+
 def test_full_masks_cover_the_clouds_of_the_supplied_masks(spark, data_dir, stored_masks):
     found = rows_of(cloud_queries.full_class_mask(spark, data_dir), "product_id", "y", "x", "pixel_class")
     assert len({row[:3] for row in found}) == len(found)

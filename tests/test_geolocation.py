@@ -10,11 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import L8_PRODUCT, S2_PRODUCT, band_rows, fields, mtl_row, rows_of, table
+from tests.builders import L8_PRODUCT, S2_PRODUCT, band_rows, fields, mtl_row, rows_of, table, tile_xml
 from tests.comparison import assert_same_rows, run_sql
 from tests.plain import earth, geometry, rasters
 from verdance.operators import angles, projection, zonal
 from verdance.operators.bands import role_layers, stack_tiles
+from verdance.operators.calibration import toa_reflectance_by_local_sun
 from verdance.operators.shapes import live_fields
 from verdance.operators.warp import warp
 from verdance.queries import bands as band_queries
@@ -162,6 +163,24 @@ def test_sun_angles_of_the_stored_scenes(spark, data_dir, places, red_pixels):
         assert np.degrees(np.linalg.norm(given - true, axis=0)).max() < 0.03
 
 
+def test_sun_angles_anywhere_need_a_readable_time(spark):
+    clocks = {f"LC08_{n}": '"23:59:30.25Z"' for n in range(len(PLACES))} | {"LC08_late": "24:10:00Z", "LC08_none": None}
+    where = dict(zip(clocks, [*PLACES.values()] * 2))
+    tiles = [band_rows(name, "B4", [[0, 5000]], epsg=place[0], origin=place[1:])[0] for name, place in where.items()]
+    files = table(spark, "scene_files", [mtl_row(name, SCENE_CENTER_TIME=clock) for name, clock in clocks.items()])
+    band_tiles = table(spark, "band_tiles", tiles * 2)
+    found = rows_of(angles.landsat_sun_angles(stack_tiles(band_tiles, role_layers("red")), read_mtl(files)))
+    assert [row[:3] for row in found] == [(f"LC08_{n}", 0, 1) for n in range(len(PLACES))]
+    for name, _, _, zenith, azimuth in found:
+        east, north, up = earth.sun_vector(*centres([(0, 1)], (*where[name], 30)), datetime(2018, 6, 12, 23, 59, 30))
+        assert (zenith, azimuth) == pytest.approx(
+            np.degrees([*np.arccos(up), *np.arctan2(east, north)]) % 360, abs=0.05
+        )
+    sunlit = {name: round(2500 / np.cos(np.radians(zenith))) for name, _, _, zenith, _ in found if zenith < 90}
+    assert 0 < len(sunlit) < len(found)
+    assert dict(rows_of(toa_reflectance_by_local_sun(band_tiles, files), "product_id", "b4")) == sunlit
+
+
 def test_reflectance_under_the_local_sun(spark, data_dir):
     statement = f"""WITH {CALIBRATED} SELECT product_id, y, x, reflectance * sin(radians(sun_elevation)) AS overhead
                     FROM calibrated JOIN mtl_scenes USING (product_id) WHERE band = 'B4' AND reflectance IS NOT NULL"""
@@ -191,21 +210,6 @@ def test_view_angles_across_a_whole_swath(spark):
     assert (west[2], east[2]) == pytest.approx((104.3, 284.3), abs=1)
 
 
-def tile_xml(*grids: tuple) -> str:
-    """Made-up granule XML from (tag, attributes, step, zenith lines, azimuth lines)."""
-
-    def side(name: str, step: int, lines: list[str]) -> str:
-        values = "".join(f"<VALUES>{line}</VALUES>" for line in lines)
-        steps = f"<COL_STEP>{step}</COL_STEP><ROW_STEP>{step}</ROW_STEP>"
-        return f"<{name}>{steps}<Values_List>{values}</Values_List></{name}>"
-
-    body = "".join(
-        f"<{tag} {attributes}>{side('Zenith', step, zenith)}{side('Azimuth', step, azimuth)}</{tag}>"
-        for tag, attributes, step, zenith, azimuth in grids
-    )
-    return f"<Tile_Metadata><Geometric_Info><Tile_Angles>{body}</Tile_Angles></Geometric_Info></Tile_Metadata>"
-
-
 def test_pixel_angles_from_ragged_grids_of_different_steps(spark):
     view = "Viewing_Incidence_Angles_Grids"
     text = tile_xml(

@@ -16,6 +16,7 @@ from verdance.operators.blocks import BLOCK_SETTING
 from verdance.operators.shapes import live_fields
 from verdance.queries import granules as granule_queries
 from verdance.queries.common_sql import EVI_PIXELS
+from verdance.queries.granules_sql import EXACT_OBSERVED_PIXELS
 from verdance.sources.tables import read_input, replace_partitions
 
 DAY = date(2021, 6, 7)
@@ -100,6 +101,23 @@ def test_a_rerun_replaces_only_its_own_months(spark, tmp_path):
     assert rows_of(store(("202102", 3))) == rows_of(store()) == [("202101", 1), ("202102", 3)]
 
 
+def test_estimates_of_few_odd_values_are_exact(spark):
+    cells = [0.25, 0.5, 0.75, 1.0, 0.0, 1.5, float("nan"), float("inf"), -9999.0] + [None] * 247
+    days = dict(a=date(2020, 12, 31), b=date(2021, 1, 1), c=date(2021, 1, 31))
+    rows = [evi_row(f"LC08_{name}", day, 0, 0, cells) for name, day in days.items()] * 2
+    rows += [evi_row("S2_one", DAY, 0, 0, [None] * 255 + [0.125]), evi_row("LE07_short", DAY, 0, 0, [0.5])]
+    tiles = tiles_of(spark, *rows, evi_row("LE07_blank", date(2021, 3, 1), 0, 0, -9999.0))
+    assert rows_of(monitoring.approximate_coverage(tiles)) == [
+        ("202012", 4, 4, 4), ("202101", 8, 4, 4), ("202106", 1, 1, 5)
+    ]
+    assert rows_of(monitoring.approximate_quantiles(tiles)) == [
+        *(("l8", month, count, 0.25, 0.5, 1.0) for month, count in (("202012", 4), ("202101", 8), ("all", 12))),
+        *(("sentinel", month, 1, 0.125, 0.125, 0.125) for month in ("202106", "all")),
+    ]
+    [statistics] = rows_of(granules.statistics(tiles.where("product_id = 'LC08_a'")))
+    assert statistics[1:] == (4, 0.25, 1.0, 0.625, pytest.approx(0.279508, abs=1e-6))
+
+
 def test_estimated_quantiles_are_within_their_rank_error(spark, data_dir):
     values = run_sql(
         data_dir, f"WITH {EVI_PIXELS} SELECT sensor, unnest([year_month, 'all']) AS month, evi FROM valid_pixels"
@@ -114,12 +132,6 @@ def test_estimated_quantiles_are_within_their_rank_error(spark, data_dir):
 
 
 def test_estimated_coverage_is_within_two_percent(spark, data_dir):
-    statement = f"""WITH {EVI_PIXELS}
-        SELECT m.year_month, count(*) FILTER (p.year_month = m.year_month) AS n_values,
-               count(DISTINCT (y, x)) FILTER (p.year_month = m.year_month) AS in_month,
-               count(DISTINCT (y, x)) AS in_year
-        FROM (SELECT DISTINCT year_month FROM valid_pixels) m
-        JOIN valid_pixels p ON p.year_month[:4] = m.year_month[:4] AND p.year_month <= m.year_month GROUP BY ALL"""
     found = rows_of(granule_queries.approx_observed_pixels(spark, data_dir))
-    exact = rows_of(run_sql(data_dir, statement))
+    exact = rows_of(run_sql(data_dir, EXACT_OBSERVED_PIXELS))
     assert found == [(*row[:2], *(pytest.approx(count, rel=0.02) for count in row[2:])) for row in exact]

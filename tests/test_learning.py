@@ -12,25 +12,18 @@ from tests.builders import L8_PRODUCT, band_rows, mtl_row, planted_scene, rows_o
 from tests.comparison import assert_same_rows, run_sql
 from verdance.learning import cloud_classes, crop_types, forecast, seasons
 from verdance.learning.models import accuracy_by_class
-from verdance.queries import learning
-from verdance.queries.clouds_sql import TESTED_PIXELS
-from verdance.queries.common_sql import FIELD_PIXELS
+from verdance.queries import learning, learning_sql
 from verdance.sources.tables import read_inputs
 
 PROFILES = "field_id bigint, n_months int, profile array<double>, is_southern boolean, crop string"
 MONTHLY = "field_id bigint, month date, evi double, is_southern boolean"
-MONTHLY_SQL = f"""{FIELD_PIXELS}, monthly AS (
-    SELECT field_id, date_trunc('month', capture_date) AS month, avg(evi) AS evi
-    FROM field_pixels WHERE evi IS NOT NULL GROUP BY ALL)"""
 
 
 def test_cloud_classes_of_held_out_scenes(spark, data_dir, tmp_path):
     tiles, files = read_inputs(spark, data_dir, "band_tiles", "scene_files")
     predicted = cloud_classes.learn_cloud_classes(tiles, files, str(tmp_path))
-    statement = f"""WITH {TESTED_PIXELS}
-        SELECT product_id, y, x, class FROM tested LEFT JOIN classes USING (product_id, y, x)
-        WHERE string_split(product_id, '_')[if(is_sentinel, 3, 4)][7:8]::INTEGER % 4 = 0"""
-    pixels = run_sql(data_dir, statement).to_pandas().merge(predicted.toPandas(), how="outer", indicator=True)
+    truth = run_sql(data_dir, learning_sql.HELD_OUT_PIXEL_CLASSES).to_pandas()
+    pixels = truth.merge(predicted.toPandas(), how="outer", indicator=True)
     assert (pixels["_merge"] == "both").all() and pixels.predicted_class.between(1, 5).all()
     labelled = pixels[pixels["class"].between(1, 5)]
     report = spark.read.parquet(f"{tmp_path}/accuracy").toPandas().set_index("class")
@@ -42,18 +35,15 @@ def test_cloud_classes_of_held_out_scenes(spark, data_dir, tmp_path):
 
 
 def test_crops_of_held_out_fields(spark, data_dir):
-    statement = f"""WITH {MONTHLY_SQL} SELECT DISTINCT field_id, crop FROM monthly JOIN field_shapes USING (field_id)
-                    WHERE year(month) = 2021 AND (crop IS NULL OR field_id % 4 = 0)"""
-    reported = dict(rows_of(run_sql(data_dir, statement)))
+    reported = dict(rows_of(run_sql(data_dir, learning_sql.HELD_OUT_FIELD_CROPS)))
     predicted = rows_of(learning.learn_crop_types(spark, data_dir))
     assert [field_id for field_id, crop in predicted if crop] == list(reported)
     assert np.mean([crop == reported[field_id] for field_id, crop in predicted if reported[field_id]]) > 0.8
 
 
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, data_dir):
-    statement = f"""WITH {MONTHLY_SQL} SELECT field_id, list(month(month) ORDER BY month), list(evi ORDER BY month)
-                    FROM monthly WHERE year(month) = 2021 GROUP BY ALL HAVING count(*) >= 6"""
-    observed, found = rows_of(run_sql(data_dir, statement)), rows_of(learning.cluster_field_seasons(spark, data_dir))
+    observed = rows_of(run_sql(data_dir, learning_sql.WELL_OBSERVED_SEASONS))
+    found = rows_of(learning.cluster_field_seasons(spark, data_dir))
     assert [row[:2] for row in found] == [(field_id, len(months)) for field_id, months, _ in observed]
     profiles = np.array([np.interp(range(1, 13), months, values) for _, months, values in observed])
     names, cluster = np.unique([row[2] for row in found], return_inverse=True)
@@ -66,18 +56,25 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, data_dir):
 
 
 def test_the_forecast_beats_repeating_last_month(spark, data_dir):
-    statement = f"""WITH {MONTHLY_SQL}
-        SELECT m.field_id, strftime(m.month, '%Y%m') AS year_month, p.evi AS previous_evi, m.evi AS actual_evi
-        FROM monthly m JOIN monthly p ON p.field_id = m.field_id AND p.month + INTERVAL 1 MONTH = m.month
-        WHERE year(m.month) = 2021"""
     found = learning.forecast_field_evi(spark, data_dir).toArrow()
-    assert_same_rows(found.drop_columns("forecast_evi"), run_sql(data_dir, statement))
+    assert_same_rows(found.drop_columns("forecast_evi"), run_sql(data_dir, learning_sql.CONSECUTIVE_MONTHS))
     rows = found.to_pandas()
     assert rows.forecast_evi.between(0, 1).all()
     errors = rows[["forecast_evi", "previous_evi"]].sub(rows.actual_evi, axis=0).abs().mean()
     assert errors.forecast_evi < 0.75 * errors.previous_evi
 
 
+def test_crops_learnt_in_the_north_are_recognised_in_the_south(spark, tmp_path):
+    draw, peaks, rows = np.random.default_rng(7), {"wheat": 3, "maize": 6, "soy": 8}, []
+    for field_id, crop in enumerate(draw.choice(list(peaks), 120).tolist()):
+        is_southern = field_id % 4 == 0
+        season = 0.2 + 0.6 * np.exp(-((np.arange(12) - peaks[crop]) ** 2) / 3) + draw.normal(0, 0.03, 12)
+        rows.append((field_id, 12, np.roll(season, 6 * is_southern).tolist(), is_southern, crop))
+    unlabelled = (*rows[1][:4], None)
+    predicted = crop_types.learn_crop_types(table(spark, PROFILES, [rows[0], unlabelled, *rows[2:]]), str(tmp_path))
+    assert rows_of(predicted) == [(row[0], row[4]) for row in rows if row[3] or row[0] == 1]
+
+
 def test_a_forecast_sees_nothing_of_its_own_month_or_later(spark):
     def inputs_of_march(march_and_later: float) -> list:
         months = [date(year, month, 1) for year in (2020, 2021) for month in range(1, 13)]

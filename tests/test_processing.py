@@ -7,14 +7,26 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tests.builders import L8_PRODUCT, RUN_DAY, S2_PRODUCT, band_rows, evi_row, mtl_row, planted_scene, rows_of, table
+from tests.builders import (
+    L8_PRODUCT,
+    RUN_DAY,
+    S2_PRODUCT,
+    band_rows,
+    evi_row,
+    mtl_row,
+    planted_scene,
+    rows_of,
+    table,
+    tile_xml,
+)
 from tests.comparison import run_sql
 from tests.plain.tiff_files import images
 from verdance.operators.catalogue import published_scenes
 from verdance.plans import processing, publishing
 from verdance.queries import bands as band_queries
 from verdance.queries import clouds as cloud_queries
-from verdance.queries.clouds_sql import TESTED_PIXELS
+from verdance.queries.clouds_sql import SCENE_SCREENING, SCENES_UNDER_SUPPLIED_MASKS
+from verdance.sensors import L8, SENTINEL
 
 GRANULE = "l818302920180612T000000_EVI_wgs84_masked_tiled.tif"
 TWIN, NO_BAND, NO_MTL, NIGHT = (L8_PRODUCT[:-2] + ending for ending in ("T2", "X1", "X2", "X3"))
@@ -66,6 +78,28 @@ def test_a_stopped_run_is_finished_without_loss_or_repeats(spark, scenes, tmp_pa
     assert rows_of(quarantine, "product_id", "reason") == [row[:2] for row in outcomes[2:]]
 
 
+def test_a_planted_sentinel_scene_of_three_resolutions(spark, tmp_path):
+    planted, broken, tiles = planted_scene(width=102), S2_PRODUCT[:-1] + "4", []
+    by_band = {SENTINEL.roles[role]: planted[L8.roles[role]] for role in SENTINEL.roles}
+    for band in SENTINEL.required_bands:
+        values, size = by_band.get(band, planted["B1"]), 20
+        if band in ("B02", "B03", "B04", "B08"):
+            values, size = np.kron(values, [[0, 0], [0, 1]]), 10
+        elif band in ("B01", "B09", "B10"):
+            values, size = values[::3, ::3], 60
+        tiles += band_rows(S2_PRODUCT, band, values, size) + band_rows(broken, band, values[:1, :1], size)
+    # Under this sun a cloud at 400 m casts its shadow 800 m, or the planted 40 pixels, to the west.
+    xml = tile_xml(("Sun_Angles_Grid", "", 5000, ["63.435"], ["90"]))
+    files = [(S2_PRODUCT, "MTD_TL.xml", xml, None), (broken, "MTD_TL.xml", xml[:-1], None)]
+    inputs = table(spark, "band_tiles", tiles), table(spark, "scene_files", files)
+    outcomes = processing.process_scenes(*inputs, "sentinel", RUN_DAY, str(tmp_path), f"{tmp_path}/catalogue")
+    granule = "202203/s2T34TFR20180612T000000_EVI_wgs84_masked_tiled.tif"
+    assert rows_of(outcomes) == [
+        (S2_PRODUCT, None, granule, 58 * 102, 440, pytest.approx(2.5 * 2900 / 11_100, abs=1e-3)),
+        (broken, "no_metadata", None, None, None, None),
+    ]
+
+
 def test_an_unknown_sensor_is_refused(scenes, tmp_path):
     with pytest.raises(ValueError, match="unknown sensor"):
         processing.process_scenes(*scenes, "l9", RUN_DAY, str(tmp_path), f"{tmp_path}/catalogue")
@@ -73,22 +107,10 @@ def test_an_unknown_sensor_is_refused(scenes, tmp_path):
 
 @pytest.mark.parametrize("query", [cloud_queries.process_landsat_scenes, cloud_queries.process_sentinel_scenes])
 def test_detected_masks_agree_with_the_supplied_ones(spark, data_dir, query):
-    statement = f"""WITH {TESTED_PIXELS}
-        SELECT product_id, count(*) AS complete, count(class) AS labelled,
-               count(*) FILTER (class IN (2, 3)) AS obscured,
-               count(*) FILTER (class NOT IN (2, 3) AND evi > 0 AND evi <= 1) AS usable,
-               avg(evi) FILTER (class NOT IN (2, 3) AND evi > 0 AND evi <= 1) AS mean
-        FROM tested JOIN indexed USING (product_id, y, x) GROUP BY ALL"""
-    outcomes = query(spark, data_dir).toPandas().merge(run_sql(data_dir, statement).to_pandas(), how="left")
+    supplied = run_sql(data_dir, SCENES_UNDER_SUPPLIED_MASKS).to_pandas()
+    outcomes = query(spark, data_dir).toPandas().merge(supplied, how="left")
     assert outcomes.product_id.is_unique and outcomes[outcomes.reason == "no_pixels"].complete.isna().all()
-    screening = """
-        SELECT product_id, CASE
-            WHEN count(DISTINCT band) FILTER (len(cells) = h * w AND band NOT IN ('MASK', 'B8', 'B80'))
-                 < CASE sensor WHEN 'l7' THEN 8 WHEN 'l8' THEN 10 ELSE 13 END THEN 'missing_band'
-            WHEN product_id NOT IN (SELECT product_id FROM scene_files WHERE file_text IS NOT NULL
-                 AND (file_name LIKE '%MTL.txt' OR file_text LIKE '%</Tile_Metadata>%')) THEN 'no_metadata' END
-        FROM band_tiles GROUP BY product_id, sensor"""
-    reasons = dict(rows_of(run_sql(data_dir, screening)))
+    reasons = dict(rows_of(run_sql(data_dir, SCENE_SCREENING)))
     assert [None if reason == "no_pixels" else reason for reason in outcomes.reason] == [
         reasons[name] for name in outcomes.product_id
     ]

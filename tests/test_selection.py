@@ -154,7 +154,7 @@ def test_merges_commute_and_a_stopped_one_changes_nothing(spark, tmp_path, monke
     forward, backward = (SceneTable(spark, f"{tmp_path}/{name}") for name in ("forward", "backward"))
     forward.merge(first)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(storage, "write_text", stop)
+        patch.setattr(storage, "write_note", stop)
         forward.merge(second)
     assert rows_of(forward.read(), "url", "cloud_cover") == [("a", 5), ("b", 70)]
     assert len(forward.unused_folders()) == 1

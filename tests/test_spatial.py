@@ -150,6 +150,18 @@ def test_a_crowd_of_different_fields_on_one_spot_is_not_compared_pair_by_pair(sp
     assert rows_of(blocks) == [(0, 30_000), (30_000, 1)]
 
 
+def test_outlines_are_the_same_only_with_equal_type_and_coordinates(spark):
+    ring = "(0 0,2 0,0 2,0 0)"
+    geoms = [f"POLYGON({ring})", "polygon ((-0.0 0, 2e0 0, 0 2.00, 0 0))", f"MULTIPOLYGON(({ring}))"]
+    geoms += ["POLYGON((2 0,0 2,0 0,2 0))", box_wkt(7, 7, 8, 8), None]
+    layer = [(n, ("sites", "production_fields")[n % 2], "F", None, geom) for n, geom in enumerate(geoms)]
+    countries = table(spark, "countries", [("XA", "EU", box_wkt(1, 1, 5, 5))] * 2 + [("XB", "AF", box_wkt(6, 6, 9, 9))])
+    found = coverage.area_of_interest(
+        live_fields(table(spark, "field_shapes", layer)), countries, coverage.Region("EU")
+    )
+    assert rows_of(found.drop("geom")) == [(0, 2, 2, 2.0), (2, 1, 1, 2.0), (3, 1, 1, 2.0)]
+
+
 def test_area_of_interest_holds_each_written_outline_once(spark, data_dir):
     inside = run_sql(
         data_dir,

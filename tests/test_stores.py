@@ -16,9 +16,9 @@ from verdance.operators.validation import check_rated_lines
 from verdance.plans.transfers import archive_scenes, download_scenes
 from verdance.plans.validation import validate_scenes
 from verdance.sensors import L7
-from verdance.sources import storage
 from verdance.sources.manifests import read_lists, write_lists
 from verdance.sources.object_store import list_objects
+from verdance.sources.task_files import create_file
 
 
 def lines_of(spark, stage: str, *lines: tuple[str, str | None]):
@@ -169,7 +169,7 @@ def test_a_flat_resumed_download_keeps_what_has_landed(spark, tmp_path):
 
 def test_a_stopped_write_leaves_the_old_file_and_no_other(tmp_path):
     make_files(tmp_path, ["old"])
-    with pytest.raises(InterruptedError), storage.create_file(f"file://{tmp_path}/old") as stream:
+    with pytest.raises(InterruptedError), create_file(f"file://{tmp_path}/old") as stream:
         stream.write(b"half")
         raise InterruptedError
     assert files_in(tmp_path) == {"old": "old"}

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdance.functions.keys import product_scene_id
-from verdance.grids import CLEAR, WATER
+from verdance.grids import CLASS_NAMES, CLEAR, WATER
 from verdance.learning.models import SEED, accuracy_by_class, fit_and_save, with_features
 from verdance.operators.cloud_detection import REFLECTIVE, spectral_pixels, spectral_stack
-from verdance.operators.staging import materialize, materialize_and_measure
+from verdance.operators.staging import materialize
 from verdance.sensors import SENSORS
 from verdance.sources.tables import write_table
 
@@ -23,8 +23,8 @@ def is_every_fourth_day() -> Column:
     return (day % 4).eqNullSafe(0)
 
 
-def pixel_examples(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
-    """Each complete pixel with its ``inputs``, and its ``label`` if the mask gives it a class.
+def pixel_examples(stack: DataFrame) -> DataFrame:
+    """Each complete pixel of a stack with its ``inputs``, and its ``label`` if the mask gives it a class.
 
     The inputs are the reflectances that all sensors have and indices of them, so one model serves all three.
     """
@@ -32,14 +32,8 @@ def pixel_examples(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
     derived = (blue - 0.5 * red, nir + swir1, F.try_divide(nir - swir1, nir + swir1))
     inputs = [F.coalesce(value, F.lit(0.0)) for value in (*REFLECTIVE, "ndvi", "ndsi", "whiteness", *derived)]
     given = F.get("mask", F.col("spot"))
-    return spectral_pixels(spectral_stack(band_tiles, scene_files, SENSORS, "mask")).select(
-        "product_id",
-        "sensor",
-        "y",
-        "x",
-        F.array(*inputs).cast("array<float>").alias("inputs"),
-        F.when(given.between(CLEAR, WATER), given).alias("label"),
-    )
+    label = F.when(given.between(CLEAR, WATER), given).alias("label")
+    return spectral_pixels(stack).select("product_id", "y", "x", F.array(*inputs).alias("inputs"), label)
 
 
 def learn_cloud_classes(band_tiles: DataFrame, scene_files: DataFrame, output_dir: str) -> DataFrame:
@@ -47,12 +41,13 @@ def learn_cloud_classes(band_tiles: DataFrame, scene_files: DataFrame, output_di
 
     ``output_dir`` gets the ``model`` and its held-out ``accuracy``. With nothing to train on, all pixels are clear.
     """
-    is_training = ~F.col("is_held_out") & F.col("label").isNotNull()
-    marked = pixel_examples(band_tiles, scene_files).withColumn("is_held_out", is_every_fourth_day())
-    examples, facts = materialize_and_measure(marked.drop("sensor"), n_training=F.count_if(is_training))
+    stack = materialize(spectral_stack(band_tiles, scene_files, SENSORS, "mask"))
+    training = pixel_examples(stack.where(~is_every_fourth_day())).where(F.col("label").isNotNull())
     forest = RandomForestClassifier(numTrees=12, maxDepth=7, maxBins=64, minInstancesPerNode=20, seed=SEED)
-    model = fit_and_save(forest, examples.where(is_training), f"{output_dir}/model") if facts["n_training"] else None
-    predicted = materialize(_predict(model, examples.where("is_held_out")))
+    # Naming the number of classes saves Spark ML a pass over all pixels to find it.
+    training = training.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(CLASS_NAMES)}})
+    model = None if training.isEmpty() else fit_and_save(forest, training, f"{output_dir}/model")
+    predicted = materialize(_predict(model, pixel_examples(stack.where(is_every_fourth_day()))))
     write_table(accuracy_by_class(predicted, F.col("label"), F.col("predicted_class")), f"{output_dir}/accuracy")
     return predicted.drop("label")
 
@@ -60,7 +55,7 @@ def learn_cloud_classes(band_tiles: DataFrame, scene_files: DataFrame, output_di
 def label_scenes(band_tiles: DataFrame, scene_files: DataFrame, model_dir: str) -> DataFrame:
     """The ``predicted_class`` of every complete pixel of later scenes, by a stored model."""
     model = RandomForestClassificationModel.load(model_dir)
-    return _predict(model, pixel_examples(band_tiles, scene_files)).drop("label")
+    return _predict(model, pixel_examples(spectral_stack(band_tiles, scene_files, SENSORS, "mask"))).drop("label")
 
 
 def _predict(model: Model | None, examples: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ _FINEST_LEVEL = -3
 class Zones:
     """A layer of WKT shapes cut into bins, each of which keeps only the stretch of border that runs through it.
 
-    A test against a zone therefore costs the same however long its coast is, and nearly nothing far from the coast.
+    A test against a zone therefore sees only the coast nearby, and costs nearly nothing far from any coast.
     In place of the border further east, a piece keeps the latitudes at which the border leaves its column of bins:
     they decide the even-odd rule for every ray that starts in the bin.
     """

@@ -37,3 +37,8 @@ def fan_out(rows: DataFrame) -> DataFrame:
     """Spread an input of fewer files than cores over all cores, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+
+
+def spread_files(rows: DataFrame, path: Column | str) -> DataFrame:
+    """Spread rows that each stand for a file over all cores. Spark would take such small rows for little work."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, path)

@@ -18,7 +18,8 @@ from verdance.sensors import LANDSAT, SENSORS, by_sensor
 from verdance.sources import geotiff, scene_folders
 from verdance.sources.geotiff import PLACE
 from verdance.sources.landsat_metadata import mtl_files
-from verdance.sources.object_store import list_objects, store_prefix
+from verdance.sources.object_store import list_objects
+from verdance.sources.storage import store_prefix
 from verdance.sources.tables import write_table
 
 
@@ -62,7 +63,7 @@ def write_evi_files(scene_files: DataFrame, output_dir: str) -> DataFrame:
     geotiff.write_geotiffs(rasters, blocks.withColumn("factor", F.lit(1)), no_data=float("nan"))
 
     described = (
-        geotiff.read_geotiffs(rasters.select("product_id", "uri").repartition("uri"))
+        geotiff.read_geotiffs(rasters.select("product_id", "uri"))
         .withColumn("evi", F.explode_outer("cells"))
         .groupBy("product_id", "width", "height", "epsg", "origin_x", "origin_y")
         .agg(F.count("evi").alias("n_values"), F.avg("evi").alias("mean_evi"))

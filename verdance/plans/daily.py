@@ -42,10 +42,10 @@ class DailyRun:
     def run(self) -> DataFrame:
         """Run the stages that are not finished, in order, and return :meth:`outcomes`."""
         for stage in (self.select, self.validate, self.plan, self.count):
-            marker = storage.qualify(self._spark, f"{self.output_dir}/finished/{self.run_day}/{stage.__name__}")
-            if not storage.exists(marker):
+            marker = f"{self.output_dir}/progress/{self.run_day}/{stage.__name__}"
+            if not storage.exists(self._spark, marker):
                 stage()
-                storage.write_text(marker, "")
+                storage.write_note(self._spark, marker, "finished")
         return self.outcomes()
 
     def select(self) -> None:

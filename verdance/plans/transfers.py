@@ -15,7 +15,8 @@ from verdance.operators.staging import materialize
 from verdance.operators.transfers import ARCHIVE, LANDING, SCENE
 from verdance.sensors import by_sensor
 from verdance.sources.manifests import VALID, read_lists
-from verdance.sources.object_store import copy_files, list_objects, store_prefix
+from verdance.sources.object_store import copy_files, list_objects
+from verdance.sources.storage import store_prefix
 from verdance.sources.tables import replace_partitions, write_table
 
 

@@ -1,4 +1,4 @@
-"""The per-pixel and smoothing steps of cloud detection in DuckDB SQL."""
+"""In DuckDB SQL: the per-pixel and smoothing steps of cloud detection, and what processing should come close to."""
 
 from verdance.queries.common_sql import CALIBRATED, COUNTS
 
@@ -80,3 +80,17 @@ reached AS (
 )
 SELECT product_id, classified.y, classified.x, distance_m = 0 AS is_core, distance_m
 FROM classified JOIN reached USING (product_id, y, x) WHERE distance_m <= 150"""
+
+SCENE_SCREENING = """
+SELECT product_id, CASE
+    WHEN count(DISTINCT band) FILTER (len(cells) = h * w AND band NOT IN ('MASK', 'B8', 'B80'))
+         < CASE sensor WHEN 'l7' THEN 8 WHEN 'l8' THEN 10 ELSE 13 END THEN 'missing_band'
+    WHEN product_id NOT IN (SELECT product_id FROM scene_files WHERE file_text IS NOT NULL
+         AND (file_name LIKE '%MTL.txt' OR file_text LIKE '%</Tile_Metadata>%')) THEN 'no_metadata' END AS reason
+FROM band_tiles GROUP BY product_id, sensor"""
+
+SCENES_UNDER_SUPPLIED_MASKS = f"""WITH {TESTED_PIXELS}
+SELECT product_id, count(*) AS complete, count(class) AS labelled, count(*) FILTER (class IN (2, 3)) AS obscured,
+       count(*) FILTER (class NOT IN (2, 3) AND evi > 0 AND evi <= 1) AS usable,
+       avg(evi) FILTER (class NOT IN (2, 3) AND evi > 0 AND evi <= 1) AS mean
+FROM tested JOIN indexed USING (product_id, y, x) GROUP BY ALL"""

@@ -109,3 +109,10 @@ fits AS (
 SELECT sensor, count(*) AS n_pairs, slope, intercept, sqrt(avg((standard - own) ** 2)) AS rmse_before,
        sqrt(avg((standard - slope * own - intercept) ** 2)) AS rmse_after
 FROM pairs LEFT JOIN fits USING (sensor) GROUP BY ALL"""
+
+EXACT_OBSERVED_PIXELS = f"""WITH {EVI_PIXELS}
+SELECT m.year_month, count(*) FILTER (p.year_month = m.year_month) AS n_values,
+       count(DISTINCT (y, x)) FILTER (p.year_month = m.year_month) AS month_pixels,
+       count(DISTINCT (y, x)) AS year_pixels
+FROM (SELECT DISTINCT year_month FROM valid_pixels) m
+JOIN valid_pixels p ON p.year_month[:4] = m.year_month[:4] AND p.year_month <= m.year_month GROUP BY ALL"""

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdance.operators.staging import materialize, materialize_and_measure
-from verdance.sources.storage import UNFINISHED_SUFFIX, create_file, locate
+from verdance.sources.task_files import UNFINISHED_SUFFIX, create_file, locate
 
 PART_SETTING = "spark.verdance.filePartBytes"
-DEFAULT_PART_BYTES = 256 * 1024 * 1024
+DEFAULT_PART_BYTES = 64 * 1024 * 1024
 
 
 def write_pieces(pieces: DataFrame) -> None:

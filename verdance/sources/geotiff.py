@@ -19,10 +19,10 @@ from verdance.functions.pixels import pixel_x, pixel_y
 from verdance.grids import GRANULE_BLOCK, TILE
 from verdance.kernels import tiff
 from verdance.kernels.canvas import cut_into_tiles
-from verdance.operators.staging import computed_once, materialize
+from verdance.operators.staging import computed_once, materialize, spread_files
 from verdance.sensors import LANDSAT, by_sensor
 from verdance.sources.file_pieces import write_pieces
-from verdance.sources.storage import open_file
+from verdance.sources.task_files import read_file
 
 PLACE = tiff.Georeference._fields
 BAND_FILE_SUFFIX = ".TIF"
@@ -43,6 +43,7 @@ def read_geotiffs(files: DataFrame) -> DataFrame:
     is unreadable. A file that is readable in full also gives a row per tile, with null for NaN and beyond the edges.
     """
     source = "file_bytes" if "file_bytes" in files.columns else "uri"
+    files = spread_files(files, source) if source == "uri" else files
     schema = StructType([*files.drop(source).schema.toNullable(), *StructType.fromDDL(_DECODED)])
     return files.mapInArrow(partial(_decode_files, source, to_arrow_schema(schema)), schema)
 
@@ -146,10 +147,7 @@ def _decode_files(source: str, schema: pa.Schema, batches: Iterator[pa.RecordBat
         return pa.record_batch(repeated | columns).cast(schema)
 
     for row in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows)):
-        content = row.pop(source)
-        if source == "uri":
-            with open_file(content) as stream:
-                content = stream.read()
+        content = read_file(row.pop(source)) if source == "uri" else row.pop(source)
         try:
             place, values = tiff.read_band(content)
         except tiff.DamagedFile as damage:

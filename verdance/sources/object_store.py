@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.functions.paths import after_segments, segment
-from verdance.operators.staging import materialize, materialize_and_measure
-from verdance.sources.storage import create_file, exists, locate, open_file, qualify
+from verdance.operators.staging import materialize, materialize_and_measure, spread_files
+from verdance.sources.storage import store_prefix
+from verdance.sources.task_files import create_file, is_file, locate, open_file
 
 _CHUNK_BYTES = 8 * 1024 * 1024
 _FIRST_FOLDER_BUDGET, _BUDGET_GROWTH, _LAST_FOLDER_BUDGET = 64, 32, 16_384
-_COPY_TASKS_PER_CORE = 2
 
 _ENTRY_DDL = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
 _ENTRY = pa.struct(
@@ -45,13 +45,12 @@ def list_objects(
     the job.
     """
     root = store_prefix(spark, root)
-    cores = spark.sparkContext.defaultParallelism
     starts = {prefix.strip("/") for prefix in prefixes}
     outermost = [p for p in starts if not any(p != q and (not q or p.startswith(f"{q}/")) for q in starts)]
     frontier = spark.range(1).select(F.explode(F.lit(sorted(outermost)).cast("array<string>")).alias("path"))
     files, budget, is_open = [], _FIRST_FOLDER_BUDGET, True
     while is_open:
-        walked = frontier.repartition(cores, "path").mapInArrow(partial(_walk, root, budget), _ENTRY_DDL)
+        walked = spread_files(frontier, "path").mapInArrow(partial(_walk, root, budget), _ENTRY_DDL)
         entries, facts = materialize_and_measure(walked, n_open=F.count_if("is_folder"))
         files.append(entries.where(~F.col("is_folder")))
         frontier, is_open = entries.where("is_folder").select("path"), facts["n_open"] > 0
@@ -82,18 +81,11 @@ def copy_files(plan: DataFrame, source: Column, target: Column, overwrite: bool
     def copy_batch(sources: pa.Array, targets: pa.Array) -> pa.Array:
         return pa.array(map(partial(_copy, overwrite), sources.to_pylist(), targets.to_pylist()), _OUTCOME)
 
-    tasks = plan.sparkSession.sparkContext.defaultParallelism * _COPY_TASKS_PER_CORE
     copy = F.arrow_udf(copy_batch, _OUTCOME_DDL).asNondeterministic()
-    copied = plan.repartition(tasks, target).withColumn("outcome", copy(source, target))
+    copied = spread_files(plan, target).withColumn("outcome", copy(source, target))
     return materialize(copied.select(*plan.columns, "outcome.*"))
 
 
-def store_prefix(spark: SparkSession, root: str) -> str:
-    """The text to put before a relative path to make it a URI under ``root``."""
-    root = qualify(spark, root)
-    return root if root.endswith("/") else f"{root}/"
-
-
 def _walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List folders breadth first while the budget lasts; yield the files found and the folders left over."""
     for batch in batches:
@@ -116,7 +108,7 @@ def _walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _copy(overwrite: bool, source: str, target: str) -> tuple:
     try:
-        if not overwrite and exists(target):
+        if not overwrite and is_file(target):
             return "skipped", None, None, None
         with open_file(source) as reader, create_file(target) as writer:
             for chunk in _chunks(reader):

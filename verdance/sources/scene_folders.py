@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from verdance.functions.file_roles import MTL_SUFFIX, SENTINEL_PRODUCT_XML, SENTINEL_TILE_XML
 from verdance.functions.keys import product_of_folder
 from verdance.functions.paths import last_segment
+from verdance.operators.staging import spread_files
 from verdance.sensors import SENTINEL
-from verdance.sources.object_store import store_prefix
-from verdance.sources.storage import open_file
+from verdance.sources.storage import store_prefix
+from verdance.sources.task_files import read_file
+
+_FILES_PER_BATCH = 64
 
 
 def read_band_files(classified: DataFrame, landing_dir: str) -> DataFrame:
     """The ``uri`` of each product's stack bands, from classified landed files, ready for ``read_geotiffs``."""
     uri = F.concat(F.lit(store_prefix(classified.sparkSession, landing_dir)), F.min("object_key")).alias("uri")
     product = product_of_folder(F.col("scene_folder")).alias("product_id")
-    return _spread(classified.where(F.col("stack").isNotNull()).groupBy(product, "sensor", "band").agg(uri))
+    return classified.where(F.col("stack").isNotNull()).groupBy(product, "sensor", "band").agg(uri)
 
 
 def read_metadata_files(classified: DataFrame, landing_dir: str) -> DataFrame:
@@ -34,20 +37,14 @@ def read_metadata_files(classified: DataFrame, landing_dir: str) -> DataFrame:
         .groupBy("product_id", "file_name")
         .agg(F.concat(F.lit(store_prefix(classified.sparkSession, landing_dir)), preferred).alias("uri"))
     )
-    return _spread(files).mapInArrow(_with_text, "product_id string, file_name string, file_text string")
-
-
-def _spread(files: DataFrame) -> DataFrame:
-    """A row is tiny but stands for a whole file, so Spark must not merge partitions by their size."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "uri")
 
+    def texts(uris: pa.Array) -> pa.Array:
+        return pa.array((read_file(uri).decode(errors="replace") for uri in uris.to_pylist()), pa.string())
 
-def _with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def text(uri: str) -> str:
-        with open_file(uri) as stream:
-            return stream.read().decode(errors="replace")
+    def with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+                rows = batch.slice(start, _FILES_PER_BATCH)
+                yield rows.drop_columns("uri").append_column("file_text", texts(rows["uri"]))
 
-    for batch in batches:
-        for index in range(batch.num_rows):
-            row = batch.slice(index, 1)
-            yield row.drop_columns("uri").append_column("file_text", pa.array([text(row["uri"][0].as_py())]))
+    return spread_files(files, "uri").mapInArrow(with_text, "product_id string, file_name string, file_text string")

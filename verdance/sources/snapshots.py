@@ -43,7 +43,7 @@ class SnapshotTable:
         n_buckets: int | None = None,
     ):
         self._spark = spark
-        self._path = storage.qualify(spark, path)
+        self._path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema)
         self._bucket_by = bucket_by
         self._n_buckets = n_buckets or spark.sparkContext.defaultParallelism
@@ -73,7 +73,7 @@ class SnapshotTable:
         clustered(merged, ["bucket"]).write.partitionBy("bucket").parquet(f"{self._path}/{data}")
 
         folders = {name: folder for name, folder in version.folders.items() if name not in touched}
-        for child in storage.child_names(f"{self._path}/{data}"):
+        for child in self._names_in(data):
             if child.startswith("bucket="):
                 folders[child.removeprefix("bucket=")] = f"{data}/{child}"
         last_batch = version.batch_id if batch_id is None else batch_id
@@ -91,16 +91,20 @@ class SnapshotTable:
     def unused_folders(self) -> list[str]:
         """Data folders that the latest version doesn't need, for the store's expiry rules. Nothing is deleted here."""
         used = {folder.split("/")[1] for folder in self._latest().folders.values()}
-        return [f"{self._path}/data/{name}" for name in storage.child_names(f"{self._path}/data") if name not in used]
+        return [f"{self._path}/data/{name}" for name in self._names_in("data") if name not in used]
 
     def _latest(self) -> _Version:
-        names = [name for name in storage.child_names(f"{self._path}/versions") if name.endswith(".json")]
+        names = [name for name in self._names_in("versions") if name.endswith(".json")]
         if not names:
             return _Version(number=0, n_buckets=self._n_buckets)
-        return _Version(**json.loads(storage.read_text(f"{self._path}/versions/{names[-1]}")))
+        return _Version(**json.loads(storage.read_note(self._spark, f"{self._path}/versions/{names[-1]}")))
 
     def _commit(self, version: _Version) -> None:
-        storage.write_text(f"{self._path}/versions/{version.number:08d}.json", json.dumps(asdict(version)))
+        path = f"{self._path}/versions/{version.number:08d}.json"
+        storage.write_note(self._spark, path, json.dumps(asdict(version)))
+
+    def _names_in(self, folder: str) -> list[str]:
+        return storage.child_names(self._spark, f"{self._path}/{folder}")
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]

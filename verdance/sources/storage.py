@@ -1,38 +1,14 @@
-"""Single files on any store, and the shared scratch space of a session."""
+"""The session's view of storage: its shared scratch space, and small files on any file system that Spark can use."""
 
 from __future__ import annotations
 
-import os
-import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import closing
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
-_URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
-
-UNFINISHED_SUFFIX = ".000"
-"""Ending of a file that is still being written, or whose writer was stopped."""
-
-
-def qualify(spark: SparkSession, path: str) -> str:
-    """Spell out the file system of a path, so that Spark and the tasks' own file access agree on its meaning."""
-    if _URI.match(path):
-        return path
-    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
-    if default.startswith("file:"):
-        return f"file://{os.path.abspath(path)}"
-    if not path.startswith("/"):
-        raise ValueError(f"give an absolute path or a URI instead of {path!r}")
-    return default.rstrip("/") + path
-
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -44,68 +20,53 @@ def scratch_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="verdance-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
-    return qualify(spark, root).rstrip("/")
+    return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """The URI of a folder in the shared scratch space that nothing else uses."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{store_prefix(spark, scratch_root(spark))}{label}-{uuid.uuid4().hex[:12]}"
 
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a URI and the path within it. The path is taken literally, never unescaped."""
-    parts = _URI.match(uri)
-    if parts is None or parts["scheme"] == "file":
-        return fs.LocalFileSystem(), parts["path"] if parts else uri
-    store = f"{_ARROW_SCHEMES.get(parts['scheme'], parts['scheme'])}://{parts['authority'] or ''}"
-    if store not in _CONNECTIONS:
-        _CONNECTIONS[store] = fs.FileSystem.from_uri(store)
-    system, base = _CONNECTIONS[store]
-    return system, base.rstrip("/") + parts["path"]
+def store_prefix(spark: SparkSession, root: str) -> str:
+    """The text to put before a relative path to make it a URI under ``root`` that means the same in every task."""
+    if not re.match(r"[a-z][a-z0-9+.-]*:", root):
+        system, location = _open(spark, root)
+        root = system.makeQualified(location).toString()
+    return root if root.endswith("/") else f"{root}/"
 
 
-def exists(uri: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, path = locate(uri)
-    return system.get_file_info(path).type != fs.FileType.NotFound
+    system, location = _open(spark, path)
+    return system.exists(location)
 
 
-def child_names(uri: str) -> list[str]:
+def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
-    system, path = locate(uri)
-    return sorted(info.base_name for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)))
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for reading its bytes as stored."""
-    system, path = locate(uri)
-    return system.open_input_file(path)
-
-
-@contextmanager
-def create_file(uri: str) -> Iterator[pa.NativeFile]:
-    """Write under a name of this attempt's own and rename at the end, so that a final name is never half written."""
-    system, path = locate(uri)
-    parent = posixpath.dirname(path)
-    unfinished = f"{parent}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
-    system.create_dir(parent)
-    try:
-        with system.open_output_stream(unfinished, compression=None) as stream:
-            yield stream
-        system.move(unfinished, path)
-    except BaseException:
-        with suppress(OSError):
-            system.delete_file(unfinished)
-        raise
-
-
-def read_text(uri: str) -> str:
-    """The content of a small UTF-8 file."""
-    with open_file(uri) as stream:
-        return stream.read().decode()
-
-
-def write_text(uri: str, text: str) -> None:
-    """Write a small UTF-8 file in one step."""
-    with create_file(uri) as stream:
+    system, location = _open(spark, folder)
+    return sorted(child.getPath().getName() for child in system.listStatus(location)) if system.exists(location) else []
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _open(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Add a small text file in one step. A file that already exists is refused."""
+    system, location = _open(spark, path)
+    _, draft = _open(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(system.create(draft)) as stream:
         stream.write(text.encode())
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def _open(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, which has the cluster's connectors and credentials, and the path itself."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location

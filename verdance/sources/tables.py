@@ -58,7 +58,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a stored table; one that was never written is empty."""
-    if not storage.exists(storage.qualify(spark, path)):
+    if not storage.exists(spark, path):
         return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*_struct(schema).names)
 

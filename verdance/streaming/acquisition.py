@@ -13,8 +13,8 @@ from verdance.operators.transfers import ARCHIVE, LANDING
 from verdance.operators.validation import METADATA, needs_met
 from verdance.sensors import SENSORS, by_sensor
 from verdance.sources.snapshots import SnapshotTable
-from verdance.sources.storage import UNFINISHED_SUFFIX
 from verdance.sources.tables import SCHEMAS, append_missing, read_table
+from verdance.sources.task_files import UNFINISHED_SUFFIX
 from verdance.streaming.base import StreamJob
 
 
