@@ -8,6 +8,7 @@ from datetime import date
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.builders import L7_PRODUCT, L8_PRODUCT, evi_row, mtl_row, rows_of, table
@@ -23,6 +24,12 @@ from verdance.sources.file_pieces import PART_SETTING
 from verdance.sources.tables import read_input
 
 
+def read_band(data: bytes) -> tuple[tiff.Georeference, np.ndarray]:
+    place, storage = tiff.read_directory(pa.BufferReader(data))
+    parts = [data[offset : offset + size] for offset, size in zip(storage.offsets, storage.sizes)]
+    return place, tiff.decode_lines(parts, storage, place.height, place.width)
+
+
 def file_row(product_id: str, band: str, data: bytes | None) -> dict:
     return dict(product_id=product_id, file_name=f"{product_id}_{band}.TIF", file_bytes=data)
 
@@ -48,7 +55,7 @@ def stored_bands(spark, data_dir) -> dict:
 )
 def test_every_layout_gives_the_same_pixels(kind, order, tile, deflate, predictor):
     values = np.random.default_rng(1).integers(0, np.iinfo(kind).max, (21, 37), kind, endpoint=True)
-    place, decoded = tiff.read_band(band_file(values, order, tile, deflate, predictor))
+    place, decoded = read_band(band_file(values, order, tile, deflate, predictor))
     assert place == (37, 21, 32633, 500_000, 5_000_000, 30, 30)
     assert np.array_equal(decoded, values)
 
@@ -58,10 +65,10 @@ def test_damage_anywhere_is_reported_and_never_crashes():
     data = band_file(np.arange(1, 201, dtype="u2").reshape(10, 20), deflate=True)
     for length in range(len(data)):
         with pytest.raises(tiff.DamagedFile):
-            tiff.read_band(data[:length])
+            read_band(data[:length])
     for position, byte in product(range(len(data)), (0, 12, 255)):
         try:
-            place, values = tiff.read_band(data[:position] + bytes([byte]) + data[position + 1 :])
+            place, values = read_band(data[:position] + bytes([byte]) + data[position + 1 :])
         except tiff.DamagedFile:
             continue
         assert values.shape == (place.height, place.width)
@@ -77,7 +84,7 @@ def test_big_files_have_wide_offsets():
 
     data = header(len(header(2**40))) + block
     assert np.array_equal(images(data)[0][1], values)
-    assert tiff.read_band(data)[0] == place
+    assert read_band(data)[0] == place
 
 
 def test_damaged_files_are_set_aside(spark, tmp_path):
@@ -94,6 +101,25 @@ def test_damaged_files_are_set_aside(spark, tmp_path):
     assert reasons == dict(B2="cut_off", B3="not_tiff", B4="empty", B5="empty")
 
 
+@pytest.mark.parametrize("source", ["file_bytes binary", "uri string"])
+def test_a_file_is_decoded_in_stripes_and_one_bad_stripe_spoils_it(spark, tmp_path, setting, source):
+    setting(geotiff.STRIPE_SETTING, 1)
+    values = np.random.default_rng(3).integers(1, 60_000, (170, 21), "u2")
+    files = dict(strips=band_file(values, deflate=True), tiles=band_file(values, ">", tile=32, predictor=2))
+    # The middle of this made-up file is overwritten on purpose.
+    files["bad"] = files["strips"][:4000] + bytes(50) + files["strips"][4050:]
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    rows = [(L8_PRODUCT, "l8", name, f"{tmp_path}/{name}" if "uri" in source else data) for name, data in files.items()]
+    decoded = geotiff.read_geotiffs(table(spark, f"product_id string, sensor string, band string, {source}", rows))
+    assert rows_of(decoded.where("cells IS NULL"), "band", "reason") == [
+        ("bad", "corrupt"), ("strips", None), ("tiles", None)
+    ]
+    assert rows_of(geotiff.band_pixels(geotiff.as_band_tiles(decoded)), "band", "y", "x", "pixel_value") == [
+        (name, *at, value) for name in ("strips", "tiles") for at, value in np.ndenumerate(values)
+    ]
+
+
 def test_decoding_the_stored_files(spark, data_dir, stored_bands):
     expected = [
         (product_id, band, y, x, int(values[y, x]), tags[34735][-1], west + 30 * x + 15, north - 30 * y - 15)

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from verdance.grids import WGS84_EPSG
 
@@ -43,18 +44,52 @@ class Georeference(NamedTuple):
     scale_y: float
 
 
-def read_band(data: bytes | None) -> tuple[Georeference, np.ndarray]:
-    """The first image of a one-band file: strips or tiles, plain or DEFLATE, in either byte order."""
-    if not data or data[:4] not in _SIGNATURES:
-        raise DamagedFile("not_tiff" if data else "empty")
-    order, is_big = _SIGNATURES[data[:4]]
+class Storage(NamedTuple):
+    """How a band is stored: its NumPy type and coding, and the size, offset and length of its strips or tiles."""
+
+    kind: str
+    is_deflated: bool
+    has_predictor: bool
+    wide: int
+    high: int
+    offsets: Sequence[int]
+    sizes: Sequence[int]
+
+
+def read_directory(file: pa.NativeFile) -> tuple[Georeference, Storage]:
+    """Describe the first image of a one-band file: strips or tiles, plain or DEFLATE, in either byte order."""
+    signature = file.read(4)
+    if signature not in _SIGNATURES:
+        raise DamagedFile("not_tiff" if signature else "empty")
     try:
-        tags = _read_tags(data, order, is_big)
-        return _georeference(tags), _read_pixels(data, order, tags)
-    except struct.error as error:
-        raise DamagedFile("cut_off") from error
-    except (zlib.error, LookupError, ArithmeticError, TypeError) as error:
+        tags = _read_tags(file, *_SIGNATURES[signature])
+        place, storage = _georeference(tags), _storage(tags, _SIGNATURES[signature][0])
+        n_parts = -(-place.width // storage.wide) * -(-place.height // storage.high)
+    except (struct.error, LookupError, ArithmeticError) as error:
         raise DamagedFile("corrupt") from error
+    lengths = (place.width, place.height, storage.wide, storage.high, place.epsg or 1)
+    are_whole = all(isinstance(n, int) for n in (*lengths, *storage.offsets, *storage.sizes))
+    if not (are_whole and max(lengths) < 2**31 and 0 < n_parts == len(storage.offsets) == len(storage.sizes)):
+        raise DamagedFile("corrupt")
+    if any(offset + size > file.size() for offset, size in zip(storage.offsets, storage.sizes)):
+        raise DamagedFile("cut_off")
+    return place, storage
+
+
+def decode_lines(parts: Sequence[bytes], storage: Storage, height: int, width: int) -> np.ndarray:
+    """The pixels of some whole rows of strips or tiles."""
+    kind, across, decoded = np.dtype(storage.kind), -(-width // storage.wide), []
+    for index, part in enumerate(parts):
+        try:
+            content = zlib.decompress(part) if storage.is_deflated else part
+        except zlib.error as error:
+            raise DamagedFile("corrupt") from error
+        count = min(storage.high, height - index // across * storage.high) * storage.wide
+        if len(content) < count * kind.itemsize:
+            raise DamagedFile("cut_off")
+        values = np.frombuffer(content, kind, count).reshape(-1, storage.wide).astype(kind.newbyteorder("="))
+        decoded.append(values.cumsum(axis=1, dtype=values.dtype) if storage.has_predictor else values)
+    return np.block([decoded[start : start + across] for start in range(0, len(decoded), across)])[:, :width]
 
 
 class TileEncoder:
@@ -132,22 +167,26 @@ def file_header(images: Sequence[Tags], is_big: bool) -> bytes:
     return header
 
 
-def _read_tags(data: bytes, order: str, is_big: bool) -> dict[int, tuple]:
+def _read_tags(file: pa.NativeFile, order: str, is_big: bool) -> dict[int, tuple]:
+    def unpack(layout: str, position: int) -> tuple:
+        size = struct.calcsize(order + layout)
+        if position + size > file.size():
+            raise DamagedFile("cut_off")
+        return struct.unpack(order + layout, file.read_at(size, position))
+
     counter, pointer = ("Q", "Q") if is_big else ("H", "I")
     slot = struct.calcsize(pointer)
-    (position,) = struct.unpack_from(order + pointer, data, slot)
-    (n_entries,) = struct.unpack_from(order + counter, data, position)
+    (position,) = unpack(pointer, slot)
+    (n_entries,) = unpack(counter, position)
     position += struct.calcsize(counter)
     tags = {}
     for _ in range(n_entries):
-        tag, kind, count, elsewhere = struct.unpack_from(f"{order}HH{pointer}{pointer}", data, position)
+        tag, kind, count, elsewhere = unpack(f"HH{pointer}{pointer}", position)
         if kind in _CODES:
-            layout = f"{order}{count}{_CODES[kind]}"
-            is_inline = struct.calcsize(layout) <= slot
-            tags[tag] = struct.unpack_from(layout, data, position + 4 + slot if is_inline else elsewhere)
+            layout = f"{count}{_CODES[kind]}"
+            tags[tag] = unpack(layout, position + 4 + slot if struct.calcsize(layout) <= slot else elsewhere)
         position += 4 + 2 * slot
-    if position + slot > len(data):
-        raise DamagedFile("cut_off")
+    unpack(pointer, position)
     return tags
 
 
@@ -160,32 +199,16 @@ def _georeference(tags: dict[int, tuple]) -> Georeference:
     return Georeference(tags[WIDTH][0], tags[HEIGHT][0], epsg, *origin, scale[0], scale[1])
 
 
-def _read_pixels(data: bytes, order: str, tags: dict[int, tuple]) -> np.ndarray:
+def _storage(tags: dict[int, tuple], order: str) -> Storage:
     def first(tag: int, default: int = 1) -> int:
         return tags.get(tag, (default,))[0]
 
-    compression, predictor = first(COMPRESSION), first(PREDICTOR)
+    compression, predictor, height = first(COMPRESSION), first(PREDICTOR), first(HEIGHT)
     is_known = compression in (PLAIN, DEFLATE, OLD_DEFLATE) and predictor in (1, 2) and first(BITS) in (8, 16, 32)
     if not is_known or first(SAMPLES) != 1:
         raise DamagedFile("unsupported")
-    kind = np.dtype(f"{order}{_SAMPLE_KINDS[first(SAMPLE_FORMAT)]}{first(BITS) // 8}")
-    width, height = tags[WIDTH][0], tags[HEIGHT][0]
+    coding = (f"{order}{_SAMPLE_KINDS[first(SAMPLE_FORMAT)]}{first(BITS) // 8}", compression != PLAIN, predictor == 2)
     if TILE_OFFSETS in tags:
-        wide, high, offsets, sizes = first(TILE_WIDTH), first(TILE_HEIGHT), tags[TILE_OFFSETS], tags[TILE_SIZES]
-    else:
-        wide, high, offsets, sizes = width, first(ROWS_PER_STRIP, height), tags[STRIP_OFFSETS], tags[STRIP_SIZES]
-    across = -(-width // wide)
-    if not 0 < across * -(-height // high) == len(offsets) == len(sizes):
-        raise DamagedFile("corrupt")
-
-    parts = []
-    for index, (offset, size) in enumerate(zip(offsets, sizes)):
-        lines = min(high, height - index // across * high)
-        content = data[offset : offset + size]
-        if len(content) == size and compression != PLAIN:
-            content = zlib.decompress(content)
-        if offset + size > len(data) or len(content) < lines * wide * kind.itemsize:
-            raise DamagedFile("cut_off")
-        part = np.frombuffer(content, kind, lines * wide).reshape(lines, wide).astype(kind.newbyteorder("="))
-        parts.append(part.cumsum(axis=1, dtype=part.dtype) if predictor == 2 else part)
-    return np.block([parts[start : start + across] for start in range(0, len(parts), across)])[:, :width]
+        return Storage(*coding, first(TILE_WIDTH), first(TILE_HEIGHT), tags[TILE_OFFSETS], tags[TILE_SIZES])
+    high = min(first(ROWS_PER_STRIP, height), height)
+    return Storage(*coding, first(WIDTH), high, tags[STRIP_OFFSETS], tags[STRIP_SIZES])

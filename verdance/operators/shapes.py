@@ -26,8 +26,8 @@ _REPAIRED = pa.struct([("was_valid", pa.bool_()), ("polygons", pa.list_(pa.list_
 def parse_geometries(layer: DataFrame) -> DataFrame:
     """Add ``kind``, the coordinates as ``written`` and their bounds to a table with WKT in ``geom``."""
     geom = F.col("geom")
-    typed = computed_once(layer, kind=wkt.wkt_kind(geom))
-    parsed = computed_once(typed, written=F.when(F.col("kind").isin(*wkt.READABLE_KINDS), wkt.wkt_polygons(geom)))
+    written = F.when(F.col("kind").isin(*wkt.READABLE_KINDS), wkt.wkt_polygons(geom))
+    parsed = layer.withColumn("kind", wkt.wkt_kind(geom)).withColumn("written", written)
     vertices = F.flatten(F.flatten("written"))
     return parsed.withColumns(_bounds(vertices["x"], vertices["y"]))
 
@@ -40,33 +40,24 @@ def with_shapes(layer: DataFrame) -> DataFrame:
 
     Most outlines are a single ring that Spark proves simple in one pass. Only the others go to Python.
     """
-    written, ring, box = F.col("written"), F.col("written")[0][0], planar.Box.of()
+    box, fix = planar.Box.of(), F.col("_fix")
     is_finite = (box.xmax - box.xmin) + (box.ymax - box.ymin) < float("inf")
-    is_closed_ring = (F.size(F.flatten(written)) == 1) & (ring[0] == F.element_at(ring, -1))
-    outlined = computed_once(
-        parse_geometries(fan_out(layer)),
-        _is_point=is_finite & (F.col("kind") == "POINT"),
-        _is_area=is_finite & (F.col("kind") != "POINT"),
-        _ring=F.when(is_closed_ring, planar.ring_edges(ring)),
-        _x=_mean(ring["x"]),
-        _y=_mean(ring["y"]),
+    parsed = parse_geometries(fan_out(layer)).withColumns(
+        {"_is_point": is_finite & (F.col("kind") == "POINT"), "_is_area": is_finite & (F.col("kind") != "POINT")}
     )
-    is_simple = F.col("_is_area") & planar.winds_once_around(F.col("_ring"), F.col("_x"), F.col("_y"))
-    anticlockwise = F.when(planar.signed_area(F.col("_ring")) > 0, ring).otherwise(F.reverse(ring))
-    screened = computed_once(outlined, _simple=F.when(is_simple, F.array(F.array(anticlockwise))))
-
     rebuild = F.arrow_udf(_repair_batch, f"was_valid boolean, polygons {wkt.POLYGONS_TYPE}")
-    rebuilt = screened.withColumn("_fix", rebuild(F.when(F.col("_is_area") & F.col("_simple").isNull(), written)))
-    cleaned = computed_once(
-        rebuilt.select(*layer.columns, "kind", "written", "_is_point", "_simple", "_fix"),
-        polygons=F.coalesce("_simple", F.when(F.size("_fix.polygons") > 0, F.col("_fix.polygons"))),
-        was_valid=F.coalesce(F.col("_simple").isNotNull() | F.col("_is_point") | F.col("_fix.was_valid"), F.lit(False)),
-    )
+    is_simple, point = F.col("_simple").isNotNull(), F.col("written")[0][0][0]
     border = F.flatten(F.transform(F.flatten("polygons"), planar.ring_edges))
-    edges = F.when(F.col("_is_point"), F.array(planar.edge_between(ring[0], ring[0]))).otherwise(border)
-    edged = computed_once(cleaned, edges=edges).drop("_is_point", "_simple", "_fix")
+    shaped = (
+        _with_simple_polygon(parsed)
+        .withColumn("_fix", rebuild(F.when(F.col("_is_area") & ~is_simple, F.col("written"))))
+        .withColumn("polygons", F.coalesce("_simple", F.when(F.size(fix["polygons"]) > 0, fix["polygons"])))
+        .withColumn("was_valid", F.coalesce(is_simple | F.col("_is_point") | fix["was_valid"], F.lit(False)))
+        .withColumn("edges", F.when(F.col("_is_point"), F.array(planar.edge_between(point, point))).otherwise(border))
+        .select(*layer.columns, "kind", "written", "polygons", "was_valid", "edges")
+    )
     area = F.when(F.col("polygons").isNotNull(), planar.signed_area(F.col("edges")))
-    return computed_once(edged, area=area, **_bounds(F.col("edges.x1"), F.col("edges.y1")))
+    return computed_once(shaped, area=area, edges=F.col("edges"), **_bounds(F.col("edges.x1"), F.col("edges.y1")))
 
 
 def is_live_field() -> Column:
@@ -126,6 +117,18 @@ def parse_map_layers(field_shapes: DataFrame, countries: DataFrame, grid_cells:
     return parse_geometries(fan_out(layers)).withColumns(counts)
 
 
+def _with_simple_polygon(parsed: DataFrame) -> DataFrame:
+    """Add ``_simple``: a single closed ring that circles its own middle once, turned anticlockwise; else null."""
+    ring, edges = F.col("written")[0][0], F.col("_ring")
+    is_closed_ring = F.col("_is_area") & (F.size(F.flatten("written")) == 1) & (ring[0] == F.element_at(ring, -1))
+    measures = {
+        "_ring": F.when(is_closed_ring, planar.ring_edges(ring)), "_x": _mean(ring["x"]), "_y": _mean(ring["y"])
+    }
+    anticlockwise = F.when(planar.signed_area(edges) > 0, ring).otherwise(F.reverse(ring))
+    simple = F.when(planar.winds_once_around(edges, F.col("_x"), F.col("_y")), F.array(F.array(anticlockwise)))
+    return computed_once(parsed.withColumns(measures), _simple=simple).drop(*measures)
+
+
 def _bounds(xs: Column, ys: Column) -> dict[str, Column]:
     return dict(xmin=F.array_min(xs), ymin=F.array_min(ys), xmax=F.array_max(xs), ymax=F.array_max(ys))
 

@@ -17,6 +17,7 @@ from verdance.operators.vegetation import EVI_ROLES, with_evi_cells
 from verdance.sensors import LANDSAT, SENSORS, by_sensor
 from verdance.sources import geotiff, scene_folders
 from verdance.sources.geotiff import PLACE
+from verdance.sources.geotiff_writer import write_geotiffs
 from verdance.sources.landsat_metadata import mtl_files
 from verdance.sources.object_store import list_objects
 from verdance.sources.storage import store_prefix
@@ -34,7 +35,7 @@ def load_landed_scenes(spark: SparkSession, landing_dir: str, output_dir: str) -
 
 def decode_band_files(band_files: DataFrame, output_dir: str) -> DataFrame:
     """Store band files as the table ``tiles``, which is returned, and list damaged ones in ``quarantine``."""
-    decoded = materialize(geotiff.read_geotiffs(band_files))
+    decoded = geotiff.read_geotiffs(band_files)
     damaged = decoded.where(F.col("reason").isNotNull()).select("product_id", "band", "reason")
     write_table(damaged, f"{output_dir}/quarantine")
     return write_table(geotiff.as_band_tiles(decoded), f"{output_dir}/tiles")
@@ -48,7 +49,7 @@ def write_evi_files(scene_files: DataFrame, output_dir: str) -> DataFrame:
     """
     layers = role_layers(*EVI_ROLES, sensors=LANDSAT)
     is_needed = by_sensor(lambda sensor: F.col("band").isin([bands.get(sensor.name) for bands in layers.values()]))
-    decoded = materialize(geotiff.read_geotiffs(geotiff.band_files(scene_files).where(is_needed)))
+    decoded = geotiff.read_geotiffs(geotiff.band_files(scene_files).where(is_needed))
     products = materialize(_screen(scene_files, decoded, store_prefix(scene_files.sparkSession, f"{output_dir}/evi")))
     write_table(products.where(F.col("reason").isNotNull()).select("product_id", "reason"), f"{output_dir}/quarantine")
 
@@ -60,7 +61,7 @@ def write_evi_files(scene_files: DataFrame, output_dir: str) -> DataFrame:
     rasters = rasters.withColumns({"top": F.lit(0), "left": F.lit(0), "statistics": no_statistics})
     tiles = with_evi_cells(calibrated_stack(geotiff.as_band_tiles(decoded), scene_files, layers), is_kept)
     blocks = granules.retile(tiles.select(*TILE_KEY, "cells"), rasters)
-    geotiff.write_geotiffs(rasters, blocks.withColumn("factor", F.lit(1)), no_data=float("nan"))
+    write_geotiffs(rasters, blocks.withColumn("factor", F.lit(1)), no_data=float("nan"))
 
     described = (
         geotiff.read_geotiffs(rasters.select("product_id", "uri"))

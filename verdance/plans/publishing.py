@@ -14,7 +14,7 @@ from verdance.operators import granules
 from verdance.operators.bands import TILE_KEY
 from verdance.operators.catalogue import with_published_flag
 from verdance.operators.staging import materialize
-from verdance.sources.geotiff import write_geotiffs
+from verdance.sources.geotiff_writer import write_geotiffs
 from verdance.sources.storage import store_prefix
 from verdance.sources.tables import SCHEMAS, append_missing, read_table, write_table
 

@@ -1,60 +1,79 @@
-"""GeoTIFF files to and from tables of tiles."""
+"""Read GeoTIFF files into tables of tiles."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from verdance.functions.file_roles import modern_band
 from verdance.functions.keys import product_sensor
 from verdance.functions.pixels import pixel_x, pixel_y
-from verdance.grids import GRANULE_BLOCK, TILE
+from verdance.grids import TILE
 from verdance.kernels import tiff
 from verdance.kernels.canvas import cut_into_tiles
-from verdance.operators.staging import computed_once, materialize, spread_files
+from verdance.operators.lookup import lookup_join
+from verdance.operators.staging import fan_out, materialize_and_measure, spread_files
 from verdance.sensors import LANDSAT, by_sensor
-from verdance.sources.file_pieces import write_pieces
-from verdance.sources.task_files import read_file
+from verdance.sources.task_files import open_file
 
 PLACE = tiff.Georeference._fields
 BAND_FILE_SUFFIX = ".TIF"
+STRIPE_SETTING = "spark.verdance.stripePixels"
+DEFAULT_STRIPE_PIXELS = 2_000_000
 
-_DECODED = """
+_STRIPES = """
     reason string, width int, height int, epsg int, origin_x double, origin_y double, scale_x double, scale_y double,
-    tile_y int, tile_x int, cells array<float>"""
-_BLOCK = ("factor", "block_y", "block_x")
-_LAYOUT = pa.struct([("header", pa.binary()), ("offsets", pa.list_(pa.int64()))])
-_PIXELS_PER_BATCH = 2_000_000
-_CLASSIC_LIMIT = 2**32 - 2**28
+    top int, stripe struct<
+        lines: int, uri: string, parts: array<binary>, storage: struct<
+            kind: string, is_deflated: boolean, has_predictor: boolean, wide: int, high: int,
+            offsets: array<bigint>, sizes: array<bigint>>>"""
+_TILES = "tiles array<struct<tile_y: int, tile_x: int, cells: array<float>>>"
 
 
 def read_geotiffs(files: DataFrame) -> DataFrame:
-    """Decode each row's ``file_bytes``, or the file at its ``uri``, keeping the row's other columns.
+    """Decode each row's ``file_bytes``, or the file at its ``uri``. The other columns name the file and are kept.
 
     Every file gives one row without a tile that holds its size and georeferencing, or else the ``reason`` why it
     is unreadable. A file that is readable in full also gives a row per tile, with null for NaN and beyond the edges.
+    Files are cut into stripes of about ``spark.verdance.stripePixels``, which are decoded independently.
     """
     source = "file_bytes" if "file_bytes" in files.columns else "uri"
-    files = spread_files(files, source) if source == "uri" else files
-    schema = StructType([*files.drop(source).schema.toNullable(), *StructType.fromDDL(_DECODED)])
-    return files.mapInArrow(partial(_decode_files, source, to_arrow_schema(schema)), schema)
+    names = files.drop(source).schema.toNullable()
+    stripe_pixels = int(files.sparkSession.conf.get(STRIPE_SETTING, str(DEFAULT_STRIPE_PIXELS)))
+    cut = StructType([*names, *StructType.fromDDL(_STRIPES)])
+    decoded = StructType([*cut[:-1], *StructType.fromDDL(_TILES)])
+    split = partial(_split_files, source, stripe_pixels, to_arrow_schema(cut))
+    if source == "uri":
+        stripes = spread_files(spread_files(files, "uri").mapInArrow(split, cut), F.struct(*names.names, "top"))
+    else:
+        stripes = fan_out(files).mapInArrow(split, cut).dropDuplicates([*names.names, "top"])
+    stripes = stripes.mapInArrow(partial(_decode_stripes, to_arrow_schema(decoded)), decoded)
+
+    is_damaged_within = F.col("reason").isNotNull() & F.col("width").isNotNull()
+    stripes, facts = materialize_and_measure(stripes, n_damaged_within=F.count_if(is_damaged_within))
+    if facts["n_damaged_within"]:
+        damaged = stripes.where(is_damaged_within).groupBy(*names.names).agg(F.min("reason").alias("reason"))
+        others = lookup_join(stripes, damaged, names.names, "left_anti")
+        stripes = others.unionByName(damaged.withColumn("top", F.lit(0)), allowMissingColumns=True)
+    tiles = stripes.select("*", F.inline("tiles"))
+    return tiles.unionByName(stripes.where(F.col("top") == 0), allowMissingColumns=True).drop("top", "tiles")
 
 
 def band_files(scene_files: DataFrame) -> DataFrame:
-    """The files named ``<product_id>_<band>.TIF``, each once, with ``sensor`` and the modern ``band`` name."""
+    """The files named ``<product_id>_<band>.TIF``, with ``sensor`` and the modern ``band`` name."""
     name, prefix = F.col("file_name"), F.concat("product_id", F.lit("_"))
     written = F.substr(name, F.length(prefix) + 1, F.length(name) - F.length(prefix) - len(BAND_FILE_SUFFIX))
     files = scene_files.where(name.startswith(prefix) & name.endswith(BAND_FILE_SUFFIX))
     named = files.withColumn("sensor", product_sensor(F.col("product_id"))).withColumn("band", modern_band(written))
-    return named.select("product_id", "sensor", "band", "file_bytes").dropDuplicates(["product_id", "sensor", "band"])
+    return named.select("product_id", "sensor", "band", "file_bytes")
 
 
 def as_band_tiles(decoded: DataFrame) -> DataFrame:
@@ -80,84 +99,55 @@ def band_pixels(band_tiles: DataFrame) -> DataFrame:
     )
 
 
-def write_geotiffs(rasters: DataFrame, blocks: DataFrame, no_data: float, factors: Sequence[int] = ()) -> None:
-    """Write one tiled Float32 file per row of ``rasters``, with an overview for each of the ``factors``.
-
-    ``rasters`` has ``product_id``, ``uri``, the columns of :data:`PLACE` and a map of ``statistics``. ``blocks`` has
-    a row per product, ``factor`` (1 for full resolution) and block; absent blocks are no data. Blocks are compressed
-    wherever they are. Only their sizes are gathered, to lay out each file's directory, which comes first in the file.
-    """
-    encoder = tiff.TileEncoder(no_data)
-
-    def encode(cells: pa.Array, widths: pa.Array, block_factors: pa.Array) -> pa.Array:
-        rows = zip(cells, widths.to_pylist(), block_factors.to_pylist())
-        values = ((row.values.to_numpy(zero_copy_only=False).reshape(-1, w), factor) for row, w, factor in rows)
-        return pa.array((encoder(block, GRANULE_BLOCK // factor) for block, factor in values), pa.binary())
-
-    def lay_out(files: pa.Array) -> pa.Array:
-        return pa.array((_layout(file, encoder, (1, *factors)) for file in files.to_pylist()), _LAYOUT)
-
-    data = F.arrow_udf(encode, "binary")("cells", "w", "factor")
-    encoded = materialize(blocks.select("product_id", *_BLOCK, data.alias("data")))
-    sizes = encoded.groupBy("product_id").agg(
-        F.sort_array(F.collect_list(F.struct(*_BLOCK, F.octet_length("data").alias("size")))).alias("blocks")
-    )
-    layout = F.arrow_udf(lay_out, from_arrow_type(_LAYOUT))(F.struct(*PLACE, "statistics", "blocks"))
-    files = computed_once(rasters.join(sizes, "product_id"), layout=layout)
-    files = materialize(
-        files.select("product_id", "uri", "blocks", "layout.*", F.array_max("layout.offsets").alias("file_bytes"))
-    )
-    headers = files.select("uri", "file_bytes", F.lit(0).alias("offset"), F.col("header").alias("data"))
-    placed = files.select("product_id", "uri", "file_bytes", F.inline(F.arrays_zip("blocks", "offsets")))
-    bodies = placed.select("*", "blocks.*").join(encoded, ["product_id", *_BLOCK])
-    write_pieces(headers.union(bodies.select("uri", "file_bytes", "offsets", "data")))
-
-
-def _layout(file: dict, encoder: tiff.TileEncoder, factors: Sequence[int]) -> tuple[bytes, list[int]]:
-    """A file's header, and the offset of each of its blocks followed by the file's length."""
-    place = tiff.Georeference(*(file[name] for name in PLACE))
-    across, down = -(-place.width // GRANULE_BLOCK), -(-place.height // GRANULE_BLOCK)
-    sizes = [block["size"] for block in file["blocks"]]
-    is_big = sum(sizes) > _CLASSIC_LIMIT
-    has_gaps = len(sizes) < across * down * len(factors)
-    blanks = [encoder(np.empty((0, 0)), GRANULE_BLOCK // f) if has_gaps else b"" for f in factors]
-
-    def directory(length: int) -> tuple[bytes, list[int]]:
-        starts = list(accumulate([*map(len, blanks), *sizes], initial=length))
-        tiles = {f: [(start, len(blank))] * (across * down) for f, start, blank in zip(factors, starts, blanks)}
-        for block, start in zip(file["blocks"], starts[len(blanks) :]):
-            tiles[block["factor"]][block["block_y"] * across + block["block_x"]] = (start, block["size"])
-        full, *overviews = (
-            tiff.image_tags(-(-place.width // f), -(-place.height // f), GRANULE_BLOCK // f, *zip(*tiles[f]), is_big)
-            for f in factors
-        )
-        images = [
-            {**full, **tiff.geo_tags(place, encoder.no_data, dict(file["statistics"] or ()))},
-            *({**overview, tiff.SUBFILE_TYPE: (tiff.LONG, [1])} for overview in overviews),
-        ]
-        return tiff.file_header(images, is_big), starts[len(blanks) :]
-
-    header, offsets = directory(len(directory(0)[0]))
-    return header + b"".join(blanks), offsets
-
-
-def _decode_files(source: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def batch_of(count: int, constants: dict, **columns) -> pa.RecordBatch:
-        repeated = {f.name: pa.repeat(pa.scalar(constants.get(f.name), f.type), count) for f in schema}
-        return pa.record_batch(repeated | columns).cast(schema)
-
-    for row in (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows)):
-        content = read_file(row.pop(source)) if source == "uri" else row.pop(source)
+def _split_files(
+    source: str, stripe_pixels: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row per stripe, which carries its stored bytes unless it can fetch them from a URI."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        uri = row[source] if source == "uri" else None
+        with open_file(uri) if uri else pa.BufferReader(row[source] or b"") as file:
+            try:
+                place, storage = tiff.read_directory(file)
+            except tiff.DamagedFile as damage:
+                yield pa.RecordBatch.from_pylist([dict(row, reason=str(damage), top=0)], schema)
+                continue
+            for top, lines, own in _stripes(place, storage, stripe_pixels):
+                stripe = dict(lines=lines, uri=uri, parts=None if uri else _parts(file, own), storage=own._asdict())
+                yield pa.RecordBatch.from_pylist([dict(row, **place._asdict(), top=top, stripe=stripe)], schema)
+
+
+def _stripes(place: tiff.Georeference, storage: tiff.Storage, pixels: int) -> Iterator[tuple[int, int, tiff.Storage]]:
+    """The first line, height and parts of each stripe. Stripes end where both the file's parts and our tiles do."""
+    unit, across = math.lcm(storage.high, TILE), math.ceil(place.width / storage.wide)
+    lines = unit * max(1, pixels // (unit * place.width))
+    for top in range(0, place.height, lines):
+        own = slice(top // storage.high * across, (top + lines) // storage.high * across)
+        parts = storage._replace(offsets=storage.offsets[own], sizes=storage.sizes[own])
+        yield top, min(lines, place.height - top), parts
+
+
+def _parts(file: pa.NativeFile, storage: tiff.Storage) -> list[bytes]:
+    return [file.read_at(size, offset) for offset, size in zip(storage.offsets, storage.sizes)]
+
+
+def _decode_stripes(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for single in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
+        [row], columns = single.to_pylist(), dict(zip(single.schema.names, single.columns), tiles=pa.nulls(1))
         try:
-            place, values = tiff.read_band(content)
+            if row["stripe"]:
+                columns["tiles"] = _stripe_tiles(row["stripe"], row["top"], row["width"])
         except tiff.DamagedFile as damage:
-            yield batch_of(1, {**row, "reason": str(damage)})
-            continue
-        row.update(place._asdict())
-        yield batch_of(1, row)
-        lines = TILE * max(1, _PIXELS_PER_BATCH // (TILE * place.width))
-        for top in range(0, place.height, lines):
-            stripe = values[top : top + lines].astype(np.float32)
-            padded = np.pad(stripe, [(0, -length % TILE) for length in stripe.shape], constant_values=np.nan)
-            tile_y, tile_x, (cells,) = cut_into_tiles(padded)
-            yield batch_of(len(cells), row, tile_y=tile_y + top // TILE, tile_x=tile_x, cells=cells)
+            columns["reason"] = pa.array([str(damage)])
+        yield pa.record_batch(columns).select(schema.names).cast(schema)
+
+
+def _stripe_tiles(stripe: dict, top: int, width: int) -> pa.Array:
+    storage, parts = tiff.Storage(**stripe["storage"]), stripe["parts"]
+    if parts is None:
+        with open_file(stripe["uri"]) as file:
+            parts = _parts(file, storage)
+    values = tiff.decode_lines(parts, storage, stripe["lines"], width).astype(np.float32)
+    padded = np.pad(values, [(0, -length % TILE) for length in values.shape], constant_values=np.nan)
+    tile_y, tile_x, (cells,) = cut_into_tiles(padded)
+    tiles = pa.StructArray.from_arrays([tile_y + top // TILE, tile_x, cells], ["tile_y", "tile_x", "cells"])
+    return pa.ListArray.from_arrays([0, len(tiles)], tiles)
