@@ -195,7 +195,9 @@ def test_view_angles_of_the_stored_scenes(spark, data_dir, red_pixels):
     found = band_queries.landsat_view_angles(spark, data_dir).toPandas()
     sizes = {product: len(pixels) for product, pixels in red_pixels.items() if product.startswith("L")}
     assert found.groupby("product_id").size().to_dict() == sizes
-    assert found.view_zenith.between(0, 1).all() and (found.view_azimuth % 180).between(98, 115).all()
+    by_night = run_sql(data_dir, f"WITH {MTL} SELECT product_id FROM mtl_scenes WHERE sun_elevation <= 0").to_pandas()
+    tilt = (found.view_azimuth % 180 - 90) * np.where(found.product_id.isin(by_night.product_id), -1, 1)
+    assert found.view_zenith.between(0, 1).all() and tilt.between(8, 25).all()
 
 
 def test_view_angles_across_a_whole_swath(spark):

@@ -143,7 +143,7 @@ def test_evi_files_of_the_stored_scenes(spark, data_dir, stored_bands):
             continue
         stored = []
         for name, irradiance in zip(names, (1997, 1533, 1039)):
-            counts, of = np.where(bands[name][1] > 0, bands[name][1], np.nan), known.loc[name]
+            counts, of = np.where(bands[name][1] > 0, bands[name][1], np.nan), known.reindex(names).loc[name]
             value = of.reflectance_mult * counts + of.reflectance_add
             if sensor == "l7" and np.isnan(of.reflectance_mult):
                 value = np.pi * (of.radiance_mult * counts + of.radiance_add) * of.earth_sun_distance**2 / irradiance

@@ -27,6 +27,8 @@ from verdance.queries import bands as band_queries
 from verdance.queries import clouds as cloud_queries
 from verdance.queries.clouds_sql import SCENE_SCREENING, SCENES_UNDER_SUPPLIED_MASKS
 from verdance.sensors import L8, SENTINEL
+from verdance.sources import geotiff
+from verdance.sources.tables import read_input
 
 GRANULE = "l818302920180612T000000_EVI_wgs84_masked_tiled.tif"
 TWIN, NO_BAND, NO_MTL, NIGHT = (L8_PRODUCT[:-2] + ending for ending in ("T2", "X1", "X2", "X3"))
@@ -125,7 +127,9 @@ def test_detected_masks_agree_with_the_supplied_ones(spark, data_dir, query):
 def test_band_files_are_processed_like_tiles(spark, data_dir):
     outcomes = cloud_queries.process_band_files(spark, data_dir).toPandas().set_index("product_id")
     pixels = band_queries.decode_band_files(spark, data_dir).toPandas()
-    n_bands = pixels[pixels.band != "MASK"].groupby("product_id").band.nunique()
+    decoded = geotiff.read_geotiffs(geotiff.band_files(read_input(spark, data_dir, "scene_files")))
+    readable = decoded.where("cells IS NULL AND reason IS NULL AND band <> 'MASK'").toPandas()
+    n_bands = readable.groupby("product_id").band.nunique()
     is_whole = n_bands == [8 if name.startswith("LE") else 10 for name in n_bands.index]
     assert (outcomes.reason != "missing_band").to_dict() == is_whole.to_dict()
     masks = pixels[(pixels.band == "MASK") & pixels.product_id.isin(outcomes.index[outcomes.reason.isna()])]
