@@ -62,8 +62,8 @@ def test_a_scene_goes_all_the_way_and_is_not_selected_again(spark, root):
     assert granule.name.startswith("l818302920180612")
     assert rows_of(spark.read.parquet(f"{root}/out/finished"), "n_pixels", "n_masked") == [(5800, 440)]
 
-    main(f"list --store {root}/store --prefixes landing archive --output {root}/later/store_objects.parquet".split())
-    main(f"archive --data {root}/later --store {root}/store --output {root}/out/archived".split())
+    main(f"list --store {root}/store --prefixes landing archive --output {root}/later".split())
+    main(f"archive --listing {root}/later --store {root}/store --output {root}/out/archived".split())
     assert len(list((root / "store" / "archive" / "l8" / L8_PRODUCT).iterdir())) == 11
     main(f"select {common} {CRITERIA}".split())
     assert listed("selected") == ["gone"]

@@ -10,13 +10,13 @@ import pytest
 from tests.builders import L8_PRODUCT, S2_PRODUCT, band_rows, mtl_row, planted_scene, rows_of, table
 from tests.comparison import assert_same_rows, run_sql
 from tests.plain import rasters
-from verdance.operators import class_mask, cloud_shapes, shadows
-from verdance.operators.bands import role_layers, stack_tiles
-from verdance.operators.blocks import BLOCK_SETTING
-from verdance.operators.cloud_detection import CloudDetection, spectral_stack
-from verdance.operators.staging import materialize
+from verdance.operators.imagery.bands import role_layers, stack_tiles
+from verdance.operators.imagery.blocks import BLOCK_SETTING
+from verdance.operators.masking import class_mask, cloud_shapes, shadows
+from verdance.operators.masking.cloud_detection import CloudDetection, spectral_stack
 from verdance.queries import clouds as cloud_queries
 from verdance.queries.common_sql import CALIBRATED, COUNTS, MTL
+from verdance.scaling.staging import materialize
 
 
 @pytest.fixture(params=[1, 3, 16])

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tests.builders import L8_PRODUCT, S2_PRODUCT, band_rows, fields, mtl_row, rows_of, table, tile_xml
 from tests.comparison import assert_same_rows, run_sql
 from tests.plain import earth, geometry, rasters
-from verdance.operators import angles, projection, zonal
-from verdance.operators.bands import role_layers, stack_tiles
-from verdance.operators.calibration import toa_reflectance_by_local_sun
-from verdance.operators.shapes import live_fields
-from verdance.operators.warp import warp
+from verdance.operators.analysis import zonal
+from verdance.operators.imagery import angles
+from verdance.operators.imagery.bands import role_layers, stack_tiles
+from verdance.operators.imagery.calibration import toa_reflectance_by_local_sun
+from verdance.operators.imagery.warp import warp
+from verdance.operators.spatial import projection
+from verdance.operators.spatial.shapes import live_fields
 from verdance.queries import bands as band_queries
 from verdance.queries import field_series as field_queries
 from verdance.queries.common_sql import CALIBRATED, COUNTS, MTL

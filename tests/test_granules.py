@@ -11,9 +11,9 @@ from tests.builders import L7_PRODUCT, L8_PRODUCT, evi_row, fields, rows_of, tab
 from tests.comparison import assert_same_rows, run_sql
 from tests.plain.geometry import box_wkt
 from verdance.grids import OVERVIEW_FACTORS
-from verdance.operators import composites, field_series, granules, monitoring, zonal
-from verdance.operators.blocks import BLOCK_SETTING
-from verdance.operators.shapes import live_fields
+from verdance.operators.analysis import composites, field_series, granules, monitoring, zonal
+from verdance.operators.imagery.blocks import BLOCK_SETTING
+from verdance.operators.spatial.shapes import live_fields
 from verdance.queries import granules as granule_queries
 from verdance.queries.common_sql import EVI_PIXELS
 from verdance.queries.granules_sql import EXACT_OBSERVED_PIXELS

@@ -21,7 +21,7 @@ from tests.builders import (
 )
 from tests.comparison import run_sql
 from tests.plain.tiff_files import images
-from verdance.operators.catalogue import published_scenes
+from verdance.operators.acquisition.catalogue import published_scenes
 from verdance.plans import processing, publishing
 from verdance.queries import bands as band_queries
 from verdance.queries import clouds as cloud_queries

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.builders import L7_PRODUCT, L8_PRODUCT, S2_PRODUCT, band_rows, mtl_row, rows_of, table
-from verdance.operators import bands, calibration, vegetation
+from verdance.operators.imagery import bands, calibration, vegetation
 from verdance.sensors import L7
 from verdance.sources import landsat_metadata
 

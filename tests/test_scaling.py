@@ -10,10 +10,25 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of, table
 from tests.comparison import assert_same_rows, run_sql
-from verdance.operators.lookup import BROADCAST_SETTING, GROUP_SETTING, Lookup
-from verdance.operators.percentiles import exact_percentile
-from verdance.queries import bands, clouds, clouds_sql, field_series, field_series_sql, fields, fields_sql
-from verdance.queries import granules, granules_sql, scenes, scenes_sql, stores, stores_sql, streams, streams_sql
+from verdance.queries import (
+    bands,
+    clouds,
+    clouds_sql,
+    field_series,
+    field_series_sql,
+    fields,
+    fields_sql,
+    granules,
+    granules_sql,
+    scenes,
+    scenes_sql,
+    stores,
+    stores_sql,
+    streams,
+    streams_sql,
+)
+from verdance.scaling.lookup import BROADCAST_SETTING, GROUP_SETTING, Lookup
+from verdance.scaling.percentiles import exact_percentile
 
 
 @pytest.fixture

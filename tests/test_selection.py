@@ -9,9 +9,9 @@ import pytest
 
 from tests.builders import NOON, RUN_DAY, fields, rows_of, table
 from tests.plain.geometry import box_wkt
-from verdance.operators import scene_reports
-from verdance.operators.scenes import scene_entries
-from verdance.operators.shapes import extra_points
+from verdance.operators.acquisition import scene_reports
+from verdance.operators.acquisition.scenes import scene_entries
+from verdance.operators.spatial.shapes import extra_points
 from verdance.plans.scene_tables import SceneTable, load_scene_indexes
 from verdance.plans.selection import MapLayers, select_scenes
 from verdance.sources import storage

@@ -13,10 +13,10 @@ from tests.builders import fields, rows_of, table
 from tests.comparison import assert_same_rows, run_sql
 from tests.plain import geometry
 from tests.plain.geometry import box_wkt
-from verdance.operators import coverage, field_topology
-from verdance.operators.cell_cover import small_cover
-from verdance.operators.shapes import SHAPE, live_fields, with_shapes
-from verdance.operators.spatial_join import Boxes, Zones
+from verdance.operators.spatial import coverage, field_topology
+from verdance.operators.spatial.cell_cover import small_cover
+from verdance.operators.spatial.shapes import SHAPE, live_fields, with_shapes
+from verdance.operators.spatial.spatial_join import Boxes, Zones
 from verdance.queries import fields as field_queries
 from verdance.queries.common_sql import MEETINGS
 from verdance.sources.tables import read_input

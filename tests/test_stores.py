@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import L7_PRODUCT, NOON, RUN_DAY, rows_of, scene_names, stored, table
 from verdance.functions.paths import folder_of, is_unsafe
-from verdance.operators.transfers import plan_transfers
-from verdance.operators.validation import check_rated_lines
+from verdance.operators.acquisition.transfers import plan_transfers
+from verdance.operators.acquisition.validation import check_rated_lines
 from verdance.plans.transfers import archive_scenes, download_scenes
 from verdance.plans.validation import validate_scenes
 from verdance.sensors import L7

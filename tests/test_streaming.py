@@ -21,10 +21,10 @@ from tests.builders import (
     table,
 )
 from tests.plain.geometry import box_wkt
-from verdance.operators.scenes import scene_entries
-from verdance.operators.selection import SceneFilter
-from verdance.operators.shapes import live_fields
-from verdance.operators.zonal import field_boxes
+from verdance.operators.acquisition.scenes import scene_entries
+from verdance.operators.acquisition.selection import SceneFilter
+from verdance.operators.analysis.zonal import field_boxes
+from verdance.operators.spatial.shapes import live_fields
 from verdance.streaming.acquisition import NewScenes, SceneReadiness, TransferVolume
 from verdance.streaming.base import StreamJob, read_arrivals
 from verdance.streaming.imagery import FieldAlerts, RunningMosaic, TileEvi

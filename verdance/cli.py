@@ -8,9 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdance.operators.coverage import Region
-from verdance.operators.selection import SceneFilter
-from verdance.operators.shapes import extra_points
+from verdance.operators.acquisition.selection import SceneFilter
+from verdance.operators.spatial.coverage import Region
+from verdance.operators.spatial.shapes import extra_points
 from verdance.plans import band_files, processing, selection, transfers, validation
 from verdance.plans.daily import DailyRun
 from verdance.plans.selection import MapLayers
@@ -24,7 +24,8 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _DAY = dict(type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
 _OPTIONS = {
-    "data": dict(required=True, help="folder of the input tables"),
+    "data": dict(default=".", help="folder of the input tables"),
+    "listing": dict(help="output of the list command, in place of the table store_objects"),
     "output": dict(required=True, help="folder for lists, reports and results"),
     "sensor": dict(required=True, choices=[sensor.name for sensor in SENSORS]),
     "run-day": dict(_DAY, help="the day that this run belongs to"),
@@ -38,6 +39,8 @@ _OPTIONS = {
     "landing": dict(required=True, help="root of the landed scene folders"),
     "from-landing": dict(help="root of landed scene folders to decode, in place of the tile tables"),
     "mirror": dict(help="folder of source buckets, in place of the providers' stores"),
+    "resume": dict(action="store_true", help="keep files that have already landed"),
+    "flatten": dict(action="store_true", help="put all files of a sensor in one folder"),
     "catalogue": dict(required=True, help="Parquet folder of the catalogue to add to"),
     "store": dict(required=True, help="folder whose subfolders are the buckets, or a scheme such as s3://"),
     "prefixes": dict(nargs="+", default=("",), help="buckets or folders to list"),
@@ -91,14 +94,22 @@ def _select(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Split a work list into complete and incomplete scenes."""
-    objects = read_input(spark, args.data, "store_objects")
-    return validation.validate_scenes(objects, f"{args.output}/lists", args.sensor, args.run_day)
+    return validation.validate_scenes(_objects(spark, args), f"{args.output}/lists", args.sensor, args.run_day)
 
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the complete scenes to the landing store."""
-    objects, folders = read_input(spark, args.data, "store_objects"), (args.landing, f"{args.output}/downloads")
-    return transfers.download_scenes(objects, f"{args.output}/lists", *folders, args.sensor, args.run_day, args.mirror)
+    return transfers.download_scenes(
+        _objects(spark, args),
+        f"{args.output}/lists",
+        args.landing,
+        f"{args.output}/downloads",
+        args.sensor,
+        args.run_day,
+        mirror_dir=args.mirror,
+        overwrite=not args.resume,
+        flatten=args.flatten,
+    )
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -106,7 +117,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return DailyRun(
         read_indexes(spark, args.data),
         MapLayers.read(spark, args.data),
-        *read_inputs(spark, args.data, "published_granules", "store_objects"),
+        read_input(spark, args.data, "published_granules"),
+        _objects(spark, args),
         Region(args.continents, args.countries),
         SceneFilter(args.start, args.end, args.cloud_limit),
         args.run_day,
@@ -125,15 +137,19 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Sync the raw files of the landing bucket to the archive bucket."""
-    return transfers.archive_scenes(read_input(spark, args.data, "store_objects"), args.store, args.output)
+    return transfers.archive_scenes(_objects(spark, args), args.store, args.output)
+
+
+def _objects(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.parquet(args.listing) if args.listing else read_input(spark, args.data, "store_objects")
 
 
 _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "list": (_list, "store output prefixes include exclude", "bucket_name"),
     "select": (_select, f"data output sensor {_CRITERIA} with-points index-csv", "points_only"),
-    "validate": (_validate, "data output sensor run-day", "reason"),
-    "download": (_download, "data output sensor run-day landing mirror", "status"),
-    "daily": (_daily, f"data output {_CRITERIA}", "outcome"),
+    "validate": (_validate, "data listing output sensor run-day", "reason"),
+    "download": (_download, "data listing output sensor run-day landing mirror resume flatten", "status"),
+    "daily": (_daily, f"data listing output {_CRITERIA}", "outcome"),
     "process": (_process, "data output sensor run-day catalogue from-landing", "reason"),
-    "archive": (_archive, "data store output", "sync_action"),
+    "archive": (_archive, "data listing store output", "sync_action"),
 }

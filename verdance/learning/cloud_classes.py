@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from verdance.functions.keys import product_scene_id
 from verdance.grids import CLASS_NAMES, CLEAR, WATER
 from verdance.learning.models import SEED, accuracy_by_class, fit_and_save, with_features
-from verdance.operators.cloud_detection import REFLECTIVE, spectral_pixels, spectral_stack
-from verdance.operators.staging import materialize
+from verdance.operators.masking.cloud_detection import REFLECTIVE, spectral_pixels, spectral_stack
+from verdance.scaling.staging import materialize
 from verdance.sensors import SENSORS
 from verdance.sources.tables import write_table
 

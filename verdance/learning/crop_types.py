@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from verdance.learning.models import SEED, accuracy_by_class, fit_and_save, with_features
 from verdance.learning.profiles import MONTHS
-from verdance.operators.staging import materialize, materialize_and_measure
+from verdance.scaling.staging import materialize, materialize_and_measure
 from verdance.sources.tables import write_table
 
 HELD_OUT_EVERY = 4

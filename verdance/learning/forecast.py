@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from verdance.functions.keys import month_key
 from verdance.learning.models import SEED, fit_and_save, with_features
 from verdance.learning.profiles import MONTHS
-from verdance.operators.staging import materialize_and_measure
+from verdance.scaling.staging import materialize_and_measure
 
 _UNKNOWN = -2.0
 

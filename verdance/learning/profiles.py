@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdance.operators.spatial_join import Boxes
+from verdance.operators.spatial.spatial_join import Boxes
 
 MONTHS = 12
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from verdance.functions.keys import SCENE_ID_PATTERN, day_key, published_scene_id
 from verdance.functions.paths import parent
 from verdance.functions.text import matches
-from verdance.operators.lookup import lookup_join
+from verdance.scaling.lookup import lookup_join
 
 PUBLISHED_SINCE = date(2018, 1, 1)
 FILES_PER_GRANULE = 3

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from verdance.functions.paths import folder_of, joined, leading_segments, relative_to, segment_count
 from verdance.functions.text import trimmed
-from verdance.operators.lookup import Lookup
+from verdance.scaling.lookup import Lookup
 
 
 def listed_folders(lines: DataFrame, *keys: str) -> DataFrame:

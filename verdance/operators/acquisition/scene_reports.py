@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdance.functions.keys import month_key
-from verdance.operators.catalogue import PUBLISHED_SINCE, with_published_flag
-from verdance.operators.coverage import CELL
-from verdance.operators.lookup import lookup_join
-from verdance.operators.scenes import BOX, current_entries
-from verdance.operators.selection import with_grid_system
-from verdance.operators.spatial_join import Boxes
-from verdance.operators.staging import materialize
+from verdance.operators.acquisition.catalogue import PUBLISHED_SINCE, with_published_flag
+from verdance.operators.acquisition.scenes import BOX, current_entries
+from verdance.operators.acquisition.selection import with_grid_system
+from verdance.operators.spatial.coverage import CELL
+from verdance.operators.spatial.spatial_join import Boxes
+from verdance.scaling.lookup import lookup_join
+from verdance.scaling.staging import materialize
 from verdance.sensors import L8, SENTINEL
 
 USABLE_CLOUD = 60.0

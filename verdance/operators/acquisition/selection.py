@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdance.operators.catalogue import unpublished, with_published_flag
-from verdance.operators.coverage import CELL
-from verdance.operators.lookup import lookup_join
+from verdance.operators.acquisition.catalogue import unpublished, with_published_flag
+from verdance.operators.spatial.coverage import CELL
+from verdance.scaling.lookup import lookup_join
 from verdance.sensors import SENSORS, by_sensor
 
 

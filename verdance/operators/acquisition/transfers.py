@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from verdance.functions import file_roles
 from verdance.functions.paths import after_segments, is_unsafe, joined, last_segment, segment, segment_count
 from verdance.functions.text import matches
-from verdance.operators.folders import listed_folders, objects_under
-from verdance.operators.lookup import lookup_join
-from verdance.operators.staging import materialize
+from verdance.operators.acquisition.folders import listed_folders, objects_under
+from verdance.scaling.lookup import lookup_join
+from verdance.scaling.staging import materialize
 from verdance.sensors import L7, SENSORS, SENTINEL, by_sensor
 
 LANDING, ARCHIVE = "landing", "archive"

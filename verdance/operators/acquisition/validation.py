@@ -9,9 +9,9 @@ from verdance.functions.file_roles import is_required_metadata, modern_band, wri
 from verdance.functions.keys import evi_file_name, product_of_folder
 from verdance.functions.paths import after_segments, folder_of, segment
 from verdance.functions.text import NUMBER, matches, trimmed
-from verdance.operators.folders import listed_folders, objects_under
-from verdance.operators.lookup import lookup_join
-from verdance.operators.staging import computed_once, materialize
+from verdance.operators.acquisition.folders import listed_folders, objects_under
+from verdance.scaling.lookup import lookup_join
+from verdance.scaling.staging import computed_once, materialize
 from verdance.sensors import by_sensor
 
 METADATA = "metadata"

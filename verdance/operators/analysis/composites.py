@@ -17,10 +17,10 @@ from verdance.functions.pixels import indexes, pixel_x, pixel_y, quotient
 from verdance.functions.radiometry import is_valid_evi, without_noise
 from verdance.grids import TILE_CELLS
 from verdance.kernels.layers import composite_pixels
-from verdance.operators.granules import valid_values
-from verdance.operators.lookup import by_group_size, lookup_join
-from verdance.operators.percentiles import exact_percentile
-from verdance.operators.staging import computed_once
+from verdance.operators.analysis.granules import valid_values
+from verdance.scaling.lookup import by_group_size, lookup_join
+from verdance.scaling.percentiles import exact_percentile
+from verdance.scaling.staging import computed_once
 from verdance.sources.tables import clustered
 
 POSITION = ("tile_y", "tile_x")

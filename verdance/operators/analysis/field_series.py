@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from verdance.functions.keys import month_key
-from verdance.operators.granules import sound_tiles
-from verdance.operators.spatial_join import Boxes
-from verdance.operators.zonal import covered_values, field_tiles
+from verdance.operators.analysis.granules import sound_tiles
+from verdance.operators.analysis.zonal import covered_values, field_tiles
+from verdance.operators.spatial.spatial_join import Boxes
 
 
 def field_values(evi_tiles: DataFrame, fields: Boxes) -> DataFrame:

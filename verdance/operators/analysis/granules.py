@@ -16,10 +16,10 @@ from verdance.functions.pixels import indexes, quotient
 from verdance.functions.radiometry import is_valid_evi
 from verdance.grids import GRANULE_BLOCK, NO_DATA, TILE, TILE_CELLS
 from verdance.kernels.canvas import Canvas, neighbourhood_sum
-from verdance.operators.bands import TILE_KEY
-from verdance.operators.blocks import map_blocks, pack_tiles
-from verdance.operators.lookup import lookup_join
-from verdance.operators.staging import computed_once
+from verdance.operators.imagery.bands import TILE_KEY
+from verdance.operators.imagery.blocks import map_blocks, pack_tiles
+from verdance.scaling.lookup import lookup_join
+from verdance.scaling.staging import computed_once
 
 BLOCK_TABLE_OPTIONS = {"parquet.block.row.count.limit": "128"}
 """A block can hold a megabyte of values, so row groups, and with them a reader's batches, are kept short."""

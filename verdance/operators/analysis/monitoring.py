@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from verdance.functions.keys import month_key
 from verdance.functions.pixels import pixel_x, pixel_y
 from verdance.grids import PIXELS_PER_DEGREE
-from verdance.operators.composites import POSITION
-from verdance.operators.granules import valid_values
-from verdance.operators.lookup import lookup_join
+from verdance.operators.analysis.composites import POSITION
+from verdance.operators.analysis.granules import valid_values
+from verdance.scaling.lookup import lookup_join
 from verdance.sensors import L8, SENSORS, Sensor
 from verdance.sources.tables import clustered
 

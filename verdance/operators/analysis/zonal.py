@@ -10,16 +10,16 @@ from verdance.functions.keys import month_key
 from verdance.functions.planar import BOUNDS, Box, Edge
 from verdance.functions.radiometry import is_valid_evi
 from verdance.grids import CLEAR, CLOUD, SHADOW, TILE, TILE_CELLS, WATER
-from verdance.operators.bands import GEOREFERENCE, TILE_KEY
-from verdance.operators.composites import POSITION
-from verdance.operators.coverage import country_outlines
-from verdance.operators.lookup import Lookup, by_group_size, lookup_join
-from verdance.operators.percentiles import exact_percentile, median_of
-from verdance.operators.projection import FALSE_EASTING_M, with_pixel_lon_lat, with_utm
-from verdance.operators.shapes import SHAPE
-from verdance.operators.spatial_join import Boxes, Zones, piece_encloses
-from verdance.operators.staging import computed_once, materialize
-from verdance.operators.warp import with_tile_bounds
+from verdance.operators.analysis.composites import POSITION
+from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY
+from verdance.operators.imagery.warp import with_tile_bounds
+from verdance.operators.spatial.coverage import country_outlines
+from verdance.operators.spatial.projection import FALSE_EASTING_M, with_pixel_lon_lat, with_utm
+from verdance.operators.spatial.shapes import SHAPE
+from verdance.operators.spatial.spatial_join import Boxes, Zones, piece_encloses
+from verdance.scaling.lookup import Lookup, by_group_size, lookup_join
+from verdance.scaling.percentiles import exact_percentile, median_of
+from verdance.scaling.staging import computed_once, materialize
 
 # More metres than any degree has, and less than the Earth's radius.
 _METRES_PER_DEGREE, _EARTH_RADIUS_M = 113_000.0, 6_300_000.0

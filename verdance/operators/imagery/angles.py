@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from verdance.functions.solar import subsolar_point, sun_direction
 from verdance.grids import TILE
-from verdance.operators.bands import GEOREFERENCE, TILE_KEY, stack_pixels
-from verdance.operators.lookup import lookup_join
-from verdance.operators.projection import with_pixel_lon_lat
-from verdance.operators.staging import computed_once
-from verdance.operators.warp import grid_convergence
+from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY, stack_pixels
+from verdance.operators.imagery.warp import grid_convergence
+from verdance.operators.spatial.projection import with_pixel_lon_lat
+from verdance.scaling.lookup import lookup_join
+from verdance.scaling.staging import computed_once
 from verdance.sources.landsat_metadata import acquired_day, centre_time_seconds, mtl_number
 from verdance.sources.sentinel_metadata import SUN
 

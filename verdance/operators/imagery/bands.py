@@ -17,7 +17,7 @@ from verdance.functions.pixels import indexes, pixel_x, pixel_y, quotient
 from verdance.functions.radiometry import count_of
 from verdance.functions.text import translated
 from verdance.grids import MASK_BAND, TILE, TILE_CELLS
-from verdance.operators.staging import computed_once
+from verdance.scaling.staging import computed_once
 from verdance.sensors import L8, LANDSAT, SENSORS, SENTINEL, Sensor, by_sensor
 
 Layers = Mapping[str, Mapping[str, str]]

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from verdance.grids import TILE, TILE_CELLS
 from verdance.kernels.canvas import Canvas, cell_arrays
 from verdance.kernels.drainage import LOWEST, drain, links_between_exits
-from verdance.operators.connectivity import LINK_DDL, OUTLET, TIER_BITS, lowest_routes
+from verdance.scaling.connectivity import LINK_DDL, OUTLET, TIER_BITS, lowest_routes
 
 BLOCK_SETTING = "spark.verdance.blockTiles"
 BLOCK_KEY = ("product_id", "block_y", "block_x")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from verdance.functions import radiometry
 from verdance.functions.text import translated
-from verdance.operators.angles import landsat_scene_sun, with_sun_angles, with_sun_position
-from verdance.operators.bands import (
+from verdance.operators.imagery.angles import landsat_scene_sun, with_sun_angles, with_sun_position
+from verdance.operators.imagery.bands import (
     LANDSAT_REFLECTIVE,
     LANDSAT_THERMAL,
     Layers,
@@ -20,8 +20,8 @@ from verdance.operators.bands import (
     stack_tiles,
     with_counts,
 )
-from verdance.operators.lookup import Lookup, lookup_join
-from verdance.operators.staging import computed_once
+from verdance.scaling.lookup import Lookup, lookup_join
+from verdance.scaling.staging import computed_once
 from verdance.sensors import L7, LANDSAT, SENTINEL, by_sensor
 from verdance.sources.landsat_metadata import band_number, mtl_number, read_mtl
 

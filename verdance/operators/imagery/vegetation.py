@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from verdance.functions import radiometry
 from verdance.functions.pixels import indexes
 from verdance.grids import CLOUD, SHADOW, TILE_CELLS
-from verdance.operators.bands import stack_spots, with_counts
-from verdance.operators.calibration import gains_of, stored_layer
-from verdance.operators.staging import computed_once
-from verdance.operators.warp import TARGET, target_pixels
+from verdance.operators.imagery.bands import stack_spots, with_counts
+from verdance.operators.imagery.calibration import gains_of, stored_layer
+from verdance.operators.imagery.warp import TARGET, target_pixels
+from verdance.scaling.staging import computed_once
 
 EVI_BANDS = ("blue", "red", "nir")
 EVI_ROLES = (*EVI_BANDS, "mask")

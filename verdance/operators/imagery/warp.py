@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from verdance.functions import pixels
 from verdance.grids import PIXELS_PER_DEGREE, TILE
-from verdance.operators.projection import central_meridian, with_pixel_lon_lat, with_utm
-from verdance.operators.staging import computed_once
+from verdance.operators.spatial.projection import central_meridian, with_pixel_lon_lat, with_utm
+from verdance.scaling.staging import computed_once
 
 TARGET = ("product_id", "y", "x", "source_y", "source_x")
 

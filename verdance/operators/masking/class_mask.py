@@ -14,15 +14,22 @@ from verdance.functions import radiometry
 from verdance.functions.pixels import indexes, quotient
 from verdance.grids import CLASS_NAMES, CLEAR, CLOUD, FILL, MASK_BAND, SHADOW, SNOW, TILE, WATER
 from verdance.kernels.canvas import Canvas
-from verdance.operators import angles, shadows
-from verdance.operators.bands import GEOREFERENCE, TILE_KEY, working_grids
-from verdance.operators.blocks import TILE_DDL, map_blocks, pack_tiles, pixel_of
-from verdance.operators.cloud_detection import CloudDetection, CloudSettings, spectral_stack
-from verdance.operators.cloud_shapes import CLOUD_BUFFER_M, FINEST_PIXEL_M, cloud_cores, cloud_fragments, metres_to
-from verdance.operators.lookup import Lookup, lookup_join
-from verdance.operators.shadows import ShadowSettings
-from verdance.operators.staging import materialize
-from verdance.operators.vegetation import EVI_BANDS
+from verdance.operators.imagery import angles
+from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY, working_grids
+from verdance.operators.imagery.blocks import TILE_DDL, map_blocks, pack_tiles, pixel_of
+from verdance.operators.imagery.vegetation import EVI_BANDS
+from verdance.operators.masking import shadows
+from verdance.operators.masking.cloud_detection import CloudDetection, CloudSettings, spectral_stack
+from verdance.operators.masking.cloud_shapes import (
+    CLOUD_BUFFER_M,
+    FINEST_PIXEL_M,
+    cloud_cores,
+    cloud_fragments,
+    metres_to,
+)
+from verdance.operators.masking.shadows import ShadowSettings
+from verdance.scaling.lookup import Lookup, lookup_join
+from verdance.scaling.staging import materialize
 from verdance.sensors import LANDSAT, SENSORS, SENTINEL, Sensor
 from verdance.sources.landsat_metadata import read_mtl
 from verdance.sources.sentinel_metadata import angle_nodes, read_tile_xml

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdance.functions import radiometry
-from verdance.operators.bands import role_layers, stack_pixels
-from verdance.operators.calibration import VISIBLE, calibrated_stack, gains_of, is_saturated
-from verdance.operators.lookup import Lookup
-from verdance.operators.percentiles import exact_percentile
-from verdance.operators.staging import computed_once
+from verdance.operators.imagery.bands import role_layers, stack_pixels
+from verdance.operators.imagery.calibration import VISIBLE, calibrated_stack, gains_of, is_saturated
+from verdance.scaling.lookup import Lookup
+from verdance.scaling.percentiles import exact_percentile
+from verdance.scaling.staging import computed_once
 from verdance.sensors import SENSORS, Sensor, by_sensor
 
 REFLECTIVE = (*VISIBLE, "nir", "swir1", "swir2")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from verdance.grids import CLEAR, CLOUD, WATER
 from verdance.kernels.canvas import Canvas, neighbourhood_sum, squared_distance
 from verdance.kernels.drainage import LOWEST
-from verdance.operators.bands import TILE_KEY
-from verdance.operators.blocks import Terrain, map_blocks, map_lowest_routes, pixel_ids, pixel_of
+from verdance.operators.imagery.bands import TILE_KEY
+from verdance.operators.imagery.blocks import Terrain, map_blocks, map_lowest_routes, pixel_ids, pixel_of
 from verdance.sensors import SENSORS
 
 CLOUD_BUFFER_M = 150

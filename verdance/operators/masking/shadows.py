@@ -17,11 +17,11 @@ from verdance.functions import radiometry
 from verdance.functions.pixels import pixel_x, pixel_y
 from verdance.grids import CLOUD, SHADOW
 from verdance.kernels.canvas import Canvas, neighbourhood_sum
-from verdance.operators import blocks
-from verdance.operators.bands import TILE_KEY
-from verdance.operators.blocks import TILE_DDL, Terrain
-from verdance.operators.lookup import lookup_join
-from verdance.operators.staging import computed_once
+from verdance.operators.imagery import blocks
+from verdance.operators.imagery.bands import TILE_KEY
+from verdance.operators.imagery.blocks import TILE_DDL, Terrain
+from verdance.scaling.lookup import lookup_join
+from verdance.scaling.staging import computed_once
 
 _LOOKUPS_AT_ONCE = 1_000_000
 _COUNT_BITS = 32

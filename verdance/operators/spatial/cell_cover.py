@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdance.operators.coverage import CELL
-from verdance.operators.staging import materialize, materialize_and_measure
+from verdance.operators.spatial.coverage import CELL
+from verdance.scaling.staging import materialize, materialize_and_measure
 
 
 def small_cover(field_cells: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdance.functions.wkt import multipolygon_wkt
-from verdance.operators.shapes import SHAPE, named_cells
-from verdance.operators.spatial_join import Zones
-from verdance.operators.staging import materialize
+from verdance.operators.spatial.shapes import SHAPE, named_cells
+from verdance.operators.spatial.spatial_join import Zones
+from verdance.scaling.staging import materialize
 
 CELL = ("grid_system", "cell_id")
 

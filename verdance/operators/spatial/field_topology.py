@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from verdance.functions import planar
 from verdance.functions.planar import Box
 from verdance.kernels.drainage import LOWEST
-from verdance.operators.connectivity import OUTLET, lowest_routes, tier_holding
-from verdance.operators.lookup import lookup_join
-from verdance.operators.shapes import SHAPE
-from verdance.operators.spatial_join import Boxes
-from verdance.operators.staging import computed_once, materialize
+from verdance.operators.spatial.shapes import SHAPE
+from verdance.operators.spatial.spatial_join import Boxes
+from verdance.scaling.connectivity import OUTLET, lowest_routes, tier_holding
+from verdance.scaling.lookup import lookup_join
+from verdance.scaling.staging import computed_once, materialize
 
 _REGIONS_PER_DEGREE = 16
 _WHOLE_SHARE = 1 - 1e-9
@@ -97,7 +97,7 @@ def _touching(near_piles: DataFrame, members: DataFrame) -> DataFrame:
     larger_first = F.when(is_first_larger, F.array("a.pile", "b.pile")).otherwise(F.array("b.pile", "a.pile"))
     pairs = near_piles.withColumns({"pile": larger_first[0], "other_pile": larger_first[1]})
     outlines = members.select("pile", F.struct(*SHAPE).alias("shape"))
-    partners = outlines.toDF("partner_pile", "partner")
+    partners = outlines.toDF("partner_pile", "partner").hint("merge")
     shape, partner = F.col("shape"), F.col("partner")
     meets = Box.of(shape).meets(Box.of(partner)) & planar.shapes_meet(shape, partner)
     seeking = lookup_join(outlines.distinct(), pairs, ["pile"])

@@ -11,7 +11,7 @@ from verdance.functions.keys import wrs_cell_id
 from verdance.functions.planar import BOUNDS
 from verdance.functions.text import non_empty
 from verdance.kernels.outline import repair
-from verdance.operators.staging import computed_once, fan_out
+from verdance.scaling.staging import computed_once, fan_out
 
 FIELD_LAYERS = ("sites", "production_fields")
 POINT_LAYER = "points"

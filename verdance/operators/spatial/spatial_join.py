@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from verdance.functions import planar
 from verdance.functions.planar import BOUNDS, Box, Edge
-from verdance.operators.lookup import Lookup
-from verdance.operators.shapes import SHAPE, with_shapes
-from verdance.operators.staging import computed_once, materialize_and_measure
+from verdance.operators.spatial.shapes import SHAPE, with_shapes
+from verdance.scaling.lookup import Lookup
+from verdance.scaling.staging import computed_once, materialize_and_measure
 
 ZONE_BIN_DEGREES = 2.0
 
@@ -139,7 +139,8 @@ def _pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join on bins, and keep a pair only in the bin that holds the lower-left corner of its overlap."""
     size = F.pow(F.lit(_LEVEL_RATIO), F.col("_level")) * _BASE_BIN_DEGREES
     a, b = Box.of(F.col("a")), Box.of(F.col("b"))
-    pairs = _binned(left, a, size).join(_binned(right, b, size), ["bin_x", "bin_y", "_level", *on])
+    # Spark's size estimate ignores that a box becomes many rows, so it must not choose a broadcast by it.
+    pairs = _binned(left, a, size).join(_binned(right, b, size).hint("merge"), ["bin_x", "bin_y", "_level", *on])
     is_first_column = _bin(F.greatest(a.xmin, b.xmin), size) == F.col("bin_x")
     is_first_row = _bin(F.greatest(a.ymin, b.ymin), size) == F.col("bin_y")
     return pairs.where(a.meets(b) & is_first_column & is_first_row)

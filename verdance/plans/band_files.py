@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from verdance.functions.keys import evi_file_name, product_sensor
 from verdance.functions.paths import joined
 from verdance.functions.radiometry import is_obscured
-from verdance.operators import granules
-from verdance.operators.bands import TILE_KEY, role_layers
-from verdance.operators.calibration import calibrated_stack
-from verdance.operators.staging import materialize
-from verdance.operators.transfers import LANDING, classify_landed_files
-from verdance.operators.vegetation import EVI_ROLES, with_evi_cells
+from verdance.operators.acquisition.transfers import LANDING, classify_landed_files
+from verdance.operators.analysis import granules
+from verdance.operators.imagery.bands import TILE_KEY, role_layers
+from verdance.operators.imagery.calibration import calibrated_stack
+from verdance.operators.imagery.vegetation import EVI_ROLES, with_evi_cells
+from verdance.scaling.staging import materialize
 from verdance.sensors import LANDSAT, SENSORS, by_sensor
 from verdance.sources import geotiff, scene_folders
 from verdance.sources.geotiff import PLACE

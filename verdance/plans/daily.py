@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdance.operators.coverage import Region
-from verdance.operators.selection import SceneFilter
-from verdance.operators.transfers import plan_transfers
+from verdance.operators.acquisition.selection import SceneFilter
+from verdance.operators.acquisition.transfers import plan_transfers
+from verdance.operators.spatial.coverage import Region
 from verdance.plans.selection import MapLayers, select_for_sensors
 from verdance.plans.validation import validate_scenes
 from verdance.sources import storage

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from verdance.functions.keys import product_scene_id
 from verdance.functions.radiometry import is_obscured
-from verdance.operators import class_mask, granules
-from verdance.operators.bands import GEOREFERENCE, TILE_KEY, band_completeness
-from verdance.operators.cloud_detection import spectral_stack
-from verdance.operators.lookup import lookup_join
-from verdance.operators.staging import computed_once, materialize
-from verdance.operators.warp import warp
+from verdance.operators.analysis import granules
+from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY, band_completeness
+from verdance.operators.imagery.warp import warp
+from verdance.operators.masking import class_mask
+from verdance.operators.masking.cloud_detection import spectral_stack
 from verdance.plans.publishing import MAP_ROOT, add_to_catalogue, granule_path, write_granules
+from verdance.scaling.lookup import lookup_join
+from verdance.scaling.staging import computed_once, materialize
 from verdance.sensors import SENTINEL, Sensor, sensors_named
 from verdance.sources.landsat_metadata import mtl_files
 from verdance.sources.sentinel_metadata import read_tile_xml

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from verdance.functions import pixels
 from verdance.functions.keys import granule_file_name, product_scene_id, product_sensor
 from verdance.grids import GRANULE_BLOCK, NO_DATA, OVERVIEW_FACTORS, PIXELS_PER_DEGREE, WGS84_EPSG
-from verdance.operators import granules
-from verdance.operators.bands import TILE_KEY
-from verdance.operators.catalogue import with_published_flag
-from verdance.operators.staging import materialize
+from verdance.operators.acquisition.catalogue import with_published_flag
+from verdance.operators.analysis import granules
+from verdance.operators.imagery.bands import TILE_KEY
+from verdance.scaling.staging import materialize
 from verdance.sources.geotiff_writer import write_geotiffs
 from verdance.sources.storage import store_prefix
 from verdance.sources.tables import SCHEMAS, append_missing, read_table, write_table

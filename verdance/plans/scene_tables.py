@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.functions.keys import month_key
-from verdance.operators.scenes import SCENE_STATE, entries_of, index_rows, merge_scene_states, scene_states
-from verdance.operators.staging import materialize
+from verdance.operators.acquisition.scenes import SCENE_STATE, entries_of, index_rows, merge_scene_states, scene_states
+from verdance.scaling.staging import materialize
 from verdance.sources.scene_index import read_index_csv
 from verdance.sources.snapshots import SnapshotTable
 from verdance.sources.tables import write_table

@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdance.operators.coverage import Region, wanted_cells
-from verdance.operators.scenes import scene_entries
-from verdance.operators.selection import SceneFilter, select_products
-from verdance.operators.shapes import live_fields
-from verdance.operators.staging import materialize
+from verdance.operators.acquisition.scenes import scene_entries
+from verdance.operators.acquisition.selection import SceneFilter, select_products
+from verdance.operators.spatial.coverage import Region, wanted_cells
+from verdance.operators.spatial.shapes import live_fields
+from verdance.scaling.staging import materialize
 from verdance.sensors import sensor_named
 from verdance.sources.manifests import SELECTED, runs_of_day, write_lists
 from verdance.sources.scene_index import read_index_csv

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.functions.paths import last_segment
-from verdance.operators import transfers
-from verdance.operators.lookup import lookup_join
-from verdance.operators.staging import materialize
-from verdance.operators.transfers import ARCHIVE, LANDING, SCENE
+from verdance.operators.acquisition import transfers
+from verdance.operators.acquisition.transfers import ARCHIVE, LANDING, SCENE
+from verdance.scaling.lookup import lookup_join
+from verdance.scaling.staging import materialize
 from verdance.sensors import by_sensor
 from verdance.sources.manifests import VALID, read_lists
 from verdance.sources.object_store import copy_files, list_objects

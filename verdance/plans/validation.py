@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdance.operators.staging import materialize
-from verdance.operators.validation import validate_folders
+from verdance.operators.acquisition.validation import validate_folders
+from verdance.scaling.staging import materialize
 from verdance.sensors import sensors_named
 from verdance.sources.manifests import INVALID, SELECTED, VALID, read_lists, runs_of_day, write_lists
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdance.operators import angles, bands, calibration, vegetation
-from verdance.operators.staging import materialize
+from verdance.operators.imagery import angles, bands, calibration, vegetation
 from verdance.plans import band_files
+from verdance.scaling.staging import materialize
 from verdance.sensors import LANDSAT, SENTINEL, Sensor
 from verdance.sources import geotiff, landsat_metadata, sentinel_metadata
 from verdance.sources.storage import fresh_folder

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.functions.radiometry import without_noise
-from verdance.operators import class_mask, cloud_shapes, shadows
-from verdance.operators.angles import landsat_scene_sun
-from verdance.operators.bands import TILE_KEY, role_layers, stack_tiles
-from verdance.operators.calibration import calibrated_stack, stored_layer
-from verdance.operators.cloud_detection import CloudDetection, spectral_pixels, spectral_stack
-from verdance.operators.staging import materialize
+from verdance.operators.imagery.angles import landsat_scene_sun
+from verdance.operators.imagery.bands import TILE_KEY, role_layers, stack_tiles
+from verdance.operators.imagery.calibration import calibrated_stack, stored_layer
+from verdance.operators.masking import class_mask, cloud_shapes, shadows
+from verdance.operators.masking.cloud_detection import CloudDetection, spectral_pixels, spectral_stack
 from verdance.plans.band_files import decode_band_files
 from verdance.plans.processing import process_scenes
 from verdance.queries.scenes import RUN_DAY
+from verdance.scaling.staging import materialize
 from verdance.sensors import LANDSAT, SENSORS, SENTINEL, Sensor
 from verdance.sources.geotiff import band_files
 from verdance.sources.landsat_metadata import read_mtl

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.functions.keys import month_key
-from verdance.operators import field_series, zonal
-from verdance.operators.bands import role_layers, stack_tiles
-from verdance.operators.granules import sound_tiles
-from verdance.operators.shapes import live_fields
-from verdance.operators.spatial_join import Boxes
+from verdance.operators.analysis import field_series, zonal
+from verdance.operators.analysis.granules import sound_tiles
+from verdance.operators.imagery.bands import role_layers, stack_tiles
+from verdance.operators.spatial.shapes import live_fields
+from verdance.operators.spatial.spatial_join import Boxes
 from verdance.sources.storage import fresh_folder
 from verdance.sources.tables import read_input, replace_partitions
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.functions.planar import BOUNDS
-from verdance.operators import cell_cover, coverage, field_topology, shapes
-from verdance.operators.staging import materialize
+from verdance.operators.spatial import cell_cover, coverage, field_topology, shapes
+from verdance.scaling.staging import materialize
 from verdance.sources.storage import fresh_folder
 from verdance.sources.tables import read_input, read_inputs, write_table
 

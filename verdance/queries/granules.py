@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.grids import OVERVIEW_FACTORS
-from verdance.operators import composites, granules, monitoring, zonal
-from verdance.operators.granules import BLOCK_TABLE_OPTIONS
+from verdance.operators.analysis import composites, granules, monitoring, zonal
+from verdance.operators.analysis.granules import BLOCK_TABLE_OPTIONS
 from verdance.plans import publishing
 from verdance.queries.scenes import RUN_DAY
 from verdance.sensors import L7

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from verdance.learning import cloud_classes, crop_types, forecast, seasons
 from verdance.learning.profiles import with_hemisphere, year_profiles
-from verdance.operators.composites import is_captured_in
-from verdance.operators.field_series import field_values, monthly_values
-from verdance.operators.shapes import live_fields
-from verdance.operators.spatial_join import Boxes
-from verdance.operators.zonal import field_boxes
+from verdance.operators.analysis.composites import is_captured_in
+from verdance.operators.analysis.field_series import field_values, monthly_values
+from verdance.operators.analysis.zonal import field_boxes
+from verdance.operators.spatial.shapes import live_fields
+from verdance.operators.spatial.spatial_join import Boxes
 from verdance.sources.storage import fresh_folder
 from verdance.sources.tables import read_inputs
 

@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdance.operators import catalogue, coverage, scene_reports, selection
-from verdance.operators.coverage import Region
-from verdance.operators.scenes import index_rows, scene_entries
-from verdance.operators.selection import SceneFilter
-from verdance.operators.shapes import extra_points, live_fields
+from verdance.operators.acquisition import catalogue, scene_reports, selection
+from verdance.operators.acquisition.scenes import index_rows, scene_entries
+from verdance.operators.acquisition.selection import SceneFilter
+from verdance.operators.spatial import coverage
+from verdance.operators.spatial.coverage import Region
+from verdance.operators.spatial.shapes import extra_points, live_fields
 from verdance.plans import scene_tables
 from verdance.plans.daily import DailyRun
 from verdance.plans.selection import MapLayers, select_scenes

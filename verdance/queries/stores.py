@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdance.operators import transfers, validation
+from verdance.operators.acquisition import transfers, validation
 from verdance.plans import validation as validation_plan
 from verdance.sources.manifests import RATED, SELECTED, VALID, write_lists
 from verdance.sources.storage import fresh_folder

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdance.operators.coverage import Region
-from verdance.operators.scenes import scene_entries
-from verdance.operators.selection import SceneFilter
-from verdance.operators.shapes import live_fields
-from verdance.operators.zonal import field_boxes
+from verdance.operators.acquisition.scenes import scene_entries
+from verdance.operators.acquisition.selection import SceneFilter
+from verdance.operators.analysis.zonal import field_boxes
+from verdance.operators.spatial.coverage import Region
+from verdance.operators.spatial.shapes import live_fields
 from verdance.plans.selection import MapLayers
 from verdance.queries.scenes import START
 from verdance.sensors import SENSORS, Sensor

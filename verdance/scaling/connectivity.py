@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from verdance.kernels.drainage import LOWEST, drain, links_between_exits
-from verdance.operators.staging import materialize, materialize_and_measure
+from verdance.scaling.staging import materialize, materialize_and_measure
 
 OUTLET = LOWEST
 TIER_BITS = 3

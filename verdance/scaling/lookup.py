@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType
 
-from verdance.operators.staging import materialize, materialize_and_measure
+from verdance.scaling.staging import materialize, materialize_and_measure
 
 BROADCAST_SETTING = "spark.verdance.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -43,7 +43,7 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if rows.isStreaming:
-            return rows.join(self.table, self.keys, how)
+            return rows.join(self.table.hint("merge"), self.keys, how)
         return self._salted_join(rows, how)
 
     def part(self, condition: Column, *columns: str) -> Lookup:
@@ -64,7 +64,7 @@ class Lookup:
         scalars = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType)]
         spread = salted(rows, F.pmod(F.xxhash64(*scalars), shares))
         copies = salted(self.table, F.explode(F.sequence(F.lit(0), shares - 1)))
-        return spread.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

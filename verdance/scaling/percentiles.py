@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdance.operators.lookup import Lookup
+from verdance.scaling.lookup import Lookup
 
 BUCKETS = 1024
 SORTABLE_VALUES = 1_000_000

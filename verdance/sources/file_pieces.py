@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdance.operators.staging import materialize, materialize_and_measure
+from verdance.scaling.staging import materialize, materialize_and_measure
 from verdance.sources.task_files import UNFINISHED_SUFFIX, create_file, locate
 
 PART_SETTING = "spark.verdance.filePartBytes"

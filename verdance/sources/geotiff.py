@@ -19,8 +19,8 @@ from verdance.functions.pixels import pixel_x, pixel_y
 from verdance.grids import TILE
 from verdance.kernels import tiff
 from verdance.kernels.canvas import cut_into_tiles
-from verdance.operators.lookup import lookup_join
-from verdance.operators.staging import fan_out, materialize_and_measure, spread_files
+from verdance.scaling.lookup import lookup_join
+from verdance.scaling.staging import fan_out, materialize_and_measure, spread_files
 from verdance.sensors import LANDSAT, by_sensor
 from verdance.sources.task_files import open_file
 

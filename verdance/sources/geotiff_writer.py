@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from verdance.grids import GRANULE_BLOCK
 from verdance.kernels import tiff
-from verdance.operators.staging import computed_once, materialize
+from verdance.scaling.staging import computed_once, materialize
 from verdance.sources.file_pieces import write_pieces
 from verdance.sources.geotiff import PLACE
 
@@ -30,6 +30,7 @@ def write_geotiffs(rasters: DataFrame, blocks: DataFrame, no_data: float, factor
     ``rasters`` has ``product_id``, ``uri``, the columns of :data:`PLACE` and a map of ``statistics``. ``blocks`` has
     a row per product, ``factor`` (1 for full resolution) and block; absent blocks are no data. Blocks are compressed
     wherever they are. Only their sizes are gathered, to lay out each file's directory, which comes first in the file.
+    That is one entry per 262,144 pixels and level: about 1,500 for a whole scene.
     """
     encoder = tiff.TileEncoder(no_data)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from verdance.functions.file_roles import MTL_SUFFIX
 from verdance.functions.keys import product_sensor
 from verdance.functions.text import iso_day, matches, number, trimmed
-from verdance.operators.staging import computed_once
+from verdance.scaling.staging import computed_once
 from verdance.sensors import by_sensor
 
 _BAND_VALUES = (

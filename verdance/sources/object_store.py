@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.functions.paths import after_segments, segment
-from verdance.operators.staging import materialize, materialize_and_measure, spread_files
+from verdance.scaling.staging import materialize, materialize_and_measure, spread_files
 from verdance.sources.storage import store_prefix
 from verdance.sources.task_files import create_file, is_file, locate, open_file
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from verdance.functions.file_roles import MTL_SUFFIX, SENTINEL_PRODUCT_XML, SENTINEL_TILE_XML
 from verdance.functions.keys import product_of_folder
 from verdance.functions.paths import last_segment
-from verdance.operators.staging import spread_files
+from verdance.scaling.staging import spread_files
 from verdance.sensors import SENTINEL
 from verdance.sources.storage import store_prefix
 from verdance.sources.task_files import read_file

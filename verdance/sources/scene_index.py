@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from verdance.sensors import SENSORS, sensor_named
-from verdance.sources.tables import SCHEMAS, read_input
+from verdance.sources.tables import SCHEMAS, arrival_options, read_input
 
 _DIALECT = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
@@ -45,7 +45,7 @@ def read_index_csv(spark: SparkSession, sensor: str, path: str, has_listed_at: b
 
 def stream_index_csv(spark: SparkSession, sensor: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The index files that arrive in a folder, as a stream that is read like :func:`read_index_csv`."""
-    reader = spark.readStream.options(**_READ_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(**_READ_OPTIONS, **arrival_options(files_per_batch))
     return reader.schema(_schema(sensor)).csv(folder)
 
 

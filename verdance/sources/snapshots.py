@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from verdance.operators.staging import materialize_and_measure
+from verdance.scaling.staging import materialize_and_measure
 from verdance.sources import storage
 from verdance.sources.tables import clustered, empty_table
 
@@ -47,6 +47,7 @@ class SnapshotTable:
         self._schema = StructType.fromDDL(schema)
         self._bucket_by = bucket_by
         self._n_buckets = n_buckets or spark.sparkContext.defaultParallelism
+        self._last_seen = sum(name.endswith(".json") for name in self._names_in("versions"))
 
     def read(self) -> DataFrame:
         """The latest complete version; empty before the first merge."""
@@ -89,19 +90,22 @@ class SnapshotTable:
         return batch_id <= self._latest().batch_id
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the latest version doesn't need, for the store's expiry rules. Nothing is deleted here."""
+        """Data folders that the latest version doesn't need. They can go once no merge or older read is running."""
         used = {folder.split("/")[1] for folder in self._latest().folders.values()}
         return [f"{self._path}/data/{name}" for name in self._names_in("data") if name not in used]
 
     def _latest(self) -> _Version:
-        names = [name for name in self._names_in("versions") if name.endswith(".json")]
-        if not names:
+        while storage.exists(self._spark, self._version_path(self._last_seen + 1)):
+            self._last_seen += 1
+        if not self._last_seen:
             return _Version(number=0, n_buckets=self._n_buckets)
-        return _Version(**json.loads(storage.read_note(self._spark, f"{self._path}/versions/{names[-1]}")))
+        return _Version(**json.loads(storage.read_note(self._spark, self._version_path(self._last_seen))))
 
     def _commit(self, version: _Version) -> None:
-        path = f"{self._path}/versions/{version.number:08d}.json"
-        storage.write_note(self._spark, path, json.dumps(asdict(version)))
+        storage.write_note(self._spark, self._version_path(version.number), json.dumps(asdict(version)))
+
+    def _version_path(self, number: int) -> str:
+        return f"{self._path}/versions/{number:08d}.json"
 
     def _names_in(self, folder: str) -> list[str]:
         return storage.child_names(self._spark, f"{self._path}/{folder}")

@@ -51,6 +51,11 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
+def arrival_options(files_per_batch: int) -> dict[str, str]:
+    """Options of a file stream. By default Spark would pass over a late file whose own time is a week old."""
+    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in _struct(schema))).limit(0)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.functions.paths import folder_of, leading_segments, segment_count
-from verdance.operators.catalogue import unpublished
-from verdance.operators.folders import listed_folders
-from verdance.operators.selection import SceneFilter, wanted_entries
-from verdance.operators.transfers import ARCHIVE, LANDING
-from verdance.operators.validation import METADATA, needs_met
+from verdance.operators.acquisition.catalogue import unpublished
+from verdance.operators.acquisition.folders import listed_folders
+from verdance.operators.acquisition.selection import SceneFilter, wanted_entries
+from verdance.operators.acquisition.transfers import ARCHIVE, LANDING
+from verdance.operators.acquisition.validation import METADATA, needs_met
 from verdance.sensors import SENSORS, by_sensor
 from verdance.sources.snapshots import SnapshotTable
 from verdance.sources.tables import SCHEMAS, append_missing, read_table

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import AtomicType
 
-from verdance.sources.tables import SCHEMAS
+from verdance.sources.tables import SCHEMAS, arrival_options
 
 
 def read_arrivals(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream under the fixed schema of one of the input tables."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).options(**arrival_options(files_per_batch)).parquet(folder)
 
 
 def in_arrival_order(rows: DataFrame, arrival: str, batches: int = 3) -> tuple[DataFrame, int]:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from verdance.operators import bands, composites, granules, zonal
-from verdance.operators.bands import GEOREFERENCE, TILE_KEY
-from verdance.operators.calibration import Calibration
-from verdance.operators.composites import POSITION
-from verdance.operators.field_series import sharp_drops
-from verdance.operators.spatial_join import Boxes
-from verdance.operators.staging import materialize
-from verdance.operators.vegetation import EVI_ROLES, with_evi_cells
+from verdance.operators.analysis import composites, granules, zonal
+from verdance.operators.analysis.composites import POSITION
+from verdance.operators.analysis.field_series import sharp_drops
+from verdance.operators.imagery import bands
+from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY
+from verdance.operators.imagery.calibration import Calibration
+from verdance.operators.imagery.vegetation import EVI_ROLES, with_evi_cells
+from verdance.operators.spatial.spatial_join import Boxes
+from verdance.scaling.staging import materialize
 from verdance.sensors import LANDSAT
 from verdance.sources.snapshots import SnapshotTable
 from verdance.sources.tables import SCHEMAS, read_table, replace_partitions
