@@ -105,5 +105,5 @@ def test_worked_pixels_of_the_index(spark):
         tiles, table(spark, "scene_files", []), bands.role_layers(*vegetation.EVI_ROLES)
     )
     assert rows_of(vegetation.masked_evi(stack), "x", "status", "evi") == [(x, *c[4:]) for x, c in enumerate(cases)]
-    [(cells,)] = rows_of(vegetation.with_evi_cells(stack), "cells")
+    [(cells,)] = rows_of(vegetation.evi_tiles(stack), "cells")
     assert cells == [case[5] for case in cases] + [None] * (256 - len(cases))

@@ -8,6 +8,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import fields, rows_of, table
 from tests.comparison import assert_same_rows, run_sql
@@ -201,7 +202,9 @@ def test_cover_of_random_sets_is_the_greedy_one_without_spare_cells(spark):
     links += [
         (n, "mgrs", cell) for cell, members in dict(a=[1, 2, 3, 4], b=[0, 1, 2], c=[3, 4, 5]).items() for n in members
     ]
-    cover = rows_of(small_cover(table(spark, "field_id bigint, grid_system string, cell_id string", links)))
+    pairs = table(spark, "field_id bigint, grid_system string, cell_id string", links)
+    cells = F.sort_array(F.collect_set(F.struct("grid_system", "cell_id"))).alias("cells")
+    cover = rows_of(small_cover(pairs.groupBy("field_id").agg(cells)))
     check_cover(links, cover)
     assert [cell for system, cell, _ in cover if system == "mgrs"] == ["b", "c"]
 

@@ -1,10 +1,9 @@
-"""From raw counts to reflectance, temperature and the Enhanced Vegetation Index (EVI).
-
-``gains`` is the struct that calibration attaches for each band of a product.
-"""
+"""From raw counts to reflectance, temperature and the Enhanced Vegetation Index (EVI)."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,24 +14,35 @@ _ZERO_CELSIUS = 273.15
 _NOISE = 1e-9
 
 
+class Gains(NamedTuple):
+    """What turns one band's counts into physical values in one product, and the count at which it saturates."""
+
+    gain: Column
+    offset: Column
+    divisor: Column
+    k1: Column
+    k2: Column
+    max_count: Column
+
+
 def count_of(element: Column, fill_count: Column | int = 0) -> Column:
     """A raster element, or null where it is fill."""
     return F.when((element != 0) & (element != fill_count), element)
 
 
-def linear(count: Column, gains: Column) -> Column:
+def linear(count: Column, gains: Gains) -> Column:
     """The count with its gain and offset applied. For a thermal band this is the radiance."""
-    return gains["gain"] * count + gains["offset"]
+    return gains.gain * count + gains.offset
 
 
-def reflectance(count: Column, gains: Column) -> Column:
+def reflectance(count: Column, gains: Gains) -> Column:
     """Top-of-atmosphere reflectance."""
-    return F.try_divide(linear(count, gains), gains["divisor"])
+    return F.try_divide(linear(count, gains), gains.divisor)
 
 
-def celsius(radiance: Column, gains: Column) -> Column:
+def celsius(radiance: Column, gains: Gains) -> Column:
     """Brightness temperature; null unless the radiance is positive."""
-    return F.when(radiance > 0, F.try_divide(gains["k2"], F.log(gains["k1"] / radiance + 1)) - _ZERO_CELSIUS)
+    return F.when(radiance > 0, F.try_divide(gains.k2, F.log(gains.k1 / radiance + 1)) - _ZERO_CELSIUS)
 
 
 def nearest_integer(value: Column) -> Column:

@@ -1,4 +1,7 @@
-"""Order statistics through short stacks of tiles that lie on top of each other."""
+"""Per-pixel summaries through short stacks of tiles that lie on top of each other, a batch of stacks at a time.
+
+Each function takes the stacks as lists of ``cells``, and gives for each a struct with one array per result.
+"""
 
 from __future__ import annotations
 
@@ -9,28 +12,39 @@ import pyarrow.compute as pc
 from verdance.grids import TILE_CELLS
 
 
-def composite_pixels(stacks: pa.Array) -> pa.Array:
-    """For each stack of ``(capture_date, cells)`` in order of date, one summary of valid values per pixel.
+def topmost_valid(stacks: pa.Array) -> pa.Array:
+    """The ``n_values`` valid at each pixel, the first ``layer`` that has one, and that value as ``cells``."""
+    values, starts, _ = _valid_values(stacks)
+    rows = np.arange(len(values), dtype=np.int32)[:, None]
+    first = np.minimum.reduceat(np.where(values > 0, rows, len(values) - 1), starts)
+    count = np.add.reduceat(values > 0, starts, dtype=np.int64)
+    return _tiles(count, layer=first - starts[:, None], cells=np.take_along_axis(values, first, axis=0))
 
-    A summary has ``n_values``, ``max_evi``, ``median_evi`` and ``max_day``. Stacks of equal depth are done together.
-    """
-    days, cells = stacks.flatten().flatten()
-    values = cells.flatten().to_numpy(zero_copy_only=False).reshape(-1, TILE_CELLS)
-    values = np.where((values > 0) & (values <= 1), values, 0)
-    depths = pc.list_value_length(stacks).to_numpy()
-    bottoms = np.cumsum(depths) - depths
+
+def peak_and_median(stacks: pa.Array) -> pa.Array:
+    """The ``n_values`` valid at each pixel, their ``max_evi``, the first ``layer`` with it, and ``median_evi``."""
+    values, starts, depths = _valid_values(stacks)
     shape = (len(stacks), TILE_CELLS)
-    count, peak_layer = np.zeros(shape, np.int64), np.zeros(shape, np.int64)
-    peak, median = np.zeros(shape, np.float32), np.zeros(shape)
+    count, layer, median = np.zeros(shape, np.int64), np.zeros(shape, np.int32), np.zeros(shape)
     for depth in np.unique(depths):
         chosen = depths == depth
-        cube = values[bottoms[chosen, None] + np.arange(depth)]
-        descending = np.sort(cube, axis=1)[:, ::-1]
+        cube = values[starts[chosen, None] + np.arange(depth)]
         count[chosen] = n = np.count_nonzero(cube, axis=1)
-        peak[chosen], peak_layer[chosen] = descending[:, 0], bottoms[chosen, None] + cube.argmax(axis=1)
-        middle = np.take_along_axis(descending, np.stack([(n - 1) // 2, n // 2], axis=1), axis=1)
+        layer[chosen] = cube.argmax(axis=1)
+        middle = np.take_along_axis(np.sort(cube, axis=1)[:, ::-1], np.stack([(n - 1) // 2, n // 2], axis=1), axis=1)
         median[chosen] = middle.mean(axis=1, dtype=float)
-    fields = dict(n_values=count.ravel(), max_evi=peak.ravel(), median_evi=median.ravel())
-    fields["max_day"] = days.take(peak_layer.ravel())
-    pixels = pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(count.ravel() == 0))
-    return pa.ListArray.from_arrays(np.arange(0, len(pixels) + 1, TILE_CELLS, dtype=np.int32), pixels)
+    return _tiles(count, max_evi=np.maximum.reduceat(values, starts), layer=layer, median_evi=median)
+
+
+def _valid_values(stacks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All layers as rows, with 0 for what isn't valid, and each stack's first row and number of rows."""
+    values = stacks.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, TILE_CELLS)
+    depths = pc.list_value_length(stacks).to_numpy()
+    return np.where((values > 0) & (values <= 1), values, 0), np.cumsum(depths, dtype=np.int32) - depths, depths
+
+
+def _tiles(count: np.ndarray, **results: np.ndarray) -> pa.Array:
+    """Every array is null at the pixels without a valid value."""
+    offsets, is_blank = np.arange(0, count.size + 1, TILE_CELLS, dtype=np.int32), count.ravel() == 0
+    arrays = [pa.ListArray.from_arrays(offsets, pa.array(r.ravel(), mask=is_blank)) for r in (count, *results.values())]
+    return pa.StructArray.from_arrays(arrays, ["n_values", *results])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +57,9 @@ def label_scenes(band_tiles: DataFrame, scene_files: DataFrame, model_dir: str)
     return _predict(model, pixel_examples(spectral_stack(band_tiles, scene_files, SENSORS, "mask"))).drop("label")
 
 
-def _predict(model: Model | None, examples: DataFrame) -> DataFrame:
-    scored = model.transform(with_features(examples)) if model else examples.withColumn("prediction", F.lit(CLEAR))
+def _predict(model: RandomForestClassificationModel | None, examples: DataFrame) -> DataFrame:
+    if model is None:
+        scored = examples.withColumn("prediction", F.lit(CLEAR))
+    else:
+        scored = model.setRawPredictionCol("").setProbabilityCol("").transform(with_features(examples))
     return scored.select("product_id", "y", "x", F.col("prediction").cast("int").alias("predicted_class"), "label")

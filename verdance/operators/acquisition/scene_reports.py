@@ -23,8 +23,8 @@ USABLE_CLOUD = 60.0
 def best_scene_per_field(entries: DataFrame, field_cells: DataFrame) -> DataFrame:
     """The least cloudy, then latest, product of any sensor for each field and sensing month.
 
-    Each cell's month is reduced to its winner first, so a field meets one row per cell and month however many
-    products there are.
+    The winner is found for each cell, then for each patch of fields under the same cells, and only then handed
+    to the fields.
     """
     candidates = current_entries(entries, "cell_id", "sensing_day").where(F.col("cloud_cover").between(0, 100))
     rank = F.struct("cloud_cover", -F.unix_date("sensing_day"), "url", "sensor", "sensing_day")
@@ -33,14 +33,15 @@ def best_scene_per_field(entries: DataFrame, field_cells: DataFrame) -> DataFram
         .groupBy(*CELL, month_key(F.col("sensing_day")).alias("year_month"))
         .agg(F.count("*").alias("n_candidates"), F.min(rank).alias("best"))
     )
-    return (
-        lookup_join(field_cells.repartition("field_id"), by_cell, CELL)
-        .groupBy("field_id", "year_month")
+    fields = materialize(field_cells.withColumn("patch", F.to_json("cells")))
+    by_patch = (
+        lookup_join(fields.select("patch", "cells").distinct().select("patch", F.inline("cells")), by_cell, CELL)
+        .groupBy("patch", "year_month")
         .agg(F.sum("n_candidates").alias("n_candidates"), F.min("best").alias("best"))
-        .select(
-            "field_id", "year_month", "n_candidates", "best.sensor", "best.url", "best.sensing_day", "best.cloud_cover"
-        )
     )
+    month = F.struct("year_month", "n_candidates", "best.sensor", "best.url", "best.sensing_day", "best.cloud_cover")
+    calendars = by_patch.groupBy("patch").agg(F.collect_list(month).alias("months"))
+    return lookup_join(fields.drop("cells"), calendars, ["patch"]).select("field_id", F.inline("months"))
 
 
 def substitute_cloudy_scenes(entries: DataFrame, cloud_limit: float = USABLE_CLOUD, max_days: int = 8) -> DataFrame:

@@ -16,7 +16,7 @@ from verdance.functions.keys import month_key
 from verdance.functions.pixels import indexes, pixel_x, pixel_y, quotient
 from verdance.functions.radiometry import is_valid_evi, without_noise
 from verdance.grids import TILE_CELLS
-from verdance.kernels.layers import composite_pixels
+from verdance.kernels.layers import peak_and_median, topmost_valid
 from verdance.operators.analysis.granules import valid_values
 from verdance.scaling.lookup import by_group_size, lookup_join
 from verdance.scaling.percentiles import exact_percentile
@@ -25,12 +25,12 @@ from verdance.sources.tables import clustered
 
 POSITION = ("tile_y", "tile_x")
 PIXEL = (*POSITION, "spot")
+COMPOSITE_LAYERS = ("n_values", "max_evi", "median_evi", "max_day")
 DAYS_PER_YEAR = 365.25
 
 Period = tuple[date, date]
 """A first day, and the day after the last."""
 
-_COMPOSITE_PIXEL = "n_values: bigint, max_evi: float, median_evi: double, max_day: date"
 _WORD_BITS = 64
 
 
@@ -40,53 +40,60 @@ def is_captured_in(period: Period) -> Column:
 
 
 def latest_mosaic(tiles: DataFrame) -> DataFrame:
-    """One tile per position whose ``pixels`` hold the valid value of the latest capture, then the greatest product.
+    """One tile per position whose ``cells`` hold the valid value of the latest capture, then the greatest product.
 
-    A pixel is a struct of ``capture_date``, ``product_id``, ``evi`` and ``n_values``, or null if it was never valid.
+    Per pixel, ``n_values`` counts the valid values, and ``layer`` is the key of the winning granule in ``sources``.
     """
+    source, layers = F.struct("capture_date", "product_id"), F.array_compact(F.array_distinct("layer"))
+
+    def mosaic_tiles(ranked: DataFrame) -> DataFrame:
+        sources = F.map_from_arrays(layers, F.transform(layers, lambda layer: F.col("granules")[layer]))
+        return ranked.select(*POSITION, "cells", "layer", sources.alias("sources"), "n_values")
 
     def gathered(tiles: DataFrame) -> DataFrame:
-        def value(layer: Column, spot: Column) -> Column:
-            return F.col("stack")[layer]["cells"][spot]
-
-        def winner(layers: Column, spot: Column) -> Column:
-            top, n_values = F.col("stack")[layers[0]], F.size(layers).cast("long").alias("n_values")
-            source = (top[name].alias(name) for name in ("capture_date", "product_id"))
-            return F.when(F.size(layers) > 0, F.struct(*source, value(layers[0], spot).alias("evi"), n_values))
-
-        latest_first = F.sort_array(F.collect_list(F.struct("capture_date", "product_id", "cells")), asc=False)
-        stacks = tiles.groupBy(*POSITION).agg(latest_first.alias("stack"))
-        valid_layers = F.transform(
-            indexes(TILE_CELLS), lambda spot: F.filter(indexes(F.size("stack")), lambda n: is_valid_evi(value(n, spot)))
-        )
-        return computed_once(stacks, pixels=F.transform(valid_layers, winner)).drop("stack")
+        overlay = F.arrow_udf(topmost_valid, "n_values array<bigint>, layer array<int>, cells array<float>")
+        latest_first = F.sort_array(F.collect_list(F.struct(source.alias("source"), "cells")), asc=False)
+        stacks = tiles.groupBy(*POSITION).agg(latest_first.alias("stack")).withColumn("top", overlay("stack.cells"))
+        return mosaic_tiles(stacks.select(*POSITION, F.col("stack.source").alias("granules"), "top.*"))
 
     def scattered(tiles: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("capture_date", "product_id", "evi")).alias("latest")
-        winners = valid_values(tiles).groupBy(*PIXEL).agg(latest, F.count("*").alias("n_values"))
-        return _as_tiles(winners, POSITION, F.struct("latest.*", "n_values"))
+        winners = valid_values(tiles).groupBy(*PIXEL).agg(
+            F.max_by("evi", source).alias("cells"), F.max(source).alias("granules"), F.count("*").alias("n_values")
+        )
+        layer = F.transform("granules", lambda granule: (F.array_position("granules", granule) - 1).cast("int"))
+        return mosaic_tiles(_as_tiles(winners, POSITION).withColumn("layer", layer))
 
     return by_group_size(tiles, POSITION, gathered, scattered)
 
 
-def pixel_rows(tiles: DataFrame) -> DataFrame:
-    """The ``pixels`` of mosaic or composite tiles as rows at ``y`` and ``x``."""
-    others = [name for name in tiles.columns if name != "pixels"]
-    spots = tiles.select(*others, F.posexplode("pixels").alias("spot", "pixel"))
-    return _at_y_x(spots.where(F.col("pixel").isNotNull()).select(*others, "spot", "pixel.*"))
+def mosaic_pixels(mosaic: DataFrame) -> DataFrame:
+    """Each pixel of a mosaic with its ``evi``, and the ``capture_date`` and ``product_id`` that it comes from."""
+    counts = [name for name in mosaic.columns if name == "n_values"]
+    pixels = pixel_rows(mosaic.withColumnRenamed("cells", "evi"), ["evi", "layer", *counts])
+    return pixels.withColumn("source", F.col("sources")[F.col("layer")]).select("y", "x", "evi", "source.*", *counts)
+
+
+def visible_tiles(mosaic: DataFrame) -> DataFrame:
+    """A mosaic taken apart into what shows of each granule, so that it can be merged with further tiles."""
+    shown = F.zip_with("cells", "layer", lambda value, layer: F.when(layer == F.col("number"), value))
+    granules = mosaic.select("*", F.explode("sources").alias("number", "source"))
+    return granules.select(*POSITION, "source.*", shown.alias("cells"))
 
 
 def monthly_composites(tiles: DataFrame) -> DataFrame:
-    """One tile per month and position whose ``pixels`` summarise that month's valid values.
+    """One tile per month and position, with an array for each of :data:`COMPOSITE_LAYERS`.
 
-    A pixel is a struct of ``n_values``, ``max_evi``, the exact ``median_evi`` and the earliest ``max_day``, or null.
+    They hold the number of valid values, the greatest, their exact median, and the earliest day of the greatest.
     """
     keys = ["year_month", *POSITION]
 
     def gathered(tiles: DataFrame) -> DataFrame:
-        summarise = F.arrow_udf(composite_pixels, f"array<struct<{_COMPOSITE_PIXEL}>>")
+        results = "n_values array<bigint>, max_evi array<float>, layer array<int>, median_evi array<double>"
         earliest_first = F.sort_array(F.collect_list(F.struct("capture_date", "cells"))).alias("stack")
-        return tiles.groupBy(*keys).agg(earliest_first).select(*keys, summarise("stack").alias("pixels"))
+        summary = F.arrow_udf(peak_and_median, results)("stack.cells").alias("summary")
+        stacks = tiles.groupBy(*keys).agg(earliest_first).select(*keys, "stack.capture_date", summary)
+        max_day = F.transform("summary.layer", lambda layer: F.get("capture_date", layer))
+        return stacks.select(*keys, "summary.*", max_day.alias("max_day")).drop("layer")
 
     def scattered(tiles: DataFrame) -> DataFrame:
         values, pixel = valid_values(tiles), [*keys, "spot"]
@@ -96,11 +103,18 @@ def monthly_composites(tiles: DataFrame) -> DataFrame:
             F.min_by("capture_date", F.struct(-F.col("evi"), "capture_date")).alias("max_day"),
         )
         medians = exact_percentile(values, pixel, "evi", 0.5).withColumnRenamed("percentile", "median_evi")
-        return _as_tiles(totals.join(medians, pixel), keys, F.struct("n_values", "max_evi", "median_evi", "max_day"))
+        return _as_tiles(totals.join(medians, pixel), keys)
 
     return by_group_size(tiles.withColumn("year_month", month_key(F.col("capture_date"))), keys, gathered, scattered)
 
 
+def pixel_rows(tiles: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """Tiles as rows at ``y`` and ``x``, for the pixels at which the first of their array columns has a value."""
+    spots = tiles.withColumn("spot", F.explode(indexes(TILE_CELLS)))
+    pixels = spots.withColumns({name: F.get(name, F.col("spot")) for name in layers})
+    return _at_y_x(pixels.where(F.col(layers[0]).isNotNull()))
+
+
 def change_map(tiles: DataFrame, before: Period, after: Period, min_change: float = 0.1) -> DataFrame:
     """Each pixel's mean in two periods, and whether the difference is a ``gain``, a ``loss`` or ``stable``."""
     in_either = tiles.where(is_captured_in(before) | is_captured_in(after))
@@ -158,10 +172,13 @@ def _at_positions(tiles: DataFrame, condition: Column) -> DataFrame:
     return lookup_join(tiles, positions, POSITION, "left_semi")
 
 
-def _as_tiles(spots: DataFrame, keys: Sequence[str], pixel: Column) -> DataFrame:
-    tiles = spots.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("spot", pixel))).alias("found"))
+def _as_tiles(spots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per tile, with an array in place of each further column."""
+    layers = spots.drop(*keys, "spot").columns
+    found = F.map_from_entries(F.collect_list(F.struct("spot", F.struct(*layers)))).alias("found")
     pixels = F.transform(indexes(TILE_CELLS), lambda spot: F.try_element_at("found", spot))
-    return tiles.select(*keys, pixels.alias("pixels"))
+    tiles = computed_once(spots.groupBy(*keys).agg(found), pixels=pixels)
+    return tiles.select(*keys, *(f"pixels.{name}" for name in layers))
 
 
 def _at_y_x(pixels: DataFrame) -> DataFrame:

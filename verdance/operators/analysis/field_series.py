@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from verdance.functions.keys import month_key
-from verdance.operators.analysis.granules import sound_tiles
 from verdance.operators.analysis.zonal import covered_values, field_tiles
 from verdance.operators.spatial.spatial_join import Boxes
 
 
 def field_values(evi_tiles: DataFrame, fields: Boxes) -> DataFrame:
     """One row per field and valid value whose pixel centre lies in it."""
-    return covered_values(field_tiles(sound_tiles(evi_tiles), fields)).where(F.col("evi").isNotNull())
+    return covered_values(field_tiles(evi_tiles, fields)).where(F.col("evi").isNotNull())
 
 
 def daily_values(values: DataFrame) -> DataFrame:

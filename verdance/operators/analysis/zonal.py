@@ -11,6 +11,7 @@ from verdance.functions.planar import BOUNDS, Box, Edge
 from verdance.functions.radiometry import is_valid_evi
 from verdance.grids import CLEAR, CLOUD, SHADOW, TILE, TILE_CELLS, WATER
 from verdance.operators.analysis.composites import POSITION
+from verdance.operators.analysis.granules import sound_tiles
 from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY
 from verdance.operators.imagery.warp import with_tile_bounds
 from verdance.operators.spatial.coverage import country_outlines
@@ -30,8 +31,8 @@ def field_boxes(fields: DataFrame) -> Boxes:
     return Boxes(fields.select("field_id", *SHAPE))
 
 
-def field_tiles(tiles: DataFrame, fields: Boxes) -> DataFrame:
-    """Pair shared-grid tiles with each field that has pixels in them; ``spots`` lists those pixels.
+def field_tiles(evi_tiles: DataFrame, fields: Boxes) -> DataFrame:
+    """Pair each distinct sound tile with every field that has pixels in it; ``spots`` lists those pixels.
 
     A field is rasterised once per tile position that has imagery, however many granules cover it.
     """
@@ -48,12 +49,15 @@ def field_tiles(tiles: DataFrame, fields: Boxes) -> DataFrame:
 
     box = Box.of()
     windows = computed_once(
-        Boxes(_position_boxes(tiles)).join(fields).select("a.tile_y", "a.tile_x", "b.*"),
+        Boxes(_position_boxes(evi_tiles)).join(fields).select("a.tile_y", "a.tile_x", "b.*"),
         lines=centres(pixels.y_of(box.ymax), pixels.y_of(box.ymin), "tile_y"),
         columns=centres(pixels.x_of(box.xmin), pixels.x_of(box.xmax), "tile_x"),
     )
-    footprints = computed_once(windows, spots=F.flatten(F.transform("lines", covered_in_line)))
-    return Lookup(footprints.where(F.size("spots") > 0).select(*POSITION, "field_id", "spots"), POSITION).join(tiles)
+    rasterised = computed_once(windows, spots=F.flatten(F.transform("lines", covered_in_line)))
+    footprints = Lookup(rasterised.where(F.size("spots") > 0).select(*POSITION, "field_id", "spots"), POSITION)
+    # Most of a scene is no field. Where it takes no shuffle, those tiles are dropped before repeats are removed.
+    wanted = footprints.join(evi_tiles, "left_semi") if footprints.is_small else evi_tiles
+    return footprints.join(sound_tiles(wanted))
 
 
 def covered_values(paired: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def field_statistics(paired: DataFrame) -> DataFrame:
     return by_group_size(parts, keys, gathered, scattered)
 
 
-def country_monthly_statistics(tiles: DataFrame, countries: DataFrame) -> DataFrame:
+def country_monthly_statistics(evi_tiles: DataFrame, countries: DataFrame) -> DataFrame:
     """Per country and capture month: granules, pixels, and the mean and deviation of the valid values.
 
     A tile position that no border comes near is placed by one test; only the others are tested pixel by pixel.
@@ -114,7 +118,7 @@ def country_monthly_statistics(tiles: DataFrame, countries: DataFrame) -> DataFr
         return piece_encloses(x, y) | planar.on_border(F.col("border"), x, y)
 
     near = computed_once(
-        Zones(country_outlines(countries)).near(_position_boxes(tiles)),
+        Zones(country_outlines(countries)).near(_position_boxes(evi_tiles)),
         border=F.filter("piece.edges", lambda edge: Edge.of(edge).box().meets(box)),
     )
     is_divided = F.size("border") > 0
@@ -125,7 +129,7 @@ def country_monthly_statistics(tiles: DataFrame, countries: DataFrame) -> DataFr
     )
     some_spots = F.when(~F.bool_or("is_whole"), F.array_distinct(F.flatten(F.collect_set("spots"))))
     shares = placed.where(F.col("is_whole") | (F.size("spots") > 0)).groupBy(*POSITION, "iso_code")
-    paired = lookup_join(tiles, shares.agg(some_spots.alias("spots")), POSITION).withColumns(
+    paired = lookup_join(sound_tiles(evi_tiles), shares.agg(some_spots.alias("spots")), POSITION).withColumns(
         {"spots": F.coalesce("spots", spots), "year_month": month_key(F.col("capture_date"))}
     )
     return (

@@ -7,7 +7,7 @@ Pixels exist as rows only inside a stage.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,23 +95,22 @@ def stack_spots(stack: DataFrame) -> DataFrame:
     return spots.withColumns({"y": pixel_y(spot), "x": pixel_x(spot)})
 
 
-def with_counts(spots: DataFrame, layers: Iterable[str]) -> DataFrame:
+def with_counts(spots: DataFrame, layers: Collection[str]) -> DataFrame:
     """Put each layer's count at the row's ``spot`` in place of its array."""
-    return spots.withColumns({name: count_of(F.get(name, F.col("spot")), F.col("fill_count")) for name in layers})
+    # As a step of its own, the unpacking keeps the generated loop small, which the JVM then compiles much sooner.
+    elements = computed_once(spots, **{name: F.get(name, F.col("spot")) for name in layers})
+    return elements.withColumns({name: count_of(F.col(name), F.col("fill_count")) for name in layers})
 
 
-def stack_pixels(stack: DataFrame, layers: Iterable[str]) -> DataFrame:
+def stack_pixels(stack: DataFrame, layers: Collection[str]) -> DataFrame:
     """One row per pixel of each tile, with the layers' counts."""
     return with_counts(stack_spots(stack), layers)
 
 
 def stacked_counts(band_tiles: DataFrame, layers: Layers) -> DataFrame:
     """The counts of all layers at each pixel that has any."""
-    spots = stack_spots(stack_tiles(band_tiles, layers))
-    # As a step of its own, the unpacking keeps the code generated for a wide stack small enough to be compiled.
-    elements = computed_once(spots, **{name: F.get(name, F.col("spot")) for name in layers})
-    counts = (count_of(F.col(name), F.col("fill_count")).alias(name) for name in layers)
-    return elements.select("product_id", "y", "x", *counts).where(F.coalesce(*layers).isNotNull())
+    pixels = stack_pixels(stack_tiles(band_tiles, layers), layers)
+    return pixels.select("product_id", "y", "x", *layers).where(F.coalesce(*layers).isNotNull())
 
 
 def audit_tiles(band_tiles: DataFrame) -> DataFrame:

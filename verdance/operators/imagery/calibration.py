@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdance.functions import radiometry
+from verdance.functions.radiometry import Gains
 from verdance.functions.text import translated
 from verdance.operators.imagery.angles import landsat_scene_sun, with_sun_angles, with_sun_position
 from verdance.operators.imagery.bands import (
@@ -32,9 +33,9 @@ L7_K1, L7_K2 = 666.09, 1282.71
 VISIBLE = ("blue", "green", "red")
 
 
-def gains_of(layer: str) -> Column:
-    """The struct of ``gain``, ``offset``, ``divisor``, ``k1``, ``k2`` and ``max_count`` attached for a layer."""
-    return F.col(f"{layer}_gains")
+def gains_of(layer: str) -> Gains:
+    """The columns that :class:`Calibration` attaches for a layer."""
+    return Gains(*(F.col(f"{layer}_{name}") for name in Gains._fields))
 
 
 class Calibration:
@@ -51,17 +52,19 @@ class Calibration:
     def attach(self, stack: DataFrame) -> DataFrame:
         """Add each layer's gains to the tiles, where :func:`gains_of` finds them."""
         is_scaled = F.col("sensor") == SENTINEL.name
-        defaults = _gains(
-            gain=F.when(is_scaled, 1),
-            offset=F.when(is_scaled, 0),
+        defaults = dict(
+            gain=F.when(is_scaled, 1.0),
+            offset=F.when(is_scaled, 0.0),
             divisor=F.when(is_scaled, radiometry.REFLECTANCE_SCALE),
             max_count=by_sensor(lambda sensor: sensor.max_count),
         )
-        if self._products is None:
-            return stack.withColumns({f"{name}_gains": defaults for name in self._bands})
-        columns = {f"{name}_gains": F.coalesce(F.col("gains")[n], "defaults") for n, name in enumerate(self._bands)}
-        joined = self._products.join(stack, "left").withColumn("defaults", defaults)
-        return joined.withColumns(columns).drop("gains", "defaults")
+        gains = F.array_repeat(_gains(**defaults), len(self._bands))
+        if self._products is not None:
+            stack, gains = self._products.join(stack, "left"), F.coalesce("gains", gains)
+        columns = (
+            f"gains[{n}].{name} AS {layer}_{name}" for n, layer in enumerate(self._bands) for name in Gains._fields
+        )
+        return stack.withColumn("gains", gains).selectExpr("*", *columns).drop("gains")
 
 
 def calibrated_stack(band_tiles: DataFrame, scene_files: DataFrame | None, layers: Layers) -> DataFrame:
@@ -144,28 +147,30 @@ def uncalibrated_products(band_tiles: DataFrame, scene_files: DataFrame) -> Data
 
 def brightness_temperature(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
     """The ``radiance`` and ``celsius`` of both Landsat thermal bands at each pixel with a count."""
-    bands = [
-        F.struct(
-            translated(F.col("sensor"), by_name).alias("band"), F.col(name).alias("raw"), gains_of(name).alias("gains")
+
+    def reading(layer: str) -> Column:
+        radiance = radiometry.linear(F.col(layer), gains_of(layer))
+        return F.struct(
+            F.col(layer).alias("raw"),
+            translated(F.col("sensor"), LANDSAT_THERMAL[layer]).alias("band"),
+            radiance.alias("radiance"),
+            radiometry.celsius(radiance, gains_of(layer)).alias("celsius"),
         )
-        for name, by_name in LANDSAT_THERMAL.items()
-    ]
-    tiles = calibrated_stack(band_tiles, scene_files, LANDSAT_THERMAL).select("*", F.inline(F.array(*bands)))
-    pixels = stack_pixels(tiles, ["raw"]).where(F.col("raw").isNotNull())
-    radiance = radiometry.linear(F.col("raw"), F.col("gains"))
-    celsius = radiometry.celsius(radiance, F.col("gains"))
-    return pixels.select("product_id", "band", "y", "x", radiance.alias("radiance"), celsius.alias("celsius"))
+
+    pixels = stack_pixels(calibrated_stack(band_tiles, scene_files, LANDSAT_THERMAL), LANDSAT_THERMAL)
+    readings = pixels.select("product_id", "y", "x", F.inline(F.array(*map(reading, LANDSAT_THERMAL))))
+    return readings.where(F.col("raw").isNotNull()).select("product_id", "band", "y", "x", "radiance", "celsius")
 
 
 def is_saturated(layer: str) -> Column:
     """Whether a pixel's count has reached the most that the band can record; false where it has none."""
-    return F.coalesce(F.col(layer) >= gains_of(layer)["max_count"], F.lit(False))
+    return F.coalesce(F.col(layer) >= gains_of(layer).max_count, F.lit(False))
 
 
 def saturated_pixels(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
     """The Landsat pixels at which blue, green or red is saturated, telling which."""
     stack = calibrated_stack(band_tiles, scene_files, role_layers(*VISIBLE, sensors=LANDSAT))
-    has_any = F.greatest(*(F.array_max(name) >= gains_of(name)["max_count"] for name in VISIBLE))
+    has_any = F.greatest(*(F.array_max(name) >= gains_of(name).max_count for name in VISIBLE))
     flags = {f"{name}_saturated": is_saturated(name) for name in VISIBLE}
     pixels = stack_pixels(stack.where(has_any), VISIBLE).withColumns(flags)
     return pixels.select("product_id", "y", "x", *flags).where(F.greatest(*flags))
@@ -180,5 +185,4 @@ def _stored_reflectances(pixels: DataFrame, correction: Column | float = 1.0) ->
 
 
 def _gains(**values: Column) -> Column:
-    names = ("gain", "offset", "divisor", "k1", "k2", "max_count")
-    return F.struct(*(F.lit(values.get(name)).cast("double").alias(name) for name in names))
+    return F.struct(*(F.lit(values.get(name)).cast("double").alias(name) for name in Gains._fields))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from verdance.functions import radiometry
 from verdance.functions.pixels import indexes
 from verdance.grids import CLOUD, SHADOW, TILE_CELLS
-from verdance.operators.imagery.bands import stack_spots, with_counts
+from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY, stack_spots, with_counts
 from verdance.operators.imagery.calibration import gains_of, stored_layer
 from verdance.operators.imagery.warp import TARGET, target_pixels
 from verdance.scaling.staging import computed_once
@@ -45,12 +45,12 @@ def is_usable(index: Column, pixel_class: Column) -> Column:
     return ~radiometry.is_obscured(pixel_class) & radiometry.is_valid_evi(index)
 
 
-def with_evi_cells(stack: DataFrame, keep: Callable[[Column, Column], Column] = is_usable) -> DataFrame:
-    """Add ``cells``: each tile's 256 index values, null unless ``keep(index, class)`` holds. Tiles stay whole."""
+def evi_tiles(stack: DataFrame, keep: Callable[[Column, Column], Column] = is_usable) -> DataFrame:
+    """Each tile with its 256 index values as ``cells``, which are null unless ``keep(index, class)`` holds."""
     converted = computed_once(stack, **{name: stored_layer(name) for name in EVI_BANDS})
     values = F.transform(indexes(TILE_CELLS), lambda spot: radiometry.evi(*(F.get(name, spot) for name in EVI_BANDS)))
     cells = F.transform(values, lambda index, spot: F.when(keep(index, F.get("mask", spot)), index))
-    return computed_once(converted, cells=cells).drop(*EVI_ROLES, *(f"{name}_gains" for name in EVI_BANDS))
+    return computed_once(converted, cells=cells).select(*TILE_KEY, *GEOREFERENCE, "cells")
 
 
 def _with_index(spots: DataFrame) -> DataFrame:

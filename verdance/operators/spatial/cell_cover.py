@@ -14,16 +14,10 @@ from verdance.scaling.staging import materialize, materialize_and_measure
 def small_cover(field_cells: DataFrame) -> DataFrame:
     """A cover of the fields per grid system from which no cell can be dropped, with each cell's ``n_fields``.
 
-    Fields under exactly the same cells form one weighted *patch*. How many patches there are depends on how the
-    grid overlaps and not on the number of fields, so every later step works on little data.
+    Fields under the same cells count as one weighted patch, so every later step works on little data.
     """
-    patches = (
-        field_cells.groupBy("grid_system", "field_id")
-        .agg(F.sort_array(F.collect_set("cell_id")).alias("cells"))
-        .groupBy("grid_system", "cells")
-        .agg(F.min("field_id").alias("patch"), F.count("*").alias("weight"))
-    )
-    links = materialize(patches.select("grid_system", "patch", "weight", F.explode("cells").alias("cell_id")))
+    patches = field_cells.groupBy("cells").agg(F.min("field_id").alias("patch"), F.count("*").alias("weight"))
+    links = materialize(patches.select("patch", "weight", F.inline("cells")))
     chosen = _without_spare_cells(links.join(_greedy_choice(links), list(CELL), "left_semi"))
     return chosen.groupBy(*CELL).agg(F.sum("weight").alias("n_fields"))
 

@@ -45,9 +45,13 @@ def cell_outlines(grid_cells: DataFrame) -> DataFrame:
 
 
 def field_cells(fields: DataFrame, grid_cells: DataFrame) -> DataFrame:
-    """Each distinct pair of a ``field_id`` and a cell that its shape meets."""
+    """Each ``field_id`` with the sorted ``cells`` that its shape meets, if any.
+
+    Fields under exactly the same cells form a *patch*. How many patches there are depends on how the grids overlap,
+    not on the number of fields, so work that is done per patch doesn't grow with them.
+    """
     pairs = Zones(cell_outlines(grid_cells)).met_by(fields.select("field_id", *SHAPE))
-    return pairs.select("field_id", *CELL).distinct()
+    return pairs.groupBy("field_id").agg(F.sort_array(F.collect_set(F.struct(*CELL))).alias("cells"))
 
 
 def area_of_interest(fields: DataFrame, countries: DataFrame, region: Region) -> DataFrame:

@@ -12,7 +12,7 @@ from verdance.operators.acquisition.transfers import LANDING, classify_landed_fi
 from verdance.operators.analysis import granules
 from verdance.operators.imagery.bands import TILE_KEY, role_layers
 from verdance.operators.imagery.calibration import calibrated_stack
-from verdance.operators.imagery.vegetation import EVI_ROLES, with_evi_cells
+from verdance.operators.imagery.vegetation import EVI_ROLES, evi_tiles
 from verdance.scaling.staging import materialize
 from verdance.sensors import LANDSAT, SENSORS, by_sensor
 from verdance.sources import geotiff, scene_folders
@@ -59,7 +59,7 @@ def write_evi_files(scene_files: DataFrame, output_dir: str) -> DataFrame:
     no_statistics = F.lit(None).cast("map<string, double>")
     rasters = products.where(F.col("reason").isNull()).select("product_id", "uri", "place.*")
     rasters = rasters.withColumns({"top": F.lit(0), "left": F.lit(0), "statistics": no_statistics})
-    tiles = with_evi_cells(calibrated_stack(geotiff.as_band_tiles(decoded), scene_files, layers), is_kept)
+    tiles = evi_tiles(calibrated_stack(geotiff.as_band_tiles(decoded), scene_files, layers), is_kept)
     blocks = granules.retile(tiles.select(*TILE_KEY, "cells"), rasters)
     write_geotiffs(rasters, blocks.withColumn("factor", F.lit(1)), no_data=float("nan"))
 

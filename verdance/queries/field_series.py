@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from verdance.functions.keys import month_key
 from verdance.operators.analysis import field_series, zonal
-from verdance.operators.analysis.granules import sound_tiles
 from verdance.operators.imagery.bands import role_layers, stack_tiles
 from verdance.operators.spatial.shapes import live_fields
 from verdance.operators.spatial.spatial_join import Boxes
@@ -27,7 +26,7 @@ def field_cloud_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_evi_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's statistics in each granule, stored by capture month."""
-    paired = zonal.field_tiles(sound_tiles(read_input(spark, data_dir, "evi_tiles")), _fields(spark, data_dir))
+    paired = zonal.field_tiles(read_input(spark, data_dir, "evi_tiles"), _fields(spark, data_dir))
     series = zonal.field_statistics(paired).withColumn("capture_month", month_key(F.col("capture_date")))
     return replace_partitions(series, fresh_folder(spark, "field-series"), ["capture_month"]).drop("capture_month")
 

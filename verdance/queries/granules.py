@@ -14,7 +14,7 @@ from verdance.plans import publishing
 from verdance.queries.scenes import RUN_DAY
 from verdance.sensors import L7
 from verdance.sources.storage import fresh_folder
-from verdance.sources.tables import read_input, replace_partitions, write_table
+from verdance.sources.tables import read_input, read_inputs, replace_partitions, write_table
 
 SUMMER_2020 = (date(2020, 6, 1), date(2020, 9, 1))
 SUMMER_2021 = (date(2021, 6, 1), date(2021, 9, 1))
@@ -57,14 +57,14 @@ def build_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def mosaic_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid value of each pixel in the summer of 2021. The mosaic is stored as tiles."""
     mosaic = composites.latest_mosaic(_tiles(spark, data_dir).where(composites.is_captured_in(SUMMER_2021)))
-    pixels = composites.pixel_rows(write_table(mosaic, fresh_folder(spark, "mosaic")))
-    return pixels.select("y", "x", "evi", "capture_date", "product_id", "n_values")
+    return composites.mosaic_pixels(write_table(mosaic, fresh_folder(spark, "mosaic")))
 
 
 def monthly_composites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maximum and median of each pixel in each month, stored as tiles by month."""
     monthly = composites.monthly_composites(_tiles(spark, data_dir))
-    return composites.pixel_rows(replace_partitions(monthly, fresh_folder(spark, "composites"), ["year_month"]))
+    stored = replace_partitions(monthly, fresh_folder(spark, "composites"), ["year_month"])
+    return composites.pixel_rows(stored, composites.COMPOSITE_LAYERS)
 
 
 def fill_granule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def pixel_evi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_monthly_evi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean index and the usable pixels of each country and month."""
-    return zonal.country_monthly_statistics(_tiles(spark, data_dir), read_input(spark, data_dir, "countries"))
+    return zonal.country_monthly_statistics(*read_inputs(spark, data_dir, "evi_tiles", "countries"))
 
 
 def approx_evi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

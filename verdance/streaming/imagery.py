@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdance.operators.analysis import composites, granules, zonal
@@ -11,8 +11,9 @@ from verdance.operators.analysis.field_series import sharp_drops
 from verdance.operators.imagery import bands
 from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY
 from verdance.operators.imagery.calibration import Calibration
-from verdance.operators.imagery.vegetation import EVI_ROLES, with_evi_cells
+from verdance.operators.imagery.vegetation import EVI_ROLES, evi_tiles
 from verdance.operators.spatial.spatial_join import Boxes
+from verdance.scaling.lookup import Lookup
 from verdance.scaling.staging import materialize
 from verdance.sensors import LANDSAT
 from verdance.sources.snapshots import SnapshotTable
@@ -62,7 +63,7 @@ class TileEvi(StreamJob):
 
     def _finish(self, complete: DataFrame) -> DataFrame:
         times = complete.groupBy(*TILE_KEY).agg(F.max("arrived_at").alias("ready_at"))
-        tiles = with_evi_cells(self._calibration.attach(bands.stack_tiles(complete, self._layers)))
+        tiles = evi_tiles(self._calibration.attach(bands.stack_tiles(complete, self._layers)))
         usable = F.array_compact("cells")
         mean = F.try_divide(F.aggregate(usable, F.lit(0.0), lambda total, value: total + value), F.size(usable))
         summary = (F.size(usable).alias("n_usable"), mean.alias("mean_evi"))
@@ -78,27 +79,24 @@ class RunningMosaic(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "tile_y int, tile_x int, pixels array<struct<capture_date: date, product_id: string, evi: float>>"
+        schema = """tile_y int, tile_x int, cells array<float>, layer array<int>,
+                    sources map<int, struct<capture_date: date, product_id: string>>"""
         square_degree = [F.shiftright(name, _TILES_PER_DEGREE_BITS) for name in POSITION]
         self._mosaic = SnapshotTable(spark, f"{folder}/mosaic", schema, bucket_by=square_degree)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.drop("arrived_at")
+        return stream.select(*POSITION, "capture_date", "product_id", "cells")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def later(old: Column, new: Column) -> Column:
-            return F.greatest(old, new)
-
         def overlay(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            both = stored.join(arrived.withColumnRenamed("pixels", "new"), list(POSITION), "full")
-            return both.withColumn("pixels", F.coalesce(F.zip_with("pixels", "new", later), "pixels", "new"))
+            touched = Lookup(arrived.select(*POSITION).distinct(), POSITION)
+            tiles = composites.visible_tiles(touched.join(stored, "left_semi")).unionByName(arrived)
+            return touched.join(stored, "left_anti").unionByName(composites.latest_mosaic(tiles).drop("n_values"))
 
-        without_counts = F.transform("pixels", lambda pixel: pixel.dropFields("n_values"))
-        mosaic = composites.latest_mosaic(granules.sound_tiles(batch))
-        self._mosaic.merge(mosaic.withColumn("pixels", without_counts), overlay)
+        self._mosaic.merge(granules.sound_tiles(batch), overlay)
 
     def read(self) -> DataFrame:
-        return composites.pixel_rows(self._mosaic.read()).select("y", "x", "evi", "capture_date", "product_id")
+        return composites.mosaic_pixels(self._mosaic.read())
 
 
 class FieldAlerts(StreamJob):
