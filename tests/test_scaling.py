@@ -29,6 +29,8 @@ from verdance.queries import (
 )
 from verdance.scaling.lookup import BROADCAST_SETTING, GROUP_SETTING, Lookup
 from verdance.scaling.percentiles import exact_percentile
+from verdance.scaling.staging import materialize
+from verdance.sources.storage import fresh_folder
 
 
 @pytest.fixture
@@ -52,6 +54,12 @@ def test_a_salted_join_equals_a_plain_one(spark, nothing_is_small, how):
     assert_same_rows(lookup.join(rows, how), rows.join(small, "key", how))
 
 
+def test_results_outlive_everything_that_executors_hold(spark):
+    draws = materialize(spark.range(100).selectExpr("uuid() AS draw").repartition(4))
+    assert not draws.is_cached and "ReliableCheckpointRDD" in draws.rdd.toDebugString().decode()
+    assert spark.conf.get("spark.checkpoint.dir", "") in fresh_folder(spark, "any")
+
+
 def test_a_hot_key_is_spread_over_many_tasks(spark, nothing_is_small, setting):
     setting("spark.sql.adaptive.enabled", False)
     rows = spark.range(8000).withColumn("key", F.lit(1))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import L7_PRODUCT, NOON, RUN_DAY, rows_of, scene_names, stored, table
+from verdance.cli import main
 from verdance.functions.paths import folder_of, is_unsafe
 from verdance.operators.acquisition.transfers import plan_transfers
 from verdance.operators.acquisition.validation import check_rated_lines
@@ -128,6 +129,15 @@ def test_listing_reaches_every_file_of_a_wide_and_deep_tree(spark, tmp_path):
         list_objects(spark, f"{tmp_path}/absent")
 
 
+def test_any_folder_can_be_copied_with_or_without_its_subfolders(spark, tmp_path):
+    make_files(tmp_path / "store", ["b/p/a.txt", "b/p/p/a.txt", "b/p/c.gz", "b/p_bak/d.txt"])
+    common = f"copy --store {tmp_path}/store --folder b/p/ --exclude gz$ --output"
+    main(f"{common} {tmp_path}/tree".split())
+    main(f"{common} {tmp_path}/flat --flatten".split())
+    assert files_in(tmp_path / "tree") == {"a.txt": "b/p/a.txt", "p/a.txt": "b/p/p/a.txt"}
+    assert files_in(tmp_path / "flat") == {"a.txt": "b/p/p/a.txt"}
+
+
 def test_downloads_overwrite_survive_failures_and_repeat_safely(spark, tmp_path):
     paths = ["b/p/a.TIF", "b/p/sub/b.gz", "b/p/skip.ovr", "c/p/a.TIF"]
     make_files(tmp_path / "mirror", paths)

@@ -39,10 +39,11 @@ _OPTIONS = {
     "landing": dict(required=True, help="root of the landed scene folders"),
     "from-landing": dict(help="root of landed scene folders to decode, in place of the tile tables"),
     "mirror": dict(help="folder of source buckets, in place of the providers' stores"),
-    "resume": dict(action="store_true", help="keep files that have already landed"),
-    "flatten": dict(action="store_true", help="put all files of a sensor in one folder"),
+    "resume": dict(action="store_true", help="keep files that are already there"),
+    "flatten": dict(action="store_true", help="leave out subfolders"),
     "catalogue": dict(required=True, help="Parquet folder of the catalogue to add to"),
     "store": dict(required=True, help="folder whose subfolders are the buckets, or a scheme such as s3://"),
+    "folder": dict(required=True, help="bucket or folder to copy"),
     "prefixes": dict(nargs="+", default=("",), help="buckets or folders to list"),
     "include": dict(help="regular expression that keys must contain"),
     "exclude": dict(help="regular expression that keys must not contain"),
@@ -69,6 +70,12 @@ def _list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return transfers.list_store(spark, args.store, args.output, args.prefixes, args.include, args.exclude)
 
 
+def _copy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy any folder of a store."""
+    options = dict(include=args.include, exclude=args.exclude, overwrite=not args.resume, flatten=args.flatten)
+    return transfers.copy_folder(spark, args.store, args.folder, args.output, **options)
+
+
 def _select(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a sensor's work list of unpublished products over the fields of a region."""
     layers = MapLayers.read(spark, args.data)
@@ -146,6 +153,7 @@ def _objects(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "list": (_list, "store output prefixes include exclude", "bucket_name"),
+    "copy": (_copy, "store folder output include exclude resume flatten", "status"),
     "select": (_select, f"data output sensor {_CRITERIA} with-points index-csv", "points_only"),
     "validate": (_validate, "data listing output sensor run-day", "reason"),
     "download": (_download, "data listing output sensor run-day landing mirror resume flatten", "status"),

@@ -12,11 +12,11 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdance.functions.file_roles import modern_band
-from verdance.functions.pixels import indexes, pixel_x, pixel_y, quotient
+from verdance.functions.pixels import indexes, pixel_x, pixel_y
 from verdance.functions.radiometry import count_of
 from verdance.functions.text import translated
-from verdance.grids import MASK_BAND, TILE, TILE_CELLS
+from verdance.grids import MASK_BAND, TILE_CELLS
+from verdance.operators.imagery.resampling import assembled_layer, working_pieces
 from verdance.scaling.staging import computed_once
 from verdance.sensors import L8, LANDSAT, SENSORS, SENTINEL, Sensor, by_sensor
 
@@ -37,9 +37,6 @@ LANDSAT_THERMAL: Layers = {
 }
 SENTINEL_BANDS: Layers = {band.lower(): {SENTINEL.name: band} for band in SENTINEL.stack_bands}
 
-_HALF = TILE // 2
-_WHOLE, _SLOTS_PER_LAYER = 4, 5
-
 
 def role_layers(*roles: str, sensors: Sequence[Sensor] = SENSORS) -> Layers:
     """Layers named for what a band shows, such as ``red``, ``thermal`` or ``mask``, across sensors."""
@@ -75,13 +72,13 @@ def stack_tiles(band_tiles: DataFrame, layers: Layers) -> DataFrame:
 
     Bands are resampled by nearest neighbour beforehand, so only the pixels that are used get shuffled.
     """
-    pieces = _working_pieces(layer_tiles(band_tiles, layers))
+    pieces = working_pieces(layer_tiles(band_tiles, layers))
     gathered = pieces.groupBy(*TILE_KEY, "sensor", *GEOREFERENCE).agg(
         F.collect_set(F.struct("slot", "cells")).alias("pieces")
     )
     stacked = computed_once(
         gathered,
-        stack=F.transform(indexes(len(layers)), _assembled),
+        stack=F.transform(indexes(len(layers)), lambda layer: assembled_layer(F.col("pieces"), layer)),
         fill_count=by_sensor(lambda sensor: sensor.fill_count),
     )
     arrays = (F.col("stack")[number].alias(name) for number, name in enumerate(layers))
@@ -111,120 +108,3 @@ def stacked_counts(band_tiles: DataFrame, layers: Layers) -> DataFrame:
     """The counts of all layers at each pixel that has any."""
     pixels = stack_pixels(stack_tiles(band_tiles, layers), layers)
     return pixels.select("product_id", "y", "x", *layers).where(F.coalesce(*layers).isNotNull())
-
-
-def audit_tiles(band_tiles: DataFrame) -> DataFrame:
-    """For each product and stack band, even an absent one: its rows, its sound, broken and lost tiles, and its fill."""
-    remaining = F.array_remove(F.array_remove("cells", 0), by_sensor(lambda sensor: sensor.fill_count))
-    # Looking for a value that was removed gives null exactly if the array has nulls, which few tiles have.
-    counts = F.when(F.array_contains("counts", 0).isNull(), F.array_compact("counts")).otherwise(F.col("counts"))
-    measured = computed_once(band_tiles, counts=F.when(is_sound(), remaining)).select(
-        *TILE_KEY,
-        "sensor",
-        modern_band(F.col("band")).alias("band"),
-        (F.array_size("cells") - F.array_size(counts)).alias("n_fill"),
-        F.array_min("counts").alias("min_count"),
-        F.array_max("counts").alias("max_count"),
-    )
-    tiles = measured.groupBy(*measured.columns).agg(F.count("*").alias("n_rows"))
-    rectangle = (F.max("tile_y").cast("long") + 1) * (F.max("tile_x") + 1)
-    totals = {
-        "n_rows": F.sum("n_rows"),
-        "n_sound": F.count("n_fill"),
-        "n_broken": F.count("*") - F.count("n_fill"),
-        "n_missing": rectangle - F.count("*"),
-        "n_fill": F.sum("n_fill"),
-    }
-    extremes = {"min_count": F.min("min_count"), "max_count": F.max("max_count")}
-    findings = F.struct(*(value.alias(name) for name, value in (totals | extremes).items()))
-    products = (
-        tiles.groupBy("product_id", "sensor", "band")
-        .agg(findings.alias("findings"))
-        .groupBy("product_id", "sensor")
-        .agg(F.map_from_entries(F.collect_list(F.struct("band", "findings"))).alias("bands"))
-    )
-    expected = products.withColumn("band", F.explode(by_sensor(lambda sensor: F.lit(list(sensor.stack_bands)))))
-    found = expected.withColumn("findings", F.try_element_at("bands", "band"))
-    return found.select("product_id", "band", "findings.*").fillna(0, subset=list(totals))
-
-
-def band_completeness(band_tiles: DataFrame) -> DataFrame:
-    """Each product with its sensor, and whether it ``has_all_bands`` of its stack in at least one sound tile."""
-    present = F.collect_set(F.when(is_sound(), modern_band(F.col("band"))))
-    missing = F.array_except(by_sensor(lambda sensor: F.lit(list(sensor.stack_bands))), present)
-    return band_tiles.groupBy("product_id", "sensor").agg((F.size(missing) == 0).alias("has_all_bands"))
-
-
-def working_grids(band_tiles: DataFrame) -> DataFrame:
-    """Each product's working grid: where it lies, and the ``height`` and ``width`` that any of its bands reaches."""
-    working_m = by_sensor(lambda sensor: sensor.pixel_m)
-
-    def reach(tile: str, length: str) -> Column:
-        return F.max(F.ceil((F.col(tile) * TILE + F.col(length)) * F.col("pixel_m") / working_m - 0.5)).cast("int")
-
-    return band_tiles.groupBy("product_id", "sensor", "epsg", "origin_x", "origin_y").agg(
-        working_m.alias("pixel_m"), reach("tile_y", "h").alias("height"), reach("tile_x", "w").alias("width")
-    )
-
-
-def _working_pieces(tiles: DataFrame) -> DataFrame:
-    """Resample each tile into the working tiles it feeds. A tile of a finer band fills one quarter of one."""
-    native, working, side = F.col("native_m"), F.col("pixel_m"), F.col("side")
-
-    def pieces_along(tile: str, length: str) -> Column:
-        def first_pixel_from(native_pixel: Column) -> Column:
-            return F.ceil(native_pixel * native / working - 0.5)
-
-        first, end = (first_pixel_from(F.col(tile) * TILE + offset) for offset in (0, F.col(length)))
-        return F.explode(F.when(first < end, F.sequence(quotient(first, side), quotient(end - 1, side))))
-
-    def picks(piece: str, tile: str, length: str) -> Column:
-        def under_centre(offset: Column) -> Column:
-            return quotient((2 * (F.col(piece) * side + offset) + 1) * working, 2 * native) - F.col(tile) * TILE
-
-        return F.transform(F.transform(indexes(side), under_centre), lambda pick: F.when(pick < F.col(length), pick))
-
-    def line(start: Column) -> Column:
-        return F.transform("columns", lambda column: F.get("cells", start + column))
-
-    is_ready = (native == working) & (F.col("w") == TILE)
-    pieces = (
-        tiles.withColumns({"native_m": F.col("pixel_m"), "pixel_m": by_sensor(lambda sensor: sensor.pixel_m)})
-        .withColumn("side", F.when(native < working, _HALF).otherwise(TILE))
-        .withColumn("piece_y", pieces_along("tile_y", "h"))
-        .withColumn("piece_x", pieces_along("tile_x", "w"))
-    )
-    pieces = computed_once(
-        pieces,
-        starts=F.when(~is_ready, F.transform(picks("piece_y", "tile_y", "h"), lambda pick: pick * F.col("w"))),
-        columns=F.when(~is_ready, picks("piece_x", "tile_x", "w")),
-    )
-    quarter = F.when(side == TILE, _WHOLE).otherwise(F.col("piece_y") % 2 * 2 + F.col("piece_x") % 2)
-    return pieces.select(
-        "product_id",
-        quotient(F.col("piece_y") * side, TILE).alias("tile_y"),
-        quotient(F.col("piece_x") * side, TILE).alias("tile_x"),
-        "sensor",
-        *GEOREFERENCE,
-        (F.col("layer") * _SLOTS_PER_LAYER + quarter).alias("slot"),
-        F.coalesce(F.flatten(F.transform("starts", line)), "cells").alias("cells"),
-    )
-
-
-def _assembled(layer: Column) -> Column:
-    """A layer's whole tile, or its quarters sewn together line by line."""
-
-    def piece(quarter: Column | int) -> Column:
-        position = F.array_position("pieces.slot", layer * _SLOTS_PER_LAYER + quarter)
-        return F.get("pieces", (position - 1).cast("int"))["cells"]
-
-    def side_by_side(left: Column, right: Column) -> Column:
-        def line(n: Column) -> Column:
-            return F.array(F.slice(left, n * _HALF + 1, _HALF), F.slice(right, n * _HALF + 1, _HALF))
-
-        return F.flatten(F.flatten(F.transform(indexes(_HALF), line)))
-
-    blank = F.array_repeat(F.lit(None).cast("int"), _HALF * _HALF)
-    left, right = (F.transform(F.lit(numbers), lambda n: F.coalesce(piece(n), blank)) for numbers in ([0, 2], [1, 3]))
-    has_quarters = F.exists("pieces.slot", lambda slot: quotient(slot, _SLOTS_PER_LAYER) == layer)
-    return F.coalesce(piece(_WHOLE), F.when(has_quarters, F.flatten(F.zip_with(left, right, side_by_side))))

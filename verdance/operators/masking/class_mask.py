@@ -15,8 +15,9 @@ from verdance.functions.pixels import indexes, quotient
 from verdance.grids import CLASS_NAMES, CLEAR, CLOUD, FILL, MASK_BAND, SHADOW, SNOW, TILE, WATER
 from verdance.kernels.canvas import Canvas
 from verdance.operators.imagery import angles
-from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY, working_grids
+from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY
 from verdance.operators.imagery.blocks import TILE_DDL, map_blocks, pack_tiles, pixel_of
+from verdance.operators.imagery.inventory import working_grids
 from verdance.operators.imagery.vegetation import EVI_BANDS
 from verdance.operators.masking import shadows
 from verdance.operators.masking.cloud_detection import CloudDetection, CloudSettings, spectral_stack

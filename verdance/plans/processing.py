@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from verdance.functions.keys import product_scene_id
 from verdance.functions.radiometry import is_obscured
 from verdance.operators.analysis import granules
-from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY, band_completeness
+from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY
+from verdance.operators.imagery.inventory import band_completeness
 from verdance.operators.imagery.warp import warp
 from verdance.operators.masking import class_mask
 from verdance.operators.masking.cloud_detection import spectral_stack

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdance.functions.paths import last_segment
+from verdance.functions.paths import is_unsafe, joined, last_segment, relative_to
 from verdance.operators.acquisition import transfers
 from verdance.operators.acquisition.transfers import ARCHIVE, LANDING, SCENE
 from verdance.scaling.lookup import lookup_join
@@ -32,6 +32,28 @@ def list_store(
     return write_table(list_objects(spark, store_root, prefixes, include, exclude), listing_dir)
 
 
+def copy_folder(
+    spark: SparkSession,
+    store_root: str,
+    folder: str,
+    target_dir: str,
+    include: str | None = None,
+    exclude: str | None = None,
+    overwrite: bool = False,
+    flatten: bool = False,
+) -> DataFrame:
+    """Copy the matching files under any ``bucket/folder`` of a store into ``target_dir``, and return their statuses.
+
+    Subfolders are kept unless ``flatten`` is set; of files that then share a name, the greatest path is copied.
+    """
+    folder, path = folder.strip("/"), joined(F.col("bucket_name"), F.col("object_key"))
+    destination = (last_segment(path) if flatten else relative_to(path, F.lit(folder))).alias("destination")
+    files = list_objects(spark, store_root, [folder], include, exclude).where(~is_unsafe(path))
+    plan = files.groupBy(destination).agg(F.max(path).alias("source_path"))
+    source = F.concat(F.lit(store_prefix(spark, store_root)), "source_path")
+    return copy_files(plan, source, F.concat(F.lit(store_prefix(spark, target_dir)), "destination"), overwrite)
+
+
 def download_scenes(
     objects: DataFrame,
     lists_dir: str,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdance.operators.imagery import angles, bands, calibration, vegetation
+from verdance.operators.imagery import angles, bands, calibration, inventory, vegetation
 from verdance.plans import band_files
 from verdance.scaling.staging import materialize
 from verdance.sensors import LANDSAT, SENTINEL, Sensor
@@ -42,7 +42,7 @@ def parse_sentinel_angle_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_band_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing bands, lost and broken tiles and fill, per product and stack band."""
-    return bands.audit_tiles(_tiles(spark, data_dir))
+    return inventory.audit_tiles(_tiles(spark, data_dir))
 
 
 def stack_landsat_bands(spark: SparkSession, data_dir: str) -> DataFrame:
