@@ -20,6 +20,9 @@ L8_PRODUCT = "LC08_L1TP_183029_20180612_20180615_01_T1"
 S2_PRODUCT = "S2A_MSIL1C_20180612T093031_N0206_R136_T34TFR_20180613T010203"
 SENSOR_OF = {"LE": "l7", "LC": "l8", "S2": "sentinel"}
 
+# Pixels of the planted scene. Smoothing takes the four corners off its cloud.
+PLANTED_CLOUD, PLANTED_SHADOW = 14 * 16 - 4, 14 * 16
+
 
 def arrow_table(schema: str, rows) -> pa.Table:
     """Tuples, or dictionaries whose missing columns are null, under a schema or the name of an input table."""

@@ -7,7 +7,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import L8_PRODUCT, NOON, arrow_table, mtl_row, planted_scene, rows_of
+from tests.builders import L8_PRODUCT, NOON, PLANTED_CLOUD, PLANTED_SHADOW, arrow_table, mtl_row, planted_scene, rows_of
 from tests.plain.geometry import box_wkt
 from tests.plain.tiff_files import band_file
 from verdance.cli import main
@@ -60,7 +60,7 @@ def test_a_scene_goes_all_the_way_and_is_not_selected_again(spark, root):
     main(f"process {common} {DAY} {catalogue} --from-landing {root}/store/landing".split())
     [granule] = (root / "out" / "granules" / "202203" / L8_PRODUCT).iterdir()
     assert granule.name.startswith("l818302920180612")
-    assert rows_of(spark.read.parquet(f"{root}/out/finished"), "n_pixels", "n_masked") == [(5800, 440)]
+    assert rows_of(spark.read.parquet(f"{root}/out/finished"), "n_pixels", "n_masked") == [(5800, PLANTED_CLOUD + PLANTED_SHADOW)]
 
     main(f"list --store {root}/store --prefixes landing archive --output {root}/later".split())
     main(f"archive --listing {root}/later --store {root}/store --output {root}/out/archived".split())

@@ -7,7 +7,17 @@ import math
 import numpy as np
 import pytest
 
-from tests.builders import L8_PRODUCT, S2_PRODUCT, band_rows, mtl_row, planted_scene, rows_of, table
+from tests.builders import (
+    L8_PRODUCT,
+    PLANTED_CLOUD,
+    PLANTED_SHADOW,
+    S2_PRODUCT,
+    band_rows,
+    mtl_row,
+    planted_scene,
+    rows_of,
+    table,
+)
 from tests.comparison import assert_same_rows, run_sql
 from tests.plain import rasters
 from verdance.operators.imagery.bands import role_layers, stack_tiles
@@ -163,14 +173,17 @@ def test_agreement_with_a_mask_that_calls_the_upper_half_clear(spark):
     bands = {**planted_scene(), "MASK": np.ones((30, 100))}
     tiles = [row for band, values in bands.items() for row in band_rows(L8_PRODUCT, band, values)]
     inputs = table(spark, "band_tiles", tiles * 2), table(spark, "scene_files", [mtl_row(L8_PRODUCT)])
-    counts = dict(clear=2560, cloud=220, shadow=220)
+    counts = dict(clear=3000 - PLANTED_CLOUD - PLANTED_SHADOW, cloud=PLANTED_CLOUD, shadow=PLANTED_SHADOW)
     assert rows_of(class_mask.mask_agreement(*inputs)) == [
         ("l8", "clear", name, n, n / 3000) for name, n in counts.items()
     ]
 
 
-def test_full_masks_cover_the_clouds_of_the_supplied_masks(spark, data_dir, stored_masks):
-    found = rows_of(cloud_queries.full_class_mask(spark, data_dir), "product_id", "y", "x", "pixel_class")
+def test_full_masks_cover_the_supplied_clouds_at_any_block_size(spark, data_dir, stored_masks, setting):
+    masks = cloud_queries.full_class_mask(spark, data_dir)
+    setting(BLOCK_SETTING, 1)
+    assert_same_rows(cloud_queries.full_class_mask(spark, data_dir), masks)
+    found = rows_of(masks, "product_id", "y", "x", "pixel_class")
     assert len({row[:3] for row in found}) == len(found)
     pairs = np.array([(stored_masks.get(name, {}).get((y, x)) or 0, mine) for name, y, x, mine in found if mine])
     assert (pairs[pairs[:, 0] == 2, 1] == 2).mean() > 0.95

@@ -9,6 +9,8 @@ import pytest
 
 from tests.builders import (
     L8_PRODUCT,
+    PLANTED_CLOUD,
+    PLANTED_SHADOW,
     RUN_DAY,
     S2_PRODUCT,
     band_rows,
@@ -31,6 +33,7 @@ from verdance.sources import geotiff
 from verdance.sources.tables import read_input
 
 GRANULE = "l818302920180612T000000_EVI_wgs84_masked_tiled.tif"
+EVI_OF_THE_PLAIN = pytest.approx(2.5 * 2900 / 11_100, abs=1e-3)
 TWIN, NO_BAND, NO_MTL, NIGHT = (L8_PRODUCT[:-2] + ending for ending in ("T2", "X1", "X2", "X3"))
 
 
@@ -56,8 +59,7 @@ def test_a_stopped_run_is_finished_without_loss_or_repeats(spark, scenes, tmp_pa
     assert len(list(tmp_path.rglob("*.tif"))) == 2 and not (tmp_path / "catalogue").exists()
 
     outcomes = run()
-    cloud = 14 * 16 - 4
-    finished = (None, f"202203/{GRANULE}", 5800, 2 * cloud, pytest.approx(2.5 * 2900 / 11_100, abs=1e-3))
+    finished = (None, f"202203/{GRANULE}", 5800, PLANTED_CLOUD + PLANTED_SHADOW, EVI_OF_THE_PLAIN)
     assert outcomes == [
         (L8_PRODUCT, *finished),
         (TWIN, *finished),
@@ -97,7 +99,7 @@ def test_a_planted_sentinel_scene_of_three_resolutions(spark, tmp_path):
     outcomes = processing.process_scenes(*inputs, "sentinel", RUN_DAY, str(tmp_path), f"{tmp_path}/catalogue")
     granule = "202203/s2T34TFR20180612T000000_EVI_wgs84_masked_tiled.tif"
     assert rows_of(outcomes) == [
-        (S2_PRODUCT, None, granule, 58 * 102, 440, pytest.approx(2.5 * 2900 / 11_100, abs=1e-3)),
+        (S2_PRODUCT, None, granule, 58 * 102, PLANTED_CLOUD + PLANTED_SHADOW, EVI_OF_THE_PLAIN),
         (broken, "no_metadata", None, None, None, None),
     ]
 

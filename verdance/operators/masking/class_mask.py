@@ -20,7 +20,7 @@ from verdance.operators.imagery.blocks import TILE_DDL, map_blocks, pack_tiles,
 from verdance.operators.imagery.inventory import working_grids
 from verdance.operators.imagery.vegetation import EVI_BANDS
 from verdance.operators.masking import shadows
-from verdance.operators.masking.cloud_detection import CloudDetection, CloudSettings, spectral_stack
+from verdance.operators.masking.cloud_detection import CloudDetection, CloudSettings, spectral_stack, stored_infrared
 from verdance.operators.masking.cloud_shapes import (
     CLOUD_BUFFER_M,
     FINEST_PIXEL_M,
@@ -65,21 +65,21 @@ def classify(
     Clouds are detected and smoothed, told apart, and slid away from the sun until they fit a dark hollow.
     """
     detection = CloudDetection(stack, cloud_settings, with_rim=True)
-    stored = detection.pixels().withColumns({name: radiometry.stored(F.col(name)) for name in EVI_BANDS})
     layers = {
         "surface": F.when(F.col("is_snow"), SNOW).when(F.col("is_water"), WATER).otherwise(CLEAR),
         "cloud": F.col("is_cloud").cast("int"),
-        "nir": F.col("nir"),
-        "evi": radiometry.evi(*map(F.col, EVI_BANDS)),
+        "infrared": stored_infrared(),
+        "evi": radiometry.evi(*(radiometry.stored(F.col(name)) for name in EVI_BANDS)),
     }
-    schema = f"{TILE_DDL}, mask array<int>, nir array<int>, evi array<float>"
-    smoothed = materialize(map_blocks(pack_tiles(stored.withColumns(layers), list(layers)), _smooth, schema, margin=1))
+    detected = pack_tiles(detection.pixels().withColumns(layers), list(layers))
+    schema = f"{TILE_DDL}, mask array<int>, infrared array<int>, evi array<float>"
+    smoothed = materialize(map_blocks(detected, _smooth, schema, margin=1))
 
     rimmed = lookup_join(smoothed, detection.thresholds.select("product_id", "rim"), ["product_id"], "left")
-    ground = materialize(shadows.flood_hollows(rimmed, ["mask", "evi"], shadow_settings))
+    ground = materialize(shadows.flood_hollows(rimmed, "infrared", ["mask", "evi"], shadow_settings))
     fragments = materialize(_with_drift(cloud_fragments(smoothed), geometry))
     matches = shadows.match_shadows(fragments, ground, shadow_settings)
-    return shadows.paint_shadows(fragments, matches, ground, ["evi"])
+    return shadows.paint_shadows(fragments, matches, ground, ["evi"], shadow_settings)
 
 
 def buffered(classes: DataFrame, cloud_m: float = CLOUD_BUFFER_M, shadow_m: float = SHADOW_BUFFER_M) -> DataFrame:
@@ -159,7 +159,7 @@ def cloud_heights(tiles: DataFrame, suns: DataFrame, settings: ShadowSettings =
     sunlit = suns.where(_is_sunlit()).join(tiles.select("product_id", "pixel_m").distinct(), "product_id")
     drifts = Lookup(sunlit.select("product_id", drift_y.alias("drift_y"), drift_x.alias("drift_x")), ["product_id"])
     fragments = materialize(drifts.join(cloud_fragments(tiles)))
-    matches = shadows.match_shadows(fragments, shadows.flood_hollows(tiles, ["mask"], settings), settings)
+    matches = shadows.match_shadows(fragments, shadows.flood_hollows(tiles, "nir", ["mask"], settings), settings)
     first_y, first_x = pixel_of(F.col("cloud"))
     shifted = drifts.join(matches).withColumns({"first_y": first_y, "first_x": first_x, **shadows.shadow_shift()})
     return shifted.select("product_id", "first_y", "first_x", "score", "height_m", "dy", "dx")
@@ -176,7 +176,7 @@ def _is_sunlit() -> Column:
 def _smooth(canvas: Canvas) -> pa.Table:
     mask = canvas.layer("surface")
     mask[cloud_cores(canvas.layer("cloud") == 1) & ~np.isnan(mask)] = CLOUD
-    return canvas.own_tiles(mask=mask, nir=canvas.layer("nir"), evi=canvas.layer("evi"))
+    return canvas.own_tiles(mask=mask, infrared=canvas.layer("infrared"), evi=canvas.layer("evi"))
 
 
 def _with_drift(fragments: DataFrame, geometry: DataFrame) -> DataFrame:

@@ -104,6 +104,11 @@ def spectral_pixels(stack: DataFrame, settings: CloudSettings = CloudSettings())
     return computed_once(indexed, is_candidate=_holds(is_candidate), is_water=_holds(is_water), is_snow=_holds(is_snow))
 
 
+def stored_infrared() -> Column:
+    """A spectral pixel's mean of near and short-wave infrared. Shadow is dark in both, but bare soil in only one."""
+    return radiometry.stored((F.col("nir") + F.col("swir1")) / 2)
+
+
 class CloudDetection:
     """The thresholds of each scene of a spectral stack, and the clouds that follow from them.
 
@@ -125,7 +130,7 @@ class CloudDetection:
     @property
     def thresholds(self) -> DataFrame:
         """Per product: ``cold_land``, ``warm_land`` and ``warm_water`` in degrees, ``land_threshold``, and if asked
-        for its ``rim``, the low percentile of the stored near-infrared reflectance of clear land."""
+        for its ``rim``, the low percentile of :func:`stored_infrared` over clear land."""
         return self._thresholds.table
 
     def pixels(self) -> DataFrame:
@@ -151,7 +156,7 @@ class CloudDetection:
             (F.when(is_clear_water, celsius), {"warm_water": high}),
         ]
         if with_rim:
-            samples.append((F.when(_is_clear_land(), radiometry.stored(F.col("nir"))), {"rim": low}))
+            samples.append((F.when(_is_clear_land(), stored_infrared()), {"rim": low}))
         counted = (
             spectral_pixels(self._stack if with_rim else self._stack.where("has_thermal"), self._settings)
             .select("product_id", F.posexplode(F.array(*(value for value, _ in samples))).alias("kind", "value"))

@@ -1,4 +1,4 @@
-"""Find cloud shadows: hollows in the near-infrared surface, matched to the clouds that can have cast them.
+"""Find cloud shadows: hollows in the infrared surface, matched to the clouds that can have cast them.
 
 This is the second stage of the Fmask algorithm (Zhu and Woodcock 2012).
 """
@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from verdance.functions import radiometry
 from verdance.functions.pixels import pixel_x, pixel_y
-from verdance.grids import CLOUD, SHADOW
-from verdance.kernels.canvas import Canvas, neighbourhood_sum
+from verdance.grids import CLOUD, SHADOW, WATER
+from verdance.kernels.canvas import Canvas, neighbourhood_sum, squared_distance
 from verdance.operators.imagery import blocks
 from verdance.operators.imagery.bands import TILE_KEY
 from verdance.operators.imagery.blocks import TILE_DDL, Terrain
@@ -29,15 +30,21 @@ _COUNT_BITS = 32
 
 @dataclass(frozen=True)
 class ShadowSettings:
-    """How deep a hollow must be in stored reflectance, the cloud heights to try, and how well a shadow must fit."""
+    """How deep a hollow must be in stored reflectance, the cloud heights to try, and how well a shadow must fit.
+
+    ``slack_pixels`` allows for a shadow not having exactly its cloud's outline.
+    """
 
     min_depth: int = 200
     heights_m: range = range(200, 12_001, 100)
     min_fit: float = 0.3
+    slack_pixels: int = 3
 
 
-def flood_hollows(tiles: DataFrame, keep: Sequence[str] = (), settings: ShadowSettings = ShadowSettings()) -> DataFrame:
-    """Flood the stored ``nir`` layer, which drains wherever it has no value.
+def flood_hollows(
+    tiles: DataFrame, layer: str, keep: Sequence[str] = (), settings: ShadowSettings = ShadowSettings()
+) -> DataFrame:
+    """Flood a layer of stored reflectance as if it were a landscape that drains wherever it has no value.
 
     The result has the layers in ``keep`` and ``filled``: the water level over pixels that lie deep enough to be
     *dark*, and null elsewhere. If the tiles have a column ``rim``, water stands at least that high, so that a
@@ -48,20 +55,21 @@ def flood_hollows(tiles: DataFrame, keep: Sequence[str] = (), settings: ShadowSe
     def step(canvas: Canvas, levels: np.ndarray) -> pa.Table:
         if rim and canvas.scalar("rim") is not None:
             levels = np.maximum(levels, int(canvas.scalar("rim")))
-        filled = np.where(levels > canvas.layer("nir") + settings.min_depth, levels, np.nan)
+        filled = np.where(levels > canvas.layer(layer) + settings.min_depth, levels, np.nan)
         return canvas.own_tiles(filled=filled, **{name: canvas.layer(name) for name in keep})
 
     kinds = dict(tiles.dtypes)
     schema = ", ".join([TILE_DDL, "filled array<int>", *(f"{name} {kinds[name]}" for name in keep)])
-    needed = tiles.select(*TILE_KEY, *sorted({"nir", *keep}), *rim)
-    return blocks.map_lowest_routes(needed, "nir", _nir_terrain, step, schema)
+    needed = tiles.select(*TILE_KEY, *sorted({layer, *keep}), *rim)
+    return blocks.map_lowest_routes(needed, layer, partial(_landscape, layer), step, schema)
 
 
 def shadow_candidates(tiles: DataFrame, settings: ShadowSettings = ShadowSettings()) -> DataFrame:
     """The dark pixels, with their ``nir`` and the ``filled_nir`` above it."""
     spot = F.col("spot")
-    flooded = flood_hollows(tiles, ["nir"], settings).select("*", F.posexplode("filled").alias("spot", "filled_nir"))
-    return flooded.where(F.col("filled_nir").isNotNull()).select(
+    flooded = flood_hollows(tiles, "nir", ["nir"], settings)
+    spots = flooded.select("*", F.posexplode("filled").alias("spot", "filled_nir"))
+    return spots.where(F.col("filled_nir").isNotNull()).select(
         "product_id", pixel_y(spot).alias("y"), pixel_x(spot).alias("x"), F.get("nir", spot).alias("nir"), "filled_nir"
     )
 
@@ -112,17 +120,26 @@ def shadow_shift() -> dict[str, Column]:
     return {f"d{axis}": radiometry.nearest_integer(F.col("height_m") * F.col(f"drift_{axis}")) for axis in "yx"}
 
 
-def paint_shadows(fragments: DataFrame, matches: DataFrame, ground: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``ground`` with the dark pixels under each matched cloud's shifted outline marked as shadow in ``mask``."""
+def paint_shadows(
+    fragments: DataFrame,
+    matches: DataFrame,
+    ground: DataFrame,
+    keep: Sequence[str] = (),
+    settings: ShadowSettings = ShadowSettings(),
+) -> DataFrame:
+    """``ground`` with the dark pixels under or next to each matched cloud's shifted outline marked as shadow."""
+    slack = settings.slack_pixels
 
     def paint(canvas: Canvas, visiting: pa.Table) -> pa.Table:
         runs = _Runs(canvas, visiting)
         starts, ends = runs.shifted(*(visiting[name].to_numpy() for name in ("dy", "dx")))
         size = canvas.shape[0] * runs.stride
         depth = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))
-        is_under = depth.reshape(-1, runs.stride)[:, :-1] > 0
         mask = canvas.layer("mask")
-        mask[is_under & ~np.isnan(canvas.layer("filled")) & (mask != CLOUD)] = SHADOW
+        is_under = (depth.reshape(-1, runs.stride)[:, :-1] > 0) & ~np.isnan(mask)
+        # Water is dark anyway, so it gets no benefit of the doubt.
+        is_beside = (squared_distance(is_under, slack) <= slack**2) & (mask != WATER)
+        mask[(is_under | is_beside) & ~np.isnan(canvas.layer("filled")) & (mask != CLOUD)] = SHADOW
         return canvas.own_tiles(mask=mask, **{name: canvas.layer(name) for name in keep})
 
     matched = matches.where(F.col("height_m").isNotNull())
@@ -130,16 +147,17 @@ def paint_shadows(fragments: DataFrame, matches: DataFrame, ground: DataFrame, k
     top, left, bottom, right = _run_bounds()
     dy, dx = F.col("dy"), F.col("dx")
     outlines = shifted.select("product_id", "runs", dy, dx)
-    visitors = blocks.addressed(outlines, top + dy, left + dx, bottom + dy, right + dx)
+    visitors = blocks.addressed(outlines, top + dy - slack, left + dx - slack, bottom + dy + slack, right + dx + slack)
     kinds = dict(ground.dtypes)
     schema = ", ".join([TILE_DDL, *(f"{name} {kinds[name]}" for name in ("mask", *keep))])
-    return blocks.map_blocks_with(ground, visitors, paint, schema)
+    return blocks.map_blocks_with(ground, visitors, paint, schema, margin=slack)
 
 
-def _nir_terrain(canvas: Canvas) -> Terrain:
-    nir = canvas.layer("nir")
-    is_present = ~np.isnan(nir)
-    height = np.nan_to_num(nir).astype(np.int64)
+def _landscape(layer: str, canvas: Canvas) -> Terrain:
+    """Crossing a pixel costs its value, and water leaves from any pixel next to one without a value."""
+    values = canvas.layer(layer)
+    is_present = ~np.isnan(values)
+    height = np.nan_to_num(values).astype(np.int64)
     return Terrain(is_present, height, neighbourhood_sum(is_present) < 9, height)
 
 
