@@ -60,7 +60,8 @@ def test_a_scene_goes_all_the_way_and_is_not_selected_again(spark, root):
     main(f"process {common} {DAY} {catalogue} --from-landing {root}/store/landing".split())
     [granule] = (root / "out" / "granules" / "202203" / L8_PRODUCT).iterdir()
     assert granule.name.startswith("l818302920180612")
-    assert rows_of(spark.read.parquet(f"{root}/out/finished"), "n_pixels", "n_masked") == [(5800, PLANTED_CLOUD + PLANTED_SHADOW)]
+    finished = spark.read.parquet(f"{root}/out/finished")
+    assert rows_of(finished, "n_pixels", "n_masked") == [(5800, PLANTED_CLOUD + PLANTED_SHADOW)]
 
     main(f"list --store {root}/store --prefixes landing archive --output {root}/later".split())
     main(f"archive --listing {root}/later --store {root}/store --output {root}/out/archived".split())
