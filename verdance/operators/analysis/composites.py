@@ -18,10 +18,9 @@ from verdance.functions.radiometry import is_valid_evi, without_noise
 from verdance.grids import TILE_CELLS
 from verdance.kernels.layers import peak_and_median, topmost_valid
 from verdance.operators.analysis.granules import valid_values
-from verdance.scaling.lookup import by_group_size, lookup_join
+from verdance.scaling.lookup import by_group_size, groups_in_parts
 from verdance.scaling.percentiles import exact_percentile
-from verdance.scaling.staging import computed_once
-from verdance.sources.tables import clustered
+from verdance.scaling.staging import computed_once, spread_by
 
 POSITION = ("tile_y", "tile_x")
 PIXEL = (*POSITION, "spot")
@@ -118,8 +117,8 @@ def pixel_rows(tiles: DataFrame, layers: Sequence[str]) -> DataFrame:
 def change_map(tiles: DataFrame, before: Period, after: Period, min_change: float = 0.1) -> DataFrame:
     """Each pixel's mean in two periods, and whether the difference is a ``gain``, a ``loss`` or ``stable``."""
     in_either = tiles.where(is_captured_in(before) | is_captured_in(after))
-    in_both = _at_positions(in_either, F.bool_or(is_captured_in(before)) & F.bool_or(is_captured_in(after)))
-    values = valid_values(clustered(in_both, POSITION))
+    has_both = F.bool_or(is_captured_in(before)) & F.bool_or(is_captured_in(after))
+    values = valid_values(spread_by(groups_in_parts(in_either, POSITION, has_both, "product_id"), *POSITION, "part"))
     early, late = (F.when(is_captured_in(period), F.col("evi")) for period in (before, after))
     means = values.groupBy(*PIXEL).agg(
         F.count(early).alias("n_before"),
@@ -145,11 +144,12 @@ def pixel_trends(tiles: DataFrame, min_days: int = 10) -> DataFrame:
         return F.aggregate(F.reverse(F.slice("cells", first + 1, _WORD_BITS)), F.lit(0).cast("long"), add)
 
     spot, day = F.col("spot"), F.col("capture_date")
-    tiles = _at_positions(tiles, F.count_distinct(day) >= min_days)
+    tiles = groups_in_parts(tiles, POSITION, F.count_distinct(day) >= min_days, "product_id")
     words = {f"word_{first}": word(first) for first in range(0, TILE_CELLS, _WORD_BITS)}
-    masks = tiles.withColumns(words).groupBy(*POSITION, day).agg(F.array(*map(F.bit_or, words)).alias("mask"))
-    rows = tiles.select(*POSITION, day, "cells").unionByName(masks.drop("capture_date"), allowMissingColumns=True)
-    spots = clustered(rows, POSITION).withColumn("spot", F.explode(indexes(TILE_CELLS)))
+    merged = (F.min("part").alias("part"), F.array(*map(F.bit_or, words)).alias("mask"))
+    masks = tiles.withColumns(words).groupBy(*POSITION, day).agg(*merged).drop("capture_date")
+    rows = tiles.select(*POSITION, "part", day, "cells").unionByName(masks, allowMissingColumns=True)
+    spots = spread_by(rows, *POSITION, "part").withColumn("spot", F.explode(indexes(TILE_CELLS)))
     evi, is_seen = F.get("cells", spot), F.getbit(F.get("mask", quotient(spot, _WORD_BITS)), spot % _WORD_BITS) == 1
     trends = (
         spots.where(is_valid_evi(evi) | is_seen)
@@ -166,12 +166,6 @@ def pixel_trends(tiles: DataFrame, min_days: int = 10) -> DataFrame:
     return _at_y_x(trends.where(F.col("n_days") >= min_days).drop("n_days"))
 
 
-def _at_positions(tiles: DataFrame, condition: Column) -> DataFrame:
-    """The tiles at the positions where an aggregate over all tiles there holds. No other can give a pixel."""
-    positions = tiles.groupBy(*POSITION).agg(condition.alias("holds")).where("holds").select(*POSITION)
-    return lookup_join(tiles, positions, POSITION, "left_semi")
-
-
 def _as_tiles(spots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per tile, with an array in place of each further column."""
     layers = spots.drop(*keys, "spot").columns

@@ -10,9 +10,9 @@ from verdance.functions.pixels import pixel_x, pixel_y
 from verdance.grids import PIXELS_PER_DEGREE
 from verdance.operators.analysis.composites import POSITION
 from verdance.operators.analysis.granules import valid_values
-from verdance.scaling.lookup import lookup_join
+from verdance.scaling.lookup import groups_in_parts
+from verdance.scaling.staging import spread_by
 from verdance.sensors import L8, SENSORS, Sensor
-from verdance.sources.tables import clustered
 
 _QUANTILES = {"p02": 0.02, "p50": 0.5, "p98": 0.98}
 
@@ -80,8 +80,7 @@ def harmonize_sensors(tiles: DataFrame, standard: Sensor = L8, max_days: int = 1
     is_standard, meeting = sensor == standard.name, [*POSITION, "day"]
     day, reach = F.unix_date("capture_date"), F.when(is_standard, max_days).otherwise(0)
     offered = tiles.withColumn("day", F.explode(F.sequence(day - reach, day + reach)))
-    shared = offered.groupBy(*meeting).agg((F.bool_or(is_standard) & ~F.bool_and(is_standard)).alias("has_both"))
-    paired = lookup_join(offered, shared.where("has_both").select(*meeting), meeting, "left_semi")
+    paired = groups_in_parts(offered, meeting, F.bool_or(is_standard) & ~F.bool_and(is_standard), "product_id")
 
     def moments(name: str) -> Column:
         value = F.when(sensor == name, evi)
@@ -91,7 +90,7 @@ def harmonize_sensors(tiles: DataFrame, standard: Sensor = L8, max_days: int = 1
 
     others = F.array(*(moments(other.name) for other in SENSORS if other is not standard))
     pixels = (
-        valid_values(clustered(paired, meeting))
+        valid_values(spread_by(paired, *meeting, "part"))
         .groupBy(*meeting, "spot")
         .agg(others.alias("others"), moments(standard.name).alias("y"))
         .select(F.explode("others").alias("x"), "y")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,7 @@ from verdance.grids import TILE, TILE_CELLS
 from verdance.kernels.canvas import Canvas, cell_arrays
 from verdance.kernels.drainage import LOWEST, drain, links_between_exits
 from verdance.scaling.connectivity import LINK_DDL, OUTLET, TIER_BITS, lowest_routes
+from verdance.scaling.staging import spread_by
 
 BLOCK_SETTING = "spark.verdance.blockTiles"
 BLOCK_KEY = ("product_id", "block_y", "block_x")
@@ -46,7 +47,7 @@ def map_blocks(tiles: DataFrame, step: Callable[[Canvas], pa.Table], schema: str
     def apply(group: pa.Table) -> pa.Table:
         return step(Canvas(group, size)).cast(target)
 
-    return _sent_to_blocks(tiles, margin).groupBy(*BLOCK_KEY).applyInArrow(apply, schema)
+    return _by_block(_sent_to_blocks(tiles, margin)).applyInArrow(apply, schema)
 
 
 def map_blocks_with(
@@ -60,8 +61,7 @@ def map_blocks_with(
 
     # Both sides may stem from one table; fresh columns keep Spark from confusing them.
     visitors = visitors.select(*(F.col(name).alias(name) for name in visitors.columns))
-    blocks = _sent_to_blocks(tiles, margin).groupBy(*BLOCK_KEY)
-    return blocks.cogroup(visitors.groupBy(*BLOCK_KEY)).applyInArrow(apply, schema)
+    return _by_block(_sent_to_blocks(tiles, margin)).cogroup(_by_block(visitors)).applyInArrow(apply, schema)
 
 
 def map_lowest_routes(
@@ -200,5 +200,9 @@ def _sent_to_blocks(tiles: DataFrame, margin: int) -> DataFrame:
     return addressed(tiles, top - reach, left - reach, top + reach, left + reach)
 
 
+def _by_block(rows: DataFrame) -> GroupedData:
+    return spread_by(rows, *BLOCK_KEY).groupBy(*BLOCK_KEY)
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))

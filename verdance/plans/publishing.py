@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from verdance.functions import pixels
 from verdance.functions.keys import granule_file_name, product_scene_id, product_sensor
-from verdance.grids import GRANULE_BLOCK, NO_DATA, OVERVIEW_FACTORS, PIXELS_PER_DEGREE, WGS84_EPSG
+from verdance.grids import GRANULE_BLOCK, NO_DATA, OVERVIEW_FACTORS, PIXELS_PER_DEGREE, TILE, WGS84_EPSG
 from verdance.operators.acquisition.catalogue import with_published_flag
 from verdance.operators.analysis import granules
 from verdance.operators.imagery.bands import TILE_KEY
@@ -109,6 +109,7 @@ def publish_granules(
         F.when(is_stored, F.concat(F.lit(f"{map_root}/"), granule_path(run_day))).alias("file_location"),
     )
     outcomes = materialize(outcomes)
-    append_missing(tiles, f"{tiles_dir}/processing_month={run_day:%Y%m}", TILE_KEY, cluster_by=["product_id"])
+    strip = ("product_id", F.floor(F.col("tile_y") * TILE / GRANULE_BLOCK))
+    append_missing(tiles, f"{tiles_dir}/processing_month={run_day:%Y%m}", TILE_KEY, together=strip)
     add_to_catalogue(outcomes.where(F.col("status") != "failed"), catalogue_dir)
     return outcomes

@@ -52,6 +52,8 @@ class SceneTable:
         is_base = listed < F.lit(base_until).cast("timestamp_ntz")
         self.merge(entries.where(is_base))
         later = entries.where(~is_base)
-        for quarter in sorted(later.agg(F.collect_set(F.trunc(listed.cast("date"), "quarter"))).first()[0]):
+        # Only the distinct quarters leave the cluster: four dates a year.
+        [quarters] = later.agg(F.collect_set(F.trunc(listed.cast("date"), "quarter"))).first()
+        for quarter in sorted(quarters):
             start, end = (F.add_months(F.lit(quarter), months).cast("timestamp_ntz") for months in (0, 3))
             self.merge(later.where((listed >= start) & (listed < end)))

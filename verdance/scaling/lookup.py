@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType
 
-from verdance.scaling.staging import materialize, materialize_and_measure
+from verdance.scaling.staging import materialize, materialize_and_measure, task_count
 
 BROADCAST_SETTING = "spark.verdance.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -78,17 +78,30 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], gathered: Summary, scatt
     ``gathered`` gets the groups of at most ``spark.verdance.groupRows`` rows and may collect each in one task.
     ``scattered`` gets all larger ones and must not. ``rows`` is read more than once.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_SETTING, str(DEFAULT_GROUP_ROWS)))
-    large = Lookup(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"), keys)
+    large = Lookup(rows.groupBy(*keys).count().where(F.col("count") > _group_limit(rows)).drop("count"), keys)
     if large.is_empty:
         return gathered(rows)
     return gathered(large.join(rows, "left_anti")).unionByName(scattered(large.join(rows, "left_semi")))
 
 
+def groups_in_parts(rows: DataFrame, keys: Sequence[str], having: Column, split_by: str) -> DataFrame:
+    """The rows of the groups for which an aggregate condition holds, each with the ``part`` of its group to go to.
+
+    A group has one part unless it exceeds ``spark.verdance.groupRows``. Shuffling by keys and part brings rows
+    together for effective partial aggregation without giving any task a whole hot group.
+    """
+    n_parts = F.ceil(F.count("*") / _group_limit(rows))
+    groups = rows.groupBy(*keys).agg(F.when(having, n_parts).alias("n_parts")).dropna(subset=["n_parts"])
+    return lookup_join(rows, groups, keys).withColumn("part", F.pmod(F.xxhash64(split_by), "n_parts")).drop("n_parts")
+
+
+def _group_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(GROUP_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hashes of the keys, null included, with more than one task's share of the rows: fewer than there are tasks."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = task_count(rows.sparkSession)
     counted = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias("n_rows"))
     counts, facts = materialize_and_measure(counted, total=F.sum("n_rows"))
     shares = F.ceil(F.col("n_rows") / (facts["total"] or 1) * tasks)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.sources.storage import scratch_root
@@ -39,6 +39,14 @@ def fan_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
 
 
-def spread_files(rows: DataFrame, path: Column | str) -> DataFrame:
-    """Spread rows that each stand for a file over all cores. Spark would take such small rows for little work."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, path)
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by keys into a fixed number of tasks, for rows that mean far more work than their size suggests.
+
+    Left to itself, Spark would give a million file names, or a well compressed scene, to a single task.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle is meant to have, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

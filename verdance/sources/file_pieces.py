@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdance.scaling.staging import materialize, materialize_and_measure
+from verdance.scaling.staging import materialize, materialize_and_measure, spread_by
 from verdance.sources.task_files import UNFINISHED_SUFFIX, create_file, locate
 
 PART_SETTING = "spark.verdance.filePartBytes"
@@ -31,10 +31,8 @@ def write_pieces(pieces: DataFrame) -> None:
     is_shared = F.col("uri").startswith("file:") & (F.col("file_bytes") > part_bytes)
     part = F.when(is_shared, F.floor(F.col("offset") / part_bytes)).alias("part")
     token = uuid.uuid4().hex
-    in_order = (
-        pieces.select("uri", part, "offset", "data").repartition("uri", "part").sortWithinPartitions("uri", "offset")
-    )
-    written = in_order.mapInArrow(partial(_write_parts, token), "uri string")
+    parts = spread_by(pieces.select("uri", part, "offset", "data"), "uri", "part")
+    written = parts.sortWithinPartitions("uri", "offset").mapInArrow(partial(_write_parts, token), "uri string")
     unfinished, facts = materialize_and_measure(written, n_parts=F.count("*"))
     if facts["n_parts"]:
         materialize(unfinished.distinct().mapInArrow(partial(_finish_shared, token), "uri string"))

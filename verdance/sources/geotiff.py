@@ -20,7 +20,7 @@ from verdance.grids import TILE
 from verdance.kernels import tiff
 from verdance.kernels.canvas import cut_into_tiles
 from verdance.scaling.lookup import lookup_join
-from verdance.scaling.staging import fan_out, materialize_and_measure, spread_files
+from verdance.scaling.staging import fan_out, materialize_and_measure, spread_by
 from verdance.sensors import LANDSAT, by_sensor
 from verdance.sources.task_files import open_file
 
@@ -52,7 +52,7 @@ def read_geotiffs(files: DataFrame) -> DataFrame:
     decoded = StructType([*cut[:-1], *StructType.fromDDL(_TILES)])
     split = partial(_split_files, source, stripe_pixels, to_arrow_schema(cut))
     if source == "uri":
-        stripes = spread_files(spread_files(files, "uri").mapInArrow(split, cut), F.struct(*names.names, "top"))
+        stripes = spread_by(spread_by(files, "uri").mapInArrow(split, cut), *names.names, "top")
     else:
         stripes = fan_out(files).mapInArrow(split, cut).dropDuplicates([*names.names, "top"])
     stripes = stripes.mapInArrow(partial(_decode_stripes, to_arrow_schema(decoded)), decoded)

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from verdance.grids import GRANULE_BLOCK
 from verdance.kernels import tiff
-from verdance.scaling.staging import computed_once, materialize
+from verdance.scaling.staging import computed_once, materialize, spread_by
 from verdance.sources.file_pieces import write_pieces
 from verdance.sources.geotiff import PLACE
 
@@ -48,7 +48,7 @@ def write_geotiffs(rasters: DataFrame, blocks: DataFrame, no_data: float, factor
         F.sort_array(F.collect_list(F.struct(*_BLOCK, F.octet_length("data").alias("size")))).alias("blocks")
     )
     layout = F.arrow_udf(lay_out, from_arrow_type(_LAYOUT))(F.struct(*PLACE, "statistics", "blocks"))
-    files = computed_once(rasters.join(sizes, "product_id"), layout=layout)
+    files = computed_once(spread_by(rasters.join(sizes, "product_id"), "uri"), layout=layout)
     files = materialize(
         files.select("product_id", "uri", "blocks", "layout.*", F.array_max("layout.offsets").alias("file_bytes"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.functions.paths import after_segments, segment
-from verdance.scaling.staging import materialize, materialize_and_measure, spread_files
+from verdance.scaling.staging import materialize, materialize_and_measure, spread_by
 from verdance.sources.storage import store_prefix
 from verdance.sources.task_files import create_file, is_file, locate, open_file
 
@@ -50,7 +50,7 @@ def list_objects(
     frontier = spark.range(1).select(F.explode(F.lit(sorted(outermost)).cast("array<string>")).alias("path"))
     files, budget, is_open = [], _FIRST_FOLDER_BUDGET, True
     while is_open:
-        walked = spread_files(frontier, "path").mapInArrow(partial(_walk, root, budget), _ENTRY_DDL)
+        walked = spread_by(frontier, "path").mapInArrow(partial(_walk, root, budget), _ENTRY_DDL)
         entries, facts = materialize_and_measure(walked, n_open=F.count_if("is_folder"))
         files.append(entries.where(~F.col("is_folder")))
         frontier, is_open = entries.where("is_folder").select("path"), facts["n_open"] > 0
@@ -82,7 +82,7 @@ def copy_files(plan: DataFrame, source: Column, target: Column, overwrite: bool
         return pa.array(map(partial(_copy, overwrite), sources.to_pylist(), targets.to_pylist()), _OUTCOME)
 
     copy = F.arrow_udf(copy_batch, _OUTCOME_DDL).asNondeterministic()
-    copied = spread_files(plan, target).withColumn("outcome", copy(source, target))
+    copied = spread_by(plan, target).withColumn("outcome", copy(source, target))
     return materialize(copied.select(*plan.columns, "outcome.*"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from verdance.functions.file_roles import MTL_SUFFIX, SENTINEL_PRODUCT_XML, SENTINEL_TILE_XML
 from verdance.functions.keys import product_of_folder
 from verdance.functions.paths import last_segment
-from verdance.scaling.staging import spread_files
+from verdance.scaling.staging import spread_by
 from verdance.sensors import SENTINEL
 from verdance.sources.storage import store_prefix
 from verdance.sources.task_files import read_file
@@ -47,4 +47,4 @@ def read_metadata_files(classified: DataFrame, landing_dir: str) -> DataFrame:
                 rows = batch.slice(start, _FILES_PER_BATCH)
                 yield rows.drop_columns("uri").append_column("file_text", texts(rows["uri"]))
 
-    return spread_files(files, "uri").mapInArrow(with_text, "product_id string, file_name string, file_text string")
+    return spread_by(files, "uri").mapInArrow(with_text, "product_id string, file_name string, file_text string")

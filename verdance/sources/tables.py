@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,15 +83,16 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def append_missing(rows: DataFrame, path: str, keys: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
+def append_missing(rows: DataFrame, path: str, keys: Sequence[str], together: Sequence[Column | str] = ()) -> DataFrame:
     """Append the rows whose keys the table lacks, and return the whole table. Null keys equal each other.
 
-    Repeating the call, even after a stop halfway, stores nothing twice.
+    Repeating the call, even after a stop halfway, stores nothing twice. Rows that agree in ``together`` share a file.
     """
     stored = read_table(rows.sparkSession, path, rows.schema).select(*keys).alias("stored")
     same_key = [F.col(f"offered.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys]
     missing = rows.alias("offered").join(stored, same_key, "left_anti")
-    clustered(missing, cluster_by).sortWithinPartitions(*keys).write.mode("append").parquet(path)
+    arranged = missing.repartition(*together) if together else missing
+    arranged.sortWithinPartitions(*keys).write.mode("append").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
