@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
