@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from verdance.grids import PIXELS_PER_DEGREE, TILE
+from verdance.grids import PIXELS_PER_DEGREE, TILE, TILE_CELLS
+
+_WORD_BITS = 64
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -33,6 +37,21 @@ def spot_of(y: Column, x: Column) -> Column:
     return (y - F.col("tile_y") * TILE) * TILE + x - F.col("tile_x") * TILE
 
 
+def spot_words(cells: Column | str, condition: Callable[[Column], Column]) -> list[Column]:
+    """A tile reduced to one bit per pixel, set where its element meets the condition, as four 64-bit words."""
+
+    def add(bits: Column, value: Column) -> Column:
+        return F.shiftleft(bits, 1).bitwiseOR(F.when(condition(value), 1).otherwise(0))
+
+    quarters = (F.reverse(F.slice(cells, first + 1, _WORD_BITS)) for first in range(0, TILE_CELLS, _WORD_BITS))
+    return [F.aggregate(quarter, F.lit(0).cast("long"), add) for quarter in quarters]
+
+
+def has_spot(words: Column | str, spot: Column) -> Column:
+    """Whether a pixel's bit is set in an array of :func:`spot_words`."""
+    return F.getbit(F.get(words, quotient(spot, _WORD_BITS)), spot % _WORD_BITS) == 1
+
+
 def longitude_of(x: Column) -> Column:
     """The longitude at a position of the shared grid; a pixel's centre is at its index plus one half."""
     return x / PIXELS_PER_DEGREE - 180

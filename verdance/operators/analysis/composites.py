@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdance.functions.keys import month_key
-from verdance.functions.pixels import indexes, pixel_x, pixel_y, quotient
+from verdance.functions.pixels import has_spot, indexes, pixel_x, pixel_y, spot_words
 from verdance.functions.radiometry import is_valid_evi, without_noise
 from verdance.grids import TILE_CELLS
 from verdance.kernels.layers import peak_and_median, topmost_valid
 from verdance.operators.analysis.granules import valid_values
-from verdance.scaling.lookup import by_group_size, groups_in_parts
+from verdance.scaling.lookup import by_group_size, summarise_in_parts
 from verdance.scaling.percentiles import exact_percentile
 from verdance.scaling.staging import computed_once, spread_by
 
@@ -30,8 +30,6 @@ DAYS_PER_YEAR = 365.25
 Period = tuple[date, date]
 """A first day, and the day after the last."""
 
-_WORD_BITS = 64
-
 
 def is_captured_in(period: Period) -> Column:
     """Whether a row's ``capture_date`` lies in the period."""
@@ -42,6 +40,7 @@ def latest_mosaic(tiles: DataFrame) -> DataFrame:
     """One tile per position whose ``cells`` hold the valid value of the latest capture, then the greatest product.
 
     Per pixel, ``n_values`` counts the valid values, and ``layer`` is the key of the winning granule in ``sources``.
+    A position without a valid value has no tile.
     """
     source, layers = F.struct("capture_date", "product_id"), F.array_compact(F.array_distinct("layer"))
 
@@ -52,7 +51,8 @@ def latest_mosaic(tiles: DataFrame) -> DataFrame:
     def gathered(tiles: DataFrame) -> DataFrame:
         overlay = F.arrow_udf(topmost_valid, "n_values array<bigint>, layer array<int>, cells array<float>")
         latest_first = F.sort_array(F.collect_list(F.struct(source.alias("source"), "cells")), asc=False)
-        stacks = tiles.groupBy(*POSITION).agg(latest_first.alias("stack")).withColumn("top", overlay("stack.cells"))
+        stacks = _with_values(tiles).groupBy(*POSITION).agg(latest_first.alias("stack"))
+        stacks = stacks.withColumn("top", overlay("stack.cells"))
         return mosaic_tiles(stacks.select(*POSITION, F.col("stack.source").alias("granules"), "top.*"))
 
     def scattered(tiles: DataFrame) -> DataFrame:
@@ -83,6 +83,7 @@ def monthly_composites(tiles: DataFrame) -> DataFrame:
     """One tile per month and position, with an array for each of :data:`COMPOSITE_LAYERS`.
 
     They hold the number of valid values, the greatest, their exact median, and the earliest day of the greatest.
+    A month and position without a valid value has no tile.
     """
     keys = ["year_month", *POSITION]
 
@@ -90,7 +91,7 @@ def monthly_composites(tiles: DataFrame) -> DataFrame:
         results = "n_values array<bigint>, max_evi array<float>, layer array<int>, median_evi array<double>"
         earliest_first = F.sort_array(F.collect_list(F.struct("capture_date", "cells"))).alias("stack")
         summary = F.arrow_udf(peak_and_median, results)("stack.cells").alias("summary")
-        stacks = tiles.groupBy(*keys).agg(earliest_first).select(*keys, "stack.capture_date", summary)
+        stacks = _with_values(tiles).groupBy(*keys).agg(earliest_first).select(*keys, "stack.capture_date", summary)
         max_day = F.transform("summary.layer", lambda layer: F.get("capture_date", layer))
         return stacks.select(*keys, "summary.*", max_day.alias("max_day")).drop("layer")
 
@@ -118,14 +119,17 @@ def change_map(tiles: DataFrame, before: Period, after: Period, min_change: floa
     """Each pixel's mean in two periods, and whether the difference is a ``gain``, a ``loss`` or ``stable``."""
     in_either = tiles.where(is_captured_in(before) | is_captured_in(after))
     has_both = F.bool_or(is_captured_in(before)) & F.bool_or(is_captured_in(after))
-    values = valid_values(spread_by(groups_in_parts(in_either, POSITION, has_both, "product_id"), *POSITION, "part"))
     early, late = (F.when(is_captured_in(period), F.col("evi")) for period in (before, after))
-    means = values.groupBy(*PIXEL).agg(
-        F.count(early).alias("n_before"),
-        F.count(late).alias("n_after"),
-        F.avg(early).alias("evi_before"),
-        F.avg(late).alias("evi_after"),
-    )
+
+    def pixel_means(chosen: DataFrame, together: list[str]) -> DataFrame:
+        return valid_values(spread_by(chosen, *together)).groupBy(*PIXEL).agg(
+            F.count(early).alias("n_before"),
+            F.count(late).alias("n_after"),
+            F.avg(early).alias("evi_before"),
+            F.avg(late).alias("evi_after"),
+        )
+
+    means = summarise_in_parts(in_either, POSITION, has_both, "product_id", pixel_means)
     change = F.col("evi_after") - F.col("evi_before")
     kind = F.when(change > min_change, "gain").when(change < -min_change, "loss").otherwise("stable")
     return _at_y_x(means.where(change.isNotNull()).withColumn("change_kind", kind))
@@ -136,25 +140,16 @@ def pixel_trends(tiles: DataFrame, min_days: int = 10) -> DataFrame:
 
     To count distinct dates without shuffling values, each date's tiles are merged into a mask of one bit per pixel.
     """
-
-    def word(first: int) -> Column:
-        def add(bits: Column, value: Column) -> Column:
-            return F.shiftleft(bits, 1).bitwiseOR(F.when(is_valid_evi(value), 1).otherwise(0))
-
-        return F.aggregate(F.reverse(F.slice("cells", first + 1, _WORD_BITS)), F.lit(0).cast("long"), add)
-
     spot, day = F.col("spot"), F.col("capture_date")
-    tiles = groups_in_parts(tiles, POSITION, F.count_distinct(day) >= min_days, "product_id")
-    words = {f"word_{first}": word(first) for first in range(0, TILE_CELLS, _WORD_BITS)}
+    evi = F.get("cells", spot)
+    words = {f"word_{number}": word for number, word in enumerate(spot_words("cells", is_valid_evi))}
     merged = (F.min("part").alias("part"), F.array(*map(F.bit_or, words)).alias("mask"))
-    masks = tiles.withColumns(words).groupBy(*POSITION, day).agg(*merged).drop("capture_date")
-    rows = tiles.select(*POSITION, "part", day, "cells").unionByName(masks, allowMissingColumns=True)
-    spots = spread_by(rows, *POSITION, "part").withColumn("spot", F.explode(indexes(TILE_CELLS)))
-    evi, is_seen = F.get("cells", spot), F.getbit(F.get("mask", quotient(spot, _WORD_BITS)), spot % _WORD_BITS) == 1
-    trends = (
-        spots.where(is_valid_evi(evi) | is_seen)
-        .groupBy(*PIXEL)
-        .agg(
+
+    def fit(chosen: DataFrame, together: list[str]) -> DataFrame:
+        masks = chosen.withColumns(words).groupBy(*POSITION, day).agg(*merged).drop("capture_date")
+        rows = chosen.select(*POSITION, "part", day, "cells").unionByName(masks, allowMissingColumns=True)
+        spots = spread_by(rows, *together).withColumn("spot", F.explode(indexes(TILE_CELLS)))
+        return spots.where(is_valid_evi(evi) | has_spot("mask", spot)).groupBy(*PIXEL).agg(
             F.count(evi).alias("n_values"),
             F.avg(evi).alias("mean_evi"),
             without_noise(F.regr_slope(evi, F.unix_date(day)) * DAYS_PER_YEAR).alias("slope_per_year"),
@@ -162,10 +157,15 @@ def pixel_trends(tiles: DataFrame, min_days: int = 10) -> DataFrame:
             F.max(day).alias("last_day"),
             F.count_if(day.isNull()).alias("n_days"),
         )
-    )
+
+    trends = summarise_in_parts(tiles, POSITION, F.count_distinct(day) >= min_days, "product_id", fit)
     return _at_y_x(trends.where(F.col("n_days") >= min_days).drop("n_days"))
 
 
+def _with_values(tiles: DataFrame) -> DataFrame:
+    return tiles.where(F.exists("cells", is_valid_evi))
+
+
 def _as_tiles(spots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per tile, with an array in place of each further column."""
     layers = spots.drop(*keys, "spot").columns

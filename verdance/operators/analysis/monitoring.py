@@ -10,7 +10,7 @@ from verdance.functions.pixels import pixel_x, pixel_y
 from verdance.grids import PIXELS_PER_DEGREE
 from verdance.operators.analysis.composites import POSITION
 from verdance.operators.analysis.granules import valid_values
-from verdance.scaling.lookup import groups_in_parts
+from verdance.scaling.lookup import summarise_in_parts
 from verdance.scaling.staging import spread_by
 from verdance.sensors import L8, SENSORS, Sensor
 
@@ -80,7 +80,7 @@ def harmonize_sensors(tiles: DataFrame, standard: Sensor = L8, max_days: int = 1
     is_standard, meeting = sensor == standard.name, [*POSITION, "day"]
     day, reach = F.unix_date("capture_date"), F.when(is_standard, max_days).otherwise(0)
     offered = tiles.withColumn("day", F.explode(F.sequence(day - reach, day + reach)))
-    paired = groups_in_parts(offered, meeting, F.bool_or(is_standard) & ~F.bool_and(is_standard), "product_id")
+    has_both = F.bool_or(is_standard) & ~F.bool_and(is_standard)
 
     def moments(name: str) -> Column:
         value = F.when(sensor == name, evi)
@@ -88,13 +88,16 @@ def harmonize_sensors(tiles: DataFrame, standard: Sensor = L8, max_days: int = 1
         sums.update(min=F.min(value), max=F.max(value))
         return F.struct(F.lit(name).alias("sensor"), *(total.alias(key) for key, total in sums.items()))
 
-    others = F.array(*(moments(other.name) for other in SENSORS if other is not standard))
-    pixels = (
-        valid_values(spread_by(paired, *meeting, "part"))
-        .groupBy(*meeting, "spot")
-        .agg(others.alias("others"), moments(standard.name).alias("y"))
-        .select(F.explode("others").alias("x"), "y")
-    )
+    def pixel_moments(paired: DataFrame, together: list[str]) -> DataFrame:
+        others = F.array(*(moments(other.name) for other in SENSORS if other is not standard))
+        return (
+            valid_values(spread_by(paired, *together))
+            .groupBy(*meeting, "spot")
+            .agg(others.alias("others"), moments(standard.name).alias("y"))
+            .select(F.explode("others").alias("x"), "y")
+        )
+
+    pixels = summarise_in_parts(offered, meeting, has_both, "product_id", pixel_moments)
     x, y = F.col("x"), F.col("y")
     n_pairs = F.sum(x["n"] * y["n"])
     products = dict(x=("sum", "n"), y=("n", "sum"), xx=("squares", "n"), yy=("n", "squares"), xy=("sum", "sum"))

@@ -16,15 +16,19 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 GROUP_SETTING = "spark.verdance.groupRows"
 DEFAULT_GROUP_ROWS = 4096
 _SLOT_BYTES = 8
+_STREAM_SHARES = 16
+_HOT_KEY, _SHARES, _SALT = "_lookup_hot_key", "_lookup_shares", "_lookup_salt"
 
 Summary = Callable[[DataFrame], DataFrame]
+PartedSummary = Callable[[DataFrame, list[str]], DataFrame]
 
 
 class Lookup:
     """A table that many rows look things up in, such as the calibration of each product.
 
     It is stored and measured once. If it is within ``spark.verdance.broadcastBytes`` it is broadcast. Beyond
-    that both sides are shuffled, and each hot key is salted in proportion to its share of the rows.
+    that both sides are shuffled, and each hot key is salted in proportion to its share of the rows. A stream
+    cannot be counted beforehand, so all its keys are salted alike.
     ``measures`` are further aggregates to evaluate while storing; their values are in :attr:`facts`.
     """
 
@@ -42,8 +46,6 @@ class Lookup:
         """Join ``rows`` (the left side) with this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        if rows.isStreaming:
-            return rows.join(self.table.hint("merge"), self.keys, how)
         return self._salted_join(rows, how)
 
     def part(self, condition: Column, *columns: str) -> Lookup:
@@ -53,18 +55,19 @@ class Lookup:
         return part
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        hot_keys = F.broadcast(_hot_keys(rows, self.keys))
-        shares = F.coalesce("_shares", F.lit(1))
+        hot_keys = None if rows.isStreaming else F.broadcast(_hot_keys(rows, self.keys).toDF(_HOT_KEY, _SHARES))
+        shares = F.lit(_STREAM_SHARES) if rows.isStreaming else F.coalesce(_SHARES, F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_key", F.xxhash64(*self.keys)).join(hot_keys, "_key", "left")
-            return marked.select(*side.columns, salt.alias("_salt"))
+            if hot_keys is not None:
+                side = side.join(hot_keys, F.xxhash64(*self.keys) == F.col(_HOT_KEY), "left")
+            return side.withColumn(_SALT, salt).drop(_HOT_KEY, _SHARES)
 
         # The salt comes from the row's own values, so a retried task sends every row the same way again.
-        scalars = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType)]
-        spread = salted(rows, F.pmod(F.xxhash64(*scalars), shares))
+        scalars = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, AtomicType)]
+        spread = salted(rows, F.pmod(F.xxhash64(*self.keys, *scalars), shares))
         copies = salted(self.table, F.explode(F.sequence(F.lit(0), shares - 1)))
-        return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return spread.join(copies.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -84,15 +87,25 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], gathered: Summary, scatt
     return gathered(large.join(rows, "left_anti")).unionByName(scattered(large.join(rows, "left_semi")))
 
 
-def groups_in_parts(rows: DataFrame, keys: Sequence[str], having: Column, split_by: str) -> DataFrame:
-    """The rows of the groups for which an aggregate condition holds, each with the ``part`` of its group to go to.
+def summarise_in_parts(
+    rows: DataFrame, keys: Sequence[str], having: Column, split_by: str, summary: PartedSummary
+) -> DataFrame:
+    """Summarise the groups for which an aggregate condition holds, without giving any task a whole hot group.
 
-    A group has one part unless it exceeds ``spark.verdance.groupRows``. Shuffling by keys and part brings rows
-    together for effective partial aggregation without giving any task a whole hot group.
+    Each row gets the ``part`` of its group, of which there is one unless it exceeds ``spark.verdance.groupRows``.
+    ``summary`` also gets the columns to shuffle by. For whole groups those are just the keys, so that aggregating
+    within them takes no second shuffle. ``rows`` is read more than once.
     """
-    n_parts = F.ceil(F.count("*") / _group_limit(rows))
-    groups = rows.groupBy(*keys).agg(F.when(having, n_parts).alias("n_parts")).dropna(subset=["n_parts"])
-    return lookup_join(rows, groups, keys).withColumn("part", F.pmod(F.xxhash64(split_by), "n_parts")).drop("n_parts")
+    n_parts = F.col("n_parts")
+    sized = rows.groupBy(*keys).agg(F.when(having, F.ceil(F.count("*") / _group_limit(rows))).alias("n_parts"))
+    groups = Lookup(sized.where(n_parts.isNotNull()), keys, n_split=F.count_if(n_parts > 1))
+
+    def rows_of(is_chosen: Column) -> DataFrame:
+        chosen = groups.part(is_chosen, "n_parts").join(rows)
+        return chosen.withColumn("part", F.pmod(F.xxhash64(split_by), n_parts)).drop("n_parts")
+
+    whole = summary(rows_of(n_parts == 1), list(keys))
+    return whole.union(summary(rows_of(n_parts > 1), [*keys, "part"])) if groups.facts["n_split"] else whole
 
 
 def _group_limit(rows: DataFrame) -> int:
