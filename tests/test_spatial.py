@@ -151,6 +151,52 @@ def test_a_crowd_of_different_fields_on_one_spot_is_not_compared_pair_by_pair(sp
     assert rows_of(blocks) == [(0, 30_000), (30_000, 1)]
 
 
+def shifted_copies(corners: list[tuple], count: int, seed: int) -> list[str]:
+    """Outlines with corners given in thousandths of a degree, each moved by up to a tenth of that."""
+    draw = random.Random(seed)
+    shifts = [(draw.uniform(0, 0.1), draw.uniform(0, 0.1)) for _ in range(count)]
+    rings = ([(round((x + dx) / 1000, 9), round((y + dy) / 1000, 9)) for x, y in corners] for dx, dy in shifts)
+    return [geometry.to_wkt([[ring + ring[:1]]]) for ring in rings]
+
+
+def test_crowds_that_face_each_other_are_not_compared_pair_by_pair(spark, monkeypatch):
+    lower, upper = [(0, 0), (10, 0), (0, 10)], [(10.3, 0), (10.3, 10), (0.3, 10)]
+    geoms = dict(enumerate(shifted_copies(lower, 5000, 1) + shifted_copies(upper, 5000, 2)))
+    compared, meeting = [], field_topology._meeting
+
+    def counting(seated):
+        compared.append(seated.where("seeks").count() * seated.where("NOT seeks").count())
+        return meeting(seated)
+
+    monkeypatch.setattr(field_topology, "_meeting", counting)
+    blocks = field_topology.field_blocks(live_fields(fields(spark, geoms))).drop("field_id").distinct()
+    assert rows_of(blocks) == [(0, 5000), (5000, 5000)] and sum(compared) < 30 * 5000
+
+
+@pytest.mark.parametrize(("reach", "blocks"), [(8.5, [(0, 301), (301, 300)]), (9.0, [(0, 601)])])
+def test_one_touching_pair_joins_two_interlocked_crowds(spark, reach, blocks):
+    def hook(tip: float) -> list[tuple]:
+        return [(0, 0), (2, 0), (2, 4), (tip, 4), (tip, 6), (2, 6), (2, 10), (0, 10)]
+
+    def bracket(back: float) -> list[tuple]:
+        return [(3, 0), (16, 0), (16, 10), (3, 10), (3, 7), (back, 7), (back, 3), (3, 3)]
+
+    def exactly(corners: list[tuple]) -> str:
+        return geometry.to_wkt([[[(x / 1000, y / 1000) for x, y in corners + corners[:1]]]])
+
+    texts = [*shifted_copies(hook(8.5), 300, 1), exactly(hook(reach))]
+    texts += [*shifted_copies(bracket(9.2), 299, 2), exactly(bracket(9))]
+    found = field_topology.field_blocks(live_fields(fields(spark, dict(enumerate(texts)))))
+    assert rows_of(found.drop("field_id").distinct()) == blocks
+
+
+def test_the_pairs_of_a_crowded_bin_are_spread_over_all_tasks(spark):
+    geoms = dict(enumerate(shifted_copies([(1, 1), (3, 1), (2, 3)], 2000, 3)))
+    pairs = Boxes(live_fields(fields(spark, geoms)).select("field_id", *SHAPE)).neighbours("field_id")
+    by_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(by_task) == 2000 * 1999 // 2 and len(by_task) >= 8 and max(by_task) < 2 * sum(by_task) / len(by_task)
+
+
 def test_outlines_are_the_same_only_with_equal_type_and_coordinates(spark):
     ring = "(0 0,2 0,0 2,0 0)"
     geoms = [f"POLYGON({ring})", "polygon ((-0.0 0, 2e0 0, 0 2.00, 0 0))", f"MULTIPOLYGON(({ring}))"]

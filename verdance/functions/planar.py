@@ -73,6 +73,11 @@ class Edge(NamedTuple):
         return (F.least(*turns) <= slack) & (F.greatest(*turns) >= -slack)
 
 
+def bounds_of(xs: Column, ys: Column) -> dict[str, Column]:
+    """The bounds of the points with the coordinates in two arrays, by name."""
+    return dict(xmin=F.array_min(xs), ymin=F.array_min(ys), xmax=F.array_max(xs), ymax=F.array_max(ys))
+
+
 def ring_edges(ring: Column) -> Column:
     """The edges between the consecutive vertices of a ring, without those of no length."""
     count = F.size(ring) - 1

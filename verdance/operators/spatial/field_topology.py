@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from verdance.functions import planar
 from verdance.functions.planar import Box
 from verdance.kernels.drainage import LOWEST
+from verdance.operators.spatial.hulls import convex_hulls
 from verdance.operators.spatial.shapes import SHAPE
 from verdance.operators.spatial.spatial_join import Boxes
 from verdance.scaling.connectivity import OUTLET, lowest_routes, tier_holding
-from verdance.scaling.lookup import lookup_join
-from verdance.scaling.staging import computed_once, materialize
+from verdance.scaling.lookup import Lookup, lookup_join
+from verdance.scaling.staging import computed_once, materialize, spread_by
 
 _REGIONS_PER_DEGREE = 16
+_LOT_FIELDS = 16
 _WHOLE_SHARE = 1 - 1e-9
 
 
@@ -92,17 +94,42 @@ def _covered_point() -> Column:
 
 
 def _touching(near_piles: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of piles in which some two fields meet. A field of the larger pile stops at its first partner."""
-    is_first_larger = F.col("a.n_fields") >= F.col("b.n_fields")
-    larger_first = F.when(is_first_larger, F.array("a.pile", "b.pile")).otherwise(F.array("b.pile", "a.pile"))
-    pairs = near_piles.withColumns({"pile": larger_first[0], "other_pile": larger_first[1]})
-    outlines = members.select("pile", F.struct(*SHAPE).alias("shape"))
-    partners = outlines.toDF("partner_pile", "partner").hint("merge")
-    shape, partner = F.col("shape"), F.col("partner")
-    meets = Box.of(shape).meets(Box.of(partner)) & planar.shapes_meet(shape, partner)
-    seeking = lookup_join(outlines.distinct(), pairs, ["pile"])
-    found = seeking.join(partners, (F.col("other_pile") == F.col("partner_pile")) & meets, "left_semi")
-    return found.select("a", "b").distinct()
+    """The pairs of piles in which some two fields meet.
+
+    The fields of the larger pile seek partners among those of the smaller, which come in lots. The first lot settles
+    all small piles and most crowds that touch. Of the other crowds, only the fields that reach the opposite crowd's
+    convex hull are compared.
+    """
+    a, b, pair = F.col("a"), F.col("b"), ["pair"]
+    is_larger = a["n_fields"] >= b["n_fields"]
+    sides = ((a, is_larger), (b, ~is_larger))
+    roles = (F.struct(side["pile"].alias("pile"), seeks.alias("seeks")) for side, seeks in sides)
+    n_lots = F.ceil(F.least(a["n_fields"], b["n_fields"]) / _LOT_FIELDS)
+    sized = near_piles.withColumns({"pair": F.array(a["node"], b["node"]), "n_lots": n_lots})
+    seats = Lookup(sized.select("*", F.inline(F.array(*roles))), ["pile"], n_crowded=F.count_if(F.col("n_lots") > 1))
+    outlines = members.groupBy("pile", F.struct(*SHAPE).alias("shape")).agg(F.min("field_id").alias("field_id"))
+    seated = seats.join(spread_by(outlines, "field_id")).withColumn("lot", F.pmod(F.xxhash64("field_id"), "n_lots"))
+
+    found = _meeting(seated.where(F.col("seeks") | (F.col("lot") == 0)))
+    if seats.facts["n_crowded"]:
+        settled = Lookup(found, pair)
+        crowds = materialize(settled.join(seated.where(F.col("n_lots") > 1), "left_anti"))
+        hulls = convex_hulls(crowds, [*pair, "seeks"]).select(*pair, (~F.col("seeks")).alias("seeks"), "hull")
+        suspects = lookup_join(crowds, hulls, [*pair, "seeks"]).where(_meets(F.col("hull")))
+        found = settled.table.union(_meeting(suspects))
+    return found.select("a", "b")
+
+
+def _meeting(seated: DataFrame) -> DataFrame:
+    """The pairs of piles in which a seeking field meets a field of one of the lots."""
+    lots = seated.where(~F.col("seeks")).groupBy("pair", "lot").agg(F.collect_list("shape").alias("partners"))
+    tried = lookup_join(seated.where("seeks"), lots.drop("lot"), ["pair"])
+    return tried.where(F.exists("partners", _meets)).select("pair", "a", "b").distinct()
+
+
+def _meets(other: Column) -> Column:
+    shape = F.col("shape")
+    return Box.of(shape).meets(Box.of(other)) & planar.shapes_meet(shape, other)
 
 
 def _region(degrees: Column) -> Column:

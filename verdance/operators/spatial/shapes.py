@@ -29,7 +29,7 @@ def parse_geometries(layer: DataFrame) -> DataFrame:
     written = F.when(F.col("kind").isin(*wkt.READABLE_KINDS), wkt.wkt_polygons(geom))
     parsed = layer.withColumn("kind", wkt.wkt_kind(geom)).withColumn("written", written)
     vertices = F.flatten(F.flatten("written"))
-    return parsed.withColumns(_bounds(vertices["x"], vertices["y"]))
+    return parsed.withColumns(planar.bounds_of(vertices["x"], vertices["y"]))
 
 
 def with_shapes(layer: DataFrame) -> DataFrame:
@@ -57,7 +57,8 @@ def with_shapes(layer: DataFrame) -> DataFrame:
         .select(*layer.columns, "kind", "written", "polygons", "was_valid", "edges")
     )
     area = F.when(F.col("polygons").isNotNull(), planar.signed_area(F.col("edges")))
-    return computed_once(shaped, area=area, edges=F.col("edges"), **_bounds(F.col("edges.x1"), F.col("edges.y1")))
+    bounds = planar.bounds_of(F.col("edges.x1"), F.col("edges.y1"))
+    return computed_once(shaped, area=area, edges=F.col("edges"), **bounds)
 
 
 def is_live_field() -> Column:
@@ -129,10 +130,6 @@ def _with_simple_polygon(parsed: DataFrame) -> DataFrame:
     return computed_once(parsed.withColumns(measures), _simple=simple).drop(*measures)
 
 
-def _bounds(xs: Column, ys: Column) -> dict[str, Column]:
-    return dict(xmin=F.array_min(xs), ymin=F.array_min(ys), xmax=F.array_max(xs), ymax=F.array_max(ys))
-
-
 def _mean(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.array_size(values)
 

@@ -16,7 +16,7 @@ from verdance.functions import planar
 from verdance.functions.planar import BOUNDS, Box, Edge
 from verdance.operators.spatial.shapes import SHAPE, with_shapes
 from verdance.scaling.lookup import Lookup
-from verdance.scaling.staging import computed_once, materialize_and_measure
+from verdance.scaling.staging import computed_once, materialize_and_measure, spread_by
 
 ZONE_BIN_DEGREES = 2.0
 
@@ -24,6 +24,8 @@ _MAP_LIMIT = 200.0
 _BASE_BIN_DEGREES = 1 / 256
 _LEVEL_RATIO = 8.0
 _FINEST_LEVEL = -3
+_BIN = ("bin_x", "bin_y", "_level")
+_LOT_ROWS = 64
 
 
 class Zones:
@@ -118,14 +120,18 @@ class Boxes:
         own, level = F.col("_own"), F.col("_level")
         left = self._seats("a", on, other._levels, hosts_when=True).where(F.col("_a_hosts") | (level > own))
         right = other._seats("b", on, self._levels, hosts_when=False).where(level >= own)
-        return _pairs(left, right, [*on, "_a_hosts"]).select("a", "b")
+        return _pairs(_in_bins(left, "a"), _in_bins(right, "b"), [*on, "_a_hosts"]).select("a", "b")
 
     def neighbours(self, key: str) -> DataFrame:
-        """Each unordered pair of different rows whose boxes meet, once, as structs ``a`` and ``b``."""
+        """Each unordered pair of different rows whose boxes meet, once, as structs ``a`` and ``b``.
+
+        The pairs of a crowded bin come out spread evenly over all tasks, ready for costly geometry.
+        """
         row, level = F.struct(*self.rows.columns), F.col("_level")
         hosts = self._stored.select(row.alias("a"), F.col("_own").alias("_level"))
         guests = self._stored.select(row.alias("b"), "_own", F.explode(_int_array(self._levels)).alias("_level"))
-        pairs = _pairs(hosts, guests.where(level >= F.col("_own")), [])
+        hosts, guests = _in_lots(_in_bins(hosts, "a"), _in_bins(guests.where(level >= F.col("_own")), "b"), key)
+        pairs = _pairs(hosts, guests, ["_a_lot", "_b_lot"])
         return pairs.where((level > F.col("_own")) | (F.col("a")[key] < F.col("b")[key])).select("a", "b")
 
     def _seats(self, name: str, on: Sequence[str], visited: Sequence[int], hosts_when: bool) -> DataFrame:
@@ -135,12 +141,34 @@ class Boxes:
         return seats.withColumn("_a_hosts", (F.col("_seat") == 0) == hosts_when).drop("_seat")
 
 
+def _in_bins(seats: DataFrame, name: str) -> DataFrame:
+    return _binned(seats, Box.of(F.col(name)), _bin_size())
+
+
+def _bin_size() -> Column:
+    return F.pow(F.lit(_LEVEL_RATIO), F.col("_level")) * _BASE_BIN_DEGREES
+
+
+def _in_lots(hosts: DataFrame, guests: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split both sides of each crowded bin into lots, and send every lot to meet each of the other side's."""
+    counts = {"a": F.count_if(F.col("_level") == F.col("_own")), "b": F.count("*")}
+    sizes = guests.groupBy(*_BIN).agg(*(F.ceil(n / _LOT_ROWS).alias(f"_{side}_lots") for side, n in counts.items()))
+    crowded = Lookup(sizes.where(F.col("_b_lots") > 1), _BIN)
+    n_lots = {side: F.greatest(f"_{side}_lots", F.lit(1)) for side in counts}
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = crowded.join(rows, "left").withColumn(f"_{own}_lot", F.pmod(F.xxhash64(F.col(own)[key]), n_lots[own]))
+        copies = placed.withColumn(f"_{other}_lot", F.explode(F.sequence(F.lit(0), n_lots[other] - 1)))
+        return spread_by(copies.drop("_a_lots", "_b_lots"), *_BIN, "_a_lot", "_b_lot")
+
+    return dealt(hosts, "a", "b"), dealt(guests, "b", "a")
+
+
 def _pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join on bins, and keep a pair only in the bin that holds the lower-left corner of its overlap."""
-    size = F.pow(F.lit(_LEVEL_RATIO), F.col("_level")) * _BASE_BIN_DEGREES
-    a, b = Box.of(F.col("a")), Box.of(F.col("b"))
+    a, b, size = Box.of(F.col("a")), Box.of(F.col("b")), _bin_size()
     # Spark's size estimate ignores that a box becomes many rows, so it must not choose a broadcast by it.
-    pairs = _binned(left, a, size).join(_binned(right, b, size).hint("merge"), ["bin_x", "bin_y", "_level", *on])
+    pairs = left.join(right.hint("merge"), [*_BIN, *on])
     is_first_column = _bin(F.greatest(a.xmin, b.xmin), size) == F.col("bin_x")
     is_first_row = _bin(F.greatest(a.ymin, b.ymin), size) == F.col("bin_y")
     return pairs.where(a.meets(b) & is_first_column & is_first_row)
