@@ -80,6 +80,7 @@ STATEMENTS = {
     field_series.field_season_metrics: field_series_sql.FIELD_SEASON_METRICS,
     field_series.field_evi_anomalies: field_series_sql.FIELD_EVI_ANOMALIES,
     field_series.field_latest_status: field_series_sql.FIELD_LATEST_STATUS,
+    field_series.field_productivity_zones: field_series_sql.FIELD_PRODUCTIVITY_ZONES,
     streams.stream_new_scenes: streams_sql.STREAM_NEW_SCENES,
     streams.stream_scene_readiness: streams_sql.STREAM_SCENE_READINESS,
     streams.stream_transfer_volume: streams_sql.STREAM_TRANSFER_VOLUME,

@@ -18,9 +18,9 @@ from verdance.operators.spatial.coverage import country_outlines
 from verdance.operators.spatial.projection import FALSE_EASTING_M, with_pixel_lon_lat, with_utm
 from verdance.operators.spatial.shapes import SHAPE
 from verdance.operators.spatial.spatial_join import Boxes, Zones, piece_encloses
-from verdance.scaling.lookup import Lookup, by_group_size, lookup_join
+from verdance.scaling.lookup import Lookup, by_group_size, lookup_join, summarise_in_parts
 from verdance.scaling.percentiles import exact_percentile, median_of
-from verdance.scaling.staging import computed_once, materialize
+from verdance.scaling.staging import computed_once, materialize, spread_by
 
 # More metres than any degree has, and less than the Earth's radius.
 _METRES_PER_DEGREE, _EARTH_RADIUS_M = 113_000.0, 6_300_000.0
@@ -106,6 +106,28 @@ def field_statistics(paired: DataFrame) -> DataFrame:
     return by_group_size(parts, keys, gathered, scattered)
 
 
+def productivity_zones(paired: DataFrame, margin: float = 0.1) -> DataFrame:
+    """From :func:`field_tiles`: the lastingly ``low``, ``average`` and ``high`` ground inside each field.
+
+    A pixel's ``relative_evi`` is the mean, over the granules in which it is valid, of its value over its field's
+    mean there. That takes out season, crop and sensor. It is average within ``margin`` of 1.
+    """
+    paired, evi, spot = materialize(paired), F.col("evi"), F.col("spot")
+    in_granule, in_tile = ["field_id", "product_id"], ["field_id", *POSITION]
+    means = covered_values(paired).groupBy(*in_granule).agg(F.avg(evi).alias("field_mean"))
+
+    def relative_values(tiles: DataFrame, together: list[str]) -> DataFrame:
+        ratios = covered_values(spread_by(tiles, *together)).where(evi.isNotNull()).groupBy(*in_tile, "spot")
+        return ratios.agg(F.count("*").alias("n_granules"), F.avg(evi / F.col("field_mean")).alias("relative_evi"))
+
+    compared = lookup_join(paired, means.dropna(), in_granule)
+    history = summarise_in_parts(compared, in_tile, F.lit(True), "product_id", relative_values)
+    relative = F.round("relative_evi", 6)
+    zone = F.when(relative < 1 - margin, "low").when(relative > 1 + margin, "high").otherwise("average")
+    place = (pixels.pixel_y(spot).alias("y"), pixels.pixel_x(spot).alias("x"))
+    return history.select("field_id", *place, "n_granules", "relative_evi", zone.alias("zone"))
+
+
 def country_monthly_statistics(evi_tiles: DataFrame, countries: DataFrame) -> DataFrame:
     """Per country and capture month: granules, pixels, and the mean and deviation of the valid values.
 

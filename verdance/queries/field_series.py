@@ -51,6 +51,12 @@ def field_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_series.latest_status(read_input(spark, data_dir, "evi_tiles"), _fields(spark, data_dir), STATUS_DAY)
 
 
+def field_productivity_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pixels of each field that are lastingly more than a tenth less or more green than the field as a whole."""
+    paired = zonal.field_tiles(read_input(spark, data_dir, "evi_tiles"), _fields(spark, data_dir))
+    return zonal.productivity_zones(paired, margin=0.1)
+
+
 def _fields(spark: SparkSession, data_dir: str) -> Boxes:
     return zonal.field_boxes(live_fields(read_input(spark, data_dir, "field_shapes")))
 

@@ -56,3 +56,13 @@ latest AS (
 )
 SELECT *, CASE WHEN age_days IS NULL THEN 'unseen' WHEN age_days <= 16 THEN 'fresh' ELSE 'stale' END AS status
 FROM live_fields LEFT JOIN latest USING (field_id)"""
+
+FIELD_PRODUCTIVITY_ZONES = f"""WITH {FIELD_PIXELS},
+ratios AS (
+    SELECT field_id, y, x, evi / avg(evi) OVER (PARTITION BY field_id, product_id) AS ratio
+    FROM field_pixels WHERE evi IS NOT NULL
+)
+SELECT field_id, y, x, count(*) AS n_granules, avg(ratio) AS relative_evi,
+       CASE WHEN round(relative_evi, 6) < 0.9 THEN 'low' WHEN round(relative_evi, 6) > 1.1 THEN 'high'
+            ELSE 'average' END AS zone
+FROM ratios GROUP BY field_id, y, x"""
