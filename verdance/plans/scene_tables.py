@@ -32,7 +32,7 @@ class SceneTable:
     """One stored row per sensor and URL, holding its current entry and when it was first and last listed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, SCENE_STATE, bucket_by=["url"])
+        self._table = SnapshotTable(spark, path, SCENE_STATE, keys=["sensor", "url"])
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""

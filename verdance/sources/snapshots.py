@@ -4,86 +4,83 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from verdance.scaling.staging import materialize_and_measure
+from verdance.scaling.lookup import lookup_join
+from verdance.scaling.staging import materialize
 from verdance.sources import storage
-from verdance.sources.tables import clustered, empty_table
+from verdance.sources.tables import empty_table
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+_COMPACTION_RATIO = 4
+
 
 @dataclass(frozen=True)
 class _Version:
-    number: int
-    n_buckets: int
+    number: int = 0
     batch_id: int = -1
-    folders: dict[str, str] = field(default_factory=dict)
+    layers: dict[str, int] = field(default_factory=dict)
+    """The rows in each data folder, oldest first."""
 
 
 class SnapshotTable:
-    """Rows hashed into buckets, with a small file per version that names each bucket's folder.
+    """Layers of rows, each in a folder, with a small file per version that lists them.
+
+    A merge writes the rows of the keys that it changes as a new layer, which hides those keys in all older ones. It
+    then adds the next version file in one step, so readers never see half a merge and a stop leaves the earlier
+    version whole. A layer is rewritten only when the newer ones together have four times its rows, so both the
+    number of layers and the times that a row is rewritten grow with the logarithm of the table.
 
-    A merge writes only the buckets it touches, into a new folder, and then adds the next version file in one step.
-    Readers never see half a merge, and a stop at any point leaves the earlier version whole. There is one writer
-    at a time. The number of buckets is fixed by the first merge; by default it is the number of cores.
+    A key may have several rows, and is never null. There is one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        bucket_by: Sequence[str | Column],
-        n_buckets: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._spark = spark
         self._path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema)
-        self._bucket_by = bucket_by
-        self._n_buckets = n_buckets or spark.sparkContext.defaultParallelism
+        self._stored_schema = StructType.fromDDL(f"{schema}, _is_row boolean, _version int")
+        self._keys = list(keys)
         self._last_seen = sum(name.endswith(".json") for name in self._names_in("versions"))
 
     def read(self) -> DataFrame:
         """The latest complete version; empty before the first merge."""
-        return self._scan(self._latest().folders.values())
-
-    def merge(self, changes: DataFrame, combine: Merge, batch_id: int | None = None) -> DataFrame:
-        """Replace the buckets that ``changes`` fall into by ``combine(their stored rows, changes)``.
-
-        Returns the rows of those buckets afterwards. A stream's batch that was merged before is not merged again.
+        folders = list(self._latest().layers)
+        oldest, newer = self._scan(folders[:1]), self._scan(folders[1:])
+        unchanged = oldest.join(newer.select(*self._keys), self._keys, "left_anti")
+        return self._rows(unchanged.unionByName(self._uppermost(newer)))
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match any of ``wanted``, whose columns are some or all of the keys."""
+        folders = list(self._latest().layers)
+        stored = self._scan(folders)
+        if folders:
+            stored = lookup_join(stored, wanted.distinct(), wanted.columns, "left_semi")
+        return self._rows(self._uppermost(stored))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of those that have their keys, without reading the table."""
+        self._add_layer(rows.withColumn("_is_row", F.lit(True)), None)
+
+    def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Like :meth:`upsert`, and also remove those of the ``keys`` that ``rows`` doesn't have."""
+        covers = keys.select(*self._keys).distinct().withColumn("_is_row", F.lit(False))
+        self._add_layer(rows.withColumn("_is_row", F.lit(True)).unionByName(covers, allowMissingColumns=True), batch_id)
+
+    def merge(self, changes: DataFrame, combine: Merge, batch_id: int | None = None) -> None:
+        """Replace the rows with the keys of ``changes`` by ``combine(those rows, changes)``.
+
+        A stream's batch that was merged before is not merged again.
         """
-        version = self._latest()
-        bucket = F.pmod(F.xxhash64(*self._bucket_by), F.lit(version.n_buckets)).cast("string")
-        changes, facts = materialize_and_measure(changes, buckets=F.collect_set(bucket))
-        touched = set(facts["buckets"])
-
-        def touched_rows(folders: dict[str, str]) -> DataFrame:
-            return self._scan(folder for name, folder in folders.items() if name in touched)
-
-        if not touched or (batch_id is not None and batch_id <= version.batch_id):
-            return touched_rows(version.folders)
-
-        data = f"data/{version.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-        merged = combine(touched_rows(version.folders), changes).to(self._schema).withColumn("bucket", bucket)
-        clustered(merged, ["bucket"]).write.partitionBy("bucket").parquet(f"{self._path}/{data}")
-
-        folders = {name: folder for name, folder in version.folders.items() if name not in touched}
-        for child in self._names_in(data):
-            if child.startswith("bucket="):
-                folders[child.removeprefix("bucket=")] = f"{data}/{child}"
-        last_batch = version.batch_id if batch_id is None else batch_id
-        self._commit(replace(version, number=version.number + 1, batch_id=last_batch, folders=folders))
-        return touched_rows(folders)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Store ``changes`` in place of the rows that have their keys."""
-        return self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+        changes = materialize(changes)
+        if batch_id is None or not self.has_merged(batch_id):
+            keys = changes.select(*self._keys)
+            self.replace(keys, combine(self.rows_for(keys), changes), batch_id)
 
     def has_merged(self, batch_id: int) -> bool:
         """Whether a stream's batch, or a later one, is already part of the table."""
@@ -91,27 +88,54 @@ class SnapshotTable:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the latest version doesn't need. They can go once no merge or older read is running."""
-        used = {folder.split("/")[1] for folder in self._latest().folders.values()}
+        used = self._latest().layers
         return [f"{self._path}/data/{name}" for name in self._names_in("data") if name not in used]
 
+    def _add_layer(self, entries: DataFrame, batch_id: int | None) -> None:
+        version = self._latest()
+        number = version.number + 1
+        layers = version.layers | self._write(entries.withColumn("_version", F.lit(number)), number)
+        following = _Version(number, version.batch_id if batch_id is None else batch_id, self._compact(layers, number))
+        storage.write_note(self._spark, self._version_path(number), json.dumps(asdict(following)))
+
+    def _compact(self, layers: dict[str, int], number: int) -> dict[str, int]:
+        """Fold the newest layers into the oldest one that they far outweigh, if there is one."""
+        folders, sizes = list(layers), list(layers.values())
+        for first, size in enumerate(sizes):
+            if sum(sizes[first + 1 :]) >= _COMPACTION_RATIO * size:
+                entries = self._uppermost(self._scan(folders[first:]))
+                kept = {folder: layers[folder] for folder in folders[:first]}
+                return kept | self._write(entries if kept else entries.where("_is_row"), number)
+        return layers
+
+    def _write(self, entries: DataFrame, number: int) -> dict[str, int]:
+        folder, counted = f"{number:08d}-{uuid.uuid4().hex[:8]}", Observation()
+        stored = entries.to(self._stored_schema).observe(counted, F.count("*").alias("n_rows"))
+        stored.write.parquet(f"{self._path}/data/{folder}")
+        return {folder: counted.get["n_rows"]} if counted.get["n_rows"] else {}
+
+    def _uppermost(self, entries: DataFrame) -> DataFrame:
+        """Each key's entries in the newest layer that has any."""
+        depth = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version"), F.desc("_is_row")))
+        return entries.withColumn("_depth", depth).where(F.col("_depth") == 1).drop("_depth")
+
+    def _rows(self, entries: DataFrame) -> DataFrame:
+        return entries.where("_is_row").select(*self._schema.names)
+
     def _latest(self) -> _Version:
         while storage.exists(self._spark, self._version_path(self._last_seen + 1)):
             self._last_seen += 1
         if not self._last_seen:
-            return _Version(number=0, n_buckets=self._n_buckets)
+            return _Version()
         return _Version(**json.loads(storage.read_note(self._spark, self._version_path(self._last_seen))))
 
-    def _commit(self, version: _Version) -> None:
-        storage.write_note(self._spark, self._version_path(version.number), json.dumps(asdict(version)))
-
     def _version_path(self, number: int) -> str:
         return f"{self._path}/versions/{number:08d}.json"
 
     def _names_in(self, folder: str) -> list[str]:
         return storage.child_names(self._spark, f"{self._path}/{folder}")
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/{folder}" for folder in folders]
-        if not paths:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self._spark, self._stored_schema)
+        return self._spark.read.schema(self._stored_schema).parquet(*(f"{self._path}/data/{name}" for name in folders))

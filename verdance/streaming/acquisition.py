@@ -54,7 +54,7 @@ class SceneReadiness(StreamJob):
         super().__init__(lines.sparkSession, folder)
         self._watched = listed_folders(lines, "sensor").drop("url")
         schema = "sensor string, folder string, first_at timestamp_ntz, ready_at timestamp_ntz, wait_seconds bigint"
-        self._ready = SnapshotTable(self.spark, f"{folder}/ready", schema, bucket_by=["folder"])
+        self._ready = SnapshotTable(self.spark, f"{folder}/ready", schema, keys=["sensor", "folder"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         needs = by_sensor(lambda sensor: F.lit([*sensor.required_bands, METADATA]))
@@ -68,7 +68,7 @@ class SceneReadiness(StreamJob):
         first, last = F.array_min("met_at"), F.array_max("met_at")
         times = {"first_at": first, "ready_at": last, "wait_seconds": F.timestamp_diff("SECOND", first, last)}
         ready = batch.where(F.forall("met_at", lambda time: time.isNotNull())).withColumns(times).drop("met_at")
-        self._ready.upsert(ready, ["sensor", "folder"])
+        self._ready.upsert(ready)
 
     def read(self) -> DataFrame:
         return self._ready.read()
@@ -87,7 +87,7 @@ class TransferVolume(StreamJob):
         super().__init__(spark, folder)
         schema = """bucket_name string, hour_start timestamp_ntz,
                     n_objects bigint, n_bytes bigint, n_scenes bigint, n_stopped bigint"""
-        self._hours = SnapshotTable(spark, f"{folder}/hours", schema, bucket_by=[F.to_date("hour_start")])
+        self._hours = SnapshotTable(spark, f"{folder}/hours", schema, keys=["bucket_name", "hour_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         key, time, name, is_object = F.col("object_key"), F.col("modified_at"), F.col("name"), F.col("kind") == 0
@@ -108,7 +108,7 @@ class TransferVolume(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert(batch, ["bucket_name", "hour_start"])
+        self._hours.upsert(batch)
 
     def read(self) -> DataFrame:
         return self._hours.read()

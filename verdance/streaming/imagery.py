@@ -13,15 +13,12 @@ from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY
 from verdance.operators.imagery.calibration import Calibration
 from verdance.operators.imagery.vegetation import EVI_ROLES, evi_tiles
 from verdance.operators.spatial.spatial_join import Boxes
-from verdance.scaling.lookup import Lookup
 from verdance.scaling.staging import materialize
 from verdance.sensors import LANDSAT
 from verdance.sources.snapshots import SnapshotTable
 from verdance.sources.tables import SCHEMAS, read_table, replace_partitions
 from verdance.streaming.base import StreamJob
 
-_TILES_PER_DEGREE_BITS = 8
-
 
 class TileEvi(StreamJob):
     """From a stream of band tiles, append each Landsat tile's usable index once its three bands and mask are there.
@@ -38,7 +35,7 @@ class TileEvi(StreamJob):
         super().__init__(scene_files.sparkSession, folder)
         self._layers = bands.role_layers(*EVI_ROLES, sensors=LANDSAT)
         self._calibration = Calibration(scene_files, self._layers)
-        self._waiting = SnapshotTable(self.spark, f"{folder}/waiting", SCHEMAS["band_tiles"], bucket_by=TILE_KEY)
+        self._waiting = SnapshotTable(self.spark, f"{folder}/waiting", SCHEMAS["band_tiles"], keys=TILE_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return bands.layer_tiles(stream, self._layers).dropDuplicates([*TILE_KEY, "layer"]).drop("layer")
@@ -47,16 +44,12 @@ class TileEvi(StreamJob):
         batch = materialize(batch)
         if self._waiting.has_merged(batch_id):
             return
-        position = Window.partitionBy(*TILE_KEY)
-        is_complete = F.count("*").over(position) == len(self._layers)
-
-        def joined(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
-            return waiting.unionByName(arrived).withColumn("is_complete", is_complete)
-
-        complete = materialize(joined(self._waiting.read(), batch).where("is_complete"))
-        finished = self._finish(complete).withColumn("batch", F.lit(batch_id))
+        positions = batch.select(*TILE_KEY)
+        is_complete = F.count("*").over(Window.partitionBy(*TILE_KEY)) == len(self._layers)
+        tiles = materialize(self._waiting.rows_for(positions).unionByName(batch).withColumn("is_complete", is_complete))
+        finished = self._finish(tiles.where("is_complete")).withColumn("batch", F.lit(batch_id))
         replace_partitions(finished, f"{self.folder}/tiles", ["batch"])
-        self._waiting.merge(batch, lambda old, new: joined(old, new).where(~F.col("is_complete")), batch_id)
+        self._waiting.replace(positions, tiles.where(~F.col("is_complete")), batch_id)
 
     def read(self) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/tiles", self._FINISHED)
@@ -74,24 +67,21 @@ class RunningMosaic(StreamJob):
     """From a stream of EVI tiles, keep a mosaic in which the latest valid capture of each pixel wins.
 
     Taking the later of two captures is the same in any order and however often it is done, so the stream needs no
-    state. The mosaic is bucketed by square degree, and a batch rewrites only the buckets that it falls into.
+    state. A batch writes only the tile positions that it covers.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = """tile_y int, tile_x int, cells array<float>, layer array<int>,
                     sources map<int, struct<capture_date: date, product_id: string>>"""
-        square_degree = [F.shiftright(name, _TILES_PER_DEGREE_BITS) for name in POSITION]
-        self._mosaic = SnapshotTable(spark, f"{folder}/mosaic", schema, bucket_by=square_degree)
+        self._mosaic = SnapshotTable(spark, f"{folder}/mosaic", schema, keys=POSITION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*POSITION, "capture_date", "product_id", "cells")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         def overlay(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            touched = Lookup(arrived.select(*POSITION).distinct(), POSITION)
-            tiles = composites.visible_tiles(touched.join(stored, "left_semi")).unionByName(arrived)
-            return touched.join(stored, "left_anti").unionByName(composites.latest_mosaic(tiles).drop("n_values"))
+            return composites.latest_mosaic(materialize(composites.visible_tiles(stored).unionByName(arrived)))
 
         self._mosaic.merge(granules.sound_tiles(batch), overlay)
 
@@ -110,9 +100,9 @@ class FieldAlerts(StreamJob):
         super().__init__(fields.rows.sparkSession, folder)
         self._fields = fields
         day = "field_id bigint, capture_date date"
-        self._sums = SnapshotTable(self.spark, f"{folder}/sums", f"{day}, n bigint, total double", ["field_id"])
-        alert = f"{day}, evi double, previous_date date, previous_evi double"
-        self._alerts = SnapshotTable(self.spark, f"{folder}/alerts", alert, bucket_by=["field_id"])
+        sums, alert = f"{day}, n bigint, total double", f"{day}, evi double, previous_date date, previous_evi double"
+        self._sums = SnapshotTable(self.spark, f"{folder}/sums", sums, keys=["field_id", "capture_date"])
+        self._alerts = SnapshotTable(self.spark, f"{folder}/alerts", alert, keys=["field_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return granules.sound_tiles(stream)
@@ -123,14 +113,9 @@ class FieldAlerts(StreamJob):
 
         values = zonal.covered_values(zonal.field_tiles(materialize(batch), self._fields)).dropna(subset=["evi"])
         additions = materialize(summed(values.withColumns({"n": F.lit(1), "total": F.col("evi")})))
-        sums = self._sums.merge(additions, lambda stored, added: summed(stored.unionByName(added)), batch_id)
-        daily = sums.select("field_id", "capture_date", (F.col("total") / F.col("n")).alias("evi"))
-
-        def renewed(stored: DataFrame, fields: DataFrame) -> DataFrame:
-            alerts = sharp_drops(daily.join(fields, "field_id", "left_semi"))
-            return stored.join(fields, "field_id", "left_anti").unionByName(alerts)
-
-        self._alerts.merge(additions.select("field_id").distinct(), renewed)
+        self._sums.merge(additions, lambda stored, added: summed(stored.unionByName(added)), batch_id)
+        fields, mean = additions.select("field_id"), F.col("total") / F.col("n")
+        self._alerts.replace(fields, sharp_drops(self._sums.rows_for(fields).withColumn("evi", mean)))
 
     def read(self) -> DataFrame:
         return self._alerts.read()
