@@ -21,7 +21,7 @@ MONTHLY = "field_id bigint, month date, evi double, is_southern boolean"
 
 def test_cloud_classes_of_held_out_scenes(spark, data_dir, tmp_path):
     tiles, files = read_inputs(spark, data_dir, "band_tiles", "scene_files")
-    predicted = cloud_classes.learn_cloud_classes(tiles, files, str(tmp_path))
+    predicted = cloud_classes.learn_cloud_classes(tiles, files, str(tmp_path), pixels_per_class=10_000)
     truth = run_sql(data_dir, learning_sql.HELD_OUT_PIXEL_CLASSES).to_pandas()
     pixels = truth.merge(predicted.toPandas(), how="outer", indicator=True)
     assert (pixels["_merge"] == "both").all() and pixels.predicted_class.between(1, 5).all()
@@ -34,6 +34,14 @@ def test_cloud_classes_of_held_out_scenes(spark, data_dir, tmp_path):
     assert_same_rows(cloud_classes.label_scenes(unlabelled, files, f"{tmp_path}/model"), predicted)
 
 
+def test_the_training_pixels_are_bounded_for_each_class(spark):
+    label = "CASE WHEN id < 30 THEN 4 WHEN id % 10 = 0 THEN 2 WHEN id % 10 > 1 THEN 1 END AS label"
+    pixels = spark.range(40_000).selectExpr("'p' AS product_id", "id div 200 AS y", "id % 200 AS x", label)
+    sample = cloud_classes.stratified_sample(pixels, 2000)
+    assert rows_of(sample.groupBy("label").count()) == [(1, 2000), (2, 2000), (4, 30)]
+    assert rows_of(cloud_classes.stratified_sample(pixels.repartition(3), 2000)) == rows_of(sample)
+
+
 def test_crops_of_held_out_fields(spark, data_dir):
     reported = dict(rows_of(run_sql(data_dir, learning_sql.HELD_OUT_FIELD_CROPS)))
     predicted = rows_of(learning.learn_crop_types(spark, data_dir))

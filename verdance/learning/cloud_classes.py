@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdance.functions.keys import product_scene_id
 from verdance.grids import CLASS_NAMES, CLEAR, WATER
 from verdance.learning.models import SEED, accuracy_by_class, fit_and_save, with_features
 from verdance.operators.masking.cloud_detection import REFLECTIVE, spectral_pixels, spectral_stack
-from verdance.scaling.staging import materialize
+from verdance.scaling.staging import materialize, spread_by
 from verdance.sensors import SENSORS
 from verdance.sources.tables import write_table
 
+_SPARE_FACTOR = 1.1
+
 
 def is_every_fourth_day() -> Column:
     """Whether a row's product was sensed on a day of the month divisible by 4. Whole scenes are held out, because
@@ -35,13 +37,30 @@ def pixel_examples(stack: DataFrame) -> DataFrame:
     return spectral_pixels(stack).select("product_id", "y", "x", F.array(*inputs).alias("inputs"), label)
 
 
-def learn_cloud_classes(band_tiles: DataFrame, scene_files: DataFrame, output_dir: str) -> DataFrame:
+def stratified_sample(examples: DataFrame, per_class: int) -> DataFrame:
+    """At most ``per_class`` labelled pixels of each class, chosen by a hash of their place.
+
+    Classes are counted first, so that only a few more rows than are kept get shuffled.
+    """
+    labelled = examples.where(F.col("label").isNotNull())
+    counts = dict(labelled.groupBy("label").count().collect())
+    shares = F.lit([_SPARE_FACTOR * per_class / counts.get(label, 1) for label in range(len(CLASS_NAMES))])
+    draw = F.xxhash64("product_id", "y", "x", F.lit(SEED)) / 2.0**64 + 0.5
+    place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
+    drawn = labelled.where(draw <= F.get(shares, F.col("label"))).withColumn("place", place)
+    return spread_by(drawn.where(F.col("place") <= per_class), "place").sortWithinPartitions("place", "label")
+
+
+def learn_cloud_classes(
+    band_tiles: DataFrame, scene_files: DataFrame, output_dir: str, pixels_per_class: int = 50_000
+) -> DataFrame:
     """Train a random forest on most scenes and return the ``predicted_class`` of every pixel of the others.
 
+    The forest sees at most ``pixels_per_class`` labelled pixels of each class, however many scenes there are.
     ``output_dir`` gets the ``model`` and its held-out ``accuracy``. With nothing to train on, all pixels are clear.
     """
     stack = materialize(spectral_stack(band_tiles, scene_files, SENSORS, "mask"))
-    training = pixel_examples(stack.where(~is_every_fourth_day())).where(F.col("label").isNotNull())
+    training = materialize(stratified_sample(pixel_examples(stack.where(~is_every_fourth_day())), pixels_per_class))
     forest = RandomForestClassifier(numTrees=12, maxDepth=7, maxBins=64, minInstancesPerNode=20, seed=SEED)
     # Naming the number of classes saves Spark ML a pass over all pixels to find it.
     training = training.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(CLASS_NAMES)}})
