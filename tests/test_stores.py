@@ -15,8 +15,9 @@ from verdance.functions.paths import folder_of, is_unsafe
 from verdance.operators.acquisition.transfers import plan_transfers
 from verdance.operators.acquisition.validation import check_rated_lines
 from verdance.plans.transfers import archive_scenes, download_scenes
-from verdance.plans.validation import validate_scenes
+from verdance.plans.validation import read_run_listing, validate_from_store, validate_scenes
 from verdance.sensors import L7
+from verdance.sources import object_store
 from verdance.sources.manifests import read_lists, write_lists
 from verdance.sources.object_store import list_objects
 from verdance.sources.task_files import create_file
@@ -98,6 +99,36 @@ def test_valid_and_invalid_lists_partition_the_folders(spark, tmp_path):
         validate_scenes(objects, str(tmp_path), "modis", RUN_DAY)
 
 
+def test_validation_from_the_store_opens_only_the_named_folders(spark, tmp_path, monkeypatch):
+    store, log, children = tmp_path / "store", tmp_path / "opened", object_store._children
+    paths = [f"b/{folder}/{name}" for folder in ("p", "p/inner", "p_bak", "other") for name in scene_names("l8", "p")]
+    make_files(store, paths)
+
+    def logged(root: str, folder: str) -> list:
+        with open(log, "a") as stream:
+            print(folder, file=stream)
+        return children(root, folder)
+
+    def validate(*folders: str) -> list[tuple]:
+        write_lists(lines_of(spark, "selected", *(("l8", f"s3://{name}") for name in folders)), f"{tmp_path}/lists")
+        verdicts = validate_from_store(spark, f"{tmp_path}/lists", f"{tmp_path}/listing", "l8", RUN_DAY, str(store))
+        return rows_of(verdicts, "folder", "n_files", "reason")
+
+    monkeypatch.setattr(object_store, "_children", logged)
+    empty = ["b/P", "b/absent", "b/other/p_B1.TIF", "b/p*", "b/" + "x" * 300]
+    judged = [("b/p", 22, "repeated_band"), ("b/p/inner", 11, None), ("b/p/../other", 0, "no_objects")]
+    expected = sorted(judged + [(folder, 0, "no_objects") for folder in empty])
+    assert validate("b/p", "b/p/", "b/p/inner", "b/p/../other", *empty) == expected
+    assert sorted(log.read_text().split()) == sorted(["b/p", "b/p/inner", *empty])
+    assert read_run_listing(spark, f"{tmp_path}/listing", "l8", RUN_DAY).count() == 22
+    assert validate("b/absent") == [("b/absent", 0, "no_objects")]
+    assert read_run_listing(spark, f"{tmp_path}/listing", "l8", RUN_DAY).count() == 0
+
+    (store / "b" / "loop").symlink_to("loop")
+    with pytest.raises(Exception, match="symbolic links"):
+        validate("b/loop")
+
+
 def test_overwriting_turns_skips_into_copies(spark):
     listing = stored("b/p", ["a.TIF", "b.TIF", "c.jpg", "c.Jpg", "../d", "x/a.TIF"])
     listing += stored("landing/l8/p", ["a.TIF", "b.TIF.000"])

@@ -22,14 +22,19 @@ def modern_band(band: Column) -> Column:
     return F.coalesce(F.when(F.col("sensor") == L7.name, translated(band, L7.legacy_names)), band)
 
 
-def written_band(relative_path: Column) -> Column:
-    """The required band that a file holds, as its name spells it; null for every other file."""
+def written_band(relative_path: Column, sentinel_geotiffs: bool = False) -> Column:
+    """The required band that a file holds, as its name spells it; null for every other file.
+
+    With ``sentinel_geotiffs``, a Sentinel-2 band may also be a GeoTIFF that is named like a Landsat band.
+    """
 
     def find(sensor: Sensor) -> Column:
         names = "|".join(name for band in sensor.required_bands for name in sensor.spellings(band))
-        if sensor is SENTINEL:
-            return F.regexp_extract(relative_path, rf"\AGRANULE/[^/]+/IMG_DATA/[^/]*_({names})\.jp2\z", 1)
-        return F.regexp_extract(relative_path, rf"_({names})\.TIF\z", 1)
+        as_geotiff = F.regexp_extract(relative_path, rf"_({names})\.TIF\z", 1)
+        if sensor is not SENTINEL:
+            return as_geotiff
+        as_jpeg = F.regexp_extract(relative_path, rf"\AGRANULE/[^/]+/IMG_DATA/[^/]*_({names})\.jp2\z", 1)
+        return F.concat(as_jpeg, as_geotiff) if sentinel_geotiffs else as_jpeg
 
     return F.nullif(by_sensor(find), F.lit(""))
 

@@ -18,7 +18,7 @@ def listed_folders(lines: DataFrame, *keys: str) -> DataFrame:
 
 
 def objects_under(folders: DataFrame, objects: DataFrame) -> DataFrame:
-    """Pair each row of ``folders`` with every object under its ``folder``.
+    """Pair each distinct row of ``folders`` with every object under its ``folder``.
 
     Adds ``path``, ``relative_path``, ``size_bytes`` and ``modified_at``. The prefix test is an equi-join: each path
     is cut at the few depths at which folders occur, so a sibling whose name merely starts alike never matches.
@@ -29,10 +29,10 @@ def objects_under(folders: DataFrame, objects: DataFrame) -> DataFrame:
     full_path = joined(F.col("bucket_name"), F.col("object_key")).alias("path")
     files = objects.select(full_path, "size_bytes", "modified_at")
     ancestors = (
-        (files if files.isStreaming else files.distinct())
-        .withColumn("depth", F.explode(F.lit(sorted(wanted.facts["depths"])).cast("array<int>")))
+        files.withColumn("depth", F.explode(F.lit(sorted(wanted.facts["depths"])).cast("array<int>")))
         .withColumn("folder", leading_segments(path, F.col("depth")))
         .where(folder != path)
         .drop("depth")
     )
-    return wanted.join(ancestors).withColumn("relative_path", relative_to(path, folder))
+    pairs = wanted.join(ancestors)
+    return (pairs if pairs.isStreaming else pairs.distinct()).withColumn("relative_path", relative_to(path, folder))

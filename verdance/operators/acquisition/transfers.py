@@ -94,20 +94,23 @@ def reconcile_downloads(lines: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def classify_landed_files(objects: DataFrame) -> DataFrame:
+def classify_landed_files(objects: DataFrame, sentinel_geotiffs: bool = False) -> DataFrame:
     """Give each landed file its scene and ``file_role``, and a band file its modern ``band`` and its ``stack``.
 
-    A Landsat-7 scene that has any modern thermal file name is read by modern names only.
+    A Landsat-7 scene that has any modern thermal file name is read by modern names only. With ``sentinel_geotiffs``, a
+    Sentinel-2 scene may also be a flat folder of GeoTIFF bands and its granule XML.
     """
     files = landed_files(objects)
     path, band = F.col("relative_path"), F.col("band")
     modern_scenes = files.where((F.col("sensor") == L7.name) & path.endswith("VCID_1.TIF")).select(*SCENE).distinct()
     named = (
         lookup_join(files, modern_scenes.withColumn("is_modern", F.lit(True)), SCENE, "left")
-        .withColumn("written", file_roles.written_band(path))
+        .withColumn("written", file_roles.written_band(path, sentinel_geotiffs))
         .withColumn("band", file_roles.modern_band(F.col("written")))
     )
     is_sentinel_metadata = (path == file_roles.SENTINEL_PRODUCT_XML) | matches(path, r"GRANULE/[^/]+/[^/]*\.xml")
+    if sentinel_geotiffs:
+        is_sentinel_metadata |= path == file_roles.SENTINEL_TILE_XML
     is_metadata = by_sensor(lambda s: is_sentinel_metadata if s is SENTINEL else path.endswith(file_roles.MTL_SUFFIX))
     role = (
         F.when(file_roles.is_granule(path), "granule")
@@ -157,6 +160,20 @@ def archive_listing(objects: DataFrame, copied: DataFrame) -> DataFrame:
     return kept.union(copied.select(*columns)).select(F.lit(ARCHIVE).alias("bucket_name"), *columns)
 
 
+def archived_scenes(objects: DataFrame) -> DataFrame:
+    """Per scene folder, the files and bytes in the archive, and whether its landed copy ``can_be_cleared``.
+
+    It can once the archive has every landed file at its full size.
+    """
+    key, landed, archived = F.col("object_key"), F.col(LANDING), F.col(ARCHIVE)
+    files = _bucket(objects, LANDING, ARCHIVE).groupBy(key).pivot("bucket_name", [LANDING, ARCHIVE]).max("size_bytes")
+    return files.groupBy(*(segment(key, index).alias(name) for index, name in enumerate(SCENE))).agg(
+        F.count(archived).alias("n_archived"),
+        F.coalesce(F.sum(archived), F.lit(0)).alias("n_bytes"),
+        F.bool_and(landed.isNull() | landed.eqNullSafe(archived)).alias("can_be_cleared"),
+    )
+
+
 def _bucket(objects: DataFrame, *names: str) -> DataFrame:
     return objects.where(F.col("bucket_name").isin(*names))
 

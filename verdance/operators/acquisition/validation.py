@@ -18,24 +18,29 @@ METADATA = "metadata"
 PRODUCT_NAME_PIECES = 7
 
 
-def needs_met(folders: DataFrame, objects: DataFrame) -> DataFrame:
+def needs_met(folders: DataFrame, objects: DataFrame, sentinel_geotiffs: bool = False) -> DataFrame:
     """The objects under each sensor's folders, with the ``need`` that each meets: a band, ``metadata`` or null."""
     relative_path = F.col("relative_path")
-    files = computed_once(objects_under(folders, objects), band=written_band(relative_path))
+    files = computed_once(objects_under(folders, objects), band=written_band(relative_path, sentinel_geotiffs))
     metadata = F.when(is_required_metadata(F.col("folder"), relative_path), METADATA)
     return files.withColumn("need", F.coalesce(modern_band(F.col("band")), metadata)).drop("band")
 
 
-def validate_folders(lines: DataFrame, objects: DataFrame) -> DataFrame:
+def validate_folders(lines: DataFrame, objects: DataFrame, sentinel_geotiffs: bool = False) -> DataFrame:
     """Judge each distinct folder of each run: it needs exactly one file per required band, and its metadata.
 
     ``reason`` is the first of ``no_objects``, ``missing_band``, ``repeated_band`` and ``no_metadata`` that applies.
     """
     runs = materialize(listed_folders(lines, "run_day", "sensor"))
     contents = (
-        needs_met(runs.select("sensor", "folder").distinct(), objects)
+        needs_met(runs.select("sensor", "folder").distinct(), objects, sentinel_geotiffs)
         .groupBy("sensor", "folder")
-        .agg(F.collect_set("need").alias("needs"), F.count_if(F.col("need") != METADATA).alias("n_band_files"))
+        .agg(
+            F.collect_set("need").alias("needs"),
+            F.count("*").alias("n_files"),
+            F.sum("size_bytes").alias("n_bytes"),
+            F.count_if(F.col("need") != METADATA).alias("n_band_files"),
+        )
     )
     needs, required = F.col("needs"), by_sensor(lambda sensor: F.lit(sorted(sensor.required_bands)))
     missing = F.coalesce(F.array_except(required, needs), required)
@@ -50,7 +55,7 @@ def validate_folders(lines: DataFrame, objects: DataFrame) -> DataFrame:
         "sensor",
         "folder",
         "url",
-        F.coalesce("n_band_files", F.lit(0)).alias("n_band_files"),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_files", "n_bytes", "n_band_files")),
         F.array_join(missing, ",").alias("missing_bands"),
         reason.alias("reason"),
         reason.isNull().alias("is_valid"),

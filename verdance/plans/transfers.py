@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.functions.paths import is_unsafe, joined, last_segment, relative_to
@@ -20,6 +20,11 @@ from verdance.sources.storage import store_prefix
 from verdance.sources.tables import replace_partitions, write_table
 
 
+def source_store(spark: SparkSession, mirror_dir: str | None) -> Column:
+    """The text that makes the path of a row's source file a URI: in its sensor's own store, or in a mirror of them."""
+    return F.lit(store_prefix(spark, mirror_dir)) if mirror_dir else by_sensor(lambda sensor: sensor.store_scheme)
+
+
 def list_store(
     spark: SparkSession,
     store_root: str,
@@ -76,11 +81,10 @@ def download_scenes(
     lines = read_lists(spark, lists_dir, VALID, sensor, run_day)
     destination = F.col("flat_destination" if flatten else "destination").alias("destination")
     files = materialize(transfers.wanted_files(lines, objects).select("sensor", "folder", "source_path", destination))
-    store = F.lit(store_prefix(spark, mirror_dir)) if mirror_dir else by_sensor(lambda known: known.store_scheme)
     winners = (
         files.where(F.col("destination").isNotNull())
         .groupBy("destination")
-        .agg(F.max(F.concat(store, "source_path")).alias("source"))
+        .agg(F.max(F.concat(source_store(spark, mirror_dir), "source_path")).alias("source"))
     )
     target = F.concat(F.lit(store_prefix(spark, landing_dir)), "destination")
     outcomes = copy_files(winners, F.col("source"), target, overwrite).drop("source")

@@ -4,24 +4,63 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdance.operators.acquisition.folders import listed_folders
 from verdance.operators.acquisition.validation import validate_folders
+from verdance.plans.transfers import source_store
 from verdance.scaling.staging import materialize
 from verdance.sensors import sensors_named
 from verdance.sources.manifests import INVALID, SELECTED, VALID, read_lists, runs_of_day, write_lists
+from verdance.sources.object_store import list_folders
+from verdance.sources.tables import SCHEMAS, replace_partitions
+
+
+def list_selected_folders(
+    spark: SparkSession,
+    lists_dir: str,
+    listing_dir: str,
+    sensor: str | None = None,
+    run_day: date | None = None,
+    mirror_dir: str | None = None,
+) -> DataFrame:
+    """List just the folders on the ``selected`` lists, and store that as the run's listing, which is returned.
+
+    Folders are looked up in each sensor's own store, or in ``<mirror_dir>/<bucket>``. The listing serves both
+    validation and download, so no provider's whole archive is ever walked.
+    """
+    folders = listed_folders(read_lists(spark, lists_dir, SELECTED, sensor, run_day), "sensor")
+    objects = list_folders(materialize(folders), source_store(spark, mirror_dir))
+    # The blank row replaces an earlier listing of the run even if nothing is found now.
+    rows = objects.unionByName(spark.range(1).drop("id"), allowMissingColumns=True)
+    replace_partitions(rows.withColumn("run", F.lit(_run_name(sensor, run_day))), listing_dir, ["run"])
+    return read_run_listing(spark, listing_dir, sensor, run_day)
+
+
+def read_run_listing(
+    spark: SparkSession, listing_dir: str, sensor: str | None = None, run_day: date | None = None
+) -> DataFrame:
+    """The listing that :func:`list_selected_folders` stored for the same sensor and run day."""
+    stored = spark.read.schema(SCHEMAS["store_objects"]).parquet(f"{listing_dir}/run={_run_name(sensor, run_day)}")
+    return stored.where(F.isnotnull("object_key"))
 
 
 def validate_scenes(
-    objects: DataFrame, lists_dir: str, sensor: str | None = None, run_day: date | None = None
+    objects: DataFrame,
+    lists_dir: str,
+    sensor: str | None = None,
+    run_day: date | None = None,
+    sentinel_geotiffs: bool = False,
 ) -> DataFrame:
     """Check the ``selected`` lists against a store listing, and write a ``valid`` and an ``invalid`` list for each.
 
-    Without a sensor or run day, all that have a list are checked. Returns the verdict on each folder.
+    Without a sensor or run day, all that have a list are checked. With ``sentinel_geotiffs``, Sentinel-2 bands may
+    also be GeoTIFF files. Returns the verdict on each folder.
     """
     spark, sensors = objects.sparkSession, [known.name for known in sensors_named(sensor)]
-    verdicts = materialize(validate_folders(read_lists(spark, lists_dir, SELECTED, sensor, run_day), objects))
+    lines = read_lists(spark, lists_dir, SELECTED, sensor, run_day)
+    verdicts = materialize(validate_folders(lines, objects, sentinel_geotiffs))
     runs = runs_of_day(spark, sensors, run_day) if run_day else verdicts.select("sensor", "run_day").distinct()
     write_lists(
         verdicts.withColumns({"stage": F.when(F.col("is_valid"), VALID).otherwise(INVALID), "line_text": F.col("url")}),
@@ -29,3 +68,21 @@ def validate_scenes(
         even_if_empty=runs.withColumn("stage", F.explode(F.lit([VALID, INVALID]))),
     )
     return verdicts.drop("url")
+
+
+def validate_from_store(
+    spark: SparkSession,
+    lists_dir: str,
+    listing_dir: str,
+    sensor: str | None = None,
+    run_day: date | None = None,
+    mirror_dir: str | None = None,
+    sentinel_geotiffs: bool = False,
+) -> DataFrame:
+    """Like :func:`validate_scenes`, with no listing made beforehand: see :func:`list_selected_folders`."""
+    objects = list_selected_folders(spark, lists_dir, listing_dir, sensor, run_day, mirror_dir)
+    return validate_scenes(objects, lists_dir, sensor, run_day, sentinel_geotiffs)
+
+
+def _run_name(sensor: str | None, run_day: date | None) -> str:
+    return f"{sensor or 'all'}-{run_day or 'all'}"

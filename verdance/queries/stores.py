@@ -16,7 +16,7 @@ def validate_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every selected scene folder of every run, read from and written to CSV lists."""
     lists_dir = fresh_folder(spark, "lists")
     write_lists(_lines(spark, data_dir, SELECTED), lists_dir)
-    return validation_plan.validate_scenes(_objects(spark, data_dir), lists_dir)
+    return validation_plan.validate_scenes(_objects(spark, data_dir), lists_dir).drop("n_files", "n_bytes")
 
 
 def check_manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import errno
 import hashlib
 from collections import deque
 from collections.abc import Iterator, Sequence
@@ -12,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdance.functions.paths import after_segments, segment
+from verdance.functions.paths import after_segments, is_unsafe, leading_segments, segment, segment_count
 from verdance.scaling.staging import materialize, materialize_and_measure, spread_by
 from verdance.sources.storage import store_prefix
 from verdance.sources.task_files import create_file, is_file, locate, open_file
@@ -20,10 +21,8 @@ from verdance.sources.task_files import create_file, is_file, locate, open_file
 _CHUNK_BYTES = 8 * 1024 * 1024
 _FIRST_FOLDER_BUDGET, _BUDGET_GROWTH, _LAST_FOLDER_BUDGET = 64, 32, 16_384
 
-_ENTRY_DDL = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
-_ENTRY = pa.struct(
-    [("path", pa.string()), ("is_folder", pa.bool_()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us"))]
-)
+_ENTRY_DDL = "root string, path string, size_bytes bigint, modified_at timestamp_ntz"
+_ENTRY = pa.struct(dict(root=pa.string(), path=pa.string(), size_bytes=pa.int64(), modified_at=pa.timestamp("us")))
 _OUTCOME_DDL = "status string, n_bytes bigint, sha256 string, error string"
 _OUTCOME = pa.struct(
     [("status", pa.string()), ("n_bytes", pa.int64()), ("sha256", pa.string()), ("error", pa.string())]
@@ -44,22 +43,30 @@ def list_objects(
     deep or lopsided tree is shared by all executors. A prefix that isn't there is empty; a storage error fails
     the job.
     """
-    root = store_prefix(spark, root)
-    starts = {prefix.strip("/") for prefix in prefixes}
-    outermost = [p for p in starts if not any(p != q and (not q or p.startswith(f"{q}/")) for q in starts)]
-    frontier = spark.range(1).select(F.explode(F.lit(sorted(outermost)).cast("array<string>")).alias("path"))
-    files, budget, is_open = [], _FIRST_FOLDER_BUDGET, True
+    starts = F.lit([prefix.strip("/") for prefix in prefixes]).cast("array<string>")
+    folders = spark.range(1).select(F.explode(starts).alias("folder"))
+    return filter_objects(list_folders(folders, F.lit(store_prefix(spark, root))), include, exclude)
+
+
+def list_folders(folders: DataFrame, root: Column) -> DataFrame:
+    """Like :func:`list_objects`, for the ``folder`` of each row of a table of any length; nothing else is opened.
+
+    ``root`` is the text that makes a row's folder a URI. A file under several of the folders is listed once. A
+    folder that is unsafe, or is itself a file, is empty.
+    """
+    path, is_folder = F.col("path"), F.isnull("size_bytes")
+    named = folders.select(root.alias("root"), F.col("folder").alias("path")).where((path == "") | ~is_unsafe(path))
+    frontier, files, budget, is_open = _outermost(named), [], _FIRST_FOLDER_BUDGET, True
     while is_open:
-        walked = spread_by(frontier, "path").mapInArrow(partial(_walk, root, budget), _ENTRY_DDL)
-        entries, facts = materialize_and_measure(walked, n_open=F.count_if("is_folder"))
-        files.append(entries.where(~F.col("is_folder")))
-        frontier, is_open = entries.where("is_folder").select("path"), facts["n_open"] > 0
+        walked = spread_by(frontier, "path").distinct().mapInArrow(partial(_walk, budget), _ENTRY_DDL)
+        entries, facts = materialize_and_measure(walked, n_open=F.count_if(is_folder))
+        files.append(entries.where(~is_folder))
+        frontier, is_open = entries.where(is_folder).select("root", "path"), facts["n_open"] > 0
         budget = min(budget * _BUDGET_GROWTH, _LAST_FOLDER_BUDGET)
-    path = F.col("path")
     objects = reduce(DataFrame.union, files).select(
         segment(path, 0).alias("bucket_name"), after_segments(path, 1).alias("object_key"), "size_bytes", "modified_at"
     )
-    return filter_objects(objects.where(F.col("object_key").isNotNull()), include, exclude)
+    return objects.where(F.col("object_key").isNotNull())
 
 
 def filter_objects(objects: DataFrame, include: str | None = None, exclude: str | None = None) -> DataFrame:
@@ -86,24 +93,43 @@ def copy_files(plan: DataFrame, source: Column, target: Column, overwrite: bool
     return materialize(copied.select(*plan.columns, "outcome.*"))
 
 
-def _walk(root: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outermost(folders: DataFrame) -> DataFrame:
+    """The folders that lie in none of the others."""
+    path = F.col("path")
+    depths = folders.where(path != "").withColumn("depth", F.explode(F.sequence(F.lit(0), segment_count(path) - 1)))
+    ancestors = depths.select("root", path.alias("inner"), leading_segments(path, F.col("depth")).alias("path"))
+    nested = ancestors.join(folders, ["root", "path"], "left_semi").select("root", F.col("inner").alias("path"))
+    return folders.join(nested, ["root", "path"], "left_anti")
+
+
+def _walk(budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List folders breadth first while the budget lasts; yield the files found and the folders left over."""
     for batch in batches:
-        folders = deque(batch["path"].to_pylist())
+        folders = deque(zip(batch["root"].to_pylist(), batch["path"].to_pylist()))
         while folders and budget > 0:
             budget -= 1
-            folder = folders.popleft()
-            system, location = locate(root + folder)
-            files = []
-            for info in system.get_file_info(fs.FileSelector(location, allow_not_found=bool(folder))):
+            (root, folder), files = folders.popleft(), []
+            for info in _children(root, folder):
                 path = f"{folder}/{info.base_name}" if folder else info.base_name
                 if info.type == fs.FileType.Directory:
-                    folders.append(path)
+                    folders.append((root, path))
                 else:
-                    files.append((path, False, info.size, info.mtime_ns and info.mtime_ns // 1000))
+                    files.append((root, path, info.size or 0, info.mtime_ns and info.mtime_ns // 1000))
             if files:
                 yield pa.RecordBatch.from_struct_array(pa.array(files, _ENTRY))
-        yield pa.RecordBatch.from_struct_array(pa.array([(path, True, None, None) for path in folders], _ENTRY))
+        yield pa.RecordBatch.from_struct_array(pa.array([(*folder, None, None) for folder in folders], _ENTRY))
+
+
+def _children(root: str, folder: str) -> list[fs.FileInfo]:
+    if "\0" in folder:
+        return []
+    system, location = locate(root + folder)
+    try:
+        return system.get_file_info(fs.FileSelector(location, allow_not_found=bool(folder)))
+    except OSError as error:
+        if folder and error.errno in (errno.ENOTDIR, errno.ENAMETOOLONG):
+            return []
+        raise
 
 
 def _copy(overwrite: bool, source: str, target: str) -> tuple:
