@@ -19,7 +19,7 @@ from verdance.plans import band_files, publishing
 from verdance.queries import bands as band_queries
 from verdance.queries.common_sql import MTL
 from verdance.sensors import L7
-from verdance.sources import geotiff
+from verdance.sources import file_pieces, geotiff
 from verdance.sources.file_pieces import PART_SETTING
 from verdance.sources.tables import read_input
 
@@ -120,6 +120,44 @@ def test_a_file_is_decoded_in_stripes_and_one_bad_stripe_spoils_it(spark, tmp_pa
     ]
 
 
+def test_a_missing_file_is_set_aside_and_wide_counts_and_pixel_sizes_are_kept(spark, tmp_path):
+    values = np.array([[2**24 + 1, 2**31 - 1, 2**31]], "u4")
+    (tmp_path / "B8").write_bytes(band_file(values, place=(32633, 500_000.0, 5_000_000.0, 15)))
+    rows = [(L7_PRODUCT, "l7", band, f"{tmp_path}/{band}") for band in ("B1", "B8")]
+    decoded = geotiff.read_geotiffs(table(spark, "product_id string, sensor string, band string, uri string", rows))
+    assert rows_of(decoded.where("cells IS NULL"), "band", "reason") == [("B1", "missing"), ("B8", None)]
+    [(pixel_m, cells)] = rows_of(geotiff.as_band_tiles(decoded), "pixel_m", "cells")
+    assert (pixel_m, cells[:3]) == (15, [2**24 + 1, 2**31 - 1, None])
+
+
+@pytest.mark.parametrize(
+    ("part_bytes", "file_bytes", "mishap", "message"),
+    [
+        (100, 13, None, "12 bytes instead of 13"),
+        (4, 13, None, "12 bytes instead of 13"),
+        (4, 12, lambda path: path.unlink(), "FileNotFoundError"),
+        (4, 12, lambda path: path.write_bytes(bytes(8) + b"data"), "doesn't hold what was written"),
+    ],
+)
+def test_a_short_lost_or_spoiled_file_fails_the_job_and_gets_no_name(
+    spark, tmp_path, setting, monkeypatch, part_bytes, file_bytes, mishap, message
+):
+    setting(PART_SETTING, part_bytes)
+    write_parts = file_pieces.materialize_and_measure
+
+    def write_and_tamper(rows, **measures):
+        written = write_parts(rows, **measures)
+        if mishap:
+            mishap(next(tmp_path.iterdir()))
+        return written
+
+    monkeypatch.setattr(file_pieces, "materialize_and_measure", write_and_tamper)
+    pieces = [(f"file:{tmp_path}/granule", file_bytes, offset, b"data") for offset in (0, 4, 8)]
+    with pytest.raises(Exception, match=message):
+        file_pieces.write_pieces(table(spark, "uri string, file_bytes bigint, offset bigint, data binary", pieces))
+    assert not (tmp_path / "granule").exists()
+
+
 def test_decoding_the_stored_files(spark, data_dir, stored_bands):
     expected = [
         (product_id, band, y, x, int(values[y, x]), tags[34735][-1], west + 30 * x + 15, north - 30 * y - 15)
@@ -204,4 +242,5 @@ def test_a_granule_file_holds_the_raster_its_overviews_and_statistics(spark, tmp
     for factor, (level_tags, level) in zip((2, 4, 8, 16, 32), overviews, strict=True):
         picks = [np.minimum(np.arange(0, length, factor) + factor // 2, length - 1) for length in raster.shape]
         assert level_tags[254] == [1] and np.array_equal(level, raster[np.ix_(*picks)])
+    assert [len(level_tags[324]) for level_tags, _ in [(tags, full), *overviews]] == [6, 2, 1, 1, 1, 1]
     assert rows_of(spark.read.parquet(f"{tmp_path}/unusable")) == [(L7_PRODUCT,)]

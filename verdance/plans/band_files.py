@@ -2,37 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdance.functions.keys import evi_file_name, product_sensor
-from verdance.functions.paths import joined
 from verdance.functions.radiometry import is_obscured
-from verdance.operators.acquisition.transfers import LANDING, classify_landed_files
-from verdance.operators.analysis import granules
 from verdance.operators.imagery.bands import TILE_KEY, role_layers
 from verdance.operators.imagery.calibration import calibrated_stack
 from verdance.operators.imagery.vegetation import EVI_ROLES, evi_tiles
 from verdance.scaling.staging import materialize
-from verdance.sensors import LANDSAT, SENSORS, by_sensor
-from verdance.sources import geotiff, scene_folders
+from verdance.sensors import LANDSAT, by_sensor
+from verdance.sources import geotiff
 from verdance.sources.geotiff import PLACE
 from verdance.sources.geotiff_writer import write_geotiffs
 from verdance.sources.landsat_metadata import mtl_files
-from verdance.sources.object_store import list_objects
 from verdance.sources.storage import store_prefix
 from verdance.sources.tables import write_table
 
 
-def load_landed_scenes(spark: SparkSession, landing_dir: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Decode the scene folders that downloading left into the two tables that processing reads: tiles and metadata."""
-    listing = list_objects(spark, landing_dir, [sensor.name for sensor in SENSORS])
-    key = joined(F.col("bucket_name"), F.col("object_key"))
-    classified = classify_landed_files(listing.withColumns({"object_key": key, "bucket_name": F.lit(LANDING)}))
-    tiles = decode_band_files(scene_folders.read_band_files(classified, landing_dir), output_dir)
-    return tiles, write_table(scene_folders.read_metadata_files(classified, landing_dir), f"{output_dir}/metadata")
-
-
 def decode_band_files(band_files: DataFrame, output_dir: str) -> DataFrame:
     """Store band files as the table ``tiles``, which is returned, and list damaged ones in ``quarantine``."""
     decoded = geotiff.read_geotiffs(band_files)
@@ -56,15 +43,13 @@ def write_evi_files(scene_files: DataFrame, output_dir: str) -> DataFrame:
     def is_kept(_: Column, pixel_class: Column) -> Column:
         return pixel_class.isNull() | ~is_obscured(pixel_class)
 
-    no_statistics = F.lit(None).cast("map<string, double>")
     rasters = products.where(F.col("reason").isNull()).select("product_id", "uri", "place.*")
-    rasters = rasters.withColumns({"top": F.lit(0), "left": F.lit(0), "statistics": no_statistics})
+    rasters = rasters.withColumns({"top": F.lit(0), "left": F.lit(0)})
     tiles = evi_tiles(calibrated_stack(geotiff.as_band_tiles(decoded), scene_files, layers), is_kept)
-    blocks = granules.retile(tiles.select(*TILE_KEY, "cells"), rasters)
-    write_geotiffs(rasters, blocks.withColumn("factor", F.lit(1)), no_data=float("nan"))
+    write_geotiffs(rasters, tiles.select(*TILE_KEY, "cells"), no_data=float("nan"))
 
     described = (
-        geotiff.read_geotiffs(rasters.select("product_id", "uri"))
+        geotiff.read_geotiffs(rasters.select("product_id", "uri"), "float")
         .withColumn("evi", F.explode_outer("cells"))
         .groupBy("product_id", "width", "height", "epsg", "origin_x", "origin_y")
         .agg(F.count("evi").alias("n_values"), F.avg("evi").alias("mean_evi"))

@@ -21,59 +21,53 @@ from verdance.sources.tables import SCHEMAS, append_missing, read_table, write_t
 MAP_ROOT = "/srv/maps/evi"
 """Where the map server sees its month folders. It is a value in the catalogue, not a place that jobs write to."""
 
-STATISTICS = ("n_valid", "min_evi", "max_evi", "mean_evi", "stddev_evi")
+CATALOGUE = ("file_location", "capture_date", "uri")
 
+_STATISTICS = dict(n_valid="count", min_evi="minimum", max_evi="maximum", mean_evi="mean", stddev_evi="stddev")
 
-def write_granules(tiles: DataFrame, folder: str) -> DataFrame:
-    """Write each granule of stored, distinct, sound tiles as ``<folder>/<product_id>/<file name>`` and describe it.
 
-    A file is a range-masked GeoTIFF with its overviews and statistics inside. Two products of one scene have the
+def write_granules(tiles: DataFrame, rectangles: DataFrame, folder: str) -> DataFrame:
+    """Write each granule of range-masked tiles as ``<folder>/<product_id>/<file name>`` and describe it.
+
+    ``rectangles`` gives each granule's extent; its rows are returned with the file's name, ``uri``, corner and
+    statistics. A file is a GeoTIFF with its overviews and statistics inside. Two products of one scene have the
     same file name, which is why each gets a folder. Writing a granule again gives the same file.
     """
     product = F.col("product_id")
-    blocks_across = F.ceil(F.col("width") / GRANULE_BLOCK) * F.ceil(F.col("height") / GRANULE_BLOCK)
-    description = {
-        "file_name": granule_file_name(product_sensor(product), product),
-        "west": pixels.longitude_of(F.col("left")),
-        "north": pixels.latitude_of(F.col("top")),
-        "n_blocks": blocks_across.cast("int"),
-        "n_valid": F.coalesce("n_valid", F.lit(0)),
-    }
-    measured = granules.extents(tiles).join(granules.statistics(tiles), "product_id", "left")
-    described = materialize(measured.withColumns(description))
-    statistics = {
-        "MINIMUM": F.col("min_evi"),
-        "MAXIMUM": F.col("max_evi"),
-        "MEAN": F.col("mean_evi"),
-        "STDDEV": F.col("stddev_evi"),
-        "VALID_PERCENT": 100.0 * F.col("n_valid") / F.col("width") / F.col("height"),
-    }
+    file_name = granule_file_name(product_sensor(product), product)
     file = {
-        "uri": F.concat(F.lit(store_prefix(tiles.sparkSession, folder)), product, F.lit("/"), "file_name"),
+        "file_name": file_name,
+        "uri": F.concat(F.lit(store_prefix(tiles.sparkSession, folder)), product, F.lit("/"), file_name),
         "epsg": F.lit(WGS84_EPSG),
-        "origin_x": F.col("west"),
-        "origin_y": F.col("north"),
+        "origin_x": pixels.longitude_of(F.col("left")),
+        "origin_y": pixels.latitude_of(F.col("top")),
         "scale_x": F.lit(1 / PIXELS_PER_DEGREE),
         "scale_y": F.lit(1 / PIXELS_PER_DEGREE),
-        "statistics": F.map_from_arrays(F.lit(list(statistics)), F.array(*statistics.values())),
     }
-    blocks = granules.retile(granules.range_masked(tiles.select(*TILE_KEY, "cells")), described)
-    levels = granules.pyramid(blocks, (1, *OVERVIEW_FACTORS))
-    write_geotiffs(described.withColumns(file), levels, NO_DATA, OVERVIEW_FACTORS)
-    return described.select("product_id", "file_name", "width", "height", "west", "north", "n_blocks", *STATISTICS)
+    written = write_geotiffs(rectangles.withColumns(file), tiles, NO_DATA, OVERVIEW_FACTORS)
+    corner = (F.col("origin_x").alias("west"), F.col("origin_y").alias("north"))
+    statistics = (F.col("summary")[field].alias(name) for name, field in _STATISTICS.items())
+    return written.select(*rectangles.columns, "file_name", "uri", *corner, *statistics)
 
 
 def geoprocess_granules(evi_tiles: DataFrame, output_dir: str) -> DataFrame:
     """Write every granule that has a sound tile below ``granules``, and list the others in ``unusable``."""
-    described = write_granules(materialize(granules.sound_tiles(evi_tiles)), f"{output_dir}/granules")
+    sound = evi_tiles.where(granules.is_sound()).select(*TILE_KEY, "cells")
+    described = write_granules(granules.range_masked(sound), granules.extents(sound), f"{output_dir}/granules")
     unusable = evi_tiles.select("product_id").distinct().join(described, "product_id", "left_anti")
     write_table(unusable, f"{output_dir}/unusable")
-    return described
+    n_blocks = F.ceil(F.col("width") / GRANULE_BLOCK) * F.ceil(F.col("height") / GRANULE_BLOCK)
+    size = ("width", "height", "west", "north", n_blocks.cast("int").alias("n_blocks"))
+    return described.select("product_id", "file_name", *size, *_STATISTICS)
 
 
 def add_to_catalogue(rows: DataFrame, catalogue_dir: str) -> DataFrame:
-    """Add the locations and dates that the stored catalogue lacks, and return it."""
-    columns = ["file_location", "capture_date"]
+    """Add the rows that the stored catalogue lacks, and return it.
+
+    ``file_location`` is the name under which the map server offers a scene. Where a granule is a file, ``uri`` tells
+    where it is stored; two products of one scene then have a row each.
+    """
+    columns = [name for name in CATALOGUE if name in rows.columns]
     return append_missing(rows.select(*columns).distinct(), catalogue_dir, columns)
 
 

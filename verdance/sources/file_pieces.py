@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import posixpath
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 from itertools import groupby
 
@@ -19,54 +21,80 @@ from verdance.sources.task_files import UNFINISHED_SUFFIX, create_file, locate
 PART_SETTING = "spark.verdance.filePartBytes"
 DEFAULT_PART_BYTES = 64 * 1024 * 1024
 
+_PART = "uri string, file_bytes bigint, offset bigint, n_bytes bigint, checksum bigint"
+
 
 def write_pieces(pieces: DataFrame) -> None:
     """Write each row's ``data`` at its ``offset`` in the file ``uri``, which has ``file_bytes`` in all and no gaps.
 
     On a mounted file system, a file larger than ``spark.verdance.filePartBytes`` is written by several tasks at
-    once. An object store takes one stream per file, which is fed a piece at a time. Either way a file gets its
-    name only when it is complete, and a retried task writes the same bytes again.
+    once, and each part is read back when all are done. An object store takes one stream per file, which is fed a
+    piece at a time. Either way a file gets its name only when it is complete, a retried task writes the same bytes
+    again, and a file that is lost, short or spoiled fails the job.
     """
     part_bytes = int(pieces.sparkSession.conf.get(PART_SETTING, str(DEFAULT_PART_BYTES)))
     is_shared = F.col("uri").startswith("file:") & (F.col("file_bytes") > part_bytes)
     part = F.when(is_shared, F.floor(F.col("offset") / part_bytes)).alias("part")
     token = uuid.uuid4().hex
-    parts = spread_by(pieces.select("uri", part, "offset", "data"), "uri", "part")
-    written = parts.sortWithinPartitions("uri", "offset").mapInArrow(partial(_write_parts, token), "uri string")
-    unfinished, facts = materialize_and_measure(written, n_parts=F.count("*"))
+    dealt = spread_by(pieces.select("uri", "file_bytes", part, "offset", "data"), "uri", "part")
+    written = dealt.sortWithinPartitions("uri", "offset").mapInArrow(partial(_write_parts, token), _PART)
+    parts, facts = materialize_and_measure(written, n_parts=F.count("*"))
     if facts["n_parts"]:
-        materialize(unfinished.distinct().mapInArrow(partial(_finish_shared, token), "uri string"))
+        checked = materialize(parts.mapInArrow(partial(_check_parts, token), _PART))
+        files = checked.groupBy("uri", "file_bytes").agg(F.sum("n_bytes").alias("n_bytes"))
+        materialize(files.mapInArrow(partial(_name_files, token), files.schema))
 
 
 def _write_parts(token: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write whole files and parts of shared ones; yield the files that still have to be given their names."""
+    """Write whole files and parts of shared ones, and describe the parts."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    for (uri, part), pieces in groupby(rows, key=lambda row: (row["uri"], row["part"])):
+    for (uri, file_bytes, part), pieces in groupby(rows, key=lambda row: (row["uri"], row["file_bytes"], row["part"])):
         if part is None:
             with create_file(uri) as stream:
-                for piece in pieces:
-                    stream.write(piece["data"])
+                _expect_length(uri, sum(stream.write(piece["data"]) for piece in pieces), file_bytes)
         else:
-            _write_in_place(_unfinished_path(uri, token), pieces)
-            yield pa.record_batch({"uri": [uri]})
+            place = _write_in_place(_unfinished_path(uri, token), pieces)
+            yield pa.RecordBatch.from_pylist([dict(uri=uri, file_bytes=file_bytes, **place)])
 
 
-def _write_in_place(path: str, pieces: Iterable[dict]) -> None:
+def _write_in_place(path: str, pieces: Iterable[dict]) -> dict:
     os.makedirs(posixpath.dirname(path), exist_ok=True)
+    n_bytes = checksum = 0
     with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as stream:
         for piece in pieces:
             stream.seek(piece["offset"])
-            stream.write(piece["data"])
+            n_bytes += stream.write(piece["data"])
+            checksum = zlib.crc32(piece["data"], checksum)
+        return dict(offset=stream.tell() - n_bytes, n_bytes=n_bytes, checksum=checksum)
 
 
-def _finish_shared(token: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _check_parts(token: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for uri in batch["uri"].to_pylist():
-            if os.path.exists(unfinished := _unfinished_path(uri, token)):
-                os.replace(unfinished, locate(uri)[1])
+        for part in batch.to_pylist():
+            with open(_unfinished_path(part["uri"], token), "rb") as stream:
+                stream.seek(part["offset"])
+                if zlib.crc32(stream.read(part["n_bytes"])) != part["checksum"]:
+                    raise OSError(f"{part['uri']} doesn't hold what was written at offset {part['offset']}")
         yield batch
 
 
+def _name_files(token: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file in batch.to_pylist():
+            uri, path = file["uri"], locate(file["uri"])[1]
+            _expect_length(uri, file["n_bytes"], file["file_bytes"])
+            # An earlier attempt of this task may have renamed the file already.
+            with suppress(FileNotFoundError):
+                os.replace(_unfinished_path(uri, token), path)
+            _expect_length(uri, os.path.getsize(path), file["file_bytes"])
+        yield batch
+
+
+def _expect_length(uri: str, n_bytes: int, file_bytes: int) -> None:
+    if n_bytes != file_bytes:
+        raise OSError(f"{uri} has {n_bytes} bytes instead of {file_bytes}")
+
+
 def _unfinished_path(uri: str, token: str) -> str:
     folder, name = posixpath.split(locate(uri)[1])
     return f"{folder}/.{name}.{token}{UNFINISHED_SUFFIX}"

@@ -21,7 +21,6 @@ from verdance.kernels import tiff
 from verdance.kernels.canvas import cut_into_tiles
 from verdance.scaling.lookup import lookup_join
 from verdance.scaling.staging import fan_out, materialize_and_measure, spread_by
-from verdance.sensors import LANDSAT, by_sensor
 from verdance.sources.task_files import open_file
 
 PLACE = tiff.Georeference._fields
@@ -35,27 +34,30 @@ _STRIPES = """
         lines: int, uri: string, parts: array<binary>, storage: struct<
             kind: string, is_deflated: boolean, has_predictor: boolean, wide: int, high: int,
             offsets: array<bigint>, sizes: array<bigint>>>"""
-_TILES = "tiles array<struct<tile_y: int, tile_x: int, cells: array<float>>>"
+_TILES = "tiles array<struct<tile_y: int, tile_x: int, cells: array<{cell_type}>>>"
 
 
-def read_geotiffs(files: DataFrame) -> DataFrame:
+def read_geotiffs(files: DataFrame, cell_type: str = "int") -> DataFrame:
     """Decode each row's ``file_bytes``, or the file at its ``uri``. The other columns name the file and are kept.
 
     Every file gives one row without a tile that holds its size and georeferencing, or else the ``reason`` why it
     is unreadable. A file that is readable in full also gives a row per tile, with null for NaN and beyond the edges.
     Files are cut into stripes of about ``spark.verdance.stripePixels``, which are decoded independently.
+
+    ``cell_type`` is ``int`` for counts, where a value that doesn't fit is null, or ``float`` or ``double``. A file
+    that isn't there is ``missing``; any other storage error fails the job.
     """
     source = "file_bytes" if "file_bytes" in files.columns else "uri"
     names = files.drop(source).schema.toNullable()
     stripe_pixels = int(files.sparkSession.conf.get(STRIPE_SETTING, str(DEFAULT_STRIPE_PIXELS)))
     cut = StructType([*names, *StructType.fromDDL(_STRIPES)])
-    decoded = StructType([*cut[:-1], *StructType.fromDDL(_TILES)])
+    decoded = StructType([*cut[:-1], *StructType.fromDDL(_TILES.format(cell_type=cell_type))])
     split = partial(_split_files, source, stripe_pixels, to_arrow_schema(cut))
     if source == "uri":
         stripes = spread_by(spread_by(files, "uri").mapInArrow(split, cut), *names.names, "top")
     else:
         stripes = fan_out(files).mapInArrow(split, cut).dropDuplicates([*names.names, "top"])
-    stripes = stripes.mapInArrow(partial(_decode_stripes, to_arrow_schema(decoded)), decoded)
+    stripes = stripes.mapInArrow(partial(_decode_stripes, cell_type == "int", to_arrow_schema(decoded)), decoded)
 
     is_damaged_within = F.col("reason").isNotNull() & F.col("width").isNotNull()
     stripes, facts = materialize_and_measure(stripes, n_damaged_within=F.count_if(is_damaged_within))
@@ -78,8 +80,7 @@ def band_files(scene_files: DataFrame) -> DataFrame:
 
 def as_band_tiles(decoded: DataFrame) -> DataFrame:
     """The tiles of decoded band files in the layout of the ``band_tiles`` table, ready to be stacked."""
-    pixel_m = by_sensor(lambda sensor: sensor.pixel_m if sensor in LANDSAT else F.round("scale_x").try_cast("int"))
-    layout = dict(h=F.lit(TILE), w=F.lit(TILE), cells=F.col("cells").try_cast("array<int>"), pixel_m=pixel_m)
+    layout = dict(h=F.lit(TILE), w=F.lit(TILE), pixel_m=F.round("scale_x").try_cast("int"))
     return decoded.where(F.col("cells").isNotNull()).withColumns(layout).drop("reason")
 
 
@@ -105,15 +106,21 @@ def _split_files(
     """One row per stripe, which carries its stored bytes unless it can fetch them from a URI."""
     for row in (row for batch in batches for row in batch.to_pylist()):
         uri = row[source] if source == "uri" else None
-        with open_file(uri) if uri else pa.BufferReader(row[source] or b"") as file:
-            try:
+        try:
+            with _open(uri) if uri else pa.BufferReader(row[source] or b"") as file:
                 place, storage = tiff.read_directory(file)
-            except tiff.DamagedFile as damage:
-                yield pa.RecordBatch.from_pylist([dict(row, reason=str(damage), top=0)], schema)
-                continue
-            for top, lines, own in _stripes(place, storage, stripe_pixels):
-                stripe = dict(lines=lines, uri=uri, parts=None if uri else _parts(file, own), storage=own._asdict())
-                yield pa.RecordBatch.from_pylist([dict(row, **place._asdict(), top=top, stripe=stripe)], schema)
+                for top, lines, own in _stripes(place, storage, stripe_pixels):
+                    stripe = dict(lines=lines, uri=uri, parts=None if uri else _parts(file, own), storage=own._asdict())
+                    yield pa.RecordBatch.from_pylist([dict(row, **place._asdict(), top=top, stripe=stripe)], schema)
+        except tiff.DamagedFile as damage:
+            yield pa.RecordBatch.from_pylist([dict(row, reason=str(damage), top=0)], schema)
+
+
+def _open(uri: str) -> pa.NativeFile:
+    try:
+        return open_file(uri)
+    except FileNotFoundError as error:
+        raise tiff.DamagedFile("missing") from error
 
 
 def _stripes(place: tiff.Georeference, storage: tiff.Storage, pixels: int) -> Iterator[tuple[int, int, tiff.Storage]]:
@@ -130,23 +137,25 @@ def _parts(file: pa.NativeFile, storage: tiff.Storage) -> list[bytes]:
     return [file.read_at(size, offset) for offset, size in zip(storage.offsets, storage.sizes)]
 
 
-def _decode_stripes(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_stripes(as_counts: bool, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for single in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
         [row], columns = single.to_pylist(), dict(zip(single.schema.names, single.columns), tiles=pa.nulls(1))
         try:
             if row["stripe"]:
-                columns["tiles"] = _stripe_tiles(row["stripe"], row["top"], row["width"])
+                columns["tiles"] = _stripe_tiles(row["stripe"], row["top"], row["width"], as_counts)
         except tiff.DamagedFile as damage:
             columns["reason"] = pa.array([str(damage)])
         yield pa.record_batch(columns).select(schema.names).cast(schema)
 
 
-def _stripe_tiles(stripe: dict, top: int, width: int) -> pa.Array:
+def _stripe_tiles(stripe: dict, top: int, width: int, as_counts: bool) -> pa.Array:
     storage, parts = tiff.Storage(**stripe["storage"]), stripe["parts"]
     if parts is None:
-        with open_file(stripe["uri"]) as file:
+        with _open(stripe["uri"]) as file:
             parts = _parts(file, storage)
-    values = tiff.decode_lines(parts, storage, stripe["lines"], width).astype(np.float32)
+    values = tiff.decode_lines(parts, storage, stripe["lines"], width).astype(float)
+    if as_counts:
+        values = np.where(np.abs(values) < 2**31, np.trunc(values), np.nan)
     padded = np.pad(values, [(0, -length % TILE) for length in values.shape], constant_values=np.nan)
     tile_y, tile_x, (cells,) = cut_into_tiles(padded)
     tiles = pa.StructArray.from_arrays([tile_y + top // TILE, tile_x, cells], ["tile_y", "tile_x", "cells"])

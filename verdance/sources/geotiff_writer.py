@@ -1,4 +1,4 @@
-"""Write tables of blocks as GeoTIFF files."""
+"""Write tables of tiles as GeoTIFF files."""
 
 from __future__ import annotations
 
@@ -11,76 +11,169 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from verdance.grids import GRANULE_BLOCK
+from verdance.functions.pixels import quotient
+from verdance.grids import GRANULE_BLOCK, TILE
 from verdance.kernels import tiff
+from verdance.scaling.lookup import Lookup
 from verdance.scaling.staging import computed_once, materialize, spread_by
 from verdance.sources.file_pieces import write_pieces
 from verdance.sources.geotiff import PLACE
 
+STATISTICS = ("minimum", "maximum", "mean", "stddev")
+
 _BLOCK = ("factor", "block_y", "block_x")
-_LAYOUT = pa.struct([("header", pa.binary()), ("offsets", pa.list_(pa.int64()))])
+_SUMMARY = pa.struct([("count", pa.int64()), *((name, pa.float64()) for name in STATISTICS)])
+_ENCODED = pa.struct([("data", pa.binary()), ("reductions", pa.list_(pa.binary())), ("summary", _SUMMARY)])
+_LAYOUT = pa.struct([("header", pa.binary()), ("offsets", pa.list_(pa.int64())), ("summary", _SUMMARY)])
 
 # Beyond this many bytes of blocks a file might not fit 32-bit offsets, and is written as BigTIFF.
 _CLASSIC_LIMIT = 2**32 - 2**28
 
 
-def write_geotiffs(rasters: DataFrame, blocks: DataFrame, no_data: float, factors: Sequence[int] = ()) -> None:
-    """Write one tiled Float32 file per row of ``rasters``, with an overview for each of the ``factors``.
+def write_geotiffs(rasters: DataFrame, tiles: DataFrame, no_data: float, factors: Sequence[int] = ()) -> DataFrame:
+    """Write a Float32 file in blocks of 512 by 512 for each raster with a tile, with overviews and statistics.
 
-    ``rasters`` has ``product_id``, ``uri``, the columns of :data:`PLACE` and a map of ``statistics``. ``blocks`` has
-    a row per product, ``factor`` (1 for full resolution) and block; absent blocks are no data. Blocks are compressed
-    wherever they are. Only their sizes are gathered, to lay out each file's directory, which comes first in the file.
-    That is one entry per 262,144 pixels and level: about 1,500 for a whole scene.
-    """
-    encoder = tiff.TileEncoder(no_data)
+    ``rasters`` has ``product_id``, ``uri``, the columns of :data:`PLACE`, and the pixel of a tile's corner that is
+    its ``top`` and ``left``. A tile may be repeated or come in parts; null and absent cells are no data. The rows
+    of the written rasters are returned with the ``count`` and :data:`STATISTICS` of their values in ``summary``.
 
-    def encode(cells: pa.Array, widths: pa.Array, block_factors: pa.Array) -> pa.Array:
-        rows = zip(cells, widths.to_pylist(), block_factors.to_pylist())
-        values = ((row.values.to_numpy(zero_copy_only=False).reshape(-1, w), factor) for row, w, factor in rows)
-        return pa.array((encoder(block, GRANULE_BLOCK // factor) for block, factor in values), pa.binary())
+    Blocks are compressed wherever they are. Only their sizes and summaries are gathered, to lay out each file's
+    directory. That is about 350 entries for a whole scene.
+    """
+    encoder, places = tiff.TileEncoder(no_data), Lookup(rasters, ["product_id"])
+    placed = places.part(F.lit(True), "top", "left", "height", "width").join(tiles)
+    full = materialize(_encode_blocks(placed, encoder, factors))
+    encoded = full.withColumn("factor", F.lit(1)).select("product_id", *_BLOCK, "data", "summary")
+    if factors:
+        encoded = encoded.unionByName(materialize(_encode_overviews(full, encoder, factors)), allowMissingColumns=True)
 
     def lay_out(files: pa.Array) -> pa.Array:
         return pa.array((_layout(file, encoder, (1, *factors)) for file in files.to_pylist()), _LAYOUT)
 
-    data = F.arrow_udf(encode, "binary")("cells", "w", "factor")
-    encoded = materialize(blocks.select("product_id", *_BLOCK, data.alias("data")))
-    sizes = encoded.groupBy("product_id").agg(
-        F.sort_array(F.collect_list(F.struct(*_BLOCK, F.octet_length("data").alias("size")))).alias("blocks")
-    )
-    layout = F.arrow_udf(lay_out, from_arrow_type(_LAYOUT))(F.struct(*PLACE, "statistics", "blocks"))
-    files = computed_once(spread_by(rasters.join(sizes, "product_id"), "uri"), layout=layout)
-    files = materialize(
-        files.select("product_id", "uri", "blocks", "layout.*", F.array_max("layout.offsets").alias("file_bytes"))
-    )
+    entry = F.struct(*_BLOCK, F.octet_length("data").alias("size"), "summary").alias("entry")
+    entries = spread_by(encoded.select("product_id", entry), "product_id")
+    listed = entries.groupBy("product_id").agg(F.sort_array(F.collect_list("entry")).alias("blocks"))
+    layout = F.arrow_udf(lay_out, from_arrow_type(_LAYOUT))(F.struct(*PLACE, "blocks"))
+    files = materialize(computed_once(places.join(listed), layout=layout))
+    files = files.select("*", "layout.*", F.array_max("layout.offsets").alias("file_bytes"))
+
     headers = files.select("uri", "file_bytes", F.lit(0).alias("offset"), F.col("header").alias("data"))
-    placed = files.select("product_id", "uri", "file_bytes", F.inline(F.arrays_zip("blocks", "offsets")))
-    bodies = placed.select("*", "blocks.*").join(encoded, ["product_id", *_BLOCK])
+    slots = files.select("product_id", "uri", "file_bytes", F.inline(F.arrays_zip("blocks", "offsets")))
+    bodies = slots.select("*", "blocks.*").join(encoded.hint("merge"), ["product_id", *_BLOCK])
     write_pieces(headers.union(bodies.select("uri", "file_bytes", "offsets", "data")))
+    return files.select(*rasters.columns, "summary")
+
+
+def _encode_blocks(placed: DataFrame, encoder: tiff.TileEncoder, factors: Sequence[int]) -> DataFrame:
+    """Each full-resolution block's compressed ``data``, its ``summary``, and its raw ``reductions`` by the factors."""
+
+    def encode(tiles: pa.StructArray, height: int, width: int) -> tuple:
+        lines, columns, cells = tiles.flatten()
+        canvas = np.full((-(-height // TILE), TILE, -(-width // TILE), TILE), np.nan, np.float32)
+        squares = cells.flatten().to_numpy(zero_copy_only=False).reshape(-1, TILE, TILE)
+        for line, column, square in zip(lines.to_pylist(), columns.to_pylist(), squares):
+            np.fmax(canvas[line, :, column], square, out=canvas[line, :, column])
+        block = canvas.reshape(len(canvas) * TILE, -1)[:height, :width]
+        reductions = [block[_picks(height, factor)][:, _picks(width, factor)].tobytes() for factor in factors]
+        values = block[~np.isnan(block)].astype(float)
+        summary = (len(values), values.min(), values.max(), values.mean(), values.std()) if len(values) else None
+        return encoder(block, GRANULE_BLOCK), reductions, summary
+
+    def encode_batch(blocks: pa.Array, heights: pa.Array, widths: pa.Array) -> pa.Array:
+        tiles = (block.values for block in blocks)
+        return pa.array(map(encode, tiles, heights.to_pylist(), widths.to_pylist()), _ENCODED)
+
+    y, x = F.col("tile_y") * TILE - F.col("top"), F.col("tile_x") * TILE - F.col("left")
+    tile = F.struct(*(quotient(at % GRANULE_BLOCK, TILE).alias(name) for at, name in zip((y, x), "yx")), "cells")
+    keys = ["product_id", "block_y", "block_x", "height", "width"]
+    dealt = placed.withColumns({"block_y": quotient(y, GRANULE_BLOCK), "block_x": quotient(x, GRANULE_BLOCK)})
+    blocks = spread_by(dealt.select(*keys, tile.alias("tile")), *keys).groupBy(*keys).agg(
+        F.collect_list("tile").alias("tiles"),
+        F.least(F.col("height") - F.col("block_y") * GRANULE_BLOCK, F.lit(GRANULE_BLOCK)).alias("h"),
+        F.least(F.col("width") - F.col("block_x") * GRANULE_BLOCK, F.lit(GRANULE_BLOCK)).alias("w"),
+    )
+    encoded = F.arrow_udf(encode_batch, from_arrow_type(_ENCODED))("tiles", "h", "w")
+    return computed_once(blocks, encoded=encoded).select(*keys, "w", "encoded.*")
+
+
+def _encode_overviews(full: DataFrame, encoder: tiff.TileEncoder, factors: Sequence[int]) -> DataFrame:
+    """Sew the reductions of ``factor`` by ``factor`` blocks into one block of the overview, and compress it."""
+
+    def encode(block: dict) -> bytes:
+        side = _block_side(block["width"], block["height"], block["factor"])
+        canvas = np.full((side, side), np.nan, np.float32)
+        for piece in block["pieces"]:
+            values = np.frombuffer(piece["data"], np.float32).reshape(-1, -(-piece["w"] // block["factor"]))
+            canvas[piece["y"] :, piece["x"] :][: values.shape[0], : values.shape[1]] = values
+        return encoder(canvas, side)
+
+    def encode_batch(blocks: pa.Array) -> pa.Array:
+        return pa.array(map(encode, blocks.to_pylist()), pa.binary())
+
+    factor, keys = F.col("factor"), ["product_id", *_BLOCK, "height", "width"]
+    levels = full.select("*", F.inline(F.arrays_zip(F.lit(list(factors)), "reductions")).alias("factor", "reduced"))
+    corner = (quotient(F.col(f"block_{axis}") % factor * GRANULE_BLOCK, factor).alias(axis) for axis in "yx")
+    pieces = levels.withColumns(
+        {
+            "piece": F.struct(*corner, "w", F.col("reduced").alias("data")),
+            **{name: quotient(F.col(name), factor) for name in ("block_y", "block_x")},
+        }
+    )
+    blocks = spread_by(pieces.select(*keys, "piece"), *keys).groupBy(*keys).agg(F.collect_list("piece").alias("pieces"))
+    data = F.arrow_udf(encode_batch, "binary")(F.struct("width", "height", "factor", "pieces"))
+    return blocks.select("product_id", *_BLOCK, data.alias("data"))
 
 
-def _layout(file: dict, encoder: tiff.TileEncoder, factors: Sequence[int]) -> tuple[bytes, list[int]]:
-    """A file's header, and the offset of each of its blocks followed by the file's length."""
+def _picks(length: int, factor: int) -> np.ndarray:
+    """The full-resolution pixel at the middle of each cell of an overview."""
+    return np.minimum(np.arange(factor // 2, length + factor // 2, factor), length - 1)
+
+
+def _block_side(width: int, height: int, factor: int) -> int:
+    """An overview that fits into one block gets a block just large enough."""
+    fitting = -(-max(width, height) // (factor * TILE)) * TILE
+    return GRANULE_BLOCK if factor == 1 else min(fitting, GRANULE_BLOCK)
+
+
+def _pooled(summaries: list[dict]) -> dict:
+    if not summaries:
+        return {"count": 0}
+    counts, minima, maxima, means, deviations = np.array([list(summary.values()) for summary in summaries]).T
+    shares = counts / counts.sum()
+    mean = shares @ means
+    values = (minima.min(), maxima.max(), mean, np.sqrt(shares @ (deviations**2 + (means - mean) ** 2)))
+    return {"count": int(counts.sum()), **dict(zip(STATISTICS, map(float, values)))}
+
+
+def _layout(file: dict, encoder: tiff.TileEncoder, factors: Sequence[int]) -> tuple[bytes, list[int], dict]:
+    """A file's header, the offset of each of its blocks followed by the file's length, and its summary."""
     place = tiff.Georeference(*(file[name] for name in PLACE))
-    across, down = -(-place.width // GRANULE_BLOCK), -(-place.height // GRANULE_BLOCK)
+    summary = _pooled([block["summary"] for block in file["blocks"] if block["summary"]])
+    statistics = {name.upper(): summary.get(name) for name in STATISTICS}
+    statistics["VALID_PERCENT"] = 100 * summary["count"] / (place.width * place.height)
+
+    sides = {f: _block_side(place.width, place.height, f) for f in factors}
+    across, down = ({f: -(-length // (f * sides[f])) for f in factors} for length in (place.width, place.height))
     sizes = [block["size"] for block in file["blocks"]]
     is_big = sum(sizes) > _CLASSIC_LIMIT
-    has_gaps = len(sizes) < across * down * len(factors)
-    blanks = [encoder(np.empty((0, 0)), GRANULE_BLOCK // f) if has_gaps else b"" for f in factors]
+    has_gaps = len(sizes) < sum(across[f] * down[f] for f in factors)
+    blanks = [encoder(np.empty((0, 0)), sides[f]) if has_gaps else b"" for f in factors]
 
     def directory(length: int) -> tuple[bytes, list[int]]:
         starts = list(accumulate([*map(len, blanks), *sizes], initial=length))
-        tiles = {f: [(start, len(blank))] * (across * down) for f, start, blank in zip(factors, starts, blanks)}
+        tiles = {f: [(start, len(blank))] * (across[f] * down[f]) for f, start, blank in zip(factors, starts, blanks)}
         for block, start in zip(file["blocks"], starts[len(blanks) :]):
-            tiles[block["factor"]][block["block_y"] * across + block["block_x"]] = (start, block["size"])
+            f = block["factor"]
+            tiles[f][block["block_y"] * across[f] + block["block_x"]] = (start, block["size"])
         full, *overviews = (
-            tiff.image_tags(-(-place.width // f), -(-place.height // f), GRANULE_BLOCK // f, *zip(*tiles[f]), is_big)
+            tiff.image_tags(-(-place.width // f), -(-place.height // f), sides[f], *zip(*tiles[f]), is_big)
             for f in factors
         )
         images = [
-            {**full, **tiff.geo_tags(place, encoder.no_data, dict(file["statistics"] or ()))},
+            {**full, **tiff.geo_tags(place, encoder.no_data, statistics)},
             *({**overview, tiff.SUBFILE_TYPE: (tiff.LONG, [1])} for overview in overviews),
         ]
         return tiff.file_header(images, is_big), starts[len(blanks) :]
 
     header, offsets = directory(len(directory(0)[0]))
-    return header + b"".join(blanks), offsets
+    return header + b"".join(blanks), offsets, summary

@@ -38,13 +38,18 @@ def read_metadata_files(classified: DataFrame, landing_dir: str) -> DataFrame:
         .agg(F.concat(F.lit(store_prefix(classified.sparkSession, landing_dir)), preferred).alias("uri"))
     )
 
-    def texts(uris: pa.Array) -> pa.Array:
-        return pa.array((read_file(uri).decode(errors="replace") for uri in uris.to_pylist()), pa.string())
-
     def with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _FILES_PER_BATCH):
                 rows = batch.slice(start, _FILES_PER_BATCH)
-                yield rows.drop_columns("uri").append_column("file_text", texts(rows["uri"]))
+                texts = pa.array(map(_text_if_there, rows["uri"].to_pylist()), pa.string())
+                yield rows.drop_columns("uri").append_column("file_text", texts)
 
     return spread_by(files, "uri").mapInArrow(with_text, "product_id string, file_name string, file_text string")
+
+
+def _text_if_there(uri: str) -> str | None:
+    try:
+        return read_file(uri).decode(errors="replace")
+    except FileNotFoundError:
+        return None

@@ -32,6 +32,7 @@ SCHEMAS = {
     "manifest_lines": "run_day date, sensor string, stage string, line_text string",
     "store_objects": "bucket_name string, object_key string, size_bytes bigint, modified_at timestamp_ntz",
     "scene_files": "product_id string, file_name string, file_text string, file_bytes binary",
+    "delivered_files": "product_id string, file_name string, file_text string, file_bytes binary",
     "band_tiles": """
         product_id string, sensor string, band string, tile_y int, tile_x int, h int, w int, cells array<int>,
         epsg int, origin_x double, origin_y double, pixel_m int, arrived_at timestamp_ntz""",
