@@ -18,12 +18,17 @@ from tests.builders import (
     mtl_row,
     planted_scene,
     rows_of,
+    scene_names,
     table,
     tile_xml,
 )
 from tests.comparison import run_sql
-from tests.plain.tiff_files import images
+from tests.plain.tiff_files import band_file, images
 from verdance.operators.acquisition.catalogue import published_scenes
+from verdance.operators.imagery import blocks
+from verdance.operators.masking.class_mask import WITH_MARGINS, MaskSettings
+from verdance.operators.masking.cloud_detection import spectral_stack
+from verdance.operators.masking.shadows import ShadowSettings
 from verdance.plans import processing, publishing
 from verdance.queries import bands as band_queries
 from verdance.queries import clouds as cloud_queries
@@ -76,8 +81,9 @@ def test_a_stopped_run_is_finished_without_loss_or_repeats(spark, scenes, tmp_pa
     assert run() == outcomes
     assert {path: path.stat().st_mtime_ns for path in files} == files
     assert rows_of(spark.read.parquet(f"{tmp_path}/catalogue")) == [
-        (f"/srv/maps/evi/202203/{GRANULE}", date(2018, 6, 12))
+        (f"/srv/maps/evi/202203/{GRANULE}", date(2018, 6, 12), f"file:{path}") for path in sorted(files)
     ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/finished"), "uri") == [(f"file:{path}",) for path in sorted(files)]
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert rows_of(quarantine, "product_id", "reason") == [row[:2] for row in outcomes[2:]]
 
@@ -104,6 +110,95 @@ def test_a_planted_sentinel_scene_of_three_resolutions(spark, tmp_path):
     ]
 
 
+def planted_tiles(product: str = L8_PRODUCT, **place) -> list[dict]:
+    return [row for band, values in planted_scene().items() for row in band_rows(product, band, values, **place)]
+
+
+def process(spark, folder, tiles: list[dict], files: list[dict], **options) -> list[tuple]:
+    inputs = table(spark, "band_tiles", tiles), table(spark, "scene_files", files)
+    outcomes = processing.process_scenes(*inputs, "l8", RUN_DAY, str(folder), f"{folder}/catalogue", **options)
+    return rows_of(outcomes, "product_id", "reason", "n_masked")
+
+
+def test_a_missing_sun_is_worked_out_from_the_time_or_reported(spark, tmp_path):
+    # At this time the sun stands due east of the planted scene.
+    timed = mtl_row(L8_PRODUCT, SUN_AZIMUTH="N/A", SCENE_CENTER_TIME="06:40:30Z")
+    untimed = mtl_row(TWIN, SUN_AZIMUTH=None, SCENE_CENTER_TIME=None)
+    assert process(spark, tmp_path, planted_tiles() + planted_tiles(TWIN), [timed, untimed]) == [
+        (L8_PRODUCT, None, PLANTED_CLOUD + PLANTED_SHADOW),
+        (TWIN, None, PLANTED_CLOUD),
+    ]
+    report = spark.read.parquet(f"{tmp_path}/metadata_report")
+    assert rows_of(report) == [(RUN_DAY, L8_PRODUCT, "sun_from_time"), (RUN_DAY, TWIN, "no_sun_position")]
+
+
+def test_margins_are_masked_across_blocks_in_three_shuffles_of_tiles(spark, tmp_path, setting, monkeypatch):
+    setting(blocks.BLOCK_SETTING, 1)
+    shuffled, send = [], blocks._sent_to_blocks
+    monkeypatch.setattr(blocks, "_sent_to_blocks", lambda tiles, margin: shuffled.append(tiles) or send(tiles, margin))
+    y, x = np.indices((58, 100))
+    cloud = [(row, column) for row in range(10, 24) for column in range(70, 86) if row % 13 != 10 or column % 15 != 10]
+    shadow = [(row, column) for row in range(10, 24) for column in range(30, 46)]
+    near = [np.hypot(y - row, x - column) <= reach for at, reach in ((cloud, 5), (shadow, 10)) for row, column in at]
+    found = process(spark, tmp_path, planted_tiles(), [mtl_row(L8_PRODUCT)], settings=WITH_MARGINS)
+    assert found == [(L8_PRODUCT, None, np.any(near, axis=0).sum())]
+    assert len(shuffled) == 3 and not any("evi" in tiles.columns for tiles in shuffled)
+
+
+def test_thresholds_reach_the_detection(spark, tmp_path):
+    settings = MaskSettings(shadows=ShadowSettings(min_depth=5000))
+    found = process(spark, tmp_path, planted_tiles(), [mtl_row(L8_PRODUCT)], settings=settings)
+    assert found == [(L8_PRODUCT, None, PLANTED_CLOUD)]
+    with pytest.raises(ValueError, match="negative"):
+        MaskSettings(cloud_buffer_m=-1)
+
+
+def test_a_scene_across_the_antimeridian_is_one_narrow_file_under_its_local_sun(spark, tmp_path):
+    tiles = planted_tiles(epsg=32660, origin=(734_300.0, 5_000_000.0)) + planted_tiles(NIGHT)
+    # The stated elevations are wrong on purpose: the first time has the sun 30 degrees high, the second far below.
+    by_day = mtl_row(L8_PRODUCT, SUN_ELEVATION=-5, SCENE_CENTER_TIME="19:19:36Z")
+    files = [by_day, mtl_row(NIGHT, SCENE_CENTER_TIME="23:00:00Z")]
+    outcomes = process(spark, tmp_path, tiles, files, local_sun=True)
+    assert [row[:2] for row in outcomes] == [(L8_PRODUCT, None), (NIGHT, "no_pixels")]
+    (_, raster), *_ = images((tmp_path / "granules" / "202203" / L8_PRODUCT / GRANULE).read_bytes())
+    assert raster.shape[1] < 250
+
+    stack = spectral_stack(table(spark, "band_tiles", tiles), table(spark, "scene_files", files), local_sun=True)
+    published = processing.published_pixels(stack, str(tmp_path)).toPandas()
+    assert (published.x.min(), published.x.max()) == (0, 360 * 4096 - 1) and not published.duplicated(["y", "x"]).any()
+    assert sorted(published.evi.dropna()) == sorted(raster[raster > 0]) and published.evi.isna().any()
+    assert published.evi.median() == EVI_OF_THE_PLAIN
+
+
+def test_every_landed_scene_gets_an_outcome_and_is_decoded_only_once(spark, tmp_path, monkeypatch):
+    good = {f"{L8_PRODUCT}_{band}.TIF": band_file(values) for band, values in planted_scene().items()}
+    good[f"{L8_PRODUCT}_MTL.txt"] = mtl_row(L8_PRODUCT)["file_text"].encode()
+    # The error pages and the undecodable bands are made up for the test.
+    folders = {
+        f"l8/{L8_PRODUCT}": good,
+        f"l8/{TWIN}": dict.fromkeys(scene_names("l8", TWIN), b"<Error>busy</Error>"),
+        f"l8/{NO_BAND}": {f"{NO_BAND}_MTL.txt": b""},
+        f"sentinel/{S2_PRODUCT}.SAFE": dict.fromkeys(scene_names("sentinel", S2_PRODUCT), b"\0\0\0\x0cjP  "),
+    }
+    for folder, files in folders.items():
+        for name, data in files.items():
+            (path := tmp_path / "landing" / folder / name).parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(data)
+    opened, read = [], geotiff.read_geotiffs
+    monkeypatch.setattr(geotiff, "read_geotiffs", lambda files: opened.append(files) or read(files))
+
+    def run(*sensors: str) -> list[tuple]:
+        places = (RUN_DAY, f"{tmp_path}/out", f"{tmp_path}/catalogue")
+        outcomes = processing.process_landed_scenes(spark, f"{tmp_path}/landing", sensors, *places)
+        return rows_of(outcomes, "product_id", "reason")
+
+    outcomes = run("l8", "sentinel")
+    assert outcomes == [(L8_PRODUCT, None), *((name, "missing_band") for name in (TWIN, NO_BAND, S2_PRODUCT))]
+    assert run("l8") == outcomes[:3] and set(rows_of(opened[1], "product_id")) == {(TWIN,)}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine"), "product_id", "reason") == outcomes[1:]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/damaged_files"), "reason") == [("not_tiff",)] * 23
+
+
 def test_an_unknown_sensor_is_refused(scenes, tmp_path):
     with pytest.raises(ValueError, match="unknown sensor"):
         processing.process_scenes(*scenes, "l9", RUN_DAY, str(tmp_path), f"{tmp_path}/catalogue")
@@ -130,8 +225,8 @@ def test_band_files_are_processed_like_tiles(spark, data_dir):
     outcomes = cloud_queries.process_band_files(spark, data_dir).toPandas().set_index("product_id")
     pixels = band_queries.decode_band_files(spark, data_dir).toPandas()
     decoded = geotiff.read_geotiffs(geotiff.band_files(read_input(spark, data_dir, "scene_files")))
-    readable = decoded.where("cells IS NULL AND reason IS NULL AND band <> 'MASK'").toPandas()
-    n_bands = readable.groupby("product_id").band.nunique()
+    listed = decoded.where("cells IS NULL").toPandas()
+    n_bands = listed.band.where(listed.reason.isna() & (listed.band != "MASK")).groupby(listed.product_id).nunique()
     is_whole = n_bands == [8 if name.startswith("LE") else 10 for name in n_bands.index]
     assert (outcomes.reason != "missing_band").to_dict() == is_whole.to_dict()
     masks = pixels[(pixels.band == "MASK") & pixels.product_id.isin(outcomes.index[outcomes.reason.isna()])]

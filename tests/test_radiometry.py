@@ -58,13 +58,14 @@ def test_reflectance_of_modern_and_legacy_products(spark):
     )
     files = [mtl_row(L8_PRODUCT, **gains), mtl_row(dark, SUN_ELEVATION=0), mtl_row(L7_PRODUCT, **legacy)]
     tiles += band_rows(L7_PRODUCT, "B10", [[100]])
-    inputs = table(spark, "band_tiles", tiles), table(spark, "scene_files", files)
-    assert rows_of(calibration.toa_reflectance(*inputs), "product_id", "x", "b1") == [
+    bands = table(spark, "band_tiles", tiles)
+    calibrated = calibration.Calibration(table(spark, "scene_files", files), calibration.LANDSAT_REFLECTIVE)
+    assert rows_of(calibration.toa_reflectance(bands, calibrated), "product_id", "x", "b1") == [
         (L8_PRODUCT, 0, 2000),
         (L8_PRODUCT, 2, -1600),
         (L7_PRODUCT, 0, round(1e4 * math.pi * 73 * 1.01**2 / (1997 * 0.5))),
     ]
-    assert rows_of(calibration.uncalibrated_products(*inputs)) == [(bare, "no_metadata"), (dark, "no_sun")]
+    assert rows_of(calibrated.failures(bands)) == [(bare, "no_metadata"), (dark, "no_sun")]
 
 
 def test_temperature_with_default_constants_and_without_radiance(spark):

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdance.functions.pixels import quotient
 from verdance.functions.solar import subsolar_point, sun_direction
 from verdance.grids import TILE
 from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY, stack_pixels
@@ -34,12 +35,33 @@ def landsat_sun_angles(stack: DataFrame, metadata: DataFrame) -> DataFrame:
     return pixels.select("product_id", "y", "x", "sun_zenith", "sun_azimuth")
 
 
-def with_sun_position(stack: DataFrame, metadata: DataFrame) -> DataFrame:
-    """The tiles of the scenes with a readable time, with the ``sun_lon`` and ``sun_lat`` under the sun just then."""
-    times = computed_once(metadata, day=acquired_day(), seconds=centre_time_seconds()).dropna(subset=["day", "seconds"])
+def landsat_sun_positions(metadata: DataFrame) -> DataFrame:
+    """Add to each MTL the ``sun_lon`` and ``sun_lat`` under the sun at its time; null if that is unreadable."""
     sun_lon, sun_lat = subsolar_point(F.col("day"), F.col("seconds"))
-    suns = times.select("product_id", sun_lon.alias("sun_lon"), sun_lat.alias("sun_lat"))
-    return lookup_join(stack, suns, ["product_id"])
+    times = computed_once(metadata, day=acquired_day(), seconds=centre_time_seconds())
+    return computed_once(times, sun_lon=sun_lon, sun_lat=sun_lat)
+
+
+def with_sun_position(stack: DataFrame, metadata: DataFrame, how: str = "inner") -> DataFrame:
+    """The tiles of the scenes with a readable time, with the ``sun_lon`` and ``sun_lat`` under the sun just then."""
+    suns = landsat_sun_positions(metadata).select("product_id", "sun_lon", "sun_lat").dropna()
+    return lookup_join(stack, suns, ["product_id"], how)
+
+
+def with_sun_heights(stack: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Add to each tile what :func:`sun_height` needs: that value at its first pixel and a tile further each way."""
+    tiles = with_sun_position(stack, metadata, "left")
+    for name, (down, across) in {"sun_here": (0, 0), "sun_below": (1, 0), "sun_beside": (0, 1)}.items():
+        corners = tiles.withColumns({"y": (F.col("tile_y") + down) * TILE, "x": (F.col("tile_x") + across) * TILE})
+        tiles = with_sun_angles(corners).select(*tiles.columns, F.cos(F.radians("sun_zenith")).alias(name))
+    return tiles
+
+
+def sun_height(spot: Column) -> Column:
+    """The sine of the sun's elevation at a pixel. Within a tile it is linear to better than 1e-8."""
+    here = F.col("sun_here")
+    rise = (F.col("sun_below") - here) * quotient(spot, TILE) + (F.col("sun_beside") - here) * (spot % TILE)
+    return here + rise / TILE
 
 
 def with_sun_angles(pixels: DataFrame) -> DataFrame:
@@ -49,32 +71,32 @@ def with_sun_angles(pixels: DataFrame) -> DataFrame:
     return computed_once(located, sun_zenith=zenith, sun_azimuth=azimuth)
 
 
-def landsat_scene_sun(metadata: DataFrame) -> DataFrame:
+def landsat_scene_sun(metadata: DataFrame, *keep: str) -> DataFrame:
     """The ``sun_zenith`` and ``sun_azimuth`` that each MTL states for its scene's centre."""
     angles = dict(sun_zenith=90 - mtl_number("SUN_ELEVATION"), sun_azimuth=mtl_number("SUN_AZIMUTH"))
-    return computed_once(metadata, **angles).select("product_id", *angles)
+    return computed_once(metadata, **angles).select("product_id", *angles, *keep)
+
+
+def scene_centres(stack: DataFrame) -> DataFrame:
+    """Each product's grid, and the middle of its imaged pixels as ``centre_y``, ``centre_x``, ``lon`` and ``lat``."""
+    grids = imaged_pixels(stack).groupBy("product_id", "sensor", *GEOREFERENCE)
+    centres = grids.agg(F.avg("y").alias("centre_y"), F.avg("x").alias("centre_x"))
+    located = with_pixel_lon_lat(centres, F.col("centre_y") + 0.5, F.col("centre_x") + 0.5)
+    return computed_once(located, lon=F.col("lon"), lat=F.col("lat"))
 
 
-def landsat_swaths(stack: DataFrame, metadata: DataFrame) -> DataFrame:
-    """The centre line of each scene's swath, as the struct ``swath``, beside the scene's sun angles.
+def landsat_swath() -> Column:
+    """The centre line of the swath of one of :func:`scene_centres` that knows its ``sun_zenith``.
 
     The line runs through the middle of the imaged pixels, in the direction in which the orbit crosses that
     latitude over the turning Earth: southward by day and northward by night.
     """
-    centres = (
-        imaged_pixels(stack)
-        .groupBy("product_id", *GEOREFERENCE)
-        .agg(F.avg("y").alias("centre_y"), F.avg("x").alias("centre_x"))
-        .join(landsat_scene_sun(metadata), "product_id", "left")
-    )
-    located = with_pixel_lon_lat(centres, F.col("centre_y") + 0.5, F.col("centre_x") + 0.5)
     parallel = F.cos(F.radians("lat"))
     eastward = F.greatest(math.cos(_INCLINATION) / parallel, F.lit(-1.0))
     northward = F.sqrt(1 - eastward * eastward) * F.when(F.col("sun_zenith") >= 90, 1).otherwise(-1)
     heading = F.atan2(eastward - parallel / _ORBITS_PER_DAY, northward)
     on_grid = heading - grid_convergence(F.col("lon"), F.col("lat"))
-    swath = F.struct("centre_y", "centre_x", heading.alias("heading"), on_grid.alias("grid_heading"))
-    return located.select("product_id", "pixel_m", "sun_zenith", "sun_azimuth", swath.alias("swath"))
+    return F.struct("centre_y", "centre_x", heading.alias("heading"), on_grid.alias("grid_heading"))
 
 
 def view_from_swath(y: Column, x: Column) -> tuple[Column, Column]:
@@ -90,7 +112,8 @@ def view_from_swath(y: Column, x: Column) -> tuple[Column, Column]:
 
 def landsat_view_angles(stack: DataFrame, metadata: DataFrame) -> DataFrame:
     """``view_zenith`` and ``view_azimuth`` at each imaged Landsat pixel. The stack is read twice."""
-    swaths = landsat_swaths(stack, metadata).select("product_id", "swath")
+    centres = scene_centres(stack).join(landsat_scene_sun(metadata), "product_id", "left")
+    swaths = centres.select("product_id", landsat_swath().alias("swath"))
     pixels = imaged_pixels(lookup_join(stack, swaths, ["product_id"]))
     zenith, azimuth = view_from_swath(F.col("y"), F.col("x"))
     return pixels.select("product_id", "y", "x", zenith.alias("view_zenith"), azimuth.alias("view_azimuth"))

@@ -54,45 +54,59 @@ def map_blocks_with(
     tiles: DataFrame, visitors: DataFrame, step: Callable[[Canvas, pa.Table], pa.Table], schema: str, margin: int = 0
 ) -> DataFrame:
     """Like :func:`map_blocks`, also passing the ``visitors`` rows that are addressed to the block."""
-    size, target = block_pixels(tiles), _arrow_schema(schema)
+    size = block_pixels(tiles)
 
     def apply(group: pa.Table, visiting: pa.Table) -> pa.Table:
-        return step(Canvas(group, size), visiting).cast(target) if group.num_rows else target.empty_table()
+        return step(Canvas(group, size), visiting)
+
+    return meet_in_blocks(_sent_to_blocks(tiles, margin), visitors, apply, schema)
+
+
+def meet_in_blocks(
+    residents: DataFrame, visitors: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``step`` to the rows of two tables that are addressed to the same block, if it has any residents."""
+    target = _arrow_schema(schema)
+
+    def apply(resident: pa.Table, visiting: pa.Table) -> pa.Table:
+        return step(resident, visiting).cast(target) if resident.num_rows else target.empty_table()
 
     # Both sides may stem from one table; fresh columns keep Spark from confusing them.
     visitors = visitors.select(*(F.col(name).alias(name) for name in visitors.columns))
-    return _by_block(_sent_to_blocks(tiles, margin)).cogroup(_by_block(visitors)).applyInArrow(apply, schema)
+    return _by_block(residents).cogroup(_by_block(visitors)).applyInArrow(apply, schema)
 
 
 def map_lowest_routes(
-    tiles: DataFrame,
-    layer: str,
-    terrain_of: Callable[[Canvas], Terrain],
-    step: Callable[[Canvas, np.ndarray], pa.Table],
-    schema: str,
+    tiles: DataFrame, terrains: Sequence[Callable[[Canvas], Terrain]], step: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
-    """Give ``step`` each block with, per pixel, the level of the lowest eight-connected route to an exit.
+    """Give ``step`` each block and, for each terrain, every pixel's lowest eight-connected route to an exit.
 
-    ``terrain_of`` reads ``layer`` only. Routes may cross any number of blocks: neighbouring blocks share one line
-    of pixels, their *seam*. Each block is first reduced to the links between its seam pixels. That much smaller
-    graph is solved across blocks, and its answers then settle the inside of each block.
+    Routes may cross any number of blocks: neighbouring blocks share one line of pixels, their *seam*. Each block is
+    first reduced to the links between its seam pixels. That much smaller graph is solved across blocks, and its
+    answers then settle the inside of each block. However many terrains there are, tiles are shuffled twice.
     """
     size = block_pixels(tiles)
 
-    def seam_links(canvas: Canvas) -> pa.Table:
-        graph = _PixelGraph(canvas, terrain_of(canvas), size)
-        a, b, weight = graph.seam_links()
-        region = {f"region_{axis}": np.full(len(a), canvas.scalar(f"block_{axis}")) for axis in "yx"}
-        return canvas.rows(**region, a=a, a_tier=_tier(a, size), b=b, b_tier=_tier(b, size), weight=weight)
-
-    def settle(canvas: Canvas, seam: pa.Table) -> pa.Table:
-        return step(canvas, _PixelGraph(canvas, terrain_of(canvas), size).levels(seam))
+    def graphs(canvas: Canvas) -> Iterator[tuple[int, _PixelGraph]]:
+        return enumerate(_PixelGraph(canvas, terrain_of(canvas), size) for terrain_of in terrains)
 
-    terrain = tiles.select("product_id", "tile_y", "tile_x", layer)
-    links = map_blocks(terrain, seam_links, f"product_id string, {LINK_DDL}", margin=2)
+    def seam_links(canvas: Canvas) -> pa.Table:
+        tables = []
+        for terrain, graph in graphs(canvas):
+            a, b, weight = graph.seam_links()
+            place = dict(terrain=terrain, region_y=canvas.scalar("block_y"), region_x=canvas.scalar("block_x"))
+            place = {name: np.full(len(a), value) for name, value in place.items()}
+            tables.append(canvas.rows(**place, a=a, a_tier=_tier(a, size), b=b, b_tier=_tier(b, size), weight=weight))
+        return pa.concat_tables(tables)
+
+    def settle(canvas: Canvas, seams: pa.Table) -> pa.Table:
+        levels = (graph.levels(seams.filter(pc.equal(seams["terrain"], terrain))) for terrain, graph in graphs(canvas))
+        return step(canvas, *levels)
+
+    links = map_blocks(tiles, seam_links, f"product_id string, terrain int, {LINK_DDL}", margin=TILE)
     y, x = pixel_of(F.col("node"))
-    seams = addressed(lowest_routes(links, ["product_id"], first_tier=1), y - 1, x - 1, y, x)
-    return map_blocks_with(tiles, seams, settle, schema, margin=2)
+    seams = addressed(lowest_routes(links, ["product_id", "terrain"], first_tier=1), y - 1, x - 1, y, x)
+    return map_blocks_with(tiles, seams, settle, schema, margin=TILE)
 
 
 def addressed(rows: DataFrame, top: Column, left: Column, bottom: Column, right: Column) -> DataFrame:
@@ -107,7 +121,10 @@ def addressed(rows: DataFrame, top: Column, left: Column, bottom: Column, right:
 
 
 def pack_tiles(pixels: DataFrame, layers: Sequence[str]) -> DataFrame:
-    """Turn pixel rows back into tiles where they are, without a shuffle. A tile may come out in several parts."""
+    """Turn pixel rows back into tiles where they are, without a shuffle.
+
+    A tile may come out in several parts. A pixel may be repeated, and a null never hides its value.
+    """
     kinds = dict(pixels.dtypes)
     schema = ", ".join([TILE_DDL, *(f"{name} array<{kinds[name]}>" for name in layers)])
     target = _arrow_schema(schema)
@@ -121,8 +138,9 @@ def pack_tiles(pixels: DataFrame, layers: Sequence[str]) -> DataFrame:
             _, first, tile = np.unique(keys, return_index=True, return_inverse=True)
             columns = {"product_id": batch["product_id"].take(first), "tile_y": tile_y[first], "tile_x": tile_x[first]}
             for name in layers:
-                cells = np.full((len(first), TILE_CELLS), np.nan)
-                cells[tile, line * TILE + column] = batch[name].to_numpy(zero_copy_only=False)
+                cells = np.full(len(first) * TILE_CELLS, np.nan)
+                has_value = batch[name].is_valid().to_numpy(zero_copy_only=False)
+                cells[(tile * TILE_CELLS + line * TILE + column)[has_value]] = batch[name].drop_null()
                 columns[name] = cell_arrays(cells)
             yield pa.record_batch(columns).cast(target)
 

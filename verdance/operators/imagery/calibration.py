@@ -42,12 +42,15 @@ class Calibration:
     """The gains of every product for the layers of a stack.
 
     Sentinel-2 counts are already scaled reflectance, so layers without a Landsat band need no ``scene_files``.
+    With ``overhead_sun`` the gains leave out the sun's elevation, so that each pixel's own can be applied.
     """
 
-    def __init__(self, scene_files: DataFrame | None, layers: Layers):
+    def __init__(self, scene_files: DataFrame | None, layers: Layers, overhead_sun: bool = False):
         self._bands = {name: by_name for name, by_name in layers.items() if name != "mask"}
         has_landsat = any(sensor.name in by_name for sensor in LANDSAT for by_name in self._bands.values())
-        self._products = Lookup(product_gains(scene_files, self._bands), ["product_id"]) if has_landsat else None
+        self._products = None
+        if has_landsat:
+            self._products = Lookup(product_gains(scene_files, self._bands, overhead_sun), ["product_id"])
 
     def attach(self, stack: DataFrame) -> DataFrame:
         """Add each layer's gains to the tiles, where :func:`gains_of` finds them."""
@@ -66,13 +69,21 @@ class Calibration:
         )
         return stack.withColumn("gains", gains).selectExpr("*", *columns).drop("gains")
 
+    def failures(self, band_tiles: DataFrame) -> DataFrame:
+        """The Landsat products for which no layer's reflectance can be computed, with the ``reason``."""
+        products = band_tiles.where(F.col("sensor") != SENTINEL.name).select("product_id").distinct()
+        has_gains = F.exists("gains", lambda g: (g["gain"] + g["offset"]).isNotNull())
+        is_usable = F.exists("gains", lambda g: (g["gain"] + g["offset"] + g["divisor"]).isNotNull())
+        reason = F.when(F.col("gains").isNull(), "no_metadata").when(~has_gains, "no_gains").when(~is_usable, "no_sun")
+        return self._products.join(products, "left").select("product_id", reason.alias("reason")).dropna()
+
 
 def calibrated_stack(band_tiles: DataFrame, scene_files: DataFrame | None, layers: Layers) -> DataFrame:
     """Stack the layers and attach their gains."""
     return Calibration(scene_files, layers).attach(stack_tiles(band_tiles, layers))
 
 
-def product_gains(scene_files: DataFrame, layers: Layers) -> DataFrame:
+def product_gains(scene_files: DataFrame, layers: Layers, overhead_sun: bool = False) -> DataFrame:
     """For each Landsat product with an MTL, the array ``gains`` with one struct per layer.
 
     A legacy Landsat-7 band has radiance gains only; its divisor then includes the sunlight reaching the Earth.
@@ -97,7 +108,7 @@ def product_gains(scene_files: DataFrame, layers: Layers) -> DataFrame:
             max_count=F.coalesce(band_number("QUANTIZE_CAL_MAX", band), by_sensor(lambda sensor: sensor.max_count)),
         )
 
-    elevation = mtl_number("SUN_ELEVATION")
+    elevation = F.lit(90.0) if overhead_sun else mtl_number("SUN_ELEVATION")
     scenes = computed_once(
         read_mtl(scene_files),
         sun_height=F.when(elevation > 0, F.sin(F.radians(elevation))),
@@ -116,10 +127,13 @@ def stored_layer(layer: str) -> Column:
     return F.transform(F.transform(layer, reflectance), radiometry.stored)
 
 
-def toa_reflectance(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
-    """The stored top-of-atmosphere reflectance of every Landsat band, at each pixel that has any."""
+def toa_reflectance(band_tiles: DataFrame, calibration: Calibration) -> DataFrame:
+    """The stored top-of-atmosphere reflectance of every Landsat band, at each pixel that has any.
+
+    ``calibration`` is that of the layers :data:`LANDSAT_REFLECTIVE`.
+    """
     layers = LANDSAT_REFLECTIVE
-    return _stored_reflectances(stack_pixels(calibrated_stack(band_tiles, scene_files, layers), layers))
+    return _stored_reflectances(stack_pixels(calibration.attach(stack_tiles(band_tiles, layers)), layers))
 
 
 def toa_reflectance_by_local_sun(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
@@ -135,16 +149,6 @@ def toa_reflectance_by_local_sun(band_tiles: DataFrame, scene_files: DataFrame)
     return _stored_reflectances(with_counts(corrected, LANDSAT_REFLECTIVE), F.col("correction"))
 
 
-def uncalibrated_products(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
-    """The Landsat products for which no band's reflectance can be computed, with the ``reason``."""
-    products = band_tiles.where(F.col("sensor") != SENTINEL.name).select("product_id").distinct()
-    has_gains = F.exists("gains", lambda g: (g["gain"] + g["offset"]).isNotNull())
-    is_usable = F.exists("gains", lambda g: (g["gain"] + g["offset"] + g["divisor"]).isNotNull())
-    reason = F.when(F.col("gains").isNull(), "no_metadata").when(~has_gains, "no_gains").when(~is_usable, "no_sun")
-    checked = products.join(product_gains(scene_files, LANDSAT_REFLECTIVE), "product_id", "left")
-    return checked.select("product_id", reason.alias("reason")).where(F.col("reason").isNotNull())
-
-
 def brightness_temperature(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
     """The ``radiance`` and ``celsius`` of both Landsat thermal bands at each pixel with a count."""
 

@@ -38,12 +38,30 @@ def warp(tiles: DataFrame) -> DataFrame:
     return target_pixels(tiles).select(*TARGET, F.get("cells", F.col("spot")).alias("evi"))
 
 
-def target_pixels(tiles: DataFrame) -> DataFrame:
+def warped_extents(tiles: DataFrame, *totals: Column) -> DataFrame:
+    """Per product, a rectangle of whole shared-grid tiles around all its unwrapped :func:`target_pixels`.
+
+    That is ``top``, ``left``, ``height`` and ``width`` in pixels, followed by any further aggregates.
+    """
+    top, left = F.floor(pixels.y_of(F.max("ymax")) / TILE), F.floor(pixels.x_of(F.min("xmin")) / TILE)
+    bottom, right = F.ceil(pixels.y_of(F.min("ymin")) / TILE), F.ceil(pixels.x_of(F.max("xmax")) / TILE)
+    bounds = dict(top=top, left=left, height=bottom - top, width=right - left)
+    in_pixels = ((value * TILE).cast("int").alias(name) for name, value in bounds.items())
+    return with_tile_bounds(tiles).groupBy("product_id").agg(*in_pixels, *totals)
+
+
+def on_the_map(x: Column, pixels_per_step: int = 1) -> Column:
+    """A column of pixels or tiles that may lie beyond the antimeridian, wrapped around the globe."""
+    return F.pmod(x, 360 * PIXELS_PER_DEGREE // pixels_per_step)
+
+
+def target_pixels(tiles: DataFrame, wrap: bool = True) -> DataFrame:
     """One row per shared-grid pixel ``(y, x)`` whose centre falls in a tile, by nearest neighbour.
 
     ``source_y`` and ``source_x`` name the pixel it falls in, and ``spot`` is that pixel's index in the tile.
     Each tile projects the target pixels around it back and keeps its own. Every target thus has exactly one owner,
-    none is skipped, and nothing is shuffled.
+    none is skipped, and nothing is shuffled. Without ``wrap``, ``x`` runs on beyond the antimeridian, so that a scene
+    across it stays in one piece.
     """
     y, x, size = F.col("y"), F.col("x"), F.col("pixel_m")
     targets = (
@@ -58,5 +76,5 @@ def target_pixels(tiles: DataFrame) -> DataFrame:
     )
     source_y, source_x = F.col("source_y"), F.col("source_x")
     is_own = (F.floor(source_y / TILE) == F.col("tile_y")) & (F.floor(source_x / TILE) == F.col("tile_x"))
-    on_the_map = F.pmod(x, 360 * PIXELS_PER_DEGREE)
-    return located.where(is_own).withColumns({"x": on_the_map, "spot": pixels.spot_of(source_y, source_x)})
+    placed = {"x": on_the_map(x) if wrap else x, "spot": pixels.spot_of(source_y, source_x)}
+    return located.where(is_own).withColumns(placed)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,11 @@ from verdance.functions import radiometry
 from verdance.functions.pixels import indexes, quotient
 from verdance.grids import CLASS_NAMES, CLEAR, CLOUD, FILL, MASK_BAND, SHADOW, SNOW, TILE, WATER
 from verdance.kernels.canvas import Canvas
-from verdance.operators.imagery import angles
+from verdance.operators.imagery.angles import view_from_swath
 from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY
-from verdance.operators.imagery.blocks import TILE_DDL, map_blocks, pack_tiles, pixel_of
+from verdance.operators.imagery.blocks import TILE_DDL, map_blocks_with, pack_tiles, pixel_of
 from verdance.operators.imagery.inventory import working_grids
+from verdance.operators.imagery.scene_geometry import scene_geometry
 from verdance.operators.imagery.vegetation import EVI_BANDS
 from verdance.operators.masking import shadows
 from verdance.operators.masking.cloud_detection import CloudDetection, CloudSettings, spectral_stack, stored_infrared
@@ -25,75 +27,77 @@ from verdance.operators.masking.cloud_shapes import (
     CLOUD_BUFFER_M,
     FINEST_PIXEL_M,
     cloud_cores,
-    cloud_fragments,
+    given_classes,
     metres_to,
 )
-from verdance.operators.masking.shadows import ShadowSettings
-from verdance.scaling.lookup import Lookup, lookup_join
-from verdance.scaling.staging import materialize
-from verdance.sensors import LANDSAT, SENSORS, SENTINEL, Sensor
-from verdance.sources.landsat_metadata import read_mtl
-from verdance.sources.sentinel_metadata import angle_nodes, read_tile_xml
-from verdance.sources.tables import empty_table
+from verdance.operators.masking.shadows import ShadowSettings, paint_shadows
+from verdance.scaling.lookup import Lookup
+from verdance.scaling.staging import computed_once, materialize
+from verdance.sensors import SENSORS, Sensor
 
 SHADOW_BUFFER_M = 300
 
-_GEOMETRY = """
-    product_id string, pixel_m int, sun_zenith double, sun_azimuth double, view_zenith double, view_azimuth double,
-    swath struct<centre_y: double, centre_x: double, heading: double, grid_heading: double>"""
 
+@dataclass(frozen=True)
+class MaskSettings:
+    """The safety margins around clouds and shadows in metres, and the thresholds by which both are detected."""
 
-def scene_geometry(stack: DataFrame, scene_files: DataFrame, sensors: Sequence[Sensor]) -> DataFrame:
-    """Per product: pixel size, sun angles, and its ``swath`` (Landsat) or mean viewing angles (Sentinel-2)."""
-    parts = [empty_table(stack.sparkSession, _GEOMETRY)]
-    if any(sensor in LANDSAT for sensor in sensors):
-        parts.append(angles.landsat_swaths(stack.where(F.col("sensor") != SENTINEL.name), read_mtl(scene_files)))
-    if SENTINEL in sensors:
-        means = angles.sentinel_scene_angles(angle_nodes(read_tile_xml(scene_files)))
-        parts.append(means.withColumn("pixel_m", F.lit(SENTINEL.pixel_m)))
-    return reduce(lambda known, more: known.unionByName(more, allowMissingColumns=True), parts)
+    cloud_buffer_m: float = 0
+    shadow_buffer_m: float = 0
+    clouds: CloudSettings = CloudSettings()
+    shadows: ShadowSettings = ShadowSettings()
+
+    def __post_init__(self) -> None:
+        if min(self.cloud_buffer_m, self.shadow_buffer_m) < 0:
+            raise ValueError("a margin cannot be negative")
+
+
+WITH_MARGINS = MaskSettings(CLOUD_BUFFER_M, SHADOW_BUFFER_M)
+
+
+class Classification(NamedTuple):
+    """Tiles with each complete pixel's class as ``mask``, tiles with its unmasked ``evi``, and the scene geometry."""
+
+    classes: DataFrame
+    evi: DataFrame
+    scenes: Lookup
 
 
 def classify(
-    stack: DataFrame,
-    geometry: DataFrame,
-    cloud_settings: CloudSettings = CloudSettings(),
-    shadow_settings: ShadowSettings = ShadowSettings(),
-) -> DataFrame:
-    """Tiles with the unbuffered class (``mask``) and the unmasked ``evi`` of each complete pixel of a stored stack.
-
-    Clouds are detected and smoothed, told apart, and slid away from the sun until they fit a dark hollow.
+    stack: DataFrame, scene_files: DataFrame, sensors: Sequence[Sensor], settings: MaskSettings = MaskSettings()
+) -> Classification:
+    """Classify every complete pixel of a stored spectral stack.
+
+    Clouds are detected and smoothed, told apart, and slid away from the sun until they fit a dark hollow. Both are
+    then widened by their margins; cloud wins where both reach. Only the per-pixel results are stored as a raster.
+    Clouds and hollows are handed from step to step as runs of pixels.
     """
-    detection = CloudDetection(stack, cloud_settings, with_rim=True)
+    detection = CloudDetection(stack, settings.clouds, with_rim=True)
+    surface = F.when(F.col("is_snow"), SNOW).when(F.col("is_water"), WATER).otherwise(CLEAR)
     layers = {
-        "surface": F.when(F.col("is_snow"), SNOW).when(F.col("is_water"), WATER).otherwise(CLEAR),
-        "cloud": F.col("is_cloud").cast("int"),
+        "surface": (surface * F.when(F.col("is_cloud"), -1).otherwise(1)).cast("tinyint"),
         "infrared": stored_infrared(),
         "evi": radiometry.evi(*(radiometry.stored(F.col(name)) for name in EVI_BANDS)),
     }
-    detected = pack_tiles(detection.pixels().withColumns(layers), list(layers))
-    schema = f"{TILE_DDL}, mask array<int>, infrared array<int>, evi array<float>"
-    smoothed = materialize(map_blocks(detected, _smooth, schema, margin=1))
-
-    rimmed = lookup_join(smoothed, detection.thresholds.select("product_id", "rim"), ["product_id"], "left")
-    ground = materialize(shadows.flood_hollows(rimmed, "infrared", ["mask", "evi"], shadow_settings))
-    fragments = materialize(_with_drift(cloud_fragments(smoothed), geometry))
-    matches = shadows.match_shadows(fragments, ground, shadow_settings)
-    return shadows.paint_shadows(fragments, matches, ground, ["evi"], shadow_settings)
-
+    detected = materialize(pack_tiles(detection.pixels().withColumns(layers), list(layers)))
+    rims = detection.thresholds.select("product_id", "rim")
+    scenes = Lookup(scene_geometry(stack, scene_files, sensors).join(rims, "product_id", "left"), ["product_id"])
 
-def buffered(classes: DataFrame, cloud_m: float = CLOUD_BUFFER_M, shadow_m: float = SHADOW_BUFFER_M) -> DataFrame:
-    """Widen shadows and clouds by a safety margin. Cloud wins where both reach, and fill stays fill."""
+    landscape = scenes.part(F.lit(True), "rim").join(detected.drop("evi"))
+    shapes = materialize(shadows.clouds_and_hollows(landscape, "infrared", _smoothed_classes, settings.shadows))
+    shapes = _with_drift(scenes.join(shapes).where(_is_sunlit()))
 
-    def step(canvas: Canvas) -> pa.Table:
-        mask, pixel_m = canvas.layer("mask"), canvas.scalar("pixel_m")
-        widened = mask.copy()
-        for pixel_class, reach_m in ((SHADOW, shadow_m), (CLOUD, cloud_m)):
-            widened[~np.isnan(mask) & (metres_to(mask == pixel_class, pixel_m, reach_m) <= reach_m)] = pixel_class
-        return canvas.own_tiles(mask=widened)
+    def paint(canvas: Canvas, cast: pa.Table) -> pa.Table:
+        mask = _smoothed_classes(canvas)
+        paint_shadows(canvas, mask, cast, settings.shadows)
+        return canvas.own_tiles(mask=_widened(mask, canvas.scalar("pixel_m"), settings))
 
-    margin = int(max(cloud_m, shadow_m) // FINEST_PIXEL_M)
-    return map_blocks(classes.select(*TILE_KEY, "pixel_m", "mask"), step, f"{TILE_DDL}, mask array<int>", margin)
+    reach = int(max(settings.cloud_buffer_m, settings.shadow_buffer_m) // FINEST_PIXEL_M)
+    cast = shadows.cast_shadows(shapes, shadows.match_shadows(shapes, settings.shadows), reach, settings.shadows)
+    ground = scenes.part(F.lit(True), "pixel_m").join(detected.select(*TILE_KEY, "surface"))
+    margin = reach + settings.shadows.slack_pixels + 1
+    classes = map_blocks_with(ground, cast, paint, f"{TILE_DDL}, mask array<int>", margin)
+    return Classification(classes, detected.select(*TILE_KEY, "evi"), scenes)
 
 
 def full_masks(band_tiles: DataFrame, scene_files: DataFrame, sensors: Sequence[Sensor] = SENSORS) -> DataFrame:
@@ -103,7 +107,7 @@ def full_masks(band_tiles: DataFrame, scene_files: DataFrame, sensors: Sequence[
     """
     stack = materialize(spectral_stack(band_tiles, scene_files, sensors))
     grids = Lookup(working_grids(band_tiles), ["product_id"])
-    classes = buffered(grids.join(classify(stack, scene_geometry(stack, scene_files, sensors))))
+    classes = classify(stack, scene_files, sensors, WITH_MARGINS).classes
     sized = grids.join(stack.select(*TILE_KEY).join(classes, list(TILE_KEY), "left")).withColumns(
         {
             "h": F.least(F.col("height") - F.col("tile_y") * TILE, F.lit(TILE)),
@@ -136,7 +140,7 @@ def mask_agreement(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
     ``share`` is their part of the supplied class. A drop in it shows that the thresholds or the masks have drifted.
     """
     stack = materialize(spectral_stack(band_tiles, scene_files, SENSORS, "mask"))
-    detected = classify(stack, scene_geometry(stack, scene_files, SENSORS)).withColumnRenamed("mask", "detected")
+    detected = classify(stack, scene_files, SENSORS).classes.withColumnRenamed("mask", "detected")
     both = detected.join(stack.select(*TILE_KEY, "sensor", F.col("mask").alias("supplied")), list(TILE_KEY))
     pixels = both.select("sensor", F.inline(F.arrays_zip("supplied", "detected")))
     names = (_class_name(F.col(side)).alias(f"{side}_class") for side in ("supplied", "detected"))
@@ -158,8 +162,8 @@ def cloud_heights(tiles: DataFrame, suns: DataFrame, settings: ShadowSettings =
     drift_y, drift_x = shadows.shadow_drift(F.col("sun_zenith"), F.col("sun_azimuth"))
     sunlit = suns.where(_is_sunlit()).join(tiles.select("product_id", "pixel_m").distinct(), "product_id")
     drifts = Lookup(sunlit.select("product_id", drift_y.alias("drift_y"), drift_x.alias("drift_x")), ["product_id"])
-    fragments = materialize(drifts.join(cloud_fragments(tiles)))
-    matches = shadows.match_shadows(fragments, shadows.flood_hollows(tiles, "nir", ["mask"], settings), settings)
+    shapes = shadows.clouds_and_hollows(tiles.select(*TILE_KEY, "nir", "mask"), "nir", given_classes, settings)
+    matches = shadows.match_shadows(materialize(drifts.join(shapes)), settings)
     first_y, first_x = pixel_of(F.col("cloud"))
     shifted = drifts.join(matches).withColumns({"first_y": first_y, "first_x": first_x, **shadows.shadow_shift()})
     return shifted.select("product_id", "first_y", "first_x", "score", "height_m", "dy", "dx")
@@ -173,20 +177,26 @@ def _is_sunlit() -> Column:
     return (F.col("sun_zenith") < 90) & F.col("sun_azimuth").isNotNull()
 
 
-def _smooth(canvas: Canvas) -> pa.Table:
-    mask = canvas.layer("surface")
-    mask[cloud_cores(canvas.layer("cloud") == 1) & ~np.isnan(mask)] = CLOUD
-    return canvas.own_tiles(mask=mask, infrared=canvas.layer("infrared"), evi=canvas.layer("evi"))
+def _smoothed_classes(canvas: Canvas) -> np.ndarray:
+    """The classes before shadows. The layer ``surface`` holds the class of the ground, negated where cloud was seen."""
+    surface = canvas.layer("surface")
+    return np.where(cloud_cores(surface < 0) & ~np.isnan(surface), CLOUD, np.abs(surface))
+
+
+def _widened(mask: np.ndarray, pixel_m: int, settings: MaskSettings) -> np.ndarray:
+    widened = mask.copy()
+    for pixel_class, reach_m in ((SHADOW, settings.shadow_buffer_m), (CLOUD, settings.cloud_buffer_m)):
+        widened[~np.isnan(mask) & (metres_to(mask == pixel_class, pixel_m, reach_m) <= reach_m)] = pixel_class
+    return widened
 
 
-def _with_drift(fragments: DataFrame, geometry: DataFrame) -> DataFrame:
+def _with_drift(placed: DataFrame) -> DataFrame:
     """A cloud is pictured away from the satellite and casts its shadow away from the sun; the drift joins the two."""
-    placed = lookup_join(fragments, geometry.where(_is_sunlit()), ["product_id"])
-    zenith, azimuth = angles.view_from_swath(*pixel_of(F.col("cloud")))
-    seen = placed.withColumns(
-        {"view_zenith": F.coalesce("view_zenith", zenith), "view_azimuth": F.coalesce("view_azimuth", azimuth)}
+    zenith, azimuth = view_from_swath(*pixel_of(F.greatest("cloud", F.lit(0))))
+    seen = computed_once(
+        placed, view_zenith=F.coalesce("view_zenith", zenith), view_azimuth=F.coalesce("view_azimuth", azimuth)
     )
     sun = shadows.shadow_drift(F.col("sun_zenith"), F.col("sun_azimuth"))
     view = shadows.shadow_drift(F.col("view_zenith"), F.col("view_azimuth"))
     drift_y, drift_x = (cast - F.coalesce(pictured, F.lit(0.0)) for cast, pictured in zip(sun, view))
-    return seen.select(*fragments.columns, drift_y.alias("drift_y"), drift_x.alias("drift_x"))
+    return computed_once(seen, drift_y=drift_y, drift_x=drift_x)

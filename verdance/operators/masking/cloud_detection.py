@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdance.functions import radiometry
-from verdance.operators.imagery.bands import role_layers, stack_pixels
-from verdance.operators.imagery.calibration import VISIBLE, calibrated_stack, gains_of, is_saturated
+from verdance.operators.imagery.angles import sun_height, with_sun_heights
+from verdance.operators.imagery.bands import role_layers, stack_spots, stack_tiles, with_counts
+from verdance.operators.imagery.calibration import VISIBLE, Calibration, gains_of, is_saturated
 from verdance.scaling.lookup import Lookup
 from verdance.scaling.percentiles import exact_percentile
 from verdance.scaling.staging import computed_once
-from verdance.sensors import SENSORS, Sensor, by_sensor
+from verdance.sensors import SENSORS, SENTINEL, Sensor, by_sensor
+from verdance.sources.landsat_metadata import read_mtl
 
 REFLECTIVE = (*VISIBLE, "nir", "swir1", "swir2")
 
@@ -51,29 +53,50 @@ class CloudSettings:
 
 
 def spectral_stack(
-    band_tiles: DataFrame, scene_files: DataFrame | None, sensors: Sequence[Sensor] = SENSORS, *further_roles: str
+    band_tiles: DataFrame,
+    scene_files: DataFrame | None,
+    sensors: Sequence[Sensor] = SENSORS,
+    *further_roles: str,
+    local_sun: bool = False,
 ) -> DataFrame:
-    """The calibrated stack of the bands that cloud detection reads."""
+    """The calibrated stack of the bands that cloud detection reads.
+
+    With ``local_sun``, each Landsat pixel is lit by the sun as it stood over that pixel at the scene's time, in
+    place of the elevation that the metadata states for the scene's centre.
+    """
     layers = role_layers(*REFLECTIVE, "cirrus", "thermal", *further_roles, sensors=sensors)
-    stack = calibrated_stack(band_tiles, scene_files, layers)
+    stack = Calibration(scene_files, layers, overhead_sun=local_sun).attach(stack_tiles(band_tiles, layers))
+    if local_sun:
+        stack = with_sun_heights(stack, read_mtl(scene_files))
     return stack.withColumn("has_thermal", by_sensor(lambda sensor: "thermal" in sensor.roles))
 
 
-def spectral_pixels(stack: DataFrame, settings: CloudSettings = CloudSettings()) -> DataFrame:
-    """Each complete pixel with its reflectances, ``celsius``, indices and the results of the per-pixel tests.
+def complete_pixels(spots: DataFrame) -> DataFrame:
+    """The rows of a spectral stack whose ``spot`` is a complete pixel, with its reflectances and ``celsius``.
 
     A pixel is complete if it has all six reflectances and, where the sensor measures one, a temperature.
     """
-    blue, green, red, nir, swir1, swir2 = map(F.col, REFLECTIVE)
-    celsius, has_thermal = F.col("celsius"), F.col("has_thermal")
+    counts = with_counts(spots, (*REFLECTIVE, "cirrus", "thermal"))
+    reflectances = {name: radiometry.reflectance(F.col(name), gains_of(name)) for name in (*REFLECTIVE, "cirrus")}
+    if "sun_here" in spots.columns:
+        light = F.when(F.col("sensor") == SENTINEL.name, 1.0).otherwise(sun_height(F.col("spot")))
+        counts = computed_once(counts, light=light).where(F.col("light") > 0)
+        reflectances = {name: value / F.col("light") for name, value in reflectances.items()}
     physical = computed_once(
-        stack_pixels(stack, (*REFLECTIVE, "cirrus", "thermal")),
-        **{name: radiometry.reflectance(F.col(name), gains_of(name)) for name in (*REFLECTIVE, "cirrus")},
+        counts,
+        **reflectances,
         celsius=radiometry.celsius(radiometry.linear(F.col("thermal"), gains_of("thermal")), gains_of("thermal")),
         green_saturated=is_saturated("green"),
         red_saturated=is_saturated("red"),
     )
-    complete = physical.dropna(subset=list(REFLECTIVE)).where(celsius.isNotNull() | ~has_thermal)
+    return physical.dropna(subset=list(REFLECTIVE)).where(F.isnotnull("celsius") | ~F.col("has_thermal"))
+
+
+def spectral_pixels(stack: DataFrame, settings: CloudSettings = CloudSettings()) -> DataFrame:
+    """Each complete pixel with its reflectances, ``celsius``, indices and the results of the per-pixel tests."""
+    blue, green, red, nir, swir1, swir2 = map(F.col, REFLECTIVE)
+    celsius, has_thermal = F.col("celsius"), F.col("has_thermal")
+    complete = complete_pixels(stack_spots(stack))
     mean = (blue + green + red) / 3
     indexed = complete.withColumns(
         {

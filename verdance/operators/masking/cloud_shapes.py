@@ -5,6 +5,9 @@ The functions take tiles whose ``mask`` layer holds a class per pixel.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +23,15 @@ from verdance.sensors import SENSORS
 CLOUD_BUFFER_M = 150
 MAJORITY = 5
 FINEST_PIXEL_M = min(sensor.pixel_m for sensor in SENSORS)
+FRAGMENT_DDL = """
+    product_id string, block_y int, block_x int, cloud bigint, runs array<struct<y: int, x: int, length: int>>"""
+
+ClassReader = Callable[[Canvas], np.ndarray]
+
+
+def given_classes(canvas: Canvas) -> np.ndarray:
+    """The classes of a block as its tiles have them."""
+    return canvas.layer("mask")
 
 
 def cloud_cores(is_cloud: np.ndarray) -> np.ndarray:
@@ -53,8 +65,7 @@ def cloud_fragments(tiles: DataFrame) -> DataFrame:
     A cloud is named by the id of its first pixel. However large it is, no row holds more than a block of it.
     """
     cloudy = tiles.where(F.array_contains("mask", CLOUD)).select(*TILE_KEY, "mask")
-    schema = "product_id string, cloud bigint, runs array<struct<y: int, x: int, length: int>>"
-    return map_lowest_routes(cloudy, "mask", _cloud_terrain, _fragments, schema)
+    return map_lowest_routes(cloudy, [partial(cloud_terrain, given_classes)], label_runs, FRAGMENT_DDL)
 
 
 def measure_clouds(fragments: DataFrame) -> DataFrame:
@@ -77,16 +88,17 @@ def measure_clouds(fragments: DataFrame) -> DataFrame:
     )
 
 
-def _cloud_terrain(canvas: Canvas) -> Terrain:
+def cloud_terrain(classes_of: ClassReader, canvas: Canvas) -> Terrain:
     """Moving within a cloud is free, and leaving it costs the pixel's id. Only a top left corner can be the least."""
-    is_cloud = canvas.layer("mask") == CLOUD
+    is_cloud = classes_of(canvas) == CLOUD
     is_corner = is_cloud.copy()
     is_corner[1:] &= ~is_cloud[:-1]
     is_corner[:, 1:] &= ~is_cloud[:, :-1]
     return Terrain(is_cloud, np.full(canvas.shape, LOWEST), is_corner, pixel_ids(*canvas.coordinates()))
 
 
-def _fragments(canvas: Canvas, labels: np.ndarray) -> pa.Table:
+def label_runs(canvas: Canvas, labels: np.ndarray) -> pa.Table:
+    """The block's own labelled pixels as rows of :data:`FRAGMENT_DDL`. Different labels must not lie side by side."""
     own = canvas.own()
     labels = labels[own]
     changes = np.diff(labels != LOWEST, axis=1, prepend=False, append=False)
@@ -97,4 +109,5 @@ def _fragments(canvas: Canvas, labels: np.ndarray) -> pa.Table:
     clouds, first_runs = np.unique(labels[line, start], return_index=True)
     y, x = line + canvas.top + own[0].start, start + canvas.left + own[1].start
     runs = pa.StructArray.from_arrays([y, x, length], ["y", "x", "length"])
-    return canvas.rows(cloud=clouds, runs=pa.ListArray.from_arrays(np.append(first_runs, len(runs)), runs))
+    block = {name: np.full(len(clouds), canvas.scalar(name)) for name in ("block_y", "block_x")}
+    return canvas.rows(**block, cloud=clouds, runs=pa.ListArray.from_arrays(np.append(first_runs, len(runs)), runs))

@@ -8,22 +8,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdance.functions import radiometry
-from verdance.functions.pixels import pixel_x, pixel_y
 from verdance.grids import CLOUD, SHADOW, WATER
 from verdance.kernels.canvas import Canvas, neighbourhood_sum, squared_distance
+from verdance.kernels.drainage import LOWEST
 from verdance.operators.imagery import blocks
 from verdance.operators.imagery.bands import TILE_KEY
-from verdance.operators.imagery.blocks import TILE_DDL, Terrain
+from verdance.operators.imagery.blocks import BLOCK_KEY, Terrain
+from verdance.operators.masking.cloud_shapes import FRAGMENT_DDL, ClassReader, cloud_terrain, label_runs
 from verdance.scaling.lookup import lookup_join
 from verdance.scaling.staging import computed_once
 
+HOLLOW = -1
+
 _LOOKUPS_AT_ONCE = 1_000_000
 _COUNT_BITS = 32
 
@@ -41,37 +46,40 @@ class ShadowSettings:
     slack_pixels: int = 3
 
 
-def flood_hollows(
-    tiles: DataFrame, layer: str, keep: Sequence[str] = (), settings: ShadowSettings = ShadowSettings()
-) -> DataFrame:
-    """Flood a layer of stored reflectance as if it were a landscape that drains wherever it has no value.
+def shadow_candidates(tiles: DataFrame, settings: ShadowSettings = ShadowSettings()) -> DataFrame:
+    """The *dark* pixels, with their ``nir`` and the ``filled_nir`` above it.
 
-    The result has the layers in ``keep`` and ``filled``: the water level over pixels that lie deep enough to be
-    *dark*, and null elsewhere. If the tiles have a column ``rim``, water stands at least that high, so that a
-    shadow at the edge of a scene is still a hollow.
+    Stored reflectance is flooded as if it were a landscape that drains wherever it has no value. A pixel is dark if
+    it lies deep enough under water.
     """
-    rim = [name for name in tiles.columns if name == "rim"]
 
     def step(canvas: Canvas, levels: np.ndarray) -> pa.Table:
-        if rim and canvas.scalar("rim") is not None:
-            levels = np.maximum(levels, int(canvas.scalar("rim")))
-        filled = np.where(levels > canvas.layer(layer) + settings.min_depth, levels, np.nan)
-        return canvas.own_tiles(filled=filled, **{name: canvas.layer(name) for name in keep})
+        y, x, nir, levels = (raster[canvas.own()] for raster in (*canvas.coordinates(), canvas.layer("nir"), levels))
+        is_dark = levels > nir + settings.min_depth
+        return canvas.rows(y=y[is_dark], x=x[is_dark], nir=nir[is_dark], filled_nir=levels[is_dark])
 
-    kinds = dict(tiles.dtypes)
-    schema = ", ".join([TILE_DDL, "filled array<int>", *(f"{name} {kinds[name]}" for name in keep)])
-    needed = tiles.select(*TILE_KEY, *sorted({layer, *keep}), *rim)
-    return blocks.map_lowest_routes(needed, layer, partial(_landscape, layer), step, schema)
+    schema = "product_id string, y int, x int, nir int, filled_nir int"
+    return blocks.map_lowest_routes(tiles.select(*TILE_KEY, "nir"), [partial(_landscape, "nir")], step, schema)
 
 
-def shadow_candidates(tiles: DataFrame, settings: ShadowSettings = ShadowSettings()) -> DataFrame:
-    """The dark pixels, with their ``nir`` and the ``filled_nir`` above it."""
-    spot = F.col("spot")
-    flooded = flood_hollows(tiles, "nir", ["nir"], settings)
-    spots = flooded.select("*", F.posexplode("filled").alias("spot", "filled_nir"))
-    return spots.where(F.col("filled_nir").isNotNull()).select(
-        "product_id", pixel_y(spot).alias("y"), pixel_x(spot).alias("x"), F.get("nir", spot).alias("nir"), "filled_nir"
-    )
+def clouds_and_hollows(
+    tiles: DataFrame, layer: str, classes_of: ClassReader, settings: ShadowSettings = ShadowSettings()
+) -> DataFrame:
+    """The fragments of all clouds, and each block's dark pixels of ``layer`` as one more whose cloud is ``HOLLOW``.
+
+    If the tiles have a column ``rim``, water stands at least that high, so that a shadow at the edge of a scene is
+    still a hollow.
+    """
+    has_rim = "rim" in tiles.columns
+
+    def step(canvas: Canvas, labels: np.ndarray, levels: np.ndarray) -> pa.Table:
+        if has_rim and canvas.scalar("rim") is not None:
+            levels = np.maximum(levels, int(canvas.scalar("rim")))
+        hollows = np.where(levels > canvas.layer(layer) + settings.min_depth, HOLLOW, LOWEST)
+        return pa.concat_tables([label_runs(canvas, labels), label_runs(canvas, hollows)])
+
+    terrains = [partial(cloud_terrain, classes_of), partial(_landscape, layer)]
+    return blocks.map_lowest_routes(tiles, terrains, step, FRAGMENT_DDL)
 
 
 def shadow_drift(zenith: Column, azimuth: Column) -> tuple[Column, Column]:
@@ -80,27 +88,28 @@ def shadow_drift(zenith: Column, azimuth: Column) -> tuple[Column, Column]:
     return reach * F.cos(F.radians(azimuth)), -reach * F.sin(F.radians(azimuth))
 
 
-def match_shadows(fragments: DataFrame, ground: DataFrame, settings: ShadowSettings = ShadowSettings()) -> DataFrame:
+def match_shadows(shapes: DataFrame, settings: ShadowSettings = ShadowSettings()) -> DataFrame:
     """Each cloud's best ``score`` and, if that is good enough, the lowest ``height_m`` at which it is reached.
 
-    ``fragments`` carry their ``drift_y`` and ``drift_x``; ``ground`` has the layers ``mask`` and ``filled``. The
-    score is the share of the shifted cloud that lands on dark pixels, not counting what lands on cloud. Fragments
-    travel to the blocks along their shadow's path, where a whole run costs two lookups per height.
+    ``shapes`` are :func:`clouds_and_hollows` with their ``drift_y`` and ``drift_x``. The score is the share of the
+    shifted cloud that lands on dark pixels, not counting what lands on cloud. Fragments travel to the blocks along
+    their shadow's path, where a whole run costs two lookups per height.
     """
-    heights = np.array(settings.heights_m)
+    heights, size = np.array(settings.heights_m), blocks.block_pixels(shapes)
 
-    def count_landings(canvas: Canvas, visiting: pa.Table) -> pa.Table:
-        counts = _landings(canvas, visiting, heights)
+    def count_landings(resident: pa.Table, visiting: pa.Table) -> pa.Table:
+        frame = _Frame(resident["block_y"][0].as_py() * size, resident["block_x"][0].as_py() * size, (size, size))
+        counts = _landings(frame, resident, visiting, heights)
         height, fragment = np.nonzero(counts)
         on_cloud, on_dark = np.divmod(counts[height, fragment], 2**_COUNT_BITS)
-        cloud = visiting["cloud"].to_numpy()[fragment]
-        return canvas.rows(cloud=cloud, height_m=heights[height], on_cloud=on_cloud, on_dark=on_dark)
+        clouds = {name: visiting[name].take(fragment) for name in cloud}
+        return pa.table(dict(clouds, height_m=heights[height], on_cloud=on_cloud, on_dark=on_dark))
 
-    cloud = ["product_id", "cloud"]
+    cloud, fragments = ["product_id", "cloud"], shapes.where(F.col("cloud") != HOLLOW)
     schema = "product_id string, cloud bigint, height_m int, on_cloud bigint, on_dark bigint"
     travelling = _along_shadow_paths(fragments.select(*cloud, "runs", "drift_y", "drift_x"), settings.heights_m)
     tried = (
-        blocks.map_blocks_with(ground.select(*TILE_KEY, "mask", "filled"), travelling, count_landings, schema)
+        blocks.meet_in_blocks(shapes.select(*BLOCK_KEY, "cloud", "runs"), travelling, count_landings, schema)
         .groupBy(*cloud, "height_m")
         .agg(F.sum("on_cloud").alias("on_cloud"), F.sum("on_dark").alias("on_dark"))
         .where(F.col("on_dark") > 0)
@@ -120,37 +129,32 @@ def shadow_shift() -> dict[str, Column]:
     return {f"d{axis}": radiometry.nearest_integer(F.col("height_m") * F.col(f"drift_{axis}")) for axis in "yx"}
 
 
-def paint_shadows(
-    fragments: DataFrame,
-    matches: DataFrame,
-    ground: DataFrame,
-    keep: Sequence[str] = (),
-    settings: ShadowSettings = ShadowSettings(),
-) -> DataFrame:
-    """``ground`` with the dark pixels under or next to each matched cloud's shifted outline marked as shadow."""
-    slack = settings.slack_pixels
-
-    def paint(canvas: Canvas, visiting: pa.Table) -> pa.Table:
-        runs = _Runs(canvas, visiting)
-        starts, ends = runs.shifted(*(visiting[name].to_numpy() for name in ("dy", "dx")))
-        size = canvas.shape[0] * runs.stride
-        depth = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))
-        mask = canvas.layer("mask")
-        is_under = (depth.reshape(-1, runs.stride)[:, :-1] > 0) & ~np.isnan(mask)
-        # Water is dark anyway, so it gets no benefit of the doubt.
-        is_beside = (squared_distance(is_under, slack) <= slack**2) & (mask != WATER)
-        mask[(is_under | is_beside) & ~np.isnan(canvas.layer("filled")) & (mask != CLOUD)] = SHADOW
-        return canvas.own_tiles(mask=mask, **{name: canvas.layer(name) for name in keep})
-
-    matched = matches.where(F.col("height_m").isNotNull())
-    shifted = lookup_join(fragments, matched, ["product_id", "cloud"]).withColumns(shadow_shift())
+def cast_shadows(shapes: DataFrame, matches: DataFrame, margin: int, settings: ShadowSettings) -> DataFrame:
+    """The hollows and each matched cloud's shifted outline, addressed to the blocks that :func:`paint_shadows` needs
+    them in to get ``margin`` pixels around its own right."""
+    is_hollow, dy, dx = F.col("cloud") == HOLLOW, F.col("dy"), F.col("dx")
+    heights = lookup_join(shapes, matches.where(F.isnotnull("height_m")), ["product_id", "cloud"], "left")
+    shifted = heights.withColumn("height_m", F.when(is_hollow, 0).otherwise(F.col("height_m")))
+    outlines = shifted.dropna(subset=["height_m"]).withColumns(shadow_shift())
+    reach = margin + F.when(is_hollow, 0).otherwise(settings.slack_pixels)
     top, left, bottom, right = _run_bounds()
-    dy, dx = F.col("dy"), F.col("dx")
-    outlines = shifted.select("product_id", "runs", dy, dx)
-    visitors = blocks.addressed(outlines, top + dy - slack, left + dx - slack, bottom + dy + slack, right + dx + slack)
-    kinds = dict(ground.dtypes)
-    schema = ", ".join([TILE_DDL, *(f"{name} {kinds[name]}" for name in ("mask", *keep))])
-    return blocks.map_blocks_with(ground, visitors, paint, schema, margin=slack)
+    corners = (top + dy - reach, left + dx - reach, bottom + dy + reach, right + dx + reach)
+    return blocks.addressed(outlines.select("product_id", "cloud", "runs", dy, dx), *corners)
+
+
+def paint_shadows(canvas: Canvas, mask: np.ndarray, cast: pa.Table, settings: ShadowSettings) -> None:
+    """Mark as shadow the dark pixels of ``mask`` that lie under or next to an outline of :func:`cast_shadows`."""
+    frame, slack = _Frame(canvas.top, canvas.left, canvas.shape), settings.slack_pixels
+    is_dark, is_under = (_Runs(frame, rows).covered(rows["dy"], rows["dx"]) for rows in _hollows_and_clouds(cast))
+    is_under &= ~np.isnan(mask)
+    # Water is dark anyway, so it gets no benefit of the doubt.
+    is_beside = (squared_distance(is_under, slack) <= slack**2) & (mask != WATER)
+    mask[(is_under | is_beside) & is_dark & (mask != CLOUD)] = SHADOW
+
+
+def _hollows_and_clouds(shapes: pa.Table) -> tuple[pa.Table, pa.Table]:
+    is_hollow = pc.equal(shapes["cloud"], HOLLOW)
+    return shapes.filter(is_hollow), shapes.filter(pc.invert(is_hollow))
 
 
 def _landscape(layer: str, canvas: Canvas) -> Terrain:
@@ -194,17 +198,32 @@ def _along_shadow_paths(fragments: DataFrame, heights: range) -> DataFrame:
     return visits.where((F.col("block_y") >= 0) & (F.col("block_x") >= 0))
 
 
+class _Frame(NamedTuple):
+    """The rectangle of a raster that a step works on."""
+
+    top: int
+    left: int
+    shape: tuple[int, int]
+
+
 class _Runs:
-    """The runs of all visiting fragments, as positions in a canvas that has one spare column on the right."""
+    """The runs of some fragments, as positions in a frame that has one spare column on the right."""
 
-    def __init__(self, canvas: Canvas, fragments: pa.Table):
+    def __init__(self, frame: _Frame, fragments: pa.Table):
         lists = fragments["runs"].combine_chunks()
         y, x, self._length = (field.to_numpy().astype(np.int64) for field in lists.flatten().flatten())
-        self._y, self._x = y - canvas.top, x - canvas.left
-        self._height, self._width = canvas.shape
+        self._y, self._x = y - frame.top, x - frame.left
+        self._height, self._width = frame.shape
         self.stride = self._width + 1
         self.fragment = lists.value_parent_indices().to_numpy()
 
+    def covered(self, dy: Sequence[int], dx: Sequence[int]) -> np.ndarray:
+        """The pixels of the frame that lie under any run once each fragment is shifted."""
+        starts, ends = self.shifted(np.asarray(dy), np.asarray(dx))
+        size = self._height * self.stride
+        depth = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))
+        return depth.reshape(-1, self.stride)[:, :-1] > 0
+
     def shifted(self, dy: np.ndarray, dx: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each run starts and ends once its fragment is shifted. Parts beyond the canvas are cut off."""
         y, x = self._y + dy[..., self.fragment], self._x + dx[..., self.fragment]
@@ -213,13 +232,15 @@ class _Runs:
         return starts * is_inside, ends * is_inside
 
 
-def _landings(canvas: Canvas, fragments: pa.Table, heights: np.ndarray) -> np.ndarray:
+def _landings(frame: _Frame, ground: pa.Table, fragments: pa.Table, heights: np.ndarray) -> np.ndarray:
     """By height and fragment, the pixels landing on cloud (in the high bits) and on dark ground (in the low bits)."""
     if not fragments.num_rows:
         return np.zeros((0, 0), np.int64)
-    worth = np.where(canvas.layer("mask") == CLOUD, 2**_COUNT_BITS, ~np.isnan(canvas.layer("filled")))
+    unmoved = np.zeros(ground.num_rows, np.int64)
+    is_dark, is_cloud = (_Runs(frame, rows).covered(unmoved, unmoved) for rows in _hollows_and_clouds(ground))
+    worth = np.where(is_cloud, 2**_COUNT_BITS, is_dark)
     running = np.pad(worth.cumsum(axis=1), ((0, 0), (1, 0))).ravel()
-    runs = _Runs(canvas, fragments)
+    runs = _Runs(frame, fragments)
     first_runs = np.flatnonzero(np.diff(runs.fragment, prepend=-1))
     counts = []
     for some in np.array_split(heights, 1 + len(heights) * len(runs.fragment) // _LOOKUPS_AT_ONCE):

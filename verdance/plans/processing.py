@@ -5,26 +5,33 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdance.functions.keys import product_scene_id
-from verdance.functions.radiometry import is_obscured
-from verdance.operators.analysis import granules
+from verdance.functions import pixels
+from verdance.functions.keys import product_of_folder, product_scene_id, product_sensor
+from verdance.functions.paths import joined
+from verdance.functions.radiometry import is_obscured, is_valid_evi
+from verdance.grids import NO_DATA, TILE
+from verdance.operators.acquisition.transfers import LANDING, classify_landed_files
+from verdance.operators.analysis.composites import pixel_rows
 from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY
+from verdance.operators.imagery.blocks import pack_tiles
 from verdance.operators.imagery.inventory import band_completeness
-from verdance.operators.imagery.warp import warp
-from verdance.operators.masking import class_mask
-from verdance.operators.masking.cloud_detection import spectral_stack
+from verdance.operators.imagery.warp import on_the_map, target_pixels, warped_extents
+from verdance.operators.masking.class_mask import Classification, MaskSettings, classify
+from verdance.operators.masking.cloud_detection import complete_pixels, spectral_stack
 from verdance.plans.publishing import MAP_ROOT, add_to_catalogue, granule_path, write_granules
-from verdance.scaling.lookup import lookup_join
-from verdance.scaling.staging import computed_once, materialize
+from verdance.scaling.lookup import Lookup, lookup_join
+from verdance.scaling.staging import materialize, spread_by
 from verdance.sensors import SENTINEL, Sensor, sensors_named
+from verdance.sources import geotiff, scene_folders, storage
 from verdance.sources.landsat_metadata import mtl_files
+from verdance.sources.object_store import list_folders, list_objects
 from verdance.sources.sentinel_metadata import read_tile_xml
 from verdance.sources.tables import append_missing, read_table
 
-_FINISHED = "product_id string, granule string, n_pixels bigint, n_masked bigint, mean_evi double"
+_FINISHED = "product_id string, granule string, n_pixels bigint, n_masked bigint, mean_evi double, uri string"
 
 
 def process_scenes(
@@ -34,24 +41,31 @@ def process_scenes(
     run_day: date,
     output_dir: str,
     catalogue_dir: str,
+    *,
+    settings: MaskSettings = MaskSettings(),
+    local_sun: bool = False,
     map_root: str = MAP_ROOT,
 ) -> DataFrame:
     """Calibrate, mask, warp and publish every product of one or several sensors, and tell what became of each.
 
+    ``settings`` holds the margins and thresholds of the mask; by default there are no margins. With ``local_sun``
+    each Landsat pixel is calibrated for its own sun elevation.
+
     A product that cannot be processed goes to ``quarantine`` with its ``reason``; the next run tries it again.
     The others are written below ``granules/<processing month>``, then added to the catalogue, and last recorded
-    as ``finished``. Every step can be repeated without effect, and a restart skips the finished products.
+    as ``finished`` with the ``uri`` of their file. Those whose metadata doesn't say where the sun stood are listed in
+    ``metadata_report``. Every step can be repeated without effect, and a restart skips the finished products.
     """
-    chosen = sensors_named(sensors)
-    band_tiles = band_tiles.where(F.col("sensor").isin([sensor.name for sensor in chosen]))
-    finished = read_table(band_tiles.sparkSession, f"{output_dir}/finished", _FINISHED)
-    products = materialize(_screen(band_tiles, scene_files, chosen))
-    waiting = products.where(F.col("reason").isNull()).join(finished, "product_id", "left_anti").select("product_id")
-
-    tiles = lookup_join(band_tiles, waiting, ["product_id"], "left_semi")
-    stack = materialize(spectral_stack(tiles, scene_files, chosen))
-    classes = materialize(class_mask.classify(stack, class_mask.scene_geometry(stack, scene_files, chosen)))
-    written = write_granules(materialize(_cloud_free_tiles(classes, stack)), f"{output_dir}/granules/{run_day:%Y%m}")
+    spark, chosen = band_tiles.sparkSession, sensors_named(sensors)
+    offered = band_tiles.where(F.col("sensor").isin([sensor.name for sensor in chosen]))
+    pending = _unfinished(offered, output_dir)
+    screened = Lookup(_screen(pending, scene_files, chosen), ["product_id"])
+    tiles = screened.part(F.isnull("reason")).join(offered, "left_semi")
+    stack = materialize(spectral_stack(tiles, scene_files, chosen, local_sun=local_sun))
+    classified = classify(stack, scene_files, chosen, settings)
+    written = _write_cloud_free(classified, f"{output_dir}/granules/{run_day:%Y%m}")
+    published = classified.scenes.part(F.isnotnull("finding"), "finding").join(written)
+    _report(published.select("product_id", "finding"), run_day, f"{output_dir}/metadata_report")
 
     scene_day = F.substring(product_scene_id(F.col("sensor"), F.col("product_id")), -8, 8)
     catalogue_row = {
@@ -59,16 +73,106 @@ def process_scenes(
         "file_location": F.concat(F.lit(f"{map_root}/"), granule_path(run_day)),
         "capture_date": F.try_to_timestamp(scene_day, F.lit("yyyyMMdd")).cast("date"),
     }
-    done = products.join(written, "product_id").join(_pixel_counts(classes), "product_id")
-    done = materialize(done.withColumns(catalogue_row))
+    done = written.withColumn("sensor", product_sensor(F.col("product_id"))).withColumns(catalogue_row)
     add_to_catalogue(done, catalogue_dir)
-    finished = append_missing(done.select(*finished.columns), f"{output_dir}/finished", ["product_id"])
+    earlier = finished_products(spark, output_dir)
+    done = done.select(*earlier.columns)
+    append_missing(done, f"{output_dir}/finished", ["product_id"])
+
+    reason = F.when(F.isnull("granule"), F.coalesce("reason", F.lit("no_pixels")))
+    outcomes = screened.table.join(done, "product_id", "left").withColumn("reason", reason)
+    _report(outcomes.select("product_id", "reason").dropna(), run_day, f"{output_dir}/quarantine")
+    skipped = earlier.join(offered.select("product_id").distinct(), "product_id", "left_semi")
+    return outcomes.unionByName(skipped, allowMissingColumns=True).drop("uri")
+
+
+def process_scene_files(
+    scene_files: DataFrame, sensors: str | Sequence[str], run_day: date, output_dir: str, catalogue_dir: str, **options
+) -> DataFrame:
+    """Like :func:`process_scenes`, for the products that have GeoTIFF band files in ``scene_files``."""
+    names = [sensor.name for sensor in sensors_named(sensors)]
+    files = geotiff.band_files(scene_files).where(F.col("sensor").isin(names))
+    tiles = _decode(_unfinished(files, output_dir), files, run_day, output_dir)
+    return process_scenes(tiles, scene_files, names, run_day, output_dir, catalogue_dir, **options)
+
+
+def process_landed_scenes(
+    spark: SparkSession,
+    landing_dir: str,
+    sensors: str | Sequence[str],
+    run_day: date,
+    output_dir: str,
+    catalogue_dir: str,
+    scenes: DataFrame | None = None,
+    **options,
+) -> DataFrame:
+    """Like :func:`process_scenes`, for the scene folders that downloading left in ``landing_dir``.
+
+    Only the folders of the ``sensors`` are listed, or only those that ``scenes`` names by ``sensor`` and
+    ``scene_folder``. No file of a finished product is opened. Every folder with a file gets an outcome.
+    """
+    names = [sensor.name for sensor in sensors_named(sensors)]
+    if scenes is None:
+        listing = list_objects(spark, landing_dir, names)
+    else:
+        folder = joined(F.col("sensor"), F.col("scene_folder"))
+        folders = scenes.where(F.col("sensor").isin(names)).withColumn("folder", folder)
+        listing = list_folders(folders, F.lit(storage.store_prefix(spark, landing_dir)))
+    key = joined(F.col("bucket_name"), F.col("object_key"))
+    landed = listing.withColumns({"object_key": key, "bucket_name": F.lit(LANDING)})
+    files = classify_landed_files(landed, sentinel_geotiffs=True)
+    files = files.withColumn("product_id", product_of_folder(F.col("scene_folder")))
+    pending = materialize(_unfinished(files, output_dir))
+    tiles = _decode(scene_folders.read_band_files(pending, landing_dir), files, run_day, output_dir)
+    metadata = materialize(scene_folders.read_metadata_files(pending, landing_dir))
+    return process_scenes(tiles, metadata, names, run_day, output_dir, catalogue_dir, **options)
+
+
+def finished_products(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The products that processing has published into ``output_dir`` so far."""
+    return read_table(spark, f"{output_dir}/finished", _FINISHED)
+
+
+def published_pixels(stack: DataFrame, output_dir: str) -> DataFrame:
+    """Read the published granules back: the ``evi`` of each shared-grid pixel that falls in a complete pixel.
+
+    ``stack`` is the spectral stack that they were made from. ``evi`` is null where a granule has no data.
+    """
+    files = finished_products(stack.sparkSession, output_dir).select("product_id", "uri")
+    top, left = pixels.y_of(F.col("origin_y")).cast("int"), pixels.x_of(F.col("origin_x")).cast("int")
+    granules = geotiff.read_geotiffs(files, "float").select(
+        "product_id",
+        (F.col("tile_y") + pixels.quotient(top, TILE)).alias("tile_y"),
+        on_the_map(F.col("tile_x") + pixels.quotient(left, TILE), TILE).alias("tile_x"),
+        F.col("cells").alias("evi"),
+    )
+    covered = complete_pixels(target_pixels(stack)).withColumn("covered", F.lit(1).cast("tinyint"))
+    both = pack_tiles(covered, ["covered"]).join(granules.hint("merge"), list(TILE_KEY))
+    evi = F.when(F.col("evi") != NO_DATA, F.col("evi"))
+    return pixel_rows(both, ["covered", "evi"]).select("product_id", "y", "x", evi.alias("evi"))
+
+
+def _unfinished(rows: DataFrame, output_dir: str) -> DataFrame:
+    if not storage.exists(rows.sparkSession, f"{output_dir}/finished"):
+        return rows
+    finished = finished_products(rows.sparkSession, output_dir).select("product_id")
+    return lookup_join(rows, finished, ["product_id"], "left_anti")
+
+
+def _decode(band_files: DataFrame, products: DataFrame, run_day: date, output_dir: str) -> DataFrame:
+    """The tiles of the band files, after listing the unreadable ones in ``damaged_files``.
+
+    Each of the ``products`` also gets a row without cells, so that it is accounted for even if nothing was readable.
+    """
+    decoded = geotiff.read_geotiffs(band_files)
+    _report(decoded.select("product_id", "band", "reason").dropna(), run_day, f"{output_dir}/damaged_files")
+    named = products.select("product_id", "sensor")
+    return geotiff.as_band_tiles(decoded).unionByName(named, allowMissingColumns=True)
 
-    reason = F.when(F.col("granule").isNull(), F.coalesce("reason", F.lit("no_pixels")))
-    outcomes = products.join(finished, "product_id", "left").withColumn("reason", reason).drop("sensor")
-    rejected = outcomes.select(F.lit(run_day).alias("run_day"), "product_id", "reason").dropna(subset=["reason"])
-    append_missing(rejected, f"{output_dir}/quarantine", rejected.columns)
-    return outcomes
+
+def _report(rows: DataFrame, run_day: date, path: str) -> None:
+    dated = rows.select(F.lit(run_day).alias("run_day"), "*")
+    append_missing(dated, path, dated.columns)
 
 
 def _screen(band_tiles: DataFrame, scene_files: DataFrame, sensors: Sequence[Sensor]) -> DataFrame:
@@ -80,22 +184,20 @@ def _screen(band_tiles: DataFrame, scene_files: DataFrame, sensors: Sequence[Sen
     products = band_completeness(band_tiles).withColumn("is_xml", F.col("sensor") == SENTINEL.name)
     checked = products.join(documented.withColumn("has_metadata", F.lit(True)), ["product_id", "is_xml"], "left")
     reason = F.when(~F.col("has_all_bands"), "missing_band").when(F.col("has_metadata").isNull(), "no_metadata")
-    return checked.select("product_id", "sensor", reason.alias("reason"))
-
-
-def _cloud_free_tiles(classes: DataFrame, stack: DataFrame) -> DataFrame:
-    def unless_obscured(index: Column, pixel_class: Column) -> Column:
-        return F.when(~is_obscured(pixel_class), index)
-
-    clear = computed_once(classes, cells=F.zip_with("evi", "mask", unless_obscured)).select(*TILE_KEY, "cells")
-    placed = lookup_join(clear, stack.select("product_id", *GEOREFERENCE).distinct(), ["product_id"])
-    return granules.tiles_of(warp(placed))
-
-
-def _pixel_counts(classes: DataFrame) -> DataFrame:
-    pixel_class = F.col("pixel_class")
-    return (
-        classes.select("product_id", F.explode("mask").alias("pixel_class"))
-        .groupBy("product_id")
-        .agg(F.count(pixel_class).alias("n_pixels"), F.count_if(is_obscured(pixel_class)).alias("n_masked"))
-    )
+    return checked.select("product_id", reason.alias("reason"))
+
+
+def _write_cloud_free(classified: Classification, folder: str) -> DataFrame:
+    """Mask, warp and write the index. Of the classes, only a bit per pixel and a count per tile are stored."""
+    spot, words = F.col("spot"), pixels.spot_words("mask", is_obscured)
+    n_pixels = F.size(F.array_compact("mask")).alias("n_pixels")
+    masks = materialize(classified.classes.select(*TILE_KEY, F.array(*words).alias("obscured"), n_pixels))
+    n_masked = sum(F.bit_count(F.col("obscured")[number]) for number in range(len(words)))
+    grids = classified.scenes.part(F.lit(True), *GEOREFERENCE)
+    totals = (F.sum("n_pixels").alias("n_pixels"), F.sum(n_masked).alias("n_masked"))
+
+    masked = spread_by(classified.evi, *TILE_KEY).join(masks.hint("merge"), list(TILE_KEY))
+    index = F.get("evi", spot)
+    usable = F.when(~pixels.has_spot("obscured", spot) & is_valid_evi(index), index)
+    warped = target_pixels(grids.join(masked), wrap=False).withColumn("cells", usable)
+    return write_granules(pack_tiles(warped, ["cells"]), warped_extents(grids.join(masks), *totals), folder)

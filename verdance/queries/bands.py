@@ -79,9 +79,9 @@ def saturation_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toa_reflectance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-of-atmosphere reflectance of each Landsat pixel. Products that can't be calibrated are reported."""
-    inputs = read_inputs(spark, data_dir, "band_tiles", "scene_files")
-    write_table(calibration.uncalibrated_products(*inputs), fresh_folder(spark, "uncalibrated"))
-    return calibration.toa_reflectance(*inputs)
+    tiles, gains = _tiles(spark, data_dir), calibration.Calibration(_files(spark, data_dir), bands.LANDSAT_REFLECTIVE)
+    write_table(gains.failures(tiles), fresh_folder(spark, "uncalibrated"))
+    return calibration.toa_reflectance(tiles, gains)
 
 
 def toa_reflectance_by_local_sun(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,10 @@ from verdance.operators.imagery.bands import TILE_KEY, role_layers, stack_tiles
 from verdance.operators.imagery.calibration import calibrated_stack, stored_layer
 from verdance.operators.masking import class_mask, cloud_shapes, shadows
 from verdance.operators.masking.cloud_detection import CloudDetection, spectral_pixels, spectral_stack
-from verdance.plans.band_files import decode_band_files
-from verdance.plans.processing import process_scenes
+from verdance.plans import processing
 from verdance.queries.scenes import RUN_DAY
 from verdance.scaling.staging import materialize
 from verdance.sensors import LANDSAT, SENSORS, SENTINEL, Sensor
-from verdance.sources.geotiff import band_files
 from verdance.sources.landsat_metadata import read_mtl
 from verdance.sources.storage import fresh_folder
 from verdance.sources.tables import read_input, read_inputs, write_table
@@ -86,8 +84,18 @@ def process_sentinel_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_band_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the Landsat scenes that arrive as GeoTIFF band files into published cloud-free granules."""
     folder, files = fresh_folder(spark, "processing"), read_input(spark, data_dir, "scene_files")
-    tiles = decode_band_files(band_files(files), f"{folder}/decoded")
-    return process_scenes(tiles, files, ["l7", "l8"], RUN_DAY, folder, f"{folder}/catalogue")
+    return processing.process_scene_files(files, ["l7", "l8"], RUN_DAY, folder, f"{folder}/catalogue")
+
+
+def publish_buffered_granules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all scenes under each pixel's own sun, with 150 m around clouds and 300 m around shadows masked too.
+
+    Returns what the map server gets: each pixel of every scene's footprint as read back from its granule.
+    """
+    folder, scenes = fresh_folder(spark, "processing"), _scenes(spark, data_dir)
+    sensors, options = [sensor.name for sensor in SENSORS], dict(settings=class_mask.WITH_MARGINS, local_sun=True)
+    processing.process_scenes(*scenes, sensors, RUN_DAY, folder, f"{folder}/catalogue", **options)
+    return processing.published_pixels(spectral_stack(*scenes, local_sun=True), folder)
 
 
 def compare_class_masks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +105,7 @@ def compare_class_masks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _process(spark: SparkSession, data_dir: str, sensors: list[str]) -> DataFrame:
     folder = fresh_folder(spark, "processing")
-    return process_scenes(*_scenes(spark, data_dir), sensors, RUN_DAY, folder, f"{folder}/catalogue")
+    return processing.process_scenes(*_scenes(spark, data_dir), sensors, RUN_DAY, folder, f"{folder}/catalogue")
 
 
 def _scenes(spark: SparkSession, data_dir: str) -> list[DataFrame]:
