@@ -23,6 +23,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

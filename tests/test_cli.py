@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -32,7 +33,9 @@ def root(spark, tmp_path):
         "l8_index": [dict(entry, download_url=f"s3://source/{p}", acquisition_date=day) for p, day in products.items()],
         "landsat_index": [],
         "s2_index": [],
-        "field_shapes": [(1, "sites", "F", None, box_wkt(15, 45, 15.01, 45.01))],
+        "field_shapes": [
+            (1, "sites", "F", None, box_wkt(15, 45, 15.01, 45.01)), (2, "points", None, None, "POINT(15.5 45.5)")
+        ],
         "countries": [("XA", "EU", box_wkt(10, 40, 20, 50))],
         "grid_cells": [("wrs", 183, 29, None, box_wkt(14, 44, 16, 46))],
         "published_granules": [("/srv/maps/evi/201801/l818302920180101T000000.tif", date(2018, 1, 1))],
@@ -53,9 +56,9 @@ def test_a_scene_goes_all_the_way_and_is_not_selected_again(spark, root):
         ]
 
     main(f"select {common} {CRITERIA}".split())
-    main(f"validate {common} {DAY}".split())
+    main(f"validate {common} {DAY} --from-store --mirror {root}/store".split())
     assert (listed("selected"), listed("valid"), listed("invalid")) == ([L8_PRODUCT, "gone"], [L8_PRODUCT], ["gone"])
-    main(f"download {common} {DAY} --mirror {root}/store --landing {root}/store/landing".split())
+    main(f"download {common} {DAY} --from-store --mirror {root}/store --landing {root}/store/landing".split())
     catalogue = f"--catalogue {root}/data/published_granules.parquet"
     main(f"process {common} {DAY} {catalogue} --from-landing {root}/store/landing".split())
     [granule] = (root / "out" / "granules" / "202203" / L8_PRODUCT).iterdir()
@@ -86,3 +89,38 @@ def test_the_daily_run_resumes_at_the_first_unfinished_stage(spark, root, monkey
     assert of_l8 == dict(selected=2, valid=1, invalid=1, planned=1)
     assert rows_of(counts.where("sensor <> 'l8'"), "n_scenes") == [(0,)] * 8
     assert spark.read.parquet(f"{root}/out/copy_plan").count() == 11
+
+
+def test_a_day_that_stops_in_every_stage_still_reaches_the_archive(spark, root, monkeypatch):
+    lines = ["a,b,c,d,e,f,g,h,i,j,k,l"] + [
+        f"p,e,{day},5,L1,183,29,0,0,1,1,s3://source/{product}"
+        for product, day in ((L8_PRODUCT, "2018-06-12"), ("lost", "2018-07-14"))
+    ]
+    (root / "index.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    command = f"""daily --data {root}/data --output {root}/out --start 2018-01-01 --end 2019-01-01 --continents SA
+        --with-points --sensors l8 --index-csvs l8={root}/index.csv.gz --from-store --mirror {root}/store
+        --deliver-to {root}/store --thresholds min_depth=5000"""
+    stopped, write_note = [], daily.storage.write_note
+
+    def stop_once(session, marker: str, text: str) -> None:
+        if (stage := marker.rpartition("/")[2]) not in stopped:
+            stopped.append(stage)
+            raise InterruptedError
+        write_note(session, marker, text)
+
+    def counts(run_day: str) -> dict:
+        return dict(rows_of(spark.read.parquet(f"{root}/out/counts/run_day={run_day}"), "stage", "n_scenes"))
+
+    monkeypatch.setattr(daily.storage, "write_note", stop_once)
+    for _ in range(5):
+        with pytest.raises(InterruptedError):
+            main(f"{command} {DAY}".split())
+    main(f"{command} {DAY}".split())
+    assert stopped == ["select", "validate", "download", "process", "archive"]
+    assert counts("2022-03-15") == dict(selected=2, valid=1, invalid=1, quarantined=0, published=1, archived=1)
+    assert rows_of(spark.read.parquet(f"{root}/out/finished"), "n_pixels", "n_masked") == [(5800, PLANTED_CLOUD)]
+    assert rows_of(spark.read.parquet(f"{root}/out/archived"), "n_archived", "can_be_cleared") == [(11, True)]
+    assert spark.read.parquet(f"{root}/data/published_granules.parquet").count() == 2
+
+    main(f"{command} --run-day 2022-03-16".split())
+    assert counts("2022-03-16") == dict(selected=1, valid=0, invalid=1, quarantined=0, published=0, archived=0)

@@ -4,30 +4,53 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from verdance.operators.acquisition.selection import SceneFilter
+from verdance.operators.masking.class_mask import MaskSettings
+from verdance.operators.masking.cloud_detection import CloudSettings
+from verdance.operators.masking.shadows import ShadowSettings
 from verdance.operators.spatial.coverage import Region
 from verdance.operators.spatial.shapes import extra_points
-from verdance.plans import band_files, processing, selection, transfers, validation
-from verdance.plans.daily import DailyRun
+from verdance.plans import processing, selection, transfers, validation
+from verdance.plans.daily import DailyRun, DailyRunToArchive
 from verdance.plans.selection import MapLayers
 from verdance.sensors import SENSORS, sensor_named
 from verdance.session import build_session
-from verdance.sources.scene_index import read_index_csv, read_indexes
-from verdance.sources.storage import fresh_folder
-from verdance.sources.tables import read_input, read_inputs
+from verdance.sources.scene_index import read_index_csv
+from verdance.sources.tables import SCHEMAS, read_input, read_inputs, read_table
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_SENSORS = [sensor.name for sensor in SENSORS]
+_THRESHOLDS = {
+    group: {field.name: type(field.default) for field in fields(group) if isinstance(field.default, (int, float))}
+    for group in (CloudSettings, ShadowSettings)
+}
+
+
+def _assignment(kinds: dict[str, type]) -> Callable[[str], tuple]:
+    """A parser of ``NAME=VALUE`` for the given names and their types."""
+
+    def assignment(text: str) -> tuple:
+        name, _, value = text.partition("=")
+        if name not in kinds or not value:
+            raise argparse.ArgumentTypeError(f"expected NAME=VALUE with one of {', '.join(kinds)}")
+        return name, kinds[name](value)
+
+    return assignment
+
+
 _DAY = dict(type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
 _OPTIONS = {
     "data": dict(default=".", help="folder of the input tables"),
     "listing": dict(help="output of the list command, in place of the table store_objects"),
     "output": dict(required=True, help="folder for lists, reports and results"),
-    "sensor": dict(required=True, choices=[sensor.name for sensor in SENSORS]),
+    "sensor": dict(required=True, choices=_SENSORS),
+    "sensors": dict(nargs="+", default=_SENSORS, choices=_SENSORS),
     "run-day": dict(_DAY, help="the day that this run belongs to"),
     "start": dict(_DAY, help="first day to select"),
     "end": dict(_DAY, help="first day not to select"),
@@ -36,12 +59,28 @@ _OPTIONS = {
     "cloud-limit": dict(type=float, help="in percent; by default 60 for l8 and none for the others"),
     "with-points": dict(action="store_true", help="also cover the extra field points"),
     "index-csv": dict(help="the provider's gzip CSV index, in place of the index table"),
+    "index-csvs": dict(
+        nargs="+", default=(), type=_assignment(dict.fromkeys(_SENSORS, str)), help="gzip CSV indexes, as SENSOR=PATH"
+    ),
+    "point-sensors": dict(nargs="+", choices=_SENSORS, help="the sensors that cover the points; by default all"),
+    "from-store": dict(action="store_true", help="list only the selected folders, in place of a prepared listing"),
+    "sentinel-geotiffs": dict(action="store_true", help="accept Sentinel-2 bands that come as GeoTIFF files"),
+    "deliver-to": dict(help="folder of the buckets landing and archive; also download, process and archive"),
+    "cloud-buffer": dict(type=float, default=0, metavar="METRES", help="margin to mask around clouds"),
+    "shadow-buffer": dict(type=float, default=0, metavar="METRES", help="margin to mask around shadows"),
+    "local-sun": dict(action="store_true", help="calibrate each Landsat pixel for its own sun elevation"),
+    "thresholds": dict(
+        nargs="+",
+        default=(),
+        type=_assignment(_THRESHOLDS[CloudSettings] | _THRESHOLDS[ShadowSettings]),
+        help="detection thresholds, such as cloud_min_haze=0.1 min_fit=0.4",
+    ),
     "landing": dict(required=True, help="root of the landed scene folders"),
     "from-landing": dict(help="root of landed scene folders to decode, in place of the tile tables"),
     "mirror": dict(help="folder of source buckets, in place of the providers' stores"),
     "resume": dict(action="store_true", help="keep files that are already there"),
     "flatten": dict(action="store_true", help="leave out subfolders"),
-    "catalogue": dict(required=True, help="Parquet folder of the catalogue to add to"),
+    "catalogue": dict(help="Parquet folder of the catalogue to add to, in place of the table published_granules"),
     "store": dict(required=True, help="folder whose subfolders are the buckets, or a scheme such as s3://"),
     "folder": dict(required=True, help="bucket or folder to copy"),
     "prefixes": dict(nargs="+", default=("",), help="buckets or folders to list"),
@@ -49,6 +88,8 @@ _OPTIONS = {
     "exclude": dict(help="regular expression that keys must not contain"),
 }
 _CRITERIA = "run-day start end continents countries cloud-limit"
+_MASKING = "cloud-buffer shadow-buffer local-sun thresholds"
+_SOURCES = "data listing from-store mirror"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -79,13 +120,9 @@ def _copy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _select(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a sensor's work list of unpublished products over the fields of a region."""
     layers = MapLayers.read(spark, args.data)
-    if args.index_csv:
-        index = read_index_csv(spark, args.sensor, args.index_csv, has_listed_at=False)
-    else:
-        index = read_input(spark, args.data, sensor_named(args.sensor).index_table)
     return selection.select_scenes(
         args.sensor,
-        index,
+        _index(spark, args.data, args.sensor, args.index_csv),
         layers,
         read_input(spark, args.data, "published_granules"),
         f"{args.output}/lists",
@@ -101,13 +138,21 @@ def _select(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Split a work list into complete and incomplete scenes."""
-    return validation.validate_scenes(_objects(spark, args), f"{args.output}/lists", args.sensor, args.run_day)
+    lists_dir, run = f"{args.output}/lists", (args.sensor, args.run_day)
+    if args.from_store:
+        listing_dir = f"{args.output}/listing"
+        return validation.validate_from_store(spark, lists_dir, listing_dir, *run, args.mirror, args.sentinel_geotiffs)
+    return validation.validate_scenes(_objects(spark, args), lists_dir, *run, args.sentinel_geotiffs)
 
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the complete scenes to the landing store."""
+    if args.from_store:
+        objects = validation.read_run_listing(spark, f"{args.output}/listing", args.sensor, args.run_day)
+    else:
+        objects = _objects(spark, args)
     return transfers.download_scenes(
-        _objects(spark, args),
+        objects,
         f"{args.output}/lists",
         args.landing,
         f"{args.output}/downloads",
@@ -120,26 +165,35 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Select, validate and plan downloads for all sensors, resuming after a stop."""
-    return DailyRun(
-        read_indexes(spark, args.data),
-        MapLayers.read(spark, args.data),
-        read_input(spark, args.data, "published_granules"),
-        _objects(spark, args),
-        Region(args.continents, args.countries),
-        SceneFilter(args.start, args.end, args.cloud_limit),
-        args.run_day,
-        args.output,
-    ).run()
+    """Run a whole day for several sensors, up to the copy plan or on to the archive, resuming after a stop."""
+    layers, csv_paths = MapLayers.read(spark, args.data), dict(args.index_csvs)
+    day = dict(
+        indexes={sensor: _index(spark, args.data, sensor, csv_paths.get(sensor)) for sensor in args.sensors},
+        layers=layers,
+        catalogue=read_table(spark, _catalogue_dir(args), SCHEMAS["published_granules"]),
+        region=Region(args.continents, args.countries),
+        rules=SceneFilter(args.start, args.end, args.cloud_limit),
+        run_day=args.run_day,
+        output_dir=args.output,
+        points=extra_points(layers.field_shapes) if args.with_points else None,
+        point_sensors=args.point_sensors,
+        objects=None if args.from_store else _objects(spark, args),
+        mirror_dir=args.mirror,
+        sentinel_geotiffs=args.sentinel_geotiffs,
+    )
+    if not args.deliver_to:
+        return DailyRun(**day).run()
+    delivery = dict(store_root=args.deliver_to, catalogue_dir=_catalogue_dir(args), **_masking(args))
+    return DailyRunToArchive(**day, **delivery).run()
 
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn raw scenes into published cloud-free granules."""
+    run = (args.sensor, args.run_day, args.output, _catalogue_dir(args))
     if args.from_landing:
-        scenes = band_files.load_landed_scenes(spark, args.from_landing, fresh_folder(spark, "decoded"))
-    else:
-        scenes = read_inputs(spark, args.data, "band_tiles", "scene_files")
-    return processing.process_scenes(*scenes, args.sensor, args.run_day, args.output, args.catalogue)
+        return processing.process_landed_scenes(spark, args.from_landing, *run, **_masking(args))
+    scenes = read_inputs(spark, args.data, "band_tiles", "scene_files")
+    return processing.process_scenes(*scenes, *run, **_masking(args))
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -147,6 +201,24 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return transfers.archive_scenes(_objects(spark, args), args.store, args.output)
 
 
+def _index(spark: SparkSession, data_dir: str, sensor: str, csv_path: str | None) -> DataFrame:
+    if csv_path:
+        return read_index_csv(spark, sensor, csv_path, has_listed_at=False)
+    return read_input(spark, data_dir, sensor_named(sensor).index_table)
+
+
+def _catalogue_dir(args: argparse.Namespace) -> str:
+    return args.catalogue or f"{args.data}/published_granules.parquet"
+
+
+def _masking(args: argparse.Namespace) -> dict:
+    clouds, shadows = (
+        group(**{name: value for name, value in args.thresholds if name in names})
+        for group, names in _THRESHOLDS.items()
+    )
+    return dict(settings=MaskSettings(args.cloud_buffer, args.shadow_buffer, clouds, shadows), local_sun=args.local_sun)
+
+
 def _objects(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.listing) if args.listing else read_input(spark, args.data, "store_objects")
 
@@ -155,9 +227,14 @@ _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "list": (_list, "store output prefixes include exclude", "bucket_name"),
     "copy": (_copy, "store folder output include exclude resume flatten", "status"),
     "select": (_select, f"data output sensor {_CRITERIA} with-points index-csv", "points_only"),
-    "validate": (_validate, "data listing output sensor run-day", "reason"),
-    "download": (_download, "data listing output sensor run-day landing mirror resume flatten", "status"),
-    "daily": (_daily, f"data listing output {_CRITERIA}", "outcome"),
-    "process": (_process, "data output sensor run-day catalogue from-landing", "reason"),
+    "validate": (_validate, f"{_SOURCES} output sensor run-day sentinel-geotiffs", "reason"),
+    "download": (_download, f"{_SOURCES} output sensor run-day landing resume flatten", "status"),
+    "daily": (
+        _daily,
+        f"{_SOURCES} output sensors {_CRITERIA} with-points point-sensors index-csvs sentinel-geotiffs "
+        f"deliver-to catalogue {_MASKING}",
+        "outcome",
+    ),
+    "process": (_process, f"data output sensor run-day catalogue from-landing {_MASKING}", "reason"),
     "archive": (_archive, "data listing store output", "sync_action"),
 }

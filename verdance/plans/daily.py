@@ -1,86 +1,98 @@
-"""Selection, validation and download planning for all sensors, as one job that resumes where it stopped."""
+"""A day's work for all sensors, as one job that resumes where it stopped."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdance.functions.keys import product_of_folder
+from verdance.functions.paths import joined, last_segment
 from verdance.operators.acquisition.selection import SceneFilter
-from verdance.operators.acquisition.transfers import plan_transfers
+from verdance.operators.acquisition.transfers import (
+    ARCHIVE,
+    LANDING,
+    SCENE,
+    archived_scenes,
+    plan_transfers,
+    requested_scenes,
+)
+from verdance.operators.masking.class_mask import MaskSettings
 from verdance.operators.spatial.coverage import Region
+from verdance.plans.processing import process_landed_scenes
 from verdance.plans.selection import MapLayers, select_for_sensors
-from verdance.plans.validation import validate_scenes
+from verdance.plans.transfers import archive_scenes, download_scenes
+from verdance.plans.validation import list_selected_folders, read_run_listing, validate_scenes
+from verdance.scaling.lookup import lookup_join
 from verdance.sources import storage
 from verdance.sources.manifests import INVALID, SELECTED, VALID, read_lists, runs_of_day
+from verdance.sources.object_store import list_folders
 from verdance.sources.tables import read_table, replace_partitions
 
-_VERDICTS = "run_day date, sensor string, folder string, reason string"
-_COPY_PLAN = "run_day date, sensor string, folder string, size_bytes bigint, plan_action string"
+_VERDICTS = "sensor string, folder string, reason string"
+_COPY_PLAN = "sensor string, folder string, size_bytes bigint, plan_action string"
+_PROCESSED = "product_id string, granule string, n_pixels bigint, mean_evi double"
+_ARCHIVED = "sensor string, scene_folder string, n_archived bigint, n_bytes bigint"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class DailyRun:
-    """One run day's acquisition.
+    """One run day's acquisition: selection, validation and a copy plan, for the sensors of the ``indexes``.
 
-    Each stage reads the list that the one before wrote into ``output_dir``, and leaves a marker once its own output
-    is complete. The day is explicit, so a run that crosses midnight still finds its lists.
+    Each stage reads what the one before wrote into ``output_dir``, and leaves a marker once its own output is
+    complete. The day is explicit, so a run that crosses midnight still finds its lists.
+
+    ``points`` widen the region for the ``point_sensors``, by default for all. Without a listing in ``objects``, only
+    the selected folders are listed, in the providers' stores or in ``mirror_dir``. With ``sentinel_geotiffs``,
+    Sentinel-2 bands may be GeoTIFF files.
     """
 
     indexes: Mapping[str, DataFrame]
     layers: MapLayers
     catalogue: DataFrame
-    objects: DataFrame
     region: Region
     rules: SceneFilter
     run_day: date
     output_dir: str
+    points: DataFrame | None = None
+    point_sensors: Sequence[str] | None = None
+    objects: DataFrame | None = None
+    mirror_dir: str | None = None
+    sentinel_geotiffs: bool = False
 
     def run(self) -> DataFrame:
-        """Run the stages that are not finished, in order, and return :meth:`outcomes`."""
-        for stage in (self.select, self.validate, self.plan, self.count):
+        """Run the stages that are not finished, in order, write the ``counts`` and return :meth:`outcomes`."""
+        for stage in self.stages():
             marker = f"{self.output_dir}/progress/{self.run_day}/{stage.__name__}"
             if not storage.exists(self._spark, marker):
                 stage()
                 storage.write_note(self._spark, marker, "finished")
+        self._count()
         return self.outcomes()
 
+    def stages(self) -> list[Callable[[], None]]:
+        """The stages in their order."""
+        return [self.select, self.validate, self.plan]
+
     def select(self) -> None:
         """Write the ``selected`` lists."""
-        select_for_sensors(
-            self.indexes, self.layers, self.catalogue, self._lists_dir, self.run_day, self.region, self.rules
-        )
+        criteria = (self.run_day, self.region, self.rules, self.points, self.point_sensors)
+        select_for_sensors(self.indexes, self.layers, self.catalogue, self._lists_dir, *criteria)
 
     def validate(self) -> None:
         """Write the ``valid`` and ``invalid`` lists and the verdicts behind them."""
-        verdicts = validate_scenes(self.objects, self._lists_dir, run_day=self.run_day)
+        if self.objects is None:
+            list_selected_folders(self._spark, self._lists_dir, self._listing_dir, None, self.run_day, self.mirror_dir)
+        verdicts = validate_scenes(self._listing(), self._lists_dir, None, self.run_day, self.sentinel_geotiffs)
         self._store("verdicts", verdicts)
 
     def plan(self) -> None:
         """Write the copy plan for the ``valid`` lists."""
-        lines = read_lists(self._spark, self._lists_dir, VALID, run_day=self.run_day)
-        self._store("copy_plan", plan_transfers(lines, self.objects))
-
-    def count(self) -> None:
-        """Write how many scenes each sensor has at each stage."""
-        outcome = F.col("outcome")
-        stages = {
-            SELECTED: outcome.isNotNull(),
-            VALID: outcome == "ready",
-            INVALID: outcome != "ready",
-            "planned": F.col("n_files") > 0,
-        }
-        every_sensor = runs_of_day(self._spark, list(self.indexes), self.run_day)
-        counts = (
-            self.outcomes()
-            .unionByName(every_sensor, allowMissingColumns=True)
-            .groupBy("sensor")
-            .agg(*(F.count_if(reached).alias(stage) for stage, reached in stages.items()))
-        )
-        self._store("counts", counts.unpivot("sensor", list(stages), "stage", "n_scenes"))
+        self._store("copy_plan", plan_transfers(self._valid_lines(), self._listing()))
 
     def outcomes(self) -> DataFrame:
         """What became of each selected scene, with the files and bytes of those that are ``ready``."""
@@ -99,16 +111,125 @@ class DailyRun:
             .fillna(0)
         )
 
+    def _milestones(self) -> dict[str, Column]:
+        """For each count after selection, which rows of the outcomes it covers."""
+        outcome = F.col("outcome")
+        return {VALID: outcome == "ready", INVALID: outcome != "ready", "planned": F.col("n_files") > 0}
+
+    def _count(self) -> None:
+        stages = {SELECTED: F.isnotnull("outcome"), **self._milestones()}
+        every_sensor = runs_of_day(self._spark, list(self.indexes), self.run_day)
+        counts = (
+            self.outcomes()
+            .unionByName(every_sensor, allowMissingColumns=True)
+            .groupBy("sensor")
+            .agg(*(F.count_if(reached).alias(stage) for stage, reached in stages.items()))
+        )
+        self._store("counts", counts.unpivot("sensor", list(stages), "stage", "n_scenes"))
+
     @property
     def _spark(self) -> SparkSession:
-        return self.objects.sparkSession
+        return self.catalogue.sparkSession
 
     @property
     def _lists_dir(self) -> str:
         return f"{self.output_dir}/lists"
 
+    @property
+    def _listing_dir(self) -> str:
+        return f"{self.output_dir}/listing"
+
+    def _listing(self) -> DataFrame:
+        if self.objects is not None:
+            return self.objects
+        return read_run_listing(self._spark, self._listing_dir, run_day=self.run_day)
+
+    def _valid_lines(self) -> DataFrame:
+        return read_lists(self._spark, self._lists_dir, VALID, run_day=self.run_day)
+
     def _store(self, name: str, rows: DataFrame) -> None:
         replace_partitions(rows.withColumn("run_day", F.lit(self.run_day)), f"{self.output_dir}/{name}", ["run_day"])
 
     def _stored(self, name: str, schema: str) -> DataFrame:
-        return read_table(self._spark, f"{self.output_dir}/{name}", schema).where(F.col("run_day") == self.run_day)
+        rows = read_table(self._spark, f"{self.output_dir}/{name}", f"run_day date, {schema}")
+        return rows.where(F.col("run_day") == self.run_day).drop("run_day")
+
+
+@dataclass(frozen=True, kw_only=True)
+class DailyRunToArchive(DailyRun):
+    """A :class:`DailyRun` that goes on to download, process, publish and archive the valid scenes.
+
+    ``store_root`` holds the buckets ``landing`` and ``archive``. Granules are added to the catalogue in
+    ``catalogue_dir``, which the next day's run should read. Nothing is ever deleted: the table ``archived`` tells
+    which landed folders are safe to clear.
+    """
+
+    store_root: str
+    catalogue_dir: str
+    settings: MaskSettings = MaskSettings()
+    local_sun: bool = False
+
+    def stages(self) -> list[Callable[[], None]]:
+        return [self.select, self.validate, self.download, self.process, self.archive]
+
+    def download(self) -> None:
+        """Copy the valid scenes to the landing bucket."""
+        folders = (self._lists_dir, self._landing_dir, f"{self.output_dir}/downloads")
+        download_scenes(self._listing(), *folders, run_day=self.run_day, mirror_dir=self.mirror_dir)
+
+    def process(self) -> None:
+        """Publish the landed scenes, or put them in quarantine."""
+        outcomes = process_landed_scenes(
+            self._spark,
+            self._landing_dir,
+            list(self.indexes),
+            self.run_day,
+            self.output_dir,
+            self.catalogue_dir,
+            scenes=requested_scenes(self._valid_lines()),
+            settings=self.settings,
+            local_sun=self.local_sun,
+        )
+        self._store("processed", outcomes)
+
+    def archive(self) -> None:
+        """Sync the landed scenes to the archive bucket, and list it again to record what it really holds."""
+        buckets = requested_scenes(self._valid_lines()).withColumn("bucket", F.explode(F.lit([LANDING, ARCHIVE])))
+        folders = buckets.withColumn("folder", joined(*map(F.col, ("bucket", *SCENE))))
+        root = F.lit(storage.store_prefix(self._spark, self.store_root))
+        report_dir = f"{self.output_dir}/archive_reports/{self.run_day}-{uuid.uuid4().hex[:8]}"
+        archive_scenes(list_folders(folders, root), self.store_root, report_dir)
+        self._store("archived", archived_scenes(list_folders(folders, root)))
+
+    def outcomes(self) -> DataFrame:
+        """What became of each selected scene, with its granule and the files and bytes that the archive has of it."""
+        reason, folder = F.col("reason"), F.when(F.isnull("reason"), F.col("folder"))
+        outcome = (
+            F.when(reason == "no_objects", reason)
+            .when(reason.isNotNull(), INVALID)
+            .when(F.isnull("granule"), "quarantined")
+            .otherwise("published")
+        )
+        names = {"product_id": product_of_folder(folder), "scene_folder": last_segment(folder)}
+        scenes = self._stored("verdicts", _VERDICTS).withColumns(names)
+        processed = lookup_join(scenes, self._stored("processed", _PROCESSED), ["product_id"], "left")
+        return (
+            lookup_join(processed, self._stored("archived", _ARCHIVED), SCENE, "left")
+            .withColumn("outcome", outcome)
+            .select("sensor", "folder", "outcome", "granule", "n_pixels", "mean_evi", "n_archived", "n_bytes")
+            .fillna(0, ["n_archived", "n_bytes"])
+        )
+
+    def _milestones(self) -> dict[str, Column]:
+        outcome = F.col("outcome")
+        return {
+            VALID: outcome.isin("quarantined", "published"),
+            INVALID: outcome.isin("no_objects", INVALID),
+            "quarantined": outcome == "quarantined",
+            "published": outcome == "published",
+            "archived": F.col("n_archived") > 0,
+        }
+
+    @property
+    def _landing_dir(self) -> str:
+        return storage.store_prefix(self._spark, self.store_root) + LANDING

@@ -14,7 +14,7 @@ from verdance.operators.acquisition.selection import SceneFilter, select_product
 from verdance.operators.spatial.coverage import Region, wanted_cells
 from verdance.operators.spatial.shapes import live_fields
 from verdance.scaling.staging import materialize
-from verdance.sensors import sensor_named
+from verdance.sensors import sensor_named, sensors_named
 from verdance.sources.manifests import SELECTED, runs_of_day, write_lists
 from verdance.sources.scene_index import read_index_csv
 from verdance.sources.tables import read_inputs
@@ -76,10 +76,15 @@ def select_for_sensors(
     region: Region,
     rules: SceneFilter,
     points: DataFrame | None = None,
+    point_sensors: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Select for several sensors in one pass over the fields, replacing only their lists of the run day."""
+    """Select for several sensors in one pass over the fields, replacing only their lists of the run day.
+
+    The extra ``points`` count for the ``point_sensors``, by default for all.
+    """
     cells = layers.wanted_cells(region, indexes, points)
-    selected = materialize(select_products(scene_entries(indexes), cells, catalogue, rules))
+    is_wanted = ~F.col("points_only") | F.col("sensor").isin([sensor.name for sensor in sensors_named(point_sensors)])
+    selected = materialize(select_products(scene_entries(indexes), cells, catalogue, rules).where(is_wanted))
     stage = F.lit(SELECTED)
     write_lists(
         selected.withColumns({"stage": stage, "run_day": F.lit(run_day), "line_text": F.col("url")}),

@@ -2,26 +2,26 @@
 
 from verdance.queries.common_sql import ENTRIES, FOLDER_FILES, FOLDER_OF_URL, MEETINGS
 
-_OPEN_ENTRIES = f"""{ENTRIES}, {MEETINGS},
+OPEN_ENTRIES = f"""{ENTRIES}, {MEETINGS},
 open_entries AS (
     SELECT * FROM entries ANTI JOIN published USING (scene_id)
     WHERE selection_day >= DATE '2018-01-01' AND selection_day < DATE '2022-01-01'
       AND (sensor <> 'l8' OR cloud_cover <= 60)
 )"""
 
-SELECT_SCENES_L8 = f"""WITH {_OPEN_ENTRIES}
+SELECT_SCENES_L8 = f"""WITH {OPEN_ENTRIES}
 SELECT url, min(scene_id) AS scene_id FROM open_entries JOIN served USING (grid_system, cell_id)
 WHERE sensor = 'l8' AND continent = 'EU' GROUP BY url"""
 
-SELECT_SCENES_L7 = f"""WITH {_OPEN_ENTRIES}
+SELECT_SCENES_L7 = f"""WITH {OPEN_ENTRIES}
 SELECT url, min(scene_id) AS scene_id FROM open_entries JOIN served USING (grid_system, cell_id)
 WHERE sensor = 'l7' AND iso_code IN ('XB', 'XF') GROUP BY url"""
 
-SELECT_SCENES_SENTINEL = f"""WITH {_OPEN_ENTRIES}
+SELECT_SCENES_SENTINEL = f"""WITH {OPEN_ENTRIES}
 SELECT url, min(scene_id) AS scene_id FROM open_entries JOIN served USING (grid_system, cell_id)
 WHERE sensor = 'sentinel' AND continent IN ('EU', 'NA') GROUP BY url"""
 
-SELECT_SCENES_WITH_POINTS = f"""WITH {_OPEN_ENTRIES},
+SELECT_SCENES_WITH_POINTS = f"""WITH {OPEN_ENTRIES},
 wanted AS (
     SELECT grid_system, cell_id, false AS by_point FROM served WHERE continent = 'SA'
     UNION SELECT grid_system, cell_id, true FROM in_cell WHERE NOT is_field
@@ -29,7 +29,7 @@ wanted AS (
 SELECT url, min(scene_id) AS scene_id, bool_and(by_point) AS points_only
 FROM open_entries JOIN wanted USING (grid_system, cell_id) WHERE sensor = 'l8' GROUP BY url"""
 
-DAILY_ACQUISITION_RUN = f"""WITH {_OPEN_ENTRIES},
+DAILY_ACQUISITION_RUN = f"""WITH {OPEN_ENTRIES},
 folders AS (
     SELECT DISTINCT sensor, {FOLDER_OF_URL} AS folder FROM open_entries JOIN served USING (grid_system, cell_id)
     WHERE continent IN ('EU', 'NA', 'SA') AND folder IS NOT NULL
