@@ -72,6 +72,10 @@ class Edge(NamedTuple):
         turns, slack = (self.turn(other.x1, other.y1), self.turn(other.x2, other.y2)), self.slack()
         return (F.least(*turns) <= slack) & (F.greatest(*turns) >= -slack)
 
+    def touches(self, other: Edge) -> Column:
+        """Whether the edges share a point."""
+        return self.box().meets(other.box()) & self.line_meets(other) & other.line_meets(self)
+
 
 def bounds_of(xs: Column, ys: Column) -> dict[str, Column]:
     """The bounds of the points with the coordinates in two arrays, by name."""
@@ -128,18 +132,35 @@ def winds_once_around(edges: Column, x: Column, y: Column) -> Column:
     return (agreeing == F.size(edges)) & (crossings(edges, x, y) == 1)
 
 
+def lie_apart(polygons: Column) -> Column:
+    """Whether closed rings of edges, given by polygon, are valid without any of them touching.
+
+    Each edge then meets only itself and its two neighbours, a hole lies inside its own shell and no other ring, and
+    a shell lies inside none. This compares all pairs of edges.
+    """
+    rings = F.flatten(polygons)
+    edges = F.flatten(rings)
+
+    def meets_three(one: Column) -> Column:
+        return F.size(F.filter(edges, lambda other: Edge.of(one).touches(Edge.of(other)))) == 3
+
+    def is_in_place(polygon: Column) -> Column:
+        def around(ring: Column) -> Column:
+            return F.filter(rings, lambda other: (other != ring) & encloses(other, ring[0]["x1"], ring[0]["y1"]))
+
+        return F.forall(polygon, lambda ring: around(ring) == F.array_except(F.slice(polygon, 1, 1), F.array(ring)))
+
+    have_area = F.forall(rings, lambda ring: F.abs(signed_area(ring)) > ON_LINE)
+    return F.when(have_area, F.forall(edges, meets_three) & F.forall(polygons, is_in_place))
+
+
 def border_reaches(border: Column, edges: Column, box: Box) -> Column:
     """Whether any edge of ``border`` has a point in the shape with the given edges and bounds."""
 
     def reaches(struct: Column) -> Column:
         one = Edge.of(struct)
-        one_box = one.box()
-
-        def touches(other_struct: Column) -> Column:
-            other = Edge.of(other_struct)
-            return one_box.meets(other.box()) & one.line_meets(other) & other.line_meets(one)
-
-        return one_box.meets(box) & (encloses(edges, one.x1, one.y1) | F.exists(edges, touches))
+        touches = F.exists(edges, lambda other: one.touches(Edge.of(other)))
+        return one.box().meets(box) & (encloses(edges, one.x1, one.y1) | touches)
 
     return F.exists(border, reaches)
 

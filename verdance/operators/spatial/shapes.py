@@ -19,6 +19,7 @@ LIVE_FLAG = "F"
 SHAPE = ("edges", *BOUNDS)
 """The columns that spatial joins read."""
 
+_PAIRWISE_VERTICES = 100
 _VERTEX = pa.struct([("x", pa.float64()), ("y", pa.float64())])
 _REPAIRED = pa.struct([("was_valid", pa.bool_()), ("polygons", pa.list_(pa.list_(pa.list_(_VERTEX))))])
 
@@ -38,7 +39,8 @@ def with_shapes(layer: DataFrame) -> DataFrame:
     Open rings are closed, rings cover by the even-odd rule, polygons are united and pieces without area are
     dropped. A point has one edge of no length. ``edges`` is null for a row without a shape.
 
-    Most outlines are a single ring that Spark proves simple in one pass. Only the others go to Python.
+    Spark itself proves most outlines valid: a ring that circles its middle once, and small ones of any form whose
+    rings don't touch. Only the others go to Python.
     """
     box, fix = planar.Box.of(), F.col("_fix")
     is_finite = (box.xmax - box.xmin) + (box.ymax - box.ymin) < float("inf")
@@ -49,7 +51,7 @@ def with_shapes(layer: DataFrame) -> DataFrame:
     is_simple, point = F.col("_simple").isNotNull(), F.col("written")[0][0][0]
     border = F.flatten(F.transform(F.flatten("polygons"), planar.ring_edges))
     shaped = (
-        _with_simple_polygon(parsed)
+        _with_simple_polygons(parsed)
         .withColumn("_fix", rebuild(F.when(F.col("_is_area") & ~is_simple, F.col("written"))))
         .withColumn("polygons", F.coalesce("_simple", F.when(F.size(fix["polygons"]) > 0, fix["polygons"])))
         .withColumn("was_valid", F.coalesce(is_simple | F.col("_is_point") | fix["was_valid"], F.lit(False)))
@@ -118,16 +120,28 @@ def parse_map_layers(field_shapes: DataFrame, countries: DataFrame, grid_cells:
     return parse_geometries(fan_out(layers)).withColumns(counts)
 
 
-def _with_simple_polygon(parsed: DataFrame) -> DataFrame:
-    """Add ``_simple``: a single closed ring that circles its own middle once, turned anticlockwise; else null."""
-    ring, edges = F.col("written")[0][0], F.col("_ring")
-    is_closed_ring = F.col("_is_area") & (F.size(F.flatten("written")) == 1) & (ring[0] == F.element_at(ring, -1))
-    measures = {
-        "_ring": F.when(is_closed_ring, planar.ring_edges(ring)), "_x": _mean(ring["x"]), "_y": _mean(ring["y"])
-    }
-    anticlockwise = F.when(planar.signed_area(edges) > 0, ring).otherwise(F.reverse(ring))
-    simple = F.when(planar.winds_once_around(edges, F.col("_x"), F.col("_y")), F.array(F.array(anticlockwise)))
-    return computed_once(parsed.withColumns(measures), _simple=simple).drop(*measures)
+def _with_simple_polygons(parsed: DataFrame) -> DataFrame:
+    """Add ``_simple``: the polygons, with the inside left of every edge, if Spark can prove them valid; else null."""
+    rings, edges = F.flatten("written"), F.col("_edges")
+    is_closed = F.col("_is_area") & F.forall(rings, lambda ring: ring[0] == F.element_at(ring, -1))
+    measured = computed_once(
+        parsed,
+        _edges=F.when(is_closed, F.transform("written", lambda polygon: F.transform(polygon, planar.ring_edges))),
+        _x=_mean(rings[0]["x"]),
+        _y=_mean(rings[0]["y"]),
+    )
+
+    def oriented(polygon: Column, part: Column) -> Column:
+        def turned(ring: Column, number: Column) -> Column:
+            is_anticlockwise = planar.signed_area(edges[part][number]) > 0
+            return F.when(is_anticlockwise == (number == 0), ring).otherwise(F.reverse(ring))
+
+        return F.transform(polygon, turned)
+
+    is_star = (F.size(rings) == 1) & planar.winds_once_around(edges[0][0], F.col("_x"), F.col("_y"))
+    is_proven = is_star | ((F.size(F.flatten(rings)) <= _PAIRWISE_VERTICES) & planar.lie_apart(edges))
+    simple = F.when(is_proven, F.transform("written", oriented))
+    return computed_once(measured, _simple=simple).drop("_edges", "_x", "_y")
 
 
 def _mean(values: Column) -> Column:
