@@ -102,8 +102,9 @@ def test_damaged_files_are_set_aside(spark, tmp_path):
 
 
 @pytest.mark.parametrize("source", ["file_bytes binary", "uri string"])
-def test_a_file_is_decoded_in_stripes_and_one_bad_stripe_spoils_it(spark, tmp_path, setting, source):
+def test_a_file_is_decoded_in_stripes_and_one_bad_stripe_spoils_it(spark, tmp_path, setting, monkeypatch, source):
     setting(geotiff.STRIPE_SETTING, 1)
+    monkeypatch.setattr(geotiff, "DEFAULT_STRIPE_PIXELS", 1)
     values = np.random.default_rng(3).integers(1, 60_000, (170, 21), "u2")
     files = dict(strips=band_file(values, deflate=True), tiles=band_file(values, ">", tile=32, predictor=2))
     # The middle of this made-up file is overwritten on purpose.

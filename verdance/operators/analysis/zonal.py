@@ -55,9 +55,8 @@ def field_tiles(evi_tiles: DataFrame, fields: Boxes) -> DataFrame:
     )
     rasterised = computed_once(windows, spots=F.flatten(F.transform("lines", covered_in_line)))
     footprints = Lookup(rasterised.where(F.size("spots") > 0).select(*POSITION, "field_id", "spots"), POSITION)
-    # Most of a scene is no field. Where it takes no shuffle, those tiles are dropped before repeats are removed.
-    wanted = footprints.join(evi_tiles, "left_semi") if footprints.is_small else evi_tiles
-    return footprints.join(sound_tiles(wanted))
+    # Most of a scene is no field. Those tiles are dropped before repeats are removed.
+    return footprints.join(sound_tiles(footprints.join(evi_tiles, "left_semi")))
 
 
 def covered_values(paired: DataFrame) -> DataFrame:

@@ -138,25 +138,34 @@ def _parts(file: pa.NativeFile, storage: tiff.Storage) -> list[bytes]:
 
 
 def _decode_stripes(as_counts: bool, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Even a file that is stored as a single strip comes out in rows of bounded size."""
     for single in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
         [row], columns = single.to_pylist(), dict(zip(single.schema.names, single.columns), tiles=pa.nulls(1))
         try:
-            if row["stripe"]:
-                columns["tiles"] = _stripe_tiles(row["stripe"], row["top"], row["width"], as_counts)
+            found = _tile_rows(_stripe_lines(row), row["top"], as_counts) if row["stripe"] else [{}]
         except tiff.DamagedFile as damage:
-            columns["reason"] = pa.array([str(damage)])
-        yield pa.record_batch(columns).select(schema.names).cast(schema)
+            found = [dict(reason=[str(damage)])]
+        for changes in found:
+            yield pa.record_batch(columns | changes).select(schema.names).cast(schema)
 
 
-def _stripe_tiles(stripe: dict, top: int, width: int, as_counts: bool) -> pa.Array:
+def _stripe_lines(row: dict) -> np.ndarray:
+    stripe = row["stripe"]
     storage, parts = tiff.Storage(**stripe["storage"]), stripe["parts"]
     if parts is None:
         with _open(stripe["uri"]) as file:
             parts = _parts(file, storage)
-    values = tiff.decode_lines(parts, storage, stripe["lines"], width).astype(float)
-    if as_counts:
-        values = np.where(np.abs(values) < 2**31, np.trunc(values), np.nan)
-    padded = np.pad(values, [(0, -length % TILE) for length in values.shape], constant_values=np.nan)
-    tile_y, tile_x, (cells,) = cut_into_tiles(padded)
-    tiles = pa.StructArray.from_arrays([tile_y + top // TILE, tile_x, cells], ["tile_y", "tile_x", "cells"])
-    return pa.ListArray.from_arrays([0, len(tiles)], tiles)
+    return tiff.decode_lines(parts, storage, stripe["lines"], row["width"])
+
+
+def _tile_rows(lines: np.ndarray, top: int, as_counts: bool) -> Iterator[dict]:
+    height = TILE * math.ceil(DEFAULT_STRIPE_PIXELS / (TILE * lines.shape[1]))
+    for first in range(0, len(lines), height):
+        values = lines[first : first + height].astype(float)
+        if as_counts:
+            values = np.where(np.abs(values) < 2**31, np.trunc(values), np.nan)
+        padded = np.pad(values, [(0, -length % TILE) for length in values.shape], constant_values=np.nan)
+        tile_y, tile_x, (cells,) = cut_into_tiles(padded)
+        tile_y += (top + first) // TILE
+        tiles = pa.StructArray.from_arrays([tile_y, tile_x, cells], ["tile_y", "tile_x", "cells"])
+        yield dict(top=[top + first], tiles=pa.ListArray.from_arrays([0, len(tiles)], tiles))
