@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.builders import (
@@ -23,9 +24,12 @@ from tests.builders import (
     tile_xml,
 )
 from tests.comparison import run_sql
+from tests.plain import rasters
 from tests.plain.tiff_files import band_file, images
 from verdance.operators.acquisition.catalogue import published_scenes
 from verdance.operators.imagery import blocks
+from verdance.operators.imagery.bands import role_layers, stack_tiles
+from verdance.operators.imagery.warp import TARGET, target_pixels
 from verdance.operators.masking.class_mask import WITH_MARGINS, MaskSettings
 from verdance.operators.masking.cloud_detection import spectral_stack
 from verdance.operators.masking.shadows import ShadowSettings
@@ -33,6 +37,7 @@ from verdance.plans import processing, publishing
 from verdance.queries import bands as band_queries
 from verdance.queries import clouds as cloud_queries
 from verdance.queries.clouds_sql import SCENE_SCREENING, SCENES_UNDER_SUPPLIED_MASKS
+from verdance.queries.common_sql import COUNTS
 from verdance.sensors import L8, SENTINEL
 from verdance.sources import geotiff
 from verdance.sources.tables import read_input
@@ -221,6 +226,43 @@ def test_detected_masks_agree_with_the_supplied_ones(spark, data_dir, query):
     assert ((compared.mean_evi - compared["mean"]).abs() <= 0.1).mean() >= 0.85
 
 
+def is_near_core(pixels: pd.DataFrame, mask: dict, pixel_class: int, reach: float) -> np.ndarray:
+    """Whether each row's source pixel is within reach of one that has the class in most of its 3 by 3 block."""
+    places = pixels[["source_y", "source_x"]].to_numpy()
+    is_near = np.zeros(len(places), bool)
+    for at in set(map(tuple, places.tolist())):
+        if sum(mask.get(other) == pixel_class for other in [at, *rasters.around(*at)]) >= 5:
+            is_near |= np.hypot(*(places - at).T) <= reach
+    return is_near
+
+
+def test_buffered_granules_hold_the_locally_lit_index_away_from_clouds_and_shadows(spark, data_dir):
+    red = stack_tiles(read_input(spark, data_dir, "band_tiles"), role_layers("red"))
+    published = cloud_queries.publish_buffered_granules(spark, data_dir).toPandas()
+    pixels = published.merge(target_pixels(red).select(*TARGET).toPandas(), validate="1:1")
+    assert len(pixels) == len(published) and published.evi.dropna().between(0, 1).all()
+
+    landsat = band_queries.toa_reflectance_by_local_sun(spark, data_dir)
+    place = ("product_id", "y", "x")
+    bands = (
+        band_queries.stack_sentinel_bands(spark, data_dir).select(*place, "b02", "b04", "b08")
+        .union(landsat.where("product_id LIKE 'LE%'").select(*place, "b1", "b3", "b4"))
+        .union(landsat.where("product_id LIKE 'LC%'").select(*place, "b2", "b4", "b5"))
+    )
+    lit = pixels.dropna().merge(bands.toDF("product_id", "source_y", "source_x", "blue", "red", "nir").toPandas())
+    errors = (lit.evi - lit.eval("2.5 * (nir - red) / (nir + 6 * red - 7.5 * blue + 10000)")).abs()
+    assert len(lit) > 0.9 * published.evi.count() and errors.max() < 0.002 and errors.median() < 1e-6
+
+    masks = rasters.by_product(rows_of(run_sql(data_dir, f"WITH {COUNTS} SELECT product_id, y, x, class FROM classes")))
+    zones = []
+    for name, own in pixels[pixels.product_id.isin(masks)].groupby("product_id"):
+        pixel_m = 20 if name.startswith("S2") else 30
+        near = [is_near_core(own, masks[name], *reach) for reach in ((2, 150 / pixel_m), (3, 300 / pixel_m))]
+        zones.append(own.assign(zone=np.select(near, ["cloud", "shadow"], "clear"), is_null=own.evi.isna()))
+    masked = pd.concat(zones).groupby("zone").is_null.mean()
+    assert masked["cloud"] >= 0.95 and masked["shadow"] >= 0.25 and masked["clear"] <= 0.3
+
+
 def test_band_files_are_processed_like_tiles(spark, data_dir):
     outcomes = cloud_queries.process_band_files(spark, data_dir).toPandas().set_index("product_id")
     pixels = band_queries.decode_band_files(spark, data_dir).toPandas()
