@@ -36,13 +36,13 @@ def test_the_heap_merges_like_rescanning_after_every_merge(text, merges):
     while ranked := [(merges.index(pair), at) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]:
         _, at = min(ranked)
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    ranks = {(left.encode(), right.encode()): rank for rank, (left, right) in enumerate(merges)}
-    assert byte_pairs.count_merged(text.encode(), ranks) == len(symbols)
+    numbered = byte_pairs.number_merges([(left.encode(), right.encode()) for left, right in merges])
+    assert byte_pairs.count_merged(text.encode(), numbered) == len(symbols)
 
 
 def test_remembered_pieces_are_bounded(monkeypatch):
     monkeypatch.setattr(byte_pairs, "_REMEMBERED_PIECES", 5)
-    counts = byte_pairs.PieceCounts({(b"a", b"a"): 0})
+    counts = byte_pairs.PieceCounts(byte_pairs.number_merges([(b"a", b"a")]))
     assert [counts["a" * length] for length in range(200)] == [(length + 1) // 2 for length in range(200)]
     assert len(counts) <= 5 and max(map(len, counts)) <= 64
 

@@ -2,54 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
-
-MergeRanks = Mapping[tuple[bytes, bytes], int]
+from typing import NamedTuple
 
 _REMEMBERED_PIECES = 600_000
 _REMEMBERED_LENGTH = 64
+_NOTHING = 256
+
+
+class Merges(NamedTuple):
+    """``ranks[left][right]`` for the symbols that may merge, and the symbol that each rank ``makes``.
+
+    Symbols are numbers: the 256 bytes, one that stands for no symbol, and then the results of merges.
+    """
+
+    ranks: list[dict[int, int]]
+    makes: list[int]
+
+
+def number_merges(pairs: Sequence[tuple[bytes, bytes]]) -> Merges:
+    """The table for pairs of byte strings that are given in the order of their rank."""
+    symbols = {bytes([byte]): byte for byte in range(256)} | {b"": _NOTHING}
+    numbered = [[symbols.setdefault(part, len(symbols)) for part in (*pair, b"".join(pair))] for pair in pairs]
+    ranks: list[dict[int, int]] = [{} for _ in symbols]
+    for rank, (left, right, _) in enumerate(numbered):
+        ranks[left][right] = rank
+    return Merges(ranks, [merged for _, _, merged in numbered])
 
 
-def count_merged(piece: bytes, ranks: MergeRanks) -> int:
+def count_merged(piece: bytes, merges: Merges) -> int:
     """The bytes of a piece, less the merges that apply to it: lowest rank first, and leftmost among equals.
 
     Symbols form a linked list and their pairs a heap, so a piece of n bytes takes n log n steps. An entry of the
-    heap is stale, and skipped, if the pair that starts at its place has changed since.
+    heap packs a rank and a place. It is stale, and skipped, if the pair at that place has changed since.
     """
-    size = len(piece)
-    symbols = [piece[at : at + 1] for at in range(size + 1)]
-    before, after = list(range(-1, size)), list(range(1, size + 2))
-    pair_ranks = list(map(ranks.get, zip(symbols, symbols[1:])))
-    heap = [(rank, at) for at, rank in enumerate(pair_ranks) if rank is not None]
+    (ranks, makes), size = merges, len(piece)
+    symbols, before, after = [*piece, _NOTHING], [*range(-1, size)], [*range(1, size + 1)]
+    heap = [rank * size + at for at in range(size - 1) if (rank := ranks[piece[at]].get(piece[at + 1])) is not None]
     heapify(heap)
     n_merges = 0
     while heap:
-        rank, left = heappop(heap)
-        if pair_ranks[left] != rank:
+        rank, at = divmod(heappop(heap), size)
+        right = after[at]
+        if ranks[symbols[at]].get(symbols[right]) != rank:
             continue
-        right = after[left]
-        symbols[left] += symbols[right]
-        pair_ranks[right] = None
-        after[left] = after[right]
-        before[after[left]] = left
+        symbols[at] = merged = makes[rank]
+        symbols[right] = _NOTHING
+        after[at] = following = after[right]
+        before[following] = at
         n_merges += 1
-        for at in (before[left], left) if left else (left,):
-            pair_ranks[at] = rank = ranks.get((symbols[at], symbols[after[at]]))
-            if rank is not None:
-                heappush(heap, (rank, at))
+        if (rank := ranks[symbols[before[at]]].get(merged)) is not None:
+            heappush(heap, rank * size + before[at])
+        if (rank := ranks[merged].get(symbols[following])) is not None:
+            heappush(heap, rank * size + at)
     return size - n_merges
 
 
 class PieceCounts(dict):
     """The token count of any piece of text. A bounded number of short pieces is remembered."""
 
-    def __init__(self, ranks: MergeRanks):
+    def __init__(self, merges: Merges):
         super().__init__()
-        self.ranks = ranks
+        self.merges = merges
 
     def __missing__(self, piece: str) -> int:
-        count = count_merged(piece.encode(), self.ranks)
+        count = count_merged(piece.encode(), self.merges)
         if len(piece) <= _REMEMBERED_LENGTH:
             if len(self) >= _REMEMBERED_PIECES:
                 self.clear()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from verdance.llm.batches import text_record
 from verdance.llm.columns import with_fields
-from verdance.llm.kernels.byte_pairs import MergeRanks, PieceCounts
+from verdance.llm.kernels.byte_pairs import Merges, PieceCounts, number_merges
 
 # How byte-level tokenizers split a text into the pieces within which bytes may merge.
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -20,9 +20,9 @@ PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank of each pair of symbols that may merge, and the special strings that are one token each."""
+    """The pairs of symbols that may merge, and the special strings that are one token each."""
 
-    ranks: MergeRanks
+    merges: Merges
     special_strings: tuple[str, ...] = ()
 
 
@@ -35,10 +35,8 @@ def read_vocabulary(path: str | Path) -> Vocabulary:
     unprintable = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
     spelling = {256 + index: byte for index, byte in enumerate(unprintable)}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-    ranks = {
-        tuple(symbol.translate(spelling).encode("latin-1") for symbol in pair): rank for rank, pair in enumerate(pairs)
-    }
-    return Vocabulary(ranks, tuple(token["content"] for token in spec["added_tokens"]))
+    merges = number_merges([tuple(symbol.translate(spelling).encode("latin-1") for symbol in pair) for pair in pairs])
+    return Vocabulary(merges, tuple(token["content"] for token in spec["added_tokens"]))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -> DataFrame:
@@ -47,7 +45,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "te
     A special string inside a text is one token. Null and empty texts have none. Every row is kept, repeated or
     not, and a column of the same name is replaced. Nothing is shuffled, and the vocabulary travels with the tasks.
     """
-    piece_pattern, counts = regex.compile(PIECE_PATTERN), PieceCounts(vocabulary.ranks)
+    piece_pattern, counts = regex.compile(PIECE_PATTERN), PieceCounts(vocabulary.merges)
     longest_first = sorted(vocabulary.special_strings, key=len, reverse=True)
     special_pattern = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
 
