@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdance.llm.batches import text_record, total_counts
@@ -96,14 +96,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
 
 
 def _examples(labelled: DataFrame, per_language: int, max_languages: int) -> DataFrame:
-    """The texts with the least hashes in each language. They are chosen first, so that no other text is shuffled."""
+    """One text per language and cell of hashes: the least. They are chosen first, so no other text is shuffled."""
     keys = ["language", "digest"]
     hashed = labelled.withColumn("digest", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("language").orderBy("digest"))
-    ranked = hashed.select(*keys).distinct().withColumn("place", place)
-    chosen = Lookup(ranked.where(F.col("place") <= per_language), keys, n_languages=F.count_if(F.col("place") == 1))
-    if chosen.facts["n_languages"] > max_languages:
-        raise ValueError(f"{chosen.facts['n_languages']} languages are more than max_languages={max_languages}")
+    cells = hashed.groupBy("language", F.pmod("digest", F.lit(per_language))).agg(F.min("digest").alias("digest"))
+    chosen = Lookup(cells.select(*keys), keys)
+    if (n_languages := chosen.table.select("language").distinct().count()) > max_languages:
+        raise ValueError(f"{n_languages} languages are more than max_languages={max_languages}")
     return chosen.join(hashed, "left_semi").dropDuplicates(keys)
 
 
