@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Jobs share many stages, whose generated code is then compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, so tasks need not ask over the network for each name in the code they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Streams remember every key that they have seen, which must not weigh on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
