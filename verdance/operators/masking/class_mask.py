@@ -32,7 +32,7 @@ from verdance.operators.masking.cloud_shapes import (
 )
 from verdance.operators.masking.shadows import ShadowSettings, paint_shadows
 from verdance.scaling.lookup import Lookup
-from verdance.scaling.staging import computed_once, materialize
+from verdance.scaling.staging import computed_once, materialize, side_by_side
 from verdance.sensors import SENSORS, Sensor
 
 SHADOW_BUFFER_M = 300
@@ -72,18 +72,12 @@ def classify(
     then widened by their margins; cloud wins where both reach. Only the per-pixel results are stored as a raster.
     Clouds and hollows are handed from step to step as runs of pixels.
     """
-    detection = CloudDetection(stack, settings.clouds, with_rim=True)
-    surface = F.when(F.col("is_snow"), SNOW).when(F.col("is_water"), WATER).otherwise(CLEAR)
-    layers = {
-        "surface": (surface * F.when(F.col("is_cloud"), -1).otherwise(1)).cast("tinyint"),
-        "infrared": stored_infrared(),
-        "evi": radiometry.evi(*(radiometry.stored(F.col(name)) for name in EVI_BANDS)),
-    }
-    detected = materialize(pack_tiles(detection.pixels().withColumns(layers), list(layers)))
-    rims = detection.thresholds.select("product_id", "rim")
-    scenes = Lookup(scene_geometry(stack, scene_files, sensors).join(rims, "product_id", "left"), ["product_id"])
-
-    landscape = scenes.part(F.lit(True), "rim").join(detected.drop("evi"))
+    (detected, rims), scenes = side_by_side(
+        stack.sparkSession,
+        lambda: _detect(stack, settings.clouds),
+        lambda: Lookup(scene_geometry(stack, scene_files, sensors), ["product_id"]),
+    )
+    landscape = rims.join(detected.drop("evi"), "left")
     shapes = materialize(shadows.clouds_and_hollows(landscape, "infrared", _smoothed_classes, settings.shadows))
     shapes = _with_drift(scenes.join(shapes).where(_is_sunlit()))
 
@@ -169,6 +163,18 @@ def cloud_heights(tiles: DataFrame, suns: DataFrame, settings: ShadowSettings =
     return shifted.select("product_id", "first_y", "first_x", "score", "height_m", "dy", "dx")
 
 
+def _detect(stack: DataFrame, settings: CloudSettings) -> tuple[DataFrame, Lookup]:
+    """Stored tiles of each pixel's ``surface``, ``infrared`` and ``evi``, and each scene's ``rim``."""
+    detection = CloudDetection(stack, settings, with_rim=True)
+    surface = F.when(F.col("is_snow"), SNOW).when(F.col("is_water"), WATER).otherwise(CLEAR)
+    layers = {
+        "surface": (surface * F.when(F.col("is_cloud"), -1).otherwise(1)).cast("tinyint"),
+        "infrared": stored_infrared(),
+        "evi": radiometry.evi(*(radiometry.stored(F.col(name)) for name in EVI_BANDS)),
+    }
+    return materialize(pack_tiles(detection.pixels().withColumns(layers), list(layers))), detection.rims
+
+
 def _class_name(pixel_class: Column) -> Column:
     return F.get(F.lit(list(CLASS_NAMES)), pixel_class)
 

@@ -18,7 +18,7 @@ from verdance.operators.imagery.bands import role_layers, stack_spots, stack_til
 from verdance.operators.imagery.calibration import VISIBLE, Calibration, gains_of, is_saturated
 from verdance.scaling.lookup import Lookup
 from verdance.scaling.percentiles import exact_percentile
-from verdance.scaling.staging import computed_once
+from verdance.scaling.staging import cached, computed_once
 from verdance.sensors import SENSORS, SENTINEL, Sensor, by_sensor
 from verdance.sources.landsat_metadata import read_mtl
 
@@ -135,7 +135,7 @@ def stored_infrared() -> Column:
 class CloudDetection:
     """The thresholds of each scene of a spectral stack, and the clouds that follow from them.
 
-    The stack is read several times and should be materialized. No step brings a scene's pixels together.
+    The stack is read three times and should be materialized. No step brings a scene's pixels together.
     ``with_rim`` also measures what shadow detection needs, in one of the same passes.
     """
 
@@ -144,11 +144,12 @@ class CloudDetection:
         self._stack = stack
         levels = Lookup(self._clear_sky_levels(with_rim), ["product_id"])
         clear = self._with_probability(levels).where(_is_clear_land())
-        typical = exact_percentile(clear, ["product_id"], "probability", settings.high_percentile, (-1.0, 3.0))
-        land = typical.select(
-            "product_id", (F.col("percentile") + settings.land_probability_margin).alias("land_threshold")
-        )
-        self._thresholds = Lookup(levels.table.join(land, "product_id", "full"), ["product_id"])
+        with cached(clear.select("product_id", "probability")) as values:
+            typical = exact_percentile(values, ["product_id"], "probability", settings.high_percentile, (-1.0, 3.0))
+            land = typical.select(
+                "product_id", (F.col("percentile") + settings.land_probability_margin).alias("land_threshold")
+            )
+            self._thresholds = Lookup(levels.table.join(land, "product_id", "full"), ["product_id"])
 
     @property
     def thresholds(self) -> DataFrame:
@@ -156,6 +157,11 @@ class CloudDetection:
         for its ``rim``, the low percentile of :func:`stored_infrared` over clear land."""
         return self._thresholds.table
 
+    @property
+    def rims(self) -> Lookup:
+        """The ``rim`` of each product that has thresholds. It must have been asked for."""
+        return self._thresholds.part(F.lit(True), "rim")
+
     def pixels(self) -> DataFrame:
         """The spectral pixels with their cloud ``probability`` and ``is_cloud``.
 

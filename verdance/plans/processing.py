@@ -23,7 +23,7 @@ from verdance.operators.masking.class_mask import Classification, MaskSettings,
 from verdance.operators.masking.cloud_detection import complete_pixels, spectral_stack
 from verdance.plans.publishing import MAP_ROOT, add_to_catalogue, granule_path, write_granules
 from verdance.scaling.lookup import Lookup, lookup_join
-from verdance.scaling.staging import materialize, spread_by
+from verdance.scaling.staging import materialize, side_by_side, spread_by
 from verdance.sensors import SENTINEL, Sensor, sensors_named
 from verdance.sources import geotiff, scene_folders, storage
 from verdance.sources.landsat_metadata import mtl_files
@@ -64,8 +64,7 @@ def process_scenes(
     stack = materialize(spectral_stack(tiles, scene_files, chosen, local_sun=local_sun))
     classified = classify(stack, scene_files, chosen, settings)
     written = _write_cloud_free(classified, f"{output_dir}/granules/{run_day:%Y%m}")
-    published = classified.scenes.part(F.isnotnull("finding"), "finding").join(written)
-    _report(published.select("product_id", "finding"), run_day, f"{output_dir}/metadata_report")
+    findings = classified.scenes.part(F.isnotnull("finding"), "finding").join(written.select("product_id"))
 
     scene_day = F.substring(product_scene_id(F.col("sensor"), F.col("product_id")), -8, 8)
     catalogue_row = {
@@ -73,15 +72,19 @@ def process_scenes(
         "file_location": F.concat(F.lit(f"{map_root}/"), granule_path(run_day)),
         "capture_date": F.try_to_timestamp(scene_day, F.lit("yyyyMMdd")).cast("date"),
     }
-    done = written.withColumn("sensor", product_sensor(F.col("product_id"))).withColumns(catalogue_row)
-    add_to_catalogue(done, catalogue_dir)
+    published = written.withColumn("sensor", product_sensor(F.col("product_id"))).withColumns(catalogue_row)
     earlier = finished_products(spark, output_dir)
-    done = done.select(*earlier.columns)
-    append_missing(done, f"{output_dir}/finished", ["product_id"])
-
+    done = published.select(*earlier.columns)
     reason = F.when(F.isnull("granule"), F.coalesce("reason", F.lit("no_pixels")))
     outcomes = screened.table.join(done, "product_id", "left").withColumn("reason", reason)
-    _report(outcomes.select("product_id", "reason").dropna(), run_day, f"{output_dir}/quarantine")
+
+    side_by_side(
+        spark,
+        lambda: add_to_catalogue(published, catalogue_dir),
+        lambda: _report(findings, run_day, f"{output_dir}/metadata_report"),
+        lambda: _report(outcomes.select("product_id", "reason").dropna(), run_day, f"{output_dir}/quarantine"),
+    )
+    append_missing(done, f"{output_dir}/finished", ["product_id"])
     skipped = earlier.join(offered.select("product_id").distinct(), "product_id", "left_semi")
     return outcomes.unionByName(skipped, allowMissingColumns=True).drop("uri")
 
