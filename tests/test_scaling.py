@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -31,7 +32,7 @@ from verdance.queries import (
 )
 from verdance.scaling.lookup import BROADCAST_SETTING, GROUP_SETTING, Lookup
 from verdance.scaling.percentiles import exact_percentile
-from verdance.scaling.staging import materialize
+from verdance.scaling.staging import cached, materialize, side_by_side
 from verdance.sources.snapshots import SnapshotTable
 from verdance.sources.storage import fresh_folder
 
@@ -57,6 +58,34 @@ def test_a_salted_join_equals_a_plain_one(spark, nothing_is_small, how):
     assert_same_rows(lookup.join(rows, how), rows.join(small, "key", how))
 
 
+@pytest.mark.parametrize(("row_type", "table_type"), [("int", "bigint"), ("bigint", "int")])
+def test_a_hot_key_finds_its_equal_of_another_type(spark, nothing_is_small, row_type, table_type):
+    rows = spark.range(1000).withColumn("key", F.lit(1).cast(row_type))
+    assert Lookup(table(spark, f"key {table_type}, name string", [(1, "a")]), ["key"]).join(rows).count() == 1000
+
+
+@pytest.mark.parametrize("n_rows", [0, 20_000])
+def test_evenly_spread_keys_are_joined_without_salt(spark, nothing_is_small, capsys, n_rows):
+    joined = Lookup(spark.range(0, 20_000, 2), ["id"]).join(spark.range(n_rows))
+    assert "salt" not in plan_of(joined, capsys) and joined.count() == n_rows // 2
+
+
+def test_cached_rows_are_released_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), cached(spark.range(7)) as rows:
+        assert rows.storageLevel.useDisk
+        rows.count() / 0
+    assert not rows.storageLevel.useDisk
+
+
+def test_jobs_run_side_by_side_and_all_end_before_a_failure_is_raised(spark):
+    meeting, counts = Barrier(2, timeout=60), []
+    assert sorted(side_by_side(spark, meeting.wait, meeting.wait)) == [0, 1]
+    assert side_by_side(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(4).count()))
+    assert counts == [4]
+
+
 def test_results_outlive_everything_that_executors_hold(spark):
     draws = materialize(spark.range(100).selectExpr("uuid() AS draw").repartition(4))
     assert not draws.is_cached and "ReliableCheckpointRDD" in draws.rdd.toDebugString().decode()

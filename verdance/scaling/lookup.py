@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from copy import copy
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType
 
-from verdance.scaling.staging import materialize, materialize_and_measure, task_count
+from verdance.scaling.staging import materialize_and_measure, task_count
 
 BROADCAST_SETTING = "spark.verdance.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -17,7 +18,8 @@ GROUP_SETTING = "spark.verdance.groupRows"
 DEFAULT_GROUP_ROWS = 4096
 _SLOT_BYTES = 8
 _STREAM_SHARES = 16
-_HOT_KEY, _SHARES, _SALT = "_lookup_hot_key", "_lookup_shares", "_lookup_salt"
+_BUCKETS_PER_TASK = 16
+_BUCKET, _SHARES, _SALT = "_lookup_bucket", "_lookup_shares", "_lookup_salt"
 
 Summary = Callable[[DataFrame], DataFrame]
 PartedSummary = Callable[[DataFrame, list[str]], DataFrame]
@@ -55,13 +57,25 @@ class Lookup:
         return part
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        hot_keys = None if rows.isStreaming else F.broadcast(_hot_keys(rows, self.keys).toDF(_HOT_KEY, _SHARES))
-        shares = F.lit(_STREAM_SHARES) if rows.isStreaming else F.coalesce(_SHARES, F.lit(1))
+        """Keys are counted and salted by hash bucket, so the count stays small however many keys there are.
+
+        The other keys of a hot bucket are salted along, which copies about an eighth of this table at most.
+        """
+        # Equal keys of different types hash alike only in the type that they are compared in.
+        common = rows.select(*self.keys).union(self.table.select(*self.keys)).schema
+        digest = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+        bucket = F.pmod(digest, F.lit(_BUCKETS_PER_TASK * task_count(rows.sparkSession)))
+        if rows.isStreaming:
+            hot, shares = None, F.lit(_STREAM_SHARES)
+        elif (hot := _hot_buckets(rows, bucket)) is not None:
+            shares = F.coalesce(_SHARES, F.lit(1))
+        else:
+            return rows.join(self.table.hint("merge"), self.keys, how)
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            if hot_keys is not None:
-                side = side.join(hot_keys, F.xxhash64(*self.keys) == F.col(_HOT_KEY), "left")
-            return side.withColumn(_SALT, salt).drop(_HOT_KEY, _SHARES)
+            if hot is not None:
+                side = side.join(F.broadcast(hot), bucket == F.col(_BUCKET), "left")
+            return side.withColumn(_SALT, salt).drop(_BUCKET, _SHARES)
 
         # The salt comes from the row's own values, so a retried task sends every row the same way again.
         scalars = [f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, AtomicType)]
@@ -112,13 +126,12 @@ def _group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys, null included, with more than one task's share of the rows: fewer than there are tasks."""
-    tasks = task_count(rows.sparkSession)
-    counted = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias("n_rows"))
-    counts, facts = materialize_and_measure(counted, total=F.sum("n_rows"))
-    shares = F.ceil(F.col("n_rows") / (facts["total"] or 1) * tasks)
-    return materialize(counts.select("_key", shares.alias("_shares")).where(F.col("_shares") > 1))
+def _hot_buckets(rows: DataFrame, bucket: Column) -> DataFrame | None:
+    """The buckets with more than one task's share of the rows, and their shares: fewer than there are tasks."""
+    counts = dict(rows.groupBy(bucket).count().collect())
+    tasks, total = task_count(rows.sparkSession), sum(counts.values())
+    hot = [{_BUCKET: key, _SHARES: -(-n * tasks // total)} for key, n in counts.items() if n * tasks > total]
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(hot)) if hot else None
 
 
 def _bytes(value: Column, kind: DataType) -> Column | int:
