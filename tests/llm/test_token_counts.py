@@ -57,6 +57,14 @@ def test_odd_rows_and_clashing_columns(spark, vocabulary_file, library_count):
     assert rows_of(count_tokens(documents(spark, []), vocabulary)) == []
 
 
+def test_characters_from_all_over_unicode_split_as_in_the_library(spark, vocabulary_file, library_count):
+    vocabulary = read_vocabulary(vocabulary_file)
+    spread = [chr(code) for code in range(0, 0x40000, 53) if not 0xD800 <= code <= 0xDFFF]
+    texts = [f"a{c}'s {c}1{c}'ll<|endoftext|> {c}." for c in spread + sorted(vocabulary.unknown_letters)[:200]]
+    counted = count_tokens(documents(spark, texts), vocabulary)
+    assert rows_of(counted, "doc_id", "n_tokens") == list(enumerate(map(library_count, texts)))
+
+
 def test_other_kinds_of_vocabulary_are_refused(vocabulary_file):
     with pytest.raises(ValueError, match="byte-level"):
         read_vocabulary(vocabulary_file.with_name("word_bpe_49k.json"))

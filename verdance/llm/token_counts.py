@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import sys
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
 
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from verdance.llm.batches import text_record
 from verdance.llm.columns import with_fields
@@ -17,13 +19,20 @@ from verdance.llm.kernels.byte_pairs import Merges, PieceCounts, number_merges
 # How byte-level tokenizers split a text into the pieces within which bytes may merge.
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_ASCII = bytes(range(128))
+_SIGN = "!"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The pairs of symbols that may merge, and the special strings that are one token each."""
+    """The pairs of symbols that may merge, and the special strings that are one token each.
+
+    ``unknown_letters`` are the letters and digits that are newer than the tokenizer, which splits them like signs.
+    """
 
     merges: Merges
     special_strings: tuple[str, ...] = ()
+    unknown_letters: frozenset[str] = frozenset()
 
 
 def read_vocabulary(path: str | Path) -> Vocabulary:
@@ -36,7 +45,7 @@ def read_vocabulary(path: str | Path) -> Vocabulary:
     spelling = {256 + index: byte for index, byte in enumerate(unprintable)}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
     merges = number_merges([tuple(symbol.translate(spelling).encode("latin-1") for symbol in pair) for pair in pairs])
-    return Vocabulary(merges, tuple(token["content"] for token in spec["added_tokens"]))
+    return Vocabulary(merges, tuple(token["content"] for token in spec["added_tokens"]), _unknown_letters())
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -> DataFrame:
@@ -48,10 +57,19 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "te
     piece_pattern, counts = regex.compile(PIECE_PATTERN), PieceCounts(vocabulary.merges)
     longest_first = sorted(vocabulary.special_strings, key=len, reverse=True)
     special_pattern = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+    unknown = vocabulary.unknown_letters
+
+    def split(stretch: str) -> list[str]:
+        return piece_pattern.findall(stretch, concurrent=False)
+
+    def split_with_unknown(stretch: str) -> list[str]:
+        as_signs = "".join(_SIGN if character in unknown else character for character in stretch)
+        return [stretch[piece.start() : piece.end()] for piece in piece_pattern.finditer(as_signs)]
 
     def count_text(text: bytes) -> int:
+        all_known = unknown.isdisjoint(text.translate(None, _ASCII).decode(errors="replace"))
         stretches = special_pattern.split(text.decode(errors="replace"))
-        pieces = chain.from_iterable(piece_pattern.findall(stretch, concurrent=False) for stretch in stretches)
+        pieces = chain.from_iterable(map(split if all_known else split_with_unknown, stretches))
         return sum(map(counts.__getitem__, pieces)) + len(stretches) - 1
 
     def count(texts: list[bytes]) -> dict:
@@ -60,6 +78,13 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "te
     return with_fields(docs, text_record(text_col, "n_tokens bigint", count))
 
 
+def _unknown_letters() -> frozenset[str]:
+    """The letters and digits of ``regex`` that ``tokenizers`` doesn't split from a sign before them."""
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    splitter = ByteLevel(add_prefix_space=False)
+    return frozenset(letter for letter in letters if len(splitter.pre_tokenize_str(_SIGN + letter)) == 1)
+
+
 def _is_plain_byte_level(spec: dict) -> bool:
     """Whether nothing but the standard split, the merges and literal special strings decides the tokens."""
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
