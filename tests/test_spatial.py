@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +15,7 @@ from tests.builders import fields, rows_of, table
 from tests.comparison import assert_same_rows, run_sql
 from tests.plain import geometry
 from tests.plain.geometry import box_wkt
-from verdance.operators.spatial import coverage, field_topology
-from verdance.operators.spatial.cell_cover import small_cover
+from verdance.operators.spatial import cell_cover, coverage, field_topology
 from verdance.operators.spatial.shapes import SHAPE, live_fields, with_shapes
 from verdance.operators.spatial.spatial_join import Boxes, Zones
 from verdance.queries import fields as field_queries
@@ -242,15 +242,27 @@ def check_cover(links: list[tuple], cover: list[tuple]) -> None:
         assert set(chosen) <= greedy
 
 
+def cover_of(spark, links: list[tuple]) -> list[tuple]:
+    pairs = table(spark, "field_id bigint, grid_system string, cell_id string", links)
+    cells = F.sort_array(F.collect_set(F.struct("grid_system", "cell_id"))).alias("cells")
+    return rows_of(cell_cover.small_cover(pairs.groupBy("field_id").agg(cells)))
+
+
+def test_a_long_chain_of_tied_cells_is_covered_in_one_pass(spark, monkeypatch):
+    stores = Mock(wraps=cell_cover.materialize_and_measure)
+    monkeypatch.setattr(cell_cover, "materialize_and_measure", stores)
+    links = [(n, "wrs", f"183{row:03d}") for n in range(200) for row in (n, n + 1)]
+    check_cover(links, cover_of(spark, links))
+    assert sum("n_open" in call.kwargs for call in stores.call_args_list) == 1
+
+
 def test_cover_of_random_sets_is_the_greedy_one_without_spare_cells(spark):
     draw = random.Random(8)
     links = [(n, "wrs", f"{cell:03d}") for n in range(300) for cell in draw.sample(range(n // 8, n // 8 + 5), 3)]
     links += [
         (n, "mgrs", cell) for cell, members in dict(a=[1, 2, 3, 4], b=[0, 1, 2], c=[3, 4, 5]).items() for n in members
     ]
-    pairs = table(spark, "field_id bigint, grid_system string, cell_id string", links)
-    cells = F.sort_array(F.collect_set(F.struct("grid_system", "cell_id"))).alias("cells")
-    cover = rows_of(small_cover(pairs.groupBy("field_id").agg(cells)))
+    cover = cover_of(spark, links)
     check_cover(links, cover)
     assert [cell for system, cell, _ in cover if system == "mgrs"] == ["b", "c"]
 

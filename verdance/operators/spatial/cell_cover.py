@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
+from heapq import heappop, heappush
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdance.operators.spatial.coverage import CELL
 from verdance.scaling.staging import materialize, materialize_and_measure
 
+_STRIP_CHARACTERS = 2
+_MARKED_LINK = "patch bigint, weight bigint, grid_system string, cell_id string, is_picked boolean"
+
 
 def small_cover(field_cells: DataFrame) -> DataFrame:
     """A cover of the fields per grid system from which no cell can be dropped, with each cell's ``n_fields``.
@@ -23,25 +29,57 @@ def small_cover(field_cells: DataFrame) -> DataFrame:
 
 
 def _greedy_choice(links: DataFrame) -> DataFrame:
-    """The cells that taking the best cell again and again would pick, found many at a time.
+    """The cells that taking the best cell again and again would pick, found for many strips of the map at a time.
 
-    A cell that beats all others on each of its open patches would be picked before any of them, whatever happens
-    elsewhere on the map.
+    A strip is the cells whose names start alike: ten Landsat paths, or one UTM zone. It sees all links of the patches
+    that it reaches, and picks as far as it can without knowing what other strips pick. The rest takes another pass.
     """
     picks, is_open = [], True
+    strips = _per_patch(F.collect_set(F.left("cell_id", F.lit(_STRIP_CHARACTERS))))
     while is_open:
-        ranked = (
-            links.withColumn("gain", _per_cell(F.sum("weight")))
-            .withColumn("best", _per_patch(F.min_by("cell_id", F.struct(-F.col("gain"), "cell_id"))))
-            .withColumn("is_picked", _per_cell(F.bool_and(F.col("best") == F.col("cell_id"))))
-            .withColumn("is_reached", _per_patch(F.bool_or("is_picked")))
+        weighed = links.withColumn("gain", _per_cell(F.sum("weight")))
+        dealt = weighed.withColumn("strip", strips).withColumn("strip", F.explode("strip"))
+        marked = dealt.groupBy("grid_system", "strip").applyInArrow(_pick_in_strip, _MARKED_LINK)
+        marked, facts = materialize_and_measure(
+            marked.withColumn("is_reached", _per_patch(F.bool_or("is_picked"))), n_open=F.count_if(~F.col("is_reached"))
         )
-        ranked, facts = materialize_and_measure(ranked, n_open=F.count_if(~F.col("is_reached")))
-        picks.append(ranked.where("is_picked").select(*CELL))
-        links, is_open = ranked.where(~F.col("is_reached")).select(*links.columns), facts["n_open"] > 0
+        picks.append(marked.where("is_picked").select(*CELL))
+        links, is_open = marked.where(~F.col("is_reached")).select(*links.columns), facts["n_open"] > 0
     return reduce(DataFrame.union, picks)
 
 
+def _pick_in_strip(links: pa.Table) -> pa.Table:
+    """The links of a strip's own cells, marked with whether the cell ``is_picked``.
+
+    A cell that beats all others on each of its open patches would be picked before any of them, whatever happens
+    elsewhere on the map. Gains only fall, so a cell of another strip counts with the one it had before this pass.
+    """
+    strip, rows = links["strip"][0].as_py(), links.to_pylist()
+    weights, gains = {row["patch"]: row["weight"] for row in rows}, {row["cell_id"]: row["gain"] for row in rows}
+    cells_over, open_patches = defaultdict(list), defaultdict(set)
+    for row in rows:
+        cells_over[row["patch"]].append(row["cell_id"])
+        if row["cell_id"][:_STRIP_CHARACTERS] == strip:
+            open_patches[row["cell_id"]].add(row["patch"])
+
+    def rank(cell: str) -> tuple[int, str]:
+        return -gains[cell], cell
+
+    picked, queue = set(), sorted(map(rank, open_patches))
+    while queue:
+        _, cell = queued = heappop(queue)
+        if queued != rank(cell):
+            heappush(queue, rank(cell))
+        elif gains[cell] and all(min(cells_over[patch], key=rank) == cell for patch in open_patches[cell]):
+            picked.add(cell)
+            for patch in list(open_patches[cell]):
+                for rival in open_patches.keys() & cells_over[patch]:
+                    open_patches[rival].remove(patch)
+                    gains[rival] -= weights[patch]
+    own = [row | {"is_picked": row["cell_id"] in picked} for row in rows if row["cell_id"] in open_patches]
+    return pa.Table.from_pylist(own).drop_columns(["strip", "gain"])
+
+
 def _without_spare_cells(links: DataFrame) -> DataFrame:
     """Drop cells whose patches all have another cell. Each patch holds on to its best cell, so none is lost."""
     while True:
