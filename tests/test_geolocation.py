@@ -25,7 +25,7 @@ from verdance.queries import field_series as field_queries
 from verdance.queries.common_sql import CALIBRATED, COUNTS, MTL
 from verdance.sources import sentinel_metadata
 from verdance.sources.landsat_metadata import read_mtl
-from verdance.sources.tables import read_input
+from verdance.sources.tables import read_input, read_inputs
 
 PLACES = {
     "temperate": (32633, 365_415.0, 5_045_535.0),
@@ -193,8 +193,39 @@ def test_reflectance_under_the_local_sun(spark, data_dir):
     assert (pixels.b4 - 1e4 * pixels.overhead / np.cos(np.radians(pixels.sun_zenith))).abs().max() <= 0.5 + 1e-6
 
 
-def test_view_angles_of_the_stored_scenes(spark, data_dir, red_pixels):
+def test_view_angles_follow_the_centre_lines_of_the_stored_swaths(spark, data_dir, red_pixels):
     found = band_queries.landsat_view_angles(spark, data_dir).toPandas()
+    assert len(found) == sum(len(pixels) for product, pixels in red_pixels.items() if product.startswith("L"))
+    lines = run_sql(
+        data_dir,
+        """SELECT DISTINCT product_id, origin_x, origin_y, (ul_x + ur_x) / 2 AS first_x, (ul_y + ur_y) / 2 AS first_y,
+                  (ll_x + lr_x) / 2 - first_x AS east, (ll_y + lr_y) / 2 - first_y AS north
+           FROM swath_corners JOIN band_tiles USING (product_id)
+           WHERE isfinite(east) AND isfinite(north) AND (east <> 0 OR north <> 0)""",
+    ).to_pandas()
+    assert found.from_corners.equals(found.product_id.isin(lines.product_id))
+    seen = found.merge(lines)
+    track = (seen.east + 1j * seen.north).to_numpy()
+    pixel = seen.origin_x + 30 * (seen.x + 0.5) + 1j * (seen.origin_y - 30 * (seen.y + 0.5))
+    to_track = 1j * track * ((seen.first_x + 1j * seen.first_y - pixel).to_numpy() / track).imag
+    flat_earth = np.degrees(np.arctan(abs(to_track) / 705_000) + abs(to_track) / 6_371_000)
+    assert np.allclose(seen.view_zenith, flat_earth, rtol=0.01) and seen.view_zenith.max() > 5
+    from_grid_bearing = (seen.view_azimuth - np.degrees(np.arctan2(to_track.real, to_track.imag)) + 180) % 360 - 180
+    assert abs(from_grid_bearing).max() < 5
+
+
+def test_unusable_swath_corners_give_no_centre_line(spark):
+    sound = (0.0, 10.0, 4.0, 12.0, -2.0, 0.0, 2.0, 2.0)
+    corners = [("sound", *sound)] * 2 + [("zero", *[0.0] * 8)]
+    corners += [(str(value), *sound[:-1], value) for value in (None, float("nan"), float("inf"), -float("inf"))]
+    lines = angles.centre_lines(table(spark, "swath_corners", corners))
+    assert rows_of(lines.select("product_id", "line.*")) == [("sound", 2.0, 11.0, -2.0, -10.0)]
+
+
+def test_view_angles_of_the_stored_scenes_without_swath_corners(spark, data_dir, red_pixels):
+    tiles, files = read_inputs(spark, data_dir, "band_tiles", "scene_files")
+    stack = stack_tiles(tiles.where("sensor <> 'sentinel'"), role_layers("red"))
+    found = angles.landsat_view_angles(stack, read_mtl(files)).toPandas()
     sizes = {product: len(pixels) for product, pixels in red_pixels.items() if product.startswith("L")}
     assert found.groupby("product_id").size().to_dict() == sizes
     by_night = run_sql(data_dir, f"WITH {MTL} SELECT product_id FROM mtl_scenes WHERE sun_elevation <= 0").to_pandas()

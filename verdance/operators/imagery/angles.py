@@ -17,6 +17,7 @@ from verdance.scaling.lookup import lookup_join
 from verdance.scaling.staging import computed_once
 from verdance.sources.landsat_metadata import acquired_day, centre_time_seconds, mtl_number
 from verdance.sources.sentinel_metadata import SUN
+from verdance.sources.tables import SCHEMAS, empty_table
 
 # The orbit that Landsat-7 and Landsat-8 share, and the mean radius of the Earth.
 _INCLINATION = math.radians(98.2)
@@ -99,6 +100,34 @@ def landsat_swath() -> Column:
     return F.struct("centre_y", "centre_x", heading.alias("heading"), on_grid.alias("grid_heading"))
 
 
+def centre_lines(swath_corners: DataFrame) -> DataFrame:
+    """Each product's ``line``: from the middle of its swath's first scan (``x``, ``y``) to that of its last.
+
+    ``east`` and ``north`` are the metres between the two. A product has no row if a corner is null or not finite, or
+    if the two middles coincide.
+    """
+
+    def middle(left: str, right: str, axis: str) -> Column:
+        return F.col(f"{left}_{axis}") / 2 + F.col(f"{right}_{axis}") / 2
+
+    x, y = middle("ul", "ur", "x"), middle("ul", "ur", "y")
+    east, north = middle("ll", "lr", "x") - x, middle("ll", "lr", "y") - y
+    line, length = F.struct(x.alias("x"), y.alias("y"), east.alias("east"), north.alias("north")), F.hypot(east, north)
+    return swath_corners.where((length > 0) & (length < math.inf)).groupBy("product_id").agg(F.min(line).alias("line"))
+
+
+def swath_along(line: Column) -> Column:
+    """Like :func:`landsat_swath`, but exact, from one of :func:`centre_lines`; null without a line."""
+    on_grid = F.atan2(line["east"], line["north"])
+    swath = F.struct(
+        ((F.col("origin_y") - line["y"]) / F.col("pixel_m") - 0.5).alias("centre_y"),
+        ((line["x"] - F.col("origin_x")) / F.col("pixel_m") - 0.5).alias("centre_x"),
+        (on_grid + grid_convergence(F.col("lon"), F.col("lat"))).alias("heading"),
+        on_grid.alias("grid_heading"),
+    )
+    return F.when(line.isNotNull(), swath)
+
+
 def view_from_swath(y: Column, x: Column) -> tuple[Column, Column]:
     """Zenith and azimuth of the satellite from a pixel, by its distance to the centre line of the row's ``swath``."""
     swath = F.col("swath")
@@ -110,13 +139,25 @@ def view_from_swath(y: Column, x: Column) -> tuple[Column, Column]:
     return F.degrees(zenith), F.pmod(azimuth, F.lit(360.0))
 
 
-def landsat_view_angles(stack: DataFrame, metadata: DataFrame) -> DataFrame:
-    """``view_zenith`` and ``view_azimuth`` at each imaged Landsat pixel. The stack is read twice."""
-    centres = scene_centres(stack).join(landsat_scene_sun(metadata), "product_id", "left")
-    swaths = centres.select("product_id", landsat_swath().alias("swath"))
-    pixels = imaged_pixels(lookup_join(stack, swaths, ["product_id"]))
+def landsat_view_angles(stack: DataFrame, metadata: DataFrame, swath_corners: DataFrame | None = None) -> DataFrame:
+    """``view_zenith`` and ``view_azimuth`` at each imaged Landsat pixel. The stack is read twice.
+
+    A raster that was cut from its swath may lie anywhere across it, which only the ``swath_corners`` can tell.
+    Without usable ones it is taken to lie on the centre line, and ``from_corners`` is false.
+    """
+    if swath_corners is None:
+        swath_corners = empty_table(stack.sparkSession, SCHEMAS["swath_corners"])
+    line = F.col("line")
+    swaths = (
+        scene_centres(stack)
+        .join(landsat_scene_sun(metadata), "product_id", "left")
+        .join(centre_lines(swath_corners), "product_id", "left")
+        .withColumns({"swath": F.coalesce(swath_along(line), landsat_swath()), "from_corners": line.isNotNull()})
+    )
+    pixels = imaged_pixels(lookup_join(stack, swaths.select("product_id", "swath", "from_corners"), ["product_id"]))
     zenith, azimuth = view_from_swath(F.col("y"), F.col("x"))
-    return pixels.select("product_id", "y", "x", zenith.alias("view_zenith"), azimuth.alias("view_azimuth"))
+    view = (zenith.alias("view_zenith"), azimuth.alias("view_azimuth"))
+    return pixels.select("product_id", "y", "x", *view, "from_corners")
 
 
 def sentinel_pixel_angles(stack: DataFrame, products: DataFrame, nodes: DataFrame) -> DataFrame:

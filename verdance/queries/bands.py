@@ -61,8 +61,9 @@ def landsat_sun_angles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landsat_view_angles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The satellite's estimated zenith and azimuth at each Landsat pixel."""
-    return angles.landsat_view_angles(materialize(_red(spark, data_dir, *LANDSAT)), _mtl(spark, data_dir))
+    """The satellite's zenith and azimuth at each Landsat pixel, from its distance to the swath's centre line."""
+    stack, corners = materialize(_red(spark, data_dir, *LANDSAT)), read_input(spark, data_dir, "swath_corners")
+    return angles.landsat_view_angles(stack, _mtl(spark, data_dir), corners)
 
 
 def sentinel_pixel_angles(spark: SparkSession, data_dir: str) -> DataFrame:

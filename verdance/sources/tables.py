@@ -36,6 +36,9 @@ SCHEMAS = {
     "band_tiles": """
         product_id string, sensor string, band string, tile_y int, tile_x int, h int, w int, cells array<int>,
         epsg int, origin_x double, origin_y double, pixel_m int, arrived_at timestamp_ntz""",
+    "swath_corners": """
+        product_id string, ul_x double, ul_y double, ur_x double, ur_y double, ll_x double, ll_y double,
+        lr_x double, lr_y double""",
     "evi_tiles": """
         product_id string, sensor string, capture_date date, tile_y int, tile_x int, cells array<float>,
         arrived_at timestamp_ntz""",
