@@ -9,7 +9,6 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from verdance.sources.storage import scratch_root
 
@@ -52,9 +51,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Spark pushes a filter below a projection by inlining it, but never below the generator that yields its input.
     """
-    kept = [name for name in rows.columns if name not in columns]
-    computed = rows.select(*kept, *(value.alias(name) for name, value in columns.items()))
-    return computed.select(*kept, F.inline_outer(F.array(F.struct(*columns))))
+    names = ", ".join(f"`{name}`" for name in columns)
+    return rows.withColumns(columns).selectExpr(f"* EXCEPT ({names})", f"inline_outer(array(struct({names})))")
 
 
 def fan_out(rows: DataFrame) -> DataFrame:
