@@ -11,7 +11,7 @@ from verdance.scaling.staging import materialize
 from verdance.sensors import LANDSAT, SENTINEL, Sensor
 from verdance.sources import geotiff, landsat_metadata, sentinel_metadata
 from verdance.sources.storage import fresh_folder
-from verdance.sources.tables import read_input, read_inputs, write_table
+from verdance.sources.tables import SCHEMAS, read_input, read_inputs, read_table, write_table
 
 
 def decode_band_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def landsat_sun_angles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landsat_view_angles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The satellite's zenith and azimuth at each Landsat pixel, from its distance to the swath's centre line."""
-    stack, corners = materialize(_red(spark, data_dir, *LANDSAT)), read_input(spark, data_dir, "swath_corners")
-    return angles.landsat_view_angles(stack, _mtl(spark, data_dir), corners)
+    corners = read_table(spark, f"{data_dir}/swath_corners.parquet", SCHEMAS["swath_corners"])
+    return angles.landsat_view_angles(materialize(_red(spark, data_dir, *LANDSAT)), _mtl(spark, data_dir), corners)
 
 
 def sentinel_pixel_angles(spark: SparkSession, data_dir: str) -> DataFrame:
