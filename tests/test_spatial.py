@@ -98,6 +98,18 @@ def test_countries_of_fields_in_awkward_places(spark):
     ]
 
 
+def test_stored_zones_are_cut_again_only_when_their_layer_changes(spark, tmp_path):
+    shapes = live_fields(fields(spark, {1: box_wkt(1, 1, 2, 2), 2: box_wkt(7, 7, 8, 8)})).select("field_id", *SHAPE)
+    west, east = ("west", box_wkt(0, 0, 3, 3)), ("east", box_wkt(6, 6, 9, 9))
+
+    def meetings_and_tables(*layer: tuple) -> tuple[list, int]:
+        zones = Zones(table(spark, "zone string, geom string", layer), store_dir=str(tmp_path))
+        return rows_of(zones.met_by(shapes).select("field_id", "zone").distinct()), len([*tmp_path.rglob("_SUCCESS")])
+
+    assert meetings_and_tables(west, east) == meetings_and_tables(east, west) == ([(1, "west"), (2, "east")], 1)
+    assert meetings_and_tables(west, ("east", west[1])) == ([(1, "east"), (1, "west")], 2)
+
+
 def test_boxes_of_all_sizes_pair_exactly_once(spark):
     draw = random.Random(5)
 

@@ -119,7 +119,7 @@ def _copy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _select(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a sensor's work list of unpublished products over the fields of a region."""
-    layers = MapLayers.read(spark, args.data)
+    layers = _layers(spark, args)
     return selection.select_scenes(
         args.sensor,
         _index(spark, args.data, args.sensor, args.index_csv),
@@ -166,7 +166,7 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a whole day for several sensors, up to the copy plan or on to the archive, resuming after a stop."""
-    layers, csv_paths = MapLayers.read(spark, args.data), dict(args.index_csvs)
+    layers, csv_paths = _layers(spark, args), dict(args.index_csvs)
     day = dict(
         indexes={sensor: _index(spark, args.data, sensor, csv_paths.get(sensor)) for sensor in args.sensors},
         layers=layers,
@@ -201,6 +201,10 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return transfers.archive_scenes(_objects(spark, args), args.store, args.output)
 
 
+def _layers(spark: SparkSession, args: argparse.Namespace) -> MapLayers:
+    return MapLayers.read(spark, args.data, zones_dir=f"{args.output}/zones")
+
+
 def _index(spark: SparkSession, data_dir: str, sensor: str, csv_path: str | None) -> DataFrame:
     if csv_path:
         return read_index_csv(spark, sensor, csv_path, has_listed_at=False)

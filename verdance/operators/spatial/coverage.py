@@ -102,13 +102,17 @@ def covering_cells(fields: DataFrame, points: DataFrame, grid_cells: DataFrame)
 
 
 def wanted_cells(
-    fields: DataFrame, region: DataFrame, grid_cells: DataFrame, points: DataFrame | None = None
+    fields: DataFrame,
+    region: DataFrame,
+    grid_cells: DataFrame,
+    points: DataFrame | None = None,
+    zones_dir: str | None = None,
 ) -> DataFrame:
     """The cells over the fields that meet a region's outlines, and over any extra point.
 
-    ``by_field`` is false for a cell that only points ask for.
+    ``by_field`` is false for a cell that only points ask for. ``zones_dir`` keeps the parsed region and grid.
     """
-    areas, cells = _areas_and_cells(region, grid_cells)
+    areas, cells = _areas_and_cells(region, grid_cells, zones_dir)
     shapes = areas.met_by(fields.select(*SHAPE)).withColumn("by_field", F.lit(True))
     if points is not None:
         shapes = shapes.union(points.select(*SHAPE, F.lit(False)))
@@ -121,8 +125,8 @@ def cells_by_country(fields: DataFrame, countries: DataFrame, grid_cells: DataFr
     return cells.met_by(areas.met_by(fields.select(*SHAPE))).select("iso_code", *CELL).distinct()
 
 
-def _areas_and_cells(areas: DataFrame, grid_cells: DataFrame) -> tuple[Zones, Zones]:
+def _areas_and_cells(areas: DataFrame, grid_cells: DataFrame, zones_dir: str | None = None) -> tuple[Zones, Zones]:
     """Both layers, parsed and cut in one pass."""
-    zones = Zones(areas.unionByName(cell_outlines(grid_cells), allowMissingColumns=True))
+    zones = Zones(areas.unionByName(cell_outlines(grid_cells), allowMissingColumns=True), store_dir=zones_dir)
     is_cell = F.col("cell_id").isNotNull()
     return zones.part(~is_cell, *areas.drop("geom").columns), zones.part(is_cell, *CELL)

@@ -17,6 +17,7 @@ from verdance.functions.planar import BOUNDS, Box, Edge
 from verdance.operators.spatial.shapes import SHAPE, with_shapes
 from verdance.scaling.lookup import Lookup
 from verdance.scaling.staging import computed_once, materialize_and_measure, spread_by
+from verdance.sources.tables import derived_table
 
 ZONE_BIN_DEGREES = 2.0
 
@@ -34,13 +35,15 @@ class Zones:
     A test against a zone therefore sees only the coast nearby, and costs nearly nothing far from any coast.
     In place of the border further east, a piece keeps the latitudes at which the border leaves its column of bins:
     they decide the even-odd rule for every ray that starts in the bin.
+
+    With a ``store_dir`` the pieces are kept there, and cut again only when the layer has changed.
     """
 
-    def __init__(self, layer: DataFrame, bin_degrees: float = ZONE_BIN_DEGREES):
+    def __init__(self, layer: DataFrame, bin_degrees: float = ZONE_BIN_DEGREES, store_dir: str | None = None):
         self.labels = [name for name in layer.columns if name != "geom"]
         self.bin_degrees = bin_degrees
-        shapes = with_shapes(layer).where(F.col("edges").isNotNull()).select(*self.labels, *SHAPE)
-        self._pieces = Lookup(self._cut(shapes), ["bin_x", "bin_y"])
+        pieces = derived_table(layer, self._cut, f"{store_dir}/{bin_degrees}") if store_dir else self._cut(layer)
+        self._pieces = Lookup(pieces, ["bin_x", "bin_y"])
 
     def part(self, condition: Column, *labels: str) -> Zones:
         """The zones whose labels meet a condition, keeping only the named labels."""
@@ -70,7 +73,7 @@ class Zones:
     def _bin(self, degrees: Column) -> Column:
         return _bin(degrees, self.bin_degrees)
 
-    def _cut(self, shapes: DataFrame) -> DataFrame:
+    def _cut(self, layer: DataFrame) -> DataFrame:
         box, bin_x, bin_y = Box.of(), F.col("bin_x"), F.col("bin_y")
 
         def in_column(edge: Column) -> Column:
@@ -84,6 +87,7 @@ class Zones:
         def exit_latitude(edge: Column) -> Column:
             return F.when(self._bin(edge["x1"]) > bin_x, edge["y1"]).when(self._bin(edge["x2"]) > bin_x, edge["y2"])
 
+        shapes = with_shapes(layer).where(F.col("edges").isNotNull()).select(*self.labels, *SHAPE)
         columns = shapes.withColumn("bin_x", _bins_between(box.xmin, box.xmax, self.bin_degrees))
         columns = computed_once(columns, edges=F.filter("edges", in_column))
         columns = computed_once(columns, exits=F.array_compact(F.transform("edges", exit_latitude)))

@@ -22,21 +22,26 @@ from verdance.sources.tables import read_inputs
 
 @dataclass(frozen=True)
 class MapLayers:
-    """The tables that say where the fields, countries and grid cells are."""
+    """The tables that say where the fields, countries and grid cells are.
+
+    Countries and grids seldom change. With a ``zones_dir`` they are kept there as parsed, for later runs to reuse.
+    """
 
     field_shapes: DataFrame
     countries: DataFrame
     grid_cells: DataFrame
+    zones_dir: str | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> MapLayers:
+    def read(cls, spark: SparkSession, data_dir: str, zones_dir: str | None = None) -> MapLayers:
         """The layers in a folder of input tables."""
-        return cls(*read_inputs(spark, data_dir, "field_shapes", "countries", "grid_cells"))
+        return cls(*read_inputs(spark, data_dir, "field_shapes", "countries", "grid_cells"), zones_dir)
 
     def wanted_cells(self, region: Region, sensors: Iterable[str], points: DataFrame | None = None) -> DataFrame:
         """The cells of the sensors' grids over the region's live fields and over any of the extra points."""
         grid = self.grid_cells.where(F.col("grid_system").isin([sensor_named(name).grid_system for name in sensors]))
-        return wanted_cells(live_fields(self.field_shapes), region.outlines(self.countries), grid, points)
+        fields = live_fields(self.field_shapes)
+        return wanted_cells(fields, region.outlines(self.countries), grid, points, self.zones_dir)
 
 
 def select_scenes(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +80,23 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def derived_table(source: DataFrame, derive: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """``derive(source)``, kept in ``folder`` under a digest of the source's rows, so that later runs only read it.
+
+    A changed source gets a table of its own. A table is named only once it is complete, so a stop spoils nothing.
+    """
+    spark, row_hash = source.sparkSession, F.xxhash64(F.to_json(F.struct("*")))
+    n_rows, digest = source.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+    note = f"{folder}/{n_rows}_{digest}.txt"
+    if not storage.exists(spark, note):
+        name = uuid.uuid4().hex
+        derive(source).write.parquet(f"{folder}/{name}")
+        # Another run may have stored the same rows meanwhile.
+        with suppress(FileExistsError):
+            storage.write_note(spark, note, name)
+    return spark.read.parquet(f"{folder}/{storage.read_note(spark, note)}")
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Store ``rows`` in place of the partitions they belong to, keep all others, and return the whole table."""
     if not partition_by:
