@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from base64 import urlsafe_b64encode
 from collections import Counter
 from urllib.parse import urlsplit
 
@@ -13,8 +15,9 @@ from tests.builders import rows_of, table
 from tests.llm.corpora import prose, stored_table, with_clashing_columns
 from verdance.llm import queries
 from verdance.llm.kernels.arrays import sigmoid
-from verdance.llm.kernels.markov import fit_calibration, grams_of
+from verdance.llm.kernels.markov import MarkovPair, fit_calibration, grams_of
 from verdance.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, filter_urls, fit_url_model, score_urls
+from verdance.scaling.lookup import BROADCAST_SETTING
 
 EXAMPLES = "url string, verdict string"
 GAMBLING = "win bet 777 spin cash luck".split()
@@ -78,10 +81,35 @@ def test_ratios_equal_plain_witten_bell_models(spark):
         assert ratio == pytest.approx(plain_log_likelihood(url, blocked, 3) - plain_log_likelihood(url, allowed, 3))
 
 
-@pytest.mark.parametrize("max_grams", [300, 250_000])
-def test_models_stay_normalised_and_accurate_when_pruned(spark, max_grams):
-    model = fit_url_model(table(spark, EXAMPLES, examples(range(300))), max_grams=max_grams)
-    assert len(model.models.grams) <= max_grams
+def test_every_gram_is_kept_however_rare(spark):
+    ids = [urlsafe_b64encode(random.Random(seed).randbytes(90)).decode() for seed in range(1500)]
+    rare = [(f"http://{n}.example/ü", BLOCK) for n in range(3)]
+    known = table(spark, EXAMPLES, [(f"http://ids.example/{key}", ALLOW) for key in ids] + rare)
+    counted = [url.encode() for (url,) in rows_of(known.where("pmod(xxhash64(url), 5) <> 0"), "url")]
+    grams = np.unique(np.concatenate(grams_of(counted, 4)[1]))
+    kept = fit_url_model(known).models.grams
+    assert len(kept) == len(grams) > 400_000 and np.array_equal(kept, grams)
+
+
+def test_a_model_too_large_for_tasks_gives_the_same_scores(spark, setting):
+    known = table(spark, EXAMPLES, examples(range(300)))
+    odd = [None, "", "http://é.example/🙂", "http://long.example/" + "a/" * 400_000]
+    urls = (odd + [url for url, _ in examples(range(250, 350))]) * 2
+    pages = with_clashing_columns(table(spark, "url string", [(url,) for url in urls]))
+    pages = pages.selectExpr("*", "1 AS url_bytes", "2 AS log_ratio")
+    in_tasks = fit_url_model(known)
+    expected = score_urls(pages, in_tasks)
+
+    setting(BROADCAST_SETTING, 0)
+    stored = fit_url_model(known)
+    assert isinstance(in_tasks.models, MarkovPair) and not isinstance(stored.models, MarkovPair)
+    joined = score_urls(pages, stored)
+    assert joined.columns == expected.columns and Counter(joined.collect()) == Counter(expected.collect())
+    assert score_urls(pages.limit(0), stored).collect() == []
+
+
+def test_models_are_normalised_and_accurate(spark):
+    model = fit_url_model(table(spark, EXAMPLES, examples(range(300))))
     for start in (b"", b"http", b"https://ka", b"never seen"):
         _, grams = grams_of([start + bytes([byte]) for byte in range(256)], model.models.order)
         following = [gram.reshape(256, -1)[:, len(start)] for gram in grams]

@@ -30,6 +30,12 @@ def grams_of(texts: Sequence[bytes], order: int) -> tuple[np.ndarray, list[np.nd
     return owners, grams
 
 
+def keys_of(texts: Sequence[bytes], order: int) -> np.ndarray:
+    """Once each, the keys of all shares that scoring the texts reads: their grams, and their contexts negated."""
+    grams = np.unique(np.concatenate(grams_of(texts, order)[1]))
+    return np.concatenate([grams, -np.unique(grams >> 8)])
+
+
 @dataclass(frozen=True)
 class MarkovPair:
     """Sorted grams and contexts, with a column for accepted and one for rejected texts.
@@ -44,12 +50,11 @@ class MarkovPair:
     backoff: np.ndarray
 
     @classmethod
-    def from_shares(cls, order: int, grams: np.ndarray, direct: np.ndarray) -> MarkovPair:
-        """Whatever a context's grams don't claim backs off, so that the models stay normalised however pruned."""
-        by_gram = np.argsort(grams)
-        contexts, owners = np.unique(grams >> 8, return_inverse=True)
-        claimed = np.column_stack([np.bincount(owners, shares) for shares in direct.T])
-        return cls(order, grams[by_gram], direct[by_gram], contexts, 1 - claimed)
+    def from_shares(cls, order: int, keys: np.ndarray, shares: np.ndarray) -> MarkovPair:
+        """A positive key is a gram with its direct shares, and a negative one a context with its backoff shares."""
+        ranked = np.argsort(np.abs(keys))
+        grams, contexts = ranked[keys[ranked] > 0], ranked[keys[ranked] < 0]
+        return cls(order, keys[grams], shares[grams], -keys[contexts], shares[contexts])
 
     def probabilities(self, grams: Sequence[np.ndarray]) -> np.ndarray:
         """The probability under each model of the bytes whose grams are given, shortest first."""

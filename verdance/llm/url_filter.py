@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,13 +12,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdance.llm.batches import text_pieces, text_record
-from verdance.llm.columns import ascii_lower, or_empty, utf8, with_fields
+from verdance.llm.batches import PIECE_BYTES, text_pieces, text_record
+from verdance.llm.columns import ascii_lower, or_empty, unused_name, utf8, with_fields
 from verdance.llm.kernels.arrays import sigmoid
-from verdance.llm.kernels.markov import MAX_ORDER, MarkovPair, fit_calibration, grams_of
+from verdance.llm.kernels.markov import MAX_ORDER, MarkovPair, fit_calibration, grams_of, keys_of
+from verdance.scaling.lookup import Lookup, lookup_join
+from verdance.scaling.staging import materialize_and_measure, spread_by
 
 ALLOW, BLOCK = "allow", "block"
 _CALIBRATION_FOLDS = 5
+_SCORES = "log_ratio double, block_probability double"
 
 
 class Rule(NamedTuple):
@@ -29,11 +32,19 @@ class Rule(NamedTuple):
     verdict: str
 
 
+@dataclass(frozen=True)
+class StoredMarkovPair:
+    """Models too large to hand to tasks, as a table of the keys and shares that make up a :class:`MarkovPair`."""
+
+    order: int
+    shares: Lookup
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """Language models of allowed and blocked URLs, and the line that turns their log ratio into log odds."""
 
-    models: MarkovPair
+    models: MarkovPair | StoredMarkovPair
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -84,15 +95,14 @@ def fit_url_model(
     examples: DataFrame,
     *,
     order: int = 4,
-    max_grams: int = 250_000,
     url_col: str = "url",
     verdict_col: str = "verdict",
 ) -> UrlModel:
     """Learn from all URLs whose verdict is ``allow`` or ``block``, each as often as it occurs; others are passed over.
 
     Grams are counted over four fifths of the URLs, and the remaining fifth calibrates the ratio. The model keeps
-    the ``max_grams`` most frequent grams, which bounds what tasks receive: contexts reach ``order`` bytes where there
-    is evidence and back off to shorter ones elsewhere. Unless both verdicts were counted, it blocks nothing.
+    every gram. It is handed to tasks if it is within ``spark.verdance.broadcastBytes``, and otherwise stays a table
+    of this session; the scores are the same. Unless both verdicts were counted, it blocks nothing.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
@@ -100,8 +110,10 @@ def fit_url_model(
     labelled = known.select(or_empty(url_col).alias("url"), (F.col(verdict_col) == BLOCK).alias("is_blocked"))
     is_held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
 
-    models = _fit_markov_pair(labelled.where(~is_held_out), order, max_grams)
-    if not models.direct.any(axis=0).all():
+    counted = {verdict: F.count_if((F.col("key") > 0) & (F.col(verdict) > 0)) for verdict in (ALLOW, BLOCK)}
+    shares = Lookup(_shares(labelled.where(~is_held_out), order), ["key"], **counted)
+    models = _markov_pair(order, shares.table.toArrow()) if shares.is_small else StoredMarkovPair(order, shares)
+    if not (shares.facts[ALLOW] and shares.facts[BLOCK]):
         return UrlModel(models, slope=0.0, intercept=-np.inf)
     held_out = score_urls(labelled.where(is_held_out), UrlModel(models))
     histogram = held_out.groupBy(F.round("log_ratio", 2).alias("ratio"), "is_blocked").count().toArrow()
@@ -111,15 +123,53 @@ def fit_url_model(
 
 def score_urls(pages: DataFrame, model: UrlModel, *, url_col: str = "url") -> DataFrame:
     """Add each whole URL's length-normalised ``log_ratio`` and its calibrated ``block_probability``."""
+    models, slope, intercept = model.models, model.slope, model.intercept
+
+    def scores(ratios: np.ndarray) -> dict:
+        return {"log_ratio": ratios, "block_probability": sigmoid(slope * ratios + intercept)}
+
+    if isinstance(models, StoredMarkovPair):
+        return _score_by_join(pages, models, scores, url_col)
+    return with_fields(pages, text_record(url_col, _SCORES, lambda urls: scores(models.log_ratios(urls))))
+
+
+def _score_by_join(
+    pages: DataFrame, models: StoredMarkovPair, scores: Callable[[np.ndarray], dict], url_col: str
+) -> DataFrame:
+    """Deal the distinct URLs into small pieces, and score each piece with just the shares that it reads.
+
+    A piece asks for a key only once, so even a gram that is in every URL takes one row of the join per piece.
+    """
+    order, name = models.order, unused_name(pages, "url_bytes")
+
+    def wanted_keys(piece: pa.Table) -> pa.Table:
+        keys = keys_of(piece["url"].to_pylist(), order)
+        return pa.table({"asker": pa.repeat(piece["piece"][0], len(keys)), "key": keys})
+
+    def score(piece: pa.Table, shares: pa.Table) -> pa.Table:
+        ratios = _markov_pair(order, shares).log_ratios(piece["url"].to_pylist())
+        return pa.table({name: piece["url"], **scores(ratios)})
+
+    distinct = pages.select(utf8(url_col).alias("url")).distinct()
+    urls, facts = materialize_and_measure(distinct, n_bytes=F.sum(F.octet_length("url") + 1))
+    n_pieces = (facts["n_bytes"] or 0) // PIECE_BYTES + 1
+    pieces = spread_by(urls.withColumn("piece", F.pmod(F.xxhash64("url"), F.lit(n_pieces))), "piece").groupBy("piece")
+    found = models.shares.join(pieces.applyInArrow(wanted_keys, "asker bigint, key bigint"))
+    scored = pieces.cogroup(found.groupBy("asker")).applyInArrow(score, f"{name} binary, {_SCORES}")
+    keyed = pages.withColumn(name, utf8(url_col)).drop(*scored.columns[1:])
+    return lookup_join(keyed, scored, [name], "left").drop(name)
+
 
-    def score(urls: list[bytes]) -> dict:
-        ratios = model.models.log_ratios(urls)
-        return {"log_ratio": ratios, "block_probability": sigmoid(model.slope * ratios + model.intercept)}
+def _markov_pair(order: int, shares: pa.Table) -> MarkovPair:
+    by_verdict = np.column_stack([shares[ALLOW].to_numpy(), shares[BLOCK].to_numpy()])
+    return MarkovPair.from_shares(order, shares["key"].to_numpy(), by_verdict)
 
-    return with_fields(pages, text_record(url_col, "log_ratio double, block_probability double", score))
 
+def _shares(labelled: DataFrame, order: int) -> DataFrame:
+    """For each verdict, the direct share of every gram and the backoff share of every context, whose key is negated."""
+    context = F.shiftright("gram", 8)
+    continuations = Window.partitionBy(context)
 
-def _fit_markov_pair(labelled: DataFrame, order: int, max_grams: int) -> MarkovPair:
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for is_blocked in (False, True):
@@ -127,15 +177,16 @@ def _fit_markov_pair(labelled: DataFrame, order: int, max_grams: int) -> MarkovP
                     grams, counts = np.unique(np.concatenate(grams_of(urls, order)[1]), return_counts=True)
                     yield pa.record_batch({"gram": grams, ALLOW: counts * (not is_blocked), BLOCK: counts * is_blocked})
 
-    def direct_share(verdict: str) -> Column:
-        """A gram's count over its context's count plus its number of continuations, of which there are at most 256."""
-        mass = F.sum(F.col(verdict) + F.signum(verdict)).over(Window.partitionBy(F.shiftright("gram", 8)))
-        return F.coalesce(F.try_divide(verdict, mass), F.lit(0.0)).alias(verdict)
+    def share(part: Column, verdict: str, if_unseen: float) -> Column:
+        """A part of a context's count plus its number of continuations, of which there are at most 256."""
+        mass = F.sum(F.col(verdict) + F.signum(verdict)).over(continuations)
+        return F.coalesce(F.try_divide(part, mass), F.lit(if_unseen)).alias(verdict)
 
     urls = labelled.withColumn("url", utf8("url"))
     partial = urls.mapInArrow(count_grams, f"gram bigint, {ALLOW} bigint, {BLOCK} bigint")
     counts = partial.groupBy("gram").agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
-    shares = counts.select("gram", (F.col(ALLOW) + F.col(BLOCK)).alias("n"), direct_share(ALLOW), direct_share(BLOCK))
-    kept = shares.orderBy(F.desc("n"), "gram").limit(max_grams).toArrow()
-    direct = np.column_stack([kept[ALLOW].to_numpy(), kept[BLOCK].to_numpy()])
-    return MarkovPair.from_shares(order, kept["gram"].to_numpy(), direct)
+    direct = [share(F.col(verdict), verdict, 0.0) for verdict in (ALLOW, BLOCK)]
+    backoff = [share(F.sum(F.signum(verdict)).over(continuations), verdict, 1.0) for verdict in (ALLOW, BLOCK)]
+    both = F.array(F.struct(F.col("gram").alias("key"), *direct), F.struct((-context).alias("key"), *backoff))
+    is_first = F.col("gram") == F.min("gram").over(continuations)
+    return counts.select(F.slice(both, 1, F.when(is_first, 2).otherwise(1)).alias("shares")).select(F.inline("shares"))
