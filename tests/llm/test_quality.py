@@ -13,6 +13,7 @@ from verdance.llm import quality, queries
 from verdance.llm.kernels import byte_network
 from verdance.llm.kernels.byte_network import FILTER_WIDTH, chunks_of, probabilities
 from verdance.llm.quality import fit_quality_model, keep_good_documents, score_quality
+from verdance.scaling.lookup import BROADCAST_SETTING
 
 LABELS = "doc_id bigint, quality int"
 
@@ -40,11 +41,12 @@ def test_chunks_hold_every_filter_position(length):
     assert chunks and all(any(text[at : at + FILTER_WIDTH] in chunk for chunk in chunks) for at in range(length))
 
 
-def test_gradients_match_finite_differences():
+@pytest.mark.parametrize("n_words", [60, 2000])
+def test_gradients_match_finite_differences(n_words):
     draw = np.random.default_rng(1)
     untrained = byte_network.train([], np.array([]), steps=0, seed=0)
     network = byte_network.ByteNetwork(*(draw.normal(0, 0.2, weights.shape) for weights in untrained))
-    texts, labels = [prose(1, 60).encode(), junk(2, 9).encode()], np.array([1.0, 0.0])
+    texts, labels = [prose(1, n_words).encode(), junk(2, 9).encode()], np.array([1.0, 0.0])
     gradients = byte_network.loss_gradients(network, [chunks_of(text) for text in texts], labels)
 
     def loss(**changed: np.ndarray) -> float:
@@ -87,10 +89,28 @@ def test_the_fit_ignores_order_repeats_and_unusable_labels(spark, labelled, mode
     assert all(np.array_equal(*pair) for pair in zip(model, again))
 
 
-def test_the_sample_is_bounded(labelled, monkeypatch):
-    monkeypatch.setattr(quality, "train", lambda examples, *_: [len(chunks) for chunks in examples])
-    chunk_counts = fit_quality_model(*labelled, max_examples=30, chunks_per_example=2)
-    assert len(chunk_counts) == 30 and max(chunk_counts) == 2
+def test_the_sample_is_bounded_by_rows_and_holds_whole_texts(spark, labelled, monkeypatch):
+    texts = [prose(n, 600) for n in range(120)]
+    monkeypatch.setattr(quality, "train", lambda examples, *_: [chunks.tobytes() for chunks in examples])
+    seen = fit_quality_model(documents(spark, texts), labelled[1], max_examples=30)
+    whole = {chunks_of(text.encode()).tobytes() for text in texts}
+    assert len(seen) == len(whole.intersection(seen)) == 30
+
+
+def test_one_pass_takes_every_example(monkeypatch):
+    seen = []
+    monkeypatch.setattr(byte_network, "loss_gradients", lambda network, batch, _: seen.extend(batch) or network)
+    byte_network.train(range(128), np.arange(128) % 2, steps=4, seed=0)
+    assert sorted(seen) == list(range(128))
+
+
+def test_a_sample_too_large_to_collect_gives_the_same_weights(spark, labelled, setting, monkeypatch):
+    docs = documents(spark, [None, *((prose if n % 2 else junk)(n, 150 * n) for n in range(1, 12))])
+    collected = fit_quality_model(docs, labelled[1], steps=4)
+    setting(BROADCAST_SETTING, 0)
+    monkeypatch.delattr(quality, "train")
+    in_tasks = fit_quality_model(docs, labelled[1], steps=4)
+    assert collected.output.any() and all(np.array_equal(*pair) for pair in zip(collected, in_tasks))
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 1.0), ([(0, 1)], 1.0), ([(0, 0), (1, 0)], 0.0)])

@@ -7,7 +7,7 @@ Pooling by chunk lets the network see what a stretch of text lacks, such as vari
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +20,10 @@ CHUNK_STRIDE = 120
 FILTER_WIDTH = 5
 N_FILTERS = 32
 N_HIDDEN = 24
+BATCH_TEXTS = 32
 
 _PADDING = b"\xff"  # never part of UTF-8
 _CHUNKS_AT_ONCE = 32
-_BATCH_TEXTS = 32
 _LEARNING_RATE = 0.02
 _WEIGHT_DECAY = 0.02
 
@@ -56,8 +56,20 @@ def probabilities(network: ByteNetwork, texts: Sequence[bytes]) -> np.ndarray:
 
 
 def train(examples: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
-    """Fit the network to texts given as chunks, with Adam on the cross entropy.
+    """Fit the network to texts given as chunks."""
 
+    def gradients_of(network: ByteNetwork, batch: np.ndarray) -> ByteNetwork:
+        return loss_gradients(network, [examples[index] for index in batch], labels[batch])
+
+    return descend(gradients_of, labels, steps, seed)
+
+
+def descend(
+    gradients_of: Callable[[ByteNetwork, np.ndarray], ByteNetwork], labels: np.ndarray, steps: int, seed: int
+) -> ByteNetwork:
+    """Adam on the cross entropy. ``gradients_of`` gets the weights and the places in ``labels`` of a batch of texts.
+
+    Texts come in shuffled passes, so none is taken again before all have had their turn.
     Labels of one class give a network that always answers that class, and no labels one that always answers 1.
     """
     random = np.random.default_rng(seed)
@@ -72,9 +84,9 @@ def train(examples: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed:
         return network._replace(output_bias=np.array([np.inf if labels.all() else -np.inf]))
 
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
+    turns = np.concatenate([random.permutation(len(labels)) for _ in range(steps * BATCH_TEXTS // len(labels) + 1)])
     for step in range(1, steps + 1):
-        batch = random.integers(len(labels), size=_BATCH_TEXTS)
-        gradients = loss_gradients(network, [examples[index] for index in batch], labels[batch])
+        gradients = gradients_of(network, turns[(step - 1) * BATCH_TEXTS : step * BATCH_TEXTS])
         rate = _LEARNING_RATE * min(step / 30, 1 - step / (steps + 1))
         for weights, gradient, (mean, square) in zip(network, gradients, moments):
             mean += 0.1 * (gradient - mean)
@@ -86,20 +98,45 @@ def train(examples: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed:
 
 def loss_gradients(network: ByteNetwork, examples: Sequence[np.ndarray], labels: np.ndarray) -> ByteNetwork:
     """The gradient of the mean cross entropy with respect to each weight."""
-    chunks, owners = _stacked(examples)
+    return mean_gradients([text_gradients(network, chunks, label) for chunks, label in zip(examples, labels)])
+
+
+def mean_gradients(gradients: Sequence[ByteNetwork]) -> ByteNetwork:
+    """The gradient for a batch, from those of its texts."""
+    return ByteNetwork(*(sum(by_text) / len(gradients) for by_text in zip(*gradients)))
+
+
+def text_gradients(network: ByteNetwork, chunks: np.ndarray, label: float) -> ByteNetwork:
+    """The gradient of one text's cross entropy, added up over a few chunks at a time however long the text is."""
+    totals = _vote_gradients(network, chunks[:_CHUNKS_AT_ONCE])
+    for at in range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE):
+        for total, part in zip(totals, _vote_gradients(network, chunks[at : at + _CHUNKS_AT_ONCE])):
+            total += part
+    # Votes are linear in the output weights, so their sum follows from that gradient.
+    error = sigmoid(totals.output @ network.output / len(chunks) + network.output_bias[0]) - label
+    for total in totals:
+        total *= error / len(chunks)
+    return totals
+
+
+def _vote_gradients(network: ByteNetwork, chunks: np.ndarray) -> ByteNetwork:
+    """The gradient of the sum of the chunks' votes, each with the output bias."""
     responses = _responses(network, chunks)
-    pooled, peaks = responses.max(axis=0), responses.argmax(axis=0)
+    pooled = responses.max(axis=0)
+    # The first position of each maximum; argmax is three times slower along this axis.
+    to_end = np.arange(len(responses), 0, -1, dtype=np.uint8)[:, None, None]
+    peaks = len(responses) - ((responses == pooled) * to_end).max(axis=0)
     described = _describe(network, pooled)
-    errors = (_combine(network, described @ network.output, owners) - labels) / len(labels)
 
-    by_chunk = (errors / np.bincount(owners))[owners]
-    by_hidden = np.outer(by_chunk, network.output) * (1 - described**2)
+    by_hidden = network.output * (1 - described**2)
     by_pooled = by_hidden @ network.hidden.T
-    filters = np.zeros(network.filters.shape)
-    for offset, table in enumerate(filters):
-        cells = np.take_along_axis(chunks, peaks + offset, axis=1).astype(np.intp) * N_FILTERS + np.arange(N_FILTERS)
-        table.flat = np.bincount(cells.ravel(), by_pooled.ravel(), table.size)
-    return ByteNetwork(filters, pooled.T @ by_hidden, by_hidden.sum(0), by_chunk @ described, errors.sum(keepdims=True))
+    offsets = np.arange(FILTER_WIDTH)[:, None, None]
+    peak_bytes = chunks.take(np.arange(len(chunks))[:, None] * CHUNK_BYTES + peaks + offsets)
+    cells = ((offsets * 256 + peak_bytes) * N_FILTERS + np.arange(N_FILTERS)).ravel()
+    by_cell = np.tile(by_pooled.ravel(), FILTER_WIDTH)
+    filters = np.bincount(cells, by_cell, network.filters.size).reshape(network.filters.shape)
+    n_chunks = np.array([len(chunks)], float)
+    return ByteNetwork(filters, pooled.T @ by_hidden, by_hidden.sum(0), described.sum(0), n_chunks)
 
 
 def _stacked(examples: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdance.llm.batches import text_record
-from verdance.llm.columns import unused_name, with_fields
-from verdance.llm.kernels.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of, probabilities, train
+from verdance.llm.columns import unused_name, utf8, with_fields
+from verdance.llm.kernels.byte_network import (
+    BATCH_TEXTS,
+    ByteNetwork,
+    chunks_of,
+    descend,
+    mean_gradients,
+    probabilities,
+    text_gradients,
+    train,
+)
+from verdance.scaling.lookup import Lookup
+from verdance.scaling.staging import cached
 
 MIN_SCORE = 0.7
 
@@ -18,7 +32,6 @@ def fit_quality_model(
     labels: DataFrame,
     *,
     max_examples: int = 4096,
-    chunks_per_example: int = 12,
     steps: int = 500,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -27,25 +40,24 @@ def fit_quality_model(
 ) -> ByteNetwork:
     """Learn to tell label 1 from label 0 by the text alone.
 
-    The fit sees at most ``max_examples`` labelled documents, chosen by a hash of their id, and of each at most
-    ``chunks_per_example`` chunks spread evenly from its start to its end: 6 MiB by default, for any corpus.
+    The fit sees at most ``max_examples`` labelled documents, chosen by a hash of their id, and all of each text.
+    A sample within ``spark.verdance.broadcastBytes`` is collected. A larger one stays on the executors, which compute
+    the gradients of every step; the weights are the same.
 
     Labels other than 0 and 1, null ids and labels without a document are passed over. An id that is repeated is one
     example, with its lowest label. With examples of one class the model always answers that class; with none it
     accepts everything.
     """
-
-    def spread_chunks(texts: list[bytes]) -> dict:
-        return {"chunks": [_evenly_spaced(chunks_of(text), chunks_per_example).tobytes() for text in texts]}
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     usable = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label"))
     sample = usable.join(texts, "id", "left_semi").orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(max_examples)
-    chunked = with_fields(texts.join(F.broadcast(sample), "id"), text_record("text", "chunks binary", spread_chunks))
-    rows = sorted(chunked.groupBy("id", "label").agg(F.min("chunks").alias("chunks")).collect())
-    examples = [np.frombuffer(row.chunks, np.uint8).reshape(-1, CHUNK_BYTES) for row in rows]
-    return train(examples, np.array([row.label for row in rows]), steps, seed)
+    chosen = texts.join(F.broadcast(sample), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    examples = Lookup(chosen, ["id"])
+    if not examples.is_small:
+        return _train_in_tasks(examples.table, steps, seed)
+    rows = sorted(examples.table.collect())
+    return train([chunks_of(row.text) for row in rows], np.array([row.label for row in rows]), steps, seed)
 
 
 def score_quality(
@@ -72,5 +84,27 @@ def keep_good_documents(
     return scored.where(F.col(score_col) >= min_score).drop(score_col)
 
 
-def _evenly_spaced(chunks: np.ndarray, most: int) -> np.ndarray:
-    return chunks[np.linspace(0, len(chunks) - 1, min(most, len(chunks))).round().astype(int)]
+def _train_in_tasks(examples: DataFrame, steps: int, seed: int) -> ByteNetwork:
+    """Each step is a job that returns one gradient per text of its batch, whatever the length of the text."""
+    marks = sorted(examples.select("id", "label").collect())
+    n_tasks = min(BATCH_TEXTS, examples.sparkSession.sparkContext.defaultParallelism)
+    schema = ", ".join(["place bigint", *(f"{name} binary" for name in ByteNetwork._fields)])
+
+    def gradients_of(network: ByteNetwork, batch: np.ndarray) -> ByteNetwork:
+        def differentiate(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for part in parts for row in part.to_pylist()):
+                gradients = text_gradients(network, chunks_of(row["text"]), row["label"])
+                packed = {name: [gradient.tobytes()] for name, gradient in gradients._asdict().items()}
+                yield pa.record_batch({"place": [row["place"]], **packed})
+
+        def unpacked(packed: list[bytes]) -> ByteNetwork:
+            return ByteNetwork(*(np.frombuffer(data).reshape(weights.shape) for data, weights in zip(packed, network)))
+
+        ids = [marks[index].id for index in batch]
+        placed = stored.select((F.array_position(F.lit(ids), F.col("id")) - 1).alias("place"), "label", "text")
+        found = placed.where(F.col("place") >= 0).mapInArrow(differentiate, schema).collect()
+        by_place = {place: unpacked(packed) for place, *packed in found}
+        return mean_gradients([by_place[ids.index(key)] for key in ids])
+
+    with cached(examples.repartition(n_tasks, "id")) as stored:
+        return descend(gradients_of, np.array([mark.label for mark in marks]), steps, seed)
