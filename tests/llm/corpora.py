@@ -21,7 +21,8 @@ SYLLABLES = "ka lo mi nu pe ra si to vu we an el ir os ut".split()
 # Names that the operators give to results and working columns.
 CLASHING = (
     "id key copies record score size shard slot placing entry words places licenses n_words n_tokens language "
-    "similarity digest host path rule verdict code row marks spans stratum chance block vector rank count Weight"
+    "similarity digest host path rule verdict code row marks spans stratum chance block vector rank count Weight "
+    "cuts form output n_units part mask kept page payload content original"
 ).split()
 
 
@@ -59,7 +60,7 @@ def stored_table(data_dir: str, name: str) -> pd.DataFrame:
 
 def run_corpus_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in re.findall(r"FROM (documents|benchmark)\b", statement):
+        for name in re.findall(r"FROM (documents|benchmark|labels|pages)\b", statement):
             database.register(name, pq.read_table(Path(data_dir, f"{name}.parquet")))
         return database.sql(statement).to_arrow_table()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,11 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(SPACED_WORD)).cast("long")
 
 
+def constant(value: list | dict, schema: str) -> Column:
+    """A nested constant of any size, which the optimizer parses once."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that differs from those of all columns of ``rows``."""
     taken = {column.lower() for column in rows.columns}

@@ -8,8 +8,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdance.llm.archive_reader import index_entries, read_records, with_originals
+from verdance.llm.archive_writer import write_archives
 from verdance.llm.columns import or_empty, utf8
 from verdance.llm.decontamination import find_contamination
+from verdance.llm.filter_audit import audit_filters
+from verdance.llm.infilling import LINES, fill_in_middle, restored_text
 from verdance.llm.kernels.byte_network import ByteNetwork
 from verdance.llm.language_id import fit_language_model, identify_languages
 from verdance.llm.license_templates import MENTIONS, NOTICES
@@ -19,9 +23,12 @@ from verdance.llm.near_duplicates import near_duplicate_groups
 from verdance.llm.neighbours import nearest_neighbours
 from verdance.llm.quality import MIN_SCORE, fit_quality_model, score_quality
 from verdance.llm.sharding import assign_shards
+from verdance.llm.signals import text_signals
 from verdance.llm.tables import read_corpus_table, read_documents
 from verdance.llm.token_counts import count_tokens, read_vocabulary
 from verdance.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from verdance.scaling.lookup import lookup_join
+from verdance.sources.storage import fresh_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 N_SHARDS = 40
@@ -134,6 +141,55 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(docs, N_SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for infilling at line borders, with digests of the output and of its restored text."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return fill_in_middle(docs, unit=LINES, percent=100, suffix_first_percent=50, seed=7).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record as read back from ZIP-packaged web archives, in which a payload is stored only once."""
+    packages = write_archives(read_corpus_table(spark, data_dir, "pages"), fresh_folder(spark, "web-archives"))
+    read_back = {"page_id": F.col("page_id").cast("long"), "payload_bytes": F.octet_length("payload").cast("long")}
+    records = read_records(index_entries(packages)).withColumns(read_back)
+    narrow = records.select(*read_back, "payload_digest", "record_type", "record_id", "refers_to_record")
+    return with_originals(narrow, *read_back).select(
+        "page_id",
+        F.coalesce("payload_bytes", "original.payload_bytes").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By language, what five filters remove in each of their orders, and how many good and toxic documents that is.
+
+    A document fails them by being short (A), repetitive (B), full of capitals (C), holding a symbol (D), or a copy (E).
+    """
+    n_words = F.col("n_words")
+    failures = {
+        "A": n_words < 100,
+        "B": 100 * F.col("n_distinct_words") < 80 * n_words,
+        "C": 100 * F.col("n_capitals") > 10 * F.col("n_chars"),
+        "D": F.col("has_symbol"),
+        "E": F.col("is_repeat"),
+    }
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("id"))
+    marks = labels.agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    signals = text_signals(read_documents(spark, data_dir), lang=F.col("lang"))
+    marked = lookup_join(signals, marks.where("good OR toxic"), ["id"], "left")
+    return audit_filters(marked, failures, F.col("lang"), {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
 def _fold(n_folds: int) -> Column:
     """A stable split of the documents by their id. A null id lies in fold 0."""
     return F.crc32(utf8(F.col("doc_id").cast("string"))) % n_folds

@@ -1,7 +1,7 @@
 """The corpus tables.
 
-``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text),
-``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding). Each may have further columns.
+``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text),
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Each may have further columns.
 """
 
 from __future__ import annotations
