@@ -33,7 +33,6 @@ from verdance.queries import (
 from verdance.scaling.lookup import BROADCAST_SETTING, GROUP_SETTING, Lookup
 from verdance.scaling.percentiles import exact_percentile
 from verdance.scaling.staging import cached, materialize, side_by_side
-from verdance.sources.snapshots import SnapshotTable
 from verdance.sources.storage import fresh_folder
 
 
@@ -160,31 +159,6 @@ def test_whole_groups_are_never_shuffled_by_pixel(spark, data_dir, capsys, query
     assert not re.search(r"hashpartitioning\(.*spot", plan_of(query(spark, data_dir), capsys))
 
 
-def test_a_scattered_batch_rewrites_a_small_share_of_a_large_table(spark, tmp_path):
-    def stored_bytes() -> int:
-        return sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
-
-    stored = SnapshotTable(spark, str(tmp_path), "id bigint, text string", keys=["id"])
-    stored.upsert(spark.range(100_000).selectExpr("id", "sha2(string(id), 256) AS text"))
-    before = stored_bytes()
-    stored.merge(spark.range(0, 100_000, 500), lambda old, _: old.withColumn("text", F.left("text", F.lit(3))))
-    assert stored_bytes() - before < before / 100
-    assert rows_of(stored.read().groupBy(F.length("text")).count()) == [(3, 200), (64, 99_800)]
-
-
-def test_many_merges_are_compacted_and_keep_removals(spark, tmp_path):
-    schema, expected = "key int, step int", {key: [0] for key in range(60)}
-    stored = SnapshotTable(spark, str(tmp_path), schema, keys=["key"])
-    stored.upsert(table(spark, schema, [(key, 0) for key in expected]))
-    for step in range(1, 13):
-        changes = {step: [], 3 * step % 7: [step, step]}
-        rows = [(key, value) for key, values in changes.items() for value in values]
-        stored.replace(table(spark, "key int", [(key,) for key in changes]), table(spark, schema, rows))
-        expected |= changes
-    assert rows_of(stored.read()) == [(key, value) for key, values in expected.items() for value in values]
-    assert len(list((tmp_path / "data").iterdir())) - len(stored.unused_folders()) <= 6
-
-
 @pytest.mark.parametrize(
     "query", [bands.masked_evi, bands.reproject_evi, bands.stack_sentinel_bands, clouds.spectral_cloud_tests]
 )

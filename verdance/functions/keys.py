@@ -26,6 +26,12 @@ def month_key(day: Column) -> Column:
     return F.date_format(day, "yyyyMM")
 
 
+def named_month(text: Column) -> Column:
+    """The sensing month, as the number ``YYYYMM``, of the product that a name or URL holds; 0 if it holds none."""
+    month = F.regexp_extract(text, r"_((?:19|20)[0-9]{2}(?:0[1-9]|1[0-2]))[0-9]{2}", 1)
+    return F.coalesce(month.try_cast("int"), F.lit(0))
+
+
 def wrs_cell_id(path: Column, row: Column) -> Column:
     """Path and row padded to three digits each; null unless both fit."""
     digits = [F.lpad(part.cast("string"), 3, "0") for part in (path, row)]

@@ -11,6 +11,8 @@ from verdance.functions.keys import month_key
 from verdance.operators.analysis.zonal import covered_values, field_tiles
 from verdance.operators.spatial.spatial_join import Boxes
 
+MIN_DROP, MAX_DROP_DAYS = 0.15, 32
+
 
 def field_values(evi_tiles: DataFrame, fields: Boxes) -> DataFrame:
     """One row per field and valid value whose pixel centre lies in it."""
@@ -76,13 +78,22 @@ def anomalies(monthly: DataFrame, low_ratio: float = 0.75) -> DataFrame:
     ).withColumns({"ratio": ratio, "is_low": F.coalesce(ratio < low_ratio - 1e-9, F.lit(False))})
 
 
-def sharp_drops(daily: DataFrame, min_drop: float = 0.15, max_days: int = 32) -> DataFrame:
+def sharp_drops(daily: DataFrame, min_drop: float = MIN_DROP, max_days: int = MAX_DROP_DAYS) -> DataFrame:
     """The days on which a field lost more than ``min_drop`` since its previous value, if that is recent enough."""
-    compared = daily.withColumns(
+    return with_previous_day(daily).where(is_sharp_drop(min_drop, max_days))
+
+
+def with_previous_day(daily: DataFrame) -> DataFrame:
+    """Add the ``previous_date`` on which each field had a value, and that ``previous_evi``."""
+    return daily.withColumns(
         {"previous_date": F.lag("capture_date").over(_by_day()), "previous_evi": F.lag("evi").over(_by_day())}
     )
+
+
+def is_sharp_drop(min_drop: float = MIN_DROP, max_days: int = MAX_DROP_DAYS) -> Column:
+    """Whether a row of :func:`with_previous_day` is one of the :func:`sharp_drops`."""
     is_recent = F.datediff("capture_date", "previous_date") <= max_days
-    return compared.where(is_recent & (F.col("previous_evi") - F.col("evi") > min_drop))
+    return is_recent & (F.col("previous_evi") - F.col("evi") > min_drop)
 
 
 def latest_status(evi_tiles: DataFrame, fields: Boxes, as_of: date, fresh_days: int = 16) -> DataFrame:

@@ -80,11 +80,11 @@ def process_scenes(
 
     side_by_side(
         spark,
-        lambda: add_to_catalogue(published, catalogue_dir),
+        lambda: add_to_catalogue(published, catalogue_dir, f"{map_root}/{run_day:%Y%m}"),
         lambda: _report(findings, run_day, f"{output_dir}/metadata_report"),
         lambda: _report(outcomes.select("product_id", "reason").dropna(), run_day, f"{output_dir}/quarantine"),
     )
-    append_missing(done, f"{output_dir}/finished", ["product_id"])
+    done.write.mode("append").parquet(f"{output_dir}/finished")
     skipped = earlier.join(offered.select("product_id").distinct(), "product_id", "left_semi")
     return outcomes.unionByName(skipped, allowMissingColumns=True).drop("uri")
 
@@ -175,7 +175,7 @@ def _decode(band_files: DataFrame, products: DataFrame, run_day: date, output_di
 
 def _report(rows: DataFrame, run_day: date, path: str) -> None:
     dated = rows.select(F.lit(run_day).alias("run_day"), "*")
-    append_missing(dated, path, dated.columns)
+    append_missing(dated, path, dated.columns, within=F.col("run_day") == run_day)
 
 
 def _screen(band_tiles: DataFrame, scene_files: DataFrame, sensors: Sequence[Sensor]) -> DataFrame:

@@ -13,7 +13,7 @@ from verdance.grids import GRANULE_BLOCK, NO_DATA, OVERVIEW_FACTORS, PIXELS_PER_
 from verdance.operators.acquisition.catalogue import with_published_flag
 from verdance.operators.analysis import granules
 from verdance.operators.imagery.bands import TILE_KEY
-from verdance.scaling.staging import materialize
+from verdance.scaling.staging import materialize, materialize_and_measure
 from verdance.sources.geotiff_writer import write_geotiffs
 from verdance.sources.storage import store_prefix
 from verdance.sources.tables import SCHEMAS, append_missing, read_table, write_table
@@ -61,14 +61,15 @@ def geoprocess_granules(evi_tiles: DataFrame, output_dir: str) -> DataFrame:
     return described.select("product_id", "file_name", *size, *_STATISTICS)
 
 
-def add_to_catalogue(rows: DataFrame, catalogue_dir: str) -> DataFrame:
-    """Add the rows that the stored catalogue lacks, and return it.
+def add_to_catalogue(rows: DataFrame, catalogue_dir: str, folder: str | None = None) -> None:
+    """Add the rows that the stored catalogue lacks. If all lie in one ``folder``, only its stored rows are read.
 
     ``file_location`` is the name under which the map server offers a scene. Where a granule is a file, ``uri`` tells
     where it is stored; two products of one scene then have a row each.
     """
     columns = [name for name in CATALOGUE if name in rows.columns]
-    return append_missing(rows.select(*columns).distinct(), catalogue_dir, columns)
+    within = None if folder is None else F.col("file_location").startswith(f"{folder}/")
+    append_missing(rows.select(*columns).distinct(), catalogue_dir, columns, within)
 
 
 def granule_path(run_day: date) -> Column:
@@ -82,7 +83,8 @@ def publish_granules(
     """Store the range-masked tiles in the run day's month, keyed by product, and then catalogue their granules.
 
     Each product is ``added``, ``republished`` if the catalogue already had its scene, or ``failed`` if it has no
-    sound tile. Both steps append only what is missing, so a rerun or restart repeats nothing.
+    sound tile. Both steps append only what is missing, so a rerun or restart repeats nothing. To find that out they
+    read only the stored tiles of this run's capture dates, and the catalogue rows of this month.
     """
     spark = evi_tiles.sparkSession
     tiles = materialize(granules.range_masked(granules.sound_tiles(evi_tiles)))
@@ -102,8 +104,10 @@ def publish_granules(
         F.when(~is_stored, "failed").when(F.col("is_published"), "republished").otherwise("added").alias("status"),
         F.when(is_stored, F.concat(F.lit(f"{map_root}/"), granule_path(run_day))).alias("file_location"),
     )
-    outcomes = materialize(outcomes)
+    outcomes, batch = materialize_and_measure(outcomes, days=F.collect_set("capture_date"))
+    days = ", ".join(f"DATE '{day}'" for day in batch["days"])
+    same_days = F.expr(f"capture_date IN ({days or 'NULL'})")
     strip = ("product_id", F.floor(F.col("tile_y") * TILE / GRANULE_BLOCK))
-    append_missing(tiles, f"{tiles_dir}/processing_month={run_day:%Y%m}", TILE_KEY, together=strip)
-    add_to_catalogue(outcomes.where(F.col("status") != "failed"), catalogue_dir)
+    append_missing(tiles, f"{tiles_dir}/processing_month={run_day:%Y%m}", TILE_KEY, same_days, together=strip)
+    add_to_catalogue(outcomes.where(F.col("status") != "failed"), catalogue_dir, f"{map_root}/{run_day:%Y%m}")
     return outcomes

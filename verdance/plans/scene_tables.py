@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdance.functions.keys import month_key
+from verdance.functions.keys import month_key, named_month
 from verdance.operators.acquisition.scenes import SCENE_STATE, entries_of, index_rows, merge_scene_states, scene_states
 from verdance.scaling.staging import materialize
+from verdance.sources.batch_folders import BatchFolders
 from verdance.sources.scene_index import read_index_csv
-from verdance.sources.snapshots import SnapshotTable
 from verdance.sources.tables import write_table
 
 
@@ -29,22 +29,22 @@ def load_scene_indexes(spark: SparkSession, csv_paths: Mapping[str, str], output
 
 
 class SceneTable:
-    """One stored row per sensor and URL, holding its current entry and when it was first and last listed."""
+    """One stored row per sensor and URL, holding its current entry and when it was first and last listed.
+
+    It is partitioned by the sensing month in the URL. New listings are mostly of recent scenes, so a merge reads few.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, SCENE_STATE, keys=["sensor", "url"])
+        self._table = BatchFolders(spark, path, SCENE_STATE, ["sensor", "url"], ("month", named_month(F.col("url"))))
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
         return self._table.read()
 
-    def unused_folders(self) -> list[str]:
-        """The folders that only earlier versions and stopped merges have used."""
-        return self._table.unused_folders()
-
     def merge(self, entries: DataFrame) -> None:
         """Upsert newly listed and corrected entries. Batches may come in any order, and more than once."""
-        self._table.merge(scene_states(entries), merge_scene_states)
+        changes = materialize(scene_states(entries))
+        self._table.append(merge_scene_states(self._table.rows_for(changes.select("sensor", "url")), changes))
 
     def backfill(self, entries: DataFrame, base_until: date) -> None:
         """Merge the entries listed before a day at once, then the later ones a calendar quarter at a time."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,28 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in system.listStatus(location)) if system.exists(location) else []
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The URIs of the files and folders that fit a pattern with ``*`` and ``{a,b}``."""
+    system, location = _open(spark, pattern)
+    return [found.getPath().toString() for found in system.globStatus(location) or ()]
+
+
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the store of a path joins files by itself, as HDFS does."""
+    system, location = _open(spark, path)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Have the store make a new file of some files in the same folder. It may use them up."""
+    (system, location), context = _open(spark, path), spark.sparkContext
+    sources = context._gateway.new_array(context._jvm.org.apache.hadoop.fs.Path, len(parts))
+    for number, part in enumerate(parts):
+        sources[number] = _open(spark, part)[1]
+    system.create(location, False).close()
+    system.concat(location, sources)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _open(spark, path)

@@ -106,17 +106,21 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def append_missing(rows: DataFrame, path: str, keys: Sequence[str], together: Sequence[Column | str] = ()) -> DataFrame:
-    """Append the rows whose keys the table lacks, and return the whole table. Null keys equal each other.
-
-    Repeating the call, even after a stop halfway, stores nothing twice. Rows that agree in ``together`` share a file.
+def append_missing(
+    rows: DataFrame, path: str, keys: Sequence[str], within: Column | None = None, together: Sequence[Column | str] = ()
+) -> None:
+    """Append the rows whose keys the table lacks. Null keys equal each other.
+
+    Repeating the call, even after a stop halfway, stores nothing twice. ``within`` is a condition that all ``rows``
+    meet, such as their day. It is pushed down, so the files of other runs are passed over by their statistics.
+    Rows that agree in ``together`` share a file.
     """
-    stored = read_table(rows.sparkSession, path, rows.schema).select(*keys).alias("stored")
+    stored = read_table(rows.sparkSession, path, rows.schema)
+    stored = (stored if within is None else stored.where(within)).select(*keys).alias("stored")
     same_key = [F.col(f"offered.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys]
     missing = rows.alias("offered").join(stored, same_key, "left_anti")
     arranged = missing.repartition(*together) if together else missing
     arranged.sortWithinPartitions(*keys).write.mode("append").parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema)
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

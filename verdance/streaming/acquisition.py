@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdance.functions.keys import month_key, named_month
 from verdance.functions.paths import folder_of, leading_segments, segment_count
 from verdance.operators.acquisition.catalogue import unpublished
 from verdance.operators.acquisition.folders import listed_folders
 from verdance.operators.acquisition.selection import SceneFilter, wanted_entries
 from verdance.operators.acquisition.transfers import ARCHIVE, LANDING
 from verdance.operators.acquisition.validation import METADATA, needs_met
+from verdance.scaling.staging import materialize
 from verdance.sensors import SENSORS, by_sensor
-from verdance.sources.snapshots import SnapshotTable
-from verdance.sources.tables import SCHEMAS, append_missing, read_table
+from verdance.sources.batch_folders import BatchFolders
+from verdance.sources.tables import SCHEMAS, read_table
 from verdance.sources.task_files import UNFINISHED_SUFFIX
 from verdance.streaming.base import StreamJob
 
@@ -22,24 +24,26 @@ class NewScenes(StreamJob):
     """From a stream of index entries, append each wanted, unpublished URL to a work list exactly once.
 
     The catalogue is read anew for every batch. The work list itself remembers what was emitted, so a URL that is
-    listed again years later needs no state to be recognised.
+    listed again years later needs no state to be recognised. A batch reads only its own sensing months of that list.
     """
 
     def __init__(self, folder: str, cells: DataFrame, rules: SceneFilter, catalogue_path: str):
         super().__init__(cells.sparkSession, folder)
         self._cells, self._rules, self._catalogue_path = cells, rules, catalogue_path
+        schema, month = "sensor string, url string, folder string", ("month", named_month(F.col("url")))
+        self._work_list = BatchFolders(self.spark, f"{folder}/work_list", schema, ["sensor", "url"], month)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return wanted_entries(stream, self._cells, self._rules).select("sensor", "url", "scene_id")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         catalogue = read_table(self.spark, self._catalogue_path, SCHEMAS["published_granules"])
-        urls = unpublished(batch.distinct(), catalogue).select("sensor", "url").distinct()
-        work = urls.withColumn("folder", folder_of(F.col("url")))
-        append_missing(work, f"{self.folder}/work_list", ["sensor", "url"])
+        urls = materialize(unpublished(batch.distinct(), catalogue).select("sensor", "url").distinct())
+        new = urls.join(self._work_list.rows_for(urls), urls.columns, "left_anti")
+        self._work_list.append(new.withColumn("folder", folder_of(F.col("url"))), batch_id)
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/work_list", "sensor string, url string, folder string")
+        return self._work_list.read()
 
 
 class SceneReadiness(StreamJob):
@@ -54,7 +58,8 @@ class SceneReadiness(StreamJob):
         super().__init__(lines.sparkSession, folder)
         self._watched = listed_folders(lines, "sensor").drop("url")
         schema = "sensor string, folder string, first_at timestamp_ntz, ready_at timestamp_ntz, wait_seconds bigint"
-        self._ready = SnapshotTable(self.spark, f"{folder}/ready", schema, keys=["sensor", "folder"])
+        month = ("month", named_month(F.col("folder")))
+        self._ready = BatchFolders(self.spark, f"{folder}/ready", schema, ["sensor", "folder"], month)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         needs = by_sensor(lambda sensor: F.lit([*sensor.required_bands, METADATA]))
@@ -68,7 +73,7 @@ class SceneReadiness(StreamJob):
         first, last = F.array_min("met_at"), F.array_max("met_at")
         times = {"first_at": first, "ready_at": last, "wait_seconds": F.timestamp_diff("SECOND", first, last)}
         ready = batch.where(F.forall("met_at", lambda time: time.isNotNull())).withColumns(times).drop("met_at")
-        self._ready.upsert(ready)
+        self._ready.append(materialize(ready), batch_id)
 
     def read(self) -> DataFrame:
         return self._ready.read()
@@ -87,7 +92,8 @@ class TransferVolume(StreamJob):
         super().__init__(spark, folder)
         schema = """bucket_name string, hour_start timestamp_ntz,
                     n_objects bigint, n_bytes bigint, n_scenes bigint, n_stopped bigint"""
-        self._hours = SnapshotTable(spark, f"{folder}/hours", schema, keys=["bucket_name", "hour_start"])
+        month = ("month", month_key(F.col("hour_start")))
+        self._hours = BatchFolders(spark, f"{folder}/hours", schema, ["bucket_name", "hour_start"], month)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         key, time, name, is_object = F.col("object_key"), F.col("modified_at"), F.col("name"), F.col("kind") == 0
@@ -108,7 +114,7 @@ class TransferVolume(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert(batch)
+        self._hours.append(materialize(batch), batch_id)
 
     def read(self) -> DataFrame:
         return self._hours.read()

@@ -46,7 +46,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one prepared batch into the stored tables."""
+        """Merge one prepared batch into the stored tables. Even a replayed one is read, as that saves the state."""
 
     @abstractmethod
     def read(self) -> DataFrame:

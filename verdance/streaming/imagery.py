@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from verdance.functions.keys import month_key, named_month
+from verdance.grids import PIXELS_PER_DEGREE, TILE
 from verdance.operators.analysis import composites, granules, zonal
 from verdance.operators.analysis.composites import POSITION
-from verdance.operators.analysis.field_series import sharp_drops
+from verdance.operators.analysis.field_series import MAX_DROP_DAYS, is_sharp_drop, with_previous_day
 from verdance.operators.imagery import bands
 from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY
 from verdance.operators.imagery.calibration import Calibration
 from verdance.operators.imagery.vegetation import EVI_ROLES, evi_tiles
 from verdance.operators.spatial.spatial_join import Boxes
-from verdance.scaling.staging import materialize
+from verdance.scaling.staging import materialize, materialize_and_measure
 from verdance.sensors import LANDSAT
-from verdance.sources.snapshots import SnapshotTable
-from verdance.sources.tables import SCHEMAS, read_table, replace_partitions
+from verdance.sources.batch_folders import BatchFolders
+from verdance.sources.tables import SCHEMAS
 from verdance.streaming.base import StreamJob
 
 
 class TileEvi(StreamJob):
     """From a stream of band tiles, append each Landsat tile's usable index once its three bands and mask are there.
 
-    The stream's state holds only the keys of the tiles seen. Their pixels wait in a stored table, and leave it as
-    soon as their position is complete.
+    The stream's state holds only the keys of the tiles seen. Those of a position that is not yet complete wait in a
+    stored table, of which a batch reads only its own sensing months. A complete position is never asked for again.
     """
 
     _FINISHED = """
@@ -35,24 +39,25 @@ class TileEvi(StreamJob):
         super().__init__(scene_files.sparkSession, folder)
         self._layers = bands.role_layers(*EVI_ROLES, sensors=LANDSAT)
         self._calibration = Calibration(scene_files, self._layers)
-        self._waiting = SnapshotTable(self.spark, f"{folder}/waiting", SCHEMAS["band_tiles"], keys=TILE_KEY)
+        month, band_tile = ("month", named_month(F.col("product_id"))), [*TILE_KEY, "band"]
+        self._waiting = BatchFolders(self.spark, f"{folder}/waiting", SCHEMAS["band_tiles"], band_tile, month)
+        self._finished = BatchFolders(self.spark, f"{folder}/tiles", self._FINISHED, TILE_KEY, month)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return bands.layer_tiles(stream, self._layers).dropDuplicates([*TILE_KEY, "layer"]).drop("layer")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        if self._waiting.has_merged(batch_id):
-            return
-        positions = batch.select(*TILE_KEY)
+        waiting = self._waiting.rows_for(batch.select(*TILE_KEY)).withColumn("is_new", F.lit(False))
         is_complete = F.count("*").over(Window.partitionBy(*TILE_KEY)) == len(self._layers)
-        tiles = materialize(self._waiting.rows_for(positions).unionByName(batch).withColumn("is_complete", is_complete))
-        finished = self._finish(tiles.where("is_complete")).withColumn("batch", F.lit(batch_id))
-        replace_partitions(finished, f"{self.folder}/tiles", ["batch"])
-        self._waiting.replace(positions, tiles.where(~F.col("is_complete")), batch_id)
+        together = waiting.unionByName(batch.withColumn("is_new", F.lit(True)))
+        tiles = materialize(together.withColumn("is_complete", is_complete))
+        # In this order a replay that finds its own waiting tiles has nothing left to store.
+        self._finished.append(self._finish(tiles.where("is_complete")), batch_id)
+        self._waiting.append(tiles.where("is_new AND NOT is_complete"), batch_id)
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/tiles", self._FINISHED)
+        return self._finished.read()
 
     def _finish(self, complete: DataFrame) -> DataFrame:
         times = complete.groupBy(*TILE_KEY).agg(F.max("arrived_at").alias("ready_at"))
@@ -67,23 +72,24 @@ class RunningMosaic(StreamJob):
     """From a stream of EVI tiles, keep a mosaic in which the latest valid capture of each pixel wins.
 
     Taking the later of two captures is the same in any order and however often it is done, so the stream needs no
-    state. A batch writes only the tile positions that it covers.
+    state. The mosaic is partitioned into square zones of ``zone_degrees``, which must stay as first chosen. A batch
+    reads only the zones that it touches, and writes only the tile positions that it covers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, zone_degrees: int = 6):
         super().__init__(spark, folder)
         schema = """tile_y int, tile_x int, cells array<float>, layer array<int>,
                     sources map<int, struct<capture_date: date, product_id: string>>"""
-        self._mosaic = SnapshotTable(spark, f"{folder}/mosaic", schema, keys=POSITION)
+        line, column = (F.floor(F.col(name) / (zone_degrees * PIXELS_PER_DEGREE // TILE)) for name in POSITION)
+        self._mosaic = BatchFolders(spark, f"{folder}/mosaic", schema, POSITION, ("zone", line * 1000 + column))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*POSITION, "capture_date", "product_id", "cells")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def overlay(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return composites.latest_mosaic(materialize(composites.visible_tiles(stored).unionByName(arrived)))
-
-        self._mosaic.merge(granules.sound_tiles(batch), overlay)
+        arrived = materialize(granules.sound_tiles(batch))
+        shown = composites.visible_tiles(self._mosaic.rows_for(arrived.select(*POSITION)))
+        self._mosaic.append(composites.latest_mosaic(materialize(shown.unionByName(arrived))), batch_id)
 
     def read(self) -> DataFrame:
         return composites.mosaic_pixels(self._mosaic.read())
@@ -92,30 +98,41 @@ class RunningMosaic(StreamJob):
 class FieldAlerts(StreamJob):
     """From a stream of EVI tiles, keep a table of the days on which a field's index fell sharply.
 
-    Each tile adds once to its fields' stored daily sums. The alerts of every field that it touches are then worked
-    out anew in order of capture, so a late tile can raise, revise or withdraw them.
+    One table holds each field's daily sums, and marks the days that are alerts. A tile adds once to its days. Those
+    and the days that follow them are then judged anew in order of capture, so a late tile can raise, revise or
+    withdraw an alert. A batch reads only the months within reach of its own capture dates.
     """
 
+    _DAY = ("field_id", "capture_date")
+    _DAYS = """
+        field_id bigint, capture_date date, n bigint, total double, evi double, previous_date date,
+        previous_evi double, is_alert boolean"""
+
     def __init__(self, folder: str, fields: Boxes):
         super().__init__(fields.rows.sparkSession, folder)
-        self._fields = fields
-        day = "field_id bigint, capture_date date"
-        sums, alert = f"{day}, n bigint, total double", f"{day}, evi double, previous_date date, previous_evi double"
-        self._sums = SnapshotTable(self.spark, f"{folder}/sums", sums, keys=["field_id", "capture_date"])
-        self._alerts = SnapshotTable(self.spark, f"{folder}/alerts", alert, keys=["field_id"])
+        self._fields, month = fields, ("month", month_key(F.col("capture_date")))
+        self._days = BatchFolders(self.spark, f"{folder}/days", self._DAYS, self._DAY, month)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return granules.sound_tiles(stream)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def summed(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("field_id", "capture_date").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-
+        day, is_new = F.col("capture_date"), F.col("is_new")
         values = zonal.covered_values(zonal.field_tiles(materialize(batch), self._fields)).dropna(subset=["evi"])
-        additions = materialize(summed(values.withColumns({"n": F.lit(1), "total": F.col("evi")})))
-        self._sums.merge(additions, lambda stored, added: summed(stored.unionByName(added)), batch_id)
-        fields, mean = additions.select("field_id"), F.col("total") / F.col("n")
-        self._alerts.replace(fields, sharp_drops(self._sums.rows_for(fields).withColumn("evi", mean)))
+        sums = values.groupBy(*self._DAY).agg(F.count("*").alias("n"), F.sum("evi").alias("total"))
+        added, facts = materialize_and_measure(sums.withColumn("is_new", F.lit(True)), days=F.collect_set(day))
+        reach = [timedelta(days) for days in range(-MAX_DROP_DAYS, MAX_DROP_DAYS + 1)]
+        months = {near.year * 100 + near.month for near in (new + step for new in facts["days"] for step in reach)}
+        days = (
+            self._days.rows_for(added.select("field_id"), months)
+            .unionByName(added, allowMissingColumns=True)
+            .groupBy(*self._DAY)
+            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.bool_or(is_new).alias("is_new"))
+            .withColumn("evi", F.col("total") / F.col("n"))
+        )
+        is_changed = is_new | F.lag(is_new).over(Window.partitionBy("field_id").orderBy(day))
+        judged = with_previous_day(days).withColumns({"is_changed": is_changed, "is_alert": is_sharp_drop()})
+        self._days.append(judged.where("is_changed"), batch_id)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._days.read().where("is_alert").drop("n", "total", "is_alert")
