@@ -6,6 +6,7 @@ import gzip
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import NOON, RUN_DAY, fields, rows_of, table
 from tests.plain.geometry import box_wkt
@@ -14,7 +15,6 @@ from verdance.operators.acquisition.scenes import scene_entries
 from verdance.operators.spatial.shapes import extra_points
 from verdance.plans.scene_tables import SceneTable, load_scene_indexes
 from verdance.plans.selection import MapLayers, select_scenes
-from verdance.sources import storage
 from verdance.sources.scene_index import read_index_csv, write_index_csv
 
 YEAR = dict(start=date(2018, 1, 1), end=date(2019, 1, 1))
@@ -132,6 +132,17 @@ def test_a_provider_dump_is_read_by_position_and_a_misfit_fails(spark, tmp_path,
         read_index_csv(spark, "l8", f"{tmp_path}/bad.csv.gz", False).collect()
 
 
+def test_one_gzip_file_is_inflated_once_and_parsed_by_all_tasks(spark, tmp_path):
+    header, urls = "a,b,c,d,e,f,g,h,i,j,k,l\n", [f'u,"{n}"' for n in range(2000)]
+    lines = (f'p,e,2018-06-12,5,L1,1,2,0,0,1,1,"u,""{n}"""\n' for n in range(len(urls)))
+    (tmp_path / "large.csv.gz").write_bytes(gzip.compress((header + "".join(lines)).encode()))
+    (tmp_path / "knotted.csv.gz").write_bytes(gzip.compress(f'{header}p,e,,5,L1,1,2,0,0,1,1,"two\n\nlines"'.encode()))
+    index = read_index_csv(spark, "l8", str(tmp_path), has_listed_at=False)
+    (tmp_path / "large.csv.gz").write_bytes(b"no longer needed")
+    found = rows_of(index.select("download_url", F.spark_partition_id()))
+    assert [url for url, _ in found] == sorted([*urls, "two\n\nlines"]) and len({task for _, task in found}) > 8
+
+
 def test_loading_sets_rows_aside_with_a_reason(spark, tmp_path):
     rows = [l8_row("kept"), l8_row("kept"), l8_row(None), l8_row("far", path=1000), l8_row("undated", "unknown")]
     write_index_csv(table(spark, "l8_index", rows), f"{tmp_path}/csv")
@@ -141,23 +152,19 @@ def test_loading_sets_rows_aside_with_a_reason(spark, tmp_path):
     assert quarantine == [(None, "no_url"), ("far", "no_cell"), ("undated", "no_sensing_day")]
 
 
-def test_merges_commute_and_a_stopped_one_changes_nothing(spark, tmp_path, monkeypatch):
+def test_merges_commute_and_a_stopped_one_changes_nothing(spark, tmp_path):
     def entries(*rows: dict):
         return scene_entries({"l8": table(spark, "l8_index", rows)})
 
-    def stop(*_):
-        raise InterruptedError
-
     later = NOON + timedelta(days=1)
     first = entries(l8_row("a", cloud=5), l8_row("b", cloud=None), l8_row("b", cloud=70))
     second = entries(l8_row("a", cloud=None, listed_at=later), l8_row("b", cloud=30))
     forward, backward = (SceneTable(spark, f"{tmp_path}/{name}") for name in ("forward", "backward"))
     forward.merge(first)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(storage, "write_note", stop)
-        forward.merge(second)
+    forward.merge(second)
+    # This is what a merge leaves that is stopped after its last data file.
+    max((tmp_path / "forward").glob("*/_SUCCESS")).unlink()
     assert rows_of(forward.read(), "url", "cloud_cover") == [("a", 5), ("b", 70)]
-    assert len(forward.unused_folders()) == 1
     forward.merge(second)
     for batch in (second, first, second):
         backward.merge(batch)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from verdance.scaling.staging import computed_once, materialize_and_measure, spread_by
 from verdance.sensors import SENSORS, sensor_named
 from verdance.sources.tables import SCHEMAS, arrival_options, read_input
 
@@ -15,11 +16,13 @@ _DIALECT = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTr
 _READ_OPTIONS = dict(
     _DIALECT,
     mode="FAILFAST",
-    multiLine=True,
     nullValue="\0",
     timestampNTZFormat="yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSSSSS]['Z']",
 )
 
+# Without a quote, and with a separator that never occurs, a whole line is one field.
+_LINE_OPTIONS = dict(_DIALECT, mode="FAILFAST", quote="", sep="\x1f", nullValue="\0")
+
 # Gzip cannot be split, so a large index is written as many files that load in parallel.
 _WRITE_OPTIONS = dict(
     _DIALECT,
@@ -33,19 +36,31 @@ def read_index_csv(spark: SparkSession, sensor: str, path: str, has_listed_at: b
     """Load a sensor's index. The header's names are ignored, and a line that doesn't fit the schema fails the job.
 
     A provider's own dump lacks the last column, ``listed_at``; its rows then take the time of their file.
+
+    Only one task can inflate a gzip file, so that task just cuts it into lines. They are stored, spread over all
+    cores and parsed there. A file in which a quoted field runs over several lines is parsed in one piece instead.
     """
-    reader, schema = spark.read.options(**_READ_OPTIONS), _schema(sensor)
-    if has_listed_at:
-        return reader.schema(schema).csv(path)
+    schema, line = _schema(sensor) if has_listed_at else _schema(sensor)[:-1], F.col("line")
     file_time = F.timestamp_add(
         "MICROSECOND", F.unix_micros("_metadata.file_modification_time"), F.lit("1970-01-01").cast("timestamp_ntz")
     )
-    return reader.schema(schema[:-1]).csv(path).withColumn("listed_at", file_time)
+    origin = {"file": F.xxhash64("_metadata.file_path"), **({} if has_listed_at else {"listed_at": file_time})}
+    cut = spark.read.schema("line string").options(**_LINE_OPTIONS).csv(path).withColumns(origin)
+    runs_on = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    lines, facts = materialize_and_measure(spread_by(cut, line), knotted=F.collect_set(F.when(runs_on, F.col("file"))))
+
+    is_knotted = F.col("file").isin(facts["knotted"])
+    fields = F.from_csv(line, schema.toDDL(), {name: str(value) for name, value in _READ_OPTIONS.items()})
+    index = computed_once(lines.where(~is_knotted), fields=fields).select("fields.*", *origin)
+    if facts["knotted"]:
+        whole = spark.read.schema(schema).options(**_READ_OPTIONS, multiLine=True).csv(path)
+        index = index.union(whole.withColumns(origin).where(is_knotted))
+    return index.drop("file")
 
 
 def stream_index_csv(spark: SparkSession, sensor: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The index files that arrive in a folder, as a stream that is read like :func:`read_index_csv`."""
-    reader = spark.readStream.options(**_READ_OPTIONS, **arrival_options(files_per_batch))
+    reader = spark.readStream.options(**_READ_OPTIONS, multiLine=True, **arrival_options(files_per_batch))
     return reader.schema(_schema(sensor)).csv(folder)
 
 
