@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from contextlib import contextmanager
 from datetime import date
 from itertools import product
 
@@ -19,10 +20,12 @@ from verdance.plans import band_files, publishing
 from verdance.queries import bands as band_queries
 from verdance.queries.common_sql import MTL
 from verdance.sensors import L7
-from verdance.sources import file_pieces, geotiff
+from verdance.sources import file_pieces, geotiff, storage
 from verdance.sources.file_pieces import PART_SETTING
 from verdance.sources.tables import read_input
 
+PIECES = "uri string, file_bytes bigint, offset bigint, data binary"
+
 
 def read_band(data: bytes) -> tuple[tiff.Georeference, np.ndarray]:
     place, storage = tiff.read_directory(pa.BufferReader(data))
@@ -155,10 +158,41 @@ def test_a_short_lost_or_spoiled_file_fails_the_job_and_gets_no_name(
     monkeypatch.setattr(file_pieces, "materialize_and_measure", write_and_tamper)
     pieces = [(f"file:{tmp_path}/granule", file_bytes, offset, b"data") for offset in (0, 4, 8)]
     with pytest.raises(Exception, match=message):
-        file_pieces.write_pieces(table(spark, "uri string, file_bytes bigint, offset bigint, data binary", pieces))
+        file_pieces.write_pieces(table(spark, PIECES, pieces), "file:/")
     assert not (tmp_path / "granule").exists()
 
 
+@pytest.mark.parametrize(("can_join", "largest_write"), [(True, 300), (False, 2500)])
+def test_parts_are_written_apart_where_the_store_can_join_them(
+    spark, tmp_path, setting, monkeypatch, can_join, largest_write
+):
+    """Paths without a scheme stand for a remote store. Hadoop's raw local file system can join; its usual one can't."""
+    setting(PART_SETTING, 300)
+    open_path, create_file, log = storage._open, file_pieces.create_file, tmp_path / "sizes"
+
+    def open_raw(session, path: str) -> tuple:
+        system, location = open_path(session, path)
+        return system.getRawFileSystem(), location
+
+    @contextmanager
+    def measured(uri: str):
+        with create_file(uri) as stream, open(log, "a") as sizes:
+            yield stream
+            print(stream.tell(), file=sizes)
+
+    monkeypatch.setattr(storage, "_open", open_raw if can_join else open_path)
+    monkeypatch.setattr(file_pieces, "create_file", measured)
+    contents = {"large": np.random.default_rng(1).bytes(2500), "small": b"tiny"}
+    pieces = [
+        (f"{tmp_path}/store/{name}", len(data), at, data[at : at + 100])
+        for name, data in contents.items()
+        for at in range(0, len(data), 100)
+    ]
+    file_pieces.write_pieces(table(spark, PIECES, pieces), str(tmp_path))
+    assert {path.name: path.read_bytes() for path in (tmp_path / "store").iterdir()} == contents
+    assert max(map(int, log.read_text().split())) == largest_write
+
+
 def test_decoding_the_stored_files(spark, data_dir, stored_bands):
     expected = [
         (product_id, band, y, x, int(values[y, x]), tags[34735][-1], west + 30 * x + 15, north - 30 * y - 15)

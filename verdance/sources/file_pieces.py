@@ -6,95 +6,129 @@ import os
 import posixpath
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
-from contextlib import suppress
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, islice
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from verdance.scaling.staging import materialize, materialize_and_measure, spread_by
-from verdance.sources.task_files import UNFINISHED_SUFFIX, create_file, locate
+from verdance.sources import storage
+from verdance.sources.task_files import UNFINISHED_SUFFIX, create_file, file_size, locate, open_file
 
 PART_SETTING = "spark.verdance.filePartBytes"
 DEFAULT_PART_BYTES = 64 * 1024 * 1024
 
 _PART = "uri string, file_bytes bigint, offset bigint, n_bytes bigint, checksum bigint"
+_JOINS_AT_ONCE = 32
 
 
-def write_pieces(pieces: DataFrame) -> None:
+def write_pieces(pieces: DataFrame, store_uri: str) -> None:
     """Write each row's ``data`` at its ``offset`` in the file ``uri``, which has ``file_bytes`` in all and no gaps.
 
-    On a mounted file system, a file larger than ``spark.verdance.filePartBytes`` is written by several tasks at
-    once, and each part is read back when all are done. An object store takes one stream per file, which is fed a
-    piece at a time. Either way a file gets its name only when it is complete, a retried task writes the same bytes
-    again, and a file that is lost, short or spoiled fails the job.
+    All files lie in the store of ``store_uri``. One larger than ``spark.verdance.filePartBytes`` is written by
+    several tasks at once: in place on a mounted file system, or as files of their own where the store can join them
+    without moving their bytes. Each part is then read back from the whole. Any other store takes one stream per file,
+    which is fed a piece at a time.
+
+    A file gets its name only when it is complete, a retried task writes the same bytes again, and a file that is
+    lost, short or spoiled fails the job.
     """
-    part_bytes = int(pieces.sparkSession.conf.get(PART_SETTING, str(DEFAULT_PART_BYTES)))
-    is_shared = F.col("uri").startswith("file:") & (F.col("file_bytes") > part_bytes)
+    spark, token, is_mounted = pieces.sparkSession, uuid.uuid4().hex, store_uri.startswith("file:")
+    part_bytes = int(spark.conf.get(PART_SETTING, str(DEFAULT_PART_BYTES)))
+    is_shared = F.lit(is_mounted or storage.can_concatenate(spark, store_uri)) & (F.col("file_bytes") > part_bytes)
     part = F.when(is_shared, F.floor(F.col("offset") / part_bytes)).alias("part")
-    token = uuid.uuid4().hex
     dealt = spread_by(pieces.select("uri", "file_bytes", part, "offset", "data"), "uri", "part")
-    written = dealt.sortWithinPartitions("uri", "offset").mapInArrow(partial(_write_parts, token), _PART)
+    written = dealt.sortWithinPartitions("uri", "offset").mapInArrow(partial(_write_parts, token, is_mounted), _PART)
     parts, facts = materialize_and_measure(written, n_parts=F.count("*"))
-    if facts["n_parts"]:
-        checked = materialize(parts.mapInArrow(partial(_check_parts, token), _PART))
-        files = checked.groupBy("uri", "file_bytes").agg(F.sum("n_bytes").alias("n_bytes"))
-        materialize(files.mapInArrow(partial(_name_files, token), files.schema))
+    if not facts["n_parts"]:
+        return
+    offsets = F.sort_array(F.collect_list(F.when(~F.lit(is_mounted), F.col("offset")))).alias("part_files")
+    files = parts.groupBy("uri", "file_bytes").agg(F.sum("n_bytes").alias("n_bytes"), offsets)
+    if not is_mounted:
+        _join_parts(files, token)
+    materialize(parts.mapInArrow(partial(_check_parts, token), _PART))
+    materialize(files.mapInArrow(partial(_name_files, token), files.schema))
 
 
-def _write_parts(token: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_parts(token: str, is_mounted: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write whole files and parts of shared ones, and describe the parts."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for (uri, file_bytes, part), pieces in groupby(rows, key=lambda row: (row["uri"], row["file_bytes"], row["part"])):
         if part is None:
             with create_file(uri) as stream:
                 _expect_length(uri, sum(stream.write(piece["data"]) for piece in pieces), file_bytes)
-        else:
-            place = _write_in_place(_unfinished_path(uri, token), pieces)
-            yield pa.RecordBatch.from_pylist([dict(uri=uri, file_bytes=file_bytes, **place)])
+            continue
+        first, n_bytes, checksum = next(pieces), 0, 0
+        with (_open_in_place if is_mounted else _open_part)(uri, token, first["offset"]) as stream:
+            for piece in chain([first], pieces):
+                n_bytes += stream.write(piece["data"])
+                checksum = zlib.crc32(piece["data"], checksum)
+        place = dict(offset=first["offset"], n_bytes=n_bytes, checksum=checksum)
+        yield pa.RecordBatch.from_pylist([dict(uri=uri, file_bytes=file_bytes, **place)])
+
+
+def _open_in_place(uri: str, token: str, offset: int) -> BinaryIO:
+    path = locate(_unfinished(uri, token))[1]
+    os.makedirs(posixpath.dirname(path), exist_ok=True)
+    stream = open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+    stream.seek(offset)
+    return stream
 
 
-def _write_in_place(path: str, pieces: Iterable[dict]) -> dict:
-    os.makedirs(posixpath.dirname(path), exist_ok=True)
-    n_bytes = checksum = 0
-    with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as stream:
-        for piece in pieces:
-            stream.seek(piece["offset"])
-            n_bytes += stream.write(piece["data"])
-            checksum = zlib.crc32(piece["data"], checksum)
-        return dict(offset=stream.tell() - n_bytes, n_bytes=n_bytes, checksum=checksum)
+def _open_part(uri: str, token: str, offset: int) -> AbstractContextManager[pa.NativeFile]:
+    return create_file(_unfinished(uri, token, offset))
+
+
+def _join_parts(files: DataFrame, token: str) -> None:
+    """One request to the store per file. Tasks cannot reach Hadoop's connectors, so the session sends them."""
+
+    def join(file: Row) -> None:
+        parts = [_unfinished(file.uri, token, offset) for offset in file.part_files]
+        storage.concatenate(files.sparkSession, parts, _unfinished(file.uri, token))
+
+    rows = files.toLocalIterator()
+    with ThreadPoolExecutor(_JOINS_AT_ONCE) as pool:
+        while some := list(islice(rows, _JOINS_AT_ONCE)):
+            list(pool.map(join, some))
 
 
 def _check_parts(token: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in batch.to_pylist():
-            with open(_unfinished_path(part["uri"], token), "rb") as stream:
-                stream.seek(part["offset"])
-                if zlib.crc32(stream.read(part["n_bytes"])) != part["checksum"]:
+            with open_file(_unfinished(part["uri"], token)) as file:
+                if zlib.crc32(file.read_at(part["n_bytes"], part["offset"])) != part["checksum"]:
                     raise OSError(f"{part['uri']} doesn't hold what was written at offset {part['offset']}")
         yield batch
 
 
 def _name_files(token: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rename each whole file, and remove the part files that this run made for it."""
     for batch in batches:
         for file in batch.to_pylist():
-            uri, path = file["uri"], locate(file["uri"])[1]
+            uri, (system, path) = file["uri"], locate(file["uri"])
             _expect_length(uri, file["n_bytes"], file["file_bytes"])
             # An earlier attempt of this task may have renamed the file already.
-            with suppress(FileNotFoundError):
-                os.replace(_unfinished_path(uri, token), path)
-            _expect_length(uri, os.path.getsize(path), file["file_bytes"])
+            if file_size(_unfinished(uri, token)) is not None:
+                system.move(_unfinished(path, token), path)
+            _expect_length(uri, file_size(uri), file["file_bytes"])
+            for offset in file["part_files"]:
+                if file_size(_unfinished(uri, token, offset)) is not None:
+                    system.delete_file(_unfinished(path, token, offset))
         yield batch
 
 
-def _expect_length(uri: str, n_bytes: int, file_bytes: int) -> None:
+def _expect_length(uri: str, n_bytes: int | None, file_bytes: int) -> None:
     if n_bytes != file_bytes:
         raise OSError(f"{uri} has {n_bytes} bytes instead of {file_bytes}")
 
 
-def _unfinished_path(uri: str, token: str) -> str:
-    folder, name = posixpath.split(locate(uri)[1])
-    return f"{folder}/.{name}.{token}{UNFINISHED_SUFFIX}"
+def _unfinished(path: str, token: str, offset: int | None = None) -> str:
+    """The hidden name of a file while it is being written, or that of its part from an offset."""
+    folder, name = posixpath.split(path)
+    return f"{folder}/.{name}.{token}{'' if offset is None else f'.{offset}'}{UNFINISHED_SUFFIX}"

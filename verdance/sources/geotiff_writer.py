@@ -40,7 +40,7 @@ def write_geotiffs(rasters: DataFrame, tiles: DataFrame, no_data: float, factors
     Blocks are compressed wherever they are. Only their sizes and summaries are gathered, to lay out each file's
     directory. That is about 350 entries for a whole scene.
     """
-    encoder, places = tiff.TileEncoder(no_data), Lookup(rasters, ["product_id"])
+    encoder, places = tiff.TileEncoder(no_data), Lookup(rasters, ["product_id"], uri=F.min("uri"))
     placed = places.part(F.lit(True), "top", "left", "height", "width").join(tiles)
     full = materialize(_encode_blocks(placed, encoder, factors))
     encoded = full.withColumn("factor", F.lit(1)).select("product_id", *_BLOCK, "data", "summary")
@@ -60,7 +60,8 @@ def write_geotiffs(rasters: DataFrame, tiles: DataFrame, no_data: float, factors
     headers = files.select("uri", "file_bytes", F.lit(0).alias("offset"), F.col("header").alias("data"))
     slots = files.select("product_id", "uri", "file_bytes", F.inline(F.arrays_zip("blocks", "offsets")))
     bodies = slots.select("*", "blocks.*").join(encoded.hint("merge"), ["product_id", *_BLOCK])
-    write_pieces(headers.union(bodies.select("uri", "file_bytes", "offsets", "data")))
+    if not places.is_empty:
+        write_pieces(headers.union(bodies.select("uri", "file_bytes", "offsets", "data")), places.facts["uri"])
     return files.select(*rasters.columns, "summary")
 
 

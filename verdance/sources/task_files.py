@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 
 import pyarrow as pa
@@ -31,10 +31,10 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + parts["path"]
 
 
-def is_file(uri: str) -> bool:
-    """Whether a file is there."""
+def file_size(uri: str) -> int | None:
+    """How many bytes a file has, if one is there."""
     system, path = locate(uri)
-    return system.get_file_info(path).is_file
+    return system.get_file_info(path).size
 
 
 def open_file(uri: str) -> pa.NativeFile:
@@ -50,8 +50,11 @@ def read_file(uri: str) -> bytes:
 
 
 @contextmanager
-def create_file(uri: str) -> Iterator[pa.NativeFile]:
-    """Write under a name of this attempt's own and rename at the end, so that a final name is never half written."""
+def create_file(uri: str, check: Callable[[pa.NativeFile], None] | None = None) -> Iterator[pa.NativeFile]:
+    """Write under a name of this attempt's own and rename at the end, so that a final name is never half written.
+
+    ``check`` gets the stored file to read before that, and raises to have it discarded.
+    """
     system, path = locate(uri)
     parent = posixpath.dirname(path)
     unfinished = f"{parent}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
@@ -59,6 +62,9 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     try:
         with system.open_output_stream(unfinished, compression=None) as stream:
             yield stream
+        if check is not None:
+            with system.open_input_file(unfinished) as written:
+                check(written)
         system.move(unfinished, path)
     except BaseException:
         with suppress(OSError):
