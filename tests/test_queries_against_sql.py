@@ -69,6 +69,7 @@ STATEMENTS = {
     granules.retile_granules: granules_sql.RETILE_GRANULES,
     granules.build_overviews: granules_sql.BUILD_OVERVIEWS,
     granules.mosaic_latest: granules_sql.MOSAIC_LATEST,
+    granules.mosaic_map_tiles: granules_sql.MOSAIC_MAP_TILES,
     granules.monthly_composites: granules_sql.MONTHLY_COMPOSITES,
     granules.fill_granule_gaps: granules_sql.FILL_GRANULE_GAPS,
     granules.evi_change_map: granules_sql.EVI_CHANGE_MAP,

@@ -8,12 +8,16 @@ TILE_CELLS = TILE * TILE
 GRANULE_BLOCK = 512
 """Pixels along the side of a block of a published granule."""
 
+MAP_TILE = 256
+"""Pixels along the side of a tile of a web map."""
+
 OVERVIEW_FACTORS = (2, 4, 8, 16, 32)
 
 PIXELS_PER_DEGREE = 4096
 """Resolution of the shared longitude and latitude grid, whose upper-left corner is 180 W, 90 N."""
 
 WGS84_EPSG = 4326
+WEB_MERCATOR_EPSG = 3857
 NO_DATA = -9999.0
 
 MASK_BAND = "MASK"

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.grids import OVERVIEW_FACTORS
-from verdance.operators.analysis import composites, granules, monitoring, zonal
+from verdance.operators.analysis import composites, granules, map_tiles, monitoring, zonal
 from verdance.operators.analysis.granules import BLOCK_TABLE_OPTIONS
-from verdance.plans import publishing
+from verdance.plans import publishing, web_map
 from verdance.queries.scenes import RUN_DAY
 from verdance.sensors import L7
 from verdance.sources.storage import fresh_folder
@@ -60,6 +60,12 @@ def mosaic_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return composites.mosaic_pixels(write_table(mosaic, fresh_folder(spark, "mosaic")))
 
 
+def mosaic_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the latest mosaic of all sensors as Web Mercator tiles for zooms 0 to 13, and return their pixels."""
+    tiles = read_input(spark, data_dir, "evi_tiles").drop("arrived_at")
+    return map_tiles.map_pixels(web_map.publish_map_tiles(tiles, fresh_folder(spark, "web-map")))
+
+
 def monthly_composites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maximum and median of each pixel in each month, stored as tiles by month."""
     monthly = composites.monthly_composites(_tiles(spark, data_dir))

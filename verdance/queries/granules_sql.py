@@ -52,6 +52,22 @@ SELECT y, x, element AS evi, capture_date, product_id, count(*) OVER (PARTITION
 FROM valid_pixels WHERE year_month BETWEEN '202106' AND '202108'
 QUALIFY row_number() OVER (PARTITION BY y, x ORDER BY capture_date DESC, product_id DESC) = 1"""
 
+MOSAIC_MAP_TILES = f"""WITH {EVI_PIXELS},
+mosaic AS (
+    SELECT y AS source_y, x AS source_x, evi FROM valid_pixels
+    QUALIFY row_number() OVER (PARTITION BY y, x ORDER BY capture_date DESC, product_id DESC) = 1
+),
+centres AS (SELECT n, (n + 0.5::DOUBLE) / 2097152 AS share FROM range(2097152) AS numbers(n)),
+map_lines AS (SELECT n AS y, floor((90 - degrees(atan(sinh(pi() * (1 - 2 * share))))) * 4096) AS source_y FROM centres),
+map_columns AS (SELECT n AS x, floor(360 * share * 4096) AS source_x FROM centres),
+finest AS (
+    SELECT y AS line, x AS place, evi, unnest(range(14)) AS level
+    FROM mosaic JOIN map_lines USING (source_y) JOIN map_columns USING (source_x)
+)
+SELECT zoom, y, x, y // 256 AS tile_y, x // 256 AS tile_x, count(*) AS n_values, avg(evi) AS evi
+FROM (SELECT level::INT AS zoom, (line >> (13 - level))::INT AS y, (place >> (13 - level))::INT AS x, evi FROM finest)
+GROUP BY zoom, y, x"""
+
 MONTHLY_COMPOSITES = f"""WITH {EVI_PIXELS}
 SELECT year_month, y, x, count(*) AS n_values, max(element) AS max_evi, median(evi) AS median_evi,
        first(capture_date ORDER BY evi DESC, capture_date) AS max_day
