@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,17 @@ def stored(folder: str, names, size: int = 10, modified: datetime = NOON) -> lis
     return [(*f"{folder}/{name}".split("/", 1), size, modified) for name in names]
 
 
+def make_files(root: Path, paths) -> None:
+    """A file for each path, holding that path."""
+    for path in paths:
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_text(path)
+
+
+def files_in(root: Path) -> dict[str, str]:
+    return {str(path.relative_to(root)): path.read_text() for path in root.rglob("*") if path.is_file()}
+
+
 def band_rows(product, band, values, pixel_m=None, epsg=32633, origin=(500_000.0, 5_000_000.0), arrived=NOON):
     """A whole band as rows of ``band_tiles``; NaN becomes null."""
     sensor, values = SENSOR_OF[product[:2]], np.asarray(values, float)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from tests.plain.geometry import box_wkt
 from tests.plain.tiff_files import band_file
 from verdance.cli import main
 from verdance.plans import daily
+from verdance.sources import copies
 from verdance.sources.manifests import read_lists
 
 DAY = "--run-day 2022-03-15"
@@ -126,3 +128,41 @@ def test_a_day_that_stops_in_every_stage_still_reaches_the_archive(spark, root,
     main(f"{command} --run-day 2022-03-16".split())
     assert counts("2022-03-16") == dict(selected=1, valid=0, invalid=1, quarantined=0, published=0, archived=0)
     assert len([*(root / "out" / "zones").rglob("*.txt")]) == 1
+
+
+def test_failed_copies_hold_a_scene_back_and_leave_the_day_unfinished(spark, root, monkeypatch):
+    command = f"""daily --data {root}/data --output {root}/out {CRITERIA} --sensors l8 --mirror {root}/store
+        --deliver-to {root}/store --attempts 2 --retry-pause 0""".split()
+    write_copy = copies._write_copy
+
+    def run_with_a_fault(bucket: str, message: str) -> None:
+        def faulty(source: str, target: str) -> tuple:
+            if f"/{bucket}/" in target and target.endswith("_B1.TIF"):
+                raise OSError("made-up fault")
+            return write_copy(source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(SystemExit, match=message):
+            patch.setattr(copies, "_write_copy", faulty)
+            main(command)
+
+    def state() -> tuple:
+        finished = {marker.name for marker in (root / "out" / "progress" / "2022-03-15").glob("[a-z]*")}
+        counts = dict(rows_of(spark.read.parquet(f"{root}/out/counts"), "stage", "n_scenes"))
+        [scene] = rows_of(spark.read.parquet(f"{root}/out/archived"), "n_archived", "n_lacking", "can_be_cleared")
+        reached = [counts[stage] for stage in ("valid", "quarantined", "published", "archived")]
+        return finished - {"select", "validate"}, reached, scene
+
+    run_with_a_fault("landing", "1 files have not landed")
+    assert state() == (set(), [1, 0, 0, 0], (0, 11, False)) and not (root / "out" / "granules").exists()
+    run_with_a_fault("archive", "the archive lacks files of 1 scenes")
+    assert state() == ({"download", "process"}, [1, 0, 1, 0], (10, 1, False))
+    downloads = spark.read.parquet(f"{root}/out/downloads/attempts").groupBy("status").count()
+    assert dict(rows_of(downloads)) == dict(copied=11, failed=2, skipped=10)
+
+    shutil.rmtree(root / "store" / "landing")
+    main(command)
+    assert state() == ({"download", "process", "archive"}, [1, 0, 1, 1], (11, 0, True))
+    for path in (root / "store" / "source" / L8_PRODUCT).iterdir():
+        assert (root / "store" / "archive" / "l8" / L8_PRODUCT / path.name).read_bytes() == path.read_bytes()
+    finished = spark.read.parquet(f"{root}/out/finished")
+    assert rows_of(finished, "n_pixels", "n_masked") == [(5800, PLANTED_CLOUD + PLANTED_SHADOW)]

@@ -6,10 +6,11 @@ import hashlib
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import L7_PRODUCT, NOON, RUN_DAY, rows_of, scene_names, stored, table
+from tests.builders import L7_PRODUCT, NOON, RUN_DAY, files_in, make_files, rows_of, scene_names, stored, table
 from verdance.cli import main
 from verdance.functions.paths import folder_of, is_unsafe
 from verdance.operators.acquisition.transfers import plan_transfers
@@ -18,8 +19,9 @@ from verdance.plans.transfers import archive_scenes, download_scenes
 from verdance.plans.validation import read_run_listing, validate_from_store, validate_scenes
 from verdance.sensors import L7
 from verdance.sources import object_store
+from verdance.sources.copies import KEEP, Retries
 from verdance.sources.manifests import read_lists, write_lists
-from verdance.sources.object_store import list_objects
+from verdance.sources.object_store import PAGE_SETTING, list_objects
 from verdance.sources.task_files import create_file
 
 
@@ -27,16 +29,6 @@ def lines_of(spark, stage: str, *lines: tuple[str, str | None]):
     return table(spark, "manifest_lines", [(RUN_DAY, sensor, stage, text) for sensor, text in lines])
 
 
-def make_files(root: Path, paths) -> None:
-    for path in paths:
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_text(path)
-
-
-def files_in(root: Path) -> dict[str, str]:
-    return {str(path.relative_to(root)): path.read_text() for path in root.rglob("*") if path.is_file()}
-
-
 def test_folders_of_all_url_styles_and_unsafe_paths(spark):
     cases = [
         (" gs://b/p//\r", "b/p", False),
@@ -104,7 +96,7 @@ def test_validation_from_the_store_opens_only_the_named_folders(spark, tmp_path,
     paths = [f"b/{folder}/{name}" for folder in ("p", "p/inner", "p_bak", "other") for name in scene_names("l8", "p")]
     make_files(store, paths)
 
-    def logged(root: str, folder: str) -> list:
+    def logged(root: str, folder: str):
         with open(log, "a") as stream:
             print(folder, file=stream)
         return children(root, folder)
@@ -160,6 +152,19 @@ def test_listing_reaches_every_file_of_a_wide_and_deep_tree(spark, tmp_path):
         list_objects(spark, f"{tmp_path}/absent")
 
 
+def test_a_large_flat_folder_is_listed_in_pages_and_measured_by_many_tasks(spark, tmp_path, setting):
+    paths = [*(f"b/flat/{n}" for n in range(500)), *(f"b/flat/inner{n}/file" for n in range(30))]
+    make_files(tmp_path, paths)
+    start = pa.record_batch(dict(root=[f"{tmp_path}/"], path=["b/flat"], kind=["folder"]))
+    pages = list(object_store._walk(64, 20, iter([start])))
+    assert max(map(len, pages)) == 20 and sum(page["kind"].to_pylist().count("name") for page in pages) == 510
+
+    setting(PAGE_SETTING, 20)
+    found = list_objects(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    assert rows_of(found, "object_key", "size_bytes") == sorted((path[2:], len(path)) for path in paths)
+    assert max(count for _, count in rows_of(found.groupBy("task").count())) < len(paths) / 4
+
+
 def test_any_folder_can_be_copied_with_or_without_its_subfolders(spark, tmp_path):
     make_files(tmp_path / "store", ["b/p/a.txt", "b/p/p/a.txt", "b/p/c.gz", "b/p_bak/d.txt"])
     common = f"copy --store {tmp_path}/store --folder b/p/ --exclude gz$ --output"
@@ -181,7 +186,7 @@ def test_downloads_overwrite_survive_failures_and_repeat_safely(spark, tmp_path)
     )
     folders = [f"{tmp_path}/{name}" for name in ("lists", "landing", "report")]
     for _ in range(2):
-        statuses = download_scenes(objects, *folders, "l8", RUN_DAY, f"{tmp_path}/mirror")
+        statuses = download_scenes(objects, *folders, "l8", RUN_DAY, f"{tmp_path}/mirror", retries=Retries(2, 0))
         assert files_in(tmp_path / "landing") == {"l8/p/a.TIF": "c/p/a.TIF", "l8/p/sub/b.gz": "b/p/sub/b.gz"}
     digests = {path: hashlib.sha256(path.encode()).hexdigest() for path in paths}
     assert rows_of(statuses, "source_path", "status", "sha256") == [
@@ -193,7 +198,7 @@ def test_downloads_overwrite_survive_failures_and_repeat_safely(spark, tmp_path)
     ]
     assert spark.read.parquet(f"{tmp_path}/report/objects").count() == 5
     scenes = spark.read.parquet(f"{tmp_path}/report/scenes")
-    assert rows_of(scenes, "sensor", "n_expected", "n_landed") == [("l8", 2, 1)]
+    assert rows_of(scenes, "sensor", "n_expected", "n_landed", "n_complete") == [("l8", 2, 1, 0)]
 
 
 def test_a_flat_resumed_download_keeps_what_has_landed(spark, tmp_path):
@@ -203,7 +208,7 @@ def test_a_flat_resumed_download_keeps_what_has_landed(spark, tmp_path):
     write_lists(lines_of(spark, "valid", ("l7", "gs://b/p")), f"{tmp_path}/lists")
     objects = table(spark, "store_objects", [(*path.split("/", 1), 1, NOON) for path in paths])
     folders = [f"{tmp_path}/{name}" for name in ("lists", "landing", "report")]
-    statuses = download_scenes(objects, *folders, mirror_dir=f"{tmp_path}/mirror", overwrite=False, flatten=True)
+    statuses = download_scenes(objects, *folders, mirror_dir=f"{tmp_path}/mirror", existing=KEEP, flatten=True)
     assert rows_of(statuses, "destination", "status") == [("l7/a.TIF", "skipped"), ("l7/b.TIF", "copied")]
     assert files_in(tmp_path / "landing") == {"l7/a.TIF": "l7/a.TIF", "l7/b.TIF": "b/p/sub/b.TIF"}
 

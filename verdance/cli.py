@@ -10,22 +10,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from verdance.operators.acquisition.selection import SceneFilter
+from verdance.operators.acquisition.transfers import source_files
 from verdance.operators.masking.class_mask import MaskSettings
 from verdance.operators.masking.cloud_detection import CloudSettings
 from verdance.operators.masking.shadows import ShadowSettings
 from verdance.operators.spatial.coverage import Region
 from verdance.operators.spatial.shapes import extra_points
-from verdance.plans import processing, selection, transfers, validation
-from verdance.plans.daily import DailyRun, DailyRunToArchive
+from verdance.plans import processing, selection, transfers, validation, web_map
+from verdance.plans.daily import DailyRun, DailyRunToArchive, FilesLacking
+from verdance.plans.recovery import DOWNLOAD_FAILED, UPLOAD_FAILED, ArchiveRecovery
 from verdance.plans.selection import MapLayers
 from verdance.sensors import SENSORS, sensor_named
 from verdance.session import build_session
+from verdance.sources.copies import FAILED, KEEP, REPLACE, Retries
+from verdance.sources.manifests import VALID, read_lists
 from verdance.sources.scene_index import read_index_csv
 from verdance.sources.tables import SCHEMAS, read_input, read_inputs, read_table
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _SENSORS = [sensor.name for sensor in SENSORS]
+_FAILURES = {FAILED, DOWNLOAD_FAILED, UPLOAD_FAILED}
 _THRESHOLDS = {
     group: {field.name: type(field.default) for field in fields(group) if isinstance(field.default, (int, float))}
     for group in (CloudSettings, ShadowSettings)
@@ -79,6 +84,8 @@ _OPTIONS = {
     "from-landing": dict(help="root of landed scene folders to decode, in place of the tile tables"),
     "mirror": dict(help="folder of source buckets, in place of the providers' stores"),
     "resume": dict(action="store_true", help="keep files that are already there"),
+    "attempts": dict(type=int, default=Retries.attempts, help="how often to try each copy"),
+    "retry-pause": dict(type=float, default=Retries.pause_seconds, metavar="SECONDS", help="wait before a retry"),
     "flatten": dict(action="store_true", help="leave out subfolders"),
     "catalogue": dict(help="Parquet folder of the catalogue to add to, in place of the table published_granules"),
     "store": dict(required=True, help="folder whose subfolders are the buckets, or a scheme such as s3://"),
@@ -89,11 +96,12 @@ _OPTIONS = {
 }
 _CRITERIA = "run-day start end continents countries cloud-limit"
 _MASKING = "cloud-buffer shadow-buffer local-sun thresholds"
+_RETRIES = "attempts retry-pause"
 _SOURCES = "data listing from-store mirror"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print how many rows had each outcome."""
+    """Run one command and print how many rows had each outcome. If a file could not be copied, exit with an error."""
     parser = argparse.ArgumentParser(prog="verdance", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (command, options, outcome) in _COMMANDS.items():
@@ -103,7 +111,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    args.command(spark, args).groupBy(args.outcome).count().orderBy(args.outcome).show(truncate=False)
+    try:
+        counts = dict(args.command(spark, args).groupBy(args.outcome).count().orderBy(args.outcome).collect())
+    except FilesLacking as error:
+        raise SystemExit(str(error)) from error
+    for outcome, count in counts.items():
+        print(f"{args.outcome} {outcome}: {count}")
+    if _FAILURES & counts.keys():
+        raise SystemExit("some files could not be copied")
 
 
 def _list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -113,7 +128,7 @@ def _list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _copy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy any folder of a store."""
-    options = dict(include=args.include, exclude=args.exclude, overwrite=not args.resume, flatten=args.flatten)
+    options = dict(include=args.include, exclude=args.exclude, **_copying(args))
     return transfers.copy_folder(spark, args.store, args.folder, args.output, **options)
 
 
@@ -159,8 +174,7 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         args.sensor,
         args.run_day,
         mirror_dir=args.mirror,
-        overwrite=not args.resume,
-        flatten=args.flatten,
+        **_copying(args),
     )
 
 
@@ -184,7 +198,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not args.deliver_to:
         return DailyRun(**day).run()
     delivery = dict(store_root=args.deliver_to, catalogue_dir=_catalogue_dir(args), **_masking(args))
-    return DailyRunToArchive(**day, **delivery).run()
+    return DailyRunToArchive(**day, **delivery, retries=_retries(args)).run()
 
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -198,7 +212,28 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Sync the raw files of the landing bucket to the archive bucket."""
-    return transfers.archive_scenes(_objects(spark, args), args.store, args.output)
+    return transfers.archive_scenes(_objects(spark, args), args.store, args.output, _retries(args))
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Complete the archive for the valid lists of all earlier runs, against the providers' listing."""
+    objects, lines = _objects(spark, args), read_lists(spark, f"{args.output}/lists", VALID)
+    places = dict(store_root=args.store, report_dir=f"{args.output}/recovery", mirror_dir=args.mirror)
+    sources = source_files(lines, objects)
+    return ArchiveRecovery(sources=sources, objects=objects, retries=_retries(args), **places).run()
+
+
+def _map(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the latest mosaic of all sensors as tiles for web maps."""
+    return web_map.publish_map_tiles(read_input(spark, args.data, "evi_tiles"), args.output)
+
+
+def _retries(args: argparse.Namespace) -> Retries:
+    return Retries(args.attempts, args.retry_pause)
+
+
+def _copying(args: argparse.Namespace) -> dict:
+    return dict(existing=KEEP if args.resume else REPLACE, flatten=args.flatten, retries=_retries(args))
 
 
 def _layers(spark: SparkSession, args: argparse.Namespace) -> MapLayers:
@@ -229,16 +264,18 @@ def _objects(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "list": (_list, "store output prefixes include exclude", "bucket_name"),
-    "copy": (_copy, "store folder output include exclude resume flatten", "status"),
+    "copy": (_copy, f"store folder output include exclude resume flatten {_RETRIES}", "status"),
     "select": (_select, f"data output sensor {_CRITERIA} with-points index-csv", "points_only"),
     "validate": (_validate, f"{_SOURCES} output sensor run-day sentinel-geotiffs", "reason"),
-    "download": (_download, f"{_SOURCES} output sensor run-day landing resume flatten", "status"),
+    "download": (_download, f"{_SOURCES} output sensor run-day landing resume flatten {_RETRIES}", "status"),
     "daily": (
         _daily,
         f"{_SOURCES} output sensors {_CRITERIA} with-points point-sensors index-csvs sentinel-geotiffs "
-        f"deliver-to catalogue {_MASKING}",
+        f"deliver-to catalogue {_MASKING} {_RETRIES}",
         "outcome",
     ),
     "process": (_process, f"data output sensor run-day catalogue from-landing {_MASKING}", "reason"),
-    "archive": (_archive, "data listing store output", "sync_action"),
+    "archive": (_archive, f"data listing store output {_RETRIES}", "status"),
+    "map": (_map, "data output", "zoom"),
+    "recover": (_recover, f"data listing store mirror output {_RETRIES}", "status"),
 }

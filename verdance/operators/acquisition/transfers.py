@@ -36,6 +36,29 @@ def wanted_files(lines: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def source_files(lines: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per ``object_key`` that the listed scenes should have, the ``sensor``, ``source_path`` and ``size_bytes``.
+
+    Of sources that share a key, the greatest path counts.
+    """
+    files = wanted_files(lines, objects).where(F.col("destination").isNotNull())
+    winner = F.max(F.struct("source_path", "sensor", "size_bytes")).alias("source")
+    return files.groupBy(F.col("destination").alias("object_key")).agg(winner).select("object_key", "source.*")
+
+
+def copy_states(sources: DataFrame, objects: DataFrame) -> DataFrame:
+    """The :func:`source_files`, and whether each ``is_landed`` and ``is_archived``: listed there with its size."""
+    sizes = sources.join(_stored_sizes(objects).hint("merge"), "object_key", "left")
+    flags = {"is_landed": LANDING, "is_archived": ARCHIVE}
+    good = (F.col(bucket).eqNullSafe(F.col("size_bytes")).alias(name) for name, bucket in flags.items())
+    return sizes.select(*sources.columns, *good)
+
+
+def scene_of_key() -> dict[str, Column]:
+    """The ``sensor`` and ``scene_folder`` that a row's ``object_key`` starts with."""
+    return {name: segment(F.col("object_key"), index) for index, name in enumerate(SCENE)}
+
+
 def requested_scenes(lines: DataFrame) -> DataFrame:
     """The distinct scene folders that the lists ask for."""
     folders = listed_folders(lines, "sensor")
@@ -46,7 +69,7 @@ def landed_files(objects: DataFrame) -> DataFrame:
     """The distinct landing objects that lie in a scene folder of a known sensor."""
     key = F.col("object_key")
     files = _bucket(objects, LANDING).select("object_key", "size_bytes").distinct()
-    parts = {"sensor": segment(key, 0), "scene_folder": segment(key, 1), "relative_path": after_segments(key, 2)}
+    parts = {**scene_of_key(), "relative_path": after_segments(key, 2)}
     is_known = F.col("sensor").isin([sensor.name for sensor in SENSORS])
     return files.withColumns(parts).where(is_known & F.col("relative_path").isNotNull())
 
@@ -160,20 +183,30 @@ def archive_listing(objects: DataFrame, copied: DataFrame) -> DataFrame:
     return kept.union(copied.select(*columns)).select(F.lit(ARCHIVE).alias("bucket_name"), *columns)
 
 
-def archived_scenes(objects: DataFrame) -> DataFrame:
-    """Per scene folder, the files and bytes in the archive, and whether its landed copy ``can_be_cleared``.
+def archived_scenes(sources: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per scene folder, the files and bytes in the archive, the :func:`source_files` that it lacks at their full
+    size (``n_lacking``), and whether the landed copy ``can_be_cleared``.
 
-    It can once the archive has every landed file at its full size.
+    It can once the archive has every source file, and every landed file too.
     """
-    key, landed, archived = F.col("object_key"), F.col(LANDING), F.col(ARCHIVE)
-    files = _bucket(objects, LANDING, ARCHIVE).groupBy(key).pivot("bucket_name", [LANDING, ARCHIVE]).max("size_bytes")
-    return files.groupBy(*(segment(key, index).alias(name) for index, name in enumerate(SCENE))).agg(
+    source, landed, archived = F.col("size_bytes"), F.col(LANDING), F.col(ARCHIVE)
+    files = sources.select("object_key", source).join(_stored_sizes(objects), "object_key", "full")
+    n_lacking = F.count_if(source.isNotNull() & ~source.eqNullSafe(archived))
+    return files.withColumns(scene_of_key()).groupBy(*SCENE).agg(
         F.count(archived).alias("n_archived"),
         F.coalesce(F.sum(archived), F.lit(0)).alias("n_bytes"),
-        F.bool_and(landed.isNull() | landed.eqNullSafe(archived)).alias("can_be_cleared"),
+        n_lacking.alias("n_lacking"),
+        ((n_lacking == 0) & F.bool_and(landed.isNull() | landed.eqNullSafe(archived))).alias("can_be_cleared"),
     )
 
 
+def _stored_sizes(objects: DataFrame) -> DataFrame:
+    """Per key, its size in each of the two buckets as a column of that name."""
+    bucket, size = F.col("bucket_name"), F.col("size_bytes")
+    sizes = (F.max(F.when(bucket == name, size)).alias(name) for name in (LANDING, ARCHIVE))
+    return _bucket(objects, LANDING, ARCHIVE).groupBy("object_key").agg(*sizes)
+
+
 def _bucket(objects: DataFrame, *names: str) -> DataFrame:
     return objects.where(F.col("bucket_name").isin(*names))
 

@@ -18,17 +18,23 @@ from verdance.operators.acquisition.transfers import (
     LANDING,
     SCENE,
     archived_scenes,
+    copy_states,
     plan_transfers,
     requested_scenes,
+    scene_of_key,
+    source_files,
 )
 from verdance.operators.masking.class_mask import MaskSettings
 from verdance.operators.spatial.coverage import Region
 from verdance.plans.processing import process_landed_scenes
+from verdance.plans.recovery import ArchiveRecovery
 from verdance.plans.selection import MapLayers, select_for_sensors
 from verdance.plans.transfers import archive_scenes, download_scenes
 from verdance.plans.validation import list_selected_folders, read_run_listing, validate_scenes
 from verdance.scaling.lookup import lookup_join
+from verdance.scaling.staging import materialize
 from verdance.sources import storage
+from verdance.sources.copies import RESUME, Retries
 from verdance.sources.manifests import INVALID, SELECTED, VALID, read_lists, runs_of_day
 from verdance.sources.object_store import list_folders
 from verdance.sources.tables import read_table, replace_partitions
@@ -36,7 +42,12 @@ from verdance.sources.tables import read_table, replace_partitions
 _VERDICTS = "sensor string, folder string, reason string"
 _COPY_PLAN = "sensor string, folder string, size_bytes bigint, plan_action string"
 _PROCESSED = "product_id string, granule string, n_pixels bigint, mean_evi double"
-_ARCHIVED = "sensor string, scene_folder string, n_archived bigint, n_bytes bigint"
+_LANDED = "sensor string, scene_folder string, is_landed boolean"
+_ARCHIVED = "sensor string, scene_folder string, n_archived bigint, n_bytes bigint, n_lacking bigint"
+
+
+class FilesLacking(RuntimeError):
+    """Some files could not be copied. All other work is done and stored, and running the day again takes them up."""
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -65,13 +76,25 @@ class DailyRun:
     sentinel_geotiffs: bool = False
 
     def run(self) -> DataFrame:
-        """Run the stages that are not finished, in order, write the ``counts`` and return :meth:`outcomes`."""
+        """Run the stages that are not finished, in order, write the ``counts`` and return :meth:`outcomes`.
+
+        After a stage that lacks files, the later ones still run for the complete scenes. None of them is marked as
+        finished, and :class:`FilesLacking` is raised at the end.
+        """
+        shortfall = None
         for stage in self.stages():
             marker = f"{self.output_dir}/progress/{self.run_day}/{stage.__name__}"
-            if not storage.exists(self._spark, marker):
+            if storage.exists(self._spark, marker):
+                continue
+            try:
                 stage()
+            except FilesLacking as error:
+                shortfall = shortfall or error
+            if shortfall is None:
                 storage.write_note(self._spark, marker, "finished")
         self._count()
+        if shortfall is not None:
+            raise shortfall
         return self.outcomes()
 
     def stages(self) -> list[Callable[[], None]]:
@@ -111,8 +134,11 @@ class DailyRun:
             .fillna(0)
         )
 
+    def _detailed_outcomes(self) -> DataFrame:
+        return self.outcomes()
+
     def _milestones(self) -> dict[str, Column]:
-        """For each count after selection, which rows of the outcomes it covers."""
+        """For each count after selection, which rows of the detailed outcomes it covers."""
         outcome = F.col("outcome")
         return {VALID: outcome == "ready", INVALID: outcome != "ready", "planned": F.col("n_files") > 0}
 
@@ -120,7 +146,7 @@ class DailyRun:
         stages = {SELECTED: F.isnotnull("outcome"), **self._milestones()}
         every_sensor = runs_of_day(self._spark, list(self.indexes), self.run_day)
         counts = (
-            self.outcomes()
+            self._detailed_outcomes()
             .unionByName(every_sensor, allowMissingColumns=True)
             .groupBy("sensor")
             .agg(*(F.count_if(reached).alias(stage) for stage, reached in stages.items()))
@@ -162,23 +188,32 @@ class DailyRunToArchive(DailyRun):
     ``store_root`` holds the buckets ``landing`` and ``archive``. Granules are added to the catalogue in
     ``catalogue_dir``, which the next day's run should read. Nothing is ever deleted: the table ``archived`` tells
     which landed folders are safe to clear.
+
+    Both copying stages end by listing what is really there and comparing it with the providers' listing. A scene
+    that lacks a file after all ``retries`` is ``held_back``: it is neither published nor archived.
     """
 
     store_root: str
     catalogue_dir: str
     settings: MaskSettings = MaskSettings()
     local_sun: bool = False
+    retries: Retries = Retries()
 
     def stages(self) -> list[Callable[[], None]]:
         return [self.select, self.validate, self.download, self.process, self.archive]
 
     def download(self) -> None:
-        """Copy the valid scenes to the landing bucket."""
+        """Copy the valid scenes to the landing bucket, and record in ``landed`` which of their files are there."""
         folders = (self._lists_dir, self._landing_dir, f"{self.output_dir}/downloads")
-        download_scenes(self._listing(), *folders, run_day=self.run_day, mirror_dir=self.mirror_dir)
+        options = dict(run_day=self.run_day, mirror_dir=self.mirror_dir, existing=RESUME, retries=self.retries)
+        download_scenes(self._listing(), *folders, **options)
+        states = copy_states(self._sources(), self._list_scenes(requested_scenes(self._valid_lines()), LANDING))
+        self._store("landed", states.drop("is_archived").withColumns(scene_of_key()))
+        if n_files := self._not_landed().count():
+            raise FilesLacking(f"{n_files} files have not landed; see the tables landed and downloads")
 
     def process(self) -> None:
-        """Publish the landed scenes, or put them in quarantine."""
+        """Publish the completely landed scenes, or put them in quarantine."""
         outcomes = process_landed_scenes(
             self._spark,
             self._landing_dir,
@@ -186,50 +221,92 @@ class DailyRunToArchive(DailyRun):
             self.run_day,
             self.output_dir,
             self.catalogue_dir,
-            scenes=requested_scenes(self._valid_lines()),
+            scenes=self._complete_scenes(),
             settings=self.settings,
             local_sun=self.local_sun,
         )
         self._store("processed", outcomes)
 
     def archive(self) -> None:
-        """Sync the landed scenes to the archive bucket, and list it again to record what it really holds."""
-        buckets = requested_scenes(self._valid_lines()).withColumn("bucket", F.explode(F.lit([LANDING, ARCHIVE])))
-        folders = buckets.withColumn("folder", joined(*map(F.col, ("bucket", *SCENE))))
-        root = F.lit(storage.store_prefix(self._spark, self.store_root))
+        """Sync the complete scenes to the archive bucket, and record in ``archived`` what it really holds.
+
+        What it then lacks is recovered, from the provider if the landed file has been lost meanwhile.
+        """
+        scenes, sources = materialize(self._complete_scenes()), materialize(self._sources())
         report_dir = f"{self.output_dir}/archive_reports/{self.run_day}-{uuid.uuid4().hex[:8]}"
-        archive_scenes(list_folders(folders, root), self.store_root, report_dir)
-        self._store("archived", archived_scenes(list_folders(folders, root)))
+
+        def reconcile() -> tuple[DataFrame, int]:
+            objects = self._list_scenes(scenes, LANDING, ARCHIVE)
+            self._store("archived", archived_scenes(sources, objects))
+            incomplete = self._stored("archived", _ARCHIVED).where(F.col("n_lacking") > 0)
+            return objects, incomplete.join(scenes, list(SCENE), "left_semi").count()
+
+        archive_scenes(self._list_scenes(scenes, LANDING, ARCHIVE), self.store_root, report_dir, self.retries)
+        objects, n_incomplete = reconcile()
+        if n_incomplete:
+            ArchiveRecovery(
+                sources=lookup_join(sources.withColumns(scene_of_key()), scenes, SCENE, "left_semi"),
+                objects=objects,
+                store_root=self.store_root,
+                report_dir=f"{report_dir}/recovery",
+                mirror_dir=self.mirror_dir,
+                retries=self.retries,
+            ).run()
+            _, n_incomplete = reconcile()
+        if n_incomplete:
+            raise FilesLacking(f"the archive lacks files of {n_incomplete} scenes; see the table archived")
 
     def outcomes(self) -> DataFrame:
         """What became of each selected scene, with its granule and the files and bytes that the archive has of it."""
+        return self._detailed_outcomes().drop("n_lacking")
+
+    def _detailed_outcomes(self) -> DataFrame:
         reason, folder = F.col("reason"), F.when(F.isnull("reason"), F.col("folder"))
         outcome = (
             F.when(reason == "no_objects", reason)
             .when(reason.isNotNull(), INVALID)
-            .when(F.isnull("granule"), "quarantined")
-            .otherwise("published")
+            .when(F.isnotnull("granule"), "published")
+            .when(F.isnotnull("n_not_landed"), "held_back")
+            .otherwise("quarantined")
         )
         names = {"product_id": product_of_folder(folder), "scene_folder": last_segment(folder)}
         scenes = self._stored("verdicts", _VERDICTS).withColumns(names)
         processed = lookup_join(scenes, self._stored("processed", _PROCESSED), ["product_id"], "left")
+        held_back = self._not_landed().groupBy(*SCENE).agg(F.count("*").alias("n_not_landed"))
+        copies = self._stored("archived", _ARCHIVED).join(held_back, list(SCENE), "full")
+        figures = ("granule", "n_pixels", "mean_evi", "n_archived", "n_bytes", "n_lacking")
         return (
-            lookup_join(processed, self._stored("archived", _ARCHIVED), SCENE, "left")
-            .withColumn("outcome", outcome)
-            .select("sensor", "folder", "outcome", "granule", "n_pixels", "mean_evi", "n_archived", "n_bytes")
+            lookup_join(processed, copies, SCENE, "left")
+            .select("sensor", "folder", outcome.alias("outcome"), *figures)
             .fillna(0, ["n_archived", "n_bytes"])
         )
 
     def _milestones(self) -> dict[str, Column]:
         outcome = F.col("outcome")
         return {
-            VALID: outcome.isin("quarantined", "published"),
+            VALID: outcome.isin("held_back", "quarantined", "published"),
             INVALID: outcome.isin("no_objects", INVALID),
             "quarantined": outcome == "quarantined",
             "published": outcome == "published",
-            "archived": F.col("n_archived") > 0,
+            "archived": (F.col("n_archived") > 0) & (F.col("n_lacking") == 0),
         }
 
+    def _sources(self) -> DataFrame:
+        return source_files(self._valid_lines(), self._listing())
+
+    def _not_landed(self) -> DataFrame:
+        return self._stored("landed", _LANDED).where(~F.col("is_landed"))
+
+    def _complete_scenes(self) -> DataFrame:
+        held_back = self._not_landed().select(*SCENE).distinct()
+        return requested_scenes(self._valid_lines()).join(held_back, list(SCENE), "left_anti")
+
+    def _list_scenes(self, scenes: DataFrame, *buckets: str) -> DataFrame:
+        """What the scenes' folders in the buckets hold at this moment."""
+        placed = scenes.withColumn("bucket", F.explode(F.lit(list(buckets))))
+        folders = placed.withColumn("folder", joined(*map(F.col, ("bucket", *SCENE))))
+        return list_folders(folders, F.lit(storage.store_prefix(self._spark, self.store_root)))
+
     @property
     def _landing_dir(self) -> str:
         return storage.store_prefix(self._spark, self.store_root) + LANDING

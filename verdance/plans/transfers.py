@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from verdance.functions.paths import is_unsafe, joined, last_segment, relative_t
 from verdance.operators.acquisition import transfers
 from verdance.operators.acquisition.transfers import ARCHIVE, LANDING, SCENE
 from verdance.scaling.lookup import lookup_join
-from verdance.scaling.staging import materialize
+from verdance.scaling.staging import materialize, side_by_side
 from verdance.sensors import by_sensor
+from verdance.sources.copies import COPIED, FAILED, KEEP, REPLACE, SKIPPED, CopyLog, Retries
 from verdance.sources.manifests import VALID, read_lists
-from verdance.sources.object_store import copy_files, list_objects
-from verdance.sources.storage import store_prefix
+from verdance.sources.object_store import list_objects
+from verdance.sources.storage import fresh_folder, store_prefix
 from verdance.sources.tables import replace_partitions, write_table
 
 
@@ -44,19 +46,21 @@ def copy_folder(
     target_dir: str,
     include: str | None = None,
     exclude: str | None = None,
-    overwrite: bool = False,
+    existing: str = KEEP,
     flatten: bool = False,
+    retries: Retries = Retries(),
 ) -> DataFrame:
     """Copy the matching files under any ``bucket/folder`` of a store into ``target_dir``, and return their statuses.
 
     Subfolders are kept unless ``flatten`` is set; of files that then share a name, the greatest path is copied.
     """
     folder, path = folder.strip("/"), joined(F.col("bucket_name"), F.col("object_key"))
-    destination = (last_segment(path) if flatten else relative_to(path, F.lit(folder))).alias("destination")
+    destination = (last_segment(path) if flatten else relative_to(path, F.lit(folder))).alias("object_key")
     files = list_objects(spark, store_root, [folder], include, exclude).where(~is_unsafe(path))
-    plan = files.groupBy(destination).agg(F.max(path).alias("source_path"))
+    plan = files.groupBy(destination).agg(F.max(path).alias("source_path"), _size_of_greatest(path))
     source = F.concat(F.lit(store_prefix(spark, store_root)), "source_path")
-    return copy_files(plan, source, F.concat(F.lit(store_prefix(spark, target_dir)), "destination"), overwrite)
+    target = F.concat(F.lit(store_prefix(spark, target_dir)), "object_key")
+    return CopyLog(spark, fresh_folder(spark, "copies"), retries).copy(plan, source, target, existing)
 
 
 def download_scenes(
@@ -67,64 +71,85 @@ def download_scenes(
     sensor: str | None = None,
     run_day: date | None = None,
     mirror_dir: str | None = None,
-    overwrite: bool = True,
+    existing: str = REPLACE,
     flatten: bool = False,
+    retries: Retries = Retries(),
 ) -> DataFrame:
     """Copy the files of the scenes on the ``valid`` lists to ``<landing_dir>/<sensor>/<scene folder>/``.
 
     Without a sensor or run day, all lists are fetched. Files come from each sensor's own store, or from
     ``<mirror_dir>/<bucket>/<key>``. Of sources that share a destination the greatest path is the one copied.
-    Without ``overwrite`` files that have landed stay as they are; with ``flatten`` scene folders are left out.
-    ``report_dir`` gets the status of each object, which is also returned, and the scenes expected and landed.
+    ``existing`` tells what becomes of files that have landed; with ``flatten`` scene folders are left out.
+
+    Failed copies are tried again. ``report_dir`` gets all ``attempts``, the last status of each of the ``objects``,
+    which is also returned, and how many ``scenes`` were expected, have landed, and have landed completely.
     """
     spark = objects.sparkSession
     lines = read_lists(spark, lists_dir, VALID, sensor, run_day)
     destination = F.col("flat_destination" if flatten else "destination").alias("destination")
-    files = materialize(transfers.wanted_files(lines, objects).select("sensor", "folder", "source_path", destination))
+    files = transfers.wanted_files(lines, objects).select("sensor", "folder", "source_path", destination, "size_bytes")
+    files, source = materialize(files), F.concat(source_store(spark, mirror_dir), "source_path")
     winners = (
         files.where(F.col("destination").isNotNull())
-        .groupBy("destination")
-        .agg(F.max(F.concat(source_store(spark, mirror_dir), "source_path")).alias("source"))
+        .groupBy(F.col("destination").alias("object_key"))
+        .agg(F.max(source).alias("source"), _size_of_greatest(source))
     )
-    target = F.concat(F.lit(store_prefix(spark, landing_dir)), "destination")
-    outcomes = copy_files(winners, F.col("source"), target, overwrite).drop("source")
+    run = run_day.isoformat() if run_day else "all"
+    log = CopyLog(spark, f"{report_dir}/attempts/run={run}/sensors={sensor or 'all'}", retries)
+    target = F.concat(F.lit(store_prefix(spark, landing_dir)), "object_key")
+    ends = ("status", "n_bytes", "sha256", "error")
+    outcomes = log.copy(winners, F.col("source"), target, existing).withColumnRenamed("object_key", "destination")
     statuses = (
-        lookup_join(files, outcomes, ["destination"], "left")
-        .select(*files.columns, "status", "n_bytes", "sha256", "error")
+        lookup_join(files, outcomes.select("destination", *ends), ["destination"], "left")
+        .select("sensor", "folder", "source_path", "destination", *ends)
         .fillna({"status": "rejected"})
     )
-    run = F.lit(run_day.isoformat() if run_day else "all")
-    for name, table in (("objects", statuses), ("scenes", _scene_counts(lines, statuses))):
-        replace_partitions(table.withColumn("run", run), f"{report_dir}/{name}", ["run", "sensor"])
+
+    def report(name: str, table: DataFrame) -> None:
+        replace_partitions(table.withColumn("run", F.lit(run)), f"{report_dir}/{name}", ["run", "sensor"])
+
+    side_by_side(spark, partial(report, "objects", statuses), partial(report, "scenes", _scene_counts(lines, statuses)))
     return statuses
 
 
-def archive_scenes(objects: DataFrame, store_root: str, report_dir: str) -> DataFrame:
+def archive_scenes(objects: DataFrame, store_root: str, report_dir: str, retries: Retries = Retries()) -> DataFrame:
     """Copy the raw landed files that are new, resized or newer to the archive. Nothing is ever deleted from it.
 
-    ``objects`` lists the buckets ``landing`` and ``archive`` of ``store_root``. ``report_dir``, a new folder, gets
-    the status of each object, which is also returned, and the archive's ``listing`` for the next sync.
+    ``objects`` lists the buckets ``landing`` and ``archive`` of ``store_root``. Failed copies are tried again.
+    ``report_dir``, a new folder, gets all ``attempts``, the last status of each of the ``objects``, which is also
+    returned, and the archive's ``listing`` for the next sync, which will thus take up what has failed for good.
     """
-    store, key = store_prefix(objects.sparkSession, store_root), F.col("object_key")
+    spark, store = objects.sparkSession, store_prefix(objects.sparkSession, store_root)
     plan = materialize(transfers.plan_archive(objects))
     is_skipped = F.col("sync_action") == "skip"
-    source, target = (F.concat(F.lit(f"{store}{bucket}/"), key) for bucket in (LANDING, ARCHIVE))
-    outcomes = copy_files(plan.where(~is_skipped), source, target)
-    copied = outcomes.where(F.col("status") == "copied")
-    write_table(transfers.archive_listing(objects, copied), f"{report_dir}/listing")
-    skipped = plan.where(is_skipped).withColumn("status", F.lit("skipped"))
-    return write_table(outcomes.unionByName(skipped, allowMissingColumns=True), f"{report_dir}/objects")
+    source, target = (F.concat(F.lit(f"{store}{bucket}/"), "object_key") for bucket in (LANDING, ARCHIVE))
+    outcomes = CopyLog(spark, f"{report_dir}/attempts", retries).copy(plan.where(~is_skipped), source, target)
+    listing = transfers.archive_listing(objects, outcomes.where(F.col("status") == COPIED))
+    skipped = plan.where(is_skipped).withColumn("status", F.lit(SKIPPED))
+    statuses, _ = side_by_side(
+        spark,
+        partial(write_table, outcomes.unionByName(skipped, allowMissingColumns=True), f"{report_dir}/objects"),
+        partial(write_table, listing, f"{report_dir}/listing"),
+    )
+    return statuses
+
+
+def _size_of_greatest(path: Column) -> Column:
+    return F.max_by("size_bytes", path).alias("size_bytes")
 
 
 def _scene_counts(lines: DataFrame, statuses: DataFrame) -> DataFrame:
-    landed = (
-        statuses.where(F.col("status").isin("copied", "skipped"))
-        .groupBy("sensor", last_segment(F.col("folder")).alias("scene_folder"))
-        .agg(F.count("*").alias("n_files"))
+    status = F.col("status")
+    landed = statuses.groupBy("sensor", last_segment(F.col("folder")).alias("scene_folder")).agg(
+        F.bool_or(status.isin(COPIED, SKIPPED)).alias("has_file"), F.bool_or(status == FAILED).alias("lacks_file")
     )
     return (
         transfers.requested_scenes(lines)
         .join(landed, list(SCENE), "left")
         .groupBy("sensor")
-        .agg(F.count("*").alias("n_expected"), F.count("n_files").alias("n_landed"))
+        .agg(
+            F.count("*").alias("n_expected"),
+            F.count_if("has_file").alias("n_landed"),
+            F.count_if(F.col("has_file") & ~F.col("lacks_file")).alias("n_complete"),
+        )
     )

@@ -1,12 +1,13 @@
-"""Listing and copying files in bulk, spread over the executors."""
+"""Listing stores of any size and shape, spread over the executors."""
 
 from __future__ import annotations
 
 import errno
-import hashlib
+import os
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,18 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdance.functions.paths import after_segments, is_unsafe, leading_segments, segment, segment_count
-from verdance.scaling.staging import materialize, materialize_and_measure, spread_by
+from verdance.scaling.staging import materialize_and_measure, spread_by
 from verdance.sources.storage import store_prefix
-from verdance.sources.task_files import create_file, is_file, locate, open_file
+from verdance.sources.task_files import locate
+
+PAGE_SETTING = "spark.verdance.listingPage"
+DEFAULT_PAGE = 10_000
 
-_CHUNK_BYTES = 8 * 1024 * 1024
 _FIRST_FOLDER_BUDGET, _BUDGET_GROWTH, _LAST_FOLDER_BUDGET = 64, 32, 16_384
 
-_ENTRY_DDL = "root string, path string, size_bytes bigint, modified_at timestamp_ntz"
-_ENTRY = pa.struct(dict(root=pa.string(), path=pa.string(), size_bytes=pa.int64(), modified_at=pa.timestamp("us")))
-_OUTCOME_DDL = "status string, n_bytes bigint, sha256 string, error string"
-_OUTCOME = pa.struct(
-    [("status", pa.string()), ("n_bytes", pa.int64()), ("sha256", pa.string()), ("error", pa.string())]
+# What an entry is. A name has not been looked at yet, and may be either of the others.
+_FILE, _FOLDER, _NAME = "file", "folder", "name"
+_ENTRY_DDL = "root string, path string, kind string, size_bytes bigint, modified_at timestamp_ntz"
+_ENTRY = pa.struct(
+    dict(root=pa.string(), path=pa.string(), kind=pa.string(), size_bytes=pa.int64(), modified_at=pa.timestamp("us"))
 )
 
 
@@ -42,6 +45,9 @@ def list_objects(
     or a folder in one. Each task lists a limited number of folders and hands the rest back to be spread anew, so a
     deep or lopsided tree is shared by all executors. A prefix that isn't there is empty; a storage error fails
     the job.
+
+    Entries reach Spark in pages of ``spark.verdance.listingPage``. On a mounted file system a folder's names are
+    streamed too, and those beyond its first page are measured by all tasks.
     """
     starts = F.lit([prefix.strip("/") for prefix in prefixes]).cast("array<string>")
     folders = spark.range(1).select(F.explode(starts).alias("folder"))
@@ -54,14 +60,16 @@ def list_folders(folders: DataFrame, root: Column) -> DataFrame:
     ``root`` is the text that makes a row's folder a URI. A file under several of the folders is listed once. A
     folder that is unsafe, or is itself a file, is empty.
     """
-    path, is_folder = F.col("path"), F.isnull("size_bytes")
+    path, is_file = F.col("path"), F.col("kind") == _FILE
+    page = int(folders.sparkSession.conf.get(PAGE_SETTING, str(DEFAULT_PAGE)))
     named = folders.select(root.alias("root"), F.col("folder").alias("path")).where((path == "") | ~is_unsafe(path))
-    frontier, files, budget, is_open = _outermost(named), [], _FIRST_FOLDER_BUDGET, True
+    frontier = _outermost(named).withColumn("kind", F.lit(_FOLDER))
+    files, budget, is_open = [], _FIRST_FOLDER_BUDGET, True
     while is_open:
-        walked = spread_by(frontier, "path").distinct().mapInArrow(partial(_walk, budget), _ENTRY_DDL)
-        entries, facts = materialize_and_measure(walked, n_open=F.count_if(is_folder))
-        files.append(entries.where(~is_folder))
-        frontier, is_open = entries.where(is_folder).select("root", "path"), facts["n_open"] > 0
+        walked = spread_by(frontier, "path").distinct().mapInArrow(partial(_walk, budget, page), _ENTRY_DDL)
+        entries, facts = materialize_and_measure(walked, n_open=F.count_if(~is_file))
+        files.append(entries.where(is_file))
+        frontier, is_open = entries.where(~is_file).select("root", "path", "kind"), facts["n_open"] > 0
         budget = min(budget * _BUDGET_GROWTH, _LAST_FOLDER_BUDGET)
     objects = reduce(DataFrame.union, files).select(
         segment(path, 0).alias("bucket_name"), after_segments(path, 1).alias("object_key"), "size_bytes", "modified_at"
@@ -77,22 +85,6 @@ def filter_objects(objects: DataFrame, include: str | None = None, exclude: str
     return objects if exclude is None else objects.where(~key.rlike(exclude))
 
 
-def copy_files(plan: DataFrame, source: Column, target: Column, overwrite: bool = True) -> DataFrame:
-    """Copy each row's ``source`` URI to its ``target`` URI now; targets must be distinct.
-
-    Adds ``status``, ``error``, and the ``n_bytes`` and ``sha256`` of the target as read back. The status is
-    ``copied``, ``failed``, or ``skipped`` for a target that exists and is not to be overwritten. A failed copy doesn't
-    stop the others, and a retried task only writes the same files again.
-    """
-
-    def copy_batch(sources: pa.Array, targets: pa.Array) -> pa.Array:
-        return pa.array(map(partial(_copy, overwrite), sources.to_pylist(), targets.to_pylist()), _OUTCOME)
-
-    copy = F.arrow_udf(copy_batch, _OUTCOME_DDL).asNondeterministic()
-    copied = spread_by(plan, target).withColumn("outcome", copy(source, target))
-    return materialize(copied.select(*plan.columns, "outcome.*"))
-
-
 def _outermost(folders: DataFrame) -> DataFrame:
     """The folders that lie in none of the others."""
     path = F.col("path")
@@ -102,53 +94,45 @@ def _outermost(folders: DataFrame) -> DataFrame:
     return folders.join(nested, ["root", "path"], "left_anti")
 
 
-def _walk(budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List folders breadth first while the budget lasts; yield the files found and the folders left over."""
-    for batch in batches:
-        folders = deque(zip(batch["root"].to_pylist(), batch["path"].to_pylist()))
-        while folders and budget > 0:
-            budget -= 1
-            (root, folder), files = folders.popleft(), []
-            for info in _children(root, folder):
-                path = f"{folder}/{info.base_name}" if folder else info.base_name
-                if info.type == fs.FileType.Directory:
-                    folders.append((root, path))
-                else:
-                    files.append((root, path, info.size or 0, info.mtime_ns and info.mtime_ns // 1000))
-            if files:
-                yield pa.RecordBatch.from_struct_array(pa.array(files, _ENTRY))
-        yield pa.RecordBatch.from_struct_array(pa.array([(*folder, None, None) for folder in folders], _ENTRY))
-
-
-def _children(root: str, folder: str) -> list[fs.FileInfo]:
+def _walk(budget: int, page: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    starts = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in ("root", "path", "kind"))))
+    entries = _entries(starts, budget, page)
+    while some := list(islice(entries, page)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, _ENTRY))
+
+
+def _entries(starts: Iterable[tuple[str, str, str]], budget: int, page: int) -> Iterator[tuple]:
+    """Open folders breadth first while the budget lasts; yield the files found, and the folders and names left over."""
+    for root, start, kind in starts:
+        listings = deque([[(start, fs.FileInfo(start, fs.FileType.Directory) if kind == _FOLDER else None)]])
+        while listings:
+            for number, (path, info) in enumerate(listings.popleft()):
+                if info is None and number < page:
+                    system, location = locate(root + path)
+                    info = system.get_file_info(location)
+                if info is None:
+                    yield root, path, _NAME, None, None
+                elif info.type == fs.FileType.Directory and budget > 0:
+                    budget -= 1
+                    listings.append(_children(root, path))
+                elif info.type == fs.FileType.Directory:
+                    yield root, path, _FOLDER, None, None
+                elif info.type != fs.FileType.NotFound:
+                    yield root, path, _FILE, info.size or 0, info.mtime_ns and info.mtime_ns // 1000
+
+
+def _children(root: str, folder: str) -> Iterator[tuple[str, fs.FileInfo | None]]:
+    """The path of everything in a folder, with its description where the store gives that for free."""
     if "\0" in folder:
-        return []
-    system, location = locate(root + folder)
+        return
+    (system, location), prefix = locate(root + folder), f"{folder}/" if folder else ""
     try:
-        return system.get_file_info(fs.FileSelector(location, allow_not_found=bool(folder)))
+        if isinstance(system, fs.LocalFileSystem):
+            with os.scandir(location) as children:
+                yield from ((prefix + child.name, None) for child in children)
+        else:
+            infos = system.get_file_info(fs.FileSelector(location, allow_not_found=bool(folder)))
+            yield from ((prefix + info.base_name, info) for info in infos)
     except OSError as error:
-        if folder and error.errno in (errno.ENOTDIR, errno.ENAMETOOLONG):
-            return []
-        raise
-
-
-def _copy(overwrite: bool, source: str, target: str) -> tuple:
-    try:
-        if not overwrite and is_file(target):
-            return "skipped", None, None, None
-        with open_file(source) as reader, create_file(target) as writer:
-            for chunk in _chunks(reader):
-                writer.write(chunk)
-        digest = hashlib.sha256()
-        with open_file(target) as reader:
-            for chunk in _chunks(reader):
-                digest.update(chunk)
-            return "copied", reader.size(), digest.hexdigest(), None
-    except (OSError, pa.ArrowException) as error:
-        return "failed", None, None, str(error)
-
-
-def _chunks(reader: pa.NativeFile) -> Iterator[bytes]:
-    size = reader.size()
-    for start in range(0, size, _CHUNK_BYTES):
-        yield reader.read(min(_CHUNK_BYTES, size - start))
+        if not folder or error.errno not in (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG):
+            raise
