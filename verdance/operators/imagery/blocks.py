@@ -22,7 +22,7 @@ from verdance.grids import TILE, TILE_CELLS
 from verdance.kernels.canvas import Canvas, cell_arrays
 from verdance.kernels.drainage import LOWEST, drain, links_between_exits
 from verdance.scaling.connectivity import LINK_DDL, OUTLET, TIER_BITS, lowest_routes
-from verdance.scaling.staging import spread_by
+from verdance.scaling.staging import materialize, spread_by
 
 BLOCK_SETTING = "spark.verdance.blockTiles"
 BLOCK_KEY = ("product_id", "block_y", "block_x")
@@ -40,6 +40,18 @@ class Terrain(NamedTuple):
     exit_cost: np.ndarray
 
 
+def store_in_blocks(tiles: DataFrame, margin: int, *own_only: str) -> DataFrame:
+    """Shuffle tiles to their blocks once, with ``margin`` pixels around each, and store them so.
+
+    The steps of this module take the result in place of tiles, and then shuffle only what visits from other blocks.
+    They must not need a wider margin. The columns ``own_only`` are left empty in the margins.
+    """
+    side = block_pixels(tiles) // TILE
+    in_line, in_column = (F.floor(F.col(f"tile_{axis}") / side) == F.col(f"block_{axis}") for axis in "yx")
+    sent = _sent_to_blocks(tiles, margin).withColumns({n: F.when(in_line & in_column, F.col(n)) for n in own_only})
+    return materialize(spread_by(sent, *BLOCK_KEY).sortWithinPartitions(*BLOCK_KEY), as_dealt=True)
+
+
 def map_blocks(tiles: DataFrame, step: Callable[[Canvas], pa.Table], schema: str, margin: int) -> DataFrame:
     """Apply ``step`` to each block, which also sees the tiles within ``margin`` pixels of it."""
     size, target = block_pixels(tiles), _arrow_schema(schema)
@@ -83,7 +95,7 @@ def map_lowest_routes(
 
     Routes may cross any number of blocks: neighbouring blocks share one line of pixels, their *seam*. Each block is
     first reduced to the links between its seam pixels. That much smaller graph is solved across blocks, and its
-    answers then settle the inside of each block. However many terrains there are, tiles are shuffled twice.
+    answers then settle the inside of each block. However many terrains there are, tiles are read twice.
     """
     size = block_pixels(tiles)
 
@@ -120,13 +132,15 @@ def addressed(rows: DataFrame, top: Column, left: Column, bottom: Column, right:
     return rows.withColumn("block_y", blocks_between(top, bottom)).withColumn("block_x", blocks_between(left, right))
 
 
-def pack_tiles(pixels: DataFrame, layers: Sequence[str]) -> DataFrame:
+def pack_tiles(pixels: DataFrame, layers: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """Turn pixel rows back into tiles where they are, without a shuffle.
 
     A tile may come out in several parts. A pixel may be repeated, and a null never hides its value.
+    The ``carried`` columns are the same all over a tile, and stay single values.
     """
     kinds = dict(pixels.dtypes)
-    schema = ", ".join([TILE_DDL, *(f"{name} array<{kinds[name]}>" for name in layers)])
+    arrays = (f"{name} array<{kinds[name]}>" for name in layers)
+    schema = ", ".join([TILE_DDL, *arrays, *(f"{name} {kinds[name]}" for name in carried)])
     target = _arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +156,9 @@ def pack_tiles(pixels: DataFrame, layers: Sequence[str]) -> DataFrame:
                 has_value = batch[name].is_valid().to_numpy(zero_copy_only=False)
                 cells[(tile * TILE_CELLS + line * TILE + column)[has_value]] = batch[name].drop_null()
                 columns[name] = cell_arrays(cells)
-            yield pa.record_batch(columns).cast(target)
+            yield pa.record_batch(columns | {name: batch[name].take(first) for name in carried}).cast(target)
 
-    return pixels.select("product_id", "y", "x", *layers).mapInArrow(pack, schema)
+    return pixels.select("product_id", "y", "x", *layers, *carried).mapInArrow(pack, schema)
 
 
 def block_pixels(rows: DataFrame) -> int:
@@ -213,6 +227,8 @@ def _tier(ids: np.ndarray, size: int) -> np.ndarray:
 
 
 def _sent_to_blocks(tiles: DataFrame, margin: int) -> DataFrame:
+    if set(BLOCK_KEY) <= set(tiles.columns):
+        return tiles
     reach = math.ceil(margin / TILE) * TILE
     top, left = F.col("tile_y") * TILE, F.col("tile_x") * TILE
     return addressed(tiles, top - reach, left - reach, top + reach, left + reach)

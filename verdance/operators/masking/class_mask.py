@@ -17,7 +17,7 @@ from verdance.grids import CLASS_NAMES, CLEAR, CLOUD, FILL, MASK_BAND, SHADOW, S
 from verdance.kernels.canvas import Canvas
 from verdance.operators.imagery.angles import view_from_swath
 from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY
-from verdance.operators.imagery.blocks import TILE_DDL, map_blocks_with, pack_tiles, pixel_of
+from verdance.operators.imagery.blocks import TILE_DDL, map_blocks_with, pack_tiles, pixel_of, store_in_blocks
 from verdance.operators.imagery.inventory import working_grids
 from verdance.operators.imagery.scene_geometry import scene_geometry
 from verdance.operators.imagery.vegetation import EVI_BANDS
@@ -37,6 +37,8 @@ from verdance.sensors import SENSORS, Sensor
 
 SHADOW_BUFFER_M = 300
 
+_GEOREFERENCE_DDL = "epsg int, origin_x double, origin_y double, pixel_m int"
+
 
 @dataclass(frozen=True)
 class MaskSettings:
@@ -56,42 +58,55 @@ WITH_MARGINS = MaskSettings(CLOUD_BUFFER_M, SHADOW_BUFFER_M)
 
 
 class Classification(NamedTuple):
-    """Tiles with each complete pixel's class as ``mask``, tiles with its unmasked ``evi``, and the scene geometry."""
+    """Tiles with each complete pixel's class as ``mask``, and the geometry of each scene."""
 
     classes: DataFrame
-    evi: DataFrame
     scenes: Lookup
 
 
 def classify(
-    stack: DataFrame, scene_files: DataFrame, sensors: Sequence[Sensor], settings: MaskSettings = MaskSettings()
+    stack: DataFrame,
+    scene_files: DataFrame,
+    sensors: Sequence[Sensor],
+    settings: MaskSettings = MaskSettings(),
+    with_index: bool = False,
 ) -> Classification:
     """Classify every complete pixel of a stored spectral stack.
 
     Clouds are detected and smoothed, told apart, and slid away from the sun until they fit a dark hollow. Both are
-    then widened by their margins; cloud wins where both reach. Only the per-pixel results are stored as a raster.
-    Clouds and hollows are handed from step to step as runs of pixels.
+    then widened by their margins; cloud wins where both reach. ``with_index`` the tiles also have their georeference
+    and the ``evi`` of the pixels that are neither cloud nor shadow.
+
+    The per-pixel results are shuffled to their blocks once, and all later steps work on them where they are stored.
+    Only clouds, hollows and seams travel between blocks, as runs of pixels.
     """
-    (detected, rims), scenes = side_by_side(
+    detected, scenes = side_by_side(
         stack.sparkSession,
-        lambda: _detect(stack, settings.clouds),
+        lambda: _detect(stack, settings.clouds, with_index),
         lambda: Lookup(scene_geometry(stack, scene_files, sensors), ["product_id"]),
     )
-    landscape = rims.join(detected.drop("evi"), "left")
-    shapes = materialize(shadows.clouds_and_hollows(landscape, "infrared", _smoothed_classes, settings.shadows))
-    shapes = _with_drift(scenes.join(shapes).where(_is_sunlit()))
+    reach = int(max(settings.cloud_buffer_m, settings.shadow_buffer_m) // FINEST_PIXEL_M)
+    margin, index = max(reach + settings.shadows.slack_pixels + 1, TILE), ["evi"] if with_index else []
+    ground = store_in_blocks(scenes.part(F.lit(True), *GEOREFERENCE).join(detected), margin, *index)
+    landscape = ground.drop(*index, *GEOREFERENCE)
+    shapes = shadows.clouds_and_hollows(landscape, "infrared", _smoothed_classes, settings.shadows)
+    drifting = _with_drift(scenes.join(shapes).where(_is_sunlit()))
+    shapes = materialize(drifting.select(*shapes.columns, "drift_y", "drift_x"), as_dealt=True)
 
     def paint(canvas: Canvas, cast: pa.Table) -> pa.Table:
         mask = _smoothed_classes(canvas)
         paint_shadows(canvas, mask, cast, settings.shadows)
-        return canvas.own_tiles(mask=_widened(mask, canvas.scalar("pixel_m"), settings))
+        mask = _widened(mask, canvas.scalar("pixel_m"), settings)
+        if not with_index:
+            return canvas.own_tiles(mask=mask)
+        tiles = canvas.own_tiles(mask=mask, evi=np.where(np.isin(mask, (CLOUD, SHADOW)), np.nan, canvas.layer("evi")))
+        for name in GEOREFERENCE:
+            tiles = tiles.append_column(name, pa.repeat(canvas.scalar(name), len(tiles)))
+        return tiles
 
-    reach = int(max(settings.cloud_buffer_m, settings.shadow_buffer_m) // FINEST_PIXEL_M)
     cast = shadows.cast_shadows(shapes, shadows.match_shadows(shapes, settings.shadows), reach, settings.shadows)
-    ground = scenes.part(F.lit(True), "pixel_m").join(detected.select(*TILE_KEY, "surface"))
-    margin = reach + settings.shadows.slack_pixels + 1
-    classes = map_blocks_with(ground, cast, paint, f"{TILE_DDL}, mask array<int>", margin)
-    return Classification(classes, detected.select(*TILE_KEY, "evi"), scenes)
+    schema = f"{TILE_DDL}, mask array<int>" + (f", evi array<float>, {_GEOREFERENCE_DDL}" if with_index else "")
+    return Classification(map_blocks_with(ground.drop("infrared", "rim"), cast, paint, schema, margin), scenes)
 
 
 def full_masks(band_tiles: DataFrame, scene_files: DataFrame, sensors: Sequence[Sensor] = SENSORS) -> DataFrame:
@@ -163,16 +178,17 @@ def cloud_heights(tiles: DataFrame, suns: DataFrame, settings: ShadowSettings =
     return shifted.select("product_id", "first_y", "first_x", "score", "height_m", "dy", "dx")
 
 
-def _detect(stack: DataFrame, settings: CloudSettings) -> tuple[DataFrame, Lookup]:
-    """Stored tiles of each pixel's ``surface``, ``infrared`` and ``evi``, and each scene's ``rim``."""
-    detection = CloudDetection(stack, settings, with_rim=True)
+def _detect(stack: DataFrame, settings: CloudSettings, with_index: bool) -> DataFrame:
+    """Tiles of each pixel's ``surface``, ``infrared`` and if asked for its ``evi``, with their scene's ``rim``."""
     surface = F.when(F.col("is_snow"), SNOW).when(F.col("is_water"), WATER).otherwise(CLEAR)
     layers = {
         "surface": (surface * F.when(F.col("is_cloud"), -1).otherwise(1)).cast("tinyint"),
         "infrared": stored_infrared(),
-        "evi": radiometry.evi(*(radiometry.stored(F.col(name)) for name in EVI_BANDS)),
     }
-    return materialize(pack_tiles(detection.pixels().withColumns(layers), list(layers))), detection.rims
+    if with_index:
+        layers["evi"] = radiometry.evi(*(radiometry.stored(F.col(name)) for name in EVI_BANDS))
+    pixels = CloudDetection(stack, settings, with_rim=True).pixels()
+    return pack_tiles(pixels.withColumns(layers), list(layers), carried=["rim"])
 
 
 def _class_name(pixel_class: Column) -> Column:

@@ -52,12 +52,18 @@ class CloudSettings:
     certain_chill: float = 35.0
 
 
+def spectral_calibration(scene_files: DataFrame | None, sensors: Sequence[Sensor], local_sun: bool) -> Calibration:
+    """The gains that :func:`spectral_stack` needs, for a job that prepares them while it does something else."""
+    return Calibration(scene_files, role_layers(*REFLECTIVE, "cirrus", "thermal", sensors=sensors), local_sun)
+
+
 def spectral_stack(
     band_tiles: DataFrame,
     scene_files: DataFrame | None,
     sensors: Sequence[Sensor] = SENSORS,
     *further_roles: str,
     local_sun: bool = False,
+    calibration: Calibration | None = None,
 ) -> DataFrame:
     """The calibrated stack of the bands that cloud detection reads.
 
@@ -65,7 +71,8 @@ def spectral_stack(
     place of the elevation that the metadata states for the scene's centre.
     """
     layers = role_layers(*REFLECTIVE, "cirrus", "thermal", *further_roles, sensors=sensors)
-    stack = Calibration(scene_files, layers, overhead_sun=local_sun).attach(stack_tiles(band_tiles, layers))
+    calibration = calibration or spectral_calibration(scene_files, sensors, local_sun)
+    stack = calibration.attach(stack_tiles(band_tiles, layers))
     if local_sun:
         stack = with_sun_heights(stack, read_mtl(scene_files))
     return stack.withColumn("has_thermal", by_sensor(lambda sensor: "thermal" in sensor.roles))
@@ -149,7 +156,9 @@ class CloudDetection:
             land = typical.select(
                 "product_id", (F.col("percentile") + settings.land_probability_margin).alias("land_threshold")
             )
-            self._thresholds = Lookup(levels.table.join(land, "product_id", "full"), ["product_id"])
+            both = levels.table.unionByName(land, allowMissingColumns=True)
+            merged = both.groupBy("product_id").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
+            self._thresholds = Lookup(merged, ["product_id"])
 
     @property
     def thresholds(self) -> DataFrame:
@@ -157,11 +166,6 @@ class CloudDetection:
         for its ``rim``, the low percentile of :func:`stored_infrared` over clear land."""
         return self._thresholds.table
 
-    @property
-    def rims(self) -> Lookup:
-        """The ``rim`` of each product that has thresholds. It must have been asked for."""
-        return self._thresholds.part(F.lit(True), "rim")
-
     def pixels(self) -> DataFrame:
         """The spectral pixels with their cloud ``probability`` and ``is_cloud``.
 

@@ -19,11 +19,11 @@ from verdance.operators.imagery.bands import GEOREFERENCE, TILE_KEY
 from verdance.operators.imagery.blocks import pack_tiles
 from verdance.operators.imagery.inventory import band_completeness
 from verdance.operators.imagery.warp import on_the_map, target_pixels, warped_extents
-from verdance.operators.masking.class_mask import Classification, MaskSettings, classify
-from verdance.operators.masking.cloud_detection import complete_pixels, spectral_stack
+from verdance.operators.masking.class_mask import MaskSettings, classify
+from verdance.operators.masking.cloud_detection import complete_pixels, spectral_calibration, spectral_stack
 from verdance.plans.publishing import MAP_ROOT, add_to_catalogue, granule_path, write_granules
 from verdance.scaling.lookup import Lookup, lookup_join
-from verdance.scaling.staging import materialize, side_by_side, spread_by
+from verdance.scaling.staging import materialize, side_by_side
 from verdance.sensors import SENTINEL, Sensor, sensors_named
 from verdance.sources import geotiff, scene_folders, storage
 from verdance.sources.landsat_metadata import mtl_files
@@ -59,33 +59,32 @@ def process_scenes(
     spark, chosen = band_tiles.sparkSession, sensors_named(sensors)
     offered = band_tiles.where(F.col("sensor").isin([sensor.name for sensor in chosen]))
     pending = _unfinished(offered, output_dir)
-    screened = Lookup(_screen(pending, scene_files, chosen), ["product_id"])
+    screened, calibration = side_by_side(
+        spark,
+        lambda: Lookup(_screen(pending, scene_files, chosen), ["product_id"]),
+        lambda: spectral_calibration(scene_files, chosen, local_sun),
+    )
     tiles = screened.part(F.isnull("reason")).join(offered, "left_semi")
-    stack = materialize(spectral_stack(tiles, scene_files, chosen, local_sun=local_sun))
-    classified = classify(stack, scene_files, chosen, settings)
-    written = _write_cloud_free(classified, f"{output_dir}/granules/{run_day:%Y%m}")
-    findings = classified.scenes.part(F.isnotnull("finding"), "finding").join(written.select("product_id"))
+    stack = materialize(spectral_stack(tiles, scene_files, chosen, local_sun=local_sun, calibration=calibration))
+    classes, scenes = classify(stack, scene_files, chosen, settings, with_index=True)
+    written = _write_cloud_free(classes, f"{output_dir}/granules/{run_day:%Y%m}")
+    products = materialize(_product_fates(screened.table, scenes.table, written, run_day))
 
     scene_day = F.substring(product_scene_id(F.col("sensor"), F.col("product_id")), -8, 8)
     catalogue_row = {
-        "granule": granule_path(run_day),
-        "file_location": F.concat(F.lit(f"{map_root}/"), granule_path(run_day)),
+        "file_location": F.concat(F.lit(f"{map_root}/"), "granule"),
         "capture_date": F.try_to_timestamp(scene_day, F.lit("yyyyMMdd")).cast("date"),
     }
-    published = written.withColumn("sensor", product_sensor(F.col("product_id"))).withColumns(catalogue_row)
-    earlier = finished_products(spark, output_dir)
-    done = published.select(*earlier.columns)
-    reason = F.when(F.isnull("granule"), F.coalesce("reason", F.lit("no_pixels")))
-    outcomes = screened.table.join(done, "product_id", "left").withColumn("reason", reason)
-
+    published, earlier = products.where(F.isnull("reason")), finished_products(spark, output_dir)
     side_by_side(
         spark,
-        lambda: add_to_catalogue(published, catalogue_dir, f"{map_root}/{run_day:%Y%m}"),
-        lambda: _report(findings, run_day, f"{output_dir}/metadata_report"),
-        lambda: _report(outcomes.select("product_id", "reason").dropna(), run_day, f"{output_dir}/quarantine"),
+        lambda: add_to_catalogue(published.withColumns(catalogue_row), catalogue_dir, f"{map_root}/{run_day:%Y%m}"),
+        lambda: _report(published.select("product_id", "finding").dropna(), run_day, f"{output_dir}/metadata_report"),
+        lambda: _report(products.select("product_id", "reason").dropna(), run_day, f"{output_dir}/quarantine"),
     )
-    done.write.mode("append").parquet(f"{output_dir}/finished")
+    published.select(*earlier.columns).write.mode("append").parquet(f"{output_dir}/finished")
     skipped = earlier.join(offered.select("product_id").distinct(), "product_id", "left_semi")
+    outcomes = products.select("product_id", "reason", *earlier.columns[1:])
     return outcomes.unionByName(skipped, allowMissingColumns=True).drop("uri")
 
 
@@ -190,17 +189,24 @@ def _screen(band_tiles: DataFrame, scene_files: DataFrame, sensors: Sequence[Sen
     return checked.select("product_id", reason.alias("reason"))
 
 
-def _write_cloud_free(classified: Classification, folder: str) -> DataFrame:
-    """Mask, warp and write the index. Of the classes, only a bit per pixel and a count per tile are stored."""
-    spot, words = F.col("spot"), pixels.spot_words("mask", is_obscured)
-    n_pixels = F.size(F.array_compact("mask")).alias("n_pixels")
-    masks = materialize(classified.classes.select(*TILE_KEY, F.array(*words).alias("obscured"), n_pixels))
-    n_masked = sum(F.bit_count(F.col("obscured")[number]) for number in range(len(words)))
-    grids = classified.scenes.part(F.lit(True), *GEOREFERENCE)
-    totals = (F.sum("n_pixels").alias("n_pixels"), F.sum(n_masked).alias("n_masked"))
-
-    masked = spread_by(classified.evi, *TILE_KEY).join(masks.hint("merge"), list(TILE_KEY))
-    index = F.get("evi", spot)
-    usable = F.when(~pixels.has_spot("obscured", spot) & is_valid_evi(index), index)
-    warped = target_pixels(grids.join(masked), wrap=False).withColumn("cells", usable)
-    return write_granules(pack_tiles(warped, ["cells"]), warped_extents(grids.join(masks), *totals), folder)
+def _write_cloud_free(classes: DataFrame, folder: str) -> DataFrame:
+    """Warp and write the index of classified tiles. Of the classes, only two counts per tile are stored."""
+    counts = {"n_pixels": F.size(F.array_compact("mask")), "n_masked": F.size(F.filter("mask", is_obscured))}
+    tiles = materialize(classes.withColumns(counts).drop("mask"), as_dealt=True)
+    index = F.get("evi", F.col("spot"))
+    warped = target_pixels(tiles, wrap=False).withColumn("cells", F.when(is_valid_evi(index), index))
+    extents = warped_extents(tiles, *(F.sum(name).alias(name) for name in counts))
+    return write_granules(pack_tiles(warped, ["cells"]), extents, folder)
+
+
+def _product_fates(screened: DataFrame, scenes: DataFrame, written: DataFrame, run_day: date) -> DataFrame:
+    """All that the steps found out about each product, in one shuffle. It has either a ``granule`` or a ``reason``."""
+    files = written.select("product_id", "n_pixels", "n_masked", "mean_evi", "uri")
+    known = screened.unionByName(scenes.select("product_id", "finding"), True).unionByName(files, True)
+    products = known.groupBy("product_id").agg(*(F.max(name).alias(name) for name in known.columns[1:]))
+    return products.withColumn("sensor", product_sensor(F.col("product_id"))).withColumns(
+        {
+            "granule": F.when(F.isnotnull("uri"), granule_path(run_day)),
+            "reason": F.when(F.isnull("uri"), F.coalesce("reason", F.lit("no_pixels"))),
+        }
+    )

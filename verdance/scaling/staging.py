@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,18 +13,30 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from verdance.sources.storage import scratch_root
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+_PLANNING = Lock()
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into the shared checkpoint folder, where they outlive any executor."""
+
+def materialize(rows: DataFrame, *, as_dealt: bool = False) -> DataFrame:
+    """Compute ``rows`` now into the shared checkpoint folder, where they outlive any executor.
+
+    ``as_dealt`` is for rows whose shuffles all have a fixed size, as those of :func:`spread_by`. Their plan then runs
+    as one job without being revised on the way. Spark thus knows how the stored rows are partitioned and sorted, and
+    a later step that needs them so takes neither a shuffle nor a sort.
+    """
     scratch_root(rows.sparkSession)
+    if as_dealt:
+        _fix_plan(rows)
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(
+    rows: DataFrame, *, as_dealt: bool = False, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate small whole-table aggregates in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    return materialize(observed, as_dealt=as_dealt), observation.get
 
 
 @contextmanager
@@ -72,3 +85,15 @@ def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle is meant to have, and at least one per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _fix_plan(rows: DataFrame) -> None:
+    """Have Spark choose the physical plan now, without adaptive execution. A DataFrame keeps its first plan."""
+    settings = rows.sparkSession.conf
+    with _PLANNING:
+        usual = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, "false")
+        try:
+            rows._jdf.queryExecution().executedPlan()
+        finally:
+            settings.set(_ADAPTIVE, usual)

@@ -45,7 +45,7 @@ def write_pieces(pieces: DataFrame, store_uri: str) -> None:
     part = F.when(is_shared, F.floor(F.col("offset") / part_bytes)).alias("part")
     dealt = spread_by(pieces.select("uri", "file_bytes", part, "offset", "data"), "uri", "part")
     written = dealt.sortWithinPartitions("uri", "offset").mapInArrow(partial(_write_parts, token, is_mounted), _PART)
-    parts, facts = materialize_and_measure(written, n_parts=F.count("*"))
+    parts, facts = materialize_and_measure(written, as_dealt=True, n_parts=F.count("*"))
     if not facts["n_parts"]:
         return
     offsets = F.sort_array(F.collect_list(F.when(~F.lit(is_mounted), F.col("offset")))).alias("part_files")

@@ -42,10 +42,11 @@ def write_geotiffs(rasters: DataFrame, tiles: DataFrame, no_data: float, factors
     """
     encoder, places = tiff.TileEncoder(no_data), Lookup(rasters, ["product_id"], uri=F.min("uri"))
     placed = places.part(F.lit(True), "top", "left", "height", "width").join(tiles)
-    full = materialize(_encode_blocks(placed, encoder, factors))
+    full = materialize(_encode_blocks(placed, encoder, factors), as_dealt=True)
     encoded = full.withColumn("factor", F.lit(1)).select("product_id", *_BLOCK, "data", "summary")
     if factors:
-        encoded = encoded.unionByName(materialize(_encode_overviews(full, encoder, factors)), allowMissingColumns=True)
+        overviews = materialize(_encode_overviews(full, encoder, factors), as_dealt=True)
+        encoded = encoded.unionByName(overviews, allowMissingColumns=True)
 
     def lay_out(files: pa.Array) -> pa.Array:
         return pa.array((_layout(file, encoder, (1, *factors)) for file in files.to_pylist()), _LAYOUT)
@@ -54,12 +55,13 @@ def write_geotiffs(rasters: DataFrame, tiles: DataFrame, no_data: float, factors
     entries = spread_by(encoded.select("product_id", entry), "product_id")
     listed = entries.groupBy("product_id").agg(F.sort_array(F.collect_list("entry")).alias("blocks"))
     layout = F.arrow_udf(lay_out, from_arrow_type(_LAYOUT))(F.struct(*PLACE, "blocks"))
-    files = materialize(computed_once(places.join(listed), layout=layout))
+    files = materialize(computed_once(places.join(listed), layout=layout), as_dealt=True)
     files = files.select("*", "layout.*", F.array_max("layout.offsets").alias("file_bytes"))
 
     headers = files.select("uri", "file_bytes", F.lit(0).alias("offset"), F.col("header").alias("data"))
     slots = files.select("product_id", "uri", "file_bytes", F.inline(F.arrays_zip("blocks", "offsets")))
-    bodies = slots.select("*", "blocks.*").join(encoded.hint("merge"), ["product_id", *_BLOCK])
+    block = ["product_id", *_BLOCK]
+    bodies = spread_by(slots.select("*", "blocks.*"), *block).join(spread_by(encoded, *block).hint("merge"), block)
     if not places.is_empty:
         write_pieces(headers.union(bodies.select("uri", "file_bytes", "offsets", "data")), places.facts["uri"])
     return files.select(*rasters.columns, "summary")
