@@ -132,6 +132,11 @@ def winds_once_around(edges: Column, x: Column, y: Column) -> Column:
     return (agreeing == F.size(edges)) & (crossings(edges, x, y) == 1)
 
 
+def have_area(rings: Column) -> Column:
+    """Whether each of some closed rings of edges encloses some ground."""
+    return F.forall(rings, lambda ring: F.abs(signed_area(ring)) > ON_LINE)
+
+
 def lie_apart(polygons: Column) -> Column:
     """Whether closed rings of edges, given by polygon, are valid without any of them touching.
 
@@ -150,8 +155,7 @@ def lie_apart(polygons: Column) -> Column:
 
         return F.forall(polygon, lambda ring: around(ring) == F.array_except(F.slice(polygon, 1, 1), F.array(ring)))
 
-    have_area = F.forall(rings, lambda ring: F.abs(signed_area(ring)) > ON_LINE)
-    return F.when(have_area, F.forall(edges, meets_three) & F.forall(polygons, is_in_place))
+    return F.when(have_area(rings), F.forall(edges, meets_three) & F.forall(polygons, is_in_place))
 
 
 def border_reaches(border: Column, edges: Column, box: Box) -> Column:

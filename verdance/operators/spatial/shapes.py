@@ -11,7 +11,9 @@ from verdance.functions.keys import wrs_cell_id
 from verdance.functions.planar import BOUNDS
 from verdance.functions.text import non_empty
 from verdance.kernels.outline import repair
-from verdance.scaling.staging import computed_once, fan_out
+from verdance.operators.spatial.validity import proven_outlines
+from verdance.scaling.lookup import lookup_join
+from verdance.scaling.staging import computed_once, fan_out, materialize_and_measure
 
 FIELD_LAYERS = ("sites", "production_fields")
 POINT_LAYER = "points"
@@ -20,6 +22,8 @@ SHAPE = ("edges", *BOUNDS)
 """The columns that spatial joins read."""
 
 _PAIRWISE_VERTICES = 100
+# Python checks so many vertices in less time than a join takes to start. Both give the same result.
+_VERTICES_WORTH_A_JOIN = 4096
 _VERTEX = pa.struct([("x", pa.float64()), ("y", pa.float64())])
 _REPAIRED = pa.struct([("was_valid", pa.bool_()), ("polygons", pa.list_(pa.list_(pa.list_(_VERTEX))))])
 
@@ -39,8 +43,8 @@ def with_shapes(layer: DataFrame) -> DataFrame:
     Open rings are closed, rings cover by the even-odd rule, polygons are united and pieces without area are
     dropped. A point has one edge of no length. ``edges`` is null for a row without a shape.
 
-    Spark itself proves most outlines valid: a ring that circles its middle once, and small ones of any form whose
-    rings don't touch. Only the others go to Python.
+    Spark itself proves an outline valid unless its rings touch: on the spot if it is small or circles its middle
+    once, and else by a join of its edges. Only the others go to Python. The parsed layer is stored at once.
     """
     box, fix = planar.Box.of(), F.col("_fix")
     is_finite = (box.xmax - box.xmin) + (box.ymax - box.ymin) < float("inf")
@@ -139,9 +143,21 @@ def _with_simple_polygons(parsed: DataFrame) -> DataFrame:
         return F.transform(polygon, turned)
 
     is_star = (F.size(rings) == 1) & planar.winds_once_around(edges[0][0], F.col("_x"), F.col("_y"))
-    is_proven = is_star | ((F.size(F.flatten(rings)) <= _PAIRWISE_VERTICES) & planar.lie_apart(edges))
-    simple = F.when(is_proven, F.transform("written", oriented))
-    return computed_once(measured, _simple=simple).drop("_edges", "_x", "_y")
+    is_detailed = F.size(F.flatten(rings)) > _PAIRWISE_VERTICES
+    is_proven = is_star | (~is_detailed & planar.lie_apart(edges))
+    is_open = ~F.col("_is_proven") & is_detailed & planar.have_area(F.flatten(edges))
+    judged = computed_once(measured, _is_proven=F.coalesce(is_proven, F.lit(False)))
+    keyed = computed_once(judged, _outline=F.when(is_open, F.sha2("geom", 256)))
+    simple = F.when(F.col("_is_proven") | F.isnotnull("_outline"), F.transform("written", oriented))
+    kept = keyed.withColumn("_simple", simple).withColumn("_edges", F.when(F.isnotnull("_outline"), edges))
+    n_open = F.coalesce(F.sum(F.array_size(F.flatten(F.flatten(edges)))), F.lit(0))
+    stored, facts = materialize_and_measure(kept.drop("_x", "_y"), as_dealt=True, n_open=n_open)
+    if facts["n_open"] <= _VERTICES_WORTH_A_JOIN:
+        return stored
+    detailed = stored.selectExpr("_outline AS outline", "_edges AS polygons").dropna()
+    proven = proven_outlines(detailed).selectExpr("outline AS _outline", "true AS _by_join")
+    joined = lookup_join(stored, proven, ["_outline"], "left")
+    return joined.withColumn("_simple", F.when(F.col("_is_proven") | F.col("_by_join"), F.col("_simple")))
 
 
 def _mean(values: Column) -> Column:
