@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import numpy as np
@@ -26,11 +27,12 @@ from tests.builders import (
 from tests.comparison import run_sql
 from tests.plain import rasters
 from tests.plain.tiff_files import band_file, images
+from verdance.grids import SHADOW
 from verdance.operators.acquisition.catalogue import published_scenes
 from verdance.operators.imagery import blocks
 from verdance.operators.imagery.bands import role_layers, stack_tiles
 from verdance.operators.imagery.warp import TARGET, target_pixels
-from verdance.operators.masking.class_mask import WITH_MARGINS, MaskSettings
+from verdance.operators.masking.class_mask import WITH_MARGINS, MaskSettings, classify
 from verdance.operators.masking.cloud_detection import spectral_stack
 from verdance.operators.masking.shadows import ShadowSettings
 from verdance.plans import processing, publishing
@@ -38,6 +40,7 @@ from verdance.queries import bands as band_queries
 from verdance.queries import clouds as cloud_queries
 from verdance.queries.clouds_sql import SCENE_SCREENING, SCENES_UNDER_SUPPLIED_MASKS
 from verdance.queries.common_sql import COUNTS
+from verdance.scaling.staging import materialize
 from verdance.sensors import L8, SENTINEL
 from verdance.sources import geotiff
 from verdance.sources.tables import read_input
@@ -277,11 +280,39 @@ def test_band_files_are_processed_like_tiles(spark, data_dir):
     )
 
 
-def test_the_agreement_report_finds_clear_land_and_cloud(spark, data_dir):
-    report = cloud_queries.compare_class_masks(spark, data_dir).toPandas()
+def test_dark_ground_is_shadow_near_the_sunward_border_whatever_the_blocks(spark, setting, capsys):
+    """The sun stands in the east, where the image ends on a slant. The planted cloud's shadow falls 40 pixels."""
+    scene = planted_scene(height=100, width=140)
+    for values in scene.values():
+        values[60:66, 92:98] = values[70:76, 40:46] = values[12, 32]
+        values[80:86, 100:106] = values[46, 12]
+        for line in range(100):
+            values[line, 140 - line // 4 :] = 0
+    rows = [row for band, values in scene.items() for row in band_rows(L8_PRODUCT, band, values)]
+    files = table(spark, "scene_files", [mtl_row(L8_PRODUCT)])
+    stack = materialize(spectral_stack(table(spark, "band_tiles", rows), files, [L8]))
+
+    def shadow_pixels(block_tiles: int, outside_clouds: bool) -> int:
+        setting(blocks.BLOCK_SETTING, block_tiles)
+        settings = MaskSettings(shadows=ShadowSettings(outside_clouds=outside_clouds))
+        classes = classify(stack, files, [L8], settings).classes
+        classes.explain("formatted")
+        shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", capsys.readouterr().out, re.MULTILINE)
+        assert len(shuffled) == 1 and "surface" not in shuffled[0]
+        return sum(mask.count(SHADOW) for mask in classes.toArrow()["mask"].to_pylist())
+
+    assert shadow_pixels(16, True) == shadow_pixels(1, True) == PLANTED_SHADOW + 36
+    assert shadow_pixels(16, False) == PLANTED_SHADOW
+
+
+def test_the_agreement_report_finds_clear_land_cloud_and_shadow(spark, data_root):
+    report = cloud_queries.compare_class_masks(spark, str(data_root / "sf0.1")).toPandas()
     assert report.groupby(["sensor", "supplied_class"]).share.sum().to_numpy() == pytest.approx(1)
     agreed = report[(report.supplied_class == report.detected_class) & report.supplied_class.isin(("clear", "cloud"))]
     assert len(agreed) == 6 and agreed.share.min() > 0.85
+    detected = report[report.detected_class == "shadow"].set_index("sensor")
+    found = detected[detected.supplied_class == "shadow"]
+    assert found.share.min() > 0.6 and (found.n_pixels / detected.groupby("sensor").n_pixels.sum()).min() > 0.85
 
 
 def test_publishing_twice_stores_every_tile_and_row_once(spark, tmp_path):

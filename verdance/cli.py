@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 _SENSORS = [sensor.name for sensor in SENSORS]
 _FAILURES = {FAILED, DOWNLOAD_FAILED, UPLOAD_FAILED}
 _THRESHOLDS = {
-    group: {field.name: type(field.default) for field in fields(group) if isinstance(field.default, (int, float))}
+    group: {field.name: type(field.default) for field in fields(group) if type(field.default) in (int, float)}
     for group in (CloudSettings, ShadowSettings)
 }
 
@@ -74,6 +74,7 @@ _OPTIONS = {
     "cloud-buffer": dict(type=float, default=0, metavar="METRES", help="margin to mask around clouds"),
     "shadow-buffer": dict(type=float, default=0, metavar="METRES", help="margin to mask around shadows"),
     "local-sun": dict(action="store_true", help="calibrate each Landsat pixel for its own sun elevation"),
+    "no-outside-clouds": dict(action="store_true", help="mask only the shadows of clouds that the scene shows"),
     "thresholds": dict(
         nargs="+",
         default=(),
@@ -95,7 +96,7 @@ _OPTIONS = {
     "exclude": dict(help="regular expression that keys must not contain"),
 }
 _CRITERIA = "run-day start end continents countries cloud-limit"
-_MASKING = "cloud-buffer shadow-buffer local-sun thresholds"
+_MASKING = "cloud-buffer shadow-buffer local-sun no-outside-clouds thresholds"
 _RETRIES = "attempts retry-pause"
 _SOURCES = "data listing from-store mirror"
 
@@ -255,6 +256,7 @@ def _masking(args: argparse.Namespace) -> dict:
         group(**{name: value for name, value in args.thresholds if name in names})
         for group, names in _THRESHOLDS.items()
     )
+    shadows = replace(shadows, outside_clouds=not args.no_outside_clouds)
     return dict(settings=MaskSettings(args.cloud_buffer, args.shadow_buffer, clouds, shadows), local_sun=args.local_sun)
 
 

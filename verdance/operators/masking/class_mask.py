@@ -143,13 +143,13 @@ def mask_pixels(masks: DataFrame) -> DataFrame:
     )
 
 
-def mask_agreement(band_tiles: DataFrame, scene_files: DataFrame) -> DataFrame:
-    """Count the complete pixels by sensor, ``supplied_class`` and unbuffered ``detected_class``.
+def mask_agreement(band_tiles: DataFrame, scene_files: DataFrame, settings: MaskSettings = MaskSettings()) -> DataFrame:
+    """Count the complete pixels by sensor, ``supplied_class`` and ``detected_class``, by default unbuffered.
 
     ``share`` is their part of the supplied class. A drop in it shows that the thresholds or the masks have drifted.
     """
     stack = materialize(spectral_stack(band_tiles, scene_files, SENSORS, "mask"))
-    detected = classify(stack, scene_files, SENSORS).classes.withColumnRenamed("mask", "detected")
+    detected = classify(stack, scene_files, SENSORS, settings).classes.withColumnRenamed("mask", "detected")
     both = detected.join(stack.select(*TILE_KEY, "sensor", F.col("mask").alias("supplied")), list(TILE_KEY))
     pixels = both.select("sensor", F.inline(F.arrays_zip("supplied", "detected")))
     names = (_class_name(F.col(side)).alias(f"{side}_class") for side in ("supplied", "detected"))

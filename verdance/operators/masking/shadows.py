@@ -27,23 +27,31 @@ from verdance.operators.masking.cloud_shapes import FRAGMENT_DDL, ClassReader, c
 from verdance.scaling.lookup import lookup_join
 from verdance.scaling.staging import computed_once
 
-HOLLOW = -1
+HOLLOW, BORDER = -1, -2
 
 _LOOKUPS_AT_ONCE = 1_000_000
 _COUNT_BITS = 32
 
+# Gaps up to twice as wide, such as the stripes of Landsat-7, are no border of a scene.
+_GAP_RADIUS = 7
+
+# In pixels. Under a grazing sun, dark ground further in says nothing about clouds that nobody saw.
+_LONGEST_SWEEP = 1024
+
 
 @dataclass(frozen=True)
 class ShadowSettings:
     """How deep a hollow must be in stored reflectance, the cloud heights to try, and how well a shadow must fit.
 
-    ``slack_pixels`` allows for a shadow not having exactly its cloud's outline.
+    ``slack_pixels`` allows for a shadow not having exactly its cloud's outline. With ``outside_clouds``, dark ground
+    near the sunward border is shadow too, since the cloud that casts it would lie outside the scene.
     """
 
     min_depth: int = 200
     heights_m: range = range(200, 12_001, 100)
     min_fit: float = 0.3
     slack_pixels: int = 3
+    outside_clouds: bool = True
 
 
 def shadow_candidates(tiles: DataFrame, settings: ShadowSettings = ShadowSettings()) -> DataFrame:
@@ -68,7 +76,7 @@ def clouds_and_hollows(
     """The fragments of all clouds, and each block's dark pixels of ``layer`` as one more whose cloud is ``HOLLOW``.
 
     If the tiles have a column ``rim``, water stands at least that high, so that a shadow at the edge of a scene is
-    still a hollow.
+    still a hollow. For ``outside_clouds``, the pixels along that edge are one more fragment, ``BORDER``.
     """
     has_rim = "rim" in tiles.columns
 
@@ -76,7 +84,8 @@ def clouds_and_hollows(
         if has_rim and canvas.scalar("rim") is not None:
             levels = np.maximum(levels, int(canvas.scalar("rim")))
         hollows = np.where(levels > canvas.layer(layer) + settings.min_depth, HOLLOW, LOWEST)
-        return pa.concat_tables([label_runs(canvas, labels), label_runs(canvas, hollows)])
+        borders = [np.where(_is_border(canvas.layer(layer)), BORDER, LOWEST)] if settings.outside_clouds else []
+        return pa.concat_tables([label_runs(canvas, shapes) for shapes in (labels, hollows, *borders)])
 
     terrains = [partial(cloud_terrain, classes_of), partial(_landscape, layer)]
     return blocks.map_lowest_routes(tiles, terrains, step, FRAGMENT_DDL)
@@ -89,7 +98,7 @@ def shadow_drift(zenith: Column, azimuth: Column) -> tuple[Column, Column]:
 
 
 def match_shadows(shapes: DataFrame, settings: ShadowSettings = ShadowSettings()) -> DataFrame:
-    """Each cloud's best ``score`` and, if that is good enough, the lowest ``height_m`` at which it is reached.
+    """Each cloud's ``n_pixels``, its best ``score`` and, if that is good enough, the lowest ``height_m`` with it.
 
     ``shapes`` are :func:`clouds_and_hollows` with their ``drift_y`` and ``drift_x``. The score is the share of the
     shifted cloud that lands on dark pixels, not counting what lands on cloud. Fragments travel to the blocks along
@@ -105,7 +114,8 @@ def match_shadows(shapes: DataFrame, settings: ShadowSettings = ShadowSettings()
         clouds = {name: visiting[name].take(fragment) for name in cloud}
         return pa.table(dict(clouds, height_m=heights[height], on_cloud=on_cloud, on_dark=on_dark))
 
-    cloud, fragments = ["product_id", "cloud"], shapes.where(F.col("cloud") != HOLLOW)
+    cloud, shapes = ["product_id", "cloud"], shapes.where(F.col("cloud") != BORDER)
+    fragments = shapes.where(F.col("cloud") != HOLLOW)
     schema = "product_id string, cloud bigint, height_m int, on_cloud bigint, on_dark bigint"
     travelling = _along_shadow_paths(fragments.select(*cloud, "runs", "drift_y", "drift_x"), settings.heights_m)
     tried = (
@@ -119,7 +129,7 @@ def match_shadows(shapes: DataFrame, settings: ShadowSettings = ShadowSettings()
     lowest_best = F.min_by("height_m", F.struct(-fit, "height_m"))
     return (
         sizes.join(tried, cloud, "left")
-        .groupBy(*cloud)
+        .groupBy(*cloud, "n_pixels")
         .agg(F.max(fit).alias("score"), F.when(F.max(fit) > settings.min_fit, lowest_best).alias("height_m"))
     )
 
@@ -131,27 +141,55 @@ def shadow_shift() -> dict[str, Column]:
 
 def cast_shadows(shapes: DataFrame, matches: DataFrame, margin: int, settings: ShadowSettings) -> DataFrame:
     """The hollows and each matched cloud's shifted outline, addressed to the blocks that :func:`paint_shadows` needs
-    them in to get ``margin`` pixels around its own right."""
-    is_hollow, dy, dx = F.col("cloud") == HOLLOW, F.col("dy"), F.col("dx")
-    heights = lookup_join(shapes, matches.where(F.isnotnull("height_m")), ["product_id", "cloud"], "left")
-    shifted = heights.withColumn("height_m", F.when(is_hollow, 0).otherwise(F.col("height_m")))
+    them in to get ``margin`` pixels around its own right.
+
+    Clouds outside a scene are taken to be as high as its own, by the median over their pixels, and else as low as
+    any can be. The border is shifted for that height, and addressed to all blocks on its way.
+    """
+    cloud, dy, dx = F.col("cloud"), F.col("dy"), F.col("dx")
+    votes = matches.dropna(subset=["height_m"]).withColumn("cloud", F.explode(F.array(cloud, F.lit(BORDER))))
+    median = F.percentile("height_m", 0.5, F.col("n_pixels")).alias("height_m")
+    typical = votes.groupBy("product_id", "cloud").agg(median)
+    unmatched = F.when(cloud == HOLLOW, 0).when(cloud == BORDER, settings.heights_m[0])
+    heights = lookup_join(shapes, typical, ["product_id", "cloud"], "left")
+    highest = F.when(cloud == BORDER, F.try_divide(F.lit(_LONGEST_SWEEP), F.hypot("drift_y", "drift_x")))
+    shifted = heights.withColumn("height_m", F.least(F.coalesce("height_m", unmatched), highest))
     outlines = shifted.dropna(subset=["height_m"]).withColumns(shadow_shift())
-    reach = margin + F.when(is_hollow, 0).otherwise(settings.slack_pixels)
-    top, left, bottom, right = _run_bounds()
-    corners = (top + dy - reach, left + dx - reach, bottom + dy + reach, right + dx + reach)
-    return blocks.addressed(outlines.select("product_id", "cloud", "runs", dy, dx), *corners)
+    reach = margin + F.when(cloud == HOLLOW, 0).otherwise(settings.slack_pixels)
+    (top, left, bottom, right), start = _run_bounds(), F.when(cloud == BORDER, 0)
+    first = (top + F.least(dy, start) - reach, left + F.least(dx, start) - reach)
+    last = (bottom + F.greatest(dy, start) + reach, right + F.greatest(dx, start) + reach)
+    return blocks.addressed(outlines.select("product_id", "cloud", "runs", dy, dx), *first, *last)
 
 
 def paint_shadows(canvas: Canvas, mask: np.ndarray, cast: pa.Table, settings: ShadowSettings) -> None:
-    """Mark as shadow the dark pixels of ``mask`` that lie under or next to an outline of :func:`cast_shadows`."""
+    """Mark as shadow the dark pixels of ``mask`` that lie under or next to an outline of :func:`cast_shadows`, or
+    that the border passes on its way."""
     frame, slack = _Frame(canvas.top, canvas.left, canvas.shape), settings.slack_pixels
-    is_dark, is_under = (_Runs(frame, rows).covered(rows["dy"], rows["dx"]) for rows in _hollows_and_clouds(cast))
+    is_border = pc.equal(cast["cloud"], BORDER)
+    seen = _hollows_and_clouds(cast.filter(pc.invert(is_border)))
+    is_dark, is_under = (_Runs(frame, rows).covered(rows["dy"], rows["dx"]) for rows in seen)
     is_under &= ~np.isnan(mask)
+    is_reached = is_under | (_swept(frame, cast.filter(is_border)) & ~np.isnan(mask))
     # Water is dark anyway, so it gets no benefit of the doubt.
-    is_beside = (squared_distance(is_under, slack) <= slack**2) & (mask != WATER)
+    is_beside = (squared_distance(is_reached, slack) <= slack**2) & (mask != WATER)
     mask[(is_under | is_beside) & is_dark & (mask != CLOUD)] = SHADOW
 
 
+def _is_border(values: np.ndarray) -> np.ndarray:
+    """The pixels with a value that lie next to a wide stretch without any."""
+    reach = _GAP_RADIUS + 1
+    is_far_out = squared_distance(np.pad(~np.isnan(values), reach), _GAP_RADIUS) > _GAP_RADIUS**2
+    return ~np.isnan(values) & (squared_distance(is_far_out, reach) <= reach**2)[reach:-reach, reach:-reach]
+
+
+def _swept(frame: _Frame, fragments: pa.Table) -> np.ndarray:
+    """The pixels of the frame that fragments pass when they slide by their ``dy`` and ``dx``."""
+    dy, dx = fragments["dy"].to_numpy(), fragments["dx"].to_numpy()
+    shares = np.linspace(0, 1, 1 + np.abs([dy, dx]).max(initial=0))[:, None]
+    return _Runs(frame, fragments).covered(*(np.rint(shares * shift).astype(np.int64) for shift in (dy, dx)))
+
+
 def _hollows_and_clouds(shapes: pa.Table) -> tuple[pa.Table, pa.Table]:
     is_hollow = pc.equal(shapes["cloud"], HOLLOW)
     return shapes.filter(is_hollow), shapes.filter(pc.invert(is_hollow))
@@ -218,8 +256,8 @@ class _Runs:
         self.fragment = lists.value_parent_indices().to_numpy()
 
     def covered(self, dy: Sequence[int], dx: Sequence[int]) -> np.ndarray:
-        """The pixels of the frame that lie under any run once each fragment is shifted."""
-        starts, ends = self.shifted(np.asarray(dy), np.asarray(dx))
+        """The pixels of the frame that lie under any run once each fragment is shifted, in one or several ways."""
+        starts, ends = map(np.ravel, self.shifted(np.asarray(dy), np.asarray(dx)))
         size = self._height * self.stride
         depth = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))
         return depth.reshape(-1, self.stride)[:, :-1] > 0
