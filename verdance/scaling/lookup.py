@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from copy import copy
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -40,8 +40,7 @@ class Lookup:
         self.table, self.facts = materialize_and_measure(
             table, n_rows=F.count("*"), n_bytes=F.coalesce(F.sum(row_bytes), F.lit(0)), **measures
         )
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = self.facts["n_bytes"] <= limit
+        self.is_small = self.facts["n_bytes"] <= broadcast_limit(table.sparkSession)
         self.is_empty = self.facts["n_rows"] == 0
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
@@ -84,6 +83,11 @@ class Lookup:
         return spread.join(copies.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be handed to every task."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a :class:`Lookup` that is needed only once."""
     return Lookup(table, keys).join(rows, how)
