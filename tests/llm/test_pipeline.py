@@ -9,7 +9,7 @@ import corpus_pipeline
 from tests.llm import plain
 from tests.llm.corpora import CLASHING, stored_table
 
-COPY, NEAR_COPY, LEAK, JUNK, BLANK = range(10**6, 10**6 + 5)
+COPY, NEAR_COPY, LEAK, JUNK, BLANK, SPACES, LONG = range(10**6, 10**6 + 7)
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +18,8 @@ def tables(data_dir) -> dict[str, pd.DataFrame]:
     docs, labels, benchmark = (stored_table(data_dir, name) for name in ("documents", "labels", "benchmark"))
     good = docs.merge(labels).query("quality == 1").sort_values("n_chars").text.tolist()
     texts = [good[-1], good[-2].replace(" ", "  ", 3), f"{good[100]}\n{benchmark.text[0]}", "BUY!! NOW!! " * 90, None]
-    planted = pd.DataFrame({"doc_id": [COPY, NEAR_COPY, LEAK, JUNK, BLANK], "text": texts})
+    texts += [" \n\t", "\n".join([*good[-150:], benchmark.text[1]])]
+    planted = pd.DataFrame({"doc_id": [COPY, NEAR_COPY, LEAK, JUNK, BLANK, SPACES, LONG], "text": texts})
     docs = pd.concat([docs, docs[:3], planted], ignore_index=True).assign(**dict.fromkeys(CLASHING, "extra"))
     return dict(documents=docs, labels=labels, benchmark=benchmark)
 
@@ -48,7 +49,7 @@ def test_junk_goes_and_clean_documents_stay(tables, stages):
     labels = tables["labels"]
     kept_share = labels.doc_id.isin(stages[0].doc_id).groupby(labels.quality).mean()
     assert kept_share[1] > 0.98 and kept_share[0] < 0.1
-    assert JUNK not in set(stages[0].doc_id) and {COPY, NEAR_COPY, LEAK} <= set(stages[0].doc_id)
+    assert {key for key in stages[0].doc_id if key >= COPY} == {COPY, NEAR_COPY, LEAK, LONG}
 
 
 def test_one_document_of_each_group_stays(stages):
@@ -59,7 +60,7 @@ def test_one_document_of_each_group_stays(stages):
 def test_exactly_the_contaminated_documents_go(tables, stages):
     items = list(zip(tables["benchmark"].item_id, tables["benchmark"].text))
     clean = [key for key, text in zip(stages[1].doc_id, stages[1].text) if not plain.overlap(text, items)[0]]
-    assert sorted(stages[2].doc_id) == sorted(clean) and LEAK in set(stages[1].doc_id) - set(clean)
+    assert sorted(stages[2].doc_id) == sorted(clean) and {LEAK, LONG} <= set(stages[1].doc_id) - set(clean)
 
 
 def test_the_mix_drops_and_repeats_documents_but_keeps_its_size(stages):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -58,6 +59,36 @@ def test_gradients_match_finite_differences(n_words):
         assert slope == pytest.approx((getattr(gradients, name) * nudge).sum(), rel=1e-4)
 
 
+def test_scores_equal_a_looped_forward_pass(model):
+    def vote(chunk: bytes) -> float:
+        windows = [chunk[at : at + FILTER_WIDTH] for at in range(len(chunk) - FILTER_WIDTH + 1)]
+        responses = [sum(model.filters[offset, byte] for offset, byte in enumerate(window)) for window in windows]
+        pooled = [max(response[number] for response in responses) for number in range(byte_network.N_FILTERS)]
+        units = zip(model.hidden.T, model.hidden_bias, model.output)
+        return sum(weight * math.tanh(bias + sum(map(float, inputs * pooled))) for inputs, bias, weight in units)
+
+    texts = [text.encode() for text in ("né", prose(1, 9), junk(2, 50), prose(3, 700) + junk(4, 600))]
+    for text, score in zip(texts, probabilities(model, texts)):
+        padded = text.ljust(128, b"\xff")
+        votes = [vote(padded[at : at + 128]) for at in {*range(0, len(padded) - 128, 120), len(padded) - 128}]
+        assert score == pytest.approx(1 / (1 + math.exp(-sum(votes) / len(votes) - model.output_bias[0])), rel=1e-5)
+
+
+def test_texts_without_a_word_score_zero(spark, model):
+    assert rows_of(score_quality(documents(spark, ODD_TEXTS[:3]), model), "score") == [(0,)] * 3
+
+
+def test_too_few_steps_are_made_up_to_one_pass():
+    seen = set()
+
+    def record(network, batch):
+        seen.update(batch.tolist())
+        return byte_network.ByteNetwork(*map(np.zeros_like, network))
+
+    byte_network.descend(record, np.arange(1000) % 2, steps=2, seed=0)
+    assert len(seen) == 1000
+
+
 def test_the_end_of_a_long_text_counts_as_much_as_its_start(model):
     good, bad = prose(500, 4000).encode(), junk(501, 20_000).encode()
     clean, bad_end, bad_start = probabilities(model, [good, good + bad, bad + good])
@@ -117,7 +148,7 @@ def test_a_sample_too_large_to_collect_gives_the_same_weights(spark, labelled, s
 def test_without_both_classes_the_answer_is_constant(spark, labels, score):
     docs = documents(spark, ["some text", None])
     constant = fit_quality_model(docs, table(spark, LABELS, labels))
-    assert rows_of(score_quality(docs, constant), "score") == [(score,)] * 2
+    assert rows_of(score_quality(docs, constant), "score") == [(0,), (score,)]
 
 
 def test_held_out_labels_are_predicted_and_never_read(spark, data_dir, tmp_path):

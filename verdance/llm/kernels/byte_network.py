@@ -46,13 +46,13 @@ def chunks_of(text: bytes) -> np.ndarray:
 
 
 def probabilities(network: ByteNetwork, texts: Sequence[bytes]) -> np.ndarray:
-    """The probability of label 1 for each text, from all of its chunks."""
+    """The probability of label 1 for each text, from all of its chunks; 0 for one without a word."""
     chunks, owners = _stacked([chunks_of(text) for text in texts])
     votes = [
         _describe(network, _responses(network, chunks[at : at + _CHUNKS_AT_ONCE]).max(axis=0)) @ network.output
         for at in range(0, len(chunks), _CHUNKS_AT_ONCE)
     ]
-    return _combine(network, np.concatenate(votes), owners)
+    return _combine(network, np.concatenate(votes), owners) * [bool(text) and not text.isspace() for text in texts]
 
 
 def train(examples: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
@@ -69,7 +69,9 @@ def descend(
 ) -> ByteNetwork:
     """Adam on the cross entropy. ``gradients_of`` gets the weights and the places in ``labels`` of a batch of texts.
 
-    Texts come in shuffled passes, so none is taken again before all have had their turn.
+    Texts come in shuffled passes, so none is taken again before all have had their turn. If ``steps`` wouldn't
+    complete the first pass, as many more are taken as that needs.
+
     Labels of one class give a network that always answers that class, and no labels one that always answers 1.
     """
     random = np.random.default_rng(seed)
@@ -83,6 +85,7 @@ def descend(
     if len(np.unique(labels)) < 2:
         return network._replace(output_bias=np.array([np.inf if labels.all() else -np.inf]))
 
+    steps = max(steps, -(-len(labels) // BATCH_TEXTS))
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network]
     turns = np.concatenate([random.permutation(len(labels)) for _ in range(steps * BATCH_TEXTS // len(labels) + 1)])
     for step in range(1, steps + 1):

@@ -41,12 +41,13 @@ def fit_quality_model(
     """Learn to tell label 1 from label 0 by the text alone.
 
     The fit sees at most ``max_examples`` labelled documents, chosen by a hash of their id, and all of each text.
+    It takes ``steps`` batches, or more if it needs them to see every one of those documents.
     A sample within ``spark.verdance.broadcastBytes`` is collected. A larger one stays on the executors, which compute
     the gradients of every step; the weights are the same.
 
     Labels other than 0 and 1, null ids and labels without a document are passed over. An id that is repeated is one
     example, with its lowest label. With examples of one class the model always answers that class; with none it
-    accepts everything.
+    accepts every text that has a word.
     """
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
@@ -65,8 +66,8 @@ def score_quality(
 ) -> DataFrame:
     """Add the probability that each whole text has label 1, without a shuffle.
 
-    Every row is kept, repeated or not. A null text scores like an empty one, as a single chunk of padding, and a
-    long text is read to its end. A column already named ``score_col`` is replaced.
+    Every row is kept, repeated or not. A text that is null, empty or only white space scores 0, and a long text is
+    read to its end. A column already named ``score_col`` is replaced.
     """
 
     def score(texts: list[bytes]) -> dict:
@@ -78,7 +79,10 @@ def score_quality(
 def keep_good_documents(
     docs: DataFrame, model: ByteNetwork, *, min_score: float = MIN_SCORE, text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, whose text scores ``min_score`` or more."""
+    """The rows, unchanged, whose text scores ``min_score`` or more.
+
+    Texts without a word score 0. Repeated rows all stay or all go, and no column is replaced, whatever its name.
+    """
     score_col = unused_name(docs, "score")
     scored = score_quality(docs, model, text_col=text_col, score_col=score_col)
     return scored.where(F.col(score_col) >= min_score).drop(score_col)
