@@ -2,21 +2,41 @@
 
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
 
 from tests.builders import rows_of, table
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, SYLLABLES, documents, prose, stored_table, with_clashing_columns
-from verdance.llm import queries
+from verdance.llm import language_id, queries
 from verdance.llm.kernels import centroids
-from verdance.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from verdance.llm.language_id import UNDETERMINED, StoredCentroids, fit_language_model, identify_languages
+from verdance.scaling.lookup import BROADCAST_SETTING
 
 # One of the languages is written in two scripts.
 SCRIPTS = [("aa", SYLLABLES), ("bb", "sch ung pf ück ach zw eit".split()), ("bb", "ша жу ко ми ре до ва".split())]
 
 
+def identify(model, text: bytes) -> tuple[str, str, float]:
+    return model.identify([text])[0]
+
+
+def plain_grams(text: str) -> Counter:
+    def feature(gram: str) -> int:
+        return reduce(lambda value, letter: (value + ord(letter)) * 0x9E3779B1 % 2**32, gram, 0) >> 17
+
+    return Counter(feature(f" {text} "[at : at + n]) for n in (1, 2, 3) for at in range(len(text) + 3 - n))
+
+
+def unit(vector: dict) -> Counter:
+    length = math.hypot(*vector.values())
+    return Counter({feature: weight / length for feature, weight in vector.items()})
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(n, prose(n, 20 + n, syllables), language, None) for n in range(40) for language, syllables in SCRIPTS]
@@ -37,22 +57,22 @@ def test_grams_ignore_case_and_punctuation_and_span_the_stretches_of_a_long_text
 
 
 def test_each_script_of_a_language_gets_its_own_centroid(labelled, model):
-    assert np.linalg.norm(model.centroids, axis=0) == pytest.approx(1, abs=1e-5)
+    assert np.linalg.norm(model.centroids.vectors, axis=0) == pytest.approx(1, abs=1e-5)
     texts = [prose(100, 60, syllables).encode() for _, syllables in SCRIPTS]
-    assert [model.identify(text)[0] for text in texts] == ["aa", "bb", "bb"]
+    assert [identify(model, text)[0] for text in texts] == ["aa", "bb", "bb"]
     # A single centroid lies halfway between the two scripts, 45 degrees from each.
     single = fit_language_model(labelled, centroids_per_language=1)
-    gains = [model.identify(text)[2] / single.identify(text)[2] for text in texts]
+    gains = [identify(model, text)[2] / identify(single, text)[2] for text in texts]
     assert gains == pytest.approx([1, 2**0.5, 2**0.5], rel=0.06)
 
 
 def test_an_unknown_language_is_rejected_by_its_distance(model):
-    language, nearest, similarity = model.identify(prose(2, 60, "qy xo θα λε gh dj".split()).encode())
+    language, nearest, similarity = identify(model, prose(2, 60, "qy xo θα λε gh dj".split()).encode())
     assert language == UNDETERMINED and nearest in ("aa", "bb") and similarity < 0.3
 
 
 def test_the_whole_text_decides(model):
-    assert model.identify(f"{prose(3, 8, SCRIPTS[1][1])} {'. ' * 200_000} {prose(4, 5000)}".encode())[1] == "aa"
+    assert identify(model, f"{prose(3, 8, SCRIPTS[1][1])} {'. ' * 200_000} {prose(4, 5000)}".encode())[1] == "aa"
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
@@ -67,19 +87,47 @@ def test_odd_rows_and_clashing_columns(spark, model):
 def test_the_fit_passes_over_unusable_rows_and_ignores_their_order(spark, labelled, model):
     unusable = table(spark, DOCUMENTS, [(1, None, "cc", None), (2, "12 ?", "cc", None), (None, "words", None, None)])
     again = fit_language_model(with_clashing_columns(labelled.union(unusable)).repartition(5))
-    assert again.languages == model.languages and np.array_equal(again.centroids, model.centroids)
+    assert again.centroids.languages == model.centroids.languages
+    assert np.array_equal(again.centroids.vectors, model.centroids.vectors)
 
 
 def test_a_tie_goes_to_the_first_language_and_no_examples_to_none(spark):
     same = table(spark, DOCUMENTS, [(1, "same words", language, None) for language in ("zz", "yy", "yy")])
-    assert fit_language_model(same).identify(b"same words") == ("yy", "yy", pytest.approx(1))
-    assert fit_language_model(same.limit(0)).identify(b"same words") == (UNDETERMINED, UNDETERMINED, 0)
+    assert identify(fit_language_model(same), b"same words") == ("yy", "yy", pytest.approx(1))
+    assert identify(fit_language_model(same.limit(0)), b"same words") == (UNDETERMINED, UNDETERMINED, 0)
+
 
+def test_scores_equal_plain_tf_idf_and_cosines(labelled):
+    known = [(language, plain_grams(text)) for text, language in rows_of(labelled, "text", "lang")]
+    n_texts = Counter(feature for _, grams in known for feature in grams)
 
-def test_the_model_is_bounded(labelled):
-    assert fit_language_model(labelled, examples_per_language=1).languages == ["aa", "bb"]
-    with pytest.raises(ValueError, match="max_languages"):
-        fit_language_model(labelled, max_languages=1)
+    def vector(grams: Counter) -> Counter:
+        return unit({f: (1 + math.log(n)) * math.log((2 + len(known)) / (1 + n_texts[f])) for f, n in grams.items()})
+
+    sums = {name: sum((vector(grams) for own, grams in known if own == name), Counter()) for name in ("aa", "bb")}
+    single = fit_language_model(labelled, centroids_per_language=1)
+    for text in (prose(n, 3 + n, SCRIPTS[n % 3][1] + SCRIPTS[n % 2][1]) for n in range(12)):
+        asked = vector(plain_grams(text))
+        cosine, nearest = max((sum(asked[f] * w for f, w in unit(total).items()), name) for name, total in sums.items())
+        assert identify(single, text.encode())[1:] == (nearest, pytest.approx(cosine))
+
+
+def test_a_language_keeps_all_its_texts_up_to_the_bound(labelled):
+    texts = labelled.union(labelled).selectExpr("lang AS language", "text")
+    assert rows_of(language_id._examples(texts, 50).groupBy("language").count()) == [("aa", 40), ("bb", 50)]
+
+
+def test_a_thousand_languages_score_alike_whether_shipped_or_stored(spark, setting):
+    rows = [(n, prose(n, 30, [chr(0x4E00 + 3 * n + k) for k in range(5)]), f"x{n:03d}", None) for n in range(1000)]
+    docs = table(spark, DOCUMENTS, rows)
+    stored = fit_language_model(docs, centroids_per_language=1)
+    setting(BROADCAST_SETTING, 2**28)
+    shipped = fit_language_model(docs, centroids_per_language=1)
+    assert isinstance(stored.centroids, StoredCentroids) and len(shipped.centroids.languages) == 1000
+    found = rows_of(identify_languages(docs, stored), "doc_id", "language", "nearest_language", "similarity")
+    expected = shipped.identify([text.encode() for _, text, *_ in rows])
+    assert [row[1:3] for row in found] == [row[:2] for row in expected] == [(row[2], row[2]) for row in rows]
+    assert [row[3] for row in found] == pytest.approx([row[2] for row in expected], abs=1e-11)
 
 
 def test_held_out_languages_are_predicted_and_never_read(spark, data_dir, tmp_path):

@@ -21,15 +21,15 @@ _ADDING_TASKS = 8
 TextStep = Callable[[list[bytes]], Mapping[str, Sequence]]
 
 
-def text_pieces(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Whole texts, in order, in lists of at most :data:`PIECE_BYTES` plus one text."""
+def text_pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[list[bytes]]:
+    """Whole texts, in order, in lists of at most ``piece_bytes`` plus one text."""
     sizes = pc.binary_length(texts).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PIECE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // piece_bytes)) + 1
     for start, stop in pairwise([0, *cuts, len(texts)]):
         yield texts[start:stop].to_pylist()
 
 
-def text_record(text: Column | str, schema: str, step: TextStep) -> Column:
+def text_record(text: Column | str, schema: str, step: TextStep, piece_bytes: int = PIECE_BYTES) -> Column:
     """A struct computed from each text. ``step`` gets UTF-8 texts, null as empty, and returns a sequence per field."""
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
@@ -40,7 +40,7 @@ def text_record(text: Column | str, schema: str, step: TextStep) -> Column:
 
     @F.arrow_udf(fields)
     def from_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([records(piece) for piece in text_pieces(texts)])
+        return pa.concat_arrays([records(piece) for piece in text_pieces(texts, piece_bytes)])
 
     return from_texts(utf8(text))
 

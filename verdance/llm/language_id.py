@@ -2,40 +2,89 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdance.llm.batches import text_record, total_counts
 from verdance.llm.columns import utf8, with_fields
 from verdance.llm.kernels.centroids import N_FEATURES, cluster, cosines, gram_counts, tf_idf
-from verdance.scaling.lookup import Lookup
+from verdance.scaling.lookup import broadcast_limit, lookup_join
+from verdance.scaling.staging import materialize, materialize_and_measure, spread_by
+from verdance.sources.storage import fresh_folder
+from verdance.sources.tables import write_table
+from verdance.sources.task_files import open_file
 
 UNDETERMINED = "und"
 
+_CENTROID_BYTES = 4 * N_FEATURES
+_CENTROIDS_AT_ONCE = 128
+_TEXT_BYTES_PER_READING = 1 << 21
+_TIERS_PER_HALVING = 8
+
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Inverse document frequencies, and for each column of ``centroids`` its language and least accepted cosine."""
+class Centroids:
+    """For each column of ``vectors``, its language and its least accepted cosine. Languages are in order."""
 
-    idf: np.ndarray
-    centroids: np.ndarray
+    vectors: np.ndarray
     languages: list[str]
     floors: np.ndarray
 
-    def identify(self, text: bytes) -> tuple[str, str, float]:
-        """The accepted language, the nearest language and the cosine with its centroid."""
-        vector = tf_idf(text, self.idf)
-        if not len(vector[0]) or not self.languages:
-            return UNDETERMINED, UNDETERMINED, 0.0
-        similarities = cosines(vector, self.centroids)
-        best = similarities.argmax()
-        nearest, similarity = self.languages[best], min(1.0, similarities[best])
-        return nearest if similarity >= self.floors[best] else UNDETERMINED, nearest, similarity
+    @classmethod
+    def from_rows(cls, rows: pa.Table) -> Centroids:
+        """Unpack rows of ``language``, ``floor``, and the ``features`` and ``weights`` of a sparse vector."""
+        rows, vectors = rows.sort_by("language"), np.zeros((N_FEATURES, rows.num_rows), np.float32)
+        features, weights = (pc.list_flatten(rows[name]).to_numpy() for name in ("features", "weights"))
+        vectors[features, pc.list_parent_indices(rows["features"]).to_numpy()] = weights
+        return cls(vectors, rows["language"].to_pylist(), rows["floor"].to_numpy())
+
+    def lots(self) -> Iterator[Centroids]:
+        """All centroids at once."""
+        return iter([self] if self.languages else [])
+
+
+@dataclass(frozen=True)
+class StoredCentroids:
+    """More centroids than a task should hold, as the files of a table in the shared scratch space."""
+
+    uris: list[str]
+
+    def lots(self) -> Iterator[Centroids]:
+        """All centroids, a few at a time."""
+        for uri in self.uris:
+            with open_file(uri) as file:
+                for rows in pq.ParquetFile(file).iter_batches(_CENTROIDS_AT_ONCE, use_threads=False):
+                    yield Centroids.from_rows(pa.table(rows))
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """Inverse document frequencies, and the centroids of all languages."""
+
+    idf: np.ndarray
+    centroids: Centroids | StoredCentroids
+
+    def identify(self, texts: Sequence[bytes]) -> list[tuple[str, str, float]]:
+        """Per text, the accepted language, the nearest language and the cosine with its centroid."""
+        vectors = {n: vector for n, text in enumerate(texts) if len((vector := tf_idf(text, self.idf))[0])}
+        found = [(UNDETERMINED, UNDETERMINED, 0.0)] * len(texts)
+        for number, lot in enumerate(self.centroids.lots()):
+            for n, vector in vectors.items():
+                # Rounded, so that equal centroids tie whichever lot they are in.
+                similarities = np.minimum(cosines(vector, lot.vectors), 1).round(12)
+                best = similarities.argmax()
+                nearest, similarity = lot.languages[best], similarities[best]
+                if not number or (-similarity, nearest) < (-found[n][2], found[n][1]):
+                    found[n] = nearest if similarity >= lot.floors[best] else UNDETERMINED, nearest, similarity
+        return found
 
 
 def fit_language_model(
@@ -44,20 +93,22 @@ def fit_language_model(
     centroids_per_language: int = 4,
     examples_per_language: int = 1000,
     rejected_share: float = 0.01,
-    max_languages: int = 256,
     text_col: str = "text",
     language_col: str = "lang",
 ) -> LanguageModel:
     """Learn from the rows that have a language and a text with a letter; all others are passed over.
 
     Document frequencies are counted over all those rows. Each language is then clustered in a task of its own, from
-    at most ``examples_per_language`` distinct texts chosen by their hash. Its radius is the distance that all but
-    ``rejected_share`` of them keep to their centroid. More than ``max_languages`` languages are refused, which bounds
-    the model. With nothing to learn from, the model calls every text undetermined.
+    the ``examples_per_language`` distinct texts of least hash, or from all if it has no more. Its radius is the
+    distance that all but ``rejected_share`` of them keep to their centroid. With nothing to learn from, the model
+    calls every text undetermined.
+
+    There may be any number of languages. Centroids within ``spark.verdance.broadcastBytes`` travel with the tasks.
+    More are left as a stored table, which tasks read a lot at a time; the results are the same.
     """
     named = docs.select(F.col(language_col).cast("string").alias("language"), F.col(text_col).alias("text"))
     labelled = named.where(F.isnotnull("language") & F.col("text").rlike(r"\p{L}"))
-    examples = _examples(labelled, examples_per_language, max_languages)
+    examples = _examples(labelled, examples_per_language)
     idf = _inverse_document_frequencies(labelled)
 
     def vectorise(texts: list[bytes]) -> dict:
@@ -69,15 +120,20 @@ def fit_language_model(
         vectors = list(zip(rows["features"].to_numpy(), rows["weights"].to_numpy()))
         centroids, similarities = cluster(vectors, centroids_per_language)
         floor, count = np.quantile(similarities, rejected_share, method="lower") - 1e-6, centroids.shape[1]
-        columns = [pa.repeat(rows["language"][0], count), np.full(count, floor), list(centroids.T.astype(np.float32))]
-        return pa.table(columns, names=["language", "floor", "centroid"])
+        features = [np.flatnonzero(centroid).astype(np.int32) for centroid in centroids.T]
+        weights = [centroid[used].astype(np.float32) for centroid, used in zip(centroids.T, features)]
+        language = pa.repeat(rows["language"][0], count)
+        return pa.table(dict(language=language, floor=np.full(count, floor), features=features, weights=weights))
 
     vectors = with_fields(examples, text_record("text", "features array<int>, weights array<double>", vectorise))
-    by_language = vectors.drop("text").where(F.size("features") > 0).groupBy("language")
-    clusters = by_language.applyInArrow(cluster_language, "language string, floor double, centroid array<float>")
-    found = clusters.toArrow().sort_by("language")
-    centroids = np.ascontiguousarray(pc.list_flatten(found["centroid"]).to_numpy().reshape(-1, N_FEATURES).T)
-    return LanguageModel(idf, centroids, found["language"].to_pylist(), found["floor"].to_numpy())
+    by_language = spread_by(vectors.drop("text").where(F.size("features") > 0), "language").groupBy("language")
+    schema = "language string, floor double, features array<int>, weights array<float>"
+    clusters, facts = materialize_and_measure(by_language.applyInArrow(cluster_language, schema), count=F.count("*"))
+    if facts["count"] * _CENTROID_BYTES <= broadcast_limit(docs.sparkSession):
+        return LanguageModel(idf, Centroids.from_rows(clusters.toArrow()))
+    lots = {"parquet.block.row.count.limit": str(_CENTROIDS_AT_ONCE)}
+    stored = write_table(clusters, fresh_folder(docs.sparkSession, "centroids"), **lots)
+    return LanguageModel(idf, StoredCentroids(sorted(map(unquote, stored.inputFiles()))))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
@@ -89,21 +145,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str =
     """
 
     def identify(texts: list[bytes]) -> dict:
-        return dict(zip(("language", "nearest_language", "similarity"), zip(*map(model.identify, texts))))
+        return dict(zip(("language", "nearest_language", "similarity"), zip(*model.identify(texts))))
 
     schema = "language string, nearest_language string, similarity double"
-    return with_fields(docs, text_record(text_col, schema, identify))
-
-
-def _examples(labelled: DataFrame, per_language: int, max_languages: int) -> DataFrame:
-    """One text per language and cell of hashes: the least. They are chosen first, so no other text is shuffled."""
-    keys = ["language", "digest"]
-    hashed = labelled.withColumn("digest", F.xxhash64("text"))
-    cells = hashed.groupBy("language", F.pmod("digest", F.lit(per_language))).agg(F.min("digest").alias("digest"))
-    chosen = Lookup(cells.select(*keys), keys)
-    if (n_languages := chosen.table.select("language").distinct().count()) > max_languages:
-        raise ValueError(f"{n_languages} languages are more than max_languages={max_languages}")
-    return chosen.join(hashed, "left_semi").dropDuplicates(keys)
+    return with_fields(docs, text_record(text_col, schema, identify, _TEXT_BYTES_PER_READING))
+
+
+def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
+    """Each language's distinct texts of least hash. They are chosen first, so no other text is shuffled.
+
+    Counts by the logarithm of the hash show where to cut, so only a few more than are wanted are ever ranked.
+    """
+    keys, of_language = ["language", "digest"], Window.partitionBy("language")
+    hashed = labelled.withColumn("digest", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    tier = F.floor(F.log2(F.col("digest").cast("double") + 1) * _TIERS_PER_HALVING)
+    digests = materialize(spread_by(hashed.select(*keys).distinct(), "digest")).withColumn("tier", tier)
+    n_before = F.sum("count").over(of_language.orderBy("tier")) - F.col("count")
+    tiers = digests.groupBy("language", "tier").count().withColumn("n_before", n_before)
+    low = lookup_join(digests, tiers.where(F.col("n_before") < per_language), ["language", "tier"], "left_semi")
+    ranked = low.withColumn("rank", F.row_number().over(of_language.orderBy("digest")))
+    chosen = ranked.where(F.col("rank") <= per_language).select(*keys)
+    return lookup_join(hashed, chosen, keys, "left_semi").dropDuplicates(keys)
 
 
 def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
