@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from verdance.llm.batches import total_counts
 from verdance.llm.components import LINK_DDL, least_connected
-from verdance.llm.kernels.arrays import bit_flips, expand_ranges
+from verdance.llm.kernels.arrays import expand_ranges
 from verdance.llm.kernels.pigeonhole import (
     BITS,
     PIECE_BITS,
@@ -25,41 +25,47 @@ from verdance.scaling.lookup import Lookup
 from verdance.scaling.staging import spread_by, task_count
 from verdance.sources.tables import empty_table
 
-_CODES_PER_GROUP = 8192
+_PROBES_PER_GROUP = 24_576
 _PAIRS_AT_ONCE = 1 << 20
 
 
-def hamming_links(codes: DataFrame, n_codes: int, distance: int, bucket_limit: int) -> DataFrame:
+def hamming_links(
+    codes: DataFrame, n_codes: int, distance: int, bucket_limit: int, max_partitions: int = BITS
+) -> DataFrame:
     """Links (``a``, ``b``) that connect the distinct values of ``code`` just as all pairs within ``distance`` do.
 
     Each code is stored under its value in every partition of the bits, and probes the buckets that its thresholds
-    name. Codes that live in or probe a bucket of over ``bucket_limit`` codes meet each other halfway instead, which
-    is just as exact and takes a fixed number of rows per code. ``codes`` is read several times.
+    name. The codes that live in or probe a bucket of over ``bucket_limit`` are searched again among themselves:
+    their bits are regrouped by their own statistics into fewer and wider partitions, and thresholds allocated anew.
+    That ends at one partition at the latest, where a bucket holds one code. ``codes`` is read several times.
     """
     if n_codes < 2:
         return empty_table(codes.sparkSession, LINK_DDL)
-    entries = _entries(codes, _plan_probes(codes, n_codes, distance))
-    sizes = entries.where("is_stored").groupBy("bucket").count()
-    crowded = Lookup(sizes.where(F.col("count") > bucket_limit).select("bucket"), ["bucket"])
+    plan = _plan_probes(codes, n_codes, distance, max_partitions)
+    entries = _entries(codes, plan)
+    is_crowded = F.count("*") > max(bucket_limit, 1)
+    buckets = entries.where("is_stored").groupBy("bucket").agg(is_crowded.alias("is_crowded"))
+    crowded = Lookup(buckets.where("is_crowded").select("bucket"), ["bucket"])
     if crowded.is_empty:
-        return _probe_and_verify(entries, n_codes, distance)
+        return _probe_and_verify(entries, n_codes, plan)
 
     # A pair with one code outside the crowd is found by that code's probes, so the crowd needs none of its own.
     members = crowded.join(entries, "left_semi").select("code").distinct()
-    crowd = Lookup(members.withColumn("in_crowd", F.lit(True)), ["code"])
+    crowd = Lookup(spread_by(members.withColumn("in_crowd", F.lit(True)), "code"), ["code"])
     marked = crowd.join(crowded.join(entries, "left_anti"), "left")
     quiet = marked.withColumn("is_probe", F.col("is_probe") & F.isnull("in_crowd")).where("is_stored OR is_probe")
-    return _probe_and_verify(quiet, n_codes, distance).union(_meet_halfway(crowd.table, distance))
+    again = (crowd.table.select("code"), crowd.facts["n_rows"], distance, bucket_limit, len(plan.partitions) - 1)
+    return _probe_and_verify(quiet, n_codes, plan).union(hamming_links(*again))
 
 
 def _codes(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return rows["code"].to_numpy().view(np.uint64)
 
 
-def _plan_probes(codes: DataFrame, n_codes: int, distance: int) -> ProbePlan:
+def _plan_probes(codes: DataFrame, n_codes: int, distance: int, max_partitions: int) -> ProbePlan:
     """Group the bits and estimate candidate counts, from statistics of fixed size over all codes."""
     pairs = total_counts(codes, BITS * BITS, lambda batch: count_bit_pairs(_codes(batch)).ravel())
-    partitions = group_bits(pairs.reshape(BITS, BITS), n_codes, distance)
+    partitions = group_bits(pairs.reshape(BITS, BITS), n_codes, distance, max_partitions)
     size = len(pieces_of(partitions)) << PIECE_BITS
     histograms = total_counts(codes, size, lambda batch: count_piece_values(_codes(batch), partitions).ravel())
     return ProbePlan.from_counts(partitions, histograms.reshape(-1, 1 << PIECE_BITS), distance)
@@ -75,7 +81,7 @@ def _entries(codes: DataFrame, plan: ProbePlan) -> DataFrame:
     return codes.mapInArrow(emit, "bucket bigint, code bigint, is_stored boolean, is_probe boolean")
 
 
-def _probe_and_verify(entries: DataFrame, n_codes: int, distance: int) -> DataFrame:
+def _probe_and_verify(entries: DataFrame, n_codes: int, plan: ProbePlan) -> DataFrame:
     """Check each probe against its bucket. A group of buckets returns at most one link per code."""
 
     def verify(group: pa.Table) -> pa.Table:
@@ -89,25 +95,11 @@ def _probe_and_verify(entries: DataFrame, n_codes: int, distance: int) -> DataFr
         for part in np.split(np.arange(len(wanted)), cuts):
             probe, candidate = expand_ranges(starts[part], lengths[part])
             a, b = probe_codes[part][probe], stored_codes[candidate]
-            near = (np.bitwise_count(a ^ b) <= distance) & (a != b)
+            near = (np.bitwise_count(a ^ b) <= plan.distance) & (a != b)
             nodes, roots = least_connected(np.concatenate([nodes, a[near]]), np.concatenate([roots, b[near]]))
         linked = nodes != roots
         return pa.table({"a": nodes[linked].view(np.int64), "b": roots[linked].view(np.int64)})
 
-    n_groups = max(4 * task_count(entries.sparkSession), n_codes // _CODES_PER_GROUP)
+    n_groups = max(4 * task_count(entries.sparkSession), n_codes * plan.fewest_probes() // _PROBES_PER_GROUP)
     grouped = entries.withColumn("group", F.pmod(F.xxhash64("bucket"), F.lit(n_groups)))
     return spread_by(grouped, "group").groupBy("group").applyInArrow(verify, LINK_DDL)
-
-
-def _meet_halfway(codes: DataFrame, distance: int) -> DataFrame:
-    """Link the codes that lie around a common point, since two codes are near if and only if one lies between them.
-
-    No more codes can lie around a point than it has neighbours: 65 for a distance of 2.
-    """
-    flips = np.concatenate([bit_flips(range(BITS), n) for n in range(distance - distance // 2 + 1)])
-    visits = codes.select("code", F.explode(F.lit(flips.view(np.int64))).alias("flip"))
-    points = visits.groupBy(F.col("code").bitwiseXOR(F.col("flip"))).agg(
-        F.collect_list("code").alias("around"),
-        F.min(F.when(F.bit_count("flip") <= distance // 2, F.col("code"))).alias("b"),
-    )
-    return points.select(F.explode("around").alias("a"), "b").where(F.col("a") != F.col("b")).distinct()

@@ -21,6 +21,8 @@ PIECE_BITS = 11
 PROBE_COST = 25
 """How many candidates can be verified in the time that it takes to shuffle one probe."""
 
+_PROBES_AT_ONCE = 1 << 19
+
 Partition = tuple[int, ...]
 
 
@@ -35,7 +37,7 @@ def count_bit_pairs(codes: np.ndarray) -> np.ndarray:
     return (bits.T @ bits).astype(np.int64)
 
 
-def group_bits(pair_counts: np.ndarray, n_codes: int, distance: int) -> list[Partition]:
+def group_bits(pair_counts: np.ndarray, n_codes: int, distance: int, max_partitions: int = BITS) -> list[Partition]:
     """Split the bits into partitions of about equal width, keeping those together that vary together.
 
     That confines skew to few partitions, which the thresholds can then avoid.
@@ -45,7 +47,7 @@ def group_bits(pair_counts: np.ndarray, n_codes: int, distance: int) -> list[Par
     affinity = np.abs(pair_counts / n_codes - np.outer(shares, shares)) / np.outer(spread, spread)
     np.fill_diagonal(affinity, 0)
     free, partitions = list(range(BITS)), []
-    for width in _cheapest_widths(n_codes, distance):
+    for width in _cheapest_widths(n_codes, distance, min(max_partitions, distance + 1)):
         members = [free.pop(affinity[np.ix_(free, free)].max(axis=1).argmax())]
         while len(members) < width:
             members.append(free.pop(affinity[np.ix_(free, members)].sum(axis=1).argmax()))
@@ -106,16 +108,23 @@ class ProbePlan:
         bits = bits_of(codes)
         return allocate(np.stack([_costs(len(part), self._candidates(bits, part)) for part in self.partitions]))
 
+    def fewest_probes(self) -> int:
+        """How many buckets a code probes if it spreads its thresholds evenly."""
+        count = len(self.partitions)
+        thresholds = ((self.distance - number) // count for number in range(count))
+        return sum(comb(len(bits), n) for bits, most in zip(self.partitions, thresholds) for n in range(most + 1))
+
     def entries(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """The buckets that codes are stored in or look into, as arrays of bucket, code, is stored, is probe."""
         for partition, thresholds in zip(self.partitions, self.thresholds(codes)):
             own = codes & np.uint64(sum(1 << bit for bit in partition))
             yield own, codes, np.ones(len(codes), bool), thresholds >= 0
             for n_flips in range(1, thresholds.max(initial=0) + 1):
-                flips, reaching = bit_flips(partition, n_flips), thresholds >= n_flips
-                buckets = (own[reaching, None] ^ flips).ravel()
-                is_probe = np.ones(len(buckets), bool)
-                yield buckets, np.repeat(codes[reaching], len(flips)), ~is_probe, is_probe
+                flips, reaching = bit_flips(partition, n_flips), np.flatnonzero(thresholds >= n_flips)
+                for some in np.array_split(reaching, 1 + len(reaching) * len(flips) // _PROBES_AT_ONCE):
+                    buckets = (own[some, None] ^ flips).ravel()
+                    is_probe = np.ones(len(buckets), bool)
+                    yield buckets, np.repeat(codes[some], len(flips)), ~is_probe, is_probe
 
     def _candidates(self, bits: np.ndarray, partition: Partition) -> np.ndarray:
         """About how many codes lie at each distance in a partition, taking its pieces to be independent."""
@@ -137,7 +146,7 @@ def _costs(width: int, candidates: np.ndarray) -> np.ndarray:
     return np.pad(np.cumsum(PROBE_COST * probes + candidates, axis=0), [(1, 0), (0, 0)])
 
 
-def _cheapest_widths(n_codes: int, distance: int) -> list[int]:
+def _cheapest_widths(n_codes: int, distance: int, max_partitions: int) -> list[int]:
     """The partition widths that suit this many random codes. Larger sets need fewer and wider partitions."""
 
     def total_cost(widths: list[int]) -> float:
@@ -145,5 +154,5 @@ def _cheapest_widths(n_codes: int, distance: int) -> list[int]:
         costs = np.stack([_costs(width, ring) for width, ring in zip(widths, rings)])
         return costs[np.arange(len(widths)), allocate(costs)[:, 0] + 1].sum()
 
-    splits = ([(BITS + index) // count for index in range(count)] for count in range(1, distance + 2))
+    splits = ([(BITS + index) // count for index in range(count)] for count in range(1, max_partitions + 1))
     return min(splits, key=total_cost)

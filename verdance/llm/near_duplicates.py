@@ -48,7 +48,7 @@ def near_duplicate_groups(
     """For every row its ``id``, its ``fingerprint`` and ``group_id``, the least id that it is linked to.
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and no link is missed. Equal fingerprints are
-    searched once. ``bucket_limit`` only decides which of two exact searches a fingerprint takes.
+    searched once. ``bucket_limit`` only decides when a crowd of fingerprints gets partitions of its own.
 
     Texts without words share fingerprint 0 and so form a group. Repeated rows each get their row. A null id is
     never the least, so ``group_id`` is null only where a group has no other. Other columns are not read, and an
