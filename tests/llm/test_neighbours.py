@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
 from tests.builders import rows_of, table
 from tests.llm.corpora import stored_table, with_clashing_columns
 from verdance.llm import queries
-from verdance.llm.kernels.multi_index import Coder, MultiIndex
-from verdance.llm.neighbours import nearest_neighbours
+from verdance.llm.kernels.multi_index import Coder, Layout, hamming_distances, on_sphere
+from verdance.llm.neighbours import hamming_shortlists, nearest_neighbours
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
@@ -38,29 +40,56 @@ def checked_recall(result, vectors: np.ndarray, query_ids: range, k: int) -> flo
     return n_found / (k * len(query_ids))
 
 
-@pytest.mark.parametrize("wanted", [1, 40, 5000])
-def test_probing_retrieves_every_code_within_the_radius(wanted):
-    vectors = shaped_vectors("clustered", 1000)
-    codes = Coder.learn(vectors, seed=0).encode(vectors)
-    for query, shortlist in zip(codes[:20], MultiIndex(codes[20:]).shortlists(codes[:20], wanted)):
-        distances = np.bitwise_count(codes[20:] ^ query).sum(axis=1)
-        assert np.array_equal(shortlist, np.flatnonzero(distances <= np.sort(distances)[:wanted][-1]))
+def coded(vectors: np.ndarray) -> np.ndarray:
+    return Coder.learn(on_sphere(vectors[:8192]), seed=0).encode(on_sphere(vectors))
+
+
+@pytest.mark.parametrize("layout", [Layout(8, 0), Layout(12, 3), Layout(16, 16), Layout(24, 11)])
+@pytest.mark.parametrize("radius", [0, 9, 27])
+def test_probing_retrieves_every_code_within_the_radius_once(layout, radius):
+    codes, cells, found = coded(shaped_vectors("clustered", 300)), defaultdict(lambda: ([], [])), []
+    for side, visits in enumerate([layout.visits(codes, layout.n_tables - 1), layout.visits(codes[:9], radius)]):
+        for number, cell in (pair for arrays in visits for pair in zip(*map(np.ndarray.tolist, arrays))):
+            cells[cell][side].append(number)
+    for cell, (stored, asking) in ((cell, sides) for cell, sides in cells.items() if all(sides)):
+        for query, code, _ in layout.search(cell, codes[stored], codes[asking], radius, len(codes)):
+            found += [(asking[a], stored[b]) for a, b in zip(query, code)]
+    distances = np.bitwise_count(codes[:9, None] ^ codes).sum(axis=2)
+    assert sorted(found) == list(map(tuple, np.argwhere(distances <= radius)))
+
+
+def test_shortlists_widen_until_they_hold_enough_even_in_crowded_cells(spark):
+    codes = coded(shaped_vectors("clustered", 600))
+    codes[::3] = codes[0]
+    rows = table(spark, "id bigint, code array<bigint>", enumerate(codes.view(np.int64).tolist()))
+    distances = np.bitwise_count(codes[:200, None] ^ codes).sum(axis=2)
+    expected = np.argwhere(distances <= np.sort(distances, axis=1)[:, 5, None])
+    found = hamming_shortlists(rows.where("id < 200"), rows, Layout(8, 3), 6, [20], cell_rows=30)
+    assert rows_of(found) == list(map(tuple, expected))
+
+
+@pytest.mark.parametrize("count", [10_000, 40_000])
+def test_a_query_among_clustered_vectors_visits_about_one_cell_per_table(count):
+    draw, layout = np.random.default_rng(count), Layout.for_size(count, 256)
+    codes = coded(np.tile(draw.normal(size=(count // 100, 48)), (100, 1)) + 0.2 * draw.normal(size=(count, 48)))
+    radius = int(np.sort(hamming_distances(codes[:20], codes), axis=1)[:, 44].max())
+    assert sum(len(cells) for _, cells in layout.visits(codes[:1], radius)) <= layout.n_tables < 2**layout.prefix_bits
 
 
 def test_the_learned_rotation_quantises_better_than_a_random_one():
-    vectors = shaped_vectors("clustered")
-    coder = Coder.learn(vectors, seed=0)
-    centred = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) - coder.centre
+    points = on_sphere(shaped_vectors("clustered"))
+    coder = Coder.learn(points, seed=0)
+    centred = points - coder.centre
     arbitrary = np.linalg.qr(np.random.default_rng(4).normal(size=coder.rotation.T.shape)).Q.T
-    assert coder.rotation @ coder.rotation.T == pytest.approx(np.eye(48), abs=1e-4)
+    assert coder.rotation @ coder.rotation.T == pytest.approx(np.eye(49), abs=1e-4)
     assert np.abs(centred @ coder.rotation).mean() > 1.05 * np.abs(centred @ arbitrary).mean()
 
 
 @pytest.mark.parametrize("shape", ["round", "clustered", "uneven lengths", "off centre"])
-def test_recall_across_shards_and_blocks(spark, shape):
+def test_recall_across_cells(spark, shape):
     vectors = shaped_vectors(shape)
     rows = table(spark, EMBEDDINGS, enumerate(vectors.tolist()))
-    result = nearest_neighbours(rows.where("vec_id % 50 = 0"), rows, 10, shard_rows=1100, block_queries=7)
+    result = nearest_neighbours(rows.where("vec_id % 50 = 0"), rows, 10, sample_rows=1100, cell_rows=500)
     assert checked_recall(result, vectors, range(0, 3000, 50), 10) >= 0.93
 
 
@@ -68,7 +97,7 @@ def test_ties_among_many_copies_go_to_the_lowest_ids(spark):
     vectors = shaped_vectors("round", 900)
     vectors[::3] = vectors[0]
     rows = table(spark, EMBEDDINGS, enumerate(vectors.tolist()))
-    result = nearest_neighbours(rows.where("vec_id = 6"), rows, 4, shard_rows=200)
+    result = nearest_neighbours(rows.where("vec_id = 6"), rows, 4, cell_rows=200)
     assert rows_of(result, "rank", "id") == [(1, 0), (2, 3), (3, 9), (4, 12)]
 
 

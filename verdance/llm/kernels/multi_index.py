@@ -2,134 +2,144 @@
 
 A code is a row of substrings, each of which indexes a table. If two codes of ``m`` substrings differ in at most
 ``m * s + t`` bits, they differ in at most ``s`` bits in one of the first ``t + 1`` substrings, or in fewer in
-another. Probing one more ring of one more table thus extends, by one bit, the radius within which no code is missed.
+another. Probing those rings of values thus retrieves every code within that radius.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil, log2
 
 import numpy as np
 
 from verdance.llm.kernels.arrays import bit_flips, expand_ranges
 
-SUBSTRING_BITS = 12
-N_SUBSTRINGS = 16
-CODE_BITS = SUBSTRING_BITS * N_SUBSTRINGS
+CODE_BITS = 192
 
-_NORM_RATIO = 1.2
+_SUBSTRING_WIDTHS = (8, 12, 16, 24, 32)
 _ROTATION_STEPS = 20
-_TRIAL_QUERIES = 200
-_QUERIES_AT_ONCE = 32
-_UNSEEN = CODE_BITS + 1
+_PAIRS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class Coder:
-    """Turns the direction of a vector into the signs of its centred, rotated components."""
+    """Turns a point of the unit sphere into the signs of its centred, rotated components."""
 
     centre: np.ndarray
     rotation: np.ndarray
 
     @classmethod
-    def learn(cls, sample: np.ndarray, seed: int) -> Coder:
+    def learn(cls, points: np.ndarray, seed: int) -> Coder:
         """Alternate between the best codes for a rotation and the best rotation for those codes."""
-        directions = _directions(sample)
-        centre = directions.mean(axis=0)
-        directions -= centre
-        rotation = np.random.default_rng(seed).standard_normal((sample.shape[1], CODE_BITS), np.float32)
+        centre = points.mean(axis=0)
+        centred = (points - centre).astype(np.float32)
+        rotation = np.random.default_rng(seed).standard_normal((points.shape[1], CODE_BITS), np.float32)
         for _ in range(_ROTATION_STEPS):
-            left, _, right = np.linalg.svd(directions.T @ np.sign(directions @ rotation), full_matrices=False)
+            left, _, right = np.linalg.svd(centred.T @ np.sign(centred @ rotation), full_matrices=False)
             rotation = left @ right
         return cls(centre, rotation)
 
-    def encode(self, vectors: np.ndarray) -> np.ndarray:
-        """A row of substrings per vector."""
-        signs = (_directions(vectors) - self.centre).astype(float) @ self.rotation > 0
-        return signs.reshape(-1, N_SUBSTRINGS, SUBSTRING_BITS) @ (1 << np.arange(SUBSTRING_BITS, dtype=np.uint16))
-
-
-class MultiIndex:
-    """One table per substring, from each of its values to the rows that have it."""
-
-    def __init__(self, codes: np.ndarray):
-        self.words = np.ascontiguousarray(codes.view(np.uint64).T)
-        self.rows = np.argsort(codes.T, axis=1, kind="stable")
-        self.lengths = np.stack([np.bincount(values, minlength=1 << SUBSTRING_BITS) for values in codes.T])
-        self.starts = np.cumsum(self.lengths, axis=1) - self.lengths
-        self.rings = [bit_flips(range(SUBSTRING_BITS), n).astype(np.intp) for n in range(SUBSTRING_BITS + 1)]
-
-    def shortlists(self, queries: np.ndarray, wanted: int) -> list[np.ndarray]:
-        """For each query code, all rows within the least Hamming radius that holds ``wanted`` rows, or all rows."""
-        n_rows, query_words = self.rows.shape[1], queries.view(np.uint64).T
-        distances = np.full((len(queries), n_rows), _UNSEEN, np.uint8)
-        found = np.zeros((len(queries), _UNSEEN), np.intp)
-        radii, searching = np.zeros(len(queries), np.uint8), np.arange(len(queries))
-        for radius in range(CODE_BITS + 1):
-            n_flips, table = divmod(radius, N_SUBSTRINGS)
-            keys = (queries[searching, table, None] ^ self.rings[n_flips]).ravel()
-            probe, place = expand_ranges(self.starts[table][keys], self.lengths[table][keys])
-            query, row = searching[probe // len(self.rings[n_flips])], self.rows[table][place]
-            new = np.flatnonzero(distances.take(query * n_rows + row) == _UNSEEN)
-            query, row = query[new], row[new]
-            distance = sum(np.bitwise_count(ours[row] ^ theirs[query]) for ours, theirs in zip(self.words, query_words))
-            distances[query, row] = distance
-            found += np.bincount(query * _UNSEEN + distance, minlength=found.size).reshape(found.shape)
-            radii[searching] = radius
-            searching = searching[found[searching, : radius + 1].sum(axis=1) < min(wanted, n_rows)]
-            if not len(searching):
-                break
-        return [np.flatnonzero(row <= radius) for row, radius in zip(distances, radii)]
-
-
-def shortlist_for_recall(sample: np.ndarray, coder: Coder, k: int, recall: float) -> int:
-    """How many codes a search of the sample must rerank to find the given share of the true ``k`` nearest."""
-    codes, bands, ranks = coder.encode(sample).view(np.uint64), _norm_bands(sample), []
-    for query, code in zip(sample[:_TRIAL_QUERIES], codes):
-        distances = np.bitwise_count(codes ^ code).sum(axis=1)
-        nearest = np.argsort(-(sample @ query))[: k + 1, None]
-        ranks.append(1 + ((distances < distances[nearest]) & (bands == bands[nearest])).sum(axis=1))
-    return max(4 * (k + 1), int(np.quantile(ranks, recall)))
-
-
-def search(
-    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, coder: Coder, k: int, wanted: int
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per query the ids and inner products of the ``k`` best rows found, other than its own; ties go to lower ids.
-
-    Codes know only directions, so rows of similar length are indexed together, longest first. A query skips the
-    rows that are too short to beat what it has.
+    def encode(self, points: np.ndarray) -> np.ndarray:
+        """A row of 64-bit words per point."""
+        return np.packbits((points - self.centre) @ self.rotation > 0, axis=1, bitorder="little").view(np.uint64)
+
+
+def on_sphere(vectors: np.ndarray, scale: float | None = None) -> np.ndarray:
+    """Unit vectors with one more component, by whose angles inner products can be ranked (Neyshabur and Srebro, 2015).
+
+    Stored vectors are divided by ``scale``, the greatest of their lengths, and the new component makes up the rest.
+    Queries, without a scale, keep only their direction.
     """
-    best = [(ids[:0], np.empty(0))] * len(queries)
-    to_beat = np.full(len(queries), -np.inf)
-    codes, query_codes, bands = coder.encode(vectors), coder.encode(queries), _norm_bands(vectors)
-    for band in np.unique(bands):
-        members = np.flatnonzero(bands == band)
-        index = MultiIndex(codes[members])
-        hopeful = np.flatnonzero(_norms(queries) * _norms(vectors[members]).max() * (1 + 1e-9) >= to_beat)
-        for at in range(0, len(hopeful), _QUERIES_AT_ONCE):
-            batch = hopeful[at : at + _QUERIES_AT_ONCE]
-            for query, shortlist in zip(batch, index.shortlists(query_codes[batch], wanted)):
-                rows = members[shortlist]
-                rows = rows[ids[rows] != query_ids[query]]
-                found = np.concatenate([best[query][0], ids[rows]])
-                scores = np.concatenate([best[query][1], (vectors[rows] * queries[query]).sum(axis=1)])
-                top = np.lexsort((found, -scores))[:k]
-                best[query] = found[top], scores[top]
-                to_beat[query] = scores[top[-1]] if len(top) == k else -np.inf
-    return best
-
-
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    """Lengths, computed so that very large or small components neither overflow nor vanish."""
-    scale = np.abs(vectors).max(axis=1)
-    return scale * np.linalg.norm(vectors / scale[:, None], axis=1)
-
-
-def _directions(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / _norms(vectors)[:, None]).astype(np.float32)
-
-
-def _norm_bands(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.log(_norms(vectors))
-    return ((lengths.max() - lengths) / np.log(_NORM_RATIO)).astype(np.int32)
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    relative = np.linalg.norm(vectors / largest, axis=1, keepdims=True)
+    share = np.minimum(relative * (largest / scale), 1) if scale and np.isfinite(scale) else np.ones_like(relative)
+    return np.hstack([vectors / largest / relative * share, np.sqrt(1 - share**2)])
+
+
+def hamming_distances(queries: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The number of differing bits, by query and code."""
+    return sum(np.bitwise_count(ours[:, None] ^ theirs) for ours, theirs in zip(queries.T, codes.T))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How codes are cut into substrings, and each table into cells by the leading bits of its substring."""
+
+    substring_bits: int
+    prefix_bits: int
+
+    @classmethod
+    def for_size(cls, n_codes: int, cell_codes: int) -> Layout:
+        """The widest substrings that leave a code or more per value, so that few probes find nothing."""
+        width = max((bits for bits in _SUBSTRING_WIDTHS if 2**bits <= n_codes), default=_SUBSTRING_WIDTHS[0])
+        return cls(width, min(width, max(0, ceil(log2(n_codes / cell_codes)))))
+
+    @property
+    def n_tables(self) -> int:
+        """How many substrings a code has."""
+        return CODE_BITS // self.substring_bits
+
+    def visits(self, codes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The cells that codes must probe to reach ``radius``, as arrays of a code's number and a cell.
+
+        At one less than the number of tables, those are the cells that the codes are stored in.
+        """
+        prefixes = self._substrings(codes).astype(np.int64) >> self._suffix_bits
+        for table, ring in enumerate(self._rings(radius)):
+            for n_flips in range(min(ring, self.prefix_bits) + 1):
+                flips = bit_flips(range(self.prefix_bits), n_flips).astype(np.int64)
+                for some in _in_lots(np.arange(len(codes)), len(flips)):
+                    cells = (prefixes[some, table, None] ^ flips) | table << self.prefix_bits
+                    yield np.repeat(some, len(flips)), cells.ravel()
+
+    def search(
+        self, cell: int, codes: np.ndarray, queries: np.ndarray, radius: int, wanted: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The codes of a cell within ``radius`` of its queries, as arrays of query, code and distance.
+
+        A pair is reported only in the first table that can find it. Codes are left out if ``wanted`` others of this
+        cell are strictly nearer.
+        """
+        (table, prefix), rings = divmod(cell, 1 << self.prefix_bits), self._rings(radius)
+        values = np.arange(1 << self._suffix_bits)
+        stored, asked = self._substrings(codes), self._substrings(queries)
+        order = np.argsort(stored[:, table], kind="stable")
+        lengths = np.bincount(stored[:, table] & values[-1], minlength=len(values))
+        starts, words = np.cumsum(lengths) - lengths, np.ascontiguousarray(codes[order].T)
+        spent = np.bitwise_count((asked[:, table] >> self._suffix_bits) ^ prefix)
+        for n_spent in np.unique(spent).tolist():
+            flips = values[np.bitwise_count(values) <= rings[table] - n_spent]
+            for some in _in_lots(np.flatnonzero(spent == n_spent), max(len(codes), len(flips))):
+                keys = ((asked[some, table, None] & values[-1]) ^ flips).ravel()
+                _, place = expand_ranges(starts[keys], lengths[keys])
+                owner = np.repeat(np.arange(len(some)), lengths[keys].reshape(len(some), -1).sum(axis=1))
+                distance = sum(np.bitwise_count(a[place] ^ b[owner]) for a, b in zip(words, queries[some].T))
+                near = np.flatnonzero(distance <= radius)
+                near = near[_n_nearer(owner[near], distance[near], len(some)) < wanted]
+                query, code = some[owner[near]], order[place[near]]
+                is_first = (np.bitwise_count(stored[code, :table] ^ asked[query, :table]) > rings[:table]).all(axis=1)
+                yield query[is_first], code[is_first], distance[near][is_first]
+
+    @property
+    def _suffix_bits(self) -> int:
+        return self.substring_bits - self.prefix_bits
+
+    def _rings(self, radius: int) -> np.ndarray:
+        return ((radius - np.arange(self.n_tables)) // self.n_tables).astype(np.int8)
+
+    def _substrings(self, codes: np.ndarray) -> np.ndarray:
+        bits = np.unpackbits(codes.view(np.uint8), axis=1, bitorder="little")
+        return bits.reshape(-1, self.n_tables, self.substring_bits) @ (1 << np.arange(self.substring_bits, dtype="u4"))
+
+
+def _in_lots(items: np.ndarray, pairs_each: int) -> list[np.ndarray]:
+    size = max(1, _PAIRS_AT_ONCE // pairs_each)
+    return [items[at : at + size] for at in range(0, len(items), size)]
+
+
+def _n_nearer(owners: np.ndarray, distances: np.ndarray, n_owners: int) -> np.ndarray:
+    """For each pair, how many pairs of the same owner have a smaller distance."""
+    counts = np.bincount(owners * (CODE_BITS + 1) + distances, minlength=n_owners * (CODE_BITS + 1))
+    counts = counts.reshape(n_owners, -1)
+    return (counts.cumsum(axis=1) - counts)[owners, distances]

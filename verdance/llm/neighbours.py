@@ -1,19 +1,31 @@
-"""Approximate nearest neighbours by inner product, with multi-index hashing and exact reranking."""
+"""Approximate nearest neighbours by inner product, with multi-index hashing and exact reranking.
+
+One index covers all vectors. Its tables are cut into cells by the leading bits of their substring, and a query's
+code travels only to the cells that its probes fall in. Floats stay out of the search; they are joined to the
+candidates at the end.
+"""
 
 from __future__ import annotations
 
-from math import ceil
+from collections.abc import Iterator
+from functools import reduce
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from verdance.llm.kernels.multi_index import Coder, search, shortlist_for_recall
-from verdance.scaling.staging import materialize_and_measure, spread_by
+from verdance.llm.kernels.multi_index import CODE_BITS, Coder, Layout, hamming_distances, on_sphere
+from verdance.scaling.lookup import Lookup, lookup_join
+from verdance.scaling.staging import materialize, materialize_and_measure, spread_by
 from verdance.sources.tables import empty_table
 
+_TRIAL_QUERIES = 200
+_FOUND = pa.schema(dict(query_id=pa.int64(), id=pa.list_(pa.int64()), bits=pa.list_(pa.int16())))
+
 
 def nearest_neighbours(
     queries: DataFrame,
@@ -21,8 +33,8 @@ def nearest_neighbours(
     k: int,
     *,
     recall: float = 0.97,
-    shard_rows: int = 8192,
-    block_queries: int = 8192,
+    sample_rows: int = 8192,
+    cell_rows: int = 8192,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -32,44 +44,131 @@ def nearest_neighbours(
     The score is the inner product of the original vectors in double precision, and ties go to the lower id. A query
     never finds its own id, and gets all other vectors if there are no more than ``k``.
 
-    Every vector is indexed, in shards of about ``shard_rows`` that are dealt by id, so copies of one vector spread
-    evenly. Blocks of about ``block_queries`` queries probe each shard. The codes are learned from a sample of at
-    most ``shard_rows`` vectors, on which the search radius is also tuned against brute force to reach ``recall``.
+    The codes are learned from at most ``sample_rows`` vectors. Up to 200 of the queries are then answered by brute
+    force over all vectors, which measures how many of the nearest codes must be reranked to reach ``recall``. Every
+    query widens its Hamming radius until it holds that many. A task searches about ``cell_rows`` codes at a time.
 
     Ids are whole numbers. Rows with a null id take no part, nor do vectors that are null, empty, zero, or hold null
-    or non-finite components. A repeated id counts once, with its least vector. Shorter vectors are padded with
-    zeros. Other columns are not read, and without queries or vectors there are no rows.
+    or non-finite components. A repeated id counts once, with its least vector. Copies of one vector are represented
+    by their ``k + 1`` least ids, as no other could win a tie. Shorter vectors are padded with zeros. Other columns
+    are not read, and without queries or vectors there are no rows.
     """
-    spark = vectors.sparkSession
-    measures = {"n_rows": F.count("*"), "width": F.max(F.size("vector"))}
-    stored, size = materialize_and_measure(_usable(vectors, id_col, vector_col), **measures)
+    vector, nth_copy = F.col("vector"), F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    measures = {"n_rows": F.count("*"), "width": F.max(F.size(vector)), "scale": F.sqrt(F.max(_dot(vector, vector)))}
+    eligible = _usable(vectors, id_col, vector_col).withColumn("nth", nth_copy).where(F.col("nth") <= k + 1)
+    stored, size = materialize_and_measure(spread_by(eligible.drop("nth"), "id"), **measures)
     asking, demand = materialize_and_measure(_usable(queries, id_col, vector_col), **measures)
     if not size["n_rows"] or not demand["n_rows"]:
-        return empty_table(spark, "query_id bigint, rank int, id bigint, score double")
-
-    width = max(size["width"], demand["width"])
-    sample = _matrix(stored.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(shard_rows).toArrow(), width)
-    coder = Coder.learn(sample, seed)
-    wanted = shortlist_for_recall(sample, coder, k, recall)
-
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows or not block.num_rows:
-            return pa.table({"query_id": np.empty(0, np.int64), "id": np.empty(0, np.int64), "score": np.empty(0)})
-        query_ids = block["id"].to_numpy()
-        best = search(shard["id"].to_numpy(), _matrix(shard, width), query_ids, _matrix(block, width), coder, k, wanted)
-        ids, scores = zip(*best)
-        owners = np.repeat(query_ids, [len(found) for found in ids])
-        return pa.table({"query_id": owners, "id": np.concatenate(ids), "score": np.concatenate(scores)})
-
-    n_shards = ceil(size["n_rows"] / shard_rows)
-    n_blocks = max(ceil(demand["n_rows"] / block_queries), ceil(2 * spark.sparkContext.defaultParallelism / n_shards))
-    shards = stored.withColumn("shard", _one_of(n_shards)).withColumn("block", _each_of(n_blocks))
-    blocks = asking.withColumn("shard", _each_of(n_shards)).withColumn("block", _one_of(n_blocks))
-    shards, blocks = (spread_by(side, "shard", "block").groupBy("shard", "block") for side in (shards, blocks))
-    found = shards.cogroup(blocks).applyInArrow(search_shard, "query_id bigint, id bigint, score double")
-
+        return empty_table(vectors.sparkSession, "query_id bigint, rank int, id bigint, score double")
+
+    width, scale = max(size["width"], demand["width"]), size["scale"]
+    coder = Coder.learn(on_sphere(_matrix(_sample(stored, sample_rows, seed)["vector"], width), scale), seed)
+    index = materialize(stored.withColumn("code", _code(coder, width, scale)))
+    probes = materialize(asking.withColumn("code", _code(coder, width, None)))
+    wanted, radii = _measure_search(index, _sample(probes, _TRIAL_QUERIES, seed), width, k, recall)
+    layout = Layout.for_size(size["n_rows"], cell_rows)
+    candidates = hamming_shortlists(probes, index, layout, wanted, radii, cell_rows).where("id <> query_id")
+
+    floats = lookup_join(lookup_join(candidates, stored, ["id"]), asking.toDF("query_id", "query"), ["query_id"])
+    scored = floats.select("query_id", "id", _dot(F.col("query"), vector).alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    return scored.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+
+
+def hamming_shortlists(
+    queries: DataFrame, index: DataFrame, layout: Layout, wanted: int, likely_radii: list[int], cell_rows: int
+) -> DataFrame:
+    """Per ``query_id``, every ``id`` within the least Hamming radius that holds ``wanted`` of them.
+
+    Both tables have ``id`` and ``code``. The search goes on one ring at a time, each time with the queries that are
+    still short. Within a ring it goes straight to the greatest of the ``likely_radii``.
+    """
+    planned = {radius // layout.n_tables: radius for radius in sorted(likely_radii)}.values()
+    entries = _in_cells(index, layout, layout.n_tables - 1)
+    found, reached = [], -1
+    for radius in chain(planned, count(max(planned) + layout.n_tables // 2, layout.n_tables // 2)):
+        cells = _cell_groups(entries, _in_cells(queries, layout, radius), cell_rows)
+        found.append(materialize(_search(cells, layout, reached, radius, wanted)))
+        pairs = reduce(DataFrame.union, found).select("query_id", F.inline(F.arrays_zip("id", "bits")))
+        held = F.sum("count").over(Window.partitionBy("query_id").orderBy("bits"))
+        enough = pairs.groupBy("query_id", "bits").count().withColumn("held", held).where(F.col("held") >= wanted)
+        settled = Lookup(enough.groupBy("query_id").agg(F.min("bits").alias("radius")), ["query_id"])
+        short = settled.join(queries.selectExpr("id AS query_id", "code"), "left_anti").toDF("id", "code")
+        (queries, facts), reached = materialize_and_measure(short, n_short=F.count("*")), radius
+        if not facts["n_short"]:
+            return settled.join(pairs).where(F.col("bits") <= F.col("radius")).select("query_id", "id")
+        if radius >= CODE_BITS:
+            raise ValueError(f"the index holds fewer than {wanted} codes")
+
+
+def _measure_search(index: DataFrame, trials: pa.Table, width: int, k: int, recall: float) -> tuple[int, list[int]]:
+    """How many of their nearest codes hold ``recall`` of the trial queries' true neighbours, and at what radii."""
+    trial_ids, trial_vectors, trial_codes = trials["id"].to_numpy(), _matrix(trials["vector"], width), _codes(trials)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(trial_ids), CODE_BITS + 1), np.int64)
+        scores, bits = np.empty((len(trial_ids), 0)), np.empty((len(trial_ids), 0), np.int16)
+        for batch in batches:
+            distances = hamming_distances(trial_codes, _codes(batch))
+            counts += [np.bincount(row, minlength=CODE_BITS + 1) for row in distances]
+            products = trial_vectors @ _matrix(batch["vector"], width).T
+            products[trial_ids[:, None] == batch["id"].to_numpy()] = -np.inf
+            scores, bits = np.hstack([scores, products]), np.hstack([bits, distances])
+            best = np.argpartition(-scores, min(k, scores.shape[1]) - 1)[:, :k]
+            scores, bits = np.take_along_axis(scores, best, 1), np.take_along_axis(bits, best, 1)
+        if scores.size:
+            yield pa.record_batch(dict(id=trial_ids, counts=list(counts), scores=list(scores), bits=list(bits)))
+
+    def merge(parts: pa.Table) -> pa.Table:
+        counts, scores, bits = (pc.list_flatten(parts[name]).to_numpy() for name in ("counts", "scores", "bits"))
+        held = np.concatenate([[0], counts.reshape(-1, CODE_BITS + 1).sum(axis=0).cumsum()])
+        return pa.table({"held": [held[1:]], "ranks": [1 + held[bits[np.lexsort((bits, -scores))[:k]]]]})
+
+    scanned = index.mapInArrow(scan, "id bigint, counts array<bigint>, scores array<double>, bits array<smallint>")
+    merged = scanned.groupBy("id").applyInArrow(merge, "held array<bigint>, ranks array<bigint>").collect()
+    needed = np.quantile([rank for trial in merged for rank in trial.ranks], recall, method="higher")
+    wanted = min(max(int(needed), 4 * (k + 1)), merged[0].held[-1])
+    return wanted, [int(np.searchsorted(trial.held, wanted)) for trial in merged]
+
+
+def _in_cells(rows: DataFrame, layout: Layout, radius: int) -> DataFrame:
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for owners, cells in layout.visits(_codes(batch), radius):
+                yield batch.take(owners).append_column("cell", pa.array(cells))
+
+    return rows.select("id", "code").mapInArrow(visit, "id bigint, code array<bigint>, cell bigint")
+
+
+def _cell_groups(entries: DataFrame, probes: DataFrame, cell_rows: int) -> DataFrame:
+    """Both sides with their ``cell``. In a crowded one each side is dealt into lots, and meets the other's lots."""
+    is_probe = F.col("is_probe")
+    both = entries.withColumn("is_probe", F.lit(False)).union(probes.withColumn("is_probe", F.lit(True)))
+    sides = {"entry_lot": ~is_probe, "probe_lot": is_probe}
+    n_lots = (F.ceil(F.count_if(is_own) / (2 * cell_rows)).alias(name) for name, is_own in sides.items())
+    dealt = lookup_join(both, both.groupBy("cell").agg(*n_lots).where("entry_lot > 0 AND probe_lot > 0"), ["cell"])
+    for name, is_own in sides.items():
+        lots = F.when(is_own, F.array(F.pmod(F.xxhash64("id"), name))).otherwise(F.sequence(F.lit(0), F.col(name) - 1))
+        dealt = dealt.withColumn(name, F.explode(lots))
+    return dealt
+
+
+def _search(cells: DataFrame, layout: Layout, reached: int, radius: int, wanted: int) -> DataFrame:
+    """Per query and cell, the ids of the codes beyond ``reached`` and within ``radius``, and their distances."""
+
+    def search_cell(rows: pa.Table) -> pa.Table:
+        probes, entries = rows.filter(rows["is_probe"]), rows.filter(pc.invert(rows["is_probe"]))
+        cell, query_ids, ids, found = rows["cell"][0].as_py(), probes["id"].to_numpy(), entries["id"].to_numpy(), []
+        for query, code, bits in layout.search(cell, _codes(entries), _codes(probes), radius, wanted):
+            is_new = bits.astype(np.int16) > reached
+            owners, starts = np.unique(query[is_new], return_index=True)
+            offsets = np.append(starts, is_new.sum())
+            lists = (pa.ListArray.from_arrays(offsets, values[is_new]) for values in (ids[code], bits.astype(np.int16)))
+            found.append(pa.record_batch([query_ids[owners], *lists], schema=_FOUND))
+        return pa.Table.from_batches(found, _FOUND).combine_chunks()
+
+    group = ("cell", "entry_lot", "probe_lot")
+    return spread_by(cells, *group).groupBy(*group).applyInArrow(search_cell, from_arrow_schema(_FOUND))
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -79,16 +178,29 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return named.where(is_usable).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+def _sample(rows: DataFrame, n_rows: int, seed: int) -> pa.Table:
+    return rows.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(n_rows).toArrow()
+
+
+def _dot(left: Column, right: Column) -> Column:
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + F.coalesce(product, F.lit(0.0)))
+
+
+def _code(coder: Coder, width: int, scale: float | None) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def encode(vectors: pa.Array) -> pa.Array:
+        words = coder.encode(on_sphere(_matrix(vectors, width), scale)).view(np.int64)
+        return pa.ListArray.from_arrays(np.arange(len(words) + 1) * words.shape[1], words.ravel())
+
+    return encode("vector")
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _codes(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["code"]).to_numpy().view(np.uint64).reshape(-1, CODE_BITS // 64)
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    matrix = np.zeros((rows.num_rows, width))
-    is_given = np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
-    matrix[is_given] = pc.list_flatten(rows["vector"]).to_numpy()
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width))
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
