@@ -12,18 +12,63 @@ from tests.comparison import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, run_corpus_sql, with_clashing_columns
 from verdance.llm import queries, queries_sql
-from verdance.llm.license_templates import NOTICES, Template
+from verdance.llm.license_templates import MENTIONS, NOTICES, Template
 from verdance.llm.licenses import scan_licenses
 
 
 def matches_of(spark, texts: list, *templates) -> list[list]:
-    return [row.licenses for row in sorted(scan_licenses(documents(spark, texts), *templates).collect())]
+    return [row.licenses for row in sorted(scan_licenses(documents(spark, texts).coalesce(4), *templates).collect())]
 
 
 def test_every_notice_is_found_inside_a_comment(spark):
     wordings = [re.sub("[{}]", "", notice.text).upper().replace(" ", "\n * ") for notice in NOTICES]
     found = matches_of(spark, [f"{prose(1, 30)} /* {wording} */ {prose(2, 30)}" for wording in wordings], NOTICES)
-    assert [[match.template for match in matches] for matches in found] == [[n] for n in range(len(NOTICES))]
+    for number, (notice, matches) in enumerate(zip(NOTICES, found)):
+        assert [match.score for match in matches if match.template == number] == [1]
+        assert {match.label for match in matches} <= {notice.label, notice.label.partition("-")[0]}
+
+
+def test_versions_variants_and_tags_get_their_own_labels(spark):
+    cases = {
+        "Foo version 2 is released under the GNU General Public License version 3": "gpl gpl-3.0",
+        "under the GNU General Public License. Get version 2 of Foo": "gpl",
+        "Licensed under CC BY-NC-ND 4.0": "cc-by-nc-nd",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 License": "cc-by-nc-sa",
+        "CC BY 3.0, or CC BY-NC": "cc-by cc-by-nc",
+        "send a cc by mail": "",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "# SPDX-License-Identifier: MIT-0": "mit-0",
+        "/* SPDX-License-Identifier: GPL-2.0-only */": "gpl-2.0",
+        "SPDX-License-Identifier: (Apache-2.0 OR LGPL-2.1-or-later) AND ISC": "apache-2.0 isc lgpl-2.1",
+        "public domain, not free and unencumbered software": "",
+    }
+    found = [" ".join(sorted({match.label for match in matches})) for matches in matches_of(spark, list(cases))]
+    assert found == list(cases.values())
+
+
+def test_labels_equal_trying_every_template_at_every_position(spark):
+    def continues(words: list, at: int, parts: list, not_before: tuple) -> bool:
+        phrase, between, *rest = parts
+        end = at + len(phrase)
+        if words[at:end] != phrase:
+            return False
+        if not rest:
+            return not set(words[end : end + 1]) & set(not_before)
+        return any(continues(words, end + gap, rest, not_before) for gap in range(len(between) + 11))
+
+    def damaged(template: Template) -> str:
+        pieces = [*re.split("[{}]", template.text), draw.choice(["nd", "0", "sa", ""])]
+        pieces.insert(draw.randrange(len(pieces)), prose(1, draw.choice([0, 3, 10, 11])))
+        return " ".join(draw.choice([pieces, pieces, pieces[::-1], draw.sample(pieces, len(pieces) - 1)]))
+
+    draw, templates = random.Random(3), MENTIONS + NOTICES
+    texts = [" ".join(map(damaged, draw.sample(templates, 2))) for _ in range(400)]
+    parsed = [(list(map(plain.plain_words, re.split("[{}]", t.text)))[1:], t.not_before) for t in templates]
+    expected = [
+        {n for n, template in enumerate(parsed) for at in range(len(words)) if continues(words, at, *template)}
+        for words in map(plain.plain_words, texts)
+    ]
+    assert [{match.template for match in matches} for matches in matches_of(spark, texts)] == expected
 
 
 def test_key_phrases_are_mandatory_and_may_shift_only_within_the_slack(spark):
@@ -38,7 +83,8 @@ def test_key_phrases_are_mandatory_and_may_shift_only_within_the_slack(spark):
         "you may copy this work if you keep the notices intact",
     ]
     scores = [[match.score for match in matches] for matches in matches_of(spark, texts, [template])]
-    assert [len(found) for found in scores] == [1, 1, 1, 0, 0, 0, 0] and 1 > scores[0][0] > scores[1][0] > 0
+    assert [len(found) for found in scores] == [1, 1, 1, 0, 0, 0, 0]
+    assert 1 == scores[0][0] > scores[1][0] == pytest.approx(0.6)
 
 
 def test_only_the_rarest_words_are_looked_up(spark, capsys):
@@ -61,7 +107,7 @@ def test_mentions_in_any_arrangement(spark, tmp_path):
 
 def test_odd_rows_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, ODD_TEXTS[-1] + " mit license", "mit license " * 5000]
-    docs = with_clashing_columns(documents(spark, texts))
+    docs = with_clashing_columns(documents(spark, texts)).coalesce(4)
     scanned = scan_licenses(docs)
     assert sorted(scanned.columns) == sorted(docs.columns)
     assert rows_of(scanned.selectExpr("doc_id", "n_words", "size(licenses)", "words")) == [
@@ -83,9 +129,10 @@ def test_unusable_templates_are_refused(spark, templates):
 
 def test_the_stored_documents_are_scanned_without_python(spark, data_dir, capsys):
     result, expected = queries.license_labels(spark, data_dir), run_corpus_sql(data_dir, queries_sql.LICENSE_MENTIONS)
-    assert not re.search("Python|InArrow|InPandas|Join", plan_of(result, capsys))
+    plan = plan_of(result, capsys)
+    assert not re.search("Python|InArrow|InPandas|Join", plan) and plan.count("regexp_extract_all") == 1
     assert_same_rows(result.select(*expected.column_names), expected)
     found = rows_of(result, "base_labels", "labels", "score")
     assert all(set(base.split(",")) - {""} <= set(labels.split(",")) for base, labels, _ in found)
-    assert all((score > 0) == bool(labels) and score < 1 for _, labels, score in found)
+    assert all((score > 0) == bool(labels) and score <= 1 for _, labels, score in found)
     assert {"apache,apache-2.0", "cc-by-nc", "gpl,gpl-3.0"} <= {labels for _, labels, _ in found}

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording of a license. The parts of ``text`` in braces are key phrases, all of which a match must have."""
+    """A wording of a license. The parts of ``text`` in braces are key phrases, which a match must have in order.
+
+    The last of them may not be followed by a word in ``not_before``, with which it would name another license.
+    """
 
     label: str
     text: str
+    not_before: tuple[str, ...] = ()
 
 
 # The bare names of three license families.
@@ -19,43 +24,52 @@ MENTIONS = (
     Template("gpl", "{General Public License}"),
 )
 
+# Common identifiers of the SPDX license list.
+_SPDX_IDS = """
+    0BSD AGPL-3.0 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 GPL-2.0 GPL-3.0 ISC
+    LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MIT-0 MPL-2.0 Unlicense Zlib""".split()
+
+# The GNU licenses: their short name, the word that sets them apart, and their versions.
+_GNU_LICENSES = (("gpl", "", ("2", "3")), ("lgpl", "Lesser", ("2.1", "3")), ("agpl", "Affero", ("3",)))
+
+# The elements of the Creative Commons licenses, short and spelled out, their combinations, and their versions.
+_CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_LICENSES = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
 # The opening words of each license's public text, or the notice that its stewards recommend.
-NOTICES = (
-    Template("agpl", "under the terms of the {GNU Affero General Public License}"),
+_TEXTS = (
     Template("all-rights-reserved", "{All rights reserved}"),
+    Template("apache-2.0", "{Apache License 2.0}"),
     Template(
         "apache-2.0",
         "Licensed under the {Apache License, Version 2.0} (the License); you may not use this file except in "
-        "compliance with the License",
+        "compliance with the License. You may obtain a copy of the License",
     ),
     Template(
         "bsd",
         "{Redistribution and use in source and binary forms}, with or without modification, {are permitted} "
         "provided that the following conditions are met",
     ),
+    Template(
+        "bsd-3-clause",
+        "{Neither the name} of the copyright holder nor the names of its contributors {may be used to endorse or "
+        "promote products} derived from this software without specific prior written permission",
+    ),
     Template("bsl-1.0", "Distributed under the {Boost Software License}, Version 1.0"),
-    Template("cc-by", "Licensed under {CC BY 4.0}"),
-    Template("cc-by", "This work is licensed under a {Creative Commons Attribution 4.0} International License"),
-    Template("cc-by-nc", "Licensed under {CC BY-NC} 4.0"),
-    Template("cc-by-nc", "This work is licensed under a {Creative Commons Attribution-NonCommercial} 4.0 License"),
-    Template("cc-by-nd", "Licensed under {CC BY-ND} 4.0"),
-    Template("cc-by-nd", "This work is licensed under a {Creative Commons Attribution-NoDerivatives} 4.0 License"),
-    Template("cc-by-sa", "Licensed under {CC BY-SA} 4.0"),
-    Template("cc-by-sa", "This work is licensed under a {Creative Commons Attribution-ShareAlike} 4.0 License"),
     Template("cc0", "This work is marked with {CC0 1.0} Universal"),
     Template("epl", "made available under the terms of the {Eclipse Public License}"),
-    Template("gpl-2.0", "licensed under the {GNU General Public License}, {version 2}"),
-    Template("gpl-3.0", "licensed under the {GNU General Public License}, {version 3}"),
+    Template("gfdl", "modify this document under the terms of the {GNU Free Documentation License}"),
     Template(
         "isc",
         "{Permission to use, copy, modify}, and/or distribute this software for any purpose {with or without fee} "
-        "is hereby granted",
+        "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     ),
-    Template("lgpl", "under the terms of the {GNU Lesser General Public License}"),
     Template(
         "mit",
         "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and "
-        "associated documentation files (the Software), {to deal in the Software without restriction}",
+        "associated documentation files (the Software), {to deal in the Software without restriction}, including "
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell",
     ),
     Template("mpl", "This Source Code Form is subject to the terms of the {Mozilla Public License}"),
     Template("unlicense", "This is {free and unencumbered software} released into the {public domain}"),
@@ -65,3 +79,42 @@ NOTICES = (
         "applications, and to {alter it and redistribute it freely}",
     ),
 )
+
+
+def _spdx_tags() -> Iterator[Template]:
+    """An identifier right after the tag, or later in its expression."""
+    for name in _SPDX_IDS:
+        longer = tuple(other[len(name) + 1 :].lower() for other in _SPDX_IDS if other.startswith(f"{name}-"))
+        for place in (" ", "} {OR ", "} {AND "):
+            yield Template(name.lower(), f"{{SPDX-License-Identifier:{place}{name}}}", longer)
+
+
+def _gnu_notices() -> Iterator[Template]:
+    for family, kind, versions in _GNU_LICENSES:
+        name = f"GNU {kind} General Public License"
+        if kind:
+            yield Template(family, f"under the terms of the {{{name}}}")
+        for version in versions:
+            label = f"{family}-{float(version)}"
+            yield Template(label, f"licensed under the {{{name}, version {version}}}")
+            yield Template(label, f"{{{name} v{version}}}")
+            yield Template(label, f"{{{family}v{version}}}")
+            yield Template(
+                label,
+                f"you can redistribute it and/or modify it under the terms of the {{{name}}} as published by the "
+                f"{{Free Software Foundation}}; either {{version {version} of the License}}",
+            )
+
+
+def _creative_commons_notices() -> Iterator[Template]:
+    further = tuple(word.lower() for word in (*_CC_ELEMENTS.values(), "NC", "ND", "SA", "NoDerivs", "Non", "Share"))
+    for short in _CC_LICENSES:
+        label, spelled = f"cc-{short.lower()}", "-".join(map(_CC_ELEMENTS.get, short.split("-")))
+        for name in dict.fromkeys([spelled, spelled.replace("NoDerivatives", "NoDerivs")]):
+            yield Template(label, f"This work is licensed under a {{Creative Commons {name}}} License", further)
+        # "cc by" alone occurs in ordinary prose, so it needs a version.
+        for version in _CC_VERSIONS if short == "BY" else ("",):
+            yield Template(label, f"Licensed under {{CC {short} {version}}}", () if version else further)
+
+
+NOTICES = (*_TEXTS, *_gnu_notices(), *_creative_commons_notices(), *_spdx_tags())

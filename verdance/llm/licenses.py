@@ -1,27 +1,30 @@
 """License detection with a positional index of rare words, in Spark SQL expressions alone.
 
-The index posts each template under the two words of highest inverse document frequency in its rarest key phrase.
-A text is searched for those few words only. Where both stand at their distance in the template, the template is a
-candidate, and its key phrases are then verified word for word.
+The index posts each template under the two words of highest inverse document frequency in its rarest key phrase,
+the *anchor*. A text is searched for those few words only. Where both stand at their distance in the template, the
+template is a candidate, and its key phrases are then verified word for word and in order.
 """
 
 from __future__ import annotations
 
-import json
 import re
+from collections import Counter
 from collections.abc import Sequence
+from itertools import pairwise
 from math import log
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdance.llm.columns import PLAIN_WORD, ascii_lower, or_empty, unused_name, with_fields
+from verdance.llm.columns import PLAIN_WORD, ascii_lower, constant, or_empty, unused_name, with_fields
 from verdance.llm.license_templates import MENTIONS, NOTICES, Template
 
-_HALF_SCORE_WORDS = 4
-_PHRASE = "struct<offset int, words array<string>>"
-_ENTRY = f"struct<label string, words array<string>, anchor {_PHRASE}, phrases array<{_PHRASE}>>"
+_ENTRY = """struct<
+    label string, pattern string, n_before int, n_onward int, words array<string>, weights array<double>>"""
+
+# Put where the anchor should start. No word can hold it.
+_ANCHOR_MARK = "@"
 
 
 class _Phrase(NamedTuple):
@@ -30,7 +33,7 @@ class _Phrase(NamedTuple):
 
 
 class _Wording(NamedTuple):
-    label: str
+    template: Template
     words: list[str]
     phrases: list[_Phrase]
 
@@ -41,25 +44,22 @@ def scan_licenses(
     """Add each whole text's ``n_words`` and its ``licenses``: every match, in the order of the text.
 
     A match has the word at which its rarest key phrase stands (``start``, from 0), the number of its ``template``,
-    its ``label``, and a ``score`` that rises from 0 towards 1 with the number of template words around it. Further
-    key phrases may stand up to ``slack`` words from where the template has them. Words are runs of letters, digits
-    and characters beyond ASCII, with A to Z in lower case, so line breaks and comment marks don't matter.
+    its ``label``, and a ``score`` up to 1: the share of the template's words found around it, each weighted by its
+    inverse document frequency among the templates. Between two key phrases a text may have up to ``slack`` more words
+    than the template. Words are runs of letters, digits and characters beyond ASCII, with A to Z in lower case, so
+    line breaks and comment marks don't matter.
 
-    One pass counts in how many texts each template word occurs, and a second one matches; no text is shuffled.
-    Null and empty texts have no words and no matches. Templates that match at one place are all reported. Every row
-    is kept, repeated or not, and columns of the same names are replaced.
+    The texts are read once and not shuffled. Null and empty ones have no words and no matches. Templates that match at
+    one place are all reported. Every row is kept, repeated or not, and columns of the same names are replaced.
     """
     if not templates:
         raise ValueError("at least one template is needed")
-    wordings = [_parse(template) for template in templates]
-    text_words = F.regexp_extract_all(ascii_lower(or_empty(text_col)), F.lit(PLAIN_WORD), 0)
-    idf = _inverse_document_frequencies(docs, text_words, sorted({word for w in wordings for word in w.words}))
-    index = _Index(wordings, idf)
-
+    index = _Index([_parse(template) for template in templates], slack)
     words_col, places_col = unused_name(docs, "words"), unused_name(docs, "places")
     words, places = F.col(words_col), F.col(places_col)
-    looked_up = docs.withColumn(words_col, text_words).withColumn(places_col, index.rare_places(words))
-    verified = F.transform(index.candidates(words, places), lambda candidate: index.verify(words, candidate, slack))
+    split = docs.withColumn(words_col, F.regexp_extract_all(ascii_lower(or_empty(text_col)), F.lit(PLAIN_WORD), 0))
+    looked_up = split.withColumn(places_col, index.rare_places(words))
+    verified = F.transform(index.candidates(words, places), lambda candidate: index.verify(words, candidate))
     matches = F.sort_array(F.array_compact(verified))
     found = F.struct(F.size(words).cast("long").alias("n_words"), matches.alias("licenses"))
     return with_fields(looked_up, found).drop(words_col, places_col)
@@ -71,19 +71,21 @@ class _Index:
     A candidate is one number: the place of the anchor phrase times the number of templates, plus the template.
     """
 
-    def __init__(self, wordings: Sequence[_Wording], idf: dict[str, float]):
+    def __init__(self, wordings: Sequence[_Wording], slack: int):
         self.n_templates = len(wordings)
+        counts = Counter(word for wording in wordings for word in set(wording.words))
+        idf = {word: log(1 + self.n_templates / count) for word, count in counts.items()}
         postings, entries = ({}, {}), []
         for number, wording in enumerate(wordings):
             anchor = max(wording.phrases, key=lambda phrase: sorted(map(idf.get, phrase.words), reverse=True))
-            rarest = sorted(enumerate(anchor.words), key=lambda placed: -idf[placed[1]])[:2]
+            # Of words that are equally rare among the templates, the longer is the rarer in other texts.
+            rarest = sorted(enumerate(anchor.words), key=lambda placed: (-idf[placed[1]], -len(placed[1])))[:2]
             for posting, (offset, word) in zip(postings, (rarest[0], rarest[-1])):
                 posting.setdefault(word, []).append(number - offset * self.n_templates)
-            phrases = [phrase._asdict() for phrase in wording.phrases]
-            entries.append({**wording._asdict(), "anchor": anchor._asdict(), "phrases": phrases})
+            entries.append(_entry(wording, anchor, idf, slack))
         self.rare_words = sorted({word for posting in postings for word in posting})
-        self.postings = [_literal(posting, "map<string, array<bigint>>") for posting in postings]
-        self.entries = _literal(entries, f"array<{_ENTRY}>")
+        self.postings = [constant(posting, "map<string, array<bigint>>") for posting in postings]
+        self.entries = constant(entries, f"array<{_ENTRY}>")
 
     def rare_places(self, words: Column) -> Column:
         """Where a text has a word that is in the index."""
@@ -100,25 +102,43 @@ class _Index:
 
         return F.filter(F.array_intersect(*map(votes, self.postings)), lambda candidate: candidate >= 0)
 
-    def verify(self, words: Column, candidate: Column, slack: int) -> Column:
-        """The match that a candidate is, or null if it lacks a key phrase."""
+    def verify(self, words: Column, candidate: Column) -> Column:
+        """The match that a candidate is, or null if its key phrases aren't all there in order."""
         number, start = (candidate % self.n_templates).cast("int"), F.floor(candidate / self.n_templates)
-        entry = self.entries[number]
-
-        def around(offset: Column, wanted: Column, margin: int) -> Column:
-            """The words of the text where the template has ``wanted``, and ``margin`` more on both sides."""
-            first = (start - entry["anchor"]["offset"] + offset - margin).cast("int")
-            length = F.greatest(F.size(wanted) + 2 * margin + F.least(first, F.lit(0)), F.lit(0))
-            return F.slice(words, F.greatest(first, F.lit(0)) + 1, length)
-
-        def holds(phrase: Column, margin: int) -> Column:
-            return F.contains(_spaced(around(phrase["offset"], phrase["words"], margin)), _spaced(phrase["words"]))
-
-        n_shared = F.size(F.array_intersect(entry["words"], around(F.lit(0), entry["words"], slack)))
-        score = (1 - F.pow(0.5, n_shared / _HALF_SCORE_WORDS)).alias("score")
-        match = F.struct(start.alias("start"), number.alias("template"), entry["label"].alias("label"), score)
-        is_match = holds(entry["anchor"], 0) & F.forall(entry["phrases"], lambda phrase: holds(phrase, slack))
-        return F.when(is_match, match)
+        return F.transform(F.array(self.entries[number]), lambda entry: self._match(words, number, entry, start))[0]
+
+    @staticmethod
+    def _match(words: Column, number: Column, entry: Column, start: Column) -> Column:
+        at = start.cast("int")
+        n_before = F.least(entry["n_before"], at)
+        before, onward = F.slice(words, at - n_before + 1, n_before), F.slice(words, at + 1, entry["n_onward"])
+        passage = F.concat_ws(" ", F.lit(""), before, F.lit(_ANCHOR_MARK), onward, F.lit(""))
+
+        def add_weight(total: Column, word: Column) -> Column:
+            return total + F.element_at(entry["weights"], F.array_position(entry["words"], word).cast("int"))
+
+        missing = F.aggregate(F.array_except(entry["words"], F.concat(before, onward)), F.lit(0.0), add_weight)
+        label, score = entry["label"].alias("label"), (1 - missing).alias("score")
+        match = F.struct(start.alias("start"), number.alias("template"), label, score)
+        return F.when(F.regexp_like(passage, entry["pattern"]), match)
+
+
+def _entry(wording: _Wording, anchor: _Phrase, idf: dict[str, float], slack: int) -> dict:
+    """What verifying a template takes: how far to look around its anchor, a pattern for that, and its words' shares."""
+    gaps = [after.offset - before.offset - len(before.words) + slack for before, after in pairwise(wording.phrases)]
+    pattern = " "
+    for gap, phrase in zip([0, *gaps], wording.phrases):
+        pattern += f"(?:[^ ]+ ){{0,{gap}}}" + " ".join([_ANCHOR_MARK] * (phrase is anchor) + phrase.words) + " "
+    pattern += "".join(f"(?!{re.escape(word)} )" for word in wording.template.not_before)
+    words, play = sorted(set(wording.words)), slack * len(wording.phrases)
+    return dict(
+        label=wording.template.label,
+        pattern=pattern,
+        n_before=anchor.offset + play,
+        n_onward=len(wording.words) - anchor.offset + play + 1,
+        words=words,
+        weights=[idf[word] / sum(map(idf.get, words)) for word in words],
+    )
 
 
 def _parse(template: Template) -> _Wording:
@@ -130,20 +150,4 @@ def _parse(template: Template) -> _Wording:
         words += found
     if not phrases:
         raise ValueError(f"a template of {template.label} has no key phrase in braces")
-    return _Wording(template.label, words, phrases)
-
-
-def _inverse_document_frequencies(docs: DataFrame, words: Column, vocabulary: list[str]) -> dict[str, float]:
-    """The weight of each word of the vocabulary, over all texts. The empty word, added to each, counts the texts."""
-    present = F.array_append(F.array_intersect(words, _literal(vocabulary, "array<string>")), "")
-    counts = dict(docs.select(F.explode(present).alias("word")).groupBy("word").count().collect())
-    return {word: log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
-
-
-def _literal(value: list | dict, schema: str) -> Column:
-    """A nested constant, which the optimizer parses once."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
-def _spaced(words: Column) -> Column:
-    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    return _Wording(template, words, phrases)
