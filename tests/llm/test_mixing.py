@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import cycle
+from itertools import cycle, product
 
 import numpy as np
 import pytest
@@ -113,3 +113,10 @@ def test_the_stored_sources_reach_their_targets(spark, data_dir):
         assert abs(rows.taken.sum() - targets[source]) <= rows["size"].max() / 2
     assert (result.taken <= 3 * result["size"]).all()
     assert result.taken.sum() == pytest.approx(result["size"].sum(), rel=0.01)
+
+
+def test_a_small_case_yields_exactly_the_balanced_samples_that_enumeration_finds():
+    totals, chances = totals_of([9, 9, 9, 2, 2, 2]), np.full(6, 1 / 3)
+    balanced = {sample for sample in product((0, 1), repeat=6) if np.allclose(sample @ totals, chances @ totals)}
+    drawn = Counter(tuple(settle(chances, totals, np.random.default_rng(seed))) for seed in range(1800))
+    assert set(drawn) == balanced and list(drawn.values()) == pytest.approx([200] * 9, abs=50)

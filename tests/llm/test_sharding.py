@@ -22,6 +22,14 @@ def part_sums(sizes, n_parts: int) -> np.ndarray:
     return np.bincount(np.array(partition_evenly(sizes, n_parts), int), sizes, n_parts)
 
 
+def plain_differencing(sizes: list[int], n_parts: int) -> list[int]:
+    partitions = [(item, [size] + [0] * (n_parts - 1)) for item, size in enumerate(sizes)]
+    while len(partitions) > 1:
+        (name, first), (_, second), *partitions = sorted(partitions, key=lambda p: (p[1][-1] - p[1][0], p[0]))
+        partitions.append((name, sorted(map(sum, zip(first, reversed(second))), reverse=True)))
+    return partitions[0][1]
+
+
 def checked_sizes(rows: pd.DataFrame) -> pd.Series:
     """The bytes of each shard, once sizes, groups and slots are seen to be right."""
     texts = rows.text.fillna("")
@@ -90,3 +98,8 @@ def test_the_stored_documents_are_placed_without_shuffling_texts(spark, data_dir
     assert set(rows.law) == {"bytes"} and rows.grown_shard.isna().all()
     shared = sizes[rows.groupby("shard").text.nunique() > 1]
     assert len(sizes) == 40 and np.ptp(shared) <= 0.002 * shared.mean()
+
+
+@given(st.lists(st.integers(1, 10**6), min_size=1, max_size=60), st.integers(1, 7))
+def test_the_heap_gives_the_sums_of_plain_differencing(sizes, n_parts):
+    assert part_sums(sizes, n_parts).tolist() == plain_differencing(sizes, n_parts)

@@ -6,6 +6,7 @@ import math
 import random
 from base64 import urlsafe_b64encode
 from collections import Counter
+from itertools import product
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -152,3 +153,18 @@ def test_the_stored_pages(spark, data_dir):
     assert len(result) == len(pages) and set(others.verdict) == {ALLOW, BLOCK}
     assert set(zip(ruled.rule, ruled.verdict)) == {(rule.host + rule.path, rule.verdict) for rule in queries.URL_RULES}
     assert ((ruled.block_probability > 0.5) == (ruled.verdict == BLOCK)).mean() > 0.95
+
+
+def test_the_chosen_rule_equals_trying_every_rule(spark):
+    def plain_rule(host: str, path: str) -> tuple:
+        labels = host.lower().split(".")
+        domains = {".".join(labels[at:]) for at in range(len(labels))}
+        fitting = [rule for rule in queries.URL_RULES if rule.host in domains and path.startswith(rule.path)]
+        longest = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        return (longest.host + longest.path, longest.verdict) if longest else (None, None)
+
+    hosts = map("".join, product(["", "a.", "EXAMPLE.", "x.example.", "myexample.", "my"], ["net", "com", "Org", ""]))
+    places = list(product(hosts, ["", "/", "/en", "/en/a", "/EN/", "/de/", "/fr/x", "/x/fr/"], ["", "?/fr/", "#.net/"]))
+    pages = table(spark, "url string", [(f"http://{''.join(place)}",) for place in places])
+    found = rows_of(apply_rules(pages, queries.URL_RULES), "url", "rule", "verdict")
+    assert found == sorted((f"http://{''.join(place)}", *plain_rule(*place[:2])) for place in places)

@@ -73,7 +73,11 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, that share no window with the benchmark."""
+    """The rows, unchanged, that share no window with the benchmark.
+
+    Null and empty texts stay. Rows are told apart by id and text together, so a null or shared id takes no clean
+    text along. Repeated rows all stay or all go, and no column is replaced, whatever its name.
+    """
     key = document_key(id_col, text_col)
     keyed = docs.select(key.alias("doc_id"), F.col(text_col).alias("text"))
     hit = find_contamination(keyed, benchmark, window_words=window_words).where(F.size("spans") > 0)

@@ -81,7 +81,11 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame, *, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """The mixed corpus: each row of ``docs``, unchanged, as often as :func:`plan_mix` decided."""
+    """The mixed corpus: each row of ``docs``, unchanged, as often as :func:`plan_mix` decided.
+
+    Null ids and sources match their rows of the plan, and a row that it doesn't name stays once. Repeated rows share
+    one decision, and no column is replaced, whatever its name.
+    """
     key = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"))
     return repeat_rows(docs, key, plan.select(F.struct("id", "source").alias("key"), "copies"))
 
