@@ -1,7 +1,8 @@
 """From raw documents to a training corpus: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of corpus tables. All but the
-last return the columns that they were given.
+last return the columns that they were given. Every stage reads texts of any length to their end, carries further
+columns along whatever their names, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -20,27 +21,45 @@ from verdance.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null, empty and blank texts are among them. A score of exactly 0.7 stays, and repeated rows all stay or all go.
+    Nulls in other columns don't matter.
+    """
     return keep_good_documents(docs, learn_quality(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    A null id comes last, and of repeated rows one stays. Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and empty texts stay, and such items match nothing. A null id is judged by its own text, and repeated rows
+    all stay or all go.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document goes, stays, or appears up to three times under its id."""
+    """Bring the sources to their weights: a document goes, stays, or appears up to three times under its id.
+
+    A null source is a source of its own, the last. A null text has no words, a null id is an id like any other, and
+    repeated rows share one decision.
+    """
     return apply_mix(docs, plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), budget_share=1.0, max_repeats=3))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's size, shard and slot."""
+    """Add each row's size, shard and slot, in place of any columns of those names.
+
+    A null text counts as empty. Equal texts share a shard, and each repeated row gets a slot of its own.
+    """
     return assign_shards(docs, N_SHARDS)
 
 
