@@ -64,8 +64,8 @@ def test_shortlists_widen_until_they_hold_enough_even_in_crowded_cells(spark):
     rows = table(spark, "id bigint, code array<bigint>", enumerate(codes.view(np.int64).tolist()))
     distances = np.bitwise_count(codes[:200, None] ^ codes).sum(axis=2)
     expected = np.argwhere(distances <= np.sort(distances, axis=1)[:, 5, None])
-    found = hamming_shortlists(rows.where("id < 200"), rows, Layout(8, 3), 6, [20], cell_rows=30)
-    assert rows_of(found) == list(map(tuple, expected))
+    found = hamming_shortlists(rows.where("id < 200"), rows, Layout(8, 3), 6, [20], cell_rows=30, n_blocks=3)
+    assert rows_of(found.rows.selectExpr("query_id", "explode(ids)")) == list(map(tuple, expected))
 
 
 @pytest.mark.parametrize("count", [10_000, 40_000])

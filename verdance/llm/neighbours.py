@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, with multi-index hashing and exact reranking.
 
 One index covers all vectors. Its tables are cut into cells by the leading bits of their substring, and a query's
-code travels only to the cells that its probes fall in. Floats stay out of the search; they are joined to the
-candidates at the end.
+code travels only to the cells that its probes fall in. Floats stay out of the search; they meet the
+candidates at the end, block by block.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 from itertools import chain, count
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +29,13 @@ _TRIAL_QUERIES = 200
 _FOUND = pa.schema(dict(query_id=pa.int64(), id=pa.list_(pa.int64()), bits=pa.list_(pa.int16())))
 
 
+class Shortlists(NamedTuple):
+    """Per ``query_id`` and ``cell``, which is one of ``n_blocks`` by a hash of the id, the ``ids`` to rerank."""
+
+    rows: DataFrame
+    n_blocks: int
+
+
 def nearest_neighbours(
     queries: DataFrame,
     vectors: DataFrame,
@@ -56,7 +65,7 @@ def nearest_neighbours(
     vector, nth_copy = F.col("vector"), F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     measures = {"n_rows": F.count("*"), "width": F.max(F.size(vector)), "scale": F.sqrt(F.max(_dot(vector, vector)))}
     eligible = _usable(vectors, id_col, vector_col).withColumn("nth", nth_copy).where(F.col("nth") <= k + 1)
-    stored, size = materialize_and_measure(spread_by(eligible.drop("nth"), "id"), **measures)
+    stored, size = materialize_and_measure(eligible.drop("nth"), **measures)
     asking, demand = materialize_and_measure(_usable(queries, id_col, vector_col), **measures)
     if not size["n_rows"] or not demand["n_rows"]:
         return empty_table(vectors.sparkSession, "query_id bigint, rank int, id bigint, score double")
@@ -67,18 +76,23 @@ def nearest_neighbours(
     probes = materialize(asking.withColumn("code", _code(coder, width, None)))
     wanted, radii = _measure_search(index, _sample(probes, _TRIAL_QUERIES, seed), width, k, recall)
     layout = Layout.for_size(size["n_rows"], cell_rows)
-    candidates = hamming_shortlists(probes, index, layout, wanted, radii, cell_rows).where("id <> query_id")
-
-    floats = lookup_join(lookup_join(candidates, stored, ["id"]), asking.toDF("query_id", "query"), ["query_id"])
-    scored = floats.select("query_id", "id", _dot(F.col("query"), vector).alias("score"))
+    n_blocks = ceil(size["n_rows"] / cell_rows)
+    candidates = hamming_shortlists(probes, index, layout, wanted, radii, cell_rows, n_blocks)
+    scored = _rerank(candidates, asking, stored, width, k, cell_rows)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return scored.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
 
 def hamming_shortlists(
-    queries: DataFrame, index: DataFrame, layout: Layout, wanted: int, likely_radii: list[int], cell_rows: int
-) -> DataFrame:
-    """Per ``query_id``, every ``id`` within the least Hamming radius that holds ``wanted`` of them.
+    queries: DataFrame,
+    index: DataFrame,
+    layout: Layout,
+    wanted: int,
+    likely_radii: list[int],
+    cell_rows: int,
+    n_blocks: int = 1,
+) -> Shortlists:
+    """For each query, every id within the least Hamming radius that holds ``wanted`` of them.
 
     Both tables have ``id`` and ``code``. The search goes on one ring at a time, each time with the queries that are
     still short. Within a ring it goes straight to the greatest of the ``likely_radii``.
@@ -96,9 +110,34 @@ def hamming_shortlists(
         short = settled.join(queries.selectExpr("id AS query_id", "code"), "left_anti").toDF("id", "code")
         (queries, facts), reached = materialize_and_measure(short, n_short=F.count("*")), radius
         if not facts["n_short"]:
-            return settled.join(pairs).where(F.col("bits") <= F.col("radius")).select("query_id", "id")
+            break
         if radius >= CODE_BITS:
             raise ValueError(f"the index holds fewer than {wanted} codes")
+    lists = pairs.groupBy("query_id", _block(n_blocks)).agg(F.collect_list(F.struct("id", "bits")).alias("found"))
+    ids = F.filter("found", lambda pair: pair["bits"] <= F.col("radius"))["id"].alias("ids")
+    return Shortlists(settled.join(lists).select("query_id", "cell", ids), n_blocks)
+
+
+def _rerank(
+    shortlists: Shortlists, queries: DataFrame, stored: DataFrame, width: int, k: int, cell_rows: int
+) -> DataFrame:
+    """The ``k`` best of each shortlist. A query's vector travels once per block, not once per candidate."""
+
+    def score_block(rows: pa.Table) -> pa.Table:
+        asked, block = rows.filter(rows["is_probe"]), rows.filter(pc.invert(rows["is_probe"])).sort_by("id")
+        ids, vectors, best = block["id"].to_numpy(), _matrix(block["vector"], width), []
+        for query_id, query, listed in zip(asked["id"].to_pylist(), _matrix(asked["vector"], width), asked["ids"]):
+            others = np.setdiff1d(listed.values.to_numpy(), query_id, assume_unique=True)
+            places = np.minimum(np.searchsorted(ids, others), len(ids) - 1)
+            places = places[ids[places] == others]
+            scores = (vectors[places] * query).sum(axis=1)
+            top = np.lexsort((places, -scores))[:k]
+            best.append((np.full(len(top), query_id), ids[places[top]], scores[top]))
+        return pa.table([np.concatenate(column) for column in zip(*best)], names=["query_id", "id", "score"])
+
+    asking = lookup_join(shortlists.rows.withColumnRenamed("query_id", "id"), queries, ["id"])
+    blocks = _cell_groups(stored.select("*", _block(shortlists.n_blocks)), materialize(asking), cell_rows)
+    return blocks.applyInArrow(score_block, "query_id bigint, id bigint, score double")
 
 
 def _measure_search(index: DataFrame, trials: pa.Table, width: int, k: int, recall: float) -> tuple[int, list[int]]:
@@ -140,20 +179,21 @@ def _in_cells(rows: DataFrame, layout: Layout, radius: int) -> DataFrame:
     return rows.select("id", "code").mapInArrow(visit, "id bigint, code array<bigint>, cell bigint")
 
 
-def _cell_groups(entries: DataFrame, probes: DataFrame, cell_rows: int) -> DataFrame:
-    """Both sides with their ``cell``. In a crowded one each side is dealt into lots, and meets the other's lots."""
+def _cell_groups(entries: DataFrame, probes: DataFrame, cell_rows: int) -> GroupedData:
+    """Both sides by their ``cell``. In a crowded one each side is dealt into lots, and meets the other's lots."""
     is_probe = F.col("is_probe")
-    both = entries.withColumn("is_probe", F.lit(False)).union(probes.withColumn("is_probe", F.lit(True)))
+    marked = entries.withColumn("is_probe", F.lit(False))
+    both = marked.unionByName(probes.withColumn("is_probe", F.lit(True)), allowMissingColumns=True)
     sides = {"entry_lot": ~is_probe, "probe_lot": is_probe}
     n_lots = (F.ceil(F.count_if(is_own) / (2 * cell_rows)).alias(name) for name, is_own in sides.items())
     dealt = lookup_join(both, both.groupBy("cell").agg(*n_lots).where("entry_lot > 0 AND probe_lot > 0"), ["cell"])
     for name, is_own in sides.items():
         lots = F.when(is_own, F.array(F.pmod(F.xxhash64("id"), name))).otherwise(F.sequence(F.lit(0), F.col(name) - 1))
         dealt = dealt.withColumn(name, F.explode(lots))
-    return dealt
+    return spread_by(dealt, "cell", *sides).groupBy("cell", *sides)
 
 
-def _search(cells: DataFrame, layout: Layout, reached: int, radius: int, wanted: int) -> DataFrame:
+def _search(cells: GroupedData, layout: Layout, reached: int, radius: int, wanted: int) -> DataFrame:
     """Per query and cell, the ids of the codes beyond ``reached`` and within ``radius``, and their distances."""
 
     def search_cell(rows: pa.Table) -> pa.Table:
@@ -167,8 +207,11 @@ def _search(cells: DataFrame, layout: Layout, reached: int, radius: int, wanted:
             found.append(pa.record_batch([query_ids[owners], *lists], schema=_FOUND))
         return pa.Table.from_batches(found, _FOUND).combine_chunks()
 
-    group = ("cell", "entry_lot", "probe_lot")
-    return spread_by(cells, *group).groupBy(*group).applyInArrow(search_cell, from_arrow_schema(_FOUND))
+    return cells.applyInArrow(search_cell, from_arrow_schema(_FOUND))
+
+
+def _block(n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("cell")
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
