@@ -140,17 +140,17 @@ def test_a_missing_sun_is_worked_out_from_the_time_or_reported(spark, tmp_path):
     assert rows_of(report) == [(RUN_DAY, L8_PRODUCT, "sun_from_time"), (RUN_DAY, TWIN, "no_sun_position")]
 
 
-def test_margins_are_masked_across_blocks_in_three_shuffles_of_tiles(spark, tmp_path, setting, monkeypatch):
+def test_margins_are_masked_across_blocks_in_one_shuffle_of_tiles(spark, tmp_path, setting, monkeypatch):
     setting(blocks.BLOCK_SETTING, 1)
-    shuffled, send = [], blocks._sent_to_blocks
-    monkeypatch.setattr(blocks, "_sent_to_blocks", lambda tiles, margin: shuffled.append(tiles) or send(tiles, margin))
+    sent, send = [], blocks.addressed
+    monkeypatch.setattr(blocks, "addressed", lambda rows, *corners: sent.append(rows.columns) or send(rows, *corners))
     y, x = np.indices((58, 100))
     cloud = [(row, column) for row in range(10, 24) for column in range(70, 86) if row % 13 != 10 or column % 15 != 10]
     shadow = [(row, column) for row in range(10, 24) for column in range(30, 46)]
     near = [np.hypot(y - row, x - column) <= reach for at, reach in ((cloud, 5), (shadow, 10)) for row, column in at]
     found = process(spark, tmp_path, planted_tiles(), [mtl_row(L8_PRODUCT)], settings=WITH_MARGINS)
     assert found == [(L8_PRODUCT, None, np.any(near, axis=0).sum())]
-    assert len(shuffled) == 3 and not any("evi" in tiles.columns for tiles in shuffled)
+    assert sum("tile_y" in columns for columns in sent) == 1
 
 
 def test_thresholds_reach_the_detection(spark, tmp_path):

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from verdance.scaling.lookup import Lookup
+from verdance.scaling.staging import task_count
 from verdance.sources import storage
-from verdance.sources.tables import clustered, empty_table
+from verdance.sources.tables import empty_table
 
 _BATCH = re.compile(r".*/batch=([^/]+)")
 
@@ -39,7 +40,9 @@ class BatchFolders:
             return
         name = f"{max(stored, default=-1) + 1 if number is None else number:010d}-{uuid.uuid4().hex[:8]}"
         placed = rows.select(*self._columns, self._partition.alias(self._partition_name))
-        in_order = clustered(placed, [self._partition_name]).sortWithinPartitions(self._partition_name, *self._keys)
+        order = (self._partition_name, *self._keys)
+        # Ranges share a hot partition among tasks, and many small ones too.
+        in_order = placed.repartitionByRange(task_count(self._spark), *order).sortWithinPartitions(*order)
         writer = in_order.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(self._partition_name).parquet(f"{self._path}/batch={name}")
 
