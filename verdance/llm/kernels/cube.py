@@ -40,7 +40,11 @@ def settle(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator)
 
     roundings = np.array(list(product((0.0, 1.0), repeat=len(open_units))))
     size_error, row_error = np.abs((roundings - chances[open_units]) @ totals[open_units]).T
-    chances[open_units] = roundings[np.lexsort((row_error, size_error))[0]]
+    first = np.lexsort((row_error, size_error))[0]
+    best = roundings[np.isclose(size_error, size_error[first]) & np.isclose(row_error, row_error[first])]
+    # Equally good roundings are drawn by the chances of what they take, so a tie favours no unit.
+    odds = best @ chances[open_units] + _TOLERANCE
+    chances[open_units] = best[random.choice(len(best), p=odds / odds.sum())]
     return chances
 
 
