@@ -78,7 +78,7 @@ def test_no_rows_and_no_filters(spark):
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 def test_signals_of_odd_rows(spark, setting, broadcast_bytes):
     setting(BROADCAST_SETTING, broadcast_bytes)
-    rows = [(None, "Éa A a a"), (1, "Éa A a a"), (1, "Éa A a a"), (2, "Éa A a a"), (3, ""), (4, None), (5, "🙂|\x85\x0bb")]
+    rows = [*((key, "Éa A a a") for key in (None, 1, 1, 2)), (3, ""), (4, None), (5, "🙂|\x85\x0bb")]
     docs = with_clashing_columns(table(spark, "doc_id bigint, text string", rows))
     assert rows_of(text_signals(docs)) == [
         *((key, 4, 3, 8, 1, False, key == 2) for key in (None, 1, 1, 2)),

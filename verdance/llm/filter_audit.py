@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from itertools import accumulate, permutations
 from math import factorial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
