@@ -114,6 +114,10 @@ def test_alerts_reach_across_months_but_no_further_than_they_must(spark, tmp_pat
     (tmp_path / "aside").rename(far)
     assert rows_of(job.read()) == [(7, days[1], 0.5, days[0], 1.0), (7, days[2], 0.25, days[1], 0.5)]
 
+    # The months of these two days hold the last alert, but not the day that it is measured against.
+    absorb(2, (date(2020, 6, 1), 0.5), (date(2021, 5, 20), 0.5))
+    assert rows_of(job.read(), "capture_date") == [(days[1],), (days[2],)]
+
 
 def test_publishing_reads_little_of_what_earlier_runs_stored(spark, tmp_path):
     def publish(count: int, day: str) -> None:

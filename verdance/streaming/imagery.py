@@ -130,7 +130,9 @@ class FieldAlerts(StreamJob):
             .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.bool_or(is_new).alias("is_new"))
             .withColumn("evi", F.col("total") / F.col("n"))
         )
-        is_changed = is_new | F.lag(is_new).over(Window.partitionBy("field_id").orderBy(day))
+        # A day further on is not affected, and its true previous day may lie in a month that wasn't read.
+        is_near = F.datediff(day, "previous_date") <= MAX_DROP_DAYS
+        is_changed = is_new | (is_near & F.lag(is_new).over(Window.partitionBy("field_id").orderBy(day)))
         judged = with_previous_day(days).withColumns({"is_changed": is_changed, "is_alert": is_sharp_drop()})
         self._days.append(judged.where("is_changed"), batch_id)
 
