@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import rows_of, table
 from tests.comparison import assert_same_rows
@@ -13,7 +14,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, run_corpus_sql, with_
 from verdance.llm import decontamination, queries, queries_sql
 from verdance.llm.decontamination import drop_contaminated, find_contamination
 from verdance.llm.kernels.winnowing import winnow
-from verdance.scaling.lookup import BROADCAST_SETTING
+from verdance.scaling.lookup import BROADCAST_SETTING, Lookup
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -56,6 +57,23 @@ def test_repetitive_texts_with_a_full_filter_and_a_benchmark_too_large_to_broadc
     check_overlaps(find_contamination(documents(spark, texts), table(spark, BENCHMARK, items)), texts, items)
 
 
+def test_a_prompt_shared_by_thousands_of_items_and_documents_is_resolved_once(spark, monkeypatch):
+    prompt, n, lookups, measure = prose(6, 12), 3000, [], Lookup.__init__
+
+    def measure_and_note(lookup, *arguments, **measures):
+        measure(lookup, *arguments, **measures)
+        lookups.append(lookup)
+
+    monkeypatch.setattr(Lookup, "__init__", measure_and_note)
+    items = table(spark, BENCHMARK, [(item, f"{prompt} q{item}") for item in range(n)] + [(n, "a short item")])
+    texts = [f"d{doc} {prompt}" for doc in range(n)] + [f"{prompt} q7 a short item", "a short item", "clean"]
+    summary = {"n_items": F.count("item_id"), "last_item": F.max("item_id")}
+    found = find_contamination(documents(spark, texts), items, item_summary=summary).select("id", *summary)
+    expected = [(doc, n, n - 1) for doc in range(n)] + [(n, n + 1, n), (n + 1, 1, n), (n + 2, 0, None)]
+    assert sorted(map(tuple, found.collect())) == expected
+    assert max(lookup.facts["n_bytes"] for lookup in lookups) < 500 * n
+
+
 def test_odd_rows_and_clashing_columns(spark):
     ending = " ".join(ODD_TEXTS[-1].split()[-12:])
     items = [(1, None), (2, "?!"), (3, "X"), (4, "the same"), (4, "the same"), (10, "same text"), (None, "34")]

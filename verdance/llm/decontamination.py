@@ -7,6 +7,7 @@ no hash collision can raise a false alarm.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 import numpy as np
@@ -18,10 +19,12 @@ from verdance.llm.columns import with_fields
 from verdance.llm.decisions import document_key, repeat_rows
 from verdance.llm.kernels.winnowing import FILTER_SHIFTS, count_words, winnow
 from verdance.scaling.lookup import Lookup, lookup_join
-from verdance.scaling.staging import materialize
+from verdance.scaling.staging import materialize, spread_by
 
 _MARKS = "marks array<struct<fingerprint bigint, length int, first_word bigint, words array<string>>>"
 _MAX_FILTER_WORDS = 1 << 21
+_WINDOW = ["fingerprint", "window"]
+_NO_ITEMS = ""
 
 
 def find_contamination(
@@ -32,6 +35,7 @@ def find_contamination(
     gram_words: int = 6,
     id_col: str = "doc_id",
     text_col: str = "text",
+    item_summary: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """For every row its ``id``, ``n_words``, the ``spans`` shared with the benchmark, and the ``item_ids`` they are in.
 
@@ -43,66 +47,102 @@ def find_contamination(
     Texts are read once and never shuffled: a Bloom filter of at most 16 MiB lets through only the fingerprints that
     the benchmark may have. The benchmark itself can be of any size.
 
+    A prompt that many items share makes for long lists. Hits therefore carry only a digest of their window's items,
+    and all documents with the same digests have theirs looked up once. ``item_summary`` names aggregates over the
+    distinct ``item_id`` to return in place of the list, which is then never copied to the documents. They must ignore
+    nulls, as a clean document has just a null item.
+
     Null and empty texts have no words, on either side. Repeated rows each get their row, and a repeated item id is
     listed once. An item with a null id covers words but is not listed. Other columns are not read, and an empty
     benchmark leaves all documents clean.
     """
-    windows = Lookup(
-        _item_windows(benchmark, window_words, gram_words), ["fingerprint", "window"], lengths=F.collect_set("length")
+    occurrences = materialize(_item_windows(benchmark, window_words, gram_words))
+    windows = _distinct_windows(occurrences)
+    marked, hits = _hits(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), windows, gram_words)
+    by_row = hits.groupBy("row").agg(
+        _union(F.sequence("start", F.col("stop") - 1)).alias("covered"),
+        F.sort_array(F.collect_set("holders")).alias("holders"),
     )
-    known = Lookup(windows.table.select("fingerprint", "length").distinct(), ["fingerprint", "length"])
-    lengths, bloom = sorted(windows.facts["lengths"]), _bloom_filter(known)
+    shared = {"spans": _runs(F.col("covered")), "item_set": F.sha2(F.to_json("holders"), 256)}
+    overlaps = Lookup(by_row.withColumns(shared).drop("covered"), ["row"])
 
-    def winnow_documents(texts: list[bytes]) -> dict:
-        n_words, marks = winnow(texts, lengths, gram_words, bloom)
-        return {"n_words": n_words, "marks": marks}
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = with_fields(texts, text_record("text", f"n_words bigint, {_MARKS}", winnow_documents)).drop("text")
-    marked = materialize(marked.withColumn("row", F.monotonically_increasing_id()))
-
-    shared = windows.join(_extend(known.join(marked.select("row", F.inline("marks")), "left_semi"), "row"))
-    by_row = shared.groupBy("row").agg(
-        _union(F.sequence("start", F.col("stop") - 1)).alias("covered"), _union(F.col("item_ids")).alias("item_ids")
-    )
-    overlaps = by_row.select("row", _runs(F.col("covered")).alias("spans"), "item_ids")
-    found = lookup_join(marked.drop("marks"), overlaps, ["row"], "left")
-    return found.select("id", "n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")))
+    aggregates = item_summary or {"item_ids": F.sort_array(F.collect_list("item_id"))}
+    items = _items_of_sets(overlaps.table, windows.join(occurrences))
+    summaries = items.groupBy("item_set").agg(*(value.alias(name) for name, value in aggregates.items()))
+    found = overlaps.join(marked, "left").fillna({"item_set": _NO_ITEMS})
+    described = lookup_join(found, summaries, ["item_set"])
+    return described.select("id", "n_words", F.coalesce("spans", F.array()).alias("spans"), *aggregates)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    window_words: int = 10,
+    gram_words: int = 6,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that share no window with the benchmark.
+    """The rows, unchanged, that share no window with the benchmark. Which items the others hit is not looked up.
 
     Null and empty texts stay. Rows are told apart by id and text together, so a null or shared id takes no clean
     text along. Repeated rows all stay or all go, and no column is replaced, whatever its name.
     """
     key = document_key(id_col, text_col)
-    keyed = docs.select(key.alias("doc_id"), F.col(text_col).alias("text"))
-    hit = find_contamination(keyed, benchmark, window_words=window_words).where(F.size("spans") > 0)
-    return repeat_rows(docs, key, hit.select(F.col("id").alias("key"), F.lit(0).alias("copies")).distinct())
+    windows = _distinct_windows(_item_windows(benchmark, window_words, gram_words))
+    _, hits = _hits(docs.select(key.alias("id"), F.col(text_col).alias("text")), windows, gram_words)
+    return repeat_rows(docs, key, hits.select(F.col("id").alias("key"), F.lit(0).alias("copies")).distinct())
 
 
 def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
-    """Every distinct window of the benchmark with its fingerprint, its length and the items that have it."""
+    """Every window of every item once, with its fingerprint and its length."""
 
     def winnow_items(texts: list[bytes]) -> dict:
         lengths = [min(window_words, count_words(text)) or 1 for text in texts]
         return {"marks": [winnow([text], [length], gram_words)[1][0] for text, length in zip(texts, lengths)]}
 
     marks = benchmark.select("item_id", F.inline(text_record("text", _MARKS, winnow_items)["marks"]))
-    windows = _extend(marks, "item_id").withColumn("length", (F.col("stop") - F.col("start")).cast("int"))
-    return windows.groupBy("fingerprint", "window", "length").agg(F.collect_set("item_id").alias("item_ids"))
+    length = (F.col("stop") - F.col("start")).cast("int")
+    return _extend(marks, "item_id").select(*_WINDOW, length.alias("length"), "item_id").distinct()
+
+
+def _distinct_windows(occurrences: DataFrame) -> Lookup:
+    """Each window with ``holders``, 128 bits that stand for the set of its items and are summed up without order."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low"))
+    windows = occurrences.groupBy(*_WINDOW, "length").agg(F.struct(*halves).alias("holders"))
+    return Lookup(windows, _WINDOW, lengths=F.collect_set("length"))
+
+
+def _hits(texts: DataFrame, windows: Lookup, gram_words: int) -> tuple[DataFrame, DataFrame]:
+    """Each text's ``row`` number, ``id`` and ``n_words``, and all places where one of the windows stands in them."""
+    known = Lookup(windows.table.select("fingerprint", "length").distinct(), ["fingerprint", "length"])
+    lengths, bloom = sorted(windows.facts["lengths"]), _bloom_filter(known)
+
+    def winnow_documents(texts: list[bytes]) -> dict:
+        n_words, marks = winnow(texts, lengths, gram_words, bloom)
+        return {"n_words": n_words, "marks": marks}
+
+    marked = with_fields(texts, text_record("text", f"n_words bigint, {_MARKS}", winnow_documents)).drop("text")
+    marked = materialize(marked.withColumn("row", F.monotonically_increasing_id()))
+    candidates = known.join(marked.select("row", "id", F.inline("marks")), "left_semi")
+    return marked.drop("marks"), windows.join(_extend(candidates, "row", "id"))
+
+
+def _items_of_sets(overlaps: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """A row for each ``item_id`` of each distinct ``item_set``, and a null one for the set of clean documents."""
+    sets = spread_by(overlaps.select("item_set", F.explode("holders").alias("holders")).distinct(), "item_set")
+    items = lookup_join(sets, occurrences.select("holders", "item_id").distinct(), ["holders"])
+    clean = overlaps.sparkSession.range(1).select(F.lit(_NO_ITEMS).alias("item_set"))
+    return items.select("item_set", "item_id").distinct().unionByName(clean, allowMissingColumns=True)
 
 
-def _extend(marks: DataFrame, owner: str) -> DataFrame:
+def _extend(marks: DataFrame, *owner: str) -> DataFrame:
     """Grow each fingerprint into the windows of words that kept it."""
     shifts = marks.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))))
     start = F.col("first_word") + F.col("shift")
     window = F.array_join(F.slice("words", F.col("shift") + 1, F.col("length")), " ")
     stop = start + F.col("length")
-    return shifts.select(owner, "fingerprint", window.alias("window"), start.alias("start"), stop.alias("stop"))
+    return shifts.select(*owner, "fingerprint", window.alias("window"), start.alias("start"), stop.alias("stop"))
 
 
 def _bloom_filter(known: Lookup) -> np.ndarray:

@@ -108,12 +108,15 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in 10-word windows of benchmark items, and a digest of those items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
-    return find_contamination(docs, benchmark, window_words=10).select(
+    items = {
+        "n_items": F.count("item_id"),
+        "items_sha256": F.sha2(_listed(F.collect_list(F.col("item_id").cast("string"))), 256),
+    }
+    return find_contamination(docs, benchmark, window_words=10, item_summary=items).select(
         F.col("id").alias("doc_id"),
         "n_words",
         n_hit.alias("n_hit"),
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(_listed(F.col("item_ids").cast("array<string>")), 256).alias("items_sha256"),
+        *items,
         (F.size("spans") > 0).alias("contaminated"),
     )
 
