@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows, run_sql
 from tests.plain import rasters
+from verdance.grids import SHADOW, WATER
 from verdance.operators.imagery.bands import role_layers, stack_tiles
 from verdance.operators.imagery.blocks import BLOCK_SETTING
 from verdance.operators.masking import class_mask, cloud_shapes, shadows
@@ -27,6 +29,7 @@ from verdance.operators.masking.cloud_detection import CloudDetection, spectral_
 from verdance.queries import clouds as cloud_queries
 from verdance.queries.common_sql import CALIBRATED, COUNTS, MTL
 from verdance.scaling.staging import materialize
+from verdance.sensors import L8
 
 
 @pytest.fixture(params=[1, 3, 16])
@@ -169,6 +172,27 @@ def test_a_planted_scene_gets_all_six_classes(spark, setting):
     assert [names[at] for at in [(50, 15), (50, 85), (59, 50)]] == ["water", "snow", "fill"]
 
 
+def test_a_lake_draws_no_shadow_and_shaded_soil_is_no_water(spark):
+    """The lake lies between the cloud and its shadow, and has room for all of it. Both patches of soil look wet."""
+    scene, soil = planted_scene(), (900, 900, 900, 880, 860, 1000, 800, 10, 24_000, 24_000)
+    for values, count in zip(scene.values(), soil):
+        values[8:26, 49:68] = values[46, 12]
+        values[12:16, 28:40] = values[34:38, 20:24] = count
+    tiles = table(spark, "band_tiles", [row for band in scene for row in band_rows(L8_PRODUCT, band, scene[band])])
+    files = table(spark, "scene_files", [mtl_row(L8_PRODUCT)])
+    classes = class_mask.classify(materialize(spectral_stack(tiles, files, [L8])), files, [L8]).classes
+    counts = Counter(value for mask in classes.toArrow()["mask"].to_pylist() for value in mask)
+    assert (counts[SHADOW], counts[WATER]) == (PLANTED_SHADOW + 4 * 2, 18 * 19 + 10 * 10 + 4 * 4)
+
+
+def test_shadows_of_wide_scenes_agree_with_their_supplied_masks(spark, data_root):
+    inputs = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("wide_tiles", "wide_files"))
+    report = class_mask.mask_agreement(*inputs).toPandas()
+    is_supplied, is_detected = report.supplied_class == "shadow", report.detected_class == "shadow"
+    agreed = report.n_pixels[is_supplied & is_detected].sum()
+    assert agreed > 0.7 * report.n_pixels[is_supplied].sum() and agreed > 0.85 * report.n_pixels[is_detected].sum()
+
+
 def test_agreement_with_a_mask_that_calls_the_upper_half_clear(spark):
     bands = {**planted_scene(), "MASK": np.ones((30, 100))}
     tiles = [row for band, values in bands.items() for row in band_rows(L8_PRODUCT, band, values)]

@@ -312,7 +312,7 @@ def test_the_agreement_report_finds_clear_land_cloud_and_shadow(spark, data_root
     assert len(agreed) == 6 and agreed.share.min() > 0.85
     detected = report[report.detected_class == "shadow"].set_index("sensor")
     found = detected[detected.supplied_class == "shadow"]
-    assert found.share.min() > 0.6 and (found.n_pixels / detected.groupby("sensor").n_pixels.sum()).min() > 0.85
+    assert found.share.min() > 0.6 and (found.n_pixels / detected.groupby("sensor").n_pixels.sum()).min() > 0.9
 
 
 def test_publishing_twice_stores_every_tile_and_row_once(spark, tmp_path):

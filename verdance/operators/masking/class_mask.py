@@ -22,7 +22,13 @@ from verdance.operators.imagery.inventory import working_grids
 from verdance.operators.imagery.scene_geometry import scene_geometry
 from verdance.operators.imagery.vegetation import EVI_BANDS
 from verdance.operators.masking import shadows
-from verdance.operators.masking.cloud_detection import CloudDetection, CloudSettings, spectral_stack, stored_infrared
+from verdance.operators.masking.cloud_detection import (
+    CloudDetection,
+    CloudSettings,
+    is_open_water,
+    spectral_stack,
+    stored_infrared,
+)
 from verdance.operators.masking.cloud_shapes import (
     CLOUD_BUFFER_M,
     FINEST_PIXEL_M,
@@ -37,6 +43,9 @@ from verdance.sensors import SENSORS, Sensor
 
 SHADOW_BUFFER_M = 300
 
+# Ground that passes the water test without being open water. It counts as water unless a shadow explains it.
+_WATERLIKE = WATER + 1
+
 _GEOREFERENCE_DDL = "epsg int, origin_x double, origin_y double, pixel_m int"
 
 
@@ -89,14 +98,14 @@ def classify(
     margin, index = max(reach + settings.shadows.slack_pixels + 1, TILE), ["evi"] if with_index else []
     ground = store_in_blocks(scenes.part(F.lit(True), *GEOREFERENCE).join(detected), margin, *index)
     landscape = ground.drop(*index, *GEOREFERENCE)
-    shapes = shadows.clouds_and_hollows(landscape, "infrared", _smoothed_classes, settings.shadows)
+    shapes = shadows.clouds_and_hollows(landscape, "infrared", _smoothed_classes, settings.shadows, on_land=True)
     drifting = _with_drift(scenes.join(shapes).where(_is_sunlit()))
     shapes = materialize(drifting.select(*shapes.columns, "drift_y", "drift_x"), as_dealt=True)
 
     def paint(canvas: Canvas, cast: pa.Table) -> pa.Table:
         mask = _smoothed_classes(canvas)
         paint_shadows(canvas, mask, cast, settings.shadows)
-        mask = _widened(mask, canvas.scalar("pixel_m"), settings)
+        mask = _widened(np.where(mask == _WATERLIKE, WATER, mask), canvas.scalar("pixel_m"), settings)
         if not with_index:
             return canvas.own_tiles(mask=mask)
         tiles = canvas.own_tiles(mask=mask, evi=np.where(np.isin(mask, (CLOUD, SHADOW)), np.nan, canvas.layer("evi")))
@@ -180,7 +189,8 @@ def cloud_heights(tiles: DataFrame, suns: DataFrame, settings: ShadowSettings =
 
 def _detect(stack: DataFrame, settings: CloudSettings, with_index: bool) -> DataFrame:
     """Tiles of each pixel's ``surface``, ``infrared`` and if asked for its ``evi``, with their scene's ``rim``."""
-    surface = F.when(F.col("is_snow"), SNOW).when(F.col("is_water"), WATER).otherwise(CLEAR)
+    wet = F.when(is_open_water(settings), WATER).otherwise(_WATERLIKE)
+    surface = F.when(F.col("is_snow"), SNOW).when(F.col("is_water"), wet).otherwise(CLEAR)
     layers = {
         "surface": (surface * F.when(F.col("is_cloud"), -1).otherwise(1)).cast("tinyint"),
         "infrared": stored_infrared(),

@@ -139,6 +139,11 @@ def stored_infrared() -> Column:
     return radiometry.stored((F.col("nir") + F.col("swir1")) / 2)
 
 
+def is_open_water(settings: CloudSettings) -> Column:
+    """Whether a spectral pixel is surely water. Shaded bare soil passes the water test too, but reflects at 2.2 µm."""
+    return F.col("is_water") & (F.col("swir2") < settings.cloud_min_swir2)
+
+
 class CloudDetection:
     """The thresholds of each scene of a spectral stack, and the clouds that follow from them.
 
@@ -183,10 +188,9 @@ class CloudDetection:
     def _clear_sky_levels(self, with_rim: bool) -> DataFrame:
         """A band records at most 65,536 different values, so counting each first leaves a small table per scene."""
         low, high, celsius = self._settings.low_percentile, self._settings.high_percentile, F.col("celsius")
-        is_clear_water = F.col("is_water") & (F.col("swir2") < self._settings.cloud_min_swir2)
         samples = [
             (F.when(_is_clear_land(), celsius), {"cold_land": low, "warm_land": high}),
-            (F.when(is_clear_water, celsius), {"warm_water": high}),
+            (F.when(is_open_water(self._settings), celsius), {"warm_water": high}),
         ]
         if with_rim:
             samples.append((F.when(_is_clear_land(), stored_infrared()), {"rim": low}))

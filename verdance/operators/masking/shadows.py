@@ -71,19 +71,27 @@ def shadow_candidates(tiles: DataFrame, settings: ShadowSettings = ShadowSetting
 
 
 def clouds_and_hollows(
-    tiles: DataFrame, layer: str, classes_of: ClassReader, settings: ShadowSettings = ShadowSettings()
+    tiles: DataFrame,
+    layer: str,
+    classes_of: ClassReader,
+    settings: ShadowSettings = ShadowSettings(),
+    on_land: bool = False,
 ) -> DataFrame:
     """The fragments of all clouds, and each block's dark pixels of ``layer`` as one more whose cloud is ``HOLLOW``.
 
     If the tiles have a column ``rim``, water stands at least that high, so that a shadow at the edge of a scene is
     still a hollow. For ``outside_clouds``, the pixels along that edge are one more fragment, ``BORDER``.
+
+    A lake is dark under any sky. ``on_land`` leaves the class water out of the hollows, so that it neither draws a
+    cloud to the wrong height nor is taken for its shadow.
     """
     has_rim = "rim" in tiles.columns
 
     def step(canvas: Canvas, labels: np.ndarray, levels: np.ndarray) -> pa.Table:
         if has_rim and canvas.scalar("rim") is not None:
             levels = np.maximum(levels, int(canvas.scalar("rim")))
-        hollows = np.where(levels > canvas.layer(layer) + settings.min_depth, HOLLOW, LOWEST)
+        is_dark = levels > canvas.layer(layer) + settings.min_depth
+        hollows = np.where(is_dark & (classes_of(canvas) != WATER) if on_land else is_dark, HOLLOW, LOWEST)
         borders = [np.where(_is_border(canvas.layer(layer)), BORDER, LOWEST)] if settings.outside_clouds else []
         return pa.concat_tables([label_runs(canvas, shapes) for shapes in (labels, hollows, *borders)])
 
@@ -169,11 +177,8 @@ def paint_shadows(canvas: Canvas, mask: np.ndarray, cast: pa.Table, settings: Sh
     is_border = pc.equal(cast["cloud"], BORDER)
     seen = _hollows_and_clouds(cast.filter(pc.invert(is_border)))
     is_dark, is_under = (_Runs(frame, rows).covered(rows["dy"], rows["dx"]) for rows in seen)
-    is_under &= ~np.isnan(mask)
-    is_reached = is_under | (_swept(frame, cast.filter(is_border)) & ~np.isnan(mask))
-    # Water is dark anyway, so it gets no benefit of the doubt.
-    is_beside = (squared_distance(is_reached, slack) <= slack**2) & (mask != WATER)
-    mask[(is_under | is_beside) & is_dark & (mask != CLOUD)] = SHADOW
+    is_reached = (is_under | _swept(frame, cast.filter(is_border))) & ~np.isnan(mask)
+    mask[(squared_distance(is_reached, slack) <= slack**2) & is_dark & (mask != CLOUD)] = SHADOW
 
 
 def _is_border(values: np.ndarray) -> np.ndarray:
