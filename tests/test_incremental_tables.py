@@ -26,12 +26,15 @@ def bytes_in(folder: Path) -> int:
     return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
 
 
+def file_counters(spark) -> list:
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+
+
 def shares_moved(spark, folder: Path, job: Callable[[], object]) -> tuple[float, float]:
     """What a job reads from any file, and what it adds to a folder, as shares of what the folder held."""
 
     def bytes_read() -> int:
-        counters = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
-        return sum(counter.getBytesRead() for counter in counters)
+        return sum(counter.getBytesRead() for counter in file_counters(spark))
 
     # Hadoop doesn't count vectored reads.
     spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
@@ -89,6 +92,19 @@ def test_a_batch_of_new_scenes_reads_under_a_tenth_of_the_work_list(spark, tmp_p
     assert read < 0.1 and written < 0.01 and spark.read.parquet(f"{tmp_path}/work_list").count() == 60_050
 
 
+def test_a_batch_of_new_scenes_stores_no_copy_of_a_large_catalogue(spark, tmp_path):
+    def bytes_written() -> int:
+        return sum(counter.getBytesWritten() for counter in file_counters(spark))
+
+    scene = F.substring(F.sha2("url", 256), 1, 16)
+    row = F.concat(F.lit("/maps/"), scene, F.lit(".tif")).alias("file_location"), F.lit(DAY).alias("capture_date")
+    listings(spark, range(120_000)).select(*row).write.parquet(f"{tmp_path}/catalogue")
+    job, before = NewScenes(str(tmp_path), spark.range(0), SceneFilter(DAY), f"{tmp_path}/catalogue"), bytes_written()
+    job.absorb(listings(spark, range(119_950, 120_050)).withColumn("scene_id", scene), 0)
+    assert bytes_written() - before < 0.1 * bytes_in(tmp_path / "catalogue")
+    assert rows_of(job.read(), "url") == rows_of(listings(spark, range(120_000, 120_050)), "url")
+
+
 def test_a_granule_reads_under_a_tenth_of_the_running_mosaic(spark, tmp_path):
     job, places = RunningMosaic(spark, str(tmp_path)), dict(tile_y="int(id % 100)", tile_x="int(id div 100 * 2000)")
     job.absorb(job.prepare(noisy_tiles(spark, 3000, **places)), 0)

@@ -23,6 +23,12 @@ def published_scenes(catalogue: DataFrame, since: date = PUBLISHED_SINCE) -> Dat
     return recent.select(published_scene_id(F.col("file_location")).alias("scene_id")).distinct()
 
 
+def rows_naming(catalogue: DataFrame, scenes: DataFrame) -> DataFrame:
+    """The catalogue rows of the given ``scene_id``. For a few of them, the rest is neither shuffled nor stored."""
+    named = catalogue.withColumn("scene_id", published_scene_id(F.col("file_location")))
+    return lookup_join(named, scenes.select("scene_id").distinct(), ["scene_id"], "left_semi").drop("scene_id")
+
+
 def unpublished(scenes: DataFrame, catalogue: DataFrame, since: date = PUBLISHED_SINCE) -> DataFrame:
     """The rows whose ``scene_id`` is not published. This is what makes daily runs incremental."""
     return lookup_join(scenes, published_scenes(catalogue, since), ["scene_id"], "left_anti").select(*scenes.columns)

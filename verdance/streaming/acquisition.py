@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from verdance.functions.keys import month_key, named_month
 from verdance.functions.paths import folder_of, leading_segments, segment_count
-from verdance.operators.acquisition.catalogue import unpublished
+from verdance.operators.acquisition.catalogue import rows_naming, unpublished
 from verdance.operators.acquisition.folders import listed_folders
 from verdance.operators.acquisition.selection import SceneFilter, wanted_entries
 from verdance.operators.acquisition.transfers import ARCHIVE, LANDING
@@ -23,8 +23,9 @@ from verdance.streaming.base import StreamJob
 class NewScenes(StreamJob):
     """From a stream of index entries, append each wanted, unpublished URL to a work list exactly once.
 
-    The catalogue is read anew for every batch. The work list itself remembers what was emitted, so a URL that is
-    listed again years later needs no state to be recognised. A batch reads only its own sensing months of that list.
+    The catalogue is scanned anew for every batch, and only the rows of the batch's scenes are kept. The work list
+    itself remembers what was emitted, so a URL that is listed again years later needs no state to be recognised. A
+    batch reads only its own sensing months of that list.
     """
 
     def __init__(self, folder: str, cells: DataFrame, rules: SceneFilter, catalogue_path: str):
@@ -38,7 +39,8 @@ class NewScenes(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         catalogue = read_table(self.spark, self._catalogue_path, SCHEMAS["published_granules"])
-        urls = materialize(unpublished(batch.distinct(), catalogue).select("sensor", "url").distinct())
+        entries = materialize(batch.distinct())
+        urls = materialize(unpublished(entries, rows_naming(catalogue, entries)).select("sensor", "url").distinct())
         new = urls.join(self._work_list.rows_for(urls), urls.columns, "left_anti")
         self._work_list.append(new.withColumn("folder", folder_of(F.col("url"))), batch_id)
 
