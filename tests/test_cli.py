@@ -105,7 +105,7 @@ def test_a_day_that_stops_in_every_stage_still_reaches_the_archive(spark, root,
     stopped, write_note = [], daily.storage.write_note
 
     def stop_once(session, marker: str, text: str) -> None:
-        stage = "zones" if "/zones/" in marker else marker.rpartition("/")[2]
+        stage = next((name for name in ("fields", "zones") if f"/{name}/" in marker), marker.rpartition("/")[2])
         if stage not in stopped:
             stopped.append(stage)
             raise InterruptedError
@@ -115,11 +115,11 @@ def test_a_day_that_stops_in_every_stage_still_reaches_the_archive(spark, root,
         return dict(rows_of(spark.read.parquet(f"{root}/out/counts/run_day={run_day}"), "stage", "n_scenes"))
 
     monkeypatch.setattr(daily.storage, "write_note", stop_once)
-    for _ in range(6):
+    for _ in range(7):
         with pytest.raises(InterruptedError):
             main(f"{command} {DAY}".split())
     main(f"{command} {DAY}".split())
-    assert stopped == ["zones", "select", "validate", "download", "process", "archive"]
+    assert stopped == ["fields", "zones", "select", "validate", "download", "process", "archive"]
     assert counts("2022-03-15") == dict(selected=2, valid=1, invalid=1, quarantined=0, published=1, archived=1)
     assert rows_of(spark.read.parquet(f"{root}/out/finished"), "n_pixels", "n_masked") == [(5800, PLANTED_CLOUD)]
     assert rows_of(spark.read.parquet(f"{root}/out/archived"), "n_archived", "can_be_cleared") == [(11, True)]
@@ -127,7 +127,7 @@ def test_a_day_that_stops_in_every_stage_still_reaches_the_archive(spark, root,
 
     main(f"{command} --run-day 2022-03-16".split())
     assert counts("2022-03-16") == dict(selected=1, valid=0, invalid=1, quarantined=0, published=0, archived=0)
-    assert len([*(root / "out" / "zones").rglob("*.txt")]) == 1
+    assert [len([*(root / "out" / name).rglob("*.txt")]) for name in ("fields", "zones")] == [1, 1]
 
 
 def test_failed_copies_hold_a_scene_back_and_leave_the_day_unfinished(spark, root, monkeypatch):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -13,6 +14,7 @@ from tests.plain.geometry import box_wkt
 from verdance.operators.acquisition import scene_reports
 from verdance.operators.acquisition.scenes import scene_entries
 from verdance.operators.spatial.shapes import extra_points
+from verdance.plans import selection
 from verdance.plans.scene_tables import SceneTable, load_scene_indexes
 from verdance.plans.selection import MapLayers, select_scenes
 from verdance.sources.scene_index import read_index_csv, write_index_csv
@@ -108,6 +110,20 @@ def test_bad_arguments_are_refused(spark, layers, tmp_path, sensor, region):
     assert not list(tmp_path.iterdir())
 
 
+def test_fields_are_repaired_again_only_when_a_live_one_changes(spark, layers, tmp_path, monkeypatch):
+    def outlines(layer, fields_dir: str | None = str(tmp_path)) -> list[tuple]:
+        return sorted(replace(layers, field_shapes=layer, fields_dir=fields_dir).field_outlines().collect())
+
+    layer = fields(spark, {1: "POLYGON((0 0,2 2,2 0,0 2,0 0))", 2: box_wkt(5, 5, 6, 6), 3: None})
+    expected = outlines(layer, None)
+    assert len(expected) == 2 and outlines(layer) == expected
+    with monkeypatch.context() as patch:
+        patch.delattr(selection, "live_fields")
+        deleted = fields(spark, {4: box_wkt(7, 7, 8, 8)}).withColumn("deleted", F.lit("T"))
+        assert outlines(layer.withColumn("crop", F.lit("rye")).union(deleted)) == expected
+    assert outlines(layer.where("field_id > 1")) == expected[1:] and outlines(layer.limit(0)) == []
+
+
 def test_an_index_survives_export_and_import(spark, tmp_path):
     texts = [None, "", " padded ", 'a,"b"\\', "two\nlines", "№"]
     common = dict(

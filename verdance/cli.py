@@ -238,7 +238,7 @@ def _copying(args: argparse.Namespace) -> dict:
 
 
 def _layers(spark: SparkSession, args: argparse.Namespace) -> MapLayers:
-    return MapLayers.read(spark, args.data, zones_dir=f"{args.output}/zones")
+    return MapLayers.read(spark, args.data, zones_dir=f"{args.output}/zones", fields_dir=f"{args.output}/fields")
 
 
 def _index(spark: SparkSession, data_dir: str, sensor: str, csv_path: str | None) -> DataFrame:

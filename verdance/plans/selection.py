@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from verdance.operators.acquisition.scenes import scene_entries
 from verdance.operators.acquisition.selection import SceneFilter, select_products
 from verdance.operators.spatial.coverage import Region, wanted_cells
-from verdance.operators.spatial.shapes import live_fields
+from verdance.operators.spatial.shapes import SHAPE, is_live_field, live_fields
 from verdance.scaling.staging import materialize
 from verdance.sensors import sensor_named, sensors_named
 from verdance.sources.manifests import SELECTED, runs_of_day, write_lists
 from verdance.sources.scene_index import read_index_csv
-from verdance.sources.tables import read_inputs
+from verdance.sources.tables import derived_table, read_inputs
 
 
 @dataclass(frozen=True)
@@ -25,23 +25,35 @@ class MapLayers:
     """The tables that say where the fields, countries and grid cells are.
 
     Countries and grids seldom change. With a ``zones_dir`` they are kept there as parsed, for later runs to reuse.
+    A ``fields_dir`` does the same for the repaired outlines of the live fields, until one of them changes.
     """
 
     field_shapes: DataFrame
     countries: DataFrame
     grid_cells: DataFrame
     zones_dir: str | None = None
+    fields_dir: str | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, zones_dir: str | None = None) -> MapLayers:
+    def read(
+        cls, spark: SparkSession, data_dir: str, zones_dir: str | None = None, fields_dir: str | None = None
+    ) -> MapLayers:
         """The layers in a folder of input tables."""
-        return cls(*read_inputs(spark, data_dir, "field_shapes", "countries", "grid_cells"), zones_dir)
+        return cls(*read_inputs(spark, data_dir, "field_shapes", "countries", "grid_cells"), zones_dir, fields_dir)
+
+    def field_outlines(self) -> DataFrame:
+        """The repaired shape of every live field."""
+
+        def repaired(layer: DataFrame) -> DataFrame:
+            return live_fields(layer).select("field_id", *SHAPE)
+
+        live = self.field_shapes.where(is_live_field()).select("field_id", "layer", "deleted", "geom")
+        return repaired(live) if self.fields_dir is None else derived_table(live, repaired, self.fields_dir)
 
     def wanted_cells(self, region: Region, sensors: Iterable[str], points: DataFrame | None = None) -> DataFrame:
         """The cells of the sensors' grids over the region's live fields and over any of the extra points."""
         grid = self.grid_cells.where(F.col("grid_system").isin([sensor_named(name).grid_system for name in sensors]))
-        fields = live_fields(self.field_shapes)
-        return wanted_cells(fields, region.outlines(self.countries), grid, points, self.zones_dir)
+        return wanted_cells(self.field_outlines(), region.outlines(self.countries), grid, points, self.zones_dir)
 
 
 def select_scenes(
