@@ -9,6 +9,8 @@ import json
 import random
 import shutil
 import zipfile
+from collections import Counter
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -20,6 +22,8 @@ from tests.llm.corpora import ODD_TEXTS, prose, run_corpus_sql, with_clashing_co
 from verdance.llm import queries, queries_sql
 from verdance.llm.archive_reader import index_entries, package_members, read_records, with_originals, written_packages
 from verdance.llm.archive_writer import write_archives
+from verdance.llm.kernels.index_pieces import piece_lines, plan_pieces
+from verdance.llm.kernels.warc_records import encode_record, walk_records
 from verdance.llm.kernels.zip_layout import DEFLATED, STORED, ZipWriter, list_members, member_chunks
 from verdance.scaling.lookup import BROADCAST_SETTING
 from verdance.sources.task_files import open_file
@@ -58,6 +62,35 @@ def foreign_package(path: Path, payloads: list[bytes], method: int = zipfile.ZIP
     return path
 
 
+def zipped(path: Path, stored: dict[str, bytes], deflated: dict[str, bytes] | None = None) -> Path:
+    with zipfile.ZipFile(path, "w") as package:
+        for contents, method in ((stored, zipfile.ZIP_STORED), (deflated or {}, zipfile.ZIP_DEFLATED)):
+            for name, content in contents.items():
+                package.writestr(name, content, method)
+    return path
+
+
+def resources(payloads: list[bytes]) -> list[bytes]:
+    """A compressed record per payload."""
+    headers = ({"WARC-Type": "resource", "WARC-Target-URI": f"u{number}"} for number in range(len(payloads)))
+    return list(map(encode_record, headers, payloads))
+
+
+def blocked_index(lines: list[bytes], n_summarised: int | None = None) -> dict[str, bytes]:
+    """An index of gzip blocks with three lines each, and its summary of all blocks or of the first few."""
+    blocks = [gzip.compress(b"".join(lines[at : at + 3])) for at in range(0, len(lines), 3)]
+    starts = list(accumulate(map(len, blocks[:-1]), initial=0))[:n_summarised]
+    summary = '!meta 0 {"format": "cdxj-gzip-1.0"}\n' + "".join(f'u)/ 2020 {{"offset": {at}}}\n' for at in starts)
+    return {"indexes/index.cdx.gz": b"".join(blocks), "indexes/index.idx": summary.encode()}
+
+
+def lines_by_piece(path: Path, piece_bytes: int) -> list[list[bytes]]:
+    with open_file(str(path)) as file:
+        plan = plan_pieces(file.read_at, list(list_members(file.read_at, file.size())), piece_bytes)
+        pieces = (piece_lines(file.read_at, member, *piece) for member in plan for piece in plan[member])
+        return [[line + b"\n" for some in piece for line in some if line] for piece in pieces]
+
+
 @pytest.mark.parametrize("zip64_limit", [50, 2**31])
 def test_members_are_found_in_classic_and_zip64_directories(tmp_path, monkeypatch, zip64_limit):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_limit)
@@ -153,6 +186,70 @@ def test_one_large_foreign_package_is_read_by_several_tasks(spark, tmp_path):
     assert [payload for _, payload, _ in found] == payloads and len({task for *_, task in found}) > 2
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 150, 5000, 10**6])
+def test_the_pieces_of_an_index_hold_every_line_once(tmp_path, piece_bytes):
+    lines = [b"%d" % n + b"x" * (9000 if n == 20 else n) + b"\n" for n in range(40)]
+    unsummarised = {"indexes/index.cdx.gz": blocked_index(lines)["indexes/index.cdx.gz"]}
+    plain = [{"indexes/a.cdxj": b"".join(lines)}, {"indexes/a.cdx": b"".join(lines)[:-1], "indexes/empty.cdxj": b""}]
+    for number, contents in enumerate([*plain, blocked_index(lines), blocked_index(lines, 9), unsummarised]):
+        pieces = lines_by_piece(zipped(tmp_path / f"{number}.wacz", contents), piece_bytes)
+        assert [line for piece in pieces for line in piece] == lines
+        assert len(pieces) > 2 or piece_bytes > 150 or contents is unsummarised
+
+
+def test_an_index_that_is_cut_off_or_wrongly_summarised_is_refused(tmp_path):
+    contents = blocked_index([b"line %d\n" % n for n in range(9)])
+    cut = {"indexes/index.cdx.gz": contents["indexes/index.cdx.gz"] + gzip.compress(b"lost\n")[:10]}
+    for number, damaged in enumerate([cut, contents | {"indexes/index.idx": b'u)/ 2020 {"offset": 25}'}]):
+        with pytest.raises(ValueError, match="middle of a gzip block"):
+            lines_by_piece(zipped(tmp_path / f"{number}.wacz", damaged), 20)
+
+
+def test_one_large_index_of_any_kind_is_shared_by_the_tasks(spark, tmp_path):
+    records = resources([b"page %d" % n for n in range(900)])
+    places = enumerate(zip(accumulate(map(len, records), initial=0), map(len, records)))
+    entries = (dict(url=f"u{n}", filename="a.warc.gz", offset=at, length=length) for n, (at, length) in places)
+    lines = [f"u)/ 2020 {json.dumps(entry)}\n".encode() for entry in entries]
+    archive, index = {"archive/a.warc.gz": b"".join(records)}, {"indexes/a.cdxj": b"".join(lines)}
+    for number, contents in enumerate([[archive | index], [archive | blocked_index(lines)], [archive, index]]):
+        path = zipped(tmp_path / f"{number}.wacz", *contents)
+        listed = index_entries(packages_at(spark, path), piece_bytes=500)
+        found, data = rows_of(listed.select("start", "length", F.spark_partition_id())), path.read_bytes()
+        assert [data[start : start + length] for start, length, _ in found] == records
+        assert max(Counter(task for *_, task in found).values()) < len(records) / 3
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 3, 100, 10**7])
+def test_a_walk_finds_the_borders_of_plain_and_compressed_records(chunk_bytes):
+    def walked(data: bytes) -> list[tuple[str, int]]:
+        chunks = (data[at : at + chunk_bytes] for at in range(0, len(data), chunk_bytes))
+        return [(headers["warc-target-uri"], length) for headers, length in walk_records(chunks)]
+
+    packed = resources([bytes(3_000_000), b"", *map(str.encode, LOOKALIKES), random.Random(0).randbytes(999)])
+    mixed = [gzip.decompress(record) if number % 2 else record for number, record in enumerate(packed)]
+    for records in (packed, mixed, []):
+        assert walked(b"".join(records)) == [(f"u{number}", len(record)) for number, record in enumerate(records)]
+    refusals = {
+        packed[1][:-1]: "middle of a record",
+        mixed[1][:-1]: "middle of a record",
+        gzip.compress(mixed[1] * 2): "compressed together",
+        packed[1] + b"made-up damage": "no WARC record",
+    }
+    for data, complaint in refusals.items():
+        with pytest.raises(ValueError, match=complaint):
+            walked(data)
+
+
+def test_a_package_without_an_index_loses_no_record(spark, tmp_path):
+    payloads = [random.Random(n).randbytes(n * 30_000) for n in range(12)]
+    records = resources(payloads)
+    archives = {"archive/a.warc.gz": b"".join(records[:8]), "archive/b.warc": gzip.decompress(b"".join(records[8:]))}
+    bare = zipped(tmp_path / "bare.wacz", {"archive/": b"", **archives, "datapackage.json": b"{}"})
+    packages = packages_at(spark, bare, foreign_package(tmp_path / "indexed.wacz", [b"indexed"]))
+    found = rows_of(read_records(index_entries(packages)), "uri", "start", "payload")
+    assert [payload for *_, payload in found] == [*payloads, b"indexed"]
+
+
 def test_damage_touches_only_the_records_that_it_lies_in(spark, tmp_path):
     packages = write_archives(pages_of(spark, [prose(n, 100) for n in range(3)]).coalesce(1), str(tmp_path))
     entries, [path] = index_entries(packages), tmp_path.glob("*.wacz")

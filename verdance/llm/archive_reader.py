@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import unquote
@@ -22,24 +23,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from verdance.llm.columns import unused_name
-from verdance.llm.kernels.warc_records import GZIP_WBITS, decode_record, payload_digest
-from verdance.llm.kernels.zip_layout import STORED, Member, list_members, member_chunks
+from verdance.llm.kernels.index_pieces import ARCHIVES, piece_lines, plan_pieces
+from verdance.llm.kernels.warc_records import decode_record, payload_digest
+from verdance.llm.kernels.zip_layout import STORED, Member, list_members
 from verdance.scaling.lookup import Lookup, lookup_join
 from verdance.scaling.staging import materialize, spread_by
 from verdance.sources.storage import store_prefix
 from verdance.sources.task_files import open_file
 
 RESPONSE, REVISIT = "response", "revisit"
-ARCHIVES, INDEXES = "archive/", "indexes/"
 MANIFEST = "packages"
 PAGE_ID_HEADER = "WARC-Page-ID"
+INDEX_PIECE_BYTES = 16 * 1024 * 1024
 
-_INDEX_CHUNK_BYTES = 256 * 1024
 _SPAN_BYTES = 2 * 1024 * 1024
 _GAP_BYTES = 16 * 1024
 _BASE32_SHA1_LENGTH = 32
 
-_MEMBER = pa.schema({"uri": pa.string(), "name": pa.string(), **dict.fromkeys(Member._fields[1:], pa.int64())})
+_MEMBER = pa.schema(
+    {
+        **dict.fromkeys(["uri", "name"], pa.string()),
+        **dict.fromkeys(Member._fields[1:], pa.int64()),
+        "index_pieces": pa.list_(pa.struct(dict.fromkeys(["first", "stop"], pa.int64()))),
+    }
+)
 _RECORD = pa.schema(
     {
         "uri": pa.string(),
@@ -59,34 +66,42 @@ def written_packages(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.select(F.concat(F.lit(root), "name").alias("uri"), "n_records")
 
 
-def package_members(packages: DataFrame) -> DataFrame:
+def package_members(packages: DataFrame, piece_bytes: int = INDEX_PIECE_BYTES) -> DataFrame:
     """The ``name``, compression ``method`` and byte range of each member of the packages, given by ``uri``.
 
+    A member that tells where records are has ``index_pieces``: ranges of about ``piece_bytes`` for a task each.
+
     A package that is named twice is read once, and a null ``uri`` names none. One whose directory cannot be read
     fails the job, as nothing would tell what is missing.
     """
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            with open_file(uri) as file:
-                try:
-                    found = [dict(member._asdict(), uri=uri) for member in list_members(file.read_at, file.size())]
-                except ValueError as error:
-                    raise ValueError(f"{uri}: {error}") from error
-            yield pa.RecordBatch.from_pylist(found, _MEMBER)
+            with _open_package(uri) as file:
+                found = list(list_members(file.read_at, file.size()))
+                pieces = plan_pieces(file.read_at, found, piece_bytes)
+            rows = [dict(member._asdict(), uri=uri, index_pieces=pieces.get(member)) for member in found]
+            yield pa.RecordBatch.from_pylist(rows, _MEMBER)
 
     return spread_by(packages.select("uri").dropna(), "uri").distinct().mapInArrow(members, from_arrow_schema(_MEMBER))
 
 
-def index_entries(packages: DataFrame) -> DataFrame:
+def index_entries(packages: DataFrame, piece_bytes: int = INDEX_PIECE_BYTES) -> DataFrame:
     """A row per indexed record: its ``url``, ``mime`` and ``digest``, and its ``start`` and ``length`` in ``uri``.
 
-    Indexes may be stored, deflated or gzip files. A line fails the job unless it points inside an archive member
-    that is stored without ZIP compression, because no other can be read by range.
+    Indexes may be stored, deflated or gzip files. Several tasks share one of more than ``piece_bytes``: they read a
+    range each if it is plain text, or gzip blocks with a summary. Otherwise one inflates it and all parse its lines.
+    A package without any index has its archives walked once instead, which lists every record, without ``mime``.
+
+    A line fails the job unless it points inside an archive member that is stored without ZIP compression, because
+    no other can be read by range. So does an index that is cut off.
     """
-    members = Lookup(package_members(packages), ["uri", "name"])
-    indexes = members.table.where(F.col("name").rlike(rf"\A{INDEXES}.*\.cdxj?(\.gz)?\z"))
-    lines = spread_by(indexes, "uri", "name").mapInArrow(_index_lines, "uri string, line binary")
+    longest = F.max(F.array_max(F.transform("index_pieces", lambda piece: piece["stop"] - piece["first"])))
+    members = Lookup(package_members(packages, piece_bytes), ["uri", "name"], longest=F.coalesce(longest, F.lit(0)))
+    pieces = members.table.select("uri", *Member._fields, F.inline("index_pieces"))
+    lines = spread_by(pieces, "uri", "name", "first").mapInArrow(_index_lines, "uri string, line binary")
+    if members.facts["longest"] > 2 * piece_bytes:
+        lines = spread_by(lines, "uri", "line")
     line = F.col("line").cast("string")
     # Some tools write numbers as strings.
     fields = "url string, mime string, digest string, filename string, offset string, length string"
@@ -142,26 +157,21 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     return lookup_join(asking, originals, [key], "left").drop(key)
 
 
+@contextmanager
+def _open_package(uri: str) -> Iterator[pa.NativeFile]:
+    """Open a package, and name it in the error if it proves to be damaged."""
+    with open_file(uri) as file:
+        try:
+            yield file
+        except (ValueError, zlib.error) as error:
+            raise ValueError(f"{uri}: {error}") from error
+
+
 def _index_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        uri, rest = row.pop("uri"), b""
-        with open_file(uri) as file:
-            chunks = member_chunks(file.read_at, Member(**row), _INDEX_CHUNK_BYTES)
-            for chunk in _gunzipped(chunks) if row["name"].endswith(".gz") else chunks:
-                *lines, rest = (rest + chunk).split(b"\n")
+    for uri, *member, first, stop in (row.values() for batch in batches for row in batch.to_pylist()):
+        with _open_package(uri) as file:
+            for lines in piece_lines(file.read_at, Member(*member), first, stop):
                 yield pa.record_batch({"uri": pa.repeat(uri, len(lines)), "line": pa.array(lines, pa.binary())})
-        yield pa.record_batch({"uri": [uri], "line": [rest]})
-
-
-def _gunzipped(chunks: Iterable[bytes]) -> Iterator[bytes]:
-    """The content of any number of gzip members that follow each other."""
-    inflater = zlib.decompressobj(GZIP_WBITS)
-    for chunk in chunks:
-        while chunk:
-            yield inflater.decompress(chunk)
-            chunk = inflater.unused_data
-            if inflater.eof:
-                inflater = zlib.decompressobj(GZIP_WBITS)
 
 
 def _runs(ranges: Iterable[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:

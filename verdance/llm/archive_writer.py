@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdance.llm.archive_reader import ARCHIVES, INDEXES, MANIFEST, PAGE_ID_HEADER, RESPONSE, REVISIT, written_packages
+from verdance.llm.archive_reader import MANIFEST, PAGE_ID_HEADER, RESPONSE, REVISIT, written_packages
 from verdance.llm.columns import utf8
+from verdance.llm.kernels.index_pieces import ARCHIVES, INDEXES
 from verdance.llm.kernels.warc_records import encode_record, payload_digest
 from verdance.llm.kernels.zip_layout import DEFLATED, STORED, ZipWriter
 from verdance.scaling.lookup import lookup_join

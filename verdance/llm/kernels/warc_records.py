@@ -5,13 +5,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 GZIP_WBITS = 16 + zlib.MAX_WBITS
 
-_GZIP_MARK = b"\x1f\x8b"
+_GZIP_MARK, _RECORD_MARK = b"\x1f\x8b", b"WARC/"
 _LINE_END, _BLANK_LINE = b"\r\n", b"\r\n\r\n"
 _COMPRESSION_LEVEL = 3
+_INFLATED_AT_ONCE = 1024 * 1024
 
 
 def payload_digest(payload: bytes) -> str:
@@ -36,14 +37,67 @@ def decode_record(data: bytes) -> tuple[dict[str, str], bytes]:
     except zlib.error as error:
         raise ValueError(f"the record cannot be inflated: {error}") from error
     head, _, rest = data.partition(_BLANK_LINE)
+    headers, length = _parse_head(head)
+    if length > len(rest):
+        raise ValueError("the record is shorter than its stated length")
+    block = rest[:length]
+    is_http = headers.get("content-type", "").startswith("application/http")
+    return headers, block.partition(_BLANK_LINE)[2] if is_http else block
+
+
+def walk_records(chunks: Iterable[bytes]) -> Iterator[tuple[dict[str, str], int]]:
+    """The headers and the stored length of every record of an archive, in order. No record is held whole."""
+    filled, rest = filter(None, chunks), b""
+    while rest or (rest := next(filled, b"")):
+        headers, length, rest = (_pass_compressed if rest[0] == _GZIP_MARK[0] else _pass_plain)(rest, filled)
+        yield headers, length
+
+
+def _pass_plain(data: bytes, chunks: Iterator[bytes]) -> tuple[dict[str, str], int, bytes]:
+    """The headers and length of the record with which ``data`` begins, and what was read beyond it."""
+    while _BLANK_LINE not in data and _RECORD_MARK.startswith(data[: len(_RECORD_MARK)]):
+        data += _more(chunks)
+    head = data[: data.find(_BLANK_LINE)]
+    headers, block_bytes = _parse_head(head)
+    length = left = len(head) + block_bytes + 2 * len(_BLANK_LINE)
+    while left > len(data):
+        left, data = left - len(data), _more(chunks)
+    return headers, length, data[left:]
+
+
+def _pass_compressed(data: bytes, chunks: Iterator[bytes]) -> tuple[dict[str, str], int, bytes]:
+    inflater, n_taken = zlib.decompressobj(GZIP_WBITS), len(data)
+
+    def inflated(waiting: bytes) -> Iterator[bytes]:
+        nonlocal n_taken
+        while not inflater.eof:
+            content, waiting = inflater.decompress(waiting, _INFLATED_AT_ONCE), inflater.unconsumed_tail
+            if content:
+                yield content
+            elif not inflater.eof:
+                waiting = _more(chunks)
+                n_taken += len(waiting)
+
+    contents = inflated(data)
+    headers, _, beyond = _pass_plain(b"", contents)
+    if beyond or next(contents, None):
+        raise ValueError("records that are compressed together cannot be read by range")
+    return headers, n_taken - len(inflater.unused_data), inflater.unused_data
+
+
+def _more(chunks: Iterator[bytes]) -> bytes:
+    if chunk := next(chunks, None):
+        return chunk
+    raise ValueError("the archive ends in the middle of a record")
+
+
+def _parse_head(head: bytes) -> tuple[dict[str, str], int]:
+    """A record's headers and the length of its block."""
     version, *lines = head.split(_LINE_END)
-    if not version.startswith(b"WARC/"):
+    if not version.startswith(_RECORD_MARK):
         raise ValueError("no WARC record starts here")
     fields = (line.decode(errors="replace").partition(":") for line in lines)
     headers = {name.strip().lower(): value.strip() for name, _, value in fields}
-    length = int(headers.get("content-length", -1))
-    if not 0 <= length <= len(rest):
-        raise ValueError("the record is shorter than its stated length, or states none")
-    block = rest[:length]
-    is_http = headers.get("content-type", "").startswith("application/http")
-    return headers, block.partition(_BLANK_LINE)[2] if is_http else block
+    if (length := int(headers.get("content-length", -1))) < 0:
+        raise ValueError("the record states no length")
+    return headers, length
