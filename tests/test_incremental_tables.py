@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NOON, RUN_DAY, evi_row, fields, rows_of, table
 from tests.plain.geometry import box_wkt
+from verdance.operators.acquisition.catalogue import unpublished
 from verdance.operators.acquisition.selection import SceneFilter
 from verdance.operators.analysis.zonal import field_boxes
 from verdance.operators.spatial.shapes import live_fields
 from verdance.plans.publishing import add_to_catalogue, publish_granules
 from verdance.plans.scene_tables import SceneTable
+from verdance.scaling.lookup import BROADCAST_SETTING
 from verdance.sources.batch_folders import BatchFolders
+from verdance.sources.catalogue_index import CatalogueIndex
 from verdance.streaming.acquisition import NewScenes
 from verdance.streaming.imagery import FieldAlerts, RunningMosaic
 
@@ -55,6 +62,17 @@ def listings(spark, numbers: range):
     return entries.withColumn("listed_at", F.col("listed_at").cast("timestamp_ntz"))
 
 
+def with_scene_ids(entries):
+    """Give each of the :func:`listings` a made-up scene of its own, sensed on the day in its URL."""
+    day = F.regexp_extract("url", "_([0-9]{8})_", 1)
+    return entries.withColumn("scene_id", F.concat(F.substring("url", -8, 8), day))
+
+
+def write_catalogue(entries, path: Path) -> None:
+    location = F.concat(F.lit("/maps/202203/"), "scene_id", F.sha2("url", 256)).alias("file_location")
+    entries.select(location, F.lit(DAY).alias("capture_date")).write.mode("append").parquet(str(path))
+
+
 def noisy_tiles(spark, count: int, **columns: str):
     cells = "transform(sequence(0, 255), spot -> float((pmod(xxhash64(id, spot), 999983) + 1) / 999984))"
     named = dict(product_id="'LC08_a'", sensor="'l8'", capture_date=f"DATE '{DAY}'", cells=cells) | columns
@@ -105,6 +123,65 @@ def test_a_batch_of_new_scenes_stores_no_copy_of_a_large_catalogue(spark, tmp_pa
     assert rows_of(job.read(), "url") == rows_of(listings(spark, range(120_000, 120_050)), "url")
 
 
+def test_a_batch_of_new_scenes_reads_under_a_tenth_of_a_growing_catalogue(spark, tmp_path, setting):
+    setting(BROADCAST_SETTING, 100_000)
+    catalogue, batch = tmp_path / "catalogue", with_scene_ids(listings(spark, range(79_950, 80_050)))
+    write_catalogue(with_scene_ids(listings(spark, range(80_000))), catalogue)
+    job = NewScenes(str(tmp_path), spark.range(0), SceneFilter(DAY), str(catalogue))
+    job.absorb(with_scene_ids(listings(spark, range(5))), 0)
+    write_catalogue(with_scene_ids(listings(spark, range(80_000, 80_020))), catalogue)
+    assert shares_moved(spark, catalogue, lambda: job.absorb(batch, 1))[0] < 0.1
+    assert rows_of(job.read(), "url") == rows_of(listings(spark, range(80_020, 80_050)), "url")
+
+
+def test_the_catalogue_index_follows_added_rewritten_and_removed_files(spark, tmp_path, setting, monkeypatch):
+    setting(BROADCAST_SETTING, 300)
+    a, b, c, d = "l800100220180101", "l700100220190505", "s2T33UVP20200229", "no scene"
+    catalogue, scenes = tmp_path / "catalogue", table(spark, "scene_id string", [(a,), (b,), (c,), (d,), (None,)])
+    index = CatalogueIndex(spark, str(catalogue), f"{tmp_path}/index")
+
+    def put(name: str, *rows: tuple) -> None:
+        locations = [scene and f"/maps/{scene}" for scene, _ in rows]
+        days = pa.array([day for _, day in rows], pa.date32())
+        pq.write_table(pa.table({"file_location": locations, "capture_date": days}), catalogue / name)
+
+    def waiting() -> set[str | None]:
+        return {scene for (scene,) in rows_of(unpublished(scenes, index.rows_for(scenes)))}
+
+    def append_and_stop(*arguments, append=BatchFolders.append):
+        append(*arguments)
+        raise InterruptedError
+
+    catalogue.mkdir()
+    put("1.parquet", (a, date(2017, 1, 1)), (a, DAY), (a, None), (b, date(2017, 1, 1)), (c, None), (None, DAY))
+    put("2.parquet", (d, DAY), (d, DAY))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BatchFolders, "append", append_and_stop)
+        waiting()
+    assert waiting() == {b, c, None}
+
+    put("1.parquet", (b, DAY))
+    (catalogue / "2.parquet").unlink()
+    put("restored.parquet", (c, DAY))
+    os.utime(catalogue / "restored.parquet", (1000, 1000))
+    assert waiting() == {a, d, None}
+
+
+def test_publishing_finds_earlier_granules_without_scanning_a_large_catalogue(spark, tmp_path, setting):
+    def publish(*days: str) -> list[tuple]:
+        rows = [evi_row(f"LC08_L1TP_001002_{day}_x", DAY, 0, 0, 0.5) for day in days]
+        outcomes = publish_granules(table(spark, "evi_tiles", rows), RUN_DAY, f"{tmp_path}/tiles", str(catalogue))
+        return rows_of(outcomes, "scene_id", "status")
+
+    setting(BROADCAST_SETTING, 100_000)
+    catalogue, statuses = tmp_path / "catalogue", []
+    write_catalogue(with_scene_ids(listings(spark, range(80_000))), catalogue)
+    assert publish("20180101") == [("l800100220180101", "added")]
+    assert shares_moved(spark, catalogue, lambda: statuses.extend(publish("20180101", "20180102")))[0] < 0.1
+    assert statuses == [("l800100220180101", "republished"), ("l800100220180102", "added")]
+    assert spark.read.parquet(f"{tmp_path}/tiles").count() == 2
+
+
 def test_a_granule_reads_under_a_tenth_of_the_running_mosaic(spark, tmp_path):
     job, places = RunningMosaic(spark, str(tmp_path)), dict(tile_y="int(id % 100)", tile_x="int(id div 100 * 2000)")
     job.absorb(job.prepare(noisy_tiles(spark, 3000, **places)), 0)

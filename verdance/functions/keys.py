@@ -43,6 +43,11 @@ def scene_id(cell_id: Column, sensing_day: Column) -> Column:
     return F.concat(by_sensor(lambda sensor: sensor.scene_prefix), cell_id, day_key(sensing_day))
 
 
+def scene_month(scene: Column) -> Column:
+    """The sensing month with which a scene id ends, as :func:`named_month` gives it."""
+    return named_month(F.concat(F.lit("_"), F.substring(scene, -8, 8)))
+
+
 def published_scene_id(file_location: Column) -> Column:
     """The scene id with which a published file's name begins."""
     return F.substring(last_segment(file_location), 1, SCENE_ID_LENGTH)

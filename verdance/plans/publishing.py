@@ -14,9 +14,10 @@ from verdance.operators.acquisition.catalogue import with_published_flag
 from verdance.operators.analysis import granules
 from verdance.operators.imagery.bands import TILE_KEY
 from verdance.scaling.staging import materialize, materialize_and_measure
+from verdance.sources.catalogue_index import CatalogueIndex
 from verdance.sources.geotiff_writer import write_geotiffs
 from verdance.sources.storage import store_prefix
-from verdance.sources.tables import SCHEMAS, append_missing, read_table, write_table
+from verdance.sources.tables import append_missing, write_table
 
 MAP_ROOT = "/srv/maps/evi"
 """Where the map server sees its month folders. It is a value in the catalogue, not a place that jobs write to."""
@@ -84,7 +85,8 @@ def publish_granules(
 
     Each product is ``added``, ``republished`` if the catalogue already had its scene, or ``failed`` if it has no
     sound tile. Both steps append only what is missing, so a rerun or restart repeats nothing. To find that out they
-    read only the stored tiles of this run's capture dates, and the catalogue rows of this month.
+    read only the stored tiles of this run's capture dates, and the catalogue rows of this month. A large catalogue
+    is searched for earlier publications through an index, which is kept in ``_catalogue_index`` beside the tiles.
     """
     spark = evi_tiles.sparkSession
     tiles = materialize(granules.range_masked(granules.sound_tiles(evi_tiles)))
@@ -95,8 +97,8 @@ def publish_granules(
         .withColumn("scene_id", product_scene_id(F.col("sensor"), F.col("product_id")))
     )
     is_stored = F.col("n_tiles").isNotNull()
-    flagged = with_published_flag(products, read_table(spark, catalogue_dir, SCHEMAS["published_granules"]))
-    outcomes = flagged.select(
+    earlier = CatalogueIndex(spark, catalogue_dir, f"{tiles_dir}/_catalogue_index").rows_for(products)
+    outcomes = with_published_flag(products, earlier).select(
         "product_id",
         "scene_id",
         "capture_date",

@@ -43,6 +43,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if nothing is there."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
     system, location = _open(spark, folder)

@@ -15,7 +15,7 @@ from verdance.operators.acquisition.validation import METADATA, needs_met
 from verdance.scaling.staging import materialize
 from verdance.sensors import SENSORS, by_sensor
 from verdance.sources.batch_folders import BatchFolders
-from verdance.sources.tables import SCHEMAS, read_table
+from verdance.sources.catalogue_index import CatalogueIndex
 from verdance.sources.task_files import UNFINISHED_SUFFIX
 from verdance.streaming.base import StreamJob
 
@@ -23,14 +23,15 @@ from verdance.streaming.base import StreamJob
 class NewScenes(StreamJob):
     """From a stream of index entries, append each wanted, unpublished URL to a work list exactly once.
 
-    The catalogue is scanned anew for every batch, and only the rows of the batch's scenes are kept. The work list
-    itself remembers what was emitted, so a URL that is listed again years later needs no state to be recognised. A
-    batch reads only its own sensing months of that list.
+    Every batch is checked against the catalogue as it stands then. The work list itself remembers what was emitted,
+    so a URL that is listed again years later needs no state to be recognised. A batch reads only its own sensing
+    months of that list, and of a large catalogue's index.
     """
 
     def __init__(self, folder: str, cells: DataFrame, rules: SceneFilter, catalogue_path: str):
         super().__init__(cells.sparkSession, folder)
-        self._cells, self._rules, self._catalogue_path = cells, rules, catalogue_path
+        self._cells, self._rules = cells, rules
+        self._catalogue = CatalogueIndex(self.spark, catalogue_path, f"{folder}/catalogue_index")
         schema, month = "sensor string, url string, folder string", ("month", named_month(F.col("url")))
         self._work_list = BatchFolders(self.spark, f"{folder}/work_list", schema, ["sensor", "url"], month)
 
@@ -38,9 +39,9 @@ class NewScenes(StreamJob):
         return wanted_entries(stream, self._cells, self._rules).select("sensor", "url", "scene_id")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        catalogue = read_table(self.spark, self._catalogue_path, SCHEMAS["published_granules"])
         entries = materialize(batch.distinct())
-        urls = materialize(unpublished(entries, rows_naming(catalogue, entries)).select("sensor", "url").distinct())
+        catalogue = rows_naming(self._catalogue.rows_for(entries), entries)
+        urls = materialize(unpublished(entries, catalogue).select("sensor", "url").distinct())
         new = urls.join(self._work_list.rows_for(urls), urls.columns, "left_anti")
         self._work_list.append(new.withColumn("folder", folder_of(F.col("url"))), batch_id)
 
