@@ -159,6 +159,21 @@ def test_one_gzip_file_is_inflated_once_and_parsed_by_all_tasks(spark, tmp_path)
     assert [url for url, _ in found] == sorted([*urls, "two\n\nlines"]) and len({task for _, task in found}) > 8
 
 
+def test_each_file_loses_only_its_header_however_files_are_split_or_packed(spark, tmp_path, setting):
+    def content(*urls: str, ending: str = "\n") -> bytes:
+        return "".join(f"p,e,2018-06-12,5,L1,1,2,0,0,1,1,{url}{ending}" for url in ("first", *urls)).encode()
+
+    setting("spark.sql.files.maxPartitionBytes", 1000)
+    setting("spark.sql.files.openCostInBytes", 1)
+    many = [f"u{number}" for number in range(300)]
+    (tmp_path / "split.csv").write_bytes(content(*many))
+    packed = [content("first", "a"), b"\n \n" + content("b", ending="\r\n") + b"\t\n", content(), b""]
+    for number, data in enumerate(packed):
+        (tmp_path / f"{number}.csv.gz").write_bytes(gzip.compress(data))
+    found = rows_of(read_index_csv(spark, "l8", str(tmp_path), has_listed_at=False), "download_url")
+    assert [url for (url,) in found] == sorted([*many, "first", "a", "b"])
+
+
 def test_loading_sets_rows_aside_with_a_reason(spark, tmp_path):
     rows = [l8_row("kept"), l8_row("kept"), l8_row(None), l8_row("far", path=1000), l8_row("undated", "unknown")]
     write_index_csv(table(spark, "l8_index", rows), f"{tmp_path}/csv")
