@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from tests.builders import evi_row, rows_of, table
 from tests.comparison import assert_same_rows
 from tests.plain.tiff_files import images
+from verdance.operators.analysis.composites import latest_mosaic
 from verdance.operators.analysis.map_tiles import map_pixels
 from verdance.plans.web_map import publish_map_tiles
 
@@ -61,3 +64,34 @@ def test_every_zoom_equals_plain_projection_and_every_file_its_row(spark, tmp_pa
 def test_no_valid_value_gives_no_tile(spark, tmp_path):
     tiles = publish_map_tiles(table(spark, "evi_tiles", [evi_row("LC08_a", NEW, 9000, 0, -9999.0)]), str(tmp_path))
     assert rows_of(tiles) == [] and not list(tmp_path.rglob("*.tif"))
+
+
+def test_stacks_of_granules_stay_out_of_python(spark, capsys):
+    rows = [evi_row("LC08_a", OLD, 9000, 0, 0.25), evi_row("LC08_b", NEW, 9000, 0, [0.5, None, np.nan, 2.0] * 64)]
+    mosaic = latest_mosaic(table(spark, "evi_tiles", rows))
+    mosaic.explain()
+    assert not re.search("Python|InArrow|InPandas", capsys.readouterr().out)
+    expected = ([0.5, 0.25, 0.25, 0.25] * 64, [0, 1, 1, 1] * 64, [2, 1, 1, 1] * 64)
+    assert rows_of(mosaic, "cells", "layer", "n_values") == [expected]
+
+
+def test_python_holds_one_map_tile_however_many_there_are(spark, tmp_path, monkeypatch):
+    # Each of these lies far from the others, and makes up some 18 kB of a map tile.
+    tiles = table(spark, "evi_tiles", [evi_row("LC08_a", NEW, 9000, 100 * n, 0.5) for n in range(80)])
+    by_batch, by_group = type(tiles).mapInArrow, GroupedData.applyInArrow
+
+    def small(rows):
+        if rows.nbytes > 40_000:
+            raise MemoryError(f"{rows.nbytes} bytes at once")
+        return rows
+
+    def in_batches(frame, step, schema):
+        return by_batch(frame, lambda batches: step(map(small, batches)), schema)
+
+    def in_groups(groups, step, schema):
+        n_arguments = step.__code__.co_argcount
+        return by_group(groups, lambda key, rows: step(*(key, small(rows))[-n_arguments:]), schema)
+
+    monkeypatch.setattr(type(tiles), "mapInArrow", in_batches)
+    monkeypatch.setattr(GroupedData, "applyInArrow", in_groups)
+    assert publish_map_tiles(tiles, str(tmp_path)).count() == len(list(tmp_path.rglob("*.tif"))) > 80

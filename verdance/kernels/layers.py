@@ -12,15 +12,6 @@ import pyarrow.compute as pc
 from verdance.grids import TILE_CELLS
 
 
-def topmost_valid(stacks: pa.Array) -> pa.Array:
-    """The ``n_values`` valid at each pixel, the first ``layer`` that has one, and that value as ``cells``."""
-    values, starts, _ = _valid_values(stacks)
-    rows = np.arange(len(values), dtype=np.int32)[:, None]
-    first = np.minimum.reduceat(np.where(values > 0, rows, len(values) - 1), starts)
-    count = np.add.reduceat(values > 0, starts, dtype=np.int64)
-    return _tiles(count, layer=first - starts[:, None], cells=np.take_along_axis(values, first, axis=0))
-
-
 def peak_and_median(stacks: pa.Array) -> pa.Array:
     """The ``n_values`` valid at each pixel, their ``max_evi``, the first ``layer`` with it, and ``median_evi``."""
     values, starts, depths = _valid_values(stacks)

@@ -7,13 +7,15 @@ a :class:`~verdance.kernels.web_mercator.MapTile`. No group ever exceeds one til
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from verdance.functions.pixels import latitude_of, longitude_of, quotient
 from verdance.grids import MAP_TILE, TILE
@@ -36,14 +38,14 @@ def tile_pyramid(mosaic: DataFrame, finest_zoom: int = FIELD_ZOOM) -> DataFrame:
 
     A pixel of the finest zoom takes the value under its centre. Any other has the mean of the finest values that it
     covers, so every zoom counts the same values. A tile shrinks to one pixel in eight zooms; that many are made from
-    it at once and then only sewn together, which makes three shuffles of tiles for fourteen zooms.
+    it at once and then only sewn together, so fourteen zooms take two steps of shrinking.
     """
     if finest_zoom < FIELD_ZOOM:
         raise ValueError(f"a finest zoom below {FIELD_ZOOM} would skip pixels of the mosaic")
     levels = [materialize(_finest_tiles(mosaic, finest_zoom))]
     for zoom in range(finest_zoom, 0, -_ZOOMS_AT_ONCE):
         shrink = partial(_shrunk, max(zoom - _ZOOMS_AT_ONCE, 0))
-        sewn = _sewn(levels[-1].where(F.col("zoom") == zoom).mapInArrow(shrink, from_arrow_schema(_TILE)))
+        sewn = _sewn(for_each_tile(levels[-1].where(F.col("zoom") == zoom), shrink, from_arrow_schema(_TILE)))
         levels.append(materialize(sewn) if zoom > _ZOOMS_AT_ONCE else sewn)
     return reduce(DataFrame.union, levels)
 
@@ -57,12 +59,17 @@ def map_pixels(tiles: DataFrame) -> DataFrame:
     return pixels.select("zoom", y, x, "tile_y", "tile_x", "n_values", "evi")
 
 
-def tiles_in(batches: Iterable[pa.RecordBatch]) -> Iterator[MapTile]:
-    """The rows of a pyramid as a task gets them."""
-    for batch in batches:
-        keys = zip(*(batch[name].to_pylist() for name in MAP_KEY))
-        for key, arrays in zip(keys, zip(*(batch[name] for name in _ARRAYS))):
-            yield MapTile(*key, *(array.values.to_numpy() for array in arrays))
+def for_each_tile(tiles: DataFrame, step: Callable[[MapTile, pa.Table], pa.Table], schema: StructType) -> DataFrame:
+    """Apply ``step`` to each tile of a pyramid, which it gets along with the tile's row.
+
+    A full tile holds over a megabyte, so each goes to Python as a group of its own, never in a batch of thousands.
+    """
+
+    def apply(row: pa.Table) -> pa.Table:
+        key, arrays = (row[name][0].as_py() for name in MAP_KEY), (row[name][0].values.to_numpy() for name in _ARRAYS)
+        return step(MapTile(*key, *arrays), row)
+
+    return spread_by(tiles, *MAP_KEY).groupBy(*MAP_KEY).applyInArrow(apply, schema)
 
 
 def _finest_tiles(mosaic: DataFrame, zoom: int) -> DataFrame:
@@ -80,24 +87,22 @@ def _finest_tiles(mosaic: DataFrame, zoom: int) -> DataFrame:
         last = F.least(F.ceil(stop * 2**zoom), F.lit(2**zoom)) - 1
         return F.explode(F.when(first <= last, F.sequence(first, last)))
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for y, x, sources in (row for batch in batches for row in zip(*batch.columns)):
-            lines, columns, cells = sources.values.flatten()
-            values = cells.flatten().to_numpy(zero_copy_only=False)
-            yield _as_batch([sample(zoom, y.as_py(), x.as_py(), lines.to_numpy(), columns.to_numpy(), values)])
+    def fill(key: tuple[pa.Scalar, ...], sources: pa.Table) -> pa.Table:
+        lines, columns = sources["tile_y"].to_numpy(), sources["tile_x"].to_numpy()
+        values = pc.list_flatten(sources["cells"]).to_numpy()
+        return _as_table([sample(zoom, *(part.as_py() for part in key), lines, columns, values)])
 
     top, left = F.col("tile_y").cast("double") * TILE, F.col("tile_x").cast("double") * TILE
     sent = (
         mosaic.withColumn("map_y", reached(down(top), down(top + TILE)))
         .withColumn("map_x", reached(across(left), across(left + TILE)))
-        .select("map_y", "map_x", F.struct("tile_y", "tile_x", "cells").alias("source"))
+        .select("map_y", "map_x", "tile_y", "tile_x", "cells")
     )
-    gathered = spread_by(sent, "map_y", "map_x").groupBy("map_y", "map_x").agg(F.collect_list("source"))
-    return gathered.mapInArrow(fill, from_arrow_schema(_TILE))
+    return spread_by(sent, "map_y", "map_x").groupBy("map_y", "map_x").applyInArrow(fill, from_arrow_schema(_TILE))
 
 
-def _shrunk(last_zoom: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_as_batch(reductions(tile, last_zoom)) for tile in tiles_in(batches))
+def _shrunk(last_zoom: int, tile: MapTile, _: pa.Table) -> pa.Table:
+    return _as_table(reductions(tile, last_zoom))
 
 
 def _sewn(parts: DataFrame) -> DataFrame:
@@ -106,6 +111,6 @@ def _sewn(parts: DataFrame) -> DataFrame:
     return gathered.select(*MAP_KEY, *(F.flatten(f"parts.{name}").alias(name) for name in _ARRAYS))
 
 
-def _as_batch(tiles: Iterable[MapTile]) -> pa.RecordBatch:
+def _as_table(tiles: Iterable[MapTile]) -> pa.Table:
     rows = [tile._replace(spots=tile.spots.astype("int32"))._asdict() for tile in tiles if len(tile.spots)]
-    return pa.RecordBatch.from_pylist(rows, _TILE)
+    return pa.Table.from_pylist(rows, _TILE)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from verdance.kernels import tiff
 from verdance.kernels.web_mercator import MapTile
 from verdance.operators.analysis.composites import latest_mosaic
 from verdance.operators.analysis.granules import sound_tiles
-from verdance.operators.analysis.map_tiles import FIELD_ZOOM, MAP_KEY, tile_pyramid, tiles_in
+from verdance.operators.analysis.map_tiles import FIELD_ZOOM, for_each_tile, tile_pyramid
 from verdance.sources.storage import store_prefix
 from verdance.sources.tables import write_table
 from verdance.sources.task_files import create_file
@@ -36,17 +36,14 @@ def publish_map_tiles(evi_tiles: DataFrame, output_dir: str, finest_zoom: int =
     root = store_prefix(evi_tiles.sparkSession, output_dir)
     pyramid = tile_pyramid(latest_mosaic(sound_tiles(evi_tiles)), finest_zoom)
     named = pyramid.withColumn("uri", F.format_string("%s%d/%d/%d.tif", F.lit(root), "zoom", "tile_x", "tile_y"))
-    written = named.sortWithinPartitions(*MAP_KEY).mapInArrow(_write_files, named.schema)
+    written = for_each_tile(named, partial(_write_file, tiff.TileEncoder(NO_DATA)), named.schema)
     return write_table(written, f"{root}tiles", **_TABLE_OPTIONS)
 
 
-def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = tiff.TileEncoder(NO_DATA)
-    for batch in batches:
-        for uri, tile in zip(batch["uri"].to_pylist(), tiles_in([batch])):
-            with create_file(uri) as stream:
-                stream.write(_geotiff(tile, encoder))
-        yield batch
+def _write_file(encoder: tiff.TileEncoder, tile: MapTile, row: pa.Table) -> pa.Table:
+    with create_file(row["uri"][0].as_py()) as stream:
+        stream.write(_geotiff(tile, encoder))
+    return row
 
 
 def _geotiff(tile: MapTile, encoder: tiff.TileEncoder) -> bytes:
