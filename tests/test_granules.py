@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -17,6 +18,7 @@ from verdance.operators.spatial.shapes import live_fields
 from verdance.queries import granules as granule_queries
 from verdance.queries.common_sql import EVI_PIXELS
 from verdance.queries.granules_sql import EXACT_OBSERVED_PIXELS
+from verdance.scaling.lookup import GROUP_SETTING
 from verdance.sources.tables import read_input, replace_partitions
 
 DAY = date(2021, 6, 7)
@@ -87,6 +89,22 @@ def test_centres_on_a_border_count_and_those_in_a_hole_do_not(spark):
     assert rows_of(zonal.country_monthly_statistics(tiles, countries)) == [("XA", "202106", 1, 103, 78, 0.5, 0.0)]
 
 
+@pytest.mark.parametrize("group_rows", [3, 4096])
+def test_zones_shuffle_only_each_fields_own_values(spark, setting, capsys, group_rows):
+    setting(GROUP_SETTING, group_rows)
+    values = {"a": (0.25, 0.75), "b": (0.5, 2.0), "c": (float("nan"), [None] * 256)}
+    rows = [evi_row(f"LC08_{name}", DAY, EQUATOR, GREENWICH + n, values[name][n]) for name in values for n in (0, 1)]
+    outlines = {1: box_wkt(0, -PIXEL, PIXEL, 0), 2: box_wkt(15 * PIXEL, -PIXEL, 17 * PIXEL, 0)}
+    paired = zonal.field_tiles(table(spark, "evi_tiles", rows), zonal.field_boxes(live_fields(fields(spark, outlines))))
+    zones = zonal.productivity_zones(paired)
+    zones.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*field_id.*", capsys.readouterr().out)
+    assert shuffled and not any("cells" in columns for columns in shuffled)
+    y, x = 16 * EQUATOR, 16 * GREENWICH
+    expected = [(1, y, x, 2, 1.0, "average"), (2, y, x + 15, 2, 0.75, "low"), (2, y, x + 16, 1, 1.5, "high")]
+    assert rows_of(zones) == expected
+
+
 def test_mondays_are_interpolated_within_short_gaps_only(spark):
     days = [(1, DAY + timedelta(offset), evi) for offset, evi in [(-2, 0.2), (2, 0.6), (7, 0.3), (77, 0.9)]]
     weekly = field_series.weekly_series(table(spark, "field_id bigint, capture_date date, evi double", days))
