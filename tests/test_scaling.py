@@ -154,6 +154,16 @@ def test_composites_hold_no_empty_tile_however_they_are_gathered(spark, setting,
     assert rows_of(combine(table(spark, "evi_tiles", rows)), "tile_x", "n_values") == [(0, [1] * 256)]
 
 
+def test_a_months_stacks_stay_out_of_python(spark, capsys):
+    days = {1: [0.25, 0.5, None, 0.0], 2: [0.75, 0.125, 1.0, None], 3: [0.75, float("nan"), 2.0, -9999.0]}
+    rows = [evi_row(f"LC08_{day}", date(2021, 6, day), 0, 0, cells * 64) for day, cells in days.items()]
+    monthly = composites.monthly_composites(table(spark, "evi_tiles", rows))
+    assert not re.search("Python|InArrow|InPandas", plan_of(monthly, capsys))
+    first, second = date(2021, 6, 1), date(2021, 6, 2)
+    expected = ([3, 2, 1], [0.75, 0.5, 1.0], [0.75, 0.3125, 1.0], [second, first, second])
+    assert rows_of(monthly, *composites.COMPOSITE_LAYERS) == [tuple([*layer, None] * 64 for layer in expected)]
+
+
 @pytest.mark.parametrize("query", [granules.harmonize_sensors, granules.evi_change_map, granules.pixel_evi_trend])
 def test_whole_groups_are_never_shuffled_by_pixel(spark, data_dir, capsys, query):
     assert not re.search(r"hashpartitioning\(.*spot", plan_of(query(spark, data_dir), capsys))
