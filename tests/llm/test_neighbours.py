@@ -68,6 +68,22 @@ def test_shortlists_widen_until_they_hold_enough_even_in_crowded_cells(spark):
     assert rows_of(found.rows.selectExpr("query_id", "explode(ids)")) == list(map(tuple, expected))
 
 
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_shortlists_are_whole_without_a_row_per_candidate(spark, setting, capsys, batch_rows):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    codes = coded(shaped_vectors("round", 300))
+    rows = table(spark, "id bigint, code array<bigint>", enumerate(codes.view(np.int64).tolist()))
+    distances = np.bitwise_count(codes[:10, None] ^ codes).sum(axis=2)
+    radii = np.sort(distances, axis=1)[:, 99]
+    found = hamming_shortlists(rows.where("id < 10"), rows, Layout(8, 0), 100, radii.tolist(), 300, n_blocks=2).rows
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+    lists = rows_of(found)
+    assert [row[:2] for row in lists] == [(query, block) for query in range(10) for block in range(2)]
+    pairs = sorted((query, key) for query, _, ids in lists for key in ids)
+    assert pairs == list(map(tuple, np.argwhere(distances <= radii[:, None])))
+
+
 @pytest.mark.parametrize("count", [10_000, 40_000])
 def test_a_query_among_clustered_vectors_visits_about_one_cell_per_table(count):
     draw, layout = np.random.default_rng(count), Layout.for_size(count, 256)

@@ -62,6 +62,13 @@ def hamming_distances(queries: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return sum(np.bitwise_count(ours[:, None] ^ theirs) for ours, theirs in zip(queries.T, codes.T))
 
 
+def n_nearer(owners: np.ndarray, distances: np.ndarray, n_owners: int) -> np.ndarray:
+    """For each pair, how many pairs of the same owner have a smaller distance."""
+    counts = np.bincount(owners * (CODE_BITS + 1) + distances, minlength=n_owners * (CODE_BITS + 1))
+    counts = counts.reshape(n_owners, -1)
+    return (counts.cumsum(axis=1) - counts)[owners, distances]
+
+
 @dataclass(frozen=True)
 class Layout:
     """How codes are cut into substrings, and each table into cells by the leading bits of its substring."""
@@ -116,7 +123,7 @@ class Layout:
                 owner = np.repeat(np.arange(len(some)), lengths[keys].reshape(len(some), -1).sum(axis=1))
                 distance = sum(np.bitwise_count(a[place] ^ b[owner]) for a, b in zip(words, queries[some].T))
                 near = np.flatnonzero(distance <= radius)
-                near = near[_n_nearer(owner[near], distance[near], len(some)) < wanted]
+                near = near[n_nearer(owner[near], distance[near], len(some)) < wanted]
                 query, code = some[owner[near]], order[place[near]]
                 is_first = (np.bitwise_count(stored[code, :table] ^ asked[query, :table]) > rings[:table]).all(axis=1)
                 yield query[is_first], code[is_first], distance[near][is_first]
@@ -136,10 +143,3 @@ class Layout:
 def _in_lots(items: np.ndarray, pairs_each: int) -> list[np.ndarray]:
     size = max(1, _PAIRS_AT_ONCE // pairs_each)
     return [items[at : at + size] for at in range(0, len(items), size)]
-
-
-def _n_nearer(owners: np.ndarray, distances: np.ndarray, n_owners: int) -> np.ndarray:
-    """For each pair, how many pairs of the same owner have a smaller distance."""
-    counts = np.bincount(owners * (CODE_BITS + 1) + distances, minlength=n_owners * (CODE_BITS + 1))
-    counts = counts.reshape(n_owners, -1)
-    return (counts.cumsum(axis=1) - counts)[owners, distances]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from verdance.llm.kernels.multi_index import CODE_BITS, Coder, Layout, hamming_distances, on_sphere
+from verdance.llm.kernels.multi_index import CODE_BITS, Coder, Layout, hamming_distances, n_nearer, on_sphere
 from verdance.scaling.lookup import Lookup, lookup_join
 from verdance.scaling.staging import materialize, materialize_and_measure, spread_by
 from verdance.sources.tables import empty_table
@@ -72,8 +72,8 @@ def nearest_neighbours(
 
     width, scale = max(size["width"], demand["width"]), size["scale"]
     coder = Coder.learn(on_sphere(_matrix(_sample(stored, sample_rows, seed)["vector"], width), scale), seed)
-    index = materialize(stored.withColumn("code", _code(coder, width, scale)))
-    probes = materialize(asking.withColumn("code", _code(coder, width, None)))
+    index = materialize(_in_tasks(stored, size["n_rows"], cell_rows).withColumn("code", _code(coder, width, scale)))
+    probes = materialize(_in_tasks(asking, demand["n_rows"], cell_rows).withColumn("code", _code(coder, width, None)))
     wanted, radii = _measure_search(index, _sample(probes, _TRIAL_QUERIES, seed), width, k, recall)
     layout = Layout.for_size(size["n_rows"], cell_rows)
     n_blocks = ceil(size["n_rows"] / cell_rows)
@@ -95,17 +95,19 @@ def hamming_shortlists(
     """For each query, every id within the least Hamming radius that holds ``wanted`` of them.
 
     Both tables have ``id`` and ``code``. The search goes on one ring at a time, each time with the queries that are
-    still short. Within a ring it goes straight to the greatest of the ``likely_radii``.
+    still short. Within a ring it goes straight to the greatest of the ``likely_radii``. What a query finds is kept as
+    one list per distance, whose lengths settle its radius.
     """
     planned = {radius // layout.n_tables: radius for radius in sorted(likely_radii)}.values()
     entries = _in_cells(index, layout, layout.n_tables - 1)
     found, reached = [], -1
     for radius in chain(planned, count(max(planned) + layout.n_tables // 2, layout.n_tables // 2)):
         cells = _cell_groups(entries, _in_cells(queries, layout, radius), cell_rows)
-        found.append(materialize(_search(cells, layout, reached, radius, wanted)))
-        pairs = reduce(DataFrame.union, found).select("query_id", F.inline(F.arrays_zip("id", "bits")))
+        found.append(materialize(_by_distance(_search(cells, layout, reached, radius, wanted), wanted)))
+        lists = reduce(DataFrame.union, found)
         held = F.sum("count").over(Window.partitionBy("query_id").orderBy("bits"))
-        enough = pairs.groupBy("query_id", "bits").count().withColumn("held", held).where(F.col("held") >= wanted)
+        counts = lists.select("query_id", "bits", F.size("ids").alias("count"))
+        enough = counts.withColumn("held", held).where(F.col("held") >= wanted)
         settled = Lookup(enough.groupBy("query_id").agg(F.min("bits").alias("radius")), ["query_id"])
         short = settled.join(queries.selectExpr("id AS query_id", "code"), "left_anti").toDF("id", "code")
         (queries, facts), reached = materialize_and_measure(short, n_short=F.count("*")), radius
@@ -113,9 +115,47 @@ def hamming_shortlists(
             break
         if radius >= CODE_BITS:
             raise ValueError(f"the index holds fewer than {wanted} codes")
-    lists = pairs.groupBy("query_id", _block(n_blocks)).agg(F.collect_list(F.struct("id", "bits")).alias("found"))
-    ids = F.filter("found", lambda pair: pair["bits"] <= F.col("radius"))["id"].alias("ids")
-    return Shortlists(settled.join(lists).select("query_id", "cell", ids), n_blocks)
+    return Shortlists(_by_block(settled.join(lists).where(F.col("bits") <= F.col("radius")), n_blocks), n_blocks)
+
+
+def _by_distance(found: DataFrame, wanted: int) -> DataFrame:
+    """What all cells found, as ``ids`` per ``query_id`` and ``bits``. A list that spans batches comes in parts.
+
+    A code is left out if ``wanted`` others are strictly nearer, as it then lies beyond the query's radius.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            query_ids, owners = np.unique(batch["query_id"].to_numpy(), return_inverse=True)
+            owners = np.repeat(owners, pc.list_value_length(batch["id"]).to_numpy())
+            ids, bits = (pc.list_flatten(batch[name]).to_numpy() for name in ("id", "bits"))
+            is_near = n_nearer(owners, bits, len(query_ids)) < wanted
+            yield _packed(query_ids[owners[is_near]], bits[is_near], ids[is_near], "bits")
+
+    in_order = spread_by(found, "query_id").sortWithinPartitions("query_id")
+    return in_order.mapInArrow(merge, "query_id bigint, bits smallint, ids array<bigint>")
+
+
+def _by_block(lists: DataFrame, n_blocks: int) -> DataFrame:
+    """Each query's ``ids`` as one list per block, whose number is ``cell``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            query_ids = np.repeat(batch["query_id"].to_numpy(), pc.list_value_length(batch["ids"]).to_numpy())
+            yield _packed(query_ids, *(pc.list_flatten(batch[name]).to_numpy() for name in ("cells", "ids")), "cell")
+
+    placed = lists.select("query_id", "ids", F.transform("ids", lambda key: _block(key, n_blocks)).alias("cells"))
+    parts = placed.mapInArrow(split, "query_id bigint, cell bigint, ids array<bigint>")
+    return parts.groupBy("query_id", "cell").agg(F.flatten(F.collect_list("ids")).alias("ids"))
+
+
+def _packed(query_ids: np.ndarray, keys: np.ndarray, ids: np.ndarray, key_name: str) -> pa.RecordBatch:
+    """A row with a list of ``ids`` for each distinct query and key."""
+    order = np.lexsort((keys, query_ids))
+    query_ids, keys, is_first = query_ids[order], keys[order], np.ones(len(ids), bool)
+    is_first[1:] = (query_ids[1:] != query_ids[:-1]) | (keys[1:] != keys[:-1])
+    lists = pa.ListArray.from_arrays(np.append(np.flatnonzero(is_first), len(ids)), ids[order])
+    return pa.record_batch({"query_id": query_ids[is_first], key_name: keys[is_first], "ids": lists})
 
 
 def _rerank(
@@ -136,7 +176,8 @@ def _rerank(
         return pa.table([np.concatenate(column) for column in zip(*best)], names=["query_id", "id", "score"])
 
     asking = lookup_join(shortlists.rows.withColumnRenamed("query_id", "id"), queries, ["id"])
-    blocks = _cell_groups(stored.select("*", _block(shortlists.n_blocks)), materialize(asking), cell_rows)
+    placed = stored.withColumn("cell", _block(F.col("id"), shortlists.n_blocks))
+    blocks = _cell_groups(placed, materialize(asking), cell_rows)
     return blocks.applyInArrow(score_block, "query_id bigint, id bigint, score double")
 
 
@@ -170,6 +211,11 @@ def _measure_search(index: DataFrame, trials: pa.Table, width: int, k: int, reca
     return wanted, [int(np.searchsorted(trial.held, wanted)) for trial in merged]
 
 
+def _in_tasks(rows: DataFrame, n_rows: int, task_rows: int) -> DataFrame:
+    """Codes pass through Python twice in every ring, so nearly empty partitions are joined first."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / task_rows)))
+
+
 def _in_cells(rows: DataFrame, layout: Layout, radius: int) -> DataFrame:
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,8 +256,8 @@ def _search(cells: GroupedData, layout: Layout, reached: int, radius: int, wante
     return cells.applyInArrow(search_cell, from_arrow_schema(_FOUND))
 
 
-def _block(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("cell")
+def _block(key: Column, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_blocks))
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
