@@ -14,13 +14,15 @@ import pytest
 
 from tests.builders import L7_PRODUCT, L8_PRODUCT, evi_row, mtl_row, rows_of, table
 from tests.comparison import assert_same_rows, run_sql
+from tests.counters import shuffled_rows
 from tests.plain.tiff_files import band_file, images
 from verdance.kernels import tiff
 from verdance.plans import band_files, publishing
 from verdance.queries import bands as band_queries
 from verdance.queries.common_sql import MTL
+from verdance.scaling.lookup import BROADCAST_SETTING
 from verdance.sensors import L7
-from verdance.sources import file_pieces, geotiff, storage
+from verdance.sources import file_pieces, geotiff, geotiff_writer, storage
 from verdance.sources.file_pieces import PART_SETTING
 from verdance.sources.tables import read_input
 
@@ -279,3 +281,37 @@ def test_a_granule_file_holds_the_raster_its_overviews_and_statistics(spark, tmp
         assert level_tags[254] == [1] and np.array_equal(level, raster[np.ix_(*picks)])
     assert [len(level_tags[324]) for level_tags, _ in [(tags, full), *overviews]] == [6, 2, 1, 1, 1, 1]
     assert rows_of(spark.read.parquet(f"{tmp_path}/unusable")) == [(L7_PRODUCT,)]
+
+
+def test_a_granule_is_the_same_file_whether_written_whole_or_by_block(spark, tmp_path, setting, monkeypatch):
+    setting(PART_SETTING, 3000)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    draw, day = np.random.default_rng(3), date(2018, 6, 12)
+    sparse, large, blank = (L8_PRODUCT[:-2] + ending for ending in ("T2", "RT", "XX"))
+    positions = {L8_PRODUCT: [(5, 5), (5, 6)], sparse: [(0, 3), (31, 0), (17, 31)], large: [(7, 0), (7, 32)]}
+    rows = [evi_row(name, day, *at, (draw.random(256) * 1.2).tolist()) for name in positions for at in positions[name]]
+    rows += [*rows[:3], evi_row(L8_PRODUCT, day, 5, 5, [None, 0.9] * 128), evi_row(blank, day, 1, 1, [None] * 256)]
+    rows += [(None, *rows[0][1:]), evi_row(L7_PRODUCT, day, 0, 0, None)]
+
+    def written(name: str, tiles: list) -> tuple:
+        described = publishing.geoprocess_granules(table(spark, "evi_tiles", tiles), f"{tmp_path}/{name}")
+        files = {path.parent.name: path.read_bytes() for path in tmp_path.glob(f"{name}/granules/*/*")}
+        return set(described.collect()), files, set(spark.read.parquet(f"{tmp_path}/{name}/unusable").collect())
+
+    assert written("none", []) == (set(), {}, set())
+    described, files, unusable = written("whole", rows)
+    assert files.keys() == {*positions, blank} and unusable == {(None,), (L7_PRODUCT,)}
+    monkeypatch.setattr(geotiff_writer, "_write_whole", geotiff_writer._write_by_block)
+    assert written("by_block", rows) == (described, files, unusable)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**26, 0])
+def test_small_granules_are_shuffled_only_as_tiles(spark, tmp_path, setting, broadcast_bytes):
+    setting(BROADCAST_SETTING, broadcast_bytes)
+    names, day = [f"{L8_PRODUCT[:-2]}{number:02d}" for number in range(20)], date(2018, 6, 12)
+    tiles = table(spark, "evi_tiles", [evi_row(name, day, 0, x, [0.5] * 256) for name in names for x in range(10)])
+    extent = "product_id string, top int, left int, height int, width int"
+    rectangles = table(spark, extent, [(name, 0, 0, 16, 160) for name in names])
+    with shuffled_rows(spark) as shuffles:
+        publishing.write_granules(tiles, rectangles, str(tmp_path))
+    assert sorted(shuffles) == [20, 200]

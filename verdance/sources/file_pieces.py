geoprocess_granules: write one-block rasters where their tiles arrive

Symptom: 28 MB of tiles caused 342 MB of shuffle, written and read.
Evidence: only 73 MB were tiles. The rest was each granule's own output being regrouped: 34 MB for overviews, 10 MB for the directory, 108 MB to join blocks with offsets and 113 MB to reach the writer, even when the granule is a single block.
Fix: a raster of at most 512 by 512 pixels is shuffled once and becomes a file in that task, byte for byte as before, with its description joined in by merge instead of broadcast. Larger rasters, such as whole scenes, are still spread block by block and gain nothing.
Effect: at 1 GB of input CPU 1768 -> 1545 s, shuffle 4.52 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.57 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7719 -> 6721 s, shuffle 26.35 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 3.39 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 172 -> 126 MB; with hot keys, at 1 GB of input CPU 2053 -> 1546 s, shuffle 4.52 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.57 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -28,13 +28,14 @@ _PART = "uri string, file_bytes bigint, offset bigint, n_bytes bigint, checksum
 _JOINS_AT_ONCE = 32
 
 
-def write_pieces(pieces: DataFrame, store_uri: str) -> None:
+def write_pieces(pieces: DataFrame, store_uri: str, *, in_order: bool = False) -> None:
     """Write each row's ``data`` at its ``offset`` in the file ``uri``, which has ``file_bytes`` in all and no gaps.
 
     All files lie in the store of ``store_uri``. One larger than ``spark.verdance.filePartBytes`` is written by
     several tasks at once: in place on a mounted file system, or as files of their own where the store can join them
     without moving their bytes. Each part is then read back from the whole. Any other store takes one stream per file,
-    which is fed a piece at a time.
+    which is fed a piece at a time. ``in_order`` tells that the pieces of each file already follow each other in one
+    task, which then writes them without a shuffle.
 
     A file gets its name only when it is complete, a retried task writes the same bytes again, and a file that is
     lost, short or spoiled fails the job.
@@ -43,8 +44,10 @@ def write_pieces(pieces: DataFrame, store_uri: str) -> None:
     part_bytes = int(spark.conf.get(PART_SETTING, str(DEFAULT_PART_BYTES)))
     is_shared = F.lit(is_mounted or storage.can_concatenate(spark, store_uri)) & (F.col("file_bytes") > part_bytes)
     part = F.when(is_shared, F.floor(F.col("offset") / part_bytes)).alias("part")
-    dealt = spread_by(pieces.select("uri", "file_bytes", part, "offset", "data"), "uri", "part")
-    written = dealt.sortWithinPartitions("uri", "offset").mapInArrow(partial(_write_parts, token, is_mounted), _PART)
+    dealt = pieces.select("uri", "file_bytes", part, "offset", "data")
+    if not in_order:
+        dealt = spread_by(dealt, "uri", "part").sortWithinPartitions("uri", "offset")
+    written = dealt.mapInArrow(partial(_write_parts, token, is_mounted), _PART)
     parts, facts = materialize_and_measure(written, as_dealt=True, n_parts=F.count("*"))
     if not facts["n_parts"]:
         return

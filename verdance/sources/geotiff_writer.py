@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from verdance.functions.pixels import quotient
 from verdance.grids import GRANULE_BLOCK, TILE
@@ -28,6 +30,7 @@ _LAYOUT = pa.struct([("header", pa.binary()), ("offsets", pa.list_(pa.int64())),
 
 # Beyond this many bytes of blocks a file might not fit 32-bit offsets, and is written as BigTIFF.
 _CLASSIC_LIMIT = 2**32 - 2**28
+_FILES_PER_BATCH = 16
 
 
 def write_geotiffs(rasters: DataFrame, tiles: DataFrame, no_data: float, factors: Sequence[int] = ()) -> DataFrame:
@@ -37,10 +40,50 @@ def write_geotiffs(rasters: DataFrame, tiles: DataFrame, no_data: float, factors
     its ``top`` and ``left``. A tile may be repeated or come in parts; null and absent cells are no data. The rows
     of the written rasters are returned with the ``count`` and :data:`STATISTICS` of their values in ``summary``.
 
-    Blocks are compressed wherever they are. Only their sizes and summaries are gathered, to lay out each file's
-    directory. That is about 350 entries for a whole scene.
+    A raster that fits into one block is written by the task that gets its tiles. A larger one is shared among tasks.
+    """
+    encoder, is_large = tiff.TileEncoder(no_data), F.greatest("height", "width") > GRANULE_BLOCK
+    places = Lookup(rasters, ["product_id"], uri=F.min("uri"), n_large=F.count_if(is_large))
+    if places.facts["n_large"] == places.facts["n_rows"]:
+        return _write_by_block(places, tiles, encoder, factors)
+    if not places.facts["n_large"]:
+        return _write_whole(places, tiles, encoder, factors)
+    large, tiles = Lookup(places.table.where(is_large), ["product_id"], uri=F.min("uri")), materialize(tiles)
+    small_files = _write_whole(places, large.join(tiles, "left_anti"), encoder, factors)
+    return small_files.union(_write_by_block(large, tiles, encoder, factors))
+
+
+def _write_whole(places: Lookup, tiles: DataFrame, encoder: tiff.TileEncoder, factors: Sequence[int]) -> DataFrame:
+    """Shuffle the tiles of one-block rasters once. Overviews and directory are then made and written on the spot."""
+    schema = StructType([*places.table.schema]).add("summary", from_arrow_type(_SUMMARY)).add("data", "binary")
+    arrow_schema = to_arrow_schema(schema)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = (_encode_file(raster, block, encoder, factors) for raster, block in _whole_rasters(batches))
+        while some := list(islice(files, _FILES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    dealt = spread_by(tiles.select("product_id", "tile_y", "tile_x", "cells"), "product_id")
+    placed = dealt.join(spread_by(places.table, "product_id").hint("merge"), "product_id")
+    rows = placed.sortWithinPartitions("product_id").select(
+        "product_id",
+        F.struct(*places.table.columns).alias("raster"),
+        (F.col("tile_y") - quotient(F.col("top"), TILE)).alias("line"),
+        (F.col("tile_x") - quotient(F.col("left"), TILE)).alias("column"),
+        "cells",
+    )
+    files = materialize(rows.mapInArrow(encode, schema), as_dealt=True)
+    pieces = files.select("uri", F.octet_length("data").alias("file_bytes"), F.lit(0).alias("offset"), "data")
+    write_pieces(pieces, places.facts["uri"], in_order=True)
+    return files.drop("data")
+
+
+def _write_by_block(places: Lookup, tiles: DataFrame, encoder: tiff.TileEncoder, factors: Sequence[int]) -> DataFrame:
+    """Compress blocks wherever they are.
+
+    Only their sizes and summaries are gathered, to lay out each file's directory. That is about 350 entries for a
+    whole scene.
     """
-    encoder, places = tiff.TileEncoder(no_data), Lookup(rasters, ["product_id"], uri=F.min("uri"))
     placed = places.part(F.lit(True), "top", "left", "height", "width").join(tiles)
     full = materialize(_encode_blocks(placed, encoder, factors), as_dealt=True)
     encoded = full.withColumn("factor", F.lit(1)).select("product_id", *_BLOCK, "data", "summary")
@@ -64,7 +107,34 @@ def write_geotiffs(rasters: DataFrame, tiles: DataFrame, no_data: float, factors
     bodies = spread_by(slots.select("*", "blocks.*"), *block).join(spread_by(encoded, *block).hint("merge"), block)
     if not places.is_empty:
         write_pieces(headers.union(bodies.select("uri", "file_bytes", "offsets", "data")), places.facts["uri"])
-    return files.select(*rasters.columns, "summary")
+    return files.select(*places.table.columns, "summary")
+
+
+def _whole_rasters(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
+    """Each raster's row and its values, from tiles in order of their product."""
+
+    def tiles_in(batch: pa.RecordBatch) -> Iterator[tuple]:
+        products, lines, columns = (batch[name].to_pylist() for name in ("product_id", "line", "column"))
+        return zip(products, batch["raster"], lines, columns, _squares(batch["cells"]))
+
+    for _, tiles in groupby((tile for batch in batches for tile in tiles_in(batch)), key=itemgetter(0)):
+        _, rasters, lines, columns, squares = zip(*tiles)
+        raster = rasters[0].as_py()
+        yield raster, _assembled(lines, columns, squares, raster["height"], raster["width"])
+
+
+def _encode_file(raster: dict, block: np.ndarray, encoder: tiff.TileEncoder, factors: Sequence[int]) -> dict:
+    """The row of a one-block raster with its ``summary``, and all of its file as ``data``."""
+    bodies = {1: encoder(block, GRANULE_BLOCK)}
+    for factor in sorted(factors):
+        side = _block_side(raster["width"], raster["height"], factor)
+        bodies[factor] = encoder(_padded(_reduced(block, factor), side), side)
+    entries = [
+        dict(factor=factor, block_y=0, block_x=0, size=len(body), summary=_summary(block) if factor == 1 else None)
+        for factor, body in bodies.items()
+    ]
+    header, _, summary = _layout({**raster, "blocks": entries}, encoder, (1, *factors))
+    return {**raster, "summary": summary, "data": b"".join([header, *bodies.values()])}
 
 
 def _encode_blocks(placed: DataFrame, encoder: tiff.TileEncoder, factors: Sequence[int]) -> DataFrame:
@@ -72,15 +142,9 @@ def _encode_blocks(placed: DataFrame, encoder: tiff.TileEncoder, factors: Sequen
 
     def encode(tiles: pa.StructArray, height: int, width: int) -> tuple:
         lines, columns, cells = tiles.flatten()
-        canvas = np.full((-(-height // TILE), TILE, -(-width // TILE), TILE), np.nan, np.float32)
-        squares = cells.flatten().to_numpy(zero_copy_only=False).reshape(-1, TILE, TILE)
-        for line, column, square in zip(lines.to_pylist(), columns.to_pylist(), squares):
-            np.fmax(canvas[line, :, column], square, out=canvas[line, :, column])
-        block = canvas.reshape(len(canvas) * TILE, -1)[:height, :width]
-        reductions = [block[_picks(height, factor)][:, _picks(width, factor)].tobytes() for factor in factors]
-        values = block[~np.isnan(block)].astype(float)
-        summary = (len(values), values.min(), values.max(), values.mean(), values.std()) if len(values) else None
-        return encoder(block, GRANULE_BLOCK), reductions, summary
+        block = _assembled(lines.to_pylist(), columns.to_pylist(), _squares(cells), height, width)
+        reductions = [_reduced(block, factor).tobytes() for factor in factors]
+        return encoder(block, GRANULE_BLOCK), reductions, _summary(block)
 
     def encode_batch(blocks: pa.Array, heights: pa.Array, widths: pa.Array) -> pa.Array:
         tiles = (block.values for block in blocks)
@@ -127,6 +191,36 @@ def _encode_overviews(full: DataFrame, encoder: tiff.TileEncoder, factors: Seque
     return blocks.select("product_id", *_BLOCK, data.alias("data"))
 
 
+def _squares(cells: pa.Array) -> np.ndarray:
+    return cells.flatten().to_numpy(zero_copy_only=False).reshape(-1, TILE, TILE)
+
+
+def _assembled(lines: Sequence[int], columns: Sequence[int], squares: Sequence, height: int, width: int) -> np.ndarray:
+    """Tiles at their lines and columns of tiles, with NaN where none has a value."""
+    canvas = np.full((-(-height // TILE), TILE, -(-width // TILE), TILE), np.nan, np.float32)
+    for line, column, square in zip(lines, columns, squares):
+        np.fmax(canvas[line, :, column], square, out=canvas[line, :, column])
+    return canvas.reshape(len(canvas) * TILE, -1)[:height, :width]
+
+
+def _reduced(values: np.ndarray, factor: int) -> np.ndarray:
+    height, width = values.shape
+    return values[_picks(height, factor)][:, _picks(width, factor)]
+
+
+def _padded(values: np.ndarray, side: int) -> np.ndarray:
+    canvas = np.full((side, side), np.nan, np.float32)
+    canvas[: values.shape[0], : values.shape[1]] = values
+    return canvas
+
+
+def _summary(block: np.ndarray) -> dict | None:
+    values = block[~np.isnan(block)].astype(float)
+    if not len(values):
+        return None
+    return {"count": len(values), **dict(zip(STATISTICS, (values.min(), values.max(), values.mean(), values.std())))}
+
+
 def _picks(length: int, factor: int) -> np.ndarray:
     """The full-resolution pixel at the middle of each cell of an overview."""
     return np.minimum(np.arange(factor // 2, length + factor // 2, factor), length - 1)
