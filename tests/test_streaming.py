@@ -20,6 +20,7 @@ from tests.builders import (
     stored,
     table,
 )
+from tests.counters import shuffled_rows
 from tests.plain.geometry import box_wkt
 from verdance.operators.acquisition.scenes import scene_entries
 from verdance.operators.acquisition.selection import SceneFilter
@@ -119,3 +120,26 @@ def test_late_tiles_raise_revise_and_withdraw_alerts(spark, tmp_path, deliver):
     assert captured(("a", 0, 0.75), ("b", 20, 0.25)) == [(7, DAY + timedelta(20), 0.25, DAY, 0.75)]
     assert captured(("b", 20, 0.25), ("c", 20, 0.75)) == [(7, DAY + timedelta(20), 0.5, DAY, 0.75)]
     assert captured(("d", 10, 0.625)) == []
+
+
+def test_alerts_shuffle_each_tile_once_and_the_fields_for_one_batch_only(spark, tmp_path):
+    distant = {100 + n: box_wkt(10 + n / 100, 10, 10.001 + n / 100, 10.001) for n in range(300)}
+    outlines = {7: box_wkt(-1, -1, 1, 1), 8: box_wkt(0.001, -0.002, 0.002, -0.001), 9: None, **distant}
+    job = FieldAlerts(f"{tmp_path}/job", field_boxes(live_fields(fields(spark, outlines))))
+
+    def arrive(rows: list[tuple]) -> tuple[list[tuple], list[int]]:
+        table(spark, "evi_tiles", rows).write.mode("append").parquet(f"{tmp_path}/arrivals")
+        with shuffled_rows(spark) as shuffles:
+            alerts = job.catch_up(read_arrivals(spark, "evi_tiles", f"{tmp_path}/arrivals"))
+        return rows_of(alerts), shuffles
+
+    def captured(day: date, evi: float) -> list[tuple]:
+        return [evi_row(f"LC08_{name}", day, 90 * 256, 180 * 256 + x, evi) for name in "abc" for x in range(37)]
+
+    later = DAY + timedelta(5)
+    assert arrive([evi_row("LC08_broken", DAY, 90 * 256, 180 * 256, [0.1])])[0] == []
+    assert arrive(captured(DAY, 0.75))[0] == []
+    tiles = captured(later, 0.25)
+    alerts, shuffles = arrive([*tiles, tiles[0], evi_row("LC08_empty", later, 90 * 256, 180 * 256, None)])
+    assert alerts == [(field, later, 0.25, DAY, 0.75) for field in (7, 8)]
+    assert [count for count in shuffles if count >= len(tiles)] == [len(tiles) + 1]

@@ -110,7 +110,7 @@ class FieldAlerts(StreamJob):
 
     def __init__(self, folder: str, fields: Boxes):
         super().__init__(fields.rows.sparkSession, folder)
-        self._fields, month = fields, ("month", month_key(F.col("capture_date")))
+        self._fields, month = fields.standing(), ("month", month_key(F.col("capture_date")))
         self._days = BatchFolders(self.spark, f"{folder}/days", self._DAYS, self._DAY, month)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -118,7 +118,8 @@ class FieldAlerts(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         day, is_new = F.col("capture_date"), F.col("is_new")
-        values = zonal.covered_values(zonal.field_tiles(materialize(batch), self._fields)).dropna(subset=["evi"])
+        paired = zonal.field_tiles(materialize(batch), self._fields, are_sound=True)
+        values = zonal.covered_values(paired).dropna(subset=["evi"])
         sums = values.groupBy(*self._DAY).agg(F.count("*").alias("n"), F.sum("evi").alias("total"))
         added, facts = materialize_and_measure(sums.withColumn("is_new", F.lit(True)), days=F.collect_set(day))
         reach = [timedelta(days) for days in range(-MAX_DROP_DAYS, MAX_DROP_DAYS + 1)]
