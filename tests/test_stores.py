@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import L7_PRODUCT, NOON, RUN_DAY, files_in, make_files, rows_of, scene_names, stored, table
+from tests.counters import shuffled_rows
 from verdance.cli import main
 from verdance.functions.paths import folder_of, is_unsafe
 from verdance.operators.acquisition.transfers import plan_transfers
-from verdance.operators.acquisition.validation import check_rated_lines
+from verdance.operators.acquisition.validation import check_rated_lines, validate_folders
 from verdance.plans.transfers import archive_scenes, download_scenes
 from verdance.plans.validation import read_run_listing, validate_from_store, validate_scenes
 from verdance.sensors import L7
@@ -121,6 +122,33 @@ def test_validation_from_the_store_opens_only_the_named_folders(spark, tmp_path,
         validate("b/loop")
 
 
+def test_a_fresh_listing_is_shuffled_only_to_be_stored(spark, tmp_path):
+    names = [*scene_names("l8", "p"), *(f"extra{n}" for n in range(189))]
+    make_files(tmp_path / "store", [f"b/p/{name}" for name in names])
+    lists_dir, listing_dir = f"{tmp_path}/lists", f"{tmp_path}/listing"
+    write_lists(lines_of(spark, "selected", ("l8", "s3://b/p"), ("l7", "gs://b/p"), ("l8", "b/p/")), lists_dir)
+    with shuffled_rows(spark) as shuffles:
+        verdicts = validate_from_store(spark, lists_dir, listing_dir, mirror_dir=f"{tmp_path}/store")
+    assert rows_of(verdicts, "sensor", "n_files", "reason") == [("l7", 200, "missing_band"), ("l8", 200, None)]
+    assert sum(count >= len(names) for count in shuffles) == 1
+
+
+def test_folders_are_judged_without_sorting_their_files(spark, capsys):
+    *bands, metadata = scene_names("l8", "p")
+    listing = stored("b/p", [*bands, metadata]) * 2 + stored("b/bare", bands) + stored("b/other", ["notes"], size=None)
+    listing += [("b", None, 1, NOON), (None, f"p/{bands[0]}", 1, NOON)]
+    lines = lines_of(spark, "selected", *(("l8", line) for line in ("b/p", "b/p", "b/bare", "b/other", "b/no", None)))
+    verdicts = validate_folders(lines, table(spark, "store_objects", listing))
+    assert rows_of(verdicts, "folder", "n_files", "n_bytes", "reason") == [
+        ("b/bare", 10, 100, "no_metadata"),
+        ("b/no", 0, 0, "no_objects"),
+        ("b/other", 1, 0, "missing_band"),
+        ("b/p", 11, 110, None),
+    ]
+    verdicts.explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out
+
+
 def test_overwriting_turns_skips_into_copies(spark):
     listing = stored("b/p", ["a.TIF", "b.TIF", "c.jpg", "c.Jpg", "../d", "x/a.TIF"])
     listing += stored("landing/l8/p", ["a.TIF", "b.TIF.000"])

@@ -17,12 +17,13 @@ def listed_folders(lines: DataFrame, *keys: str) -> DataFrame:
     return folders.where(F.col("folder").isNotNull())
 
 
-def objects_under(folders: DataFrame, objects: DataFrame) -> DataFrame:
+def objects_under(folders: DataFrame, objects: DataFrame, listed_once: bool = False) -> DataFrame:
     """Pair each distinct row of ``folders`` with every object under its ``folder``.
 
     Adds ``path``, ``relative_path``, ``size_bytes`` and ``modified_at``. The prefix test is an equi-join: each path
     is cut at the few depths at which folders occur, so a sibling whose name merely starts alike never matches.
     Repeated listings of an object count once, except in a stream, where that would mean remembering them all.
+    ``listed_once`` tells that there are no repeats, which saves shuffling every path to find them.
     """
     wanted = Lookup(folders, ["folder"], depths=F.collect_set(segment_count(F.col("folder"))))
     path, folder = F.col("path"), F.col("folder")
@@ -35,4 +36,5 @@ def objects_under(folders: DataFrame, objects: DataFrame) -> DataFrame:
         .drop("depth")
     )
     pairs = wanted.join(ancestors)
-    return (pairs if pairs.isStreaming else pairs.distinct()).withColumn("relative_path", relative_to(path, folder))
+    distinct = pairs if listed_once or pairs.isStreaming else pairs.distinct()
+    return distinct.withColumn("relative_path", relative_to(path, folder))

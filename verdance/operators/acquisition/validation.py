@@ -12,31 +12,39 @@ from verdance.functions.text import NUMBER, matches, trimmed
 from verdance.operators.acquisition.folders import listed_folders, objects_under
 from verdance.scaling.lookup import lookup_join
 from verdance.scaling.staging import computed_once, materialize
-from verdance.sensors import by_sensor
+from verdance.sensors import SENSORS, by_sensor
 
 METADATA = "metadata"
 PRODUCT_NAME_PIECES = 7
 
+_NEEDS = sorted({METADATA, *(band for sensor in SENSORS for band in sensor.required_bands)})
 
-def needs_met(folders: DataFrame, objects: DataFrame, sentinel_geotiffs: bool = False) -> DataFrame:
+
+def needs_met(
+    folders: DataFrame, objects: DataFrame, sentinel_geotiffs: bool = False, listed_once: bool = False
+) -> DataFrame:
     """The objects under each sensor's folders, with the ``need`` that each meets: a band, ``metadata`` or null."""
-    relative_path = F.col("relative_path")
-    files = computed_once(objects_under(folders, objects), band=written_band(relative_path, sentinel_geotiffs))
+    relative_path, found = F.col("relative_path"), objects_under(folders, objects, listed_once)
+    files = computed_once(found, band=written_band(relative_path, sentinel_geotiffs))
     metadata = F.when(is_required_metadata(F.col("folder"), relative_path), METADATA)
     return files.withColumn("need", F.coalesce(modern_band(F.col("band")), metadata)).drop("band")
 
 
-def validate_folders(lines: DataFrame, objects: DataFrame, sentinel_geotiffs: bool = False) -> DataFrame:
+def validate_folders(
+    lines: DataFrame, objects: DataFrame, sentinel_geotiffs: bool = False, listed_once: bool = False
+) -> DataFrame:
     """Judge each distinct folder of each run: it needs exactly one file per required band, and its metadata.
 
     ``reason`` is the first of ``no_objects``, ``missing_band``, ``repeated_band`` and ``no_metadata`` that applies.
     """
     runs = materialize(listed_folders(lines, "run_day", "sensor"))
+    # A flag per need fits a hash aggregate. To collect the needs as a set, Spark would sort all files by folder.
+    met = (F.when(F.bool_or(F.col("need") == need), need) for need in _NEEDS)
     contents = (
-        needs_met(runs.select("sensor", "folder").distinct(), objects, sentinel_geotiffs)
+        needs_met(runs.select("sensor", "folder").distinct(), objects, sentinel_geotiffs, listed_once)
         .groupBy("sensor", "folder")
         .agg(
-            F.collect_set("need").alias("needs"),
+            F.array_compact(F.array(*met)).alias("needs"),
             F.count("*").alias("n_files"),
             F.sum("size_bytes").alias("n_bytes"),
             F.count_if(F.col("need") != METADATA).alias("n_band_files"),

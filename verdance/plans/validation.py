@@ -52,15 +52,16 @@ def validate_scenes(
     sensor: str | None = None,
     run_day: date | None = None,
     sentinel_geotiffs: bool = False,
+    listed_once: bool = False,
 ) -> DataFrame:
     """Check the ``selected`` lists against a store listing, and write a ``valid`` and an ``invalid`` list for each.
 
     Without a sensor or run day, all that have a list are checked. With ``sentinel_geotiffs``, Sentinel-2 bands may
-    also be GeoTIFF files. Returns the verdict on each folder.
+    also be GeoTIFF files. ``listed_once`` tells that the listing repeats no object. Returns the verdict on each folder.
     """
     spark, sensors = objects.sparkSession, [known.name for known in sensors_named(sensor)]
     lines = read_lists(spark, lists_dir, SELECTED, sensor, run_day)
-    verdicts = materialize(validate_folders(lines, objects, sentinel_geotiffs))
+    verdicts = materialize(validate_folders(lines, objects, sentinel_geotiffs, listed_once))
     runs = runs_of_day(spark, sensors, run_day) if run_day else verdicts.select("sensor", "run_day").distinct()
     write_lists(
         verdicts.withColumns({"stage": F.when(F.col("is_valid"), VALID).otherwise(INVALID), "line_text": F.col("url")}),
@@ -81,7 +82,7 @@ def validate_from_store(
 ) -> DataFrame:
     """Like :func:`validate_scenes`, with no listing made beforehand: see :func:`list_selected_folders`."""
     objects = list_selected_folders(spark, lists_dir, listing_dir, sensor, run_day, mirror_dir)
-    return validate_scenes(objects, lists_dir, sensor, run_day, sentinel_geotiffs)
+    return validate_scenes(objects, lists_dir, sensor, run_day, sentinel_geotiffs, listed_once=True)
 
 
 def _run_name(sensor: str | None, run_day: date | None) -> str:
